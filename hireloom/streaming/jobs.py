@@ -1,0 +1,82 @@
+"""Keeping the jobs table current: new listings, stage requests, and tokens that tell readers to reload."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from hireloom.functions.sql import project
+from hireloom.operators import job_lists, listings, stage_moves
+from hireloom.plans.ingest import collect_listings
+from hireloom.plans.stages import STAGE_REQUESTS, check_new_requests, track_stages, tracked_applications
+from hireloom.session import materialize, spread
+from hireloom.sources.feeds import BOARD_FEEDS, Feed
+from hireloom.sources.store import Store
+from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, Table
+from hireloom.streaming.runner import into_store, replay
+
+SEEN_LISTINGS = Table("seen_listings", "run_id STRING, feed STRING, repeat_key STRING")
+JOB_ORIGINS = Table("job_origins", "id STRING, seq BIGINT, pos INT")
+
+_REVISION = "status_filter STRING, total BIGINT, latest_updated_at STRING, revision STRING"
+REVISIONS = Table("job_revisions", _REVISION)
+REVISION_CHANGES = Table("job_revision_changes", _REVISION)
+
+WATCHED_LISTS = ((), ("applied", "in_progress"), ("processing", "ready"))
+
+
+def listing_writer(store: Store, records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataStreamWriter:
+    """Import feed records as they arrive, inserting each unknown URL once.
+
+    What each run has offered is remembered in a table, so its repeats are recognised across batches.
+    """
+
+    def merge(current: Store, batch: DataFrame) -> None:
+        offered = collect_listings(spread(batch), feeds).listings
+        fresh = offered.join(current.read(SEEN_LISTINGS), listings.REPEAT_KEY, "left_anti")
+        new_jobs = materialize(listings.as_new_jobs(listings.unknown_listings(fresh, current.read(JOBS))))
+        current.commit(append={JOBS: new_jobs, JOB_ORIGINS: new_jobs, SEEN_LISTINGS: fresh})
+
+    return into_store(store, "listings", records, merge)
+
+
+def stage_writer(store: Store, log: DataFrame, log_events: bool = True) -> DataStreamWriter:
+    """Apply stage requests as they arrive. Without ``log_events`` only the jobs' state is kept, not the stage log."""
+
+    def update_state(current: Store, batch: DataFrame) -> None:
+        checked = check_new_requests(current, batch)
+        moved = stage_moves.apply_moves(current.read(JOBS), checked.where("verdict = 'ok'"))
+        current.commit(upsert={JOBS: moved}, append={STAGE_REQUESTS: checked})
+
+    requests = log.where("kind = 'request' AND name = 'stage_log'")
+    return into_store(store, "stages", requests, track_stages if log_events else update_state)
+
+
+def revision_writer(store: Store, jobs: DataFrame, lists: Sequence[Sequence[str]] = WATCHED_LISTS) -> DataStreamWriter:
+    """Keep a revision token per job list, and append a change signal only when a token differs from the last."""
+
+    def publish(current: Store, totals: DataFrame) -> None:
+        tokens = materialize(job_lists.revisions(totals, lists))
+        changed = tokens.join(current.read(REVISIONS), "revision", "left_anti")
+        current.commit(replace={REVISIONS: tokens}, append={REVISION_CHANGES: changed})
+
+    return into_store(store, "revisions", job_lists.status_totals(jobs), publish, "complete")
+
+
+def stream_listing_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs inserted by streaming all feed records, each with the record it came from."""
+    store = replay(spark, data_dir, FEED_RECORDS, listing_writer)
+    return project(store.read(JOBS).join(store.read(JOB_ORIGINS), "id"), "job_url seq pos source title employer location salary")
+
+
+def stream_stage_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every application after streaming its stage requests."""
+    return tracked_applications(replay(spark, data_dir, APP_LOG, partial(stage_writer, log_events=False)))
+
+
+def stream_jobs_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revision tokens of the job lists after streaming all jobs."""
+    return replay(spark, data_dir, JOBS, revision_writer).read(REVISIONS)
