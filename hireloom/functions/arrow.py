@@ -1,13 +1,13 @@
-"""The bridge to Python for the few rules SQL cannot state: HTML trees and JSON of any depth."""
+"""The bridge to Python for the few steps SQL cannot state, such as walking HTML or JSON of any depth."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 import hireloom
 
@@ -25,3 +25,10 @@ def per_row(function: Callable, result_type: str, *arguments: str) -> Column:
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, data_type)(*map(F.expr, arguments))
+
+
+def per_batch(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Turn each Arrow batch of ``rows`` into any number of batches of ``schema``."""
+    return rows.mapInArrow(lambda batches: (result for batch in batches for result in function(batch)), schema)

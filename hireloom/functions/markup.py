@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -76,28 +76,37 @@ def parse_html(html: str) -> Element:
     return reader.root
 
 
-def _descendants(scope: Element, step: str) -> Iterator[Element]:
-    tag, _, name = step.partition(".")
-    for element in scope.iter(tag or None):
-        if element is not scope and (not name or name in element.get("class", "").split()):
-            yield element
-
-
-def select(scope: Element, selectors: str) -> list[Element]:
-    """Descendants, in document order, that match a list such as ``a.title, .heading a, h3``."""
-    found: set[Element] = set()
-    for selector in selectors.split(","):
-        reached = {scope}
-        for step in selector.split():
-            reached = {element for outer in reached for element in _descendants(outer, step)}
-        found |= reached
-    return [element for element in scope.iter() if element in found] if len(found) > 1 else list(found)
-
-
-def first(scope: Element, selectors: str) -> Element:
-    """The first match, or an empty element that has neither text nor attributes."""
-    found = select(scope, selectors) if selectors else []
-    return found[0] if found else Element("missing")
+class Scope:
+    """The descendants of an element, indexed once for selectors such as ``a.title, .heading a, h3``."""
+
+    def __init__(self, root: Element) -> None:
+        self._elements = list(root.iter())[1:]
+        self._index: defaultdict[str, set[Element]] = defaultdict(set)
+        for element in self._elements:
+            self._index[element.tag].add(element)
+            for name in element.get("class", "").split():
+                self._index[f".{name}"].add(element)
+                self._index[f"{element.tag}.{name}"].add(element)
+
+    def all(self, selectors: str) -> list[Element]:
+        """The matches in document order."""
+        found: set[Element] = set()
+        for outermost, *steps in _steps(selectors):
+            if reached := self._index.get(outermost):
+                for step in steps:
+                    inside = {element for outer in reached for child in outer for element in child.iter()}
+                    reached = inside & self._index[step]
+                found |= reached
+        return [element for element in self._elements if element in found] if len(found) > 1 else list(found)
+
+    def first(self, selectors: str) -> Element:
+        """The first match, or an empty element that has neither text nor attributes."""
+        found = self.all(selectors)
+        return found[0] if found else Element("missing")
+
+
+def _steps(selectors: str) -> list[list[str]]:
+    return [selector.split() for selector in selectors.split(",") if selector]
 
 
 def tidy(text: str | None) -> str | None:

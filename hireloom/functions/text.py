@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from hireloom.functions.sql import any_of, literal
 
@@ -62,9 +62,11 @@ def contains_any(text: str, needles: Iterable[str]) -> str:
     return any_of(f"contains({text}, {literal(needle)})" for needle in needles)
 
 
-def whole_words(words: Iterable[str]) -> str:
+def whole_words(words: Sequence[str]) -> str:
     """A pattern for any of the words between ASCII word boundaries (Java's ``\\b`` is not ASCII-only)."""
-    return rf"(?<!\w)(?:{'|'.join(map(re.escape, words))})(?!\w)"
+    # Testing the first letter up front lets the matcher skip most positions cheaply.
+    initials = re.escape("".join(sorted({word[0] for word in words})))
+    return rf"(?=[{initials}])(?<!\w)(?:{'|'.join(map(re.escape, words))})(?!\w)"
 
 
 def stable_uuid(*parts: str) -> str:

@@ -13,11 +13,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.sql import array_of, derive, derive_once, let, literal, named, one_of, project
+from hireloom.functions.sql import array_of, derive, derive_once, literal, named, one_of, project
 from hireloom.functions.text import trimmed
 from hireloom.functions.times import text_time
 from hireloom.learning.training import HELD_OUT, Learned, evaluated, reloaded, words
-from hireloom.operators.grouping import SortedGroups, attach, first_per_group
+from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order
 from hireloom.operators.sponsors import company_key
 from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import INBOX_MESSAGES, JOBS
@@ -70,12 +70,13 @@ def _postings(active: DataFrame) -> DataFrame:
 
 def _probes(inbox: DataFrame, postings: DataFrame) -> DataFrame:
     """The pairs of known employer and known title, or no title, that each message mentions."""
-    runs = f"transform(sequence(1, least({_PHRASE_WORDS}, size(text) - place)), n -> array_join(slice(text, place + 1, n), ''))"
     text = _plain_words("concat_ws(' ', from_address, sender_name, subject, snippet)")
-    phrases = let("text", text, f"array_distinct(flatten(transform(text, (word, place) -> {runs})))")
+    runs = ", ".join(f"concat({', '.join(f'get(text, place + {n})' for n in range(size))})" for size in range(1, _PHRASE_WORDS + 1))
     known = postings.selectExpr("stack(2, name_key, true, title_key, false) AS (phrase, is_name)").distinct()
     mentions = (
-        inbox.selectExpr("id AS message_id", "received_at", f"explode({phrases}) AS phrase")
+        derive_once(inbox, text=text)
+        .selectExpr("id", "received_at", "text", "posexplode(text) AS (place, word)")
+        .selectExpr("id AS message_id", "received_at", f"explode(array({runs})) AS phrase")
         .join(known, "phrase")
         .groupBy("message_id", "received_at")
         .agg(
@@ -101,8 +102,9 @@ def _candidates(inbox: DataFrame, active: DataFrame) -> DataFrame:
     timeline = project(postings, *block, "job job_id", at="applied_at").unionByName(
         derive(probes, at="received_at"), allowMissingColumns=True
     )
-    as_of = SortedGroups(timeline, block, ["at", "message_id", "job_id"]).last_before("last_job", "job", "job IS NOT NULL")
-    proposed = as_of.rows().where("message_id IS NOT NULL").selectExpr("* EXCEPT (job_id)", "inline(array(coalesce(last_job, first_job)))")
+    ordered = in_order(timeline, block, ["at", "message_id", "job_id"], has_large_group(timeline, block))
+    as_of = ordered.last_before("last_job", "job").rows.where("message_id IS NOT NULL")
+    proposed = as_of.selectExpr("* EXCEPT (job_id)", "inline(array(coalesce(last_job, first_job)))")
     return project(proposed, "message_id job_id", features=f"array({', '.join(_FEATURES)})")
 
 
@@ -127,7 +129,7 @@ def learn_mail_matches(inbox: DataFrame, jobs: DataFrame, model_path: str) -> Le
     rated = reloaded(model, model_path).transform(candidates.withColumn("features", array_to_vector("features")))
     chances = rated.select("message_id", "job_id", vector_to_array("probability")[1].alias("chance"))
     best = attach(
-        first_per_group(chances, ["message_id"], "chance DESC, job_id"),
+        first_per_group(chances, ["message_id"], ["chance DESC", "job_id"]),
         project(active, job_id="id", predicted_employer=employer),
         ["job_id"],
     )

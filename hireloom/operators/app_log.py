@@ -13,13 +13,13 @@ from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
 from hireloom.functions.sql import derive, literal, named, one_of, project
 from hireloom.functions.times import floor_div
-from hireloom.operators.grouping import SortedGroups, attach, first_per_group
+from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order
 
 
 def entries(log: DataFrame, kind: str, names: Sequence[str] = ()) -> DataFrame:
     """The log rows of one kind, and optionally of some names, each once however often it was delivered."""
     rows = log.where(f"kind = {literal(kind)}")
-    return first_per_group(rows.where(one_of("name", names)) if names else rows, ["seq"], "logged_at")
+    return first_per_group(rows.where(one_of("name", names)) if names else rows, ["seq"], ["logged_at"])
 
 
 def requests(log: DataFrame, *names: str) -> DataFrame:
@@ -80,7 +80,8 @@ def judge_on_arrival(events: DataFrame, last_seen: DataFrame, quiet_seconds: int
     """
     known = project(last_seen, *EVENT_IDENTITY, seen_seq="seq", seen_at="logged_at")
     fresh = attach(events, known, EVENT_IDENTITY).where("(seq <= seen_seq) IS NOT TRUE")
-    ordered = SortedGroups(fresh, EVENT_IDENTITY, ["seq"]).last_before("previous", "logged_at").rows()
+    split = has_large_group(events, EVENT_IDENTITY)
+    ordered = in_order(fresh, EVENT_IDENTITY, ["seq"], split).last_before("previous", "logged_at").rows
     gap = "abs(unix_micros(logged_at) - unix_micros(coalesce(previous, seen_at)))"
     return project(derive(ordered, gap=gap), _EVENT_COLUMNS, is_repeat=f"(gap < {int(quiet_seconds)} * 1000000L) IS TRUE")
 

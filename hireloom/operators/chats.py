@@ -7,15 +7,16 @@ through it. Messages order by ``(created_at, id)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.functions.sql import derive, named, project
 from hireloom.functions.text import non_blank
-from hireloom.operators.grouping import SortedGroups, attach, first_per_group, numbered, top_per_group
+from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order, numbered, top_per_group
 from hireloom.operators.trees import rooted_depths, with_ancestry
 from hireloom.session import materialize
 
 _ORDER = ["created_at", "id"]
+# Replies follow their parents closely in this order.
+_NEAR = ["thread_id", "created_at"]
 
 
 def visible_path(messages: DataFrame) -> DataFrame:
@@ -27,19 +28,20 @@ def visible_path(messages: DataFrame) -> DataFrame:
     nodes = project(messages, "id thread_id parent_message_id role status created_at is_active_root")
     pointers = project(messages, "thread_id", parent_message_id="id", id="active_child_id", is_named="true")
     marked = nodes.join(pointers, ["thread_id", "parent_message_id", "id"], "left")
-    preference = "if(parent_message_id IS NULL, is_active_root, is_named) DESC, created_at DESC, id DESC"
+    preference = ["if(parent_message_id IS NULL, is_active_root, is_named) DESC", "created_at DESC", "id DESC"]
     kept = "id thread_id parent_message_id role status"
-    chosen = materialize(project(first_per_group(marked, ["thread_id", "parent_message_id"], preference), kept))
-    walked = project(rooted_depths(chosen, "parent_message_id"), kept, step="int(depth)")
+    chosen = materialize(first_per_group(marked, ["thread_id", "parent_message_id"], preference))
+    walked = project(rooted_depths(project(chosen, kept, "created_at"), "parent_message_id", _NEAR), kept, step="int(depth)")
 
     rootless = nodes.join(chosen.where("parent_message_id IS NULL").select("thread_id"), "thread_id", "left_anti")
-    return walked.union(project(numbered(rootless, ["thread_id"], _ORDER), kept, step="int(rank)"))
+    listed = numbered(rootless, ["thread_id"], _ORDER, split=has_large_group(rootless, ["thread_id"]))
+    return walked.union(project(listed, kept, step="int(rank)"))
 
 
 def with_context_flag(path: DataFrame, size: int = 40) -> DataFrame:
     """Add ``in_context``: the message is among the last ``size`` usable ones, which are sent to the model."""
     usable = path.where("role IN ('user', 'assistant') AND status != 'failed'")
-    sent = project(top_per_group(usable, ["thread_id"], "step DESC", size), "id", in_context="true")
+    sent = project(top_per_group(usable, ["thread_id"], ["step DESC"], size), "id", in_context="true")
     return path.join(sent, "id", "left").fillna(False, ["in_context"])
 
 
@@ -66,7 +68,7 @@ def forks(messages: DataFrame, path: DataFrame) -> DataFrame:
 
 def ancestors(messages: DataFrame) -> DataFrame:
     return project(
-        with_ancestry(project(messages, "id thread_id parent_message_id"), "parent_message_id"),
+        with_ancestry(project(messages, "id thread_id created_at parent_message_id"), "parent_message_id", _NEAR),
         message_id="id",
         thread_id="thread_id",
         top_id="path[0]",
@@ -82,12 +84,17 @@ def link_into_trees(messages: DataFrame) -> DataFrame:
     A message without a parent follows the last strictly earlier one of its thread, a retry becomes a
     sibling of the message it replaces, and each parent points to its newest child.
     """
-    moments = messages.groupBy("thread_id", "created_at").agg(*named(last_id="max(id)"))
-    before = SortedGroups(moments, ["thread_id"], ["created_at"]).last_before("previous_id", "last_id").rows()
     nodes = project(messages, "id thread_id created_at replaces_message_id parent_message_id active_child_id")
-    chained = materialize(
-        derive(attach(nodes, before, ["thread_id", "created_at"]), parent_message_id="coalesce(parent_message_id, previous_id)")
+    # Messages of the same moment share the predecessor of the first of them.
+    if_earlier = "if(previous.created_at < created_at, previous.id, NULL)"
+    looked_back = (
+        in_order(nodes, ["thread_id"], _ORDER, has_large_group(nodes, ["thread_id"]))
+        .last_before("previous", "struct(created_at, id)")
+        .last_before("shared_predecessor", if_earlier)
+        .rows
     )
+    parent = f"coalesce(parent_message_id, {if_earlier}, shared_predecessor)"
+    chained = materialize(derive(looked_back, parent_message_id=parent).drop("previous", "shared_predecessor"))
     replaced = project(chained, replaces_message_id="id", inherited="parent_message_id")
     relinked = derive(
         attach(chained, replaced, ["replaces_message_id"]),
@@ -104,7 +111,8 @@ def link_into_trees(messages: DataFrame) -> DataFrame:
 def prompts(messages: DataFrame) -> DataFrame:
     """The user message behind each assistant reply: its parent, else the nearest earlier one in the thread."""
     turns = project(messages.where("role IN ('user', 'assistant')"), "id thread_id role created_at parent_message_id")
-    ordered = SortedGroups(turns, ["thread_id"], _ORDER).last_before("earlier_id", "id", where="role = 'user'").rows()
+    threads = in_order(turns, ["thread_id"], _ORDER, has_large_group(turns, ["thread_id"]))
+    ordered = threads.last_before("earlier_id", "if(role = 'user', id, NULL)").rows
     asked = project(messages.where("role = 'user'"), parent_message_id="id", parent_id="id")
     return project(
         attach(ordered.where("role = 'assistant'"), asked, ["parent_message_id"]),
@@ -133,12 +141,13 @@ def thread_summaries(messages: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     about = attach(derive(threads, job_id="opening.job_id"), project(jobs, "title employer", job_id="id"), ["job_id"], "inner")
     labelled = derive(about, label=f"coalesce({non_blank('opening.thread_title')}, title || ' @ ' || employer)")
-    by_recency = [F.desc("last_message_at"), "thread_id"]
-    counted = numbered(labelled.drop("opening", "title", "employer"), ["job_id", "label"], by_recency, "namesake")
-    shared = project(counted.where("namesake = 2"), "job_id label", is_shared="true")
-    told_apart = derive(attach(counted, shared, ["job_id", "label"]), label="if(is_shared, label || ' (' || namesake || ')', label)")
+    by_recency = ["last_message_at DESC", "thread_id"]
+    labelled = materialize(labelled.drop("opening", "title", "employer"))
+    split, namesakes = has_large_group(labelled, ["job_id"]), ["job_id", "label"]
+    ranked = numbered(numbered(labelled, ["job_id"], by_recency, "rank", split), namesakes, by_recency, "turn", split)
+    shared = labelled.groupBy(*namesakes).agg(*named(is_shared="count(*) > 1")).where("is_shared")
     return project(
-        numbered(told_apart, ["job_id"], by_recency),
+        derive(attach(ranked, shared, namesakes), label="if(is_shared, label || ' (' || turn || ')', label)"),
         "thread_id job_id label messages user_tokens assistant_tokens last_message_at latest_assistant_id",
         rank="int(rank)",
     )
@@ -147,7 +156,7 @@ def thread_summaries(messages: DataFrame, jobs: DataFrame) -> DataFrame:
 def repair_runs(messages: DataFrame) -> DataFrame:
     """The messages with a running model run; all but the newest of a thread are ``repaired`` to failed."""
     running = messages.where("run_status = 'running'")
-    newest = project(first_per_group(running, ["thread_id"], "run_started_at DESC, id DESC"), "id", is_newest="true")
+    newest = project(first_per_group(running, ["thread_id"], ["run_started_at DESC", "id DESC"]), "id", is_newest="true")
     return derive(
         running.join(newest, "id", "left"),
         repaired="is_newest IS NULL",

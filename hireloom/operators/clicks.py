@@ -5,19 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.functions import visitors
 from hireloom.functions.sql import derive, derive_once, literal, named, project
 from hireloom.functions.text import non_empty, trimmed
 from hireloom.functions.times import utc_day
 from hireloom.functions.urls import host_of, is_web_url
-from hireloom.operators.grouping import numbered, top_per_group
+from hireloom.operators.grouping import has_large_group, numbered, top_per_group
 from hireloom.session import materialize
 
 DAY = utc_day("clicked_at")
 # 2^14 registers give a standard error of 0.8% in at most 16 KB; small sets are counted exactly.
-ESTIMATED_OPENS = "hll_sketch_estimate(hll_sketch_agg(fingerprint, 14))"
+_SKETCH_BITS = 14
+_VISITOR_NUMBER = "bigint(conv(left(fingerprint, 15), 16, 10))"
 _COUNTS = {
     "click_count": "count(*)",
     "bot_clicks": "count_if(is_likely_bot)",
@@ -72,6 +72,11 @@ class ClickFilter:
         return clicks.where(" AND ".join(conditions) or "true")
 
 
+def _also_as_total(scope: str) -> str:
+    """A row's scope and item as a map, in which a day also counts towards the total."""
+    return f"if({scope} = 'day', map('day', item, 'total', 'all'), map({scope}, item))"
+
+
 def _report_cells(clicks: DataFrame) -> DataFrame:
     """Clicks, distinct visitors and last click per day, job and link, for bots and humans apart.
 
@@ -97,7 +102,7 @@ def report(clicks: DataFrame, jobs: DataFrame, limit: int = 20) -> DataFrame:
     cells = _report_cells(clicks).selectExpr(
         "* EXCEPT (section, item)",
         "explode(if(is_likely_bot, array(true), array(true, false))) AS include_bots",
-        "explode(if(section = 'day', map('day', item, 'total', 'all'), map(section, item))) AS (section, item)",
+        f"explode({_also_as_total('section')}) AS (section, item)",
     )
     blanks = clicks.sparkSession.sql("SELECT explode(array(true, false)) AS include_bots, 'total' AS section, 'all' AS item")
     rows = materialize(
@@ -116,7 +121,7 @@ def report(clicks: DataFrame, jobs: DataFrame, limit: int = 20) -> DataFrame:
         )
     )
     described = rows.where("section IN ('job', 'link')").join(project(jobs, "id title employer"), "id")
-    top = top_per_group(described, ["include_bots", "section"], "click_count DESC, last_clicked_at DESC, item", limit)
+    top = top_per_group(described, ["include_bots", "section"], ["click_count DESC", "last_clicked_at DESC", "item"], limit)
     return project(
         top.unionByName(rows.where("section IN ('total', 'day')"), allowMissingColumns=True),
         "include_bots section item rank title employer",
@@ -132,17 +137,19 @@ def audience(clicks: DataFrame) -> DataFrame:
 def with_link_activity(links: DataFrame, clicks: DataFrame) -> DataFrame:
     """Every link, as ``link_id``, with its click counts and last click; unclicked links get zeros."""
     activity = clicks.groupBy("link_id").agg(
-        *named(**_COUNTS, unique_opens="count(DISTINCT fingerprint)", last_clicked_at="max(clicked_at)")
+        *named(**_COUNTS, unique_opens="count(DISTINCT unhex(fingerprint))", last_clicked_at="max(clicked_at)")
     )
     return links.withColumnRenamed("id", "link_id").join(activity, "link_id", "left").fillna(0, _LINK_COUNTS)
 
 
-def rank_links(active_links: DataFrame) -> DataFrame:
-    """Rank ``with_link_activity`` within each job: by clicks as ``rank``, by last click as ``recent_rank``."""
-    by_clicks = [F.desc("click_count"), F.desc("last_clicked_at"), F.desc("updated_at"), "link_id"]
-    unclicked_url = F.expr("if(click_count = 0, destination_url, NULL)")
-    by_recency = [F.desc("last_clicked_at"), F.desc("unique_opens"), F.desc("human_clicks"), unclicked_url, "link_id"]
-    ranked = numbered(numbered(active_links, ["job_id"], by_clicks), ["job_id"], by_recency, "recent_rank")
+def ranked_link_activity(links: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``with_link_activity`` ranked within each job: by clicks as ``rank``, by last click as ``recent_rank``."""
+    by_clicks = ["click_count DESC", "last_clicked_at DESC", "updated_at DESC", "link_id"]
+    unclicked_url = "if(click_count = 0, destination_url, NULL)"
+    by_recency = ["last_clicked_at DESC", "unique_opens DESC", "human_clicks DESC", unclicked_url, "link_id"]
+    split = has_large_group(links, ["job_id"])
+    ranked = numbered(with_link_activity(links, clicks), ["job_id"], by_clicks, "rank", split)
+    ranked = numbered(ranked, ["job_id"], by_recency, "recent_rank", split)
     return project(
         ranked, "link_id job_id token", *_LINK_COUNTS, "last_clicked_at", rank="int(rank)", recent_rank="int(recent_rank)"
     )
@@ -157,13 +164,17 @@ def job_totals(active_links: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def estimated_opens(clicks: DataFrame) -> DataFrame:
     """Exact clicks and estimated distinct visitors per job, per day and overall. Only sketches are shuffled."""
-    scoped = clicks.selectExpr(
-        f"stack(3, 'job', job_id, 'day', string({DAY}), 'total', 'all') AS (scope, item)", "fingerprint", "1 AS weight"
+    scoped = derive(clicks, visitor=_VISITOR_NUMBER).selectExpr(
+        f"stack(2, 'job', job_id, 'day', string({DAY})) AS (scope, item)", "visitor"
     )
-    blank = clicks.sparkSession.sql("SELECT 'total', 'all', NULL, 0")
-    return scoped.union(blank).groupBy("scope", "item").agg(*named(click_count="sum(weight)", unique_opens=ESTIMATED_OPENS))
+    sketches = scoped.groupBy("scope", "item").agg(*named(clicks="count(*)", sketch=f"hll_sketch_agg(visitor, {_SKETCH_BITS})"))
+    with_total = sketches.selectExpr(f"explode({_also_as_total('scope')}) AS (scope, item)", "clicks", "sketch")
+    blank = clicks.sparkSession.sql("SELECT 'total', 'all', 0, NULL")
+    estimates = named(click_count="sum(clicks)", unique_opens="hll_sketch_estimate(hll_union_agg(sketch, true))")
+    return with_total.union(blank).groupBy("scope", "item").agg(*estimates)
 
 
 def daily_totals(clicks: DataFrame) -> DataFrame:
     """Click counts and estimated distinct visitors per UTC day. On a stream the state is one row per day."""
-    return derive(clicks, day=DAY).groupBy("day").agg(*named(**_COUNTS, unique_opens=ESTIMATED_OPENS))
+    opens = f"hll_sketch_estimate(hll_sketch_agg(fingerprint, {_SKETCH_BITS}))"
+    return derive(clicks, day=DAY).groupBy("day").agg(*named(**_COUNTS, unique_opens=opens))

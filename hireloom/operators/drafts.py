@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.sql import derive_once, first_label, project
-from hireloom.functions.text import extracted, matches, non_blank, non_empty, whole_words
+from hireloom.functions.sql import derive_once, first_label, let, project
+from hireloom.functions.text import contains_any, extracted, matches, non_blank, non_empty, whole_words
 
 _AMOUNT = r"\d[\d,.]*(?<=\d)[kK]?"
 _CURRENCY = r"(?:[£€$]|(?:GBP|EUR|USD) )"
@@ -44,7 +44,7 @@ JOB_FUNCTIONS = {
 
 
 def _labelled(labels: str) -> str:
-    return extracted("content", rf"(?i)(?<!\w)(?:{labels}) ?: ?([^\n|;]+?)(?:\.(?:\s|\z)|[\n|;]|\z)")
+    return extracted("labelled_lines", rf"(?i)(?<!\w)(?:{labels}) ?: ?([^\n|;]+?)(?:\.(?:\s|\z)|[\n|;]|\z)")
 
 
 def _first_found(*texts: str) -> str:
@@ -52,14 +52,16 @@ def _first_found(*texts: str) -> str:
 
 
 def _class_of(text: str, classes: dict[str, tuple[str, ...]]) -> str:
-    return first_label({name: matches(text, "(?i)" + whole_words(words)) for name, words in classes.items()})
+    rules = {name: f"{contains_any('text', words)} AND {matches('text', whole_words(words))}" for name, words in classes.items()}
+    return let("text", f"lower({text})", first_label(rules))
 
 
 def draft_listings(contents: DataFrame) -> DataFrame:
     """One listing draft per row of ``pages.page_contents``, for a person to confirm."""
     heading = "coalesce(page_title, og_title)"
+    with_colon = r"array_join(filter(split(content, '\n'), line -> contains(line, ':')), '\n')"
     titled = derive_once(
-        contents,
+        derive_once(contents, labelled_lines=with_colon),
         title=_first_found(
             _labelled("job title|position"),
             extracted(heading, _ROLE_AT_EMPLOYER, 1),

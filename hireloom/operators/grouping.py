@@ -1,32 +1,42 @@
 """Ranking, running values and lookups that stay parallel when one key holds most of the rows.
 
-A plain window sends a whole group to one task. These operators either cut the group down before the
-shuffle, or split it into sorted slices and pass one summary row from slice to slice.
+A plain window sends a whole group to one task. These operators cut the group down before the shuffle,
+or check that no group is large, or split groups into sorted slices that hand one summary row onwards.
+Orders are SQL terms such as ``"score DESC"`` and must leave no ties within a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.sql import derive, named
+from hireloom.functions.sql import derive, named, project
 from hireloom.session import materialize
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# One task sorts a group of this many rows in about a second.
+LARGEST_WHOLE_GROUP = 200_000
 
+_BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str = "rank") -> DataFrame:
-    """The first ``limit`` rows of each group by the SQL ``order``, numbered from 1.
 
-    Spark applies such a limit inside each input partition too, so a hot group shuffles few rows.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str = "rank"
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1.
+
+    Up to a configured limit Spark also ranks inside each input partition, so a hot group shuffles few rows.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return derive(rows, **{rank: number}).where(f"{rank} <= {int(limit)}")
+    if limit > 1 and limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = derive(numbered(rows, keys, order, rank), **{rank: f"try_cast({rank} AS INT)"})
+    else:
+        ranked = derive(rows, **{rank: f"row_number() OVER ({_window(keys, order)})"})
+    return ranked.where(f"{rank} <= {int(limit)}")
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return top_per_group(rows, keys, order, 1, "_first").drop("_first")
 
 
@@ -41,53 +51,96 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-class SortedGroups:
-    """Rows sorted within their groups and cut into evenly sized slices, whatever the group sizes.
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any group is too large for one task. Only partial counts are shuffled."""
+    return (rows.groupBy(*keys).count().selectExpr("max(count)").first()[0] or 0) > LARGEST_WHOLE_GROUP
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool = True) -> WholeGroups | SlicedGroups:
+    """Order each group, for numbering its rows or looking back from them.
 
-    ``order`` must leave no ties. The sort is materialized because slice bounds come from a sample and
-    would differ if it were computed twice.
+    Pass ``split=has_large_group(...)`` where groups are usually small; they then take a single shuffle.
     """
+    if not split:
+        return WholeGroups(rows, _window(keys, order))
+    terms = [F.expr(term.removesuffix(" DESC")).desc() if term.endswith(" DESC") else F.expr(term) for term in order]
+    ordered = rows.repartitionByRange(*keys, *terms).sortWithinPartitions(*keys, *terms)
+    group = f"struct({', '.join(keys) or '0'})"
+    placed = derive(ordered, _group=group, _slice="spark_partition_id()", _place="monotonically_increasing_id()")
+    # Slice bounds come from a sample and would differ if the sort were computed twice.
+    return SlicedGroups(materialize(placed), is_one_group=not keys)
+
+
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "rank", split: bool = True
+) -> DataFrame:
+    """``row_number()`` as a BIGINT for groups of any size; without keys it numbers the whole table."""
+    return in_order(rows, keys, order, split).number(name).rows
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> None:
-        self._keys = list(keys)
-        self._slice_keys = [*keys, "_slice"]
-        ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        self._rows = materialize(
-            derive(ordered, _slice="spark_partition_id()", _place="monotonically_increasing_id()")
-        )
-
-    def number(self, name: str) -> SortedGroups:
-        """Add each row's position in its group, from 1."""
-        slices = self._rows.groupBy(*self._slice_keys).agg(*named(_size="count(*)", _start="min(_place)"))
-        shift = f"coalesce(sum(_size) {self._earlier_slices()}, 0) + 1 - _start AS _shift"
-        shifted = attach(self._rows, slices.selectExpr(*self._slice_keys, shift), self._slice_keys)
-        self._rows = derive(shifted, **{name: "_place + _shift"}).drop("_shift")
-        return self
-
-    def max_before(self, name: str, value: str) -> SortedGroups:
-        """Add the greatest ``value`` among the earlier rows of the group."""
-        slices = self._rows.groupBy(*self._slice_keys).agg(*named(_peak=f"max({value})"))
-        carried = slices.selectExpr(*self._slice_keys, f"max(_peak) {self._earlier_slices()} AS _carried")
-        in_slice = f"max({value}) OVER (PARTITION BY {', '.join(self._slice_keys)} ORDER BY _place {_EARLIER_ROWS})"
-        both = attach(derive(self._rows, **{name: in_slice}), carried.where("_carried IS NOT NULL"), self._slice_keys)
-        self._rows = derive(both, **{name: f"greatest({name}, _carried)"}).drop("_carried")
-        return self
-
-    def last_before(self, name: str, value: str, where: str = "true") -> SortedGroups:
-        """Add ``value`` of the nearest earlier row of the group that meets ``where``."""
-        self.max_before(name, f"if({where}, named_struct('place', _place, 'value', {value}), NULL)")
-        self._rows = derive(self._rows, **{name: f"{name}.value"})
-        return self
 
-    def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", "_place")
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
-    def _earlier_slices(self) -> str:
-        """A window over the summaries, of which a group has at most one per shuffle partition."""
-        groups = f"PARTITION BY {', '.join(self._keys)} " if self._keys else ""
-        return f"OVER ({groups}ORDER BY _slice {_EARLIER_ROWS})"
 
+@dataclass(frozen=True)
+class WholeGroups:
+    """Ordered groups that are known to be small. Each method adds one column."""
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "rank") -> DataFrame:
-    """``row_number()`` as a BIGINT for groups of any size; without keys it numbers the whole table."""
-    return SortedGroups(rows, keys, order).number(name).rows()
+    rows: DataFrame
+    window: str
+
+    def number(self, name: str) -> WholeGroups:
+        """The row's position in its group, from 1."""
+        return self._with(name, f"bigint(row_number() OVER ({self.window}))")
+
+    def max_before(self, name: str, value: str) -> WholeGroups:
+        """The greatest ``value`` among the earlier rows of the group."""
+        return self._with(name, f"max({value}) OVER ({self.window} ROWS {_BEFORE})")
+
+    def last_before(self, name: str, value: str) -> WholeGroups:
+        """The nearest non-null ``value`` among the earlier rows of the group."""
+        return self._with(name, f"last({value}, true) OVER ({self.window} ROWS {_BEFORE})")
+
+    def _with(self, name: str, expression: str) -> WholeGroups:
+        return replace(self, rows=derive(self.rows, **{name: expression}))
+
+
+@dataclass(frozen=True)
+class SlicedGroups:
+    """``WholeGroups`` for groups of any size, on rows sorted into evenly sized slices.
+
+    Only a slice's first group can have begun earlier and only its last can go on, so all that passes
+    between slices is one row each, however large the data.
+    """
+
+    sliced: DataFrame
+    is_one_group: bool
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop("_group", "_slice", "_place")
+
+    def number(self, name: str) -> SlicedGroups:
+        # The low 33 bits of _place count the rows of a slice.
+        in_slice = f"_place % {2**33} + 1" if self.is_one_group else f"row_number() OVER ({self._window})"
+        last_size = "max(_place) + max(struct(_group, -_place AS start)).start + 1"
+        return self._with(name, in_slice, last_size, "sum", f"{name} + coalesce(_carried, 0)")
+
+    def max_before(self, name: str, value: str) -> SlicedGroups:
+        in_slice = f"max({value}) OVER ({self._window} ROWS {_BEFORE})"
+        last_peak = f"max(struct(_group, {value} AS peak)).peak"
+        return self._with(name, in_slice, last_peak, "max", f"greatest({name}, _carried)")
+
+    def last_before(self, name: str, value: str) -> SlicedGroups:
+        found = self.max_before(name, f"if({value} IS NULL, NULL, struct(_place, {value} AS value))")
+        return replace(found, sliced=derive(found.sliced, **{name: f"{name}.value"}))
+
+    _window = _window(["_group", "_slice"], ["_place"])
+
+    def _with(self, name: str, in_slice: str, of_last_group: str, accumulate: str, combined: str) -> SlicedGroups:
+        summaries = self.sliced.groupBy("_slice").agg(*named(opening="min(_group)", closing="max(_group)", amount=of_last_group))
+        ends = summaries.selectExpr("_slice", "stack(2, true, opening, NULL, false, closing, amount) AS (opens, _group, passed)")
+        earlier = f"{accumulate}(passed) OVER (PARTITION BY _group ORDER BY _slice RANGE {_BEFORE})"
+        carries = project(ends, "opens _group _slice", _carried=earlier).where("opens").drop("opens")
+        both = derive(self.sliced, **{name: in_slice}).join(F.broadcast(carries), ["_group", "_slice"], "left")
+        return replace(self, sliced=derive(both, **{name: combined}).drop("_carried"))

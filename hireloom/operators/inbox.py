@@ -268,7 +268,7 @@ def decision_counters(decided: DataFrame) -> DataFrame:
 
 def pending_queue(inbox: DataFrame, jobs: DataFrame, size: int) -> DataFrame:
     """Each account's newest messages awaiting review, labelled with their sender and suggested job."""
-    newest = top_per_group(inbox.where("processing_status = 'pending_user'"), ACCOUNT, "received_at DESC, id", size)
+    newest = top_per_group(inbox.where("processing_status = 'pending_user'"), ACCOUNT, ["received_at DESC", "id"], size)
     suggested = project(jobs, "employer title", matched_job_id="id", job_id="id")
     name_part = f"substring_index({trimmed('from_address')}, '<', 1)"
     senders = ", ".join(map(non_blank, ["sender_name", name_part, "from_address"]))

@@ -5,21 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import finite, rounded_percent, without_nan
 from hireloom.functions.salary import amounts_in
-from hireloom.functions.sql import (
-    array_of,
-    derive,
-    derive_once,
-    literal,
-    mapped,
-    named,
-    one_of,
-    project,
-    struct_of,
-)
+from hireloom.functions.sql import array_of, derive, derive_once, literal, mapped, named, one_of, project, struct_of
 from hireloom.functions.text import collapsed, matches, non_empty, trimmed
 from hireloom.functions.times import text_time
 from hireloom.operators.grouping import attach, numbered, top_per_group
@@ -100,8 +89,8 @@ def paying(jobs: DataFrame, mode: str, minimum: float | None = None, maximum: fl
 
 def rank_by_salary(bounded: DataFrame, descending: bool = True) -> DataFrame:
     """Add ``rank`` by upper, then lower bound. Jobs without a salary come last in both directions."""
-    direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    return numbered(bounded, [], [direction("salary_max"), direction("salary_min"), "id"])
+    direction = " DESC" if descending else ""
+    return numbered(bounded, [], ["salary_max IS NULL", f"salary_max{direction}", f"salary_min{direction}", "id"])
 
 
 _TEXT_SORTS = {"title": "title", "employer": "employer"}
@@ -122,7 +111,7 @@ def with_sort_ranks(jobs: DataFrame) -> DataFrame:
         for sort in _TEXT_SORTS | _NUMBER_SORTS
     )
     keyed = jobs.selectExpr("id AS job_id", "title", "employer", f"inline(array({sorts}))")
-    places = numbered(keyed, ["sort"], [F.collate("text", "UNICODE_CI_AI"), F.desc("number"), "job_id"])
+    places = numbered(keyed, ["sort"], ["text COLLATE UNICODE_CI_AI", "number DESC", "job_id"])
     ranks = {f"{sort}_rank": f"max(rank) FILTER (WHERE sort = '{sort}')" for sort in _TEXT_SORTS | _NUMBER_SORTS}
     return places.groupBy("job_id", "title", "employer").agg(*named(**ranks))
 
@@ -171,7 +160,7 @@ def search(jobs: DataFrame, phrases: Sequence[str]) -> DataFrame:
     hits = forms.selectExpr("job_id", "status_group", "discovered_at", f"inline(array({scores}))")
     hits = derive(hits.where(f"score >= {_LEAST_MATCH}"), discovered_at=DISCOVERED)
     group = ["phrase", "status_group"]
-    ranked = numbered(hits, group, [F.desc("score"), F.desc("discovered_at"), F.desc("job_id")])
+    ranked = numbered(hits, group, ["score DESC", "discovered_at DESC", "job_id DESC"])
     by_best = f"max(score) DESC, array_position({array_of(_GROUP_ORDER)}, status_group)"
     groups = ranked.groupBy(*group).agg(*named(group_rank=f"row_number() OVER (PARTITION BY phrase ORDER BY {by_best})"))
     return project(attach(ranked, groups, group), "phrase job_id score status_group group_rank rank")
@@ -194,8 +183,8 @@ def work_queues(jobs: DataFrame, batch_size: int = 10, min_score: float = 50) ->
     ) AS (queue, qualifies, priority)"""
     candidates = discovered.selectExpr(*shown, batches).where("qualifies")
     columns = "queue job_id rank suitability_score"
-    return project(numbered(unscored, [], [F.desc("priority"), "job_id"]), columns).unionByName(
-        project(top_per_group(candidates, ["queue"], "priority DESC, job_id", batch_size), columns)
+    return project(numbered(unscored, [], ["priority DESC", "job_id"]), columns).unionByName(
+        project(top_per_group(candidates, ["queue"], ["priority DESC", "job_id"], batch_size), columns)
     )
 
 

@@ -82,12 +82,17 @@ def unique_listings(parsed_records: DataFrame, feeds: Sequence[Feed] = BOARD_FEE
         .selectExpr("seq", "place + 1 AS pos", "run_id", "feed", "fetched_at", "listing.*")
         .where("source IS NOT NULL AND job_url IS NOT NULL")
     )
-    return first_per_group(derive(listings, repeat_key=f"CASE feed {keys} END"), REPEAT_KEY, "seq, pos")
+    return first_per_group(derive(listings, repeat_key=f"CASE feed {keys} END"), REPEAT_KEY, ["seq", "pos"])
 
 
 def normalize(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
-    """Raw feed records as listings in one schema, without repeats inside a run."""
-    return unique_listings(parse_feeds(records, feeds), feeds)
+    """Raw feed records as listings in one schema, without repeats inside a run.
+
+    Unreadable records are skipped and counted on the way, in the observed metrics named ``feed_records``.
+    ``feed_health`` gives the same counts as a table.
+    """
+    counts = named(records="count(*)", unreadable_records="count_if(listings IS NULL)")
+    return unique_listings(parse_feeds(records, feeds).observe("feed_records", *counts), feeds)
 
 
 def feed_health(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
@@ -139,7 +144,7 @@ class Target:
 
 def unknown_listings(listings: DataFrame, jobs: DataFrame) -> DataFrame:
     """The earliest listing of each exact URL that no job has yet."""
-    return first_per_group(listings, ["job_url"], "seq, pos").join(jobs.select("job_url"), "job_url", "left_anti")
+    return first_per_group(listings, ["job_url"], ["seq", "pos"]).join(jobs.select("job_url"), "job_url", "left_anti")
 
 
 def as_new_jobs(listings: DataFrame) -> DataFrame:
@@ -171,7 +176,7 @@ def within_term_quota(records: DataFrame, quotas: Mapping[str, int], max_age_hou
         "seq run_id feed search_term",
         job_url=loose_text("if(feed = 'adzuna', body.redirect_url, body.job_url)"),
     ).where("job_url IS NOT NULL")
-    ranked = top_per_group(candidates, ["run_id", "feed", "search_term"], "seq", max(quotas.values()), "term_rank")
+    ranked = top_per_group(candidates, ["run_id", "feed", "search_term"], ["seq"], max(quotas.values()), "term_rank")
     return ranked.where(f"term_rank <= {mapped('feed', quotas)}")
 
 

@@ -11,7 +11,7 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_row
-from hireloom.functions.markup import first, line_of, parse_html, select, text_of, tidy
+from hireloom.functions.markup import Scope, line_of, parse_html, text_of, tidy
 from hireloom.functions.sql import derive, derive_once, let, literal, named, one_of, project
 from hireloom.functions.text import SPACE, collapsed, non_empty, replaced, trimmed, truncated
 from hireloom.functions.urls import url_key
@@ -100,11 +100,11 @@ def result_cards(pages: DataFrame, layouts: Mapping[str, CardLayout] = CARD_LAYO
     """The cards with a title and an employer on the boards' result pages; ``pos`` counts all cards."""
 
     def read_cards(source: str, url: str, html: str) -> list[tuple]:
-        layout, page = layouts[source], parse_html(html)
+        layout, page = layouts[source], Scope(parse_html(html))
         origin = re.match(r"(?:[^/?#]*//)?[^/?#]*", url)[0]
         rows = []
-        for card in next(filter(None, (select(page, choice) for choice in layout.cards.split(","))), []):
-            title, *details = (first(card, selectors) for selectors in layout[1:])
+        for card in next(filter(None, map(page.all, layout.cards.split(","))), []):
+            title, *details = map(Scope(card).first, layout[1:])
             href = title.get("href")
             job_url = url if not href else href if href.startswith("http") else origin + href
             rows.append((job_url, line_of(title), *map(line_of, details)))
@@ -140,13 +140,14 @@ def _read_graduate_cards(url: str, html: str) -> list[tuple]:
     rows = []
     for card in parse_html(html).iter("article"):
         if "wire:key" in card.attrib:
-            link, facts = first(card, "h2 a"), _definitions(card)
+            parts, facts = Scope(card), _definitions(card)
+            link = parts.first("h2 a")
             rows.append(
                 (
                     _absolute(url, tidy(link.get("href"))),
                     tidy(text_of(link)) or "Unknown Title",
-                    tidy(first(card, "figure img").get("alt")) or "Unknown Employer",
-                    tidy(text_of(first(card, "h3"))),
+                    tidy(parts.first("figure img").get("alt")) or "Unknown Employer",
+                    tidy(text_of(parts.first("h3"))),
                     _deadline(card),
                     *map(facts.get, ("Salary", "Location", "Degree required", "Starting")),
                 )
@@ -162,14 +163,14 @@ def graduate_cards(pages: DataFrame) -> DataFrame:
 
 
 def _read_graduate_description(html: str) -> str | None:
-    return tidy(text_of(first(parse_html(html), ".body-content")))
+    return tidy(text_of(Scope(parse_html(html)).first(".body-content")))
 
 
 def graduate_listings(pages: DataFrame) -> DataFrame:
     """The graduate board's cards, each with the description on the latest copy of its job page."""
     details = spread(fetched(pages, "detail").where("source = 'gradcracker'"))
     described = details.withColumn("job_description", per_row(_read_graduate_description, "STRING", "html"))
-    latest = first_per_group(described, ["url"], "page_id DESC")
+    latest = first_per_group(described, ["url"], ["page_id DESC"])
     return attach(graduate_cards(pages).drop("source"), project(latest, "job_description", job_url="url"), ["job_url"])
 
 
@@ -210,7 +211,7 @@ def refill_descriptions(jobs: DataFrame, pages: DataFrame) -> DataFrame:
         OR startswith(job_description, {literal(VISA_STUB_PREFIX)})"""
     )
     saved = project(fetched(pages, "detail"), "page_id html", job_url="url")
-    paired = poor.join(first_per_group(saved, ["job_url"], "page_id DESC"), "job_url", "left")
+    paired = poor.join(first_per_group(saved, ["job_url"], ["page_id DESC"]), "job_url", "left")
     is_usable = f"(length(page_text) > {_SHORTEST_DESCRIPTION}) IS TRUE"
     return derive(
         derive_once(paired, page_text=_page_text("html")),
@@ -252,7 +253,7 @@ def _read_job_page(html: str) -> tuple:
     names = {meta.get("name"): meta.get("content") for meta in metas}
     properties = {meta.get("property"): meta.get("content") for meta in metas}
     metadata = [
-        text_of(first(page, "title")),
+        next(map(text_of, page.iter("title")), None),
         names.get("description"),
         *map(properties.get, ("og:title", "og:description", "og:site-name")),
     ]

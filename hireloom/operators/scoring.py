@@ -69,7 +69,7 @@ def logged_reply_scorer(log: DataFrame) -> Scorer:
     """Scores each job by the outside model's latest logged reply, if that holds strict JSON."""
 
     def score(jobs: DataFrame) -> DataFrame:
-        latest = first_per_group(log.where("kind = 'score' AND target_id IS NOT NULL"), ["target_id"], "seq DESC")
+        latest = first_per_group(log.where("kind = 'score' AND target_id IS NOT NULL"), ["target_id"], ["seq DESC"])
         answers = project(
             derive_once(latest, reply=_REPLY),
             id="target_id",

@@ -14,7 +14,7 @@ from hireloom.functions.documents import dump, load
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.functions.text import WHITE_SPACE, stable_uuid
 from hireloom.functions.times import iso_text
-from hireloom.operators.grouping import attach, first_per_group, numbered
+from hireloom.operators.grouping import attach, first_per_group, has_large_group, numbered
 
 LINK_KEY = ["job_id", "source_path", "destination_url"]
 
@@ -88,8 +88,8 @@ def token_prefix(employer: str) -> str:
 
 def wanted_links(found: DataFrame, jobs: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct link of a known job, with its ``prefix`` and the stored ``token`` unless it ``is_new``."""
-    stored = project(first_per_group(links, LINK_KEY, "id"), *LINK_KEY, "token", stored_label="source_label")
-    distinct = first_per_group(found, LINK_KEY, "resume_id").join(stored, LINK_KEY, "left")
+    stored = project(first_per_group(links, LINK_KEY, ["id"]), *LINK_KEY, "token", stored_label="source_label")
+    distinct = first_per_group(found, LINK_KEY, ["resume_id"]).join(stored, LINK_KEY, "left")
     employed = attach(distinct, project(jobs, "employer", job_id="id"), ["job_id"], "inner")
     return project(
         employed.withColumn("prefix", per_row(token_prefix, "STRING", "employer")),
@@ -118,10 +118,11 @@ def issue_tokens(new_links: DataFrame, links: DataFrame) -> DataFrame:
     taken = project(links, prefix="substring_index(token, '-', 1)", slot="xxhash64(token)")
     contested = taken.join(new_links.select("prefix").distinct(), "prefix", "left_semi")
     demand = project(new_links, "prefix", slot=f"xxhash64({', '.join(LINK_KEY)})")
-    slots = numbered(demand.union(contested), ["prefix"], ["slot"])
+    split = has_large_group(demand.union(contested), ["prefix"])
+    slots = numbered(demand.union(contested), ["prefix"], ["slot"], split=split)
     free = project(slots, "prefix", token=f"prefix || '-' || {_letter_code('rank')}").join(links.select("token"), "token", "left_anti")
     both = derive(free, is_new="false", width="length(token)").unionByName(new_links, allowMissingColumns=True)
-    ranked = numbered(both, ["prefix", "is_new"], ["width", "token", *LINK_KEY])
+    ranked = numbered(both, ["prefix", "is_new"], ["width", "token", *LINK_KEY], split=split)
     paired = ranked.where("is_new").drop("token").join(project(ranked.where("NOT is_new"), "prefix rank token"), ["prefix", "rank"])
     return derive(
         paired,

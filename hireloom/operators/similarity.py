@@ -1,24 +1,29 @@
 """Exact similarity joins on edit distance.
 
 Two names score ``100 * (longer length - edit distance) / longer length``, rounded half up. Both joins
-find every pair that reaches the wanted score. They are equi-joins on something that such a pair must
-share, so the edit distance is computed for few candidates only.
+find every pair that reaches the wanted score. They first rule out pairs by something that a match must
+have, so the edit distance is computed for few candidates only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from hireloom.functions.arrow import per_batch
 from hireloom.functions.numbers import rounded_percent
-from hireloom.functions.sql import derive, derive_once, project
+from hireloom.functions.sql import derive, derive_once, named, project
+from hireloom.operators.grouping import attach
+from hireloom.session import for_heavy_work
 
 # From this score on, a name's segments are long enough to be selective join keys.
 SEGMENT_JOIN_FROM = 75
-# Reference names are broadcast only while they take less than this, counted before the join.
-BROADCAST_BYTES = 64 * 1024 * 1024
+NAMES_PER_TILE = 1024
 
-_LONGER = "greatest(name_length, other_length)"
+_LONGER = "greatest(length(name), length(other))"
 
 
 def similar_names(names: DataFrame, others: DataFrame, min_score: int) -> DataFrame:
@@ -26,11 +31,11 @@ def similar_names(names: DataFrame, others: DataFrame, min_score: int) -> DataFr
 
     ``names`` has the column ``name`` and ``others``, the smaller side, the column ``other``; both distinct.
     """
-    if not 1 <= min_score <= 100:
-        raise ValueError("min_score must lie between 1 and 100")
-    join = _by_shared_segment if min_score >= SEGMENT_JOIN_FROM else _by_length_and_letters
-    pairs = join(_profiled(names, "name"), _profiled(others, "other"), int(min_score))
-    measured = derive_once(pairs, edits=f"levenshtein(name, other, {_allowed_edits(_LONGER, min_score)})")
+    if min_score not in range(1, 101):
+        raise ValueError("min_score must be a whole number from 1 to 100")
+    find_candidates = _by_shared_segment if min_score >= SEGMENT_JOIN_FROM else _by_common_subsequence
+    pairs = find_candidates(names, others, int(min_score))
+    measured = derive_once(pairs, edits=f"levenshtein(name, other, {_allowed_edits(_LONGER, int(min_score))})")
     score = f"if(edits = 0, 100, {rounded_percent(f'{_LONGER} - edits', _LONGER)})"
     return project(measured.where("edits >= 0"), "name other", score=score)
 
@@ -39,16 +44,51 @@ def _allowed_edits(longer_length: str, min_score: int) -> str:
     return f"int({longer_length} * {201 - 2 * min_score}L DIV 200)"
 
 
+def _shortest_partner(length: str, min_score: int) -> str:
+    return f"({length} - {_allowed_edits(length, min_score)})"
+
+
 def _longest_partner(length: str, min_score: int) -> str:
     return f"int({length} * 200L DIV {2 * min_score - 1})"
 
 
-def _partner_lengths(min_score: int) -> str:
-    shortest = f"name_length - {_allowed_edits('name_length', min_score)}"
-    return f"explode(sequence({shortest}, {_longest_partner('name_length', min_score)})) AS other_length"
+def _by_shared_segment(names: DataFrame, others: DataFrame, min_score: int) -> DataFrame:
+    """Candidates for high scores, by the pigeonhole principle (Li et al., "Pass-Join", VLDB 2011).
+
+    Cut ``other`` into one more segment than edits are allowed. Some segment then survives untouched, with
+    at most as many edits before and after it as there are segments, which bounds how far it has moved.
+    """
+    segment_count = f"{_allowed_edits(_longest_partner('other_length', min_score), min_score)} + 1"
+
+    def segments(rows: DataFrame) -> DataFrame:
+        parts = derive(rows, parts=segment_count).selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        start, end = "bigint(part) * other_length DIV parts", "(part + 1L) * other_length DIV parts"
+        return derive(parts, start=f"int({start})", width=f"int({end} - {start})")
+
+    index = project(
+        segments(_with_letter_sets(others, "other")),
+        "other other_length other_few other_many part",
+        piece="substr(other, start + 1, width)",
+    )
+    lengths = f"sequence({_shortest_partner('name_length', min_score)}, {_longest_partner('name_length', min_score)})"
+    partners = _with_letter_sets(for_heavy_work(names), "name").selectExpr("*", f"explode({lengths}) AS other_length")
+    in_use = partners.join(project(others, other_length="length(other)").distinct(), "other_length", "left_semi")
+    growth, after = "name_length - other_length", "(parts - 1 - part)"
+    windows = derive(
+        segments(in_use),
+        earliest=f"greatest(0, start - part, start + {growth} - {after})",
+        latest=f"least(name_length - width, start + part, start + {growth} + {after})",
+    ).where("earliest <= latest")
+    probes = project(
+        windows.selectExpr("*", "explode(sequence(earliest, latest)) AS moved"),
+        "name name_length name_few name_many other_length part",
+        piece="substr(name, moved + 1, width)",
+    )
+    pairs = probes.join(index, ["other_length", "part", "piece"]).where(_shares_enough_letters(min_score))
+    return project(pairs, "name other").distinct()
 
 
-def _profiled(rows: DataFrame, side: str) -> DataFrame:
+def _with_letter_sets(rows: DataFrame, side: str) -> DataFrame:
     """Add the text's length and two bit sets that record which letters it has once, twice, thrice or more."""
     count_up = """(seen, bit) -> named_struct('once', seen.once | bit, 'twice', seen.twice | (seen.once & bit),
         'thrice', seen.thrice | (seen.twice & bit), 'more', seen.more | (seen.thrice & bit))"""
@@ -61,56 +101,71 @@ def _profiled(rows: DataFrame, side: str) -> DataFrame:
 
 def _shares_enough_letters(min_score: int) -> str:
     """Each letter that one name has and the other lacks takes an edit, on top of any lengthening."""
+    longer = "greatest(name_length, other_length)"
 
     def edits_needed(this: str, that: str) -> str:
         surplus = f"bit_count({this}_few & ~{that}_few) + bit_count({this}_many & ~{that}_many)"
-        return f"{surplus} + {_LONGER} - {this}_length"
+        return f"{surplus} + {longer} - {this}_length"
 
     needed = f"greatest({edits_needed('name', 'other')}, {edits_needed('other', 'name')})"
-    return f"{needed} <= {_allowed_edits(_LONGER, min_score)}"
+    return f"{needed} <= {_allowed_edits(longer, min_score)}"
 
 
-def _by_shared_segment(names: DataFrame, others: DataFrame, min_score: int) -> DataFrame:
-    """Candidates for high scores, by the pigeonhole principle (Li et al., "Pass-Join", VLDB 2011).
+def _by_common_subsequence(names: DataFrame, others: DataFrame, min_score: int) -> DataFrame:
+    """Candidates for low scores, where matches need not share any selective substring.
 
-    Cut ``other`` into one more segment than edits are allowed. Some segment then survives untouched, with
-    at most as many edits before and after it as there are segments, which bounds how far it has moved.
+    Names are packed into bounded tiles of similar length, and only tiles of compatible length are joined.
+    Every letter of the longer name outside the common subsequence takes an edit, so a bit-parallel count
+    of that subsequence discards nearly all pairs of two tiles without ever making them rows.
     """
-    segment_count = f"{_allowed_edits(_longest_partner('other_length', min_score), min_score)} + 1"
 
-    def segments(rows: DataFrame) -> DataFrame:
-        parts = derive(rows, parts=segment_count).selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        start, end = "bigint(part) * other_length DIV parts", "(part + 1L) * other_length DIV parts"
-        return derive(parts, start=f"int({start})", width=f"int({end} - {start})")
+    def candidates(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for left, right in zip(batch["names"], batch["others"]):
+            lengths = [np.array([len(text) for text in tile.as_py()]) for tile in (left, right)]
+            common = _common_subsequences(left.as_py(), right.as_py())
+            rows, columns = np.nonzero(200 * common >= (2 * min_score - 1) * np.maximum.outer(*lengths))
+            yield pa.record_batch([left.values.take(rows), right.values.take(columns)], ["name", "other"])
 
-    index = project(segments(others), "other other_length other_few other_many part", piece="substr(other, start + 1, width)")
-    growth, after = "name_length - other_length", "(parts - 1 - part)"
-    windows = derive(
-        segments(names.selectExpr("*", _partner_lengths(min_score))),
-        earliest=f"greatest(0, start - part, start + {growth} - {after})",
-        latest=f"least(name_length - width, start + part, start + {growth} + {after})",
-    ).where("earliest <= latest")
-    probes = project(
-        windows.selectExpr("*", "explode(sequence(earliest, latest)) AS moved"),
-        "name name_length name_few name_many other_length part",
-        piece="substr(name, moved + 1, width)",
-    )
-    pairs = probes.join(index, ["other_length", "part", "piece"]).where(_shares_enough_letters(min_score))
-    return project(pairs, "name other name_length other_length").distinct()
+    bands = [_band(_shortest_partner("shortest", min_score)), _band(_longest_partner("longest", min_score))]
+    probes = _tiles(names, "name").selectExpr("names", f"explode(sequence({', '.join(bands)})) AS band")
+    tile_pairs = probes.join(project(_tiles(others, "other"), "others band"), "band")
+    return per_batch(for_heavy_work(tile_pairs), candidates, "name STRING, other STRING")
+
+
+def _band(length: str) -> str:
+    return f"int(log(1.3, {length} + 1))"
+
+
+def _tiles(rows: DataFrame, side: str) -> DataFrame:
+    banded = derive(rows, band=_band(f"length({side})"))
+    needed = banded.groupBy("band").agg(*named(tiles=f"ceil(count(*) / {NAMES_PER_TILE})"))
+    dealt = derive(attach(banded, needed, ["band"]), tile=f"pmod(xxhash64({side}), tiles)")
+    contents = {f"{side}s": f"collect_list({side})", "shortest": f"min(length({side}))", "longest": f"max(length({side}))"}
+    return dealt.groupBy("band", "tile").agg(*named(**contents))
 
 
-def _by_length_and_letters(names: DataFrame, others: DataFrame, min_score: int) -> DataFrame:
-    """Candidates for low scores, where no shared substring is guaranteed: compatible in length and letters.
+def _common_subsequences(texts: list[str], patterns: list[str]) -> np.ndarray:
+    """For each text and pattern, an upper bound on their longest common subsequence (Hyyrö, 2004).
 
-    Lengths are few, so a reference side too large to broadcast is salted to keep all cores busy.
+    It is exact up to 64 letters, one per bit; longer patterns add up the results of their 64-letter parts.
     """
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    probes = names.repartition(4 * cores, "name").selectExpr("*", _partner_lengths(min_score))
-    size = others.selectExpr("coalesce(sum(octet_length(other) + 64), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
-        pairs = probes.join(F.broadcast(others), "other_length")
-    else:
-        keys = ["other_length", "salt"]
-        salted = derive(probes, salt=f"pmod(xxhash64(name), {cores})").repartition(4 * cores, *keys)
-        pairs = salted.join(others.selectExpr("*", f"explode(sequence(0L, {cores - 1}L)) AS salt"), keys)
-    return pairs.where(_shares_enough_letters(min_score))
+    text_codes, pattern_codes = (np.array(side).view(np.uint32).reshape(len(side), -1) for side in (texts, patterns))
+    alphabet = np.union1d(text_codes, pattern_codes)
+    text_letters, pattern_letters = alphabet.searchsorted(text_codes), alphabet.searchsorted(pattern_codes)
+    lengths = np.array([len(pattern) for pattern in patterns])
+    common = np.zeros((len(texts), len(patterns)), np.int32)
+    texts_in_cache = max(1, 32_768 // len(patterns))
+    for offset in range(0, pattern_letters.shape[1], 64):
+        part = pattern_letters[:, offset : offset + 64]
+        word = np.min_scalar_type(2 ** part.shape[1] - 1).type
+        places = np.zeros((len(alphabet), len(patterns)), word)
+        for bit, letters in enumerate(part.T):
+            places[letters, np.arange(len(patterns))] |= (offset + bit < lengths).astype(word) << word(bit)
+        for first in range(0, len(texts), texts_in_cache):
+            block = text_letters[first : first + texts_in_cache]
+            unmatched = np.full((len(block), len(patterns)), ~word(0))
+            for letters in block.T:
+                matched = unmatched & places[letters]
+                unmatched = (unmatched + matched) | (unmatched - matched)
+            common[first : first + texts_in_cache] += np.bitwise_count(~unmatched)
+    return common

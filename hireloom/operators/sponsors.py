@@ -53,13 +53,15 @@ def sponsor_matches(jobs: DataFrame, sponsors: DataFrame, min_score: int, limit:
     normalise alike are compared once, so an employer with a third of all jobs costs one comparison.
     """
     spellings = jobs.select("employer").distinct().where(f"{non_blank('employer')} IS NOT NULL")
-    employers = derive(spellings, name=company_key("employer"))
-    pairs = similar_names(
-        employers.select("name").distinct(), project(sponsors, other="matched_name").distinct(), min_score
-    )
-    found = attach(pairs.withColumnRenamed("other", "matched_name"), sponsors, ["matched_name"], "inner")
-    if limit is not None:
-        found = top_per_group(found, ["name"], "score DESC, line_id", limit)
+    employers = materialize(derive(spellings, name=company_key("employer")))
+    others = project(sponsors, other="matched_name").distinct()
+    pairs = similar_names(employers.select("name").distinct(), others, min_score).withColumnRenamed("other", "matched_name")
+    if limit is None:
+        found = attach(pairs, sponsors, ["matched_name"], "inner")
+    else:
+        # Sponsors that normalise alike tie, so only the first of them can be among anyone's best.
+        contenders = top_per_group(sponsors, ["matched_name"], ["line_id"], limit).drop("rank")
+        found = top_per_group(attach(pairs, contenders, ["matched_name"], "inner"), ["name"], ["score DESC", "line_id"], limit)
     return attach(employers, found, ["name"], "inner").drop("name", "line_id")
 
 

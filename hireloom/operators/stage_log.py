@@ -14,7 +14,7 @@ from hireloom.functions.payloads import as_whole_number, fields, is_absent_or_nu
 from hireloom.functions.sql import derive, derive_once, first_label, let, named, one_of, project, struct_of
 from hireloom.functions.text import non_empty
 from hireloom.functions.times import iso_text, text_seconds, text_time
-from hireloom.operators.grouping import attach, numbered
+from hireloom.operators.grouping import attach, has_large_group, numbered
 from hireloom.vocabulary import APPLICATION_STATUSES, OUTCOMES, RESPONSE_STAGES, STAGES
 
 
@@ -205,7 +205,8 @@ def timeline(events: DataFrame) -> DataFrame:
         event_ids="members.id",
         stages="members.to_stage",
     )
-    entries = numbered(singles.union(groups), ["job_id"], ["started_at", "kind", F.expr("event_ids[0]")], "entry_no")
+    split = has_large_group(events, ["application_id"])
+    entries = numbered(singles.union(groups), ["job_id"], ["started_at", "kind", "event_ids[0]"], "entry_no", split)
     return entries.selectExpr("job_id", "int(entry_no) AS entry_no", "* EXCEPT (job_id, entry_no)")
 
 
@@ -219,5 +220,5 @@ def lanes(jobs: DataFrame, events: DataFrame) -> DataFrame:
         latest_event_at="latest.occurred_at",
         idle_since=f"if(latest IS NULL, {text_time('discovered_at')}, NULL)",
     )
-    ranked = numbered(placed, ["lane"], [F.desc("latest_event_at"), F.desc("idle_since"), "job_id"])
+    ranked = numbered(placed, ["lane"], ["latest_event_at DESC", "idle_since DESC", "job_id"])
     return project(ranked, "job_id lane latest_event_at rank title employer")

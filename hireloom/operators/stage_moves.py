@@ -9,19 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.payloads import (
-    as_string,
-    as_whole_number,
-    fields,
-    is_absent_or_null,
-    is_string,
-    parsed,
-    shaped,
-)
+from hireloom.functions.payloads import as_whole_number, fields, is_absent_or_null, is_string, parsed, shaped
 from hireloom.functions.sql import derive, derive_once, first_label, named, one_of, project
 from hireloom.functions.text import non_empty, stable_uuid
 from hireloom.functions.times import iso_text
-from hireloom.operators.grouping import SortedGroups, attach
+from hireloom.operators.grouping import attach, has_large_group, in_order
 from hireloom.operators.stage_log import latest_events, status_at
 from hireloom.vocabulary import OUTCOMES, STAGES
 
@@ -105,10 +97,10 @@ def as_events(moves: DataFrame, events: DataFrame) -> DataFrame:
     stored = project(latest_events(events), "job_id", stored_at="latest.occurred_at", stored_stage="latest.to_stage")
     leads = "occurred_at >= greatest(occurred_at, stored_at, latest_move_at)"
     history = (
-        SortedGroups(attach(moves, stored, ["job_id"]), ["job_id"], ["seq"])
+        in_order(attach(moves, stored, ["job_id"]), ["job_id"], ["seq"], has_large_group(moves, ["job_id"]))
         .max_before("latest_move_at", "occurred_at")
-        .last_before("moved_stage", "to_stage", where=f"{leads} AND to_stage != 'no_change'")
-        .rows()
+        .last_before("moved_stage", f"if({leads} AND to_stage != 'no_change', to_stage, NULL)")
+        .rows
     )
     placed = derive(history, from_stage="coalesce(moved_stage, stored_stage, if(latest_move_at IS NULL, NULL, 'applied'))")
     to_stage = "if(to_stage = 'no_change', coalesce(from_stage, 'applied'), to_stage)"

@@ -32,7 +32,7 @@ def with_base_resume(jobs: DataFrame, resumes: DataFrame) -> DataFrame:
     """Add ``document``: the job's own latest readable resume, else the latest of all. Without any, no job is left."""
     readable = resumes.where(f"{RESUME} IS NOT NULL")
     newest = readable.orderBy("resume_id", ascending=False).select("document").first()
-    own = project(first_per_group(readable, ["job_id"], "resume_id DESC"), "document", id="job_id")
+    own = project(first_per_group(readable, ["job_id"], ["resume_id DESC"]), "document", id="job_id")
     based = derive(jobs.join(own, "id", "left"), document=f"coalesce(document, {literal(newest and newest.document)})")
     return based.where("document IS NOT NULL")
 

@@ -1,72 +1,93 @@
-"""Following parent pointers to any depth by pointer jumping.
+"""Following parent pointers to any depth.
 
 Every node holds the stretch of its way up that it already knows, and ``above``, the node where that
-stretch ends. Each pass extends a stretch by those of the nodes above it, so a tree of depth d takes about
-log(d) passes of plain joins, and no tree is ever gathered in one task.
+stretch ends. Nodes are first sorted so that relatives lie close together, and each Arrow batch resolves
+the pointers that stay inside it, which are nearly all. The rest is pointer jumping: each pass of joins
+makes the stretches four times as long. No tree is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hireloom.functions.arrow import per_batch
 from hireloom.functions.sql import derive, project
 from hireloom.session import materialize
 
-# Joins per pass. They share one shuffle or broadcast of the nodes, and make stretches four times as long.
-_JUMPS = 3
+_JUMPS_PER_PASS = 3
+# Bounds the memory of a batch of paths; the joins put longer ones together.
+_LONGEST_LOCAL_PATH = 256
 
 
-def _jump(nodes: DataFrame, known: str, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One pass. ``extend`` merges a row with ``upper``, the row of the node above it or null if that is missing."""
-    uppers = project(nodes, above="id", upper=f"struct({known}, above, is_rooted)")
-    climbing = nodes.where("above IS NOT NULL")
-    for _ in range(_JUMPS):
-        climbing = extend(climbing.join(uppers, "above", "left")).select(*nodes.columns)
-    return materialize(nodes.where("above IS NULL").union(climbing))
-
-
-def with_ancestry(nodes: DataFrame, parent: str) -> DataFrame:
+def with_ancestry(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFrame:
     """Add ``path``, the ids from the topmost ancestor down to the node, and ``is_rooted``.
 
     A walk ends at a null pointer, which makes it rooted, or at a missing or already visited node.
+    ``near`` is an order that tends to put a parent shortly before its children; it only affects speed.
     """
 
-    def extend(pairs: DataFrame) -> DataFrame:
-        joined = derive(pairs, longer="if(upper IS NULL, way_up, array_union(way_up, upper.way_up))")
-        has_looped = "size(longer) < size(way_up) + size(upper.way_up)"
-        return derive(
-            joined,
-            way_up="longer",
-            above=f"if({has_looped}, NULL, upper.above)",
-            is_rooted="coalesce(upper.is_rooted, is_rooted)",
-        )
+    def follow(way_up: list[str], upper: list[str]) -> list[str] | None:
+        return way_up + upper if len(upper) < _LONGEST_LOCAL_PATH else None
 
-    state = derive(nodes, way_up="array(id)", above=parent, is_rooted=f"{parent} IS NULL")
-    while not (state := _jump(state, "way_up", extend)).where("above IS NOT NULL").isEmpty():
-        pass
-    return derive(state, path="reverse(way_up)").drop("way_up", "above")
+    extension = {
+        "way_up": "if(upper IS NULL, way_up, array_union(way_up, upper.way_up))",
+        "above": "if(arrays_overlap(way_up, upper.way_up), NULL, upper.above)",
+    }
+    finished, latest = [], _climb_locally(derive(nodes, way_up="array(id)"), parent, near, "way_up", follow)
+    while latest.where("above IS NOT NULL").count():
+        finished.append(latest.where("above IS NULL"))
+        latest = _jump(latest.where("above IS NOT NULL"), finished, "way_up", extension)
+    return derive(_union(latest, finished), path="reverse(way_up)").drop("way_up", "above")
 
 
-def rooted_depths(nodes: DataFrame, parent: str) -> DataFrame:
+def rooted_depths(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFrame:
     """The nodes that descend from a root, with their ``depth``: 1 for the root itself.
 
     While any of them is still on its way, every pass brings one to its root. Once a pass does not, only
     cycles and orphans are left.
     """
-
-    def extend(pairs: DataFrame) -> DataFrame:
-        return derive(
-            pairs,
-            depth="depth + coalesce(upper.depth, 0)",
-            above="upper.above",
-            is_rooted="coalesce(upper.is_rooted, is_rooted)",
-        )
-
-    state, rooted = derive(nodes, depth="1L", above=parent, is_rooted=f"{parent} IS NULL"), None
-    while True:
-        state, rooted_before = _jump(state, "depth", extend), rooted
-        rooted, climbing = state.selectExpr("count_if(is_rooted)", "count(above)").first()
-        if not climbing or rooted == rooted_before:
-            return state.where("is_rooted").drop("above", "is_rooted")
+    extension = {"depth": "depth + coalesce(upper.depth, 0)", "above": "upper.above"}
+    finished, latest = [], _climb_locally(derive(nodes, depth="1L"), parent, near, "depth", int.__add__)
+    while all(latest.selectExpr("count(above)", "count_if(is_rooted)").first()):
+        finished.append(latest.where("above IS NULL"))
+        latest = _jump(latest.where("above IS NOT NULL"), finished, "depth", extension)
+    return _union(latest, finished).where("is_rooted").drop("above", "is_rooted")
+
+
+def _climb_locally(
+    nodes: DataFrame, parent: str, near: Sequence[str], stretch: str, follow: Callable[[Any, Any], Any]
+) -> DataFrame:
+    """Join each node's ``stretch`` to that of its parent, where the parent came earlier in the same batch."""
+
+    def climb(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        reached: dict[str, tuple] = {}
+        for node, known, above in zip(*(batch[name].to_pylist() for name in ("id", stretch, "above"))):
+            longer = follow(known, reached[above][0]) if above in reached else None
+            reached[node] = (known, above) if longer is None else (longer, reached[above][1])
+        for name, values in zip((stretch, "above"), zip(*reached.values())):
+            field = batch.schema.field(name)
+            batch = batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
+        yield batch
+
+    ordered = derive(nodes, above=parent).repartitionByRange(*near, "id").sortWithinPartitions(*near, "id")
+    return materialize(derive(per_batch(ordered, climb, ordered.schema), is_rooted="above IS NULL"))
+
+
+def _jump(climbing: DataFrame, finished: list[DataFrame], stretch: str, extension: dict[str, str]) -> DataFrame:
+    """One pass. ``extension`` merges a row with ``upper``, the row of the node above it or null if that is missing."""
+    everyone = project(_union(climbing, finished), above="id", upper=f"struct({stretch}, above, is_rooted)")
+    uppers = everyone.join(climbing.select("above").distinct(), "above", "left_semi")
+    columns = climbing.columns
+    for _ in range(_JUMPS_PER_PASS):
+        pairs = climbing.join(uppers, "above", "left")
+        climbing = derive(pairs, **extension, is_rooted="coalesce(upper.is_rooted, is_rooted)").selectExpr(*columns)
+    return materialize(climbing)
+
+
+def _union(first: DataFrame, others: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, others, first)

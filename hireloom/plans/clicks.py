@@ -55,7 +55,7 @@ def click_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_link_stats(spark: SparkSession, data_dir: str, only: ClickFilter = STATS_PERIOD) -> DataFrame:
     """Click statistics of every link in a period, ranked within its job; unclicked links are kept."""
     clicks = only.apply(resolved_clicks(spark, data_dir))
-    return ops.rank_links(ops.with_link_activity(TRACER_LINKS.read(spark, data_dir), clicks))
+    return ops.ranked_link_activity(TRACER_LINKS.read(spark, data_dir), clicks)
 
 
 def click_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:

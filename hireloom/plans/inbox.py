@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hireloom.functions.sql import derive, named, project
 from hireloom.functions.times import floor_div
 from hireloom.operators import inbox as ops
 from hireloom.operators import mail
-from hireloom.operators.grouping import numbered
+from hireloom.operators.grouping import has_large_group, numbered
 from hireloom.operators.mail import Relevance
 from hireloom.operators.mail_layout import html_layouts
 from hireloom.plans.ledger import ledger, unhandled
@@ -150,7 +149,8 @@ def inbox_run_counters(spark: SparkSession, data_dir: str, relevance: Relevance
     parsed = derive(mail.with_headers(MAIL_FETCHES.read(spark, data_dir)), is_relevant=relevance.condition())
     arrivals = materialize(ops.as_arrivals(mail.with_route(parsed, JOBS.read(spark, data_dir)), "is_relevant"))
     synced = ops.sync_messages(arrivals.where("is_relevant"), INBOX_MESSAGES.read(spark, data_dir))
-    runs = numbered(ops.run_counters(arrivals, synced), ops.ACCOUNT, [F.desc("started_at"), "sync_run_id"], "recency")
+    split = has_large_group(arrivals, ops.ACCOUNT)
+    runs = numbered(ops.run_counters(arrivals, synced), ops.ACCOUNT, ["started_at DESC", "sync_run_id"], "recency", split)
     return derive(runs, recency="int(recency)")
 
 

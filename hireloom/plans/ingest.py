@@ -8,10 +8,10 @@ from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.sql import derive, literal, named, project
+from hireloom.functions.sql import derive, project
 from hireloom.operators import listings as ops
 from hireloom.operators.grouping import numbered
 from hireloom.session import materialize, run_together, scratch_path, spread
@@ -40,7 +40,7 @@ class Collection:
 
     @property
     def errors(self) -> list[str]:
-        unreadable = [f"{feed}: {count} unreadable records" for feed, count in self.unreadable.items() if count]
+        unreadable = [f"{feed}: {count} unreadable records" for feed, count in self.unreadable.items()]
         return unreadable + [f"{feed}: {failure}" for feed, failure in self.failures.items()]
 
 
@@ -60,10 +60,9 @@ def collect_listings(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) ->
 
 
 def _collect(records: DataFrame, feeds: Sequence[Feed]) -> Collection:
-    unreadable = Observation()
-    counters = {feed.name: f"count_if(feed = {literal(feed.name)} AND listings IS NULL)" for feed in feeds}
-    parsed = ops.parse_feeds(records, feeds).observe(unreadable, *named(**counters))
-    return Collection(ops.unique_listings(materialize(parsed), feeds), unreadable.get)
+    parsed = materialize(derive(ops.parse_feeds(records, feeds), is_unreadable="listings IS NULL"))
+    unreadable = parsed.where("is_unreadable").groupBy("feed").count().collect()
+    return Collection(ops.unique_listings(parsed, feeds), dict(sorted(unreadable)))
 
 
 def _failure_of(records: DataFrame, feed: Feed) -> str | None:
@@ -109,7 +108,7 @@ def feed_records(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = BOA
 
 
 def _listings(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    return collect_listings(feed_records(spark, data_dir, feeds), feeds).listings
+    return ops.normalize(feed_records(spark, data_dir, feeds), feeds)
 
 
 def feed_general_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +149,7 @@ def feed_gradcracker_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "graduate-records")
     files.write_json_dataset(FEED_RECORDS.read(spark, data_dir).where("feed = 'gradcracker'"), folder)
     records = files.read_json_dataset(spark, folder, FEED_RECORDS.ddl)
-    listings = collect_listings(records, [boards.GRADCRACKER]).listings
+    listings = ops.normalize(records, [boards.GRADCRACKER])
     return project(listings, "seq run_id source", _COMMON, "deadline application_link disciplines")
 
 
@@ -176,7 +175,7 @@ def feed_saramin_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of all board feeds in one schema."""
-    listings = _listings(spark, data_dir, *BOARD_FEEDS)
+    listings = collect_listings(feed_records(spark, data_dir)).listings
     return project(listings, "seq pos run_id feed source source_job_id", _COMMON, "job_type")
 
 
@@ -188,7 +187,7 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs table after importing the listings of all feeds; ``is_new`` marks the inserted jobs."""
     store = Store.sandbox(spark, data_dir)
-    new_jobs = import_listings(store, _listings(spark, data_dir, *BOARD_FEEDS)).new_jobs
+    new_jobs = import_listings(store, collect_listings(feed_records(spark, data_dir)).listings).new_jobs
     jobs = store.read(JOBS).join(project(new_jobs, "id", is_new="true"), "id", "left")
     return project(jobs, "job_url id source title employer location salary status", is_new="is_new IS NOT NULL")
 
@@ -204,7 +203,7 @@ def import_counts_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings each collection run offered, created and skipped; ``recency`` 1 is the newest run."""
     listings = materialize(project(ops.normalize(feed_records(spark, data_dir)), "job_url run_id seq pos"))
     runs = ops.run_yield(FEED_RECORDS.read(spark, data_dir), listings, JOBS.read(spark, data_dir))
-    return numbered(runs, [], [F.desc("started_at"), "run_id"], "recency")
+    return numbered(runs, [], ["started_at DESC", "run_id"], "recency")
 
 
 def feed_term_cap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.operators import job_lists, job_text, job_updates, scoring
@@ -218,7 +217,7 @@ def keyword_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs ranked by their keyword score alone."""
     scored = scoring.with_keyword_score(JOBS.read(spark, data_dir))
     scores = materialize(scored.selectExpr("id AS job_id", "good_hits", "bad_hits", "keyword_score AS score"))
-    return numbered(scores, [], [F.desc("score"), "job_id"])
+    return numbered(scores, [], ["score DESC", "job_id"])
 
 
 def score_reply_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.functions.times import utc_day
@@ -134,5 +133,5 @@ def sponsored_shortlist(spark: SparkSession, data_dir: str, min_salary: float =
     sponsors = licensed_sponsors(SPONSOR_LINES.read(spark, data_dir))
     sponsored = ops.with_sponsor_match(well_paid, sponsors, ops.POTENTIAL_FROM).where("sponsor_match_score > 0")
     listed = derive(sponsored, job_id="id", category=ops.CATEGORY)
-    ranked = numbered(listed, ["category"], [F.expr(job_lists.SCORE).desc(), "id"])
+    ranked = numbered(listed, ["category"], [f"{job_lists.SCORE} DESC", "id"])
     return project(ranked, "job_id employer category sponsor_match_score salary_max suitability_score rank")

@@ -47,9 +47,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse and executor loss cost a re-read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that reuse and executor loss cost only a re-read.
+
+    A Parquet table, unlike ``checkpoint()``, lets later steps prune columns and tells the planner its true
+    size, so a small batch of changes is joined to a large table without shuffling that table.
+    """
+    folder = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -58,6 +63,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def for_heavy_work(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly for their size. Adaptive execution would merge them into few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

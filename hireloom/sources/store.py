@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.operators.grouping import attach
 from hireloom.session import run_together, scratch_path
 from hireloom.sources.filesystem import FileSystem
-from hireloom.sources.tables import Table
+from hireloom.sources.tables import INPUT_TABLES, Table
 
 Changes = Mapping[Table, DataFrame]
 
@@ -33,16 +33,13 @@ class ConcurrentChange(RuntimeError):
 class Store:
     """A consistent view of the tables under ``root``, as of opening or its own last commit.
 
-    A table that was never written starts out as ``<data_dir>/<name>.parquet``, or else empty.
+    The input tables start out as ``<data_dir>/<name>.parquet`` if that folder is given, all others empty.
     *Marks* are small named values, such as a stream's last batch, committed along with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None) -> None:
         self.spark, self.root, self.data_dir = spark, root, data_dir
         self._files = FileSystem(spark, root)
-        self._inputs = FileSystem(spark, data_dir) if data_dir else None
-        if self._inputs and not self._inputs.exists(data_dir):
-            raise FileNotFoundError(data_dir)
         self._entries = self._manifest(self._latest_version())
         self._used: set[str] = set()
         self._pending: dict[str, Any] = {}
@@ -116,7 +113,7 @@ class Store:
         self._used.add(table.name)
         if table.name in self._entries:
             return self._entries[table.name]
-        is_given = self._inputs and self._inputs.exists(table.path(self.data_dir))
+        is_given = self.data_dir is not None and table in INPUT_TABLES
         return {"folders": [table.path(self.data_dir)] if is_given else [], "updates": []}
 
     def _publish(self, changed: dict[str, Any]) -> None:

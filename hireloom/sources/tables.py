@@ -131,3 +131,18 @@ APP_LOG = Table(
     "app_log",
     "seq BIGINT, logged_at TIMESTAMP, kind STRING, name STRING, actor STRING, target_id STRING, payload STRING",
 )
+
+INPUT_TABLES = (
+    JOBS,
+    STAGE_EVENTS,
+    FEED_RECORDS,
+    CRAWL_PAGES,
+    SPONSOR_LINES,
+    RESUMES,
+    TRACER_LINKS,
+    LINK_HITS,
+    INBOX_MESSAGES,
+    MAIL_FETCHES,
+    CHAT_MESSAGES,
+    APP_LOG,
+)

@@ -43,7 +43,7 @@ def usage_event_writer(store: Store, log: DataFrame, quiet_seconds: int = 3) ->
         judged = app_log.judge_on_arrival(events, current.read(LAST_SIGHTINGS), quiet_seconds)
         current.commit(
             append={USAGE_EVENTS: judged.where("NOT is_repeat")},
-            upsert={LAST_SIGHTINGS: first_per_group(judged, app_log.EVENT_IDENTITY, "seq DESC")},
+            upsert={LAST_SIGHTINGS: first_per_group(judged, app_log.EVENT_IDENTITY, ["seq DESC"])},
         )
 
     return into_store(store, "usage-events", log.where("kind = 'product'"), merge)
