@@ -15,8 +15,11 @@ import hireloom
 cloudpickle.register_pickle_by_value(hireloom)
 
 
-def per_row(function: Callable, result_type: str, *arguments: str) -> Column:
-    """Apply ``function`` to the values of the SQL ``arguments``, exchanged in Arrow batches."""
+def per_row(function: Callable, result_type: str, *arguments: str, is_pure: bool = True) -> Column:
+    """Apply ``function`` to the values of the SQL ``arguments``, exchanged in Arrow batches.
+
+    Unless ``is_pure``, Spark is told not to repeat or move the call while optimising.
+    """
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -24,7 +27,8 @@ def per_row(function: Callable, result_type: str, *arguments: str) -> Column:
         return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, data_type)(*map(F.expr, arguments))
+    udf = F.arrow_udf(apply, data_type)
+    return (udf if is_pure else udf.asNondeterministic())(*map(F.expr, arguments))
 
 
 def per_batch(

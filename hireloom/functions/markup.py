@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from contextlib import suppress
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -68,9 +69,11 @@ class _Reader(HTMLParser):
 
 
 def parse_html(html: str) -> Element:
+    """The page's tree. Of a page that the tokenizer gives up on, the part read so far is kept."""
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    with suppress(ValueError, AssertionError):
+        reader.feed(html)
+        reader.close()
     for tag in [*reversed(reader.open_tags), "#document"]:
         reader.tree.end(tag)
     return reader.root

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import array_of, derive, literal, only, project
-from hireloom.learning.training import HELD_OUT, PRIOR_WEIGHT, Learned, evaluated, field_tokens, reloaded
+from hireloom.learning.training import (
+    HELD_OUT,
+    PRIOR_WEIGHT,
+    Learned,
+    commonest_tokens,
+    evaluated,
+    field_tokens,
+    reloaded,
+)
 from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import INBOX_MESSAGES
 from hireloom.vocabulary import STAGE_TARGETS
@@ -24,14 +31,14 @@ def learn_mail_stages(inbox: DataFrame, model_path: str, vocabulary_size: int =
             message_id="id",
             held_out=HELD_OUT,
             label=only("classification_label", STAGE_TARGETS),
-            tokens=field_tokens("subject", "snippet"),
+            tokens=field_tokens("snippet", "subject"),
         )
     )
     # A prior row for each target also keeps class numbers aligned when some target never occurs.
     priors = inbox.sparkSession.sql(f"SELECT array('prior'), explode({_TARGETS}), {literal(PRIOR_WEIGHT)}")
     training = project(examples.where("NOT held_out AND label IS NOT NULL"), "tokens label", weight="1D").union(priors)
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=5, binary=True),
+        commonest_tokens(training, vocabulary_size),
         NaiveBayes(labelCol="class_number", weightCol="weight", smoothing=0.5),
     ]
     fitted = Pipeline(stages=stages).fit(derive(training, class_number=f"array_position({_TARGETS}, label) - 1"))

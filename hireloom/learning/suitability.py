@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.numbers import finite, without_nan
 from hireloom.functions.sql import derive, literal, project
 from hireloom.functions.text import non_blank
-from hireloom.learning.training import HELD_OUT, PRIOR_WEIGHT, Learned, evaluated, field_tokens, reloaded
+from hireloom.learning.training import (
+    HELD_OUT,
+    PRIOR_WEIGHT,
+    Learned,
+    commonest_tokens,
+    evaluated,
+    field_tokens,
+    reloaded,
+)
 from hireloom.operators.scoring import Scorer
 from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import JOBS
 
-_TOKENS = f"""array_append({field_tokens("title", "job_description", "skills", "employer", "location")},
+_TOKENS = f"""array_append({field_tokens("job_description", "title", "skills", "employer", "location")},
     if({non_blank("salary")} IS NULL, 'salary:missing', 'salary:stated'))"""
-_PREDICTED = "greatest(0D, least(100D, prediction))"
+_PREDICTED = "round(greatest(0D, least(100D, prediction)), 2)"
 
 
 def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 512) -> Learned:
@@ -29,10 +36,7 @@ def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 5
     prior = jobs.sparkSession.sql(f"SELECT array('salary:missing'), 50D, {literal(PRIOR_WEIGHT)}")
     labelled = examples.where(f"NOT held_out AND {finite('label')} IS NOT NULL")
     training = project(labelled, "tokens label", weight="1D").union(prior)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, binary=True),
-        LinearRegression(weightCol="weight", regParam=0.5),
-    ]
+    stages = [commonest_tokens(training, vocabulary_size), LinearRegression(weightCol="weight", regParam=0.5)]
     model = reloaded(Pipeline(stages=stages).fit(training), model_path)
     mean = training.selectExpr("sum(label * weight) / sum(weight)").first()[0]
     return evaluated(

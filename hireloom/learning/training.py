@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Model
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 
 from hireloom.functions.sql import literal, project
@@ -32,10 +33,17 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower(coalesce({text}, '')), {literal(r'[\p{L}\p{N}+#]+')}, 0)"
 
 
-def field_tokens(*columns: str) -> str:
-    """The distinct words of the columns, each tagged with its column."""
+def field_tokens(long_text: str, *columns: str) -> str:
+    """The distinct words of ``long_text``, and those of the other columns tagged with their column."""
     tagged = [f"transform(array_distinct({words(column)}), word -> '{column}:' || word)" for column in columns]
-    return f"concat({', '.join(tagged)})"
+    return f"concat(array_distinct({words(long_text)}), {', '.join(tagged)})"
+
+
+def commonest_tokens(training: DataFrame, size: int, min_rows: int = 5) -> CountVectorizerModel:
+    """Turns ``tokens`` into ``features``. Ties go by spelling, so the same rows always give the same model."""
+    counts = training.selectExpr("explode(tokens) AS token").groupBy("token").count().where(f"count >= {min_rows}")
+    vocabulary = [row.token for row in counts.orderBy(["count", "token"], ascending=[False, True]).take(size)]
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="features")
 
 
 def reloaded[M: Model](model: M, path: str) -> M:

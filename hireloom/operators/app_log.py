@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
-from hireloom.functions.sql import derive, literal, named, one_of, project
+from hireloom.functions.sql import derive, first_label, literal, named, one_of, project
 from hireloom.functions.times import floor_div
 from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order
 
@@ -72,6 +72,17 @@ def without_rapid_repeats(events: DataFrame, quiet_seconds: int = 3) -> DataFram
     return passed.selectExpr("first.seq", "first.logged_at", *EVENT_IDENTITY)
 
 
+# Count buckets with the least count in each. Exact counts could single out a user.
+COUNT_BUCKETS = {"101_plus": 101, "21_100": 21, "6_20": 6, "2_5": 2, "1": 1}
+
+
+def usage_by_bucket(events: DataFrame) -> DataFrame:
+    """Per event name, how many users triggered it how often. Events without an actor count as one user's."""
+    per_user = events.groupBy("name", "actor").agg(*named(events="count(*)"))
+    bucket = first_label({name: f"events >= {least}" for name, least in COUNT_BUCKETS.items()})
+    return derive(per_user, bucket=bucket).groupBy("name", "bucket").agg(*named(users="count(*)", events="sum(events)"))
+
+
 def judge_on_arrival(events: DataFrame, last_seen: DataFrame, quiet_seconds: int = 3) -> DataFrame:
     """Add ``is_repeat``: the equal event that arrived before is less than ``quiet_seconds`` away in time.
 

@@ -31,13 +31,20 @@ def visible_path(messages: DataFrame) -> DataFrame:
     preference = ["if(parent_message_id IS NULL, is_active_root, is_named) DESC", "created_at DESC", "id DESC"]
     kept = "id thread_id parent_message_id role status"
     chosen = materialize(first_per_group(marked, ["thread_id", "parent_message_id"], preference))
-    walked = project(rooted_depths(project(chosen, kept, "created_at"), "parent_message_id", _NEAR), kept, step="int(depth)")
+    # Ids are qualified by their thread, so that a pointer into another thread leads nowhere.
+    links = project(chosen, "thread_id parent_message_id role status created_at", message_id="id", id=_in_thread("id"))
+    depths = rooted_depths(links, _in_thread("parent_message_id"), _NEAR)
+    walked = project(derive(depths, id="message_id"), kept, step="int(depth)")
 
     rootless = nodes.join(chosen.where("parent_message_id IS NULL").select("thread_id"), "thread_id", "left_anti")
     listed = numbered(rootless, ["thread_id"], _ORDER, split=has_large_group(rootless, ["thread_id"]))
     return walked.union(project(listed, kept, step="int(rank)"))
 
 
+def _in_thread(message_id: str) -> str:
+    return f"concat(length(thread_id), ':', thread_id, {message_id})"
+
+
 def with_context_flag(path: DataFrame, size: int = 40) -> DataFrame:
     """Add ``in_context``: the message is among the last ``size`` usable ones, which are sent to the model."""
     usable = path.where("role IN ('user', 'assistant') AND status != 'failed'")

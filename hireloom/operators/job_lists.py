@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from hireloom.functions.sql import array_of, derive, derive_once, literal, mappe
 from hireloom.functions.text import collapsed, matches, non_empty, trimmed
 from hireloom.functions.times import text_time
 from hireloom.operators.grouping import attach, numbered, top_per_group
+from hireloom.operators.sponsors import CATEGORY
 from hireloom.vocabulary import BOARD_LABELS, JOB_STATUSES
 
 # The statuses that each list tab shows; the tab "all" shows any.
@@ -87,16 +89,54 @@ def paying(jobs: DataFrame, mode: str, minimum: float | None = None, maximum: fl
     return bounded
 
 
-def rank_by_salary(bounded: DataFrame, descending: bool = True) -> DataFrame:
-    """Add ``rank`` by upper, then lower bound. Jobs without a salary come last in both directions."""
-    direction = " DESC" if descending else ""
-    return numbered(bounded, [], ["salary_max IS NULL", f"salary_max{direction}", f"salary_min{direction}", "id"])
-
-
+_COLLATION = "UNICODE_CI_AI"
 _TEXT_SORTS = {"title": "title", "employer": "employer"}
 _NUMBER_SORTS = {"score": SCORE, "recent": f"unix_millis({DISCOVERED})"}
 
 
+@dataclass(frozen=True)
+class ListView:
+    """What a user has chosen to see. Filters that are None or empty are off.
+
+    ``sort`` is title, employer, score, salary or recent; ``salary`` holds the arguments of ``paying``.
+    """
+
+    tab: str = "all"
+    statuses: Sequence[str] = ()
+    source: str | None = None
+    sponsor_category: str | None = None
+    salary: tuple[str, float | None, float | None] = ("between", None, None)
+    text: str = ""
+    sort: str = "recent"
+    descending: bool = True
+
+
+def listed(jobs: DataFrame, view: ListView) -> DataFrame:
+    """The jobs of a view with their ``rank``. Missing values come last in both directions; ties go by id."""
+    filters = {
+        one_of("status", view.statuses): view.statuses,
+        f"source = {literal(view.source)}": view.source,
+        f"{CATEGORY} = {literal(view.sponsor_category)}": view.sponsor_category,
+        mentions(view.text): view.text,
+    }
+    kept = jobs.where(" AND ".join([in_tab(view.tab), *(condition for condition, is_on in filters.items() if is_on)]))
+    shown = project(
+        derive(paying(kept, *view.salary), job_id="id", sponsor_category=CATEGORY),
+        "job_id source title employer location status suitability_score sponsor_category salary_min salary_max",
+        "discovered_at",
+    )
+    sorts = {
+        **{name: [f"{text} COLLATE {_COLLATION}"] for name, text in _TEXT_SORTS.items()},
+        **{name: [number] for name, number in _NUMBER_SORTS.items()},
+        "salary": ["salary_max", "salary_min"],
+    }
+    return numbered(shown, [], [*_missing_last(sorts[view.sort], view.descending), "job_id"])
+
+
+def _missing_last(values: Sequence[str], descending: bool) -> list[str]:
+    return [f"{value} DESC" for value in values] if descending else [f"{values[0]} IS NULL", *values]
+
+
 def with_sort_ranks(jobs: DataFrame) -> DataFrame:
     """Each job's place when listed by title, employer, best score and latest discovery.
 
@@ -111,7 +151,7 @@ def with_sort_ranks(jobs: DataFrame) -> DataFrame:
         for sort in _TEXT_SORTS | _NUMBER_SORTS
     )
     keyed = jobs.selectExpr("id AS job_id", "title", "employer", f"inline(array({sorts}))")
-    places = numbered(keyed, ["sort"], ["text COLLATE UNICODE_CI_AI", "number DESC", "job_id"])
+    places = numbered(keyed, ["sort"], [f"text COLLATE {_COLLATION}", "number DESC", "job_id"])
     ranks = {f"{sort}_rank": f"max(rank) FILTER (WHERE sort = '{sort}')" for sort in _TEXT_SORTS | _NUMBER_SORTS}
     return places.groupBy("job_id", "title", "employer").agg(*named(**ranks))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.payloads import ANY, as_string, fields, loose_number, loose_text, parsed
+from hireloom.functions.payloads import ANY, as_string, fields, loose_boolean, loose_number, loose_text, parsed
 from hireloom.functions.sql import (
     derive,
     derive_once,
@@ -162,13 +162,18 @@ def run_yield(records: DataFrame, listings: DataFrame, jobs: DataFrame) -> DataF
     return derive(counts, skipped="offered - created")
 
 
-def within_term_quota(records: DataFrame, quotas: Mapping[str, int], max_age_hours: int) -> DataFrame:
+def within_term_quota(
+    records: DataFrame, quotas: Mapping[str, int], max_age_hours: int, remote_only: bool = False
+) -> DataFrame:
     """The first ``quotas[feed]`` fresh records of each search term in a run, for the two searchable feeds.
 
-    A general record is stale if it was posted before the day ``max_age_hours`` ahead of its fetch.
+    A general record is stale if it was posted before the day ``max_age_hours`` ahead of its fetch. Only
+    that feed says whether work is remote, so ``remote_only`` leaves the other alone.
     """
     searched = records.where(one_of("feed", quotas))
-    bodies = derive_once(searched, body=parsed("payload", fields("redirect_url job_url date_posted")))
+    bodies = derive_once(searched, body=parsed("payload", fields("redirect_url job_url date_posted is_remote")))
+    if remote_only:
+        bodies = bodies.where(f"feed != 'general' OR {loose_boolean('body.is_remote')}")
     posted = extracted(loose_text("body.date_posted"), r"^\d{4}-\d\d-\d\d\z", 0)
     oldest = utc_day(f"(unix_seconds(fetched_at) - {int(max_age_hours) * 3600})")
     candidates = project(

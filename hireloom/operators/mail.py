@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hireloom.functions.arrow import per_row
 from hireloom.functions.numbers import percent_score, without_nan
 from hireloom.functions.sql import (
     array_of,
@@ -61,6 +63,10 @@ def with_headers(fetches: DataFrame) -> DataFrame:
 
 # Senders and subject phrases typical of recruitment mail, and subject phrases typical of marketing.
 RECRUITING_SENDERS = ("careers@", "jobs@", "recruiting@", "talent@")
+HIRING_PLATFORM_SENDERS = (
+    "@ashbyhq.com @greenhouse.io @hire.lever.co @myworkday.com @smartrecruiters.com @us.greenhouse-mail.io "
+    "@workablemail.com @workdaymail.com"
+).split()
 RECRUITING_PHRASES = (
     "application, thank you for applying, thanks for applying, interview, assessment, coding challenge, "
     "take-home, availability, offer, referral, recruiter, hiring team, regret to inform, not moving forward, "
@@ -74,7 +80,7 @@ MARKETING_PHRASES = (
 
 @dataclass(frozen=True)
 class Relevance:
-    """Which mail is worth classifying. ``senders`` are further address patterns, such as a hiring platform's domain."""
+    """Which mail is worth classifying. ``senders`` are further patterns, such as ``HIRING_PLATFORM_SENDERS``."""
 
     max_age_days: int = 90
     senders: Sequence[str] = ()
@@ -139,6 +145,26 @@ def with_body(fetches: DataFrame) -> DataFrame:
     return derive(bodies, classifier_input=f"left({whole}, {_LONGEST_CLASSIFIER_INPUT})").drop("_chunks")
 
 
+def classified_by(fetches: DataFrame, ask: Callable[[str], dict]) -> DataFrame:
+    """Set ``router`` by calling ``ask(classifier_input)`` on the executors; null where the call raises.
+
+    The reply may hold ``job_id``, ``confidence``, ``stage_target`` and ``is_relevant``.
+    """
+    readers = {"job_id": str, "confidence": float, "stage_target": str, "is_relevant": bool}
+
+    def ask_safely(text: str) -> dict | None:
+        try:
+            reply = ask(text)
+            return {key: read(reply[key]) for key, read in readers.items() if reply.get(key) is not None}
+        except Exception:
+            logging.getLogger(__name__).exception("the mail classifier failed")
+            return None
+
+    reply_type = "STRUCT<job_id: STRING, confidence: DOUBLE, stage_target: STRING, is_relevant: BOOLEAN>"
+    asked = with_body(fetches).withColumn("router", per_row(ask_safely, reply_type, "classifier_input", is_pure=False))
+    return asked.drop("body", "chunks", "classifier_input")
+
+
 AUTO_LINK_FROM = 95
 SUGGEST_FROM = 50
 MESSAGE_TYPES = {

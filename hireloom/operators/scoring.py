@@ -94,7 +94,7 @@ def function_scorer(ask: Callable[[dict], tuple[float, str | None]]) -> Scorer:
 
     def score(jobs: DataFrame) -> DataFrame:
         listing = "struct(id, title, employer, location, salary, skills, job_description)"
-        answer = per_row(ask_safely, "STRUCT<model_score: DOUBLE, model_reason: STRING>", listing)
+        answer = per_row(ask_safely, "STRUCT<model_score: DOUBLE, model_reason: STRING>", listing, is_pure=False)
         return jobs.withColumn("answer", answer).selectExpr("* EXCEPT (answer)", "inline_outer(array(answer))")
 
     return score

@@ -40,15 +40,18 @@ _LONGEST_PREFIX = 30
 Path = tuple[str | int, ...]
 
 
-def _web_links(node: Any, path: Path = ()) -> Iterator[tuple[Path, dict, str]]:
+def _web_links(resume: Any) -> Iterator[tuple[Path, dict, str]]:
     """Path, link object and trimmed address of every web link at any depth."""
-    for key, child in node.items() if isinstance(node, dict) else enumerate(node) if isinstance(node, list) else ():
-        member = _ADDRESS_MEMBER.get(key)
-        if member and isinstance(child, dict) and isinstance(child.get(member), str):
-            if _WEB_URL.match(address := child[member].strip(WHITE_SPACE)):
-                yield (*path, key, member), child, address
-        elif isinstance(child, (dict, list)):
-            yield from _web_links(child, (*path, key))
+    pending: list[tuple[Path, dict | list]] = [((), resume)] if isinstance(resume, (dict, list)) else []
+    while pending:
+        path, node = pending.pop()
+        for key, child in node.items() if isinstance(node, dict) else enumerate(node):
+            member = _ADDRESS_MEMBER.get(key)
+            if member and isinstance(child, dict) and isinstance(child.get(member), str):
+                if _WEB_URL.match(address := child[member].strip(WHITE_SPACE)):
+                    yield (*path, key, member), child, address
+            elif isinstance(child, (dict, list)):
+                pending.append(((*path, key), child))
 
 
 def _spelled(path: Path) -> str:
@@ -151,7 +154,10 @@ def with_short_links(document: str | None, short_links: list[list[str]] | None)
         link[path[-1]] = by_path[_spelled(path)]
         if _own_label(link) in ("", address):
             link["label"] = link[path[-1]]
-    return dump(resume)
+    try:
+        return dump(resume)
+    except RecursionError:
+        return document
 
 
 def rewrite(resumes: DataFrame, found: DataFrame, tokens: DataFrame, base: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Following parent pointers to any depth.
 
 Every node holds the stretch of its way up that it already knows, and ``above``, the node where that
-stretch ends. Nodes are first sorted so that relatives lie close together, and each Arrow batch resolves
-the pointers that stay inside it, which are nearly all. The rest is pointer jumping: each pass of joins
-makes the stretches four times as long. No tree is ever gathered in one task.
+stretch ends. Nodes are first sorted so that relatives lie close together, and each task resolves the
+pointers among the rows it has just seen, which are nearly all. The rest is pointer jumping: each pass of
+joins makes the stretches four times as long. No tree is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,21 +14,24 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.sql import derive, project
 from hireloom.session import materialize
 
 _JUMPS_PER_PASS = 3
-# Bounds the memory of a batch of paths; the joins put longer ones together.
+# These bound the memory of a task; the joins put together whatever they cut apart.
 _LONGEST_LOCAL_PATH = 256
+_REMEMBERED_NODES = 50_000
+_MOST_BROADCAST_IDS = 100_000
 
 
 def with_ancestry(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFrame:
     """Add ``path``, the ids from the topmost ancestor down to the node, and ``is_rooted``.
 
     A walk ends at a null pointer, which makes it rooted, or at a missing or already visited node.
-    ``near`` is an order that tends to put a parent shortly before its children; it only affects speed.
+    ``near`` is an order that tends to put a parent close to its children; it only affects speed.
     """
 
     def follow(way_up: list[str], upper: list[str]) -> list[str] | None:
@@ -38,11 +41,10 @@ def with_ancestry(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFra
         "way_up": "if(upper IS NULL, way_up, array_union(way_up, upper.way_up))",
         "above": "if(arrays_overlap(way_up, upper.way_up), NULL, upper.above)",
     }
-    finished, latest = [], _climb_locally(derive(nodes, way_up="array(id)"), parent, near, "way_up", follow)
-    while latest.where("above IS NOT NULL").count():
-        finished.append(latest.where("above IS NULL"))
-        latest = _jump(latest.where("above IS NOT NULL"), finished, "way_up", extension)
-    return derive(_union(latest, finished), path="reverse(way_up)").drop("way_up", "above")
+    walk = _Walk(_climb_locally(derive(nodes, way_up="array(id)"), parent, near, "way_up", follow))
+    while walk.climbing:
+        walk.jump("way_up", extension)
+    return derive(walk.nodes(), path="reverse(way_up)").drop("way_up", "above")
 
 
 def rooted_depths(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFrame:
@@ -51,43 +53,63 @@ def rooted_depths(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFra
     While any of them is still on its way, every pass brings one to its root. Once a pass does not, only
     cycles and orphans are left.
     """
-    extension = {"depth": "depth + coalesce(upper.depth, 0)", "above": "upper.above"}
-    finished, latest = [], _climb_locally(derive(nodes, depth="1L"), parent, near, "depth", int.__add__)
-    while all(latest.selectExpr("count(above)", "count_if(is_rooted)").first()):
-        finished.append(latest.where("above IS NULL"))
-        latest = _jump(latest.where("above IS NOT NULL"), finished, "depth", extension)
-    return _union(latest, finished).where("is_rooted").drop("above", "is_rooted")
+    walk = _Walk(_climb_locally(derive(nodes, depth="1L"), parent, near, "depth", int.__add__))
+    while walk.climbing and walk.newly_rooted:
+        walk.jump("depth", {"depth": "depth + coalesce(upper.depth, 0)", "above": "upper.above"})
+    return walk.nodes().where("is_rooted").drop("above", "is_rooted")
 
 
 def _climb_locally(
     nodes: DataFrame, parent: str, near: Sequence[str], stretch: str, follow: Callable[[Any, Any], Any]
 ) -> DataFrame:
-    """Join each node's ``stretch`` to that of its parent, where the parent came earlier in the same batch."""
+    """Join each node's ``stretch`` to its parent's with ``follow``, where the task has the parent at hand."""
+    reached: dict[str, tuple] = {}
 
     def climb(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        reached: dict[str, tuple] = {}
-        for node, known, above in zip(*(batch[name].to_pylist() for name in ("id", stretch, "above"))):
-            longer = follow(known, reached[above][0]) if above in reached else None
-            reached[node] = (known, above) if longer is None else (longer, reached[above][1])
-        for name, values in zip((stretch, "above"), zip(*reached.values())):
+        if len(reached) > _REMEMBERED_NODES:
+            reached.clear()
+        ids = batch["id"].to_pylist()
+        waiting = dict(zip(ids, zip(batch[stretch].to_pylist(), batch["above"].to_pylist())))
+        for node in ids:
+            trail = []
+            while node in waiting:
+                trail.append((node, *waiting.pop(node)))
+                node = trail[-1][2]
+            for lower, known, above in reversed(trail):
+                longer = follow(known, reached[above][0]) if above in reached else None
+                reached[lower] = (known, above) if longer is None else (longer, reached[above][1])
+        for name, values in zip((stretch, "above"), zip(*map(reached.get, ids))):
             field = batch.schema.field(name)
             batch = batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
         yield batch
 
     ordered = derive(nodes, above=parent).repartitionByRange(*near, "id").sortWithinPartitions(*near, "id")
-    return materialize(derive(per_batch(ordered, climb, ordered.schema), is_rooted="above IS NULL"))
-
-
-def _jump(climbing: DataFrame, finished: list[DataFrame], stretch: str, extension: dict[str, str]) -> DataFrame:
-    """One pass. ``extension`` merges a row with ``upper``, the row of the node above it or null if that is missing."""
-    everyone = project(_union(climbing, finished), above="id", upper=f"struct({stretch}, above, is_rooted)")
-    uppers = everyone.join(climbing.select("above").distinct(), "above", "left_semi")
-    columns = climbing.columns
-    for _ in range(_JUMPS_PER_PASS):
-        pairs = climbing.join(uppers, "above", "left")
-        climbing = derive(pairs, **extension, is_rooted="coalesce(upper.is_rooted, is_rooted)").selectExpr(*columns)
-    return materialize(climbing)
-
-
-def _union(first: DataFrame, others: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, others, first)
+    return derive(per_batch(ordered, climb, ordered.schema), is_rooted="above IS NULL")
+
+
+class _Walk:
+    """The nodes between passes. Those that have arrived are set aside and never written again."""
+
+    def __init__(self, nodes: DataFrame) -> None:
+        self._arrived: list[DataFrame] = []
+        self._settle(nodes)
+
+    def nodes(self) -> DataFrame:
+        return reduce(DataFrame.union, self._arrived, self._latest)
+
+    def jump(self, stretch: str, extension: dict[str, str]) -> None:
+        """One pass. ``extension`` merges a row with ``upper``: the node above it, or null if that is missing."""
+        rows = self._latest.where("above IS NOT NULL")
+        wanted = rows.select("above")
+        wanted = F.broadcast(wanted) if self.climbing <= _MOST_BROADCAST_IDS else wanted.distinct()
+        uppers = project(self.nodes(), above="id", upper=f"struct({stretch}, above, is_rooted)")
+        uppers = uppers.join(wanted, "above", "left_semi")
+        for _ in range(_JUMPS_PER_PASS):
+            rows = derive(rows.join(uppers, "above", "left"), **extension, is_rooted="is_rooted OR upper.is_rooted IS TRUE")
+            rows = rows.selectExpr(*self._latest.columns)
+        self._arrived.append(self._latest.where("above IS NULL"))
+        self._settle(rows)
+
+    def _settle(self, rows: DataFrame) -> None:
+        self._latest = materialize(rows)
+        self.climbing, self.newly_rooted = self._latest.selectExpr("count(above)", "count_if(is_rooted)").first()

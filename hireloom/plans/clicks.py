@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import project
 from hireloom.operators import clicks as ops
+from hireloom.operators import funnel
 from hireloom.operators.clicks import ClickFilter
 from hireloom.session import spread
 from hireloom.sources.store import Store
-from hireloom.sources.tables import JOBS, LINK_HITS, TRACER_LINKS, Table
+from hireloom.sources.tables import JOBS, LINK_HITS, STAGE_EVENTS, TRACER_LINKS, Table
 
 CLICKS = Table(
     "clicks",
@@ -31,7 +32,7 @@ def ingest_clicks(store: Store, hits: DataFrame) -> None:
     store.commit(append={CLICKS: ops.resolve(hits, store.read(TRACER_LINKS))})
 
 
-def resolved_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.resolve(spread(LINK_HITS.read(spark, data_dir)), TRACER_LINKS.read(spark, data_dir))
 
 
@@ -44,26 +45,32 @@ def click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_report(spark: SparkSession, data_dir: str, only: ClickFilter = ClickFilter(), limit: int = 20) -> DataFrame:
     """Click totals, the daily series and the top jobs and links, with and without bots."""
-    return ops.report(only.apply(resolved_clicks(spark, data_dir)), JOBS.read(spark, data_dir), limit)
+    return ops.report(only.apply(_clicks(spark, data_dir)), JOBS.read(spark, data_dir), limit)
 
 
 def click_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks by device, browser, operating system and referrer host."""
-    return ops.audience(resolved_clicks(spark, data_dir))
+    return ops.audience(_clicks(spark, data_dir))
 
 
 def click_link_stats(spark: SparkSession, data_dir: str, only: ClickFilter = STATS_PERIOD) -> DataFrame:
     """Click statistics of every link in a period, ranked within its job; unclicked links are kept."""
-    clicks = only.apply(resolved_clicks(spark, data_dir))
+    clicks = only.apply(_clicks(spark, data_dir))
     return ops.ranked_link_activity(TRACER_LINKS.read(spark, data_dir), clicks)
 
 
 def click_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link activity of each job that has links."""
-    links = ops.with_link_activity(TRACER_LINKS.read(spark, data_dir), resolved_clicks(spark, data_dir))
+    links = ops.with_link_activity(TRACER_LINKS.read(spark, data_dir), _clicks(spark, data_dir))
     return ops.job_totals(links, JOBS.read(spark, data_dir))
 
 
 def unique_opens_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique opens by people per job, per day and overall."""
-    return ops.estimated_opens(resolved_clicks(spark, data_dir).where("NOT is_likely_bot"))
+    return ops.estimated_opens(_clicks(spark, data_dir).where("NOT is_likely_bot"))
+
+
+def response_by_click_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the response rate relates to how often people opened an application's resume links."""
+    applications = funnel.applications(JOBS.read(spark, data_dir), STAGE_EVENTS.read(spark, data_dir))
+    return funnel.response_by_clicks(applications, _clicks(spark, data_dir))

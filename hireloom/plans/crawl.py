@@ -1,4 +1,4 @@
-"""Named queries over saved HTML pages."""
+"""Listings and job descriptions from saved HTML pages."""
 
 from __future__ import annotations
 
@@ -8,9 +8,15 @@ from hireloom.functions.sql import project
 from hireloom.operators import drafts, pages
 from hireloom.session import scratch_path
 from hireloom.sources import files
+from hireloom.sources.store import Store
 from hireloom.sources.tables import CRAWL_PAGES, JOBS
 
 
+def refill_job_descriptions(store: Store) -> None:
+    """Store the text of the saved job page for every job whose description is missing or a stub."""
+    store.commit(upsert={JOBS: pages.refill_descriptions(store.read(JOBS), store.read(CRAWL_PAGES)).where("refilled")})
+
+
 def result_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing cards on the saved result pages of six boards, each with its own markup."""
     return pages.result_cards(CRAWL_PAGES.read(spark, data_dir))

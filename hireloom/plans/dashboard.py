@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import funnel
-from hireloom.plans.clicks import resolved_clicks
 from hireloom.sources.tables import JOBS, STAGE_EVENTS
 
 # Reports end on a given day rather than today, so that they can be reproduced.
@@ -62,8 +61,3 @@ def conversion_daily(
 def response_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boards compared by the share of applications that got a positive response."""
     return Dashboard.over(spark, data_dir).by_source()
-
-
-def response_by_click_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the response rate relates to how often people opened an application's resume links."""
-    return funnel.response_by_clicks(Dashboard.over(spark, data_dir).applications, resolved_clicks(spark, data_dir))

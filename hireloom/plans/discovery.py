@@ -116,6 +116,11 @@ def _record(one_row: DataFrame, run: dict[str, str], status: str, error: str | N
     return derive(one_row, **{name: literal(value) for name, value in values.items()})
 
 
+def recent_runs(store: Store, count: int = 10) -> DataFrame:
+    """The records of the latest finished runs, newest first."""
+    return store.read(DISCOVERY_RUNS).orderBy("started_at", ascending=False).limit(count)
+
+
 def discovery_run(spark: SparkSession, data_dir: str, settings: DiscoverySettings = DiscoverySettings()) -> DataFrame:
     """Every job that one discovery run scores, with its sponsor match and its place on the shortlist."""
     scored = derive(run_discovery(Store.sandbox(spark, data_dir), settings), score="int(suitability_score)")

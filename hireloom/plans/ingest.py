@@ -103,12 +103,12 @@ def import_manual_listings(store: Store, records: DataFrame) -> DataFrame:
     return derive(results, result="coalesce(result, if(error IS NULL, 'existing', 'invalid'))")
 
 
-def feed_records(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
+def _feed_records(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
     return spread(FEED_RECORDS.read(spark, data_dir).where(F.col("feed").isin([feed.name for feed in feeds])))
 
 
 def _listings(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    return ops.normalize(feed_records(spark, data_dir, feeds), feeds)
+    return ops.normalize(_feed_records(spark, data_dir, feeds), feeds)
 
 
 def feed_general_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,19 +175,19 @@ def feed_saramin_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of all board feeds in one schema."""
-    listings = collect_listings(feed_records(spark, data_dir)).listings
+    listings = collect_listings(_feed_records(spark, data_dir)).listings
     return project(listings, "seq pos run_id feed source source_job_id", _COMMON, "job_type")
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable records and unusable items per run and feed, to spot a board that changed its format."""
-    return ops.feed_health(feed_records(spark, data_dir))
+    return ops.feed_health(_feed_records(spark, data_dir))
 
 
 def listing_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs table after importing the listings of all feeds; ``is_new`` marks the inserted jobs."""
     store = Store.sandbox(spark, data_dir)
-    new_jobs = import_listings(store, collect_listings(feed_records(spark, data_dir)).listings).new_jobs
+    new_jobs = import_listings(store, collect_listings(_feed_records(spark, data_dir)).listings).new_jobs
     jobs = store.read(JOBS).join(project(new_jobs, "id", is_new="true"), "id", "left")
     return project(jobs, "job_url id source title employer location salary status", is_new="is_new IS NOT NULL")
 
@@ -201,20 +201,20 @@ def manual_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_counts_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings each collection run offered, created and skipped; ``recency`` 1 is the newest run."""
-    listings = materialize(project(ops.normalize(feed_records(spark, data_dir)), "job_url run_id seq pos"))
+    listings = materialize(project(ops.normalize(_feed_records(spark, data_dir)), "job_url run_id seq pos"))
     runs = ops.run_yield(FEED_RECORDS.read(spark, data_dir), listings, JOBS.read(spark, data_dir))
     return numbered(runs, [], ["started_at DESC", "run_id"], "recency")
 
 
-def feed_term_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records within the 72-hour freshness limit and the quota of their search term."""
-    records = feed_records(spark, data_dir, [boards.ADZUNA, boards.GENERAL])
-    return ops.within_term_quota(records, {"adzuna": 50, "general": 200}, max_age_hours=72)
+def feed_term_cap(spark: SparkSession, data_dir: str, max_age_hours: int = 72, remote_only: bool = False) -> DataFrame:
+    """The raw records within the freshness limit and the quota of their search term."""
+    records = _feed_records(spark, data_dir, [boards.ADZUNA, boards.GENERAL])
+    return ops.within_term_quota(records, {"adzuna": 50, "general": 200}, max_age_hours, remote_only)
 
 
 def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the general-board records as CSV and as JSON, and return what each folder holds."""
-    rows = materialize(ops.general_export_rows(feed_records(spark, data_dir, [boards.GENERAL])))
+    rows = materialize(ops.general_export_rows(_feed_records(spark, data_dir, [boards.GENERAL])))
     csv, json = scratch_path(spark, "export-csv"), scratch_path(spark, "export-json")
     run_together(spark, [lambda: files.write_csv(rows, csv), lambda: files.write_json_dataset(rows, json)])
     from_csv = derive(files.read_csv(spark, csv, rows.schema), file_format="'csv'")

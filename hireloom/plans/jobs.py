@@ -11,6 +11,7 @@ from hireloom.functions.sql import derive, literal, named, project
 from hireloom.operators import job_lists, job_text, job_updates, scoring
 from hireloom.operators.grouping import numbered
 from hireloom.operators.scoring import Scorer, ScoringRules
+from hireloom.plans.clicks import CLICKS
 from hireloom.plans.ledger import ledger, unhandled
 from hireloom.session import materialize, spread
 from hireloom.sources.store import Store
@@ -67,15 +68,17 @@ def run_bulk_actions(store: Store, log: DataFrame) -> DataFrame:
 def purge_jobs(store: Store, status: str | None = "expired", below_score: float | None = 30) -> DataFrame:
     """Delete jobs by status or score with their events, links, hits and chats, and unlink their mail.
 
-    All six tables change in one commit. Returns their row counts before and after.
+    Stored clicks go too. Everything changes in one commit. Returns the six input tables' row counts.
     """
     tables = (JOBS, STAGE_EVENTS, TRACER_LINKS, LINK_HITS, CHAT_MESSAGES, INBOX_MESSAGES)
     before = {table: store.read(table) for table in tables}
     is_purged = job_updates.is_purged(status, below_score)
     job_ids = before[JOBS].where(is_purged).selectExpr("id AS job_id")
     tokens = before[TRACER_LINKS].join(job_ids, "job_id", "left_semi").select("token")
+    clicks = {CLICKS: job_updates.without_references(store.read(CLICKS), "job_id", job_ids)} if store.holds(CLICKS) else {}
     store.commit(
         replace={
+            **clicks,
             JOBS: before[JOBS].where(f"NOT ({is_purged})"),
             STAGE_EVENTS: job_updates.without_references(before[STAGE_EVENTS], "application_id", job_ids),
             TRACER_LINKS: job_updates.without_references(before[TRACER_LINKS], "job_id", job_ids),
@@ -150,6 +153,11 @@ def salary_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded.selectExpr("id AS job_id", "salary_min", "salary_max", "basis")
 
 
+def job_list(spark: SparkSession, data_dir: str, view: job_lists.ListView = job_lists.ListView()) -> DataFrame:
+    """The light columns of the job list, filtered and sorted as on screen; by default all open jobs, newest first."""
+    return job_lists.listed(JOBS.read(spark, data_dir), view)
+
+
 def job_list_by_salary(
     spark: SparkSession,
     data_dir: str,
@@ -160,9 +168,8 @@ def job_list_by_salary(
     descending: bool = True,
 ) -> DataFrame:
     """The jobs of a tab whose salary overlaps a wanted range, ranked by pay."""
-    kept = job_lists.paying(JOBS.read(spark, data_dir).where(job_lists.in_tab(tab)), mode, minimum, maximum)
-    listed = project(kept, "id title employer status salary_min salary_max")
-    return job_lists.rank_by_salary(listed, descending).withColumnRenamed("id", "job_id")
+    view = job_lists.ListView(tab, salary=(mode, minimum, maximum), sort="salary", descending=descending)
+    return project(job_list(spark, data_dir, view), "job_id title employer status salary_min salary_max rank")
 
 
 def job_list_by_text(

@@ -11,6 +11,11 @@ def product_event_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_log.without_rapid_repeats(app_log.product_events(APP_LOG.read(spark, data_dir)))
 
 
+def product_usage_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users use each feature how often, in coarse buckets and without rapid repeats."""
+    return app_log.usage_by_bucket(product_event_clean(spark, data_dir))
+
+
 def log_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error payloads with secrets redacted and their size bounded, fit for sharing."""
     return app_log.redacted_errors(APP_LOG.read(spark, data_dir))

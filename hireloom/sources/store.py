@@ -57,6 +57,9 @@ class Store:
         rows = self._scan(table, entry["folders"]) if entry["folders"] else table.empty(self.spark)
         return _overlay(table, rows, self._scan(table, entry["updates"])) if entry["updates"] else rows
 
+    def holds(self, table: Table) -> bool:
+        return any(self._entry(table).values())
+
     def mark(self, name: str) -> Any:
         self._used.add(f"mark:{name}")
         return self._entries.get(f"mark:{name}")

@@ -34,9 +34,9 @@ def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
 
 def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click table after streaming all short-link hits into it."""
-    return replay(spark, data_dir, LINK_HITS, click_writer).read(CLICKS)
+    return replay(LINK_HITS, click_writer, spark, data_dir).read(CLICKS)
 
 
 def stream_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click counts and estimated unique opens after streaming all hits."""
-    return replay(spark, data_dir, LINK_HITS, daily_clicks_writer).read(DAILY_CLICKS)
+    return replay(LINK_HITS, daily_clicks_writer, spark, data_dir).read(DAILY_CLICKS)

@@ -44,4 +44,4 @@ def upserted_messages(store: Store) -> DataFrame:
 
 def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages upserted by streaming all routed mail into the inbox."""
-    return upserted_messages(replay(spark, data_dir, MAIL_FETCHES, inbox_writer))
+    return upserted_messages(replay(MAIL_FETCHES, inbox_writer, spark, data_dir))

@@ -68,15 +68,15 @@ def revision_writer(store: Store, jobs: DataFrame, lists: Sequence[Sequence[str]
 
 def stream_listing_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs inserted by streaming all feed records, each with the record it came from."""
-    store = replay(spark, data_dir, FEED_RECORDS, listing_writer)
+    store = replay(FEED_RECORDS, listing_writer, spark, data_dir)
     return project(store.read(JOBS).join(store.read(JOB_ORIGINS), "id"), "job_url seq pos source title employer location salary")
 
 
 def stream_stage_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every application after streaming its stage requests."""
-    return tracked_applications(replay(spark, data_dir, APP_LOG, partial(stage_writer, log_events=False)))
+    return tracked_applications(replay(APP_LOG, partial(stage_writer, log_events=False), spark, data_dir))
 
 
 def stream_jobs_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision tokens of the job lists after streaming all jobs."""
-    return replay(spark, data_dir, JOBS, revision_writer).read(REVISIONS)
+    return replay(JOBS, revision_writer, spark, data_dir).read(REVISIONS)

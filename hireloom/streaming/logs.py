@@ -79,9 +79,9 @@ def progress_writer(store: Store, log: DataFrame) -> DataStreamWriter:
 
 def stream_repeat_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage events that pass when each is judged on arrival against the previous equal one."""
-    return replay(spark, data_dir, APP_LOG, usage_event_writer).read(USAGE_EVENTS)
+    return replay(APP_LOG, usage_event_writer, spark, data_dir).read(USAGE_EVENTS)
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of every crawl run after streaming all its partial progress reports."""
-    return replay(spark, data_dir, APP_LOG, progress_writer).read(RUN_PROGRESS)
+    return replay(APP_LOG, progress_writer, spark, data_dir).read(RUN_PROGRESS)

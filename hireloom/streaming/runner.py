@@ -11,6 +11,8 @@ from hireloom.sources.filesystem import FileSystem
 from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import Table
 
+Job = Callable[[Store, DataFrame], DataStreamWriter]
+
 _ATTEMPTS = 5
 
 
@@ -58,7 +60,7 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(spark: SparkSession, data_dir: str, table: Table, job: Callable[[Store, DataFrame], DataStreamWriter]) -> Store:
+def replay(table: Table, job: Job, spark: SparkSession, data_dir: str) -> Store:
     """Stream a table through a job into a sandbox store, and return that store."""
     store = Store.sandbox(spark, data_dir)
     catch_up(job(store, read_stream(spark, table, data_dir)))
