@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from hireloom.catalog import named_queries
+from hireloom.catalog import named_queries, tables
 from hireloom.operators.listings import Target
 from hireloom.plans import chats, crawl, discovery, inbox, ingest, jobs, resumes, sponsors, stages
 from hireloom.session import build_session
@@ -90,36 +90,52 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running with a batch at this interval, such as "1 minute"')
 
-    for command in (query, job, stream):
-        command.add_argument("--data", required=True, help="the folder of input tables; it is only read")
-    for command in (job, stream):
+    compact = commands.add_parser("compact", help="rewrite a table of a store as one folder")
+    compact.add_argument("name", choices=tables(), metavar="TABLE")
+
+    query.add_argument("--data", required=True, help="a folder of input tables or a store; it is only read")
+    job.add_argument("--data", help="the folder of input tables that a new store starts from; it is only read")
+    stream.add_argument("--data", required=True, help="the folder of input tables whose files are followed")
+    for command in (job, stream, compact):
         command.add_argument("--store", required=True, help="the folder that holds all changes")
     return parser
 
 
+def _list(_: argparse.Namespace) -> None:
+    for name, function in named_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    result = named_queries()[options.name](build_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _job(options: argparse.Namespace) -> None:
+    BATCH_JOBS[options.name](Store(build_session(), options.store, options.data), options)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    table, make_writer = STREAMS[options.name]
+    store = Store(build_session(), options.store, options.data)
+    writer = make_writer(store, read_stream(store.spark, table, options.data))
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    Store(build_session(), options.store).compact(tables()[options.name])
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, function in named_queries().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-        return
-
-    spark = build_session()
-    if options.command == "query":
-        result = named_queries()[options.name](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
-    elif options.command == "job":
-        BATCH_JOBS[options.name](Store(spark, options.store, options.data), options)
-    else:
-        table, make_writer = STREAMS[options.name]
-        writer = make_writer(Store(spark, options.store, options.data), read_stream(spark, table, options.data))
-        if options.every:
-            writer.trigger(processingTime=options.every).start().awaitTermination()
-        else:
-            catch_up(writer)
+    commands = {"list": _list, "query": _query, "job": _job, "stream": _stream, "compact": _compact}
+    commands[options.command](options)
 
 
 if __name__ == "__main__":

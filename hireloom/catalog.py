@@ -1,27 +1,34 @@
-"""Finding the named queries."""
+"""Finding the named queries and tables."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
 from hireloom import learning, plans, streaming
+from hireloom.sources.tables import Table
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes ``(spark, data_dir)``, by name."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, streaming, learning)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    functions = [member for member in _members() if inspect.isfunction(member) and not member.__name__.startswith("_")]
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        function.__name__: function
+        for function in functions
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def tables() -> dict[str, Table]:
+    """Every table that a job or stream reads or writes, by name."""
+    return {member.name: member for member in _members() if isinstance(member, Table)}
+
+
+def _members() -> Iterator[object]:
+    for package in (plans, streaming, learning):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield from vars(importlib.import_module(module.name)).values()

@@ -21,6 +21,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        """Only for a folder that the caller has just created itself."""
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

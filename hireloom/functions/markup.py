@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from contextlib import suppress
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched, filterfalse
 from xml.etree.ElementTree import Element, TreeBuilder
 
 from hireloom.functions.text import WHITE_SPACE
@@ -28,55 +28,62 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+_ENDERS = frozenset().union(*_ENDED_BY.values())
+
+# Markup between texts: a script or style with its content, a tag, or a comment or declaration. Cutting a
+# page with one pattern is about four times as fast as the standard library's HTML parser.
+_MARKUP = re.compile(
+    r"""<(?: (script|style)(?=[\s/>]) [^>]*+ >? (.*?) (?:</\1\s*>|\Z)
+           | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++ | =\s*"[^"]*+" | =\s*'[^']*+' | =)*+) >?
+           | !--.*?(?:-->|\Z)
+           | [!?/][^>]*+ >? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
-class _Reader(HTMLParser):
-    """Feeds the standard tokenizer into a tree builder, forgiving missing and stray end tags."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.tree = TreeBuilder()
-        self.root = self.tree.start("#document", {})
-        self.open_tags: list[str] = []
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while tag in _ENDED_BY.get(block := self._innermost_block(), ()):
-            self._close(block)
-        self.tree.start(tag, {name: value or "" for name, value in reversed(attrs)})
-        self.open_tags.append(tag)
-        if tag in _VOID:
-            self._close(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in self.open_tags and tag not in ("body", "html"):
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        self.tree.data(data)
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        return self.parse_bogus_comment(i)
-
-    def _innermost_block(self) -> str | None:
-        for tag in reversed(self.open_tags):
-            if tag not in _INLINE:
-                return tag
-        return None
+def parse_html(html: str) -> Element:
+    """The page's tree with entities decoded. Missing and stray end tags are forgiven; nothing raises."""
+    tree, open_tags = TreeBuilder(), ["#document"]
+    root = tree.start("#document", {})
 
-    def _close(self, tag: str) -> None:
-        while self.tree.end(self.open_tags.pop()).tag != tag:
+    def close(tag: str) -> None:
+        while tree.end(open_tags.pop()).tag != tag:
             pass
 
-
-def parse_html(html: str) -> Element:
-    """The page's tree. Of a page that the tokenizer gives up on, the part read so far is kept."""
-    reader = _Reader()
-    with suppress(ValueError, AssertionError):
-        reader.feed(html)
-        reader.close()
-    for tag in [*reversed(reader.open_tags), "#document"]:
-        reader.tree.end(tag)
-    return reader.root
+    leading_text, *pieces = _MARKUP.split(html)
+    tree.data(_decoded(leading_text))
+    for code_tag, code, is_end, tag, attributes, following_text in batched(pieces, 6):
+        if code_tag:
+            tree.start(code_tag.lower(), {})
+            tree.data(code)
+            tree.end(code_tag.lower())
+        elif is_end:
+            if (tag := tag.lower()) in open_tags and tag not in ("body", "html"):
+                close(tag)
+        elif tag:
+            if (tag := tag.lower()) in _ENDERS:
+                while tag in _ENDED_BY.get(block := next(filterfalse(_INLINE.__contains__, reversed(open_tags))), ()):
+                    close(block)
+            tree.start(tag, _attributes(attributes) if attributes else {})
+            open_tags.append(tag)
+            if tag in _VOID:
+                close(tag)
+        if following_text:
+            tree.data(_decoded(following_text))
+    close("#document")
+    return root
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): _decoded("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        return text
 
 
 class Scope:

@@ -71,7 +71,8 @@ def _postings(active: DataFrame) -> DataFrame:
 def _probes(inbox: DataFrame, postings: DataFrame) -> DataFrame:
     """The pairs of known employer and known title, or no title, that each message mentions."""
     text = _plain_words("concat_ws(' ', from_address, sender_name, subject, snippet)")
-    runs = ", ".join(f"concat({', '.join(f'get(text, place + {n})' for n in range(size))})" for size in range(1, _PHRASE_WORDS + 1))
+    following = [f"get(text, place + {offset})" for offset in range(_PHRASE_WORDS)]
+    runs = ", ".join(f"concat({', '.join(following[:size])})" for size in range(1, _PHRASE_WORDS + 1))
     known = postings.selectExpr("stack(2, name_key, true, title_key, false) AS (phrase, is_name)").distinct()
     mentions = (
         derive_once(inbox, text=text)
@@ -89,14 +90,17 @@ def _probes(inbox: DataFrame, postings: DataFrame) -> DataFrame:
         )
     )
     return mentions.selectExpr(
-        "* EXCEPT (names, titles)", "explode(names) AS name_key", "explode(array_append(titles, string(NULL))) AS title_key"
+        "* EXCEPT (names, titles)",
+        "explode(names) AS name_key",
+        "explode(array_append(titles, string(NULL))) AS title_key",
     )
 
 
 def _candidates(inbox: DataFrame, active: DataFrame) -> DataFrame:
     """For each probe the last of its jobs applied to before the mail came, else the first; with features."""
     block = ["name_key", "title_key"]
-    postings = materialize(derive(_postings(active), job="struct(applied_at, job_id, name_key = full_name AS is_spelled_out)"))
+    job = "struct(applied_at, job_id, name_key = full_name AS is_spelled_out)"
+    postings = materialize(derive(_postings(active), job=job))
     blocks = postings.groupBy(*block).agg(*named(rivals="count(*)", first_job="min(job)"))
     probes = materialize(attach(_probes(inbox, postings), blocks, block, "inner"))
     timeline = project(postings, *block, "job job_id", at="applied_at").unionByName(

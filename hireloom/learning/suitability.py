@@ -32,7 +32,8 @@ def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 5
 
     Up to 4096 words the regression is solved in one pass over the jobs, beyond that iteratively.
     """
-    examples = materialize(project(jobs, job_id="id", held_out=HELD_OUT, label=without_nan("suitability_score"), tokens=_TOKENS))
+    label = without_nan("suitability_score")
+    examples = materialize(project(jobs, job_id="id", held_out=HELD_OUT, label=label, tokens=_TOKENS))
     prior = jobs.sparkSession.sql(f"SELECT array('salary:missing'), 50D, {literal(PRIOR_WEIGHT)}")
     labelled = examples.where(f"NOT held_out AND {finite('label')} IS NOT NULL")
     training = project(labelled, "tokens label", weight="1D").union(prior)
@@ -53,7 +54,9 @@ def learned_scorer(model_path: str) -> Scorer:
 
     def score(jobs: DataFrame) -> DataFrame:
         predicted = PipelineModel.load(model_path).transform(derive(jobs, tokens=_TOKENS))
-        return project(predicted, *jobs.columns, model_score=_PREDICTED, model_reason="'Predicted from earlier scores.'")
+        return project(
+            predicted, *jobs.columns, model_score=_PREDICTED, model_reason="'Predicted from earlier scores.'"
+        )
 
     return score
 

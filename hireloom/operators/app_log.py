@@ -94,7 +94,7 @@ def judge_on_arrival(events: DataFrame, last_seen: DataFrame, quiet_seconds: int
     split = has_large_group(events, EVENT_IDENTITY)
     ordered = in_order(fresh, EVENT_IDENTITY, ["seq"], split).last_before("previous", "logged_at").rows
     gap = "abs(unix_micros(logged_at) - unix_micros(coalesce(previous, seen_at)))"
-    return project(derive(ordered, gap=gap), _EVENT_COLUMNS, is_repeat=f"(gap < {int(quiet_seconds)} * 1000000L) IS TRUE")
+    return project(ordered, _EVENT_COLUMNS, is_repeat=f"({gap} < {int(quiet_seconds) * 1_000_000}) IS TRUE")
 
 
 # Key names whose values are secrets, and the bounds on what is kept of everything else.

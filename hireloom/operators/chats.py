@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.sql import derive, named, project
+from hireloom.functions.sql import derive, first_label, named, project
 from hireloom.functions.text import non_blank
 from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order, numbered, top_per_group
 from hireloom.operators.trees import rooted_depths, with_ancestry
@@ -126,7 +126,7 @@ def prompts(messages: DataFrame) -> DataFrame:
         message_id="id",
         thread_id="thread_id",
         prompt_id="coalesce(parent_id, earlier_id)",
-        basis="CASE WHEN parent_id IS NOT NULL THEN 'parent' WHEN earlier_id IS NOT NULL THEN 'earlier' ELSE 'none' END",
+        basis=first_label({"parent": "parent_id IS NOT NULL", "earlier": "earlier_id IS NOT NULL"}, "none"),
     )
 
 
@@ -135,10 +135,11 @@ def thread_summaries(messages: DataFrame, jobs: DataFrame) -> DataFrame:
 
     Threads of a job that share a label are told apart by a number.
     """
-    tokens = "(length(content) + 3) DIV 4"
-    threads = derive(messages, tokens=tokens).groupBy("thread_id").agg(
+    measured = derive(messages, tokens="(length(content) + 3) DIV 4")
+    threads = measured.groupBy("thread_id").agg(
         *named(
-            opening="min(struct(created_at, id, job_id, thread_title))",
+            job_id="min_by(job_id, struct(created_at, id))",
+            thread_title="min_by(thread_title, struct(created_at, id))",
             messages="count(*)",
             user_tokens="sum(if(role = 'user', tokens, 0))",
             assistant_tokens="sum(if(role = 'assistant', tokens, 0))",
@@ -146,10 +147,10 @@ def thread_summaries(messages: DataFrame, jobs: DataFrame) -> DataFrame:
             latest_assistant_id="max_by(id, struct(created_at, id)) FILTER (WHERE role = 'assistant')",
         )
     )
-    about = attach(derive(threads, job_id="opening.job_id"), project(jobs, "title employer", job_id="id"), ["job_id"], "inner")
-    labelled = derive(about, label=f"coalesce({non_blank('opening.thread_title')}, title || ' @ ' || employer)")
+    about = attach(threads, project(jobs, job_id="id", job_label="title || ' @ ' || employer"), ["job_id"], "inner")
+    labelled = materialize(derive(about, label=f"coalesce({non_blank('thread_title')}, job_label)"))
+
     by_recency = ["last_message_at DESC", "thread_id"]
-    labelled = materialize(labelled.drop("opening", "title", "employer"))
     split, namesakes = has_large_group(labelled, ["job_id"]), ["job_id", "label"]
     ranked = numbered(numbered(labelled, ["job_id"], by_recency, "rank", split), namesakes, by_recency, "turn", split)
     shared = labelled.groupBy(*namesakes).agg(*named(is_shared="count(*) > 1")).where("is_shared")
@@ -163,7 +164,8 @@ def thread_summaries(messages: DataFrame, jobs: DataFrame) -> DataFrame:
 def repair_runs(messages: DataFrame) -> DataFrame:
     """The messages with a running model run; all but the newest of a thread are ``repaired`` to failed."""
     running = messages.where("run_status = 'running'")
-    newest = project(first_per_group(running, ["thread_id"], ["run_started_at DESC", "id DESC"]), "id", is_newest="true")
+    latest = first_per_group(running, ["thread_id"], ["run_started_at DESC", "id DESC"])
+    newest = project(latest, "id", is_newest="true")
     return derive(
         running.join(newest, "id", "left"),
         repaired="is_newest IS NULL",

@@ -15,9 +15,7 @@ from hireloom.operators.grouping import has_large_group, numbered, top_per_group
 from hireloom.session import materialize
 
 DAY = utc_day("clicked_at")
-# 2^14 registers give a standard error of 0.8% in at most 16 KB; small sets are counted exactly.
-_SKETCH_BITS = 14
-_VISITOR_NUMBER = "bigint(conv(left(fingerprint, 15), 16, 10))"
+_VISITOR_NUMBER = "nullif(xxhash64(fingerprint), xxhash64(NULL))"
 _COUNTS = {
     "click_count": "count(*)",
     "bot_clicks": "count_if(is_likely_bot)",
@@ -27,7 +25,7 @@ _LINK_COUNTS = ["click_count", "unique_opens", "bot_clicks", "human_clicks"]
 
 
 def resolve(hits: DataFrame, links: DataFrame) -> DataFrame:
-    """One anonymous click per hit on an active link to the web. Works on tables and on streams.
+    """One anonymous click per hit on an active link to the web.
 
     No raw address, agent or referrer is kept. The ``fingerprint`` tells visitors apart by network and
     agent, and changes every UTC day so that nobody can be followed over time.
@@ -67,7 +65,8 @@ class ClickFilter:
             raise ValueError("the time range ends before it starts")
 
     def apply(self, clicks: DataFrame) -> DataFrame:
-        bounds = {"clicked_at >=": self.start, "clicked_at <=": self.end, "job_id =": (self.job_id or "").strip() or None}
+        job_id = (self.job_id or "").strip() or None
+        bounds = {"clicked_at >=": self.start, "clicked_at <=": self.end, "job_id =": job_id}
         conditions = [f"{test} {literal(value)}" for test, value in bounds.items() if value is not None]
         return clicks.where(" AND ".join(conditions) or "true")
 
@@ -104,7 +103,9 @@ def report(clicks: DataFrame, jobs: DataFrame, limit: int = 20) -> DataFrame:
         "explode(if(is_likely_bot, array(true), array(true, false))) AS include_bots",
         f"explode({_also_as_total('section')}) AS (section, item)",
     )
-    blanks = clicks.sparkSession.sql("SELECT explode(array(true, false)) AS include_bots, 'total' AS section, 'all' AS item")
+    blanks = clicks.sparkSession.sql(
+        "SELECT explode(array(true, false)) AS include_bots, 'total' AS section, 'all' AS item"
+    )
     rows = materialize(
         cells.unionByName(blanks, allowMissingColumns=True)
         .groupBy("include_bots", "section", "item")
@@ -121,7 +122,8 @@ def report(clicks: DataFrame, jobs: DataFrame, limit: int = 20) -> DataFrame:
         )
     )
     described = rows.where("section IN ('job', 'link')").join(project(jobs, "id title employer"), "id")
-    top = top_per_group(described, ["include_bots", "section"], ["click_count DESC", "last_clicked_at DESC", "item"], limit)
+    busiest_first = ["click_count DESC", "last_clicked_at DESC", "item"]
+    top = top_per_group(described, ["include_bots", "section"], busiest_first, limit)
     return project(
         top.unionByName(rows.where("section IN ('total', 'day')"), allowMissingColumns=True),
         "include_bots section item rank title employer",
@@ -150,31 +152,38 @@ def ranked_link_activity(links: DataFrame, clicks: DataFrame) -> DataFrame:
     split = has_large_group(links, ["job_id"])
     ranked = numbered(with_link_activity(links, clicks), ["job_id"], by_clicks, "rank", split)
     ranked = numbered(ranked, ["job_id"], by_recency, "recent_rank", split)
-    return project(
-        ranked, "link_id job_id token", *_LINK_COUNTS, "last_clicked_at", rank="int(rank)", recent_rank="int(recent_rank)"
-    )
+    ranks = {"rank": "int(rank)", "recent_rank": "int(recent_rank)"}
+    return project(ranked, "link_id job_id token", *_LINK_COUNTS, "last_clicked_at", **ranks)
 
 
 def job_totals(active_links: DataFrame, jobs: DataFrame) -> DataFrame:
     """``with_link_activity`` summed per job, so a visitor who opens two links counts as two opens."""
     sums = {count: f"sum({count})" for count in _LINK_COUNTS}
-    totals = active_links.groupBy("job_id").agg(*named(links="count(*)", **sums, last_clicked_at="max(last_clicked_at)"))
+    totals = active_links.groupBy("job_id").agg(
+        *named(links="count(*)", **sums, last_clicked_at="max(last_clicked_at)")
+    )
     return project(jobs, "title employer", job_id="id").join(totals, "job_id")
 
 
 def estimated_opens(clicks: DataFrame) -> DataFrame:
     """Exact clicks and estimated distinct visitors per job, per day and overall. Only sketches are shuffled."""
-    scoped = derive(clicks, visitor=_VISITOR_NUMBER).selectExpr(
-        f"stack(2, 'job', job_id, 'day', string({DAY})) AS (scope, item)", "visitor"
-    )
-    sketches = scoped.groupBy("scope", "item").agg(*named(clicks="count(*)", sketch=f"hll_sketch_agg(visitor, {_SKETCH_BITS})"))
-    with_total = sketches.selectExpr(f"explode({_also_as_total('scope')}) AS (scope, item)", "clicks", "sketch")
+    scopes = f"stack(2, 'job', job_id, 'day', string({DAY})) AS (scope, item)"
+    scoped = derive(clicks, visitor=_VISITOR_NUMBER).selectExpr(scopes, "visitor")
+    sketches = scoped.groupBy("item", "scope").agg(*named(clicks="count(*)", visitors=_sketch_of("visitor")))
+    with_total = sketches.selectExpr(f"explode({_also_as_total('scope')}) AS (scope, item)", "clicks", "visitors")
     blank = clicks.sparkSession.sql("SELECT 'total', 'all', 0, NULL")
-    estimates = named(click_count="sum(clicks)", unique_opens="hll_sketch_estimate(hll_union_agg(sketch, true))")
+    estimates = named(click_count="sum(clicks)", unique_opens="hll_sketch_estimate(hll_union_agg(visitors))")
     return with_total.union(blank).groupBy("scope", "item").agg(*estimates)
 
 
-def daily_totals(clicks: DataFrame) -> DataFrame:
-    """Click counts and estimated distinct visitors per UTC day. On a stream the state is one row per day."""
-    opens = f"hll_sketch_estimate(hll_sketch_agg(fingerprint, {_SKETCH_BITS}))"
-    return derive(clicks, day=DAY).groupBy("day").agg(*named(**_COUNTS, unique_opens=opens))
+def add_to_daily_totals(days: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The daily table ``days`` with further clicks counted in. Its ``visitors`` are sketches that can be merged."""
+    added = derive(clicks, day=DAY).groupBy("day").agg(*named(**_COUNTS, visitors=_sketch_of(_VISITOR_NUMBER)))
+    sums = named(**{count: f"sum({count})" for count in _COUNTS}, visitors="hll_union_agg(visitors)")
+    totals = added.unionByName(days.drop("unique_opens")).groupBy("day").agg(*sums)
+    return derive(totals, unique_opens="hll_sketch_estimate(visitors)")
+
+
+def _sketch_of(visitor: str) -> str:
+    """2^14 registers give a standard error of 0.8% in at most 16 KB; small sets are counted exactly."""
+    return f"hll_sketch_agg({visitor}, 14)"

@@ -52,7 +52,10 @@ def _first_found(*texts: str) -> str:
 
 
 def _class_of(text: str, classes: dict[str, tuple[str, ...]]) -> str:
-    rules = {name: f"{contains_any('text', words)} AND {matches('text', whole_words(words))}" for name, words in classes.items()}
+    rules = {
+        name: f"{contains_any('text', words)} AND {matches('text', whole_words(words))}"
+        for name, words in classes.items()
+    }
     return let("text", f"lower({text})", first_label(rules))
 
 

@@ -20,6 +20,7 @@ from hireloom.session import materialize
 LARGEST_WHOLE_GROUP = 200_000
 
 _BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_IN_SLICE = "PARTITION BY _group, _slice ORDER BY _place"
 
 
 def top_per_group(
@@ -56,7 +57,9 @@ def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (rows.groupBy(*keys).count().selectExpr("max(count)").first()[0] or 0) > LARGEST_WHOLE_GROUP
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool = True) -> WholeGroups | SlicedGroups:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool = True
+) -> WholeGroups | SlicedGroups:
     """Order each group, for numbering its rows or looking back from them.
 
     Pass ``split=has_large_group(...)`` where groups are usually small; they then take a single shuffle.
@@ -122,12 +125,12 @@ class SlicedGroups:
 
     def number(self, name: str) -> SlicedGroups:
         # The low 33 bits of _place count the rows of a slice.
-        in_slice = f"_place % {2**33} + 1" if self.is_one_group else f"row_number() OVER ({self._window})"
+        in_slice = f"_place % {2**33} + 1" if self.is_one_group else f"row_number() OVER ({_IN_SLICE})"
         last_size = "max(_place) + max(struct(_group, -_place AS start)).start + 1"
         return self._with(name, in_slice, last_size, "sum", f"{name} + coalesce(_carried, 0)")
 
     def max_before(self, name: str, value: str) -> SlicedGroups:
-        in_slice = f"max({value}) OVER ({self._window} ROWS {_BEFORE})"
+        in_slice = f"max({value}) OVER ({_IN_SLICE} ROWS {_BEFORE})"
         last_peak = f"max(struct(_group, {value} AS peak)).peak"
         return self._with(name, in_slice, last_peak, "max", f"greatest({name}, _carried)")
 
@@ -135,12 +138,13 @@ class SlicedGroups:
         found = self.max_before(name, f"if({value} IS NULL, NULL, struct(_place, {value} AS value))")
         return replace(found, sliced=derive(found.sliced, **{name: f"{name}.value"}))
 
-    _window = _window(["_group", "_slice"], ["_place"])
-
     def _with(self, name: str, in_slice: str, of_last_group: str, accumulate: str, combined: str) -> SlicedGroups:
-        summaries = self.sliced.groupBy("_slice").agg(*named(opening="min(_group)", closing="max(_group)", amount=of_last_group))
-        ends = summaries.selectExpr("_slice", "stack(2, true, opening, NULL, false, closing, amount) AS (opens, _group, passed)")
+        """Add ``combined`` of a row's value ``in_slice`` and of ``_carried``, its group's total over earlier slices."""
+        summary = named(opening="min(_group)", closing="max(_group)", amount=of_last_group)
+        both_ends = "stack(2, true, opening, NULL, false, closing, amount) AS (opens, _group, passed)"
+        ends = self.sliced.groupBy("_slice").agg(*summary).selectExpr("_slice", both_ends)
         earlier = f"{accumulate}(passed) OVER (PARTITION BY _group ORDER BY _slice RANGE {_BEFORE})"
+        # One row per shuffle partition, which is what makes the broadcast safe.
         carries = project(ends, "opens _group _slice", _carried=earlier).where("opens").drop("opens")
         both = derive(self.sliced, **{name: in_slice}).join(F.broadcast(carries), ["_group", "_slice"], "left")
         return replace(self, sliced=derive(both, **{name: combined}).drop("_carried"))

@@ -33,8 +33,9 @@ MESSAGE_KEY = [*ACCOUNT, "external_message_id"]
 RUN_KEY = [*ACCOUNT, "sync_run_id"]
 
 # The inbox columns that a fetch sets: from the mail itself, and from the classifier's reply.
-_ENVELOPE = {column: column for column in ("sync_run_id", "from_address", "sender_name", "subject", "received_at")} | {
-    "snippet": "coalesce(snippet, '')"
+_ENVELOPE = {
+    **{column: column for column in ("sync_run_id", "from_address", "sender_name", "subject", "received_at")},
+    "snippet": "coalesce(snippet, '')",
 }
 _ROUTING = {
     "matched_job_id": "matched_job_id",
@@ -75,11 +76,9 @@ def sync_messages(arrivals: DataFrame, inbox: DataFrame) -> DataFrame:
     A new message takes the routing of its first fetch that the classifier answered; ``seq``, ``logged_at``
     and ``announced_at`` are that fetch's. If it never answered, the message is not stored.
     """
+    insertion = "struct(seq, fetched_at, processing_status, routing, envelope.received_at)"
     per_message = arrivals.groupBy(*MESSAGE_KEY).agg(
-        *named(
-            first="min_by(struct(seq, fetched_at, processing_status, routing, envelope.received_at), seq) FILTER (WHERE is_routed)",
-            envelope="max_by(envelope, seq)",
-        )
+        *named(first=f"min_by({insertion}, seq) FILTER (WHERE is_routed)", envelope="max_by(envelope, seq)")
     )
     return derive(
         _with_stored(per_message, inbox).where("NOT is_new OR first IS NOT NULL"),
@@ -113,6 +112,7 @@ def _moves(linked: DataFrame, how: str) -> DataFrame:
         title=title,
         group_id="string(NULL)",
         metadata=f"to_json({metadata})",
+        request_seq="bigint(NULL)",
         is_note="false",
     )
 
@@ -165,10 +165,16 @@ def reroute_messages(arrivals: DataFrame, inbox: DataFrame) -> DataFrame:
 
 
 # The stage target assumed for a message of each type that suggests none of its own.
-_TYPE_TARGETS = {"interview": "technical_interview", "offer": "offer", "rejection": "rejected", "update": "recruiter_screen"}
+_TYPE_TARGETS = {
+    "interview": "technical_interview",
+    "offer": "offer",
+    "rejection": "rejected",
+    "update": "recruiter_screen",
+}
 _SUGGESTED = f"string({parsed('stage_event_payload', fields('suggestedStageTarget'))}.suggestedStageTarget)"
 STAGE_TARGET = f"""coalesce({only(_SUGGESTED, STAGE_TARGETS)}, {only("classification_label", STAGE_TARGETS)},
     {mapped("message_type", _TYPE_TARGETS, "no_change")})"""
+_IS_DECISION = "verdict IN ('approved', 'denied')"
 
 
 def review(requests: DataFrame, inbox: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -204,7 +210,7 @@ def review(requests: DataFrame, inbox: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def settle_conflicts(reviewed: DataFrame) -> DataFrame:
     """Let the first decision on each message stand: valid requests after it become conflicts."""
-    firsts = reviewed.where("verdict IN ('approved', 'denied')").groupBy("target_id").agg(*named(decided_seq="min(seq)"))
+    firsts = reviewed.where(_IS_DECISION).groupBy("target_id").agg(*named(decided_seq="min(seq)"))
     verdict = "if(seq > decided_seq AND verdict != 'invalid', 'conflict', verdict)"
     return derive(attach(reviewed, firsts, ["target_id"]), verdict=verdict).drop("decided_seq")
 
@@ -245,7 +251,7 @@ def approval_summary(decisions: DataFrame) -> DataFrame:
 def apply_decisions(inbox: DataFrame, decisions: DataFrame) -> DataFrame:
     """The approved and denied messages as they are stored afterwards, with their decision's columns."""
     taken = project(
-        decisions.where("verdict IN ('approved', 'denied')"), "seq logged_at verdict job_id stage_target", id="target_id"
+        decisions.where(_IS_DECISION), "seq logged_at verdict job_id stage_target", id="target_id"
     )
     return derive(
         inbox.join(taken, "id"),

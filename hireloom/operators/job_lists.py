@@ -202,7 +202,8 @@ def search(jobs: DataFrame, phrases: Sequence[str]) -> DataFrame:
     group = ["phrase", "status_group"]
     ranked = numbered(hits, group, ["score DESC", "discovered_at DESC", "job_id DESC"])
     by_best = f"max(score) DESC, array_position({array_of(_GROUP_ORDER)}, status_group)"
-    groups = ranked.groupBy(*group).agg(*named(group_rank=f"row_number() OVER (PARTITION BY phrase ORDER BY {by_best})"))
+    group_rank = f"row_number() OVER (PARTITION BY phrase ORDER BY {by_best})"
+    groups = ranked.groupBy(*group).agg(*named(group_rank=group_rank))
     return project(attach(ranked, groups, group), "phrase job_id score status_group group_rank rank")
 
 

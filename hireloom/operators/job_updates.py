@@ -55,7 +55,8 @@ def apply_patches(jobs: DataFrame, checked: DataFrame) -> DataFrame:
     touched = {f"sets_{column}": f"bool_or(sets_{column})" for column in _PATCH_FIELDS}
     stamps = {"updated_at": "true", "processed_at": "status = 'processing'", "applied_at": "status = 'applied'"}
     times = {f"new_{column}": f"max_by(logged_at, seq) FILTER (WHERE {when})" for column, when in stamps.items()}
-    net = checked.where("verdict = 'ok'").groupBy("target_id").agg(*named(patches="count(*)", **latest | touched | times))
+    valid = checked.where("verdict = 'ok'")
+    net = valid.groupBy("target_id").agg(*named(patches="count(*)", **latest, **touched, **times))
     return derive(
         jobs.join(net.withColumnRenamed("target_id", "id"), "id"),
         **{column: f"if(sets_{column}, new_{column}, {column})" for column in _PATCH_FIELDS},

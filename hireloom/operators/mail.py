@@ -89,10 +89,15 @@ class Relevance:
         """The test on a row of ``with_headers``."""
         senders = [*RECRUITING_SENDERS, *(sender.strip().lower() for sender in self.senders if sender.strip())]
         about_a_job = f"{contains_any('from_address', senders)} OR {contains_any('topic', RECRUITING_PHRASES)}"
-        is_wanted = let("topic", "lower(subject)", f"({about_a_job}) AND NOT {contains_any('topic', MARKETING_PHRASES)}")
+        is_marketing = contains_any("topic", MARKETING_PHRASES)
+        is_wanted = let("topic", "lower(subject)", f"({about_a_job}) AND NOT {is_marketing}")
         return f"received_at > unix_millis(fetched_at) - {int(self.max_age_days) * 86_400_000}L AND {is_wanted}"
 
 
+# How many levels of parts the fetch table keeps below a mail's top part.
+MIME_DEPTH = 2
+
+
 def decoded(data: str) -> str:
     """URL-safe base64 of UTF-8, padded or not, as text; empty if it is missing or undecodable."""
     standard = f"replace(replace(trim(TRAILING '=' FROM {data}), '-', '+'), '_', '/')"
@@ -101,7 +106,9 @@ def decoded(data: str) -> str:
 
 def _html_text(html: str) -> str:
     words = without_tags(replaced(html, r"(?is)<(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*>", ""))
-    unescaped = "try_reflect('org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4', replace(words, '&apos;', '&#39;'))"
+    # Commons Text ships with Spark. It knows numeric entities and the names of HTML 4, which lack &apos;.
+    decoder = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
+    unescaped = f"try_reflect({decoder}, replace(words, '&apos;', '&#39;'))"
     return let("words", words, f"if(contains(words, '&'), {collapsed(f'coalesce({unescaped}, words)')}, words)")
 
 
@@ -138,7 +145,8 @@ def with_body(fetches: DataFrame) -> DataFrame:
         f"transform(texts, text -> lower({collapsed('text')}))",
         "filter(texts, (text, place) -> array_position(keys, keys[place]) = place + 1)",
     )
-    chunks = let("texts", f"array_remove({_part_texts('payload', 2)}, '')", f"if(size(texts) > 1, {distinct}, texts)")
+    texts = f"array_remove({_part_texts('payload', MIME_DEPTH)}, '')"
+    chunks = let("texts", texts, f"if(size(texts) > 1, {distinct}, texts)")
     bodies = derive(derive_once(fetches, _chunks=chunks), body=r"array_join(_chunks, '\n\n')", chunks="size(_chunks)")
     lines = [f"'{name}: ' || {header(name)}" for name in ("From", "Subject", "Date")]
     whole = trimmed(rf"concat_ws('\n', {', '.join(lines)}, 'Body:', body)")
@@ -177,7 +185,7 @@ MESSAGE_TYPES = {
 
 def stage_of(target: str) -> str:
     """The stage that a stage target moves to; null for ``no_change``."""
-    return f"CASE WHEN {target} IN ('rejected', 'withdrawn') THEN 'closed' WHEN {target} != 'no_change' THEN {target} END"
+    return f"if({target} IN ('rejected', 'withdrawn'), 'closed', nullif({target}, 'no_change'))"
 
 
 def outcome_of(target: str) -> str:

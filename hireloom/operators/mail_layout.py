@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hireloom.functions.arrow import per_row
 from hireloom.functions.markup import BLOCKS, parse_html
 from hireloom.functions.sql import derive_once
-from hireloom.operators.mail import decoded
+from hireloom.operators.mail import MIME_DEPTH, decoded
 
 _UNSEEN = frozenset("head title script style noscript template img svg".split())
 # Blocks that follow each other without a blank line.
@@ -33,7 +33,9 @@ class _Page:
         if text:
             margin = margin[-min(_DEEPEST_MARGIN, self.width // 2) :]
             opening = margin[: len(margin) - len(self.marker)] + self.marker
-            self.lines += textwrap.wrap(text, self.width, initial_indent=opening, subsequent_indent=margin, break_on_hyphens=False)
+            self.lines += textwrap.wrap(
+                text, self.width, initial_indent=opening, subsequent_indent=margin, break_on_hyphens=False
+            )
             self.marker = ""
         if blank_after and self.lines and self.lines[-1]:
             self.lines.append("")
@@ -79,10 +81,14 @@ def html_layouts(fetches: DataFrame, width: int = 130) -> DataFrame:
     def render(parts: list[str]) -> str:
         return "\n\n".join(filter(None, (lay_out(html, width) for html in parts)))
 
-    def own(part: str) -> str:
-        return f"if(lower({part}.mime_type) = 'text/html', {decoded(f'{part}.data')}, '')"
+    with_html = derive_once(fetches, html=f"array_distinct(array_remove({_html_parts('payload', MIME_DEPTH)}, ''))")
+    return with_html.where("size(html) > 0").select("seq", per_row(render, "STRING", "html").alias("text"))
 
-    branch = f"array_prepend(coalesce(transform(child.children, leaf -> {own('leaf')}), array()), {own('child')})"
-    tree = f"array_prepend(coalesce(flatten(transform(payload.children, child -> {branch})), array()), {own('payload')})"
-    with_html = derive_once(fetches, html=f"array_distinct(array_remove({tree}, ''))").where("size(html) > 0")
-    return with_html.select("seq", per_row(render, "STRING", "html").alias("text"))
+
+def _html_parts(part: str, levels_below: int) -> str:
+    own = f"array(if(lower({part}.mime_type) = 'text/html', {decoded(f'{part}.data')}, ''))"
+    if not levels_below:
+        return own
+    child = f"child_{levels_below}"
+    below = f"flatten(transform({part}.children, {child} -> {_html_parts(child, levels_below - 1)}))"
+    return f"concat({own}, coalesce({below}, array()))"

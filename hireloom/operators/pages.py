@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element
@@ -125,7 +126,8 @@ def _absolute(page_url: str, href: str | None) -> str | None:
 
 def _definitions(card: Element) -> dict[str | None, str | None]:
     """The card's ``dt`` labels, each with the ``dd`` right after it."""
-    pairs = [pair for parent in card.iter() for pair in zip(parent, parent[1:])]
+    lists = [parent for parent in card.iter() if parent.find("dt") is not None]
+    pairs = [pair for parent in lists for pair in pairwise(parent)]
     return {line_of(term): line_of(value) for term, value in reversed(pairs) if (term.tag, value.tag) == ("dt", "dd")}
 
 

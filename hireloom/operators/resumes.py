@@ -88,9 +88,8 @@ TECHNOLOGIES = (
 _OPEN_SOURCE = whole_words(["open source", "oss"])
 _WEB_WORK = whole_words(["api", "backend", "frontend", "fullstack", "full-stack", "full stack"])
 
-JOB_SIGNALS = let(
-    "text", "lower(job_description)", f"filter({array_of(map(str.lower, TECHNOLOGIES))}, signal -> contains(text, signal))"
-)
+_SIGNALS = array_of(map(str.lower, TECHNOLOGIES))
+JOB_SIGNALS = let("text", "lower(job_description)", f"filter({_SIGNALS}, signal -> contains(text, signal))")
 
 
 def project_picks(resume: str, signals: str, picks: int) -> str:
@@ -112,7 +111,8 @@ def project_picks(resume: str, signals: str, picks: int) -> str:
 def pick_projects(resumes: DataFrame, jobs: DataFrame, picks: int = 3) -> DataFrame:
     """One row per chosen project of each resume. Only a job's signals are shuffled, not its description."""
     paired = attach(resumes, project(jobs, job_id="id", signals=JOB_SIGNALS), ["job_id"], "inner")
-    chosen = paired.selectExpr("resume_id", "job_id", f"posexplode({project_picks(RESUME, 'signals', picks)}) AS (place, entry)")
+    entries = f"posexplode({project_picks(RESUME, 'signals', picks)}) AS (place, entry)"
+    chosen = paired.selectExpr("resume_id", "job_id", entries)
     return project(
         chosen,
         "resume_id",

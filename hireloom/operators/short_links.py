@@ -80,7 +80,8 @@ def links_in(document: str | None) -> list[tuple[str, str, str]]:
 
 def find_links(resumes: DataFrame) -> DataFrame:
     """One row per web link in a resume, with its path in the document and a readable label."""
-    found = per_row(links_in, "ARRAY<STRUCT<source_path: STRING, source_label: STRING, destination_url: STRING>>", "document")
+    link = "STRUCT<source_path: STRING, source_label: STRING, destination_url: STRING>"
+    found = per_row(links_in, f"ARRAY<{link}>", "document")
     return resumes.withColumn("links", found).selectExpr("resume_id", "job_id", "rendered_at", "inline(links)")
 
 
@@ -107,8 +108,9 @@ def _letter_code(number: str) -> str:
     """The codes aa, ab, .., zz, aaa, .. for the numbers from 1."""
     branches, shorter_codes = [], 0
     for width in range(2, 13):
-        branches.append(f"WHEN {number} <= {shorter_codes + 26**width} THEN lpad(conv({number} - {shorter_codes + 1}, 10, 26), {width}, '0')")
+        base_26 = f"lpad(conv({number} - {shorter_codes + 1}, 10, 26), {width}, '0')"
         shorter_codes += 26**width
+        branches.append(f"WHEN {number} <= {shorter_codes} THEN {base_26}")
     return f"translate(CASE {' '.join(branches)} END, '0123456789ABCDEFGHIJKLMNOP', 'abcdefghijklmnopqrstuvwxyz')"
 
 
@@ -123,10 +125,13 @@ def issue_tokens(new_links: DataFrame, links: DataFrame) -> DataFrame:
     demand = project(new_links, "prefix", slot=f"xxhash64({', '.join(LINK_KEY)})")
     split = has_large_group(demand.union(contested), ["prefix"])
     slots = numbered(demand.union(contested), ["prefix"], ["slot"], split=split)
-    free = project(slots, "prefix", token=f"prefix || '-' || {_letter_code('rank')}").join(links.select("token"), "token", "left_anti")
+    codes = project(slots, "prefix", token=f"prefix || '-' || {_letter_code('rank')}")
+    free = codes.join(links.select("token"), "token", "left_anti")
+
     both = derive(free, is_new="false", width="length(token)").unionByName(new_links, allowMissingColumns=True)
     ranked = numbered(both, ["prefix", "is_new"], ["width", "token", *LINK_KEY], split=split)
-    paired = ranked.where("is_new").drop("token").join(project(ranked.where("NOT is_new"), "prefix rank token"), ["prefix", "rank"])
+    offers = project(ranked.where("NOT is_new"), "prefix rank token")
+    paired = ranked.where("is_new").drop("token").join(offers, ["prefix", "rank"])
     return derive(
         paired,
         id=stable_uuid(*LINK_KEY),

@@ -140,8 +140,8 @@ def _tiles(rows: DataFrame, side: str) -> DataFrame:
     banded = derive(rows, band=_band(f"length({side})"))
     needed = banded.groupBy("band").agg(*named(tiles=f"ceil(count(*) / {NAMES_PER_TILE})"))
     dealt = derive(attach(banded, needed, ["band"]), tile=f"pmod(xxhash64({side}), tiles)")
-    contents = {f"{side}s": f"collect_list({side})", "shortest": f"min(length({side}))", "longest": f"max(length({side}))"}
-    return dealt.groupBy("band", "tile").agg(*named(**contents))
+    contents = named(texts=f"collect_list({side})", shortest=f"min(length({side}))", longest=f"max(length({side}))")
+    return dealt.groupBy("band", "tile").agg(*contents).withColumnRenamed("texts", f"{side}s")
 
 
 def _common_subsequences(texts: list[str], patterns: list[str]) -> np.ndarray:

@@ -55,13 +55,15 @@ def sponsor_matches(jobs: DataFrame, sponsors: DataFrame, min_score: int, limit:
     spellings = jobs.select("employer").distinct().where(f"{non_blank('employer')} IS NOT NULL")
     employers = materialize(derive(spellings, name=company_key("employer")))
     others = project(sponsors, other="matched_name").distinct()
-    pairs = similar_names(employers.select("name").distinct(), others, min_score).withColumnRenamed("other", "matched_name")
+    similar = similar_names(employers.select("name").distinct(), others, min_score)
+    pairs = similar.withColumnRenamed("other", "matched_name")
     if limit is None:
         found = attach(pairs, sponsors, ["matched_name"], "inner")
     else:
         # Sponsors that normalise alike tie, so only the first of them can be among anyone's best.
         contenders = top_per_group(sponsors, ["matched_name"], ["line_id"], limit).drop("rank")
-        found = top_per_group(attach(pairs, contenders, ["matched_name"], "inner"), ["name"], ["score DESC", "line_id"], limit)
+        matched = attach(pairs, contenders, ["matched_name"], "inner")
+        found = top_per_group(matched, ["name"], ["score DESC", "line_id"], limit)
     return attach(employers, found, ["name"], "inner").drop("name", "line_id")
 
 

@@ -1,8 +1,9 @@
 """Moving applications through their stages.
 
-A *move* is a row with ``seq``, ``job_id``, ``event_id``, ``logged_at``, ``occurred_at``, ``to_stage`` (which
-may be ``no_change``), ``outcome``, ``title``, ``group_id``, ``metadata`` and ``is_note``. Moves come from
-users' requests and from mail, and apply in ``seq`` order: arrival wins over event time.
+A *move* is a row with ``seq``, ``job_id``, ``logged_at``, ``is_note`` and the makings of a stage event:
+``event_id``, ``occurred_at``, ``to_stage`` (which may be ``no_change``), ``outcome``, ``title``, ``group_id``,
+``metadata`` and ``request_seq``. Moves come from users' requests and from mail, and apply in ``seq`` order:
+arrival wins over event time.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def check_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
         with_members,
         fault=first_label(faults),
         job_id="target_id",
+        request_seq="seq",
         event_id=stable_uuid("'stage request'", "seq"),
         occurred_at=f"coalesce({occurred_at}, unix_seconds(logged_at))",
         to_stage="string(body.toStage)",
@@ -63,20 +65,21 @@ def check_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def apply_moves(jobs: DataFrame, moves: DataFrame) -> DataFrame:
-    """The moved jobs in their final state, with the number of their moves in ``requests``.
+    """The moved jobs in their final state.
 
     Nothing is ever cleared, so each column is decided by the last move that sets it. That makes the fold
     an aggregation, which Spark computes in parts however busy one job is.
     """
     is_move = "to_stage != 'no_change' AND NOT is_note"
+    closes = f"outcome IS NOT NULL OR ({is_move} AND to_stage = 'closed')"
     effects = {
         "last_stage": f"max_by(to_stage, seq) FILTER (WHERE {is_move})",
         "last_outcome": "max_by(outcome, seq) FILTER (WHERE outcome IS NOT NULL)",
-        "last_close": f"max_by(occurred_at, seq) FILTER (WHERE outcome IS NOT NULL OR {is_move} AND to_stage = 'closed')",
+        "last_close": f"max_by(occurred_at, seq) FILTER (WHERE {closes})",
         "first_applied": f"min_by(logged_at, seq) FILTER (WHERE {is_move} AND to_stage = 'applied')",
         "last_logged": "max_by(logged_at, seq)",
     }
-    net = moves.groupBy("job_id").agg(*named(requests="count(*)", **effects))
+    net = moves.groupBy("job_id").agg(*named(**effects))
     return derive(
         jobs.join(net.withColumnRenamed("job_id", "id"), "id"),
         status=f"if(last_stage IS NULL, status, {status_at('last_stage')})",
@@ -102,11 +105,11 @@ def as_events(moves: DataFrame, events: DataFrame) -> DataFrame:
         .last_before("moved_stage", f"if({leads} AND to_stage != 'no_change', to_stage, NULL)")
         .rows
     )
-    placed = derive(history, from_stage="coalesce(moved_stage, stored_stage, if(latest_move_at IS NULL, NULL, 'applied'))")
+    from_stage = "coalesce(moved_stage, stored_stage, if(latest_move_at IS NULL, NULL, 'applied'))"
     to_stage = "if(to_stage = 'no_change', coalesce(from_stage, 'applied'), to_stage)"
     return project(
-        placed,
-        "seq occurred_at from_stage group_id outcome metadata",
+        derive(history, from_stage=from_stage),
+        "request_seq occurred_at from_stage group_id outcome metadata",
         id="event_id",
         application_id="job_id",
         to_stage=to_stage,

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
-from hireloom.functions.payloads import as_string
-from hireloom.functions.sql import array_of, derive, derive_once, let, literal, mapped, project, struct_of
+from hireloom.functions.payloads import as_string, fields, parsed
+from hireloom.functions.sql import derive, derive_once, let, literal, mapped, project, struct_of
 from hireloom.functions.text import collapsed, non_empty, replaced, without_tags
 from hireloom.operators.grouping import first_per_group
 from hireloom.operators.job_text import with_skill_terms
 from hireloom.operators.resumes import JOB_SIGNALS, RESUME, TECHNOLOGIES, project_picks, with_language
+from hireloom.session import materialize
 
 # Per language: the opening sentence over role and employer, and the sentence over the shared skills.
 _PHRASES = {
@@ -26,15 +27,22 @@ _PHRASES = {
     "french": ("Candidature au poste de %s chez %s.", "J'apporte une expérience pratique avec %s."),
     "spanish": ("Candidatura para el puesto de %s en %s.", "Aporto experiencia práctica con %s."),
 }
+_JSON_KEY = r'"\w+"\s*:'
 
 
 def with_base_resume(jobs: DataFrame, resumes: DataFrame) -> DataFrame:
-    """Add ``document``: the job's own latest readable resume, else the latest of all. Without any, no job is left."""
-    readable = resumes.where(f"{RESUME} IS NOT NULL")
-    newest = readable.orderBy("resume_id", ascending=False).select("document").first()
-    own = project(first_per_group(readable, ["job_id"], ["resume_id DESC"]), "document", id="job_id")
-    based = derive(jobs.join(own, "id", "left"), document=f"coalesce(document, {literal(newest and newest.document)})")
-    return based.where("document IS NOT NULL")
+    """Add ``base_resume_id`` and ``document``: the job's own latest readable resume, else the latest of all.
+
+    If there is no readable resume at all, no job is left.
+    """
+    readable = resumes.where(f"{parsed('document', fields('basics'))} IS NOT NULL")
+    latest = first_per_group(readable, ["job_id"], ["resume_id DESC"])
+    own = materialize(project(latest, id="job_id", base_resume_id="resume_id", document="document"))
+    newest = own.orderBy("base_resume_id", ascending=False).first()
+    fallbacks = {
+        name: f"coalesce({name}, {literal(newest and newest[name])})" for name in ("base_resume_id", "document")
+    }
+    return derive(jobs.join(own, "id", "left"), **fallbacks).where("document IS NOT NULL")
 
 
 def _as_words(text: str) -> str:
@@ -42,41 +50,56 @@ def _as_words(text: str) -> str:
     return replaced(f"concat(' ', lower({text}), ' ')", r"(?:\\[nrt]|[^\p{L}\p{N}+#])++", " ")
 
 
+def _with_skills(jobs: DataFrame) -> DataFrame:
+    """Add ``shown``, the skills that the resume mentions, and ``wanted``, those of them that the job asks for."""
+    worded = derive_once(
+        with_skill_terms(jobs),
+        resume_words=_as_words(replaced("document", _JSON_KEY, " ")),
+        job_words=_as_words("concat_ws(' ', title, job_description)"),
+    )
+    technologies = ", ".join(struct_of(name=literal(name), words=literal(f" {name.lower()} ")) for name in TECHNOLOGIES)
+    unlisted = f"filter(array({technologies}), skill -> NOT array_contains(listed.words, skill.words))"
+    listed = f"transform(terms, term -> {struct_of(name='term', words=_as_words('term'))})"
+    shown = let("listed", listed, f"filter(concat(listed, {unlisted}), skill -> contains(resume_words, skill.words))")
+    return derive(
+        derive_once(worded, shown=shown),
+        shown="transform(shown, skill -> skill.name)",
+        wanted="filter(shown, skill -> array_contains(terms, skill.name) OR contains(job_words, skill.words)).name",
+    )
+
+
+def _summary(own_summary: str) -> str:
+    """Role and employer, the shared skills, and the candidate's own words, in the resume's language."""
+    opening = mapped("language", {language: phrases[0] for language, phrases in _PHRASES.items()})
+    strengths = mapped("language", {language: phrases[1] for language, phrases in _PHRASES.items()})
+    return f"""concat_ws(' ',
+        format_string({opening}, {collapsed("title")}, trim(TRAILING '.' FROM {collapsed("employer")})),
+        if(size(wanted) > 0, format_string({strengths}, array_join(wanted, ', ')), NULL),
+        {own_summary})"""
+
+
 def tailor(jobs: DataFrame, picks: int = 3, manual_language: str | None = None) -> DataFrame:
     """Set the tailored headline, summary, skills and projects of jobs from ``with_base_resume``.
 
     ``document`` becomes the resume rendered with them.
     """
-    own_words = [non_empty(without_tags(as_string(f"resume.{path}"))) for path in ("sections.summary.content", "basics.summary")]
+    summaries = [as_string("resume.sections.summary.content"), as_string("resume.basics.summary")]
     from_resume = struct_of(
-        summary=f"coalesce({', '.join(own_words)})",
+        summary=f"coalesce({', '.join(non_empty(without_tags(summary)) for summary in summaries)})",
         project_ids=let("signals", JOB_SIGNALS, f"{project_picks('resume', 'signals', picks)}.project_id"),
     )
-    known = derive_once(
-        with_language(with_skill_terms(jobs), manual_language),
-        base=let("resume", RESUME, from_resume),
-        resume_words=_as_words(replaced("document", r'"\w+"\s*:', " ")),
-        job_words=_as_words("concat_ws(' ', title, job_description)"),
-    )
-    unlisted = f"filter({array_of(TECHNOLOGIES)}, skill -> NOT exists(terms, term -> lower(term) = lower(skill)))"
-    shown = f"filter(concat(terms, {unlisted}), skill -> contains(resume_words, {_as_words('skill')}))"
-    is_wanted = f"array_contains(terms, skill) OR contains(job_words, {_as_words('skill')})"
-    skilled = derive_once(derive_once(known, shown=shown), wanted=f"filter(shown, skill -> {is_wanted})")
-
-    groups = [struct_of(name="'Key skills'", keywords="wanted"), struct_of(name="'Further skills'", keywords="array_except(shown, wanted)")]
-    opening, strengths = (mapped("language", {name: phrases[part] for name, phrases in _PHRASES.items()}) for part in (0, 1))
+    key_skills = struct_of(name="'Key skills'", keywords="wanted")
+    further_skills = struct_of(name="'Further skills'", keywords="array_except(shown, wanted)")
     written = derive(
-        skilled,
+        derive_once(with_language(_with_skills(jobs), manual_language), base=let("resume", RESUME, from_resume)),
         tailored_headline=collapsed("title"),
-        tailored_summary=f"""concat_ws(' ',
-            format_string({opening}, {collapsed("title")}, trim(TRAILING '.' FROM {collapsed("employer")})),
-            if(size(wanted) > 0, format_string({strengths}, array_join(wanted, ', ')), NULL),
-            base.summary)""",
-        tailored_skills=f"to_json(filter(array({', '.join(groups)}), found -> size(found.keywords) > 0))",
+        tailored_summary=_summary("base.summary"),
+        tailored_skills=f"to_json(filter(array({key_skills}, {further_skills}), found -> size(found.keywords) > 0))",
         selected_project_ids="coalesce(base.project_ids, array())",
     )
     content = ("tailored_headline", "tailored_summary", "tailored_skills", "selected_project_ids")
-    return written.select(*jobs.columns, "language").withColumn("document", per_row(render, "STRING", "document", *content))
+    rendered = per_row(render, "STRING", "document", *content)
+    return project(written, *jobs.columns, "language").withColumn("document", rendered)
 
 
 def _member(parent: dict, key: str) -> dict[str, Any]:

@@ -105,7 +105,9 @@ class _Walk:
         uppers = project(self.nodes(), above="id", upper=f"struct({stretch}, above, is_rooted)")
         uppers = uppers.join(wanted, "above", "left_semi")
         for _ in range(_JUMPS_PER_PASS):
-            rows = derive(rows.join(uppers, "above", "left"), **extension, is_rooted="is_rooted OR upper.is_rooted IS TRUE")
+            rows = derive(
+                rows.join(uppers, "above", "left"), **extension, is_rooted="is_rooted OR upper.is_rooted IS TRUE"
+            )
             rows = rows.selectExpr(*self._latest.columns)
         self._arrived.append(self._latest.where("above IS NULL"))
         self._settle(rows)

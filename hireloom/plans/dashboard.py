@@ -41,7 +41,9 @@ class Dashboard:
         return funnel.response_by_board(self.applications)
 
 
-def overview_dashboard(spark: SparkSession, data_dir: str, end_day: date = END_DAY, time_zone: str = "UTC") -> DataFrame:
+def overview_dashboard(
+    spark: SparkSession, data_dir: str, end_day: date = END_DAY, time_zone: str = "UTC"
+) -> DataFrame:
     """Overall conversion, volume and trend for the last 7, 14, 30 and 90 days."""
     return Dashboard.over(spark, data_dir, end_day, time_zone).overview()
 

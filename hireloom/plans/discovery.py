@@ -51,7 +51,9 @@ class DiscoverySettings:
     shortlist_size: int = 10
 
 
-def run_discovery(store: Store, settings: DiscoverySettings = DiscoverySettings(), take_over: bool = False) -> DataFrame:
+def run_discovery(
+    store: Store, settings: DiscoverySettings = DiscoverySettings(), take_over: bool = False
+) -> DataFrame:
     """Import the wanted listings, score them and all unscored jobs, match sponsors and pick a shortlist.
 
     Jobs and run record are committed together, so after a stop nothing is imported or scored twice. A run
@@ -100,7 +102,8 @@ def _start(store: Store, take_over: bool) -> dict[str, str]:
         raise AlreadyRunning(f"run {unfinished['id']} has been running since {unfinished['started_at']}")
     run = {"id": str(uuid.uuid4()), "started_at": datetime.now(UTC).isoformat()}
     store.set_mark(RUNNING, run)
-    store.commit(append={DISCOVERY_RUNS: _record(store.spark.range(1), unfinished, "cancelled")} if unfinished else None)
+    cancelled = {DISCOVERY_RUNS: _record(store.spark.range(1), unfinished, "cancelled")} if unfinished else {}
+    store.commit(append=cancelled)
     return run
 
 

@@ -150,7 +150,8 @@ def inbox_run_counters(spark: SparkSession, data_dir: str, relevance: Relevance
     arrivals = materialize(ops.as_arrivals(mail.with_route(parsed, JOBS.read(spark, data_dir)), "is_relevant"))
     synced = ops.sync_messages(arrivals.where("is_relevant"), INBOX_MESSAGES.read(spark, data_dir))
     split = has_large_group(arrivals, ops.ACCOUNT)
-    runs = numbered(ops.run_counters(arrivals, synced), ops.ACCOUNT, ["started_at DESC", "sync_run_id"], "recency", split)
+    newest_first = ["started_at DESC", "sync_run_id"]
+    runs = numbered(ops.run_counters(arrivals, synced), ops.ACCOUNT, newest_first, "recency", split)
     return derive(runs, recency="int(recency)")
 
 

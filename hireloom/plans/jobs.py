@@ -75,18 +75,17 @@ def purge_jobs(store: Store, status: str | None = "expired", below_score: float
     is_purged = job_updates.is_purged(status, below_score)
     job_ids = before[JOBS].where(is_purged).selectExpr("id AS job_id")
     tokens = before[TRACER_LINKS].join(job_ids, "job_id", "left_semi").select("token")
-    clicks = {CLICKS: job_updates.without_references(store.read(CLICKS), "job_id", job_ids)} if store.holds(CLICKS) else {}
-    store.commit(
-        replace={
-            **clicks,
-            JOBS: before[JOBS].where(f"NOT ({is_purged})"),
-            STAGE_EVENTS: job_updates.without_references(before[STAGE_EVENTS], "application_id", job_ids),
-            TRACER_LINKS: job_updates.without_references(before[TRACER_LINKS], "job_id", job_ids),
-            LINK_HITS: job_updates.without_references(before[LINK_HITS], "token", tokens),
-            CHAT_MESSAGES: job_updates.without_references(before[CHAT_MESSAGES], "job_id", job_ids),
-            INBOX_MESSAGES: job_updates.with_references_cleared(before[INBOX_MESSAGES], "matched_job_id", job_ids),
-        }
-    )
+    surviving = {
+        JOBS: before[JOBS].where(f"NOT ({is_purged})"),
+        STAGE_EVENTS: job_updates.without_references(before[STAGE_EVENTS], "application_id", job_ids),
+        TRACER_LINKS: job_updates.without_references(before[TRACER_LINKS], "job_id", job_ids),
+        LINK_HITS: job_updates.without_references(before[LINK_HITS], "token", tokens),
+        CHAT_MESSAGES: job_updates.without_references(before[CHAT_MESSAGES], "job_id", job_ids),
+        INBOX_MESSAGES: job_updates.with_references_cleared(before[INBOX_MESSAGES], "matched_job_id", job_ids),
+    }
+    if store.holds(CLICKS):
+        surviving[CLICKS] = job_updates.without_references(store.read(CLICKS), "job_id", job_ids)
+    store.commit(replace=surviving)
     return _purge_report(before, {table: store.read(table) for table in tables})
 
 

@@ -33,7 +33,8 @@ def shorten_resume_links(store: Store, base_address: str) -> DataFrame:
     wanted = materialize(short_links.wanted_links(found, store.read(JOBS), links))
     issued = materialize(short_links.issue_tokens(wanted.where("is_new"), links))
     tokens = project(wanted.where("NOT is_new"), _LINK_COLUMNS).union(project(issued, _LINK_COLUMNS))
-    store.commit(append={TRACER_LINKS: issued}, replace={TRACKED_RESUMES: short_links.rewrite(resumes, found, tokens, base)})
+    rewritten = short_links.rewrite(resumes, found, tokens, base)
+    store.commit(append={TRACER_LINKS: issued}, replace={TRACKED_RESUMES: rewritten})
     return tokens
 
 
@@ -98,5 +99,5 @@ def tailor_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         tailor_shortlist(Store.sandbox(spark, data_dir)),
         "job_id status language tailored_headline tailored_summary tailored_skills selected_project_ids",
-        "resume_id document",
+        "base_resume_id resume_id document",
     )

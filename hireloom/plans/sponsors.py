@@ -43,7 +43,9 @@ def refresh_registers(store: Store, lines: DataFrame) -> Refresh:
     folder = store.new_folder(_REGISTER_FILE.name)
     parsed = materialize(parse_lines(lines))
     downloads = parsed.groupBy("provider_id").agg(
-        *named(country_key="min_by(country_key, line_id)", updated_at="max(downloaded_at)", entries="count_if(is_entry)")
+        *named(
+            country_key="min_by(country_key, line_id)", updated_at="max(downloaded_at)", entries="count_if(is_entry)"
+        )
     )
     known = project(store.read(REGISTERS), "provider_id", previous_file="current_file", expired="previous_file")
     safe_name = "if(provider_id RLIKE '^[a-z0-9-]+\\\\z', provider_id, 'hex_' || hex(provider_id))"
@@ -128,10 +130,11 @@ def sponsor_register_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sponsored_shortlist(spark: SparkSession, data_dir: str, min_salary: float = 40000) -> DataFrame:
     """Open, well-paid jobs at confirmed or potential sponsors, ranked by suitability within each category."""
-    open_jobs = JOBS.read(spark, data_dir).where("status IN ('discovered', 'processing', 'ready') AND closed_at IS NULL")
+    is_open = "status IN ('discovered', 'processing', 'ready') AND closed_at IS NULL"
+    open_jobs = JOBS.read(spark, data_dir).where(is_open)
     well_paid = project(job_lists.paying(open_jobs, "at_least", min_salary), "id employer salary_max suitability_score")
     sponsors = licensed_sponsors(SPONSOR_LINES.read(spark, data_dir))
     sponsored = ops.with_sponsor_match(well_paid, sponsors, ops.POTENTIAL_FROM).where("sponsor_match_score > 0")
-    listed = derive(sponsored, job_id="id", category=ops.CATEGORY)
+    listed = materialize(derive(sponsored, job_id="id", category=ops.CATEGORY))
     ranked = numbered(listed, ["category"], [f"{job_lists.SCORE} DESC", "id"])
     return project(ranked, "job_id employer category sponsor_match_score salary_max suitability_score rank")

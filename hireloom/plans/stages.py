@@ -21,25 +21,22 @@ CORRECTION_REQUESTS = ledger("stage_correction_requests")
 UPGRADE_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Changes | None = None) -> DataFrame:
-    """Log an event per move and update the moved jobs, in one commit with the caller's own changes.
-
-    Returns the new events.
-    """
+def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Changes | None = None) -> None:
+    """Log an event per move and update the moved jobs, in one commit with the caller's own changes."""
     events = stage_moves.as_events(moves, store.read(STAGE_EVENTS))
     moved = stage_moves.apply_moves(store.read(JOBS), moves)
     store.commit(append={STAGE_EVENTS: events, **append}, upsert={JOBS: moved, **(upsert or {})})
-    return events
-
-
-def check_new_requests(store: Store, log: DataFrame) -> DataFrame:
-    return materialize(stage_moves.check_requests(unhandled(store, STAGE_REQUESTS, log, "stage_log"), store.read(JOBS)))
 
 
-def track_stages(store: Store, log: DataFrame) -> DataFrame:
-    """Apply the log's new ``stage_log`` requests and return the events that they appended."""
-    checked = check_new_requests(store, log)
-    return commit_moves(store, checked.where("verdict = 'ok'").drop("payload"), append={STAGE_REQUESTS: checked})
+def track_stages(store: Store, log: DataFrame, log_events: bool = True) -> None:
+    """Apply the log's new ``stage_log`` requests. Without ``log_events`` only the jobs change, not the stage log."""
+    jobs = store.read(JOBS)
+    checked = materialize(stage_moves.check_requests(unhandled(store, STAGE_REQUESTS, log, "stage_log"), jobs))
+    moves = checked.where("verdict = 'ok'").drop("payload")
+    if log_events:
+        commit_moves(store, moves, append={STAGE_REQUESTS: checked})
+    else:
+        store.commit(upsert={JOBS: stage_moves.apply_moves(jobs, moves)}, append={STAGE_REQUESTS: checked})
 
 
 def tracked_applications(store: Store) -> DataFrame:
@@ -94,10 +91,10 @@ def stage_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event that each accepted stage request appends, with its previous stage resolved."""
-    events = track_stages(Store.sandbox(spark, data_dir), APP_LOG.read(spark, data_dir))
-    return project(
-        derive(events, job_id="application_id"), "seq job_id occurred_at from_stage to_stage title group_id outcome"
-    )
+    store = Store.sandbox(spark, data_dir)
+    track_stages(store, store.read(APP_LOG))
+    events = derive(store.read(STAGE_EVENTS), seq="request_seq", job_id="application_id").where("seq IS NOT NULL")
+    return project(events, "seq job_id occurred_at from_stage to_stage title group_id outcome")
 
 
 def stage_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +107,8 @@ def stage_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         deleted="deleted",
         **{column: f"if(deleted, NULL, {column})" for column in ("to_stage", "occurred_at", "outcome")},
     )
-    states = project(store.read(JOBS), **{f"job_{column}": column for column in ("id", "status", "outcome", "closed_at")})
+    state = {f"job_{column}": column for column in ("id", "status", "outcome", "closed_at")}
+    states = project(store.read(JOBS), **state)
     return attach(corrected, states, ["job_id"], "inner")
 
 

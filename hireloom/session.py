@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
+from hireloom.filesystem import FileSystem
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+_written_steps: ContextVar[list[str]] = ContextVar("written_steps")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's recommended settings; any other session works too."""
@@ -28,17 +30,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder under ``spark.checkpoint.dir``, visible to all executors.
+    """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hireloom-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hireloom-"))
+        folder = context.getCheckpointDir()
+    return f"{folder}/{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -54,9 +57,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    _written_steps.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` created meanwhile, so a stream piles up none."""
+    token = _written_steps.set(created := [])
+    try:
+        yield
+    finally:
+        _written_steps.reset(token)
+        for folder in created:
+            FileSystem(spark, folder).remove_folder(folder)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -68,7 +84,7 @@ def for_heavy_work(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -1,12 +1,11 @@
 """Parquet tables that jobs change together or not at all.
 
-Spark writes every change to a fresh folder. A numbered JSON manifest then lists the folders that make
-up each table, so a stopped job leaves nothing visible and no existing file is ever touched.
+Spark writes every change to a fresh folder, and a new manifest then makes these folders part of their
+tables. A stopped job therefore leaves nothing visible, and no existing file is ever touched.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import uuid
 from collections.abc import Mapping
@@ -15,10 +14,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators.grouping import attach
 from hireloom.session import run_together, scratch_path
-from hireloom.sources.filesystem import FileSystem
-from hireloom.sources.tables import INPUT_TABLES, Table
+from hireloom.sources.manifest import Manifest
+from hireloom.sources.tables import Table
 
 Changes = Mapping[Table, DataFrame]
 
@@ -33,40 +31,45 @@ class ConcurrentChange(RuntimeError):
 class Store:
     """A consistent view of the tables under ``root``, as of opening or its own last commit.
 
-    The input tables start out as ``<data_dir>/<name>.parquet`` if that folder is given, all others empty.
+    In a new store the input tables start out as those in ``data_dir`` if it is given, all others empty.
     *Marks* are small named values, such as a stream's last batch, committed along with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None) -> None:
-        self.spark, self.root, self.data_dir = spark, root, data_dir
-        self._files = FileSystem(spark, root)
-        self._entries = self._manifest(self._latest_version())
-        self._used: set[str] = set()
-        self._pending: dict[str, Any] = {}
+        self.spark, self.root = spark, root
+        self._manifest = Manifest.latest(spark, root, data_dir)
+        self._used_tables: set[str] = set()
+        self._new_marks: dict[str, Any] = {}
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str) -> Store:
-        """A new store in the session's shared folder that starts from the tables in ``data_dir``."""
-        return cls(spark, scratch_path(spark, "store"), str(data_dir))
+        """A new store in the session's shared folder that starts from a folder of tables or another store."""
+        root, origin = scratch_path(spark, "store"), Manifest.latest(spark, str(data_dir), str(data_dir))
+        if origin.version:
+            Manifest(1, origin.data_dir, origin.tables).publish(spark, root)
+        return cls(spark, root, origin.data_dir)
 
-    def reopened(self, spark: SparkSession | None = None) -> Store:
-        return Store(spark or self.spark, self.root, self.data_dir)
+    @property
+    def data_dir(self) -> str | None:
+        return self._manifest.data_dir
+
+    def reopened(self) -> Store:
+        return Store(self.spark, self.root, self.data_dir)
 
     def read(self, table: Table) -> DataFrame:
-        entry = self._entry(table)
-        rows = self._scan(table, entry["folders"]) if entry["folders"] else table.empty(self.spark)
-        return _overlay(table, rows, self._scan(table, entry["updates"])) if entry["updates"] else rows
+        self._used_tables.add(table.name)
+        return table.scan(self.spark, **table.location(self._manifest))
 
     def holds(self, table: Table) -> bool:
-        return any(self._entry(table).values())
+        self._used_tables.add(table.name)
+        return any(table.location(self._manifest).values())
 
     def mark(self, name: str) -> Any:
-        self._used.add(f"mark:{name}")
-        return self._entries.get(f"mark:{name}")
+        return self._manifest.marks.get(name)
 
     def set_mark(self, name: str, value: Any) -> None:
         """Set a mark as part of the next commit."""
-        self._pending[f"mark:{name}"] = value
+        self._new_marks[name] = value
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -79,27 +82,28 @@ class Store:
         ``upsert`` takes whole rows, one per key. It costs as much as the rows changed since the table
         was last replaced or compacted, not as much as the table.
         """
-        steps = ((self._append, append), (self._upsert, upsert), (self._replace, replace))
-        writes = [(table, partial(step, table, rows)) for step, given in steps for table, rows in (given or {}).items()]
-        names = [table.name for table, _ in writes]
-        if len(set(names)) < len(names):
-            raise ValueError("a commit can change each table in one way only")
-        written = dict(zip(names, run_together(self.spark, [write for _, write in writes])))
-        self._publish(written | self._pending)
+        marks, self._new_marks = self._new_marks, {}
+        writes = {}
+        for step, changes in ((self._append, append), (self._upsert, upsert), (self._replace, replace)):
+            for table, rows in (changes or {}).items():
+                if table.name in writes:
+                    raise ValueError(f"a commit can change {table.name} in one way only")
+                writes[table.name] = partial(step, table, rows)
+        self._publish(dict(zip(writes, run_together(self.spark, list(writes.values())))), marks)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder with its updates folded in."""
         self.commit(replace={table: self.read(table)})
 
     def _append(self, table: Table, rows: DataFrame) -> dict:
-        entry = self._entry(table)
-        return entry | {"folders": [*entry["folders"], self._write(table, rows)]}
+        location = table.location(self._manifest)
+        return location | {"folders": [*location["folders"], self._write(table, rows)]}
 
     def _upsert(self, table: Table, rows: DataFrame) -> dict:
-        entry = self._entry(table)
-        if entry["updates"]:
-            rows = _overlay(table, self._scan(table, entry["updates"]), table.conform(rows))
-        return entry | {"updates": [self._write(table, rows)]}
+        location = table.location(self._manifest)
+        if location["updates"]:
+            rows = table.overlay(table.scan(self.spark, location["updates"]), table.conform(rows))
+        return location | {"updates": [self._write(table, rows)]}
 
     def _replace(self, table: Table, rows: DataFrame) -> dict:
         return {"folders": [self._write(table, rows)], "updates": []}
@@ -109,44 +113,17 @@ class Store:
         table.conform(rows).write.parquet(folder)
         return folder
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*folders)
-
-    def _entry(self, table: Table) -> dict:
-        self._used.add(table.name)
-        if table.name in self._entries:
-            return self._entries[table.name]
-        is_given = self.data_dir is not None and table in INPUT_TABLES
-        return {"folders": [table.path(self.data_dir)] if is_given else [], "updates": []}
-
-    def _publish(self, changed: dict[str, Any]) -> None:
+    def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         """Add the next manifest, on top of other jobs' commits as long as they touched other things."""
         with _PUBLISHING:
-            version = self._latest_version()
-            latest = self._manifest(version)
-            clashes = [name for name in self._used | set(changed) if latest.get(name) != self._entries.get(name)]
+            seen, latest = self._manifest, Manifest.latest(self.spark, self.root, self.data_dir)
+            clashes = [
+                name for name in {*self._used_tables, *tables} if latest.tables.get(name) != seen.tables.get(name)
+            ]
+            clashes += [name for name in marks if latest.marks.get(name) != seen.marks.get(name)]
             if clashes:
                 raise ConcurrentChange(f"changed by another job: {', '.join(sorted(clashes))}")
-            if not self._files.publish_text(self._manifest_path(version + 1), json.dumps(latest | changed)):
-                raise ConcurrentChange(f"another job published version {version + 1} first")
-        self._entries, self._used, self._pending = latest | changed, set(), {}
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:010d}.json"
-
-    def _manifest(self, version: int) -> dict[str, Any]:
-        return json.loads(self._files.read_text(self._manifest_path(version))) if version else {}
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a galloping search finds the last one without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self._files.exists(self._manifest_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
-
-def _overlay(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
-    return newer.unionByName(attach(rows, newer.select(*table.key), table.key, "left_anti"))
+            following = Manifest(latest.version + 1, self.data_dir, latest.tables | tables, latest.marks | marks)
+            if not following.publish(self.spark, self.root):
+                raise ConcurrentChange(f"another job published version {following.version} first")
+        self._manifest, self._used_tables = following, set()

@@ -6,12 +6,16 @@ simply yield nulls for it, and no job is spent on inferring schemas.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hireloom.operators.grouping import attach
+from hireloom.sources.manifest import Manifest
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,7 +33,20 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(self.path(data_dir))
+        """The table in a folder of Parquet tables, or its current state if the folder is a store."""
+        return self.scan(spark, **self.location(Manifest.latest(spark, str(data_dir), str(data_dir))))
+
+    def location(self, manifest: Manifest) -> dict[str, list[str]]:
+        is_given = manifest.data_dir is not None and self in INPUT_TABLES
+        unwritten = {"folders": [self.path(manifest.data_dir)] if is_given else [], "updates": []}
+        return manifest.tables.get(self.name, unwritten)
+
+    def scan(self, spark: SparkSession, folders: Sequence[str], updates: Sequence[str] = ()) -> DataFrame:
+        rows = spark.read.schema(self.ddl).parquet(*folders) if folders else self.empty(spark)
+        return self.overlay(rows, self.scan(spark, updates)) if updates else rows
+
+    def overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        return newer.unionByName(attach(rows, newer.selectExpr(*self.key), self.key, "left_anti"))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns: others are dropped and missing ones are null."""
@@ -64,7 +81,7 @@ JOBS = Table(
 STAGE_EVENTS = Table(
     "stage_events",
     """id STRING, application_id STRING, title STRING, group_id STRING, to_stage STRING,
-    occurred_at BIGINT, metadata STRING, outcome STRING, from_stage STRING""",
+    occurred_at BIGINT, metadata STRING, outcome STRING, from_stage STRING, request_seq BIGINT""",
     key=("id",),
 )
 

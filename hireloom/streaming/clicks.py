@@ -12,8 +12,7 @@ from hireloom.streaming.runner import into_store, replay
 
 DAILY_CLICKS = Table(
     "daily_clicks",
-    "day DATE, click_count BIGINT, bot_clicks BIGINT, human_clicks BIGINT, unique_opens BIGINT",
-    key=("day",),
+    "day DATE, click_count BIGINT, bot_clicks BIGINT, human_clicks BIGINT, unique_opens BIGINT, visitors BINARY",
 )
 
 
@@ -25,11 +24,16 @@ def click_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
 def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
     """Keep the daily click table current.
 
-    There is no watermark, because a hit counts for its own day however late it comes. The state is a few
-    counters and one sketch per day.
+    The table itself is the state: a few counters and one sketch per day. There is no watermark, because a
+    hit counts for its own day however late it comes. Joining batch by batch picks up new links and lets
+    adaptive execution, which stateful queries lack, split a very popular link.
     """
-    totals = ops.daily_totals(ops.resolve(hits, store.read(TRACER_LINKS)))
-    return into_store(store, "daily-clicks", totals, lambda current, days: current.commit(upsert={DAILY_CLICKS: days}), "update")
+
+    def merge(current: Store, batch: DataFrame) -> None:
+        clicks = ops.resolve(spread(batch), current.read(TRACER_LINKS))
+        current.commit(replace={DAILY_CLICKS: ops.add_to_daily_totals(current.read(DAILY_CLICKS), clicks)})
+
+    return into_store(store, "daily-clicks", hits, merge)
 
 
 def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +43,4 @@ def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click counts and estimated unique opens after streaming all hits."""
-    return replay(LINK_HITS, daily_clicks_writer, spark, data_dir).read(DAILY_CLICKS)
+    return replay(LINK_HITS, daily_clicks_writer, spark, data_dir).read(DAILY_CLICKS).drop("visitors")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.functions.sql import project
-from hireloom.operators import job_lists, listings, stage_moves
+from hireloom.operators import job_lists, listings
 from hireloom.plans.ingest import collect_listings
-from hireloom.plans.stages import STAGE_REQUESTS, check_new_requests, track_stages, tracked_applications
+from hireloom.plans.stages import track_stages, tracked_applications
 from hireloom.session import materialize, spread
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
 from hireloom.sources.store import Store
@@ -44,15 +44,9 @@ def listing_writer(store: Store, records: DataFrame, feeds: Sequence[Feed] = BOA
 
 
 def stage_writer(store: Store, log: DataFrame, log_events: bool = True) -> DataStreamWriter:
-    """Apply stage requests as they arrive. Without ``log_events`` only the jobs' state is kept, not the stage log."""
-
-    def update_state(current: Store, batch: DataFrame) -> None:
-        checked = check_new_requests(current, batch)
-        moved = stage_moves.apply_moves(current.read(JOBS), checked.where("verdict = 'ok'"))
-        current.commit(upsert={JOBS: moved}, append={STAGE_REQUESTS: checked})
-
+    """Apply stage requests as they arrive. The batch job's ledger catches redeliveries in later batches."""
     requests = log.where("kind = 'request' AND name = 'stage_log'")
-    return into_store(store, "stages", requests, track_stages if log_events else update_state)
+    return into_store(store, "stages", requests, partial(track_stages, log_events=log_events))
 
 
 def revision_writer(store: Store, jobs: DataFrame, lists: Sequence[Sequence[str]] = WATCHED_LISTS) -> DataStreamWriter:
@@ -69,7 +63,8 @@ def revision_writer(store: Store, jobs: DataFrame, lists: Sequence[Sequence[str]
 def stream_listing_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs inserted by streaming all feed records, each with the record it came from."""
     store = replay(FEED_RECORDS, listing_writer, spark, data_dir)
-    return project(store.read(JOBS).join(store.read(JOB_ORIGINS), "id"), "job_url seq pos source title employer location salary")
+    inserted = store.read(JOBS).join(store.read(JOB_ORIGINS), "id")
+    return project(inserted, "job_url seq pos source title employer location salary")
 
 
 def stream_stage_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

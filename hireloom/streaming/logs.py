@@ -27,7 +27,9 @@ _COUNTERS = {
     jobPagesSkipped jobPagesProcessed""".split()
 }
 _COUNTER_COLUMNS = ", ".join(f"{counter} BIGINT" for counter in _COUNTERS)
-SOURCE_PROGRESS = Table("crawl_source_progress", f"run_id STRING, source STRING, {_COUNTER_COLUMNS}", ("run_id", "source"))
+SOURCE_PROGRESS = Table(
+    "crawl_source_progress", f"run_id STRING, source STRING, {_COUNTER_COLUMNS}", ("run_id", "source")
+)
 RUN_PROGRESS = Table("crawl_progress", f"run_id STRING, sources BIGINT, {_COUNTER_COLUMNS}", ("run_id",))
 
 
@@ -52,8 +54,9 @@ def usage_event_writer(store: Store, log: DataFrame, quiet_seconds: int = 3) ->
 def source_progress(log: DataFrame) -> DataFrame:
     """Per run and source, the value of each counter in the latest report that states it."""
     addressed = log.where("kind = 'progress' AND name IS NOT NULL AND target_id IS NOT NULL")
+    bodies = derive_once(addressed, body=parsed("payload", dict.fromkeys(_COUNTERS.values(), ANY)))
     reports = project(
-        derive_once(addressed, body=parsed("payload", dict.fromkeys(_COUNTERS.values(), ANY))).where("body IS NOT NULL"),
+        bodies.where("body IS NOT NULL"),
         "seq",
         run_id="target_id",
         source="name",

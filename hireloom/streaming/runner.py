@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hireloom.sources.filesystem import FileSystem
+from hireloom.filesystem import FileSystem
+from hireloom.session import short_lived_steps
 from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import Table
 
@@ -45,7 +46,8 @@ def into_store(
                 return
             current.set_mark(mark, batch_id)
             try:
-                merge(current, batch)
+                with short_lived_steps(store.spark):
+                    merge(current, batch)
                 return
             except ConcurrentChange:
                 if not attempts_left:

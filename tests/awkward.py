@@ -37,7 +37,7 @@ JSON_COLUMNS = {
     "app_log": "payload",
 }
 PADDED = "title employer location salary skills sender_name thread_title user_agent ip applied_at discovered_at".split()
-STRAY_VALUES = [None, "", "  ", 0, 7, -2.5, True, [], ["x", 1, None], {"k": 1}, "[x] é", "　 12 "]
+STRAY_VALUES = [None, "", " \xa0", 0, 7, -2.5, True, [], ["x", 1, None], {"k": 1}, "[x] é", "\u3000 12 "]
 
 
 def _corrupted(value, chance: random.Random):
@@ -55,7 +55,7 @@ def _corrupt_row(table: str, row: dict, chance: random.Random) -> None:
         elif isinstance(value, float) and chance.random() < 0.05:
             row[column] = float("nan")
         elif column in PADDED and value is not None and chance.random() < 0.1:
-            row[column] = chance.choice(["", "\t　", f" {value}\n", value.upper()])
+            row[column] = chance.choice(["", "\t\u3000", f"\xa0{value}\n", value.upper()])
         elif column == JSON_COLUMNS.get(table) and value:
             try:
                 row[column] = json.dumps(_corrupted(json.loads(value), chance)) + chance.choice([""] * 40 + ["}", " x"])

@@ -110,7 +110,7 @@ def register(provider_id: str, lines: list[str], first_line_id: int = 1, **colum
     download = {"provider_id": provider_id, "country_key": "united kingdom", "downloaded_at": NOON} | columns
     return [
         download | {"line_id": first_line_id + place, "line_no": place + 1, "line": line}
-        for place, line in enumerate(["﻿Name,Town,County,Rating,Route", *lines])
+        for place, line in enumerate(["\ufeffName,Town,County,Rating,Route", *lines])
     ]
 
 

@@ -14,7 +14,9 @@ def test_every_sighting_restarts_the_clock(spark):
     seconds = [0, 2.9, 5.8, 8.8, 8.8, 30]
     log = [logged(seq, "product", "click", None, {"a": 1}, after=after) for seq, after in enumerate(seconds)]
     log += [log[0], logged(9, "product", "click", None, {"a": 1}, after=1, actor="other")]
-    assert values(app_log.without_rapid_repeats(app_log.product_events(frame(spark, APP_LOG, log))), "seq") == [0, 3, 5, 9]
+    assert values(
+        app_log.without_rapid_repeats(app_log.product_events(frame(spark, APP_LOG, log))), "seq"
+    ) == [0, 3, 5, 9]
 
 
 def test_redaction_hides_secrets_and_bounds_size():

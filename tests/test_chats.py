@@ -52,9 +52,17 @@ def test_linear_conversations_become_trees_once(store_of):
 
 
 def test_only_the_newest_model_run_keeps_running(store_of):
-    runs = [("a", "running", None, None), ("b", "running", 5, "TIMEOUT"), ("c", "running", 5, None), ("d", "completed", 9, None)]
+    runs = [
+        ("a", "running", None, None),
+        ("b", "running", 5, "TIMEOUT"),
+        ("c", "running", 5, None),
+        ("d", "completed", 9, None),
+    ]
     store = store_of(
-        chat_messages=[turn(id, None, 0, run_status=status, run_started_at=at, run_error_code=code) for id, status, at, code in runs]
+        chat_messages=[
+            turn(id, None, 0, run_status=status, run_started_at=at, run_error_code=code)
+            for id, status, at, code in runs
+        ]
     )
     chats.repair_model_runs(store)
     assert values(store.read(CHAT_MESSAGES), "id run_status run_error_code") == [

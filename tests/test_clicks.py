@@ -15,7 +15,11 @@ def sha(text: str) -> str:
 def test_clicks_are_stored_without_anything_that_identifies_a_visitor(spark, store_of):
     visit = {"ip": " 203.0.113.42", "user_agent": " Macintosh Safari/1 ", "referrer": "https://mail.example/thread/7"}
     store = store_of(
-        tracer_links=[link("a", "job"), link("off", "job", is_active=False), link("mail", "job", destination_url="mailto:x")],
+        tracer_links=[
+            link("a", "job"),
+            link("off", "job", is_active=False),
+            link("mail", "job", destination_url="mailto:x"),
+        ],
         link_hits=[hit("a", **visit), hit("a"), hit("A"), hit("off"), hit("mail")],
     )
     clicks.ingest_clicks(store, store.read(LINK_HITS))
@@ -32,7 +36,14 @@ def test_a_report_can_be_narrowed_to_a_period_a_job_and_a_length(spark, tables):
     data_dir = tables(
         jobs=[job("x"), job("y")],
         tracer_links=[link("a", "x"), link("b", "x"), link("c", "y")],
-        link_hits=[hit("a", 9), hit("a", 10), hit("b", 20), hit("b", 20, user_agent="curl/8"), hit("b", 21), hit("c", 15)],
+        link_hits=[
+            hit("a", 9),
+            hit("a", 10),
+            hit("b", 20),
+            hit("b", 20, user_agent="curl/8"),
+            hit("b", 21),
+            hit("c", 15),
+        ],
     )
     report = clicks.click_report(spark, data_dir, ClickFilter(10, 20, " x "), limit=1).where("include_bots")
     assert values(report, "section item rank click_count bot_clicks") == [

@@ -1,5 +1,6 @@
 from hireloom.__main__ import main
 from hireloom.plans.clicks import CLICKS
+from hireloom.plans.jobs import job_counts, job_purge
 from hireloom.sources.tables import JOBS
 from tests.support import hit, job, link, values
 
@@ -22,3 +23,12 @@ def test_jobs_and_streams_share_a_store(store_of):
         main(["stream", "clicks", *folders])
     assert values(store.reopened().read(JOBS), "id") == ["a"]
     assert values(store.reopened().read(CLICKS), "job_id") == ["a"]
+
+
+def test_named_queries_see_the_current_state_of_a_store_and_leave_it_alone(spark, store_of):
+    store = store_of(jobs=[job("a", title="Senior Manager"), job("b", title="Web Developer")])
+    main(["job", "score", "--data", store.data_dir, "--store", store.root])
+    assert values(job_counts(spark, store.root).where("bucket = 'skipped'"), "job_count") == [1]
+    main(["compact", "jobs", "--store", store.root])
+    assert values(job_purge(spark, store.root).where("table_name = 'jobs'"), "rows_deleted") == [1]
+    assert values(JOBS.read(spark, store.root), "id") == ["a", "b"]

@@ -27,8 +27,8 @@ def test_literals_survive_quotes_backslashes_and_variables(spark):
 
 
 def test_white_space_means_unicode_white_space(check):
-    check(text.non_blank("x"), {"　a b\xa0\r\n": "a b", "\t": None, None: None, "​a": "​a"})
-    check(text.collapsed("x"), {" a \n b\tc ": "a b c", "": ""})
+    check(text.non_blank("x"), {"\u3000a b\xa0\r\n": "a b", "\t": None, None: None, "\u200ba": "\u200ba"})
+    check(text.collapsed("x"), {" a\u2003\n b\tc ": "a b c", "": ""})
 
 
 def test_tags_become_spaces_and_an_unclosed_one_stays(check):
@@ -40,13 +40,27 @@ def test_word_boundaries_are_ascii(check):
 
 
 def test_only_strict_json_objects_are_parsed(check):
-    broken = ['{"a":1} x', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1', "{'a':1}", '{"a":1,}', '{"a":NaN}', "[1]", "null", ""]
+    broken = [
+        '{"a":1} x',
+        '{"a":1}}',
+        '{"a":1},{"b":2}',
+        '{"a":1',
+        "{'a':1}",
+        '{"a":1,}',
+        '{"a":NaN}',
+        "[1]",
+        "null",
+        "",
+    ]
     is_object = f"{payloads.parsed('x', payloads.fields('a'))} IS NOT NULL"
     check(is_object, {"{}": True, ' {"a":1,"a":2} ': True, None: False} | dict.fromkeys(broken, False))
 
 
 def test_loose_and_plain_readings(check):
-    check(member(payloads.loose_text), {'" a "': "a", '"[x]"': "[x]", "12": "12", "true": "true", "[1]": None, '" "': None})
+    check(
+        member(payloads.loose_text),
+        {'" a "': "a", '"[x]"': "[x]", "12": "12", "true": "true", "[1]": None, '" "': None},
+    )
     check(member(payloads.plain_text), {'" a "': " a ", '""': None, "12": None, "null": None})
     numbers = {"5": 5.0, '" 1e3 "': 1000.0} | dict.fromkeys(['"45,000"', '"1d"', '"NaN"', "1e999", "true", '""'])
     check(member(payloads.loose_number), numbers)
@@ -55,7 +69,10 @@ def test_loose_and_plain_readings(check):
 
 
 def test_times_are_utc_whatever_the_session_says(spark, check):
-    spellings = {"2025-03-30T01:30:07.890Z": "2025-03-30T01:30:07.890Z", "2025-03-30 01:30:07": "2025-03-30T01:30:07.000Z"}
+    spellings = {
+        "2025-03-30T01:30:07.890Z": "2025-03-30T01:30:07.890Z",
+        "2025-03-30 01:30:07": "2025-03-30T01:30:07.000Z",
+    }
     unreadable = ["2025-02-30 01:00:00", "2025-03-04", "2025-03-04T05:06:07Z", "2025-03-04 05:06:07\n", "soon", None]
     with settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
         check(times.iso_text(times.text_time("x")), spellings | dict.fromkeys(unreadable))
@@ -88,18 +105,26 @@ def test_a_bot_word_inside_another_word_does_not_count(check):
 
 
 def test_amounts_in_salary_text(check):
-    amounts = {"£35k-£40.5 K": [35000, 40500], "45,000,000": [450000], "59,000.50": [59001], "18 an hour": [], "5km": []}
+    amounts = {
+        "£35k-£40.5 K": [35000, 40500],
+        "45,000,000": [450000],
+        "59,000.50": [59001],
+        "18 an hour": [],
+        "5km": [],
+    }
     check(salary.amounts_in("x"), amounts)
 
 
 def test_documents_keep_numbers_as_written():
     assert documents.dump(documents.load('{"b": [1.50, 1E2, -0], "a": "é\\n/"}')) == '{"b":[1.50,1E2,-0],"a":"é\\n/"}'
-    assert documents.load('["\\ud83d\\ude00", "\\ud83d", "\\\\ud83d"]') == ["😀", "�", "\\ud83d"]
+    assert documents.load('["\\ud83d\\ude00", "\\ud83d", "\\\\ud83d"]') == ["😀", "\ufffd", "\\ud83d"]
     assert [documents.load(broken) for broken in ("NaN", "{", None)] == [None] * 3
 
 
 def test_html_with_missing_and_stray_end_tags():
-    page = Scope(parse_html("<ul><li class='a b'>one<br>!<li>two</span> <b>&amp;<li><!-- <li> -->three</ul><![x]><p>end"))
+    page = Scope(
+        parse_html("<ul><li class='a b'>one<br>!<li>two</span> <b>&amp;<li><!-- <li> -->three</ul><![x]><p>end")
+    )
     assert [line_of(item) for item in page.all("li")] == ["one!", "two &", "three"]
     assert [line_of(item) for item in page.all("p, ul li.b")] == ["one!", "end"]
     assert line_of(page.first("table")) is None

@@ -49,7 +49,9 @@ def test_one_huge_group_is_cut_into_even_slices(spark):
 
 def test_large_groups_are_recognised(spark, monkeypatch):
     monkeypatch.setattr(grouping, "LARGEST_WHOLE_GROUP", 5)
-    assert [has_large_group(spark.range(size).selectExpr("id % 2 AS key"), ["key"]) for size in (0, 10, 11)] == [0, 0, 1]
+    assert [
+        has_large_group(spark.range(size).selectExpr("id % 2 AS key"), ["key"]) for size in (0, 10, 11)
+    ] == [0, 0, 1]
 
 
 def test_top_rows_are_cut_before_the_shuffle_or_else_sliced(spark):
@@ -59,7 +61,9 @@ def test_top_rows_are_cut_before_the_shuffle_or_else_sliced(spark):
 
 
 def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark):
-    rows = spark.range(0, 60_000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha2(string(id), 256) AS load")
+    rows = spark.range(0, 60_000, numPartitions=12).selectExpr(
+        "if(id % 2 = 0, 0, id) AS key", "sha2(string(id), 256) AS load"
+    )
     small_skew = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

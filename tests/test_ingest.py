@@ -21,7 +21,9 @@ def general(seq: int, url: str, run_id: str = "run", **members) -> dict:
 
 
 def own_feed(name: str, **columns: str) -> Feed:
-    return Feed(name, one_object(fields("link")), {"source": f"'{name}'", **read_as(loose_text, job_url="link"), **columns})
+    return Feed(
+        name, one_object(fields("link")), {"source": f"'{name}'", **read_as(loose_text, job_url="link"), **columns}
+    )
 
 
 def test_each_board_spells_its_salary(spark):
@@ -43,7 +45,12 @@ def test_each_board_spells_its_salary(spark):
 
 
 def test_unreadable_records_and_unusable_items_are_counted(spark):
-    records = [general(1, "a"), general(2, "b", site="elsewhere"), record(3, "general", '{"cut'), record(4, "general", None)]
+    records = [
+        general(1, "a"),
+        general(2, "b", site="elsewhere"),
+        record(3, "general", '{"cut'),
+        record(4, "general", None),
+    ]
     health = listings.feed_health(frame(spark, FEED_RECORDS, records))
     assert values(health, "records unreadable_records items unusable_items") == [(4, 2, 2, 1)]
 
@@ -57,12 +64,19 @@ def test_feeds_can_be_added_and_failing_ones_stop_no_others(spark):
 
 
 def test_an_import_inserts_each_unknown_url_once(store_of):
-    records = [general(1, "a"), general(2, "new", title="First", skills=["Go"]), general(3, "new", "later", title="Second")]
+    records = [
+        general(1, "a"),
+        general(2, "new", title="First", skills=["Go"]),
+        general(3, "new", "later", title="Second"),
+    ]
     store = store_of(jobs=[job("a")], feed_records=records)
     offered = ingest.collect_listings(store.read(FEED_RECORDS)).listings
     first, again = (ingest.import_listings(store, offered) for _ in range(2))
     assert (first.created, first.skipped, again.created, again.skipped) == (1, 2, 0, 3)
-    assert values(store.read(JOBS), "title skills discovered_at") == [("Cook", None, NOON_TEXT), ("First", '["Go"]', NOON_TEXT)]
+    assert values(store.read(JOBS), "title skills discovered_at") == [
+        ("Cook", None, NOON_TEXT),
+        ("First", '["Go"]', NOON_TEXT),
+    ]
 
 
 def test_manual_listings_are_stored_or_kept_with_their_error(store_of):
@@ -109,8 +123,21 @@ def test_term_quota_counts_fresh_and_remote_records(spark):
 
 
 def test_exports_give_back_exactly_the_text(spark, tables):
-    texts = ['a,"b"', '""', "back\\slash\\", '\\"', "one\r\ntwo\rthree\nfour", "#null", "null", "한글 😀", "x" * 50_000, None]
-    data_dir = tables(feed_records=[general(seq, "a", title=text, min_amount=0.1 + seq) for seq, text in enumerate(texts)])
+    texts = [
+        'a,"b"',
+        '""',
+        "back\\slash\\",
+        '\\"',
+        "one\r\ntwo\rthree\nfour",
+        "#null",
+        "null",
+        "한글 😀",
+        "x" * 50_000,
+        None,
+    ]
+    data_dir = tables(
+        feed_records=[general(seq, "a", title=text, min_amount=0.1 + seq) for seq, text in enumerate(texts)]
+    )
     expected = [(kind, seq, text, 0.1 + seq) for kind in ("csv", "json") for seq, text in enumerate(texts)]
     assert values(ingest.feed_export(spark, data_dir), "file_format seq title min_amount") == expected
 
@@ -146,7 +173,9 @@ def test_discovery_fails_only_if_sources_failed_and_nothing_remains(store_of):
     with pytest.raises(discovery.NothingCollected):
         run_discovery(store, DiscoverySettings(Target("uk"), sources=["linkedin"], feeds=feeds))
     assert run_discovery(store.reopened(), DiscoverySettings(Target("uk"), feeds=feeds)).count() == 1
-    runs = store.reopened().read(DISCOVERY_RUNS).selectExpr("status", "left(coalesce(error, source_errors[0]), 5) AS blamed")
+    runs = store.reopened().read(DISCOVERY_RUNS).selectExpr(
+        "status", "left(coalesce(error, source_errors[0]), 5) AS blamed"
+    )
     assert values(runs, "status blamed") == [("completed", "typo:"), ("failed", "typo:")]
 
 

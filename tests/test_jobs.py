@@ -35,8 +35,19 @@ def test_list_views(spark, view, order):
 
 
 def test_search_scores_fall_from_equality_to_missing_letters(spark):
-    titles = ["Backend", "A backend b", "Backender", "A backender", "Xbackend", "Back End", "Backeend", "Back at the end"]
-    found = job_lists.search(frame(spark, JOBS, [job(title, title=title) for title in titles]), [" BACKEND", "c++ [", " "])
+    titles = [
+        "Backend",
+        "A backend b",
+        "Backender",
+        "A backender",
+        "Xbackend",
+        "Back End",
+        "Backeend",
+        "Back at the end",
+    ]
+    found = job_lists.search(
+        frame(spark, JOBS, [job(title, title=title) for title in titles]), [" BACKEND", "c++ [", " "]
+    )
     assert values(found, "rank score") == list(enumerate([1008, 928, 888, 828, 768, 708], 1))
 
 
@@ -70,7 +81,12 @@ def test_a_failing_scorer_falls_back_to_keywords_and_a_rerun_scores_nothing(stor
     jobs.score_unscored_jobs(store, scorer, ScoringRules(missing_salary_penalty=5, skip_below=50))
     assert values(store.read(JOBS), "id suitability_score status suitability_reason") == [
         ("a", 45, "skipped", "Close"),
-        ("b", 55, "discovered", "Keyword match: 2 wanted and 0 unwanted terms. 5 points off because no salary is stated."),
+        (
+            "b",
+            55,
+            "discovered",
+            "Keyword match: 2 wanted and 0 unwanted terms. 5 points off because no salary is stated.",
+        ),
         ("c", 1, "discovered", None),
     ]
     assert jobs.score_unscored_jobs(store).isEmpty()
@@ -90,12 +106,19 @@ def test_patches_merge_in_order_once_and_rejected_ones_are_kept(store_of):
         ("a", "Baker", None, "Go", "ready", "2025-03-04T12:00:01.000Z", "2025-03-04T12:00:02.000Z"),
         ("b", "Cook", None, None, "discovered", None, NOON_TEXT),
     ]
-    assert values(store.read(jobs.PATCH_REQUESTS), "seq verdict") == [(1, "ok"), (2, "ok"), (3, "invalid"), (4, "not_found")]
+    assert values(store.read(jobs.PATCH_REQUESTS), "seq verdict") == [
+        (1, "ok"),
+        (2, "ok"),
+        (3, "invalid"),
+        (4, "not_found"),
+    ]
 
 
 def test_one_failing_id_does_not_stop_a_bulk_action(store_of):
     actions = [("move_to_ready", ["a", "a", "nobody"]), ("skip", ["a", "b"]), ("skip", ["a"]), ("skip", ["c"] * 101)]
-    log = [request(seq, "job_action", None, {"action": action, "jobIds": ids}) for seq, (action, ids) in enumerate(actions)]
+    log = [
+        request(seq, "job_action", None, {"action": action, "jobIds": ids}) for seq, (action, ids) in enumerate(actions)
+    ]
     store = store_of(jobs=[job("a"), job("b", status="applied"), job("c")], app_log=log)
     for _ in range(2):
         jobs.run_bulk_actions(store, store.read(APP_LOG))
@@ -106,7 +129,11 @@ def test_one_failing_id_does_not_stop_a_bulk_action(store_of):
 
 def test_a_purge_cascades_and_spares_applications_and_strays(store_of):
     store = store_of(
-        jobs=[job("weak", suitability_score=9.0), job("sent", suitability_score=9.0, status="applied"), job("unscored")],
+        jobs=[
+            job("weak", suitability_score=9.0),
+            job("sent", suitability_score=9.0, status="applied"),
+            job("unscored"),
+        ],
         stage_events=[event("1", "weak", "applied", 1), event("2", "nobody", "applied", 1)],
         tracer_links=[link("w", "weak"), link("s", "sent")],
         link_hits=[hit("w"), hit("w"), hit("s"), hit("unknown")],

@@ -10,14 +10,20 @@ from tests.support import NOON, NOON_SECONDS, fetch, frame, job, message, part,
 
 
 def test_bodies_prefer_plain_text_and_drop_repeats(spark):
-    html = part("TEXT/HTML", "<style>p{}</style><p>Fish &amp;\n chips&nbsp;&#39;n&apos; é</p><script>if (a<b) x()</script>")
+    html = part(
+        "TEXT/HTML", "<style>p{}</style><p>Fish &amp;\n chips&nbsp;&#39;n&apos; é</p><script>if (a<b) x()</script>"
+    )
     plain, blank = part("text/plain", " Hello\r\nyou "), part("text/plain", " \n")
     cases = [
         (part("multipart/alternative", None, html, plain, part("text/plain", "second")), "Hello\r\nyou", 1),
         (part("multipart/alternative", None, blank, html), "Fish & chips 'n' é", 1),
         (part("multipart/alternative", None, blank, None, part("text/calendar", "9am")), "9am", 1),
         (part("multipart/alternative", None, part("text/html", "<br>"), part("text/calendar", "9am")), "", 0),
-        (part("text/plain", "Top", part("multipart/mixed", None, plain), part("text/x", "HELLO you")), "Top\n\nHello\r\nyou", 2),
+        (
+            part("text/plain", "Top", part("multipart/mixed", None, plain), part("text/x", "HELLO you")),
+            "Top\n\nHello\r\nyou",
+            2,
+        ),
         (part("image/png", "pixels"), "", 0),
         ({"mime_type": "text/plain", "data": "!!!"}, "", 0),
         ({"mime_type": "text/plain", "data": "_w=="}, "", 0),
@@ -62,7 +68,8 @@ def test_age_limit_and_further_senders_are_parameters(spark, tables):
 def test_layout_keeps_structure_and_hides_the_rest():
     html = """<head><title>No</title></head><h1>Next steps</h1><p>Dear you,<br>please <a href="https://x.example">book a
     slot</a> soon.<img alt="dot"></p><ol><li>Bring a very long list<ul><li>pens</li></ul></li><li><p>Relax</p></li></ol>
-    <blockquote>You wrote this</blockquote><table><tr><td>Day<td>Monday<tr><td>Room<td>4</table><pre>a  b</pre><script>x()</script>"""
+    <blockquote>You wrote this</blockquote><table><tr><td>Day<td>Monday<tr><td>Room<td>4</table>
+    <pre>a  b</pre><script>x()</script>"""
     expected = """\
         Next steps
 
@@ -87,8 +94,12 @@ def test_layout_keeps_structure_and_hides_the_rest():
 
 def test_layout_wraps_at_130_columns_and_loses_no_word(spark):
     words = " ".join(f"word{number}" for number in range(500))
-    nested = part("multipart/mixed", None, part("multipart/alternative", None, part("text/html", "<div>" * 2000 + words)))
-    fetches = frame(spark, MAIL_FETCHES, [fetch(1, "a", payload=nested), fetch(2, "b", payload=part("text/plain", "x"))])
+    nested = part(
+        "multipart/mixed", None, part("multipart/alternative", None, part("text/html", "<div>" * 2000 + words))
+    )
+    fetches = frame(
+        spark, MAIL_FETCHES, [fetch(1, "a", payload=nested), fetch(2, "b", payload=part("text/plain", "x"))]
+    )
     [text] = values(html_layouts(fetches), "text")
     assert text.split() == words.split()
     assert 122 < max(map(len, text.splitlines())) <= 130
@@ -108,7 +119,9 @@ def test_a_sync_classifies_once_logs_one_event_and_can_be_repeated(store_of):
     )
     inbox.sync_inbox(store, store.read(MAIL_FETCHES).where("seq <= 2"))
     inbox.sync_inbox(store, store.read(MAIL_FETCHES))
-    assert values(store.read(INBOX_MESSAGES), "external_message_id sync_run_id subject processing_status match_confidence") == [
+    assert values(
+        store.read(INBOX_MESSAGES), "external_message_id sync_run_id subject processing_status match_confidence"
+    ) == [
         ("known", "sync", "Your application", "ignored", None),
         ("new", "sync", "Interview", "auto_linked", 95),
     ]

@@ -5,7 +5,8 @@ from tests.support import frame, job, page, values
 
 GRADUATE_LIST = """<article><h2>Careers fair</h2></article>
 <article wire:key="1"><figure><img alt=" R&amp;D Ltd "></figure><h2><a href="../jobs/1"> Baker\n</a></h2><h3>Food</h3>
-<div>Deadline: 1 May\n<span>Soon</span></div><dl><dt> Salary <dd>£20k \n a year<dt>Location</dt><dt>Starting</dt><dd> </dd></dl></article>
+<div>Deadline: 1 May\n<span>Soon</span></div>
+<dl><dt> Salary <dd>£20k \n a year<dt>Location</dt><dt>Starting</dt><dd> </dd></dl></article>
 <!-- <article wire:key="2"></article> --><article wire:key="3"></article>
 <article wire:key="4"><h2><a href="/jobs/1/#top">Baker</a></h2></article>"""
 
@@ -30,7 +31,9 @@ def test_result_cards_follow_the_first_selector_that_matches(spark):
         page(2, "albamon", "list", "https://a.example/s", None),
         page(3, "albamon", "list", "https://a.example/s", "<div class='item'><a &#" + "9" * 5000 + "; <![bad"),
     ]
-    assert values(pages.result_cards(frame(spark, CRAWL_PAGES, saved)), "pos job_url title employer salary deadline") == [
+    assert values(
+        pages.result_cards(frame(spark, CRAWL_PAGES, saved)), "pos job_url title employer salary deadline"
+    ) == [
         (2, "https://a.example/2", "A & B", "회사", None, None),
         (3, "https://a.example/s?q=1", "C", "Y", None, "~5/1"),
     ]
@@ -38,7 +41,9 @@ def test_result_cards_follow_the_first_selector_that_matches(spark):
 
 def test_graduate_cards_get_the_latest_good_description(spark):
     found = pages.graduate_listings(graduate_pages(spark)).where("pos < 3")
-    assert values(found, "pos job_url title employer disciplines deadline salary location starting job_description") == [
+    assert values(
+        found, "pos job_url title employer disciplines deadline salary location starting job_description"
+    ) == [
         (1, "https://grad.example/jobs/1", "Baker", "R&D Ltd", "Food", "1 May", "£20k a year", None, None, "new"),
         (2, None, "Unknown Title", "Unknown Employer", None, None, None, None, None, None),
     ]
@@ -47,8 +52,12 @@ def test_graduate_cards_get_the_latest_good_description(spark):
 def test_the_frontier_ignores_fragments_and_a_trailing_slash(spark):
     cards = pages.graduate_cards(graduate_pages(spark))
     for stored, is_known in [("https://grad.example/jobs/1/#a", True), ("https://grad.example/JOBS/1", False)]:
-        frontier = pages.frontier(cards, frame(spark, JOBS, [job("a", job_url=stored), job("b", job_url=f"{stored}#b")]))
-        assert values(frontier, "url_key cards first_page_id is_known") == [("https://grad.example/jobs/1", 2, 1, is_known)]
+        frontier = pages.frontier(
+            cards, frame(spark, JOBS, [job("a", job_url=stored), job("b", job_url=f"{stored}#b")])
+        )
+        assert values(frontier, "url_key cards first_page_id is_known") == [
+            ("https://grad.example/jobs/1", 2, 1, is_known)
+        ]
 
 
 def test_only_stub_descriptions_are_refilled(store_of):
@@ -58,12 +67,17 @@ def test_only_stub_descriptions_are_refilled(store_of):
         crawl_pages=[page(1, "indeed", "detail", f"https://board.example/{id}", html) for id in "ab"],
     )
     crawl.refill_job_descriptions(store)
-    assert values(store.read(JOBS), "id job_description") == [("a", "word " * 1600 + "..."), ("b", "x" * 100), ("c", None)]
+    assert values(store.read(JOBS), "id job_description") == [
+        ("a", "word " * 1600 + "..."),
+        ("b", "x" * 100),
+        ("c", None),
+    ]
 
 
 def test_page_content_drops_the_chrome_and_keeps_the_metadata(spark):
-    full = """<head><title> Baker &amp; Co </title><meta name="description" content="Hi"><meta property="og:title" content=" ">
-    </head><body><nav><article>Menu</article></nav><div class="x-posting">a \t b<div class="ad">Buy</div>!\n \n\nc</div><main>No"""
+    full = """<head><title> Baker &amp; Co </title><meta name="description" content="Hi">
+    <meta property="og:title" content=" "></head><body><nav><article>Menu</article></nav>
+    <div class="x-posting">a \t b<div class="ad">Buy</div>!\n \n\nc</div><main>No"""
     plain = "<title>T</title><p role='banner'>Welcome</p><p>Just text</p>"
     saved = [page(number, "indeed", "detail", "u", html) for number, html in enumerate([full, plain, ""])]
     contents = pages.page_contents(frame(spark, CRAWL_PAGES, saved))
@@ -77,8 +91,11 @@ def test_page_content_drops_the_chrome_and_keeps_the_metadata(spark):
 def test_drafts_take_fields_from_labels_and_phrases_and_guess_nothing(spark):
     labelled = """<title>Senior Data Engineer at Acme Ltd.</title><main><p>Location: Leeds, UK</p>
     <p>Salary: £50,000.50 a year. Closing date: 1 May 2025</p>\n<p>Skills: SQL, C++. Permanent, 5+ years.</p></main>"""
-    prose = "<p>Bolt &amp; Sons is hiring a Junior Designer. You are based in Port Town and earn €30k - €35k per year.</p>"
-    saved = [page(number, "indeed", "detail", "u", html) for number, html in enumerate([labelled, prose, "<p>Hello</p>"])]
+    prose = """<p>Bolt &amp; Sons is hiring a Junior Designer.
+    You are based in Port Town and earn €30k - €35k per year.</p>"""
+    saved = [
+        page(number, "indeed", "detail", "u", html) for number, html in enumerate([labelled, prose, "<p>Hello</p>"])
+    ]
     found = drafts.draft_listings(pages.page_contents(frame(spark, CRAWL_PAGES, saved)))
     assert values(found, "page_id title employer location salary deadline") == [
         (0, "Senior Data Engineer", "Acme Ltd.", "Leeds, UK", "£50,000.50 a year", "1 May 2025"),

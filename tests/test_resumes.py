@@ -18,7 +18,10 @@ def test_links_are_found_at_any_depth_with_a_label():
         "basics": {"url": {"href": f" {site} ", "label": " "}, "website": {"url": "mailto:me@site.example"}},
         "sections": {
             "awards": {"items": [{"website": {"url": site}}, {"url": {"href": site}}]},
-            "custom": {"x": [[{"url": {"href": site, "label": "L" * 201, "url": {"href": site}}}]], "url": {"href": "https://"}},
+            "custom": {
+                "x": [[{"url": {"href": site, "label": "L" * 201, "url": {"href": site}}}]],
+                "url": {"href": "https://"},
+            },
         },
     }
     assert sorted(short_links.links_in(json.dumps(document))) == [
@@ -30,7 +33,11 @@ def test_links_are_found_at_any_depth_with_a_label():
 
 
 def test_prefixes_are_plain_letters():
-    assert [short_links.token_prefix(name) for name in ("Café ﬁx 24", "회사", "x" * 40)] == ["cafefix", "company", "x" * 30]
+    assert [short_links.token_prefix(name) for name in ("Café ﬁx 24", "회사", "x" * 40)] == [
+        "cafefix",
+        "company",
+        "x" * 30,
+    ]
 
 
 def test_links_are_shortened_once_and_resumes_rewritten(store_of):
@@ -48,7 +55,10 @@ def test_links_are_shortened_once_and_resumes_rewritten(store_of):
         assert values(tokens, "token is_new") == [("acme-aa", False), ("acme-ab", is_first_run)]
 
     issued = ("acme-ab", True, hashlib.sha256(new.encode()).hexdigest())
-    assert values(store.read(TRACER_LINKS), "token is_active destination_url_hash") == [("acme-aa", False, None), issued]
+    assert values(store.read(TRACER_LINKS), "token is_active destination_url_hash") == [
+        ("acme-aa", False, None),
+        issued,
+    ]
     rewritten = dict(values(store.read(resumes.TRACKED_RESUMES), "resume_id document"))
     short = "https://links.example/cv/acme-a"
     basics = {"url": {"href": f"{short}a", "label": "Mine"}, "website": {"url": f"{short}b", "label": f"{short}b"}}
@@ -63,7 +73,11 @@ def test_codes_grow_only_when_all_short_ones_are_taken(store_of):
         resumes=[resume(1, "a", [{"url": {"href": "https://site.example"}}] * 3)],
         tracer_links=[link(f"acme-{code}", "other") for code in taken],
     )
-    assert values(resumes.shorten_resume_links(store, "http://l.example"), "token") == ["acme-aaa", "acme-aac", "acme-qz"]
+    assert values(resumes.shorten_resume_links(store, "http://l.example"), "token") == [
+        "acme-aaa",
+        "acme-aac",
+        "acme-qz",
+    ]
 
 
 def test_language_needs_a_clear_lead_and_can_be_overridden(spark):
@@ -82,21 +96,39 @@ def test_language_needs_a_clear_lead_and_can_be_overridden(spark):
 
 
 def test_tailoring_highlights_only_what_the_resume_shows(store_of):
-    projects = [{"id": name, "description": name, "visible": False} for name in ("Knitting", "PHP", "JavaScript", "Python")]
+    projects = [
+        {"id": name, "description": name, "visible": False} for name in ("Knitting", "PHP", "JavaScript", "Python")
+    ]
     base = {"basics": {"label": "Old", "summary": "<p>Curious.</p>"}, "sections": {"projects": {"items": projects}}}
     wanted = {"title": " Data  Engineer", "skills": "python, Rust", "job_description": "Python, Rust and Java."}
     store = store_of(
-        jobs=[job("a", suitability_score=70.0, **wanted), job("weak", suitability_score=49.0), job("b", suitability_score=50.0)],
-        resumes=[resume(5, "b", {"basics": {"summary": "Erfahrung mit Äpfeln"}}), resume(7, "sent", base), resume(8, "a", "{")],
+        jobs=[
+            job("a", suitability_score=70.0, **wanted),
+            job("weak", suitability_score=49.0),
+            job("b", suitability_score=50.0),
+        ],
+        resumes=[
+            resume(5, "b", {"basics": {"summary": "Erfahrung mit Äpfeln"}}),
+            resume(7, "sent", base),
+            resume(8, "a", "{"),
+        ],
     )
     resumes.tailor_shortlist(store, tailored_at=NOON)
     assert resumes.tailor_shortlist(store).isEmpty()
     assert values(store.read(JOBS), "id status processed_at tailored_summary") == [
-        ("a", "ready", NOON_TEXT, "Applying for the Data Engineer role at Acme. I bring hands-on experience with python. Curious."),
+        (
+            "a",
+            "ready",
+            NOON_TEXT,
+            "Applying for the Data Engineer role at Acme. I bring hands-on experience with python. Curious.",
+        ),
         ("b", "ready", NOON_TEXT, "Bewerbung als Cook bei Acme. Erfahrung mit Äpfeln"),
         ("weak", "discovered", None, None),
     ]
     rendered = json.loads(dict(values(store.read(RESUMES), "resume_id document"))[9])
     assert rendered["basics"]["label"] == "Data Engineer"
-    assert [group["keywords"] for group in rendered["sections"]["skills"]["items"]] == [["python"], ["JavaScript", "PHP"]]
+    assert [group["keywords"] for group in rendered["sections"]["skills"]["items"]] == [
+        ["python"],
+        ["JavaScript", "PHP"],
+    ]
     assert [item["visible"] for item in rendered["sections"]["projects"]["items"]] == [True, False, True, True]

@@ -46,8 +46,15 @@ def test_similarity_joins_find_exactly_what_comparing_all_pairs_finds(spark, sco
 
 
 def test_register_files_with_odd_quoting(spark, tmp_path):
-    lines = ['"A, ""B"" Ltd", Leeds ,,x,y,extra', 'mid"dle, quo"te,,,,', "", "too,short", 'a,b,c,d,"open, to the end', '"a,b,c,d,e']
-    (tmp_path / "uk.csv").write_bytes("\r\n".join(["﻿Name,Town,County,Rating,Route", *lines]).encode())
+    lines = [
+        '"A, ""B"" Ltd", Leeds ,,x,y,extra',
+        'mid"dle, quo"te,,,,',
+        "",
+        "too,short",
+        'a,b,c,d,"open, to the end',
+        '"a,b,c,d,e',
+    ]
+    (tmp_path / "uk.csv").write_bytes("\r\n".join(["\ufeffName,Town,County,Rating,Route", *lines]).encode())
     entries = register_entries(read_download(spark, str(tmp_path / "uk.csv"), "uk", "united kingdom"))
     assert values(entries, "line_no organisation_name town_city route") == [
         (2, 'A, "B" Ltd', "Leeds", "y"),
@@ -66,7 +73,9 @@ def test_a_refresh_keeps_two_files_and_rejects_an_empty_list(spark, store_of):
     outcomes = [refresh(0, "First,,,,"), refresh(1, "Second,,,,"), refresh(2, '"Th""ird",a,b,c,'), refresh(3, "short")]
     assert [outcome.rejected for outcome in outcomes] == [[], [], [], ["UK / main"]]
     assert [[path[-10:] for path in outcome.expired_files] for outcome in outcomes] == [[], [], ["2025-03-04"], []]
-    assert values(sponsors.current_registers(store), "provider_id organisation_name route") == [("UK / main", 'Th"ird', "")]
+    assert values(sponsors.current_registers(store), "provider_id organisation_name route") == [
+        ("UK / main", 'Th"ird', "")
+    ]
 
     on_record = store.read(sponsors.REGISTERS).first()
     assert (on_record.current_file[-10:], on_record.previous_file[-10:]) == ("2025-03-06", "2025-03-05")
@@ -80,7 +89,9 @@ def test_jobs_get_two_names_only_for_two_perfect_matches(spark, store_of):
     dutch = register("nl", ["THE ACME GROUP,,,,"], first_line_id=10, country_key="netherlands")
     store = store_of(
         jobs=[job("a"), job("b", employer="Boltz Ltd"), job("c", employer=" "), job("d", employer="The Company")],
-        sponsor_lines=register("uk", ["Acme Ltd,,,,", "Acme Ltd,,,,", "Bolts,,,,", "Acmes,,,,", "UK Holdings,,,,"]) + dutch,
+        sponsor_lines=register(
+            "uk", ["Acme Ltd,,,,", "Acme Ltd,,,,", "Bolts,,,,", "Acmes,,,,", "UK Holdings,,,,"]
+        ) + dutch,
     )
     sponsors.match_sponsors(store)
     assert values(store.read(JOBS), "id sponsor_match_score sponsor_names") == [

@@ -76,11 +76,22 @@ def test_dashboard_days_follow_the_time_zone(spark, tables):
         stage_events=[event("1", "late", "offer", 1), event("2", "undated", "applied", 1, {"reasonCode": "rejected"})],
     )
     in_seoul = Dashboard.over(spark, data_dir, date(2025, 3, 4), "Asia/Seoul")
-    assert [row[1:] for row in values(in_seoul.daily(4), "day applications conversion_rate")] == [(1, 0), (0, 0), (0, 0), (1, 50)]
+    assert [row[1:] for row in values(in_seoul.daily(4), "day applications conversion_rate")] == [
+        (1, 0),
+        (0, 0),
+        (0, 0),
+        (1, 50),
+    ]
     assert values(in_seoul.overview([1, 4, 5]), "window_days applications in_window trend") == [
         (1, 3, 1, "up"),
         (4, 3, 2, "neutral"),
         (5, 3, 2, "down"),
     ]
-    assert dict(in_seoul.funnel().collect()) == {"applied": 3, "screening": 0, "interview": 0, "offer": 1, "rejected": 1}
+    assert dict(in_seoul.funnel().collect()) == {
+        "applied": 3,
+        "screening": 0,
+        "interview": 0,
+        "offer": 1,
+        "rejected": 1,
+    }
     assert values(Dashboard.over(spark, data_dir, date(2025, 3, 4)).daily(1), "applications") == [0]

@@ -28,7 +28,9 @@ def test_a_failed_write_publishes_nothing(spark, store_of):
     store = store_of(jobs=[job("a")])
     store.set_mark("done", True)
     with pytest.raises(PySparkException, match="disk on fire"):
-        store.commit(replace={JOBS: JOBS.empty(spark), NOTES: spark.range(1).selectExpr("raise_error('disk on fire') AS id")})
+        store.commit(
+            replace={JOBS: JOBS.empty(spark), NOTES: spark.range(1).selectExpr("raise_error('disk on fire') AS id")}
+        )
     assert values(store.reopened().read(JOBS), "id") == ["a"]
     assert store.reopened().mark("done") is None
 

@@ -69,7 +69,11 @@ def test_a_runs_repeats_are_recognised_across_batches(store_of, stream):
 
 def test_a_redelivered_stage_request_counts_once(store_of, stream):
     closing = request(1, "stage_log", "a", {"toStage": "closed", "occurredAt": 50})
-    later = [request(2, "stage_log", "a", {"toStage": "applied", "occurredAt": 5}), request(3, "stage_log", "a", "{"), closing]
+    later = [
+        request(2, "stage_log", "a", {"toStage": "applied", "occurredAt": 5}),
+        request(3, "stage_log", "a", "{"),
+        closing,
+    ]
     store = stream(store_of(jobs=[job("a")]), APP_LOG, jobs.stage_writer, [closing], later)
     assert values(tracked_applications(store), "requests last_seq status closed_at") == [(2, 2, "applied", 50)]
     assert values(store.read(STAGE_EVENTS), "occurred_at") == [5, 50]
@@ -85,7 +89,9 @@ def test_a_change_is_signalled_only_for_lists_that_changed(store_of, stream):
 
 def test_decided_mail_stays_decided_and_auto_links_are_signalled_once(store_of, stream):
     sure, unsure = ("a", 99.0, "offer"), ("a", 60.0, "onsite")
-    store = store_of(jobs=[job("a", status="applied")], inbox_messages=[message("manual", processing_status="manual_linked")])
+    store = store_of(
+        jobs=[job("a", status="applied")], inbox_messages=[message("manual", processing_status="manual_linked")]
+    )
     first = [fetch(1, "early", sure), fetch(2, "late", unsure)]
     later = [fetch(3, "early", unsure), fetch(4, "late", sure), fetch(5, "late", sure), fetch(6, "manual", sure)]
     store = stream(store, MAIL_FETCHES, inbox.inbox_writer, first, later)
@@ -113,4 +119,6 @@ def test_progress_takes_each_counter_from_its_latest_report(store_of, stream):
     first = [report(5, "indeed", termsTotal=9, jobCardsFound=4), report(2, "adzuna", termsTotal=1)]
     later = [report(1, "indeed", termsTotal=70, termsProcessed=2), report(6, "indeed", termsTotal="8", jobCardsFound=3)]
     store = stream(store_of(), APP_LOG, logs.progress_writer, first, later)
-    assert values(store.read(logs.RUN_PROGRESS), "sources terms_total terms_processed job_cards_found") == [(2, 10, 2, 3)]
+    assert values(
+        store.read(logs.RUN_PROGRESS), "sources terms_total terms_processed job_cards_found"
+    ) == [(2, 10, 2, 3)]
