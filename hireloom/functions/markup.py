@@ -31,7 +31,7 @@ _ENDED_BY = {
 _ENDERS = frozenset().union(*_ENDED_BY.values())
 
 # Markup between texts: a script or style with its content, a tag, or a comment or declaration. Cutting a
-# page with one pattern is about four times as fast as the standard library's HTML parser.
+# page with one pattern is about three times as fast as the standard library's HTML parser.
 _MARKUP = re.compile(
     r"""<(?: (script|style)(?=[\s/>]) [^>]*+ >? (.*?) (?:</\1\s*>|\Z)
            | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++ | =\s*"[^"]*+" | =\s*'[^']*+' | =)*+) >?

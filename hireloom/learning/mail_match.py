@@ -17,7 +17,7 @@ from hireloom.functions.sql import array_of, derive, derive_once, literal, named
 from hireloom.functions.text import trimmed
 from hireloom.functions.times import text_time
 from hireloom.learning.training import HELD_OUT, Learned, evaluated, reloaded, words
-from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order
+from hireloom.operators.grouping import as_lookup, attach, first_per_group, has_large_group, in_order
 from hireloom.operators.sponsors import company_key
 from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import INBOX_MESSAGES, JOBS
@@ -78,7 +78,7 @@ def _probes(inbox: DataFrame, postings: DataFrame) -> DataFrame:
         derive_once(inbox, text=text)
         .selectExpr("id", "received_at", "text", "posexplode(text) AS (place, word)")
         .selectExpr("id AS message_id", "received_at", f"explode(array({runs})) AS phrase")
-        .join(known, "phrase")
+        .join(as_lookup(known, "octet_length(phrase) + 40"), "phrase")
         .groupBy("message_id", "received_at")
         .agg(
             *named(

@@ -73,7 +73,15 @@ def forks(messages: DataFrame, path: DataFrame) -> DataFrame:
     )
 
 
+def transcript(messages: DataFrame, page_size: int) -> DataFrame:
+    """Every message of every branch with its ``position`` in the thread and its ``page``, both from 1."""
+    turns = project(messages, "id thread_id role status created_at")
+    placed = numbered(turns, ["thread_id"], _ORDER, "position", has_large_group(turns, ["thread_id"]))
+    return derive(placed, page=f"(position - 1) DIV {int(page_size)} + 1").withColumnRenamed("id", "message_id")
+
+
 def ancestors(messages: DataFrame) -> DataFrame:
+    """Each message's way down from its topmost ancestor; parents count in any thread."""
     return project(
         with_ancestry(project(messages, "id thread_id created_at parent_message_id"), "parent_message_id", _NEAR),
         message_id="id",

@@ -1,15 +1,17 @@
 """Listing drafts inferred from the text of job pages.
 
-Nothing is guessed: a field is filled only from a label, a typical phrase or the page's metadata, and
-stays null otherwise.
+Nothing is guessed: a field is filled only from a label, a typical phrase, the page's metadata or the
+card that links to the page, and stays null otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.sql import derive_once, first_label, let, project
+from hireloom.functions.sql import derive, derive_once, first_label, let, project
 from hireloom.functions.text import contains_any, extracted, matches, non_blank, non_empty, whole_words
+from hireloom.functions.urls import url_key
+from hireloom.operators.grouping import attach, first_per_group
 
 _AMOUNT = r"\d[\d,.]*(?<=\d)[kK]?"
 _CURRENCY = r"(?:[£€$]|(?:GBP|EUR|USD) )"
@@ -19,7 +21,9 @@ _SALARY = rf"({_CURRENCY}{_AMOUNT}(?: ?(?:-|–|to) ?{_CURRENCY}?{_AMOUNT})?\+?{
 _HIRING_SENTENCE = r"(?m)^ ?(\S[^\n]{0,120}?) (?:seeks|is hiring|is looking for) an? ([^.\n]+)"
 # "Data Engineer at Acme" names the role, then the employer.
 _ROLE_AT_EMPLOYER = r"^(.+?) (?:at|@|\|) (.+)"
+_CARD_FIELDS = ("location", "salary", "deadline", "starting", "degree_required")
 
+# Words that give away contract, seniority and field of work; the first class that fits wins.
 JOB_TYPES = {
     "internship": ("internship", "intern", "placement"),
     "part-time": ("part-time", "part time"),
@@ -99,3 +103,12 @@ def draft_listings(contents: DataFrame) -> DataFrame:
         job_function=_class_of("title", JOB_FUNCTIONS),
         job_description=non_empty("content"),
     )
+
+
+def completed_from_cards(drafts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Fill what a job page leaves out from the latest result-page card that links to it."""
+    linked = derive(cards.where("job_url IS NOT NULL"), url_key=url_key("job_url"))
+    latest = first_per_group(linked, ["url_key"], ["page_id DESC", "pos"])
+    facts = project(latest, "url_key", card=f"struct({', '.join(_CARD_FIELDS)})")
+    paired = attach(derive(drafts, url_key=url_key("job_url")), facts, ["url_key"])
+    return derive(paired, **{name: f"coalesce({name}, card.{name})" for name in _CARD_FIELDS}).drop("url_key", "card")

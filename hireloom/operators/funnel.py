@@ -110,7 +110,10 @@ def overview(applied: DataFrame, end_day: date, windows: Sequence[int], time_zon
 
 
 def response_by_board(applied: DataFrame, min_applications: int = 5) -> DataFrame:
-    """Response rate per board. Boards with few applications are not ranked but count in ``overall_rate``."""
+    """Response rate per board. Boards with few applications are not ranked but count in ``overall_rate``.
+
+    The windows see one row per board.
+    """
     boards = applied.groupBy("source").agg(*named(applied="count(*)", responded="count_if(responded)"))
     rated = derive(boards, response_rate=rate("responded", "applied"), is_shown=f"applied >= {int(min_applications)}")
     return derive(

@@ -18,6 +18,7 @@ from hireloom.session import materialize
 
 # One task sorts a group of this many rows in about a second.
 LARGEST_WHOLE_GROUP = 200_000
+LARGEST_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _IN_SLICE = "PARTITION BY _group, _slice ORDER BY _place"
@@ -52,6 +53,15 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def as_lookup(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Mark the side that exploded rows are looked up in: broadcast if it is measured small, else shuffled.
+
+    The planner sizes exploded rows like their input and might otherwise broadcast them instead.
+    """
+    size = rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return F.broadcast(rows) if size <= LARGEST_BROADCAST_BYTES else rows.hint("merge")
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any group is too large for one task. Only partial counts are shuffled."""
     return (rows.groupBy(*keys).count().selectExpr("max(count)").first()[0] or 0) > LARGEST_WHOLE_GROUP

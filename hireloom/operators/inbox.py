@@ -6,6 +6,8 @@ an aggregate per message, however often one message recurs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hireloom.functions.numbers import without_nan
@@ -272,16 +274,18 @@ def decision_counters(decided: DataFrame) -> DataFrame:
     return decided.where("sync_run_id IS NOT NULL").groupBy(*RUN_KEY).agg(*counts)
 
 
-def pending_queue(inbox: DataFrame, jobs: DataFrame, size: int) -> DataFrame:
-    """Each account's newest messages awaiting review, labelled with their sender and suggested job."""
-    newest = top_per_group(inbox.where("processing_status = 'pending_user'"), ACCOUNT, ["received_at DESC", "id"], size)
+def newest_messages(messages: DataFrame, jobs: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The newest messages of each account or sync run, labelled with their sender and suggested job."""
+    newest = top_per_group(messages, keys, ["received_at DESC", "id"], size)
     suggested = project(jobs, "employer title", matched_job_id="id", job_id="id")
     name_part = f"substring_index({trimmed('from_address')}, '<', 1)"
     senders = ", ".join(map(non_blank, ["sender_name", name_part, "from_address"]))
     job_label = non_empty(f"concat_ws(' - ', {non_blank('employer')}, {non_blank('title')})")
     return project(
         derive(attach(newest, suggested, ["matched_job_id"]), message_id="id"),
-        "message_id provider account_key rank received_at subject",
+        "message_id",
+        *keys,
+        "rank received_at subject",
         sender_label=f"coalesce({senders}, 'Unknown sender')",
         job_id="job_id",
         job_label=f"coalesce({job_label}, job_id)",

@@ -103,6 +103,8 @@ class ListView:
 
     tab: str = "all"
     statuses: Sequence[str] = ()
+    ids: Sequence[str] = ()
+    urls: Sequence[str] = ()
     source: str | None = None
     sponsor_category: str | None = None
     salary: tuple[str, float | None, float | None] = ("between", None, None)
@@ -115,6 +117,8 @@ def listed(jobs: DataFrame, view: ListView) -> DataFrame:
     """The jobs of a view with their ``rank``. Missing values come last in both directions; ties go by id."""
     filters = {
         one_of("status", view.statuses): view.statuses,
+        one_of("id", view.ids): view.ids,
+        one_of("job_url", view.urls): view.urls,
         f"source = {literal(view.source)}": view.source,
         f"{CATEGORY} = {literal(view.sponsor_category)}": view.sponsor_category,
         mentions(view.text): view.text,

@@ -173,8 +173,10 @@ def classified_by(fetches: DataFrame, ask: Callable[[str], dict]) -> DataFrame:
     return asked.drop("body", "chunks", "classifier_input")
 
 
+# The confidence from which mail is linked without asking, and from which its job is suggested.
 AUTO_LINK_FROM = 95
 SUGGEST_FROM = 50
+# The type of a message that announces each stage target.
 MESSAGE_TYPES = {
     **dict.fromkeys(("applied", "recruiter_screen"), "update"),
     **dict.fromkeys(("assessment", *INTERVIEW_STAGES), "interview"),

@@ -19,6 +19,7 @@ from hireloom.operators.grouping import first_per_group
 # Takes jobs and returns them with ``model_score`` and ``model_reason``, null where it has no answer.
 Scorer = Callable[[DataFrame], DataFrame]
 
+# Words in a listing that speak for and against it.
 GOOD_KEYWORDS = "typescript react node python web frontend backend fullstack software engineer developer".split()
 BAD_KEYWORDS = ["senior", "5+ years", "10+ years", "principal", "staff", "manager"]
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.numbers import rounded_percent
 from hireloom.functions.sql import derive, derive_once, named, project
-from hireloom.operators.grouping import attach
+from hireloom.operators.grouping import as_lookup, attach
 from hireloom.session import for_heavy_work
 
 # From this score on, a name's segments are long enough to be selective join keys.
@@ -84,7 +84,8 @@ def _by_shared_segment(names: DataFrame, others: DataFrame, min_score: int) -> D
         "name name_length name_few name_many other_length part",
         piece="substr(name, moved + 1, width)",
     )
-    pairs = probes.join(index, ["other_length", "part", "piece"]).where(_shares_enough_letters(min_score))
+    lookup = as_lookup(index, "octet_length(other) + 80")
+    pairs = probes.join(lookup, ["other_length", "part", "piece"]).where(_shares_enough_letters(min_score))
     return project(pairs, "name other").distinct()
 
 

@@ -79,7 +79,7 @@ def with_sponsor_match(jobs: DataFrame, sponsors: DataFrame, min_score: int = 50
             sponsor_names="sort_array(collect_list(struct(rank, organisation_name))).organisation_name",
         )
     )
-    matched = attach(jobs.drop("sponsor_match_score", "sponsor_names"), summaries, ["employer"])
+    matched = attach(jobs.drop("sponsor_match_score", "sponsor_names"), materialize(summaries), ["employer"])
     return matched.fillna(0, ["sponsor_match_score"])
 
 

@@ -32,6 +32,11 @@ def chat_active_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(derive(path, message_id="id"), "message_id thread_id step role in_context")
 
 
+def chat_transcript(spark: SparkSession, data_dir: str, page_size: int = 200) -> DataFrame:
+    """All messages of each conversation in time order, cut into pages."""
+    return ops.transcript(CHAT_MESSAGES.read(spark, data_dir), page_size)
+
+
 def chat_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its full chain of ancestors, root first."""
     return ops.ancestors(CHAT_MESSAGES.read(spark, data_dir))

@@ -189,7 +189,14 @@ def _of_logged_event(value: str) -> str:
 
 def inbox_pending_queue(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """Each account's newest mail awaiting review, with sender and suggested application."""
-    return ops.pending_queue(INBOX_MESSAGES.read(spark, data_dir), JOBS.read(spark, data_dir), size)
+    pending = INBOX_MESSAGES.read(spark, data_dir).where("processing_status = 'pending_user'")
+    return ops.newest_messages(pending, JOBS.read(spark, data_dir), ops.ACCOUNT, size)
+
+
+def inbox_run_messages(spark: SparkSession, data_dir: str, size: int = 300) -> DataFrame:
+    """The newest mail that each sync run brought in, with sender and linked application."""
+    synced = INBOX_MESSAGES.read(spark, data_dir).where("sync_run_id IS NOT NULL")
+    return ops.newest_messages(synced, JOBS.read(spark, data_dir), ops.RUN_KEY, size)
 
 
 def inbox_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import derive, literal, named, project
+from hireloom.functions.text import matches
 from hireloom.functions.times import utc_day
 from hireloom.operators import job_lists
 from hireloom.operators import sponsors as ops
@@ -24,6 +25,8 @@ REGISTERS = Table(
     key=("provider_id",),
 )
 _REGISTER_FILE = Table("sponsor_register_files", ", ".join(f"{field} STRING" for field in REGISTER_FIELDS))
+# Provider ids that can stand in a file name as they are.
+_PLAIN_NAME = r"^[a-z0-9-]{1,30}\z"
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ def refresh_registers(store: Store, lines: DataFrame) -> Refresh:
         )
     )
     known = project(store.read(REGISTERS), "provider_id", previous_file="current_file", expired="previous_file")
-    safe_name = "if(provider_id RLIKE '^[a-z0-9-]+\\\\z', provider_id, 'hex_' || hex(provider_id))"
+    safe_name = f"if({matches('provider_id', _PLAIN_NAME)}, provider_id, md5(provider_id))"
     dated = derive(downloads, register=f"{safe_name} || '_' || {utc_day('unix_seconds(updated_at)')}")
     providers = materialize(dated.join(known, "provider_id", "left"))
 
@@ -135,6 +138,6 @@ def sponsored_shortlist(spark: SparkSession, data_dir: str, min_salary: float =
     well_paid = project(job_lists.paying(open_jobs, "at_least", min_salary), "id employer salary_max suitability_score")
     sponsors = licensed_sponsors(SPONSOR_LINES.read(spark, data_dir))
     sponsored = ops.with_sponsor_match(well_paid, sponsors, ops.POTENTIAL_FROM).where("sponsor_match_score > 0")
-    listed = materialize(derive(sponsored, job_id="id", category=ops.CATEGORY))
+    listed = derive(sponsored, job_id="id", category=ops.CATEGORY)
     ranked = numbered(listed, ["category"], [f"{job_lists.SCORE} DESC", "id"])
     return project(ranked, "job_id employer category sponsor_match_score salary_max suitability_score rank")

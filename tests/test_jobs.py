@@ -20,6 +20,7 @@ LISTED = [
     ("view", "order"),
     [
         (ListView(), "cabd"),
+        (ListView(ids=["a", "d", "closed"], urls=["https://board.example/d"]), "d"),
         (ListView(sort="title", descending=False), "cadb"),
         (ListView(sort="score", descending=False), "bdac"),
         (ListView(sort="salary", descending=False), "cbad"),

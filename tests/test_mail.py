@@ -1,4 +1,7 @@
+import base64
+import re
 import textwrap
+from html import unescape
 
 from hireloom.operators import mail
 from hireloom.operators.mail_layout import html_layouts, lay_out
@@ -169,3 +172,40 @@ def test_bulk_approval_lets_the_newest_mail_have_the_last_word(store_of):
     assert values(store.read(STAGE_EVENTS), "from_stage to_stage") == [(None, "applied"), ("applied", "closed")]
     assert values(store.read(INBOX_MESSAGES).where("processing_status = 'manual_linked'"), "id") == ["1", "2"]
     assert values(store.read(inbox.BULK_APPROVALS), "requested succeeded failed skipped") == [(4, 2, 1, 1)]
+
+
+def plain_walk(node: dict | None) -> list[str]:
+    """The texts of a MIME tree, read one node at a time."""
+
+    def kind(part: dict) -> str:
+        return (part["mime_type"] or "").lower()
+
+    def text(part: dict) -> str:
+        data = (part["data"] or "").rstrip("=") if kind(part).startswith("text/") else ""
+        try:
+            content = base64.b64decode(data + "=" * (-len(data) % 4), "-_", validate=True).decode()
+        except ValueError:
+            return ""
+        if kind(part) == "text/html":
+            content = re.sub(r"<[^>]*>", " ", re.sub(r"(?is)<(script|style)\b.*?</\1>", "", content))
+            content = " ".join(unescape(content).split())
+        return content.strip()
+
+    if node is None:
+        return []
+    children = [child for child in node.get("children") or [] if child]
+    if kind(node) == "multipart/alternative":
+        plain, html = (
+            [text(child) for child in children if kind(child) == f"text/{form}"] for form in ("plain", "html")
+        )
+        if any(plain[:1]) or html:
+            return plain[:1] if any(plain[:1]) else html[:1]
+    return [text(node), *(found for child in children for found in plain_walk(child))]
+
+
+def test_bodies_of_the_sample_mail_match_a_plain_walk(spark, test_data):
+    for row in mail.with_body(MAIL_FETCHES.read(spark, str(test_data / "sf0.01"))).toArrow().to_pylist():
+        chunks = {}
+        for text in filter(None, plain_walk(row["payload"])):
+            chunks.setdefault(" ".join(text.lower().split()), text)
+        assert (row["body"], row["chunks"]) == ("\n\n".join(chunks.values()), len(chunks))

@@ -1,3 +1,8 @@
+from html.parser import HTMLParser
+
+import pyarrow.parquet as pq
+
+from hireloom.functions.markup import parse_html, text_of
 from hireloom.operators import drafts, pages
 from hireloom.plans import crawl
 from hireloom.sources.tables import CRAWL_PAGES, JOBS
@@ -118,3 +123,20 @@ def test_drafts_agree_with_the_stored_jobs_of_the_same_pages(spark, test_data):
 
     agreeing = [row for row in pairs if words(row.title, row.employer) == words(row.known_title, row.known_employer)]
     assert len(agreeing) > 0.9 * len(pairs) > 50
+
+
+def test_a_draft_takes_what_its_page_leaves_out_from_the_card(spark):
+    saved = graduate_pages(spark)
+    found = drafts.completed_from_cards(drafts.draft_listings(pages.page_contents(saved)), pages.graduate_cards(saved))
+    assert values(found, "page_id salary deadline") == [(2, "£20k a year", "1 May"), (3, "£20k a year", "1 May")]
+
+
+def test_sample_pages_are_cut_as_the_standard_parser_cuts_them(test_data):
+    for html in filter(None, pq.read_table(CRAWL_PAGES.path(test_data / "sf0.01"))["html"].to_pylist()):
+        standard, tags, texts = HTMLParser(), [], []
+        standard.handle_starttag = lambda tag, attributes, found=tags: found.append((tag, dict(attributes)))
+        standard.handle_data = texts.append
+        standard.feed(html)
+        standard.close()
+        root, *elements = parse_html(html).iter()
+        assert ([(element.tag, element.attrib) for element in elements], text_of(root)) == (tags, "".join(texts))

@@ -1,6 +1,10 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from hireloom.session import materialize, shared_folder, short_lived_steps
 from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import JOBS, Table
 from tests.support import frame, job, values
@@ -56,3 +60,12 @@ def test_a_missing_input_table_is_an_error_but_a_new_store_is_empty(spark, tmp_p
     with pytest.raises(AnalysisException):
         Store(spark, str(tmp_path / "store"), str(tmp_path)).read(JOBS)
     assert Store(spark, str(tmp_path / "store")).read(JOBS).isEmpty()
+
+
+def test_short_lived_steps_remove_only_their_own_folders(spark):
+    kept = materialize(spark.range(1))
+    with short_lived_steps(spark):
+        folder = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parent
+        assert folder.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert not folder.exists()
+    assert kept.count() == 1
