@@ -64,7 +64,8 @@ def as_lookup(rows: DataFrame, row_bytes: str) -> DataFrame:
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any group is too large for one task. Only partial counts are shuffled."""
-    return (rows.groupBy(*keys).count().selectExpr("max(count)").first()[0] or 0) > LARGEST_WHOLE_GROUP
+    largest = rows.groupBy(*keys).count().orderBy("count", ascending=False).first()
+    return largest is not None and largest["count"] > LARGEST_WHOLE_GROUP
 
 
 def in_order(
@@ -152,7 +153,7 @@ class SlicedGroups:
         """Add ``combined`` of a row's value ``in_slice`` and of ``_carried``, its group's total over earlier slices."""
         summary = named(opening="min(_group)", closing="max(_group)", amount=of_last_group)
         both_ends = "stack(2, true, opening, NULL, false, closing, amount) AS (opens, _group, passed)"
-        ends = self.sliced.groupBy("_slice").agg(*summary).selectExpr("_slice", both_ends)
+        ends = self.sliced.groupBy("_slice").agg(*summary).coalesce(1).selectExpr("_slice", both_ends)
         earlier = f"{accumulate}(passed) OVER (PARTITION BY _group ORDER BY _slice RANGE {_BEFORE})"
         # One row per shuffle partition, which is what makes the broadcast safe.
         carries = project(ends, "opens _group _slice", _carried=earlier).where("opens").drop("opens")

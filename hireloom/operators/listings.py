@@ -45,43 +45,42 @@ BOARD_COUNTRIES = {
 
 REPEAT_KEY = ["run_id", "feed", "repeat_key"]
 
+_IS_USABLE = "source IS NOT NULL AND job_url IS NOT NULL"
+_RECORD_COUNTS = {"records": "count_if(coalesce(pos, 1) = 1)", "unreadable_records": "count_if(is_unreadable)"}
+
 
 def parse_feeds(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
-    """One row per record of the given feeds, with its ``listings``: an array, or null if unreadable.
+    """One row per item in the given feeds' records, in the listing schema; ``(seq, pos)`` is its arrival order.
 
-    All feeds share one scan; each record is parsed by its own feed's expression only.
+    A record without items keeps one row with a null ``pos``, marked if it ``is_unreadable``. All feeds
+    share one scan, and each record is parsed by its own feed's expression only.
     """
     branches = " ".join(
         f"WHEN {literal(feed.name)} THEN transform({feed.items}, item -> {_listing(feed)})" for feed in feeds
     )
     wanted = records.where(one_of("feed", [feed.name for feed in feeds]))
-    return derive_once(wanted, listings=f"CASE feed {branches} END").drop("payload")
+    origin = ("seq", "run_id", "feed", "fetched_at")
+    return (
+        derive_once(wanted, listings=f"CASE feed {branches} END")
+        .selectExpr(*origin, "listings IS NULL AS is_unreadable", "posexplode_outer(listings) AS (place, listing)")
+        .selectExpr(*origin, "is_unreadable", "place + 1 AS pos", "listing.*")
+    )
 
 
 def _listing(feed: Feed) -> str:
-    defaults = {"title": "Unknown Title", "employer": feed.unknown_employer}
-    return struct_of(
-        **{
-            name: f"coalesce(CAST({feed.columns.get(name, 'NULL')} AS {sql_type}), {literal(defaults.get(name))})"
-            for name, sql_type in LISTING_TYPES.items()
-        }
-    )
-
+    values = {name: f"CAST({feed.columns.get(name, 'NULL')} AS {kind})" for name, kind in LISTING_TYPES.items()}
+    for name, default in (("title", "Unknown Title"), ("employer", feed.unknown_employer)):
+        values[name] = f"coalesce({values[name]}, {literal(default)})"
+    return struct_of(**values)
 
-def unique_listings(parsed_records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
-    """One row per listing in ``parse_feeds``, keeping only the first of a run's repeats.
 
-    ``(seq, pos)`` is the listing's place in arrival order.
-    """
+def unique_listings(items: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
+    """The usable items of ``parse_feeds``, keeping only the first of a run's repeats."""
     own_place = "concat_ws(':', seq, pos)"
     keys = " ".join(
         f"WHEN {literal(feed.name)} THEN coalesce({', '.join([*feed.repeat_key, own_place])})" for feed in feeds
     )
-    listings = (
-        parsed_records.selectExpr("seq", "run_id", "feed", "fetched_at", "posexplode(listings) AS (place, listing)")
-        .selectExpr("seq", "place + 1 AS pos", "run_id", "feed", "fetched_at", "listing.*")
-        .where("source IS NOT NULL AND job_url IS NOT NULL")
-    )
+    listings = items.where(_IS_USABLE).drop("is_unreadable")
     return first_per_group(derive(listings, repeat_key=f"CASE feed {keys} END"), REPEAT_KEY, ["seq", "pos"])
 
 
@@ -91,25 +90,13 @@ def normalize(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFr
     Unreadable records are skipped and counted on the way, in the observed metrics named ``feed_records``.
     ``feed_health`` gives the same counts as a table.
     """
-    counts = named(records="count(*)", unreadable_records="count_if(listings IS NULL)")
-    return unique_listings(parse_feeds(records, feeds).observe("feed_records", *counts), feeds)
+    return unique_listings(parse_feeds(records, feeds).observe("feed_records", *named(**_RECORD_COUNTS)), feeds)
 
 
 def feed_health(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
     """Per run and feed: its records, the unreadable ones, and the items that were no usable listing."""
-    unusable = "filter(listings, each -> each.source IS NULL OR each.job_url IS NULL)"
-    return (
-        parse_feeds(records, feeds)
-        .groupBy("run_id", "feed")
-        .agg(
-            *named(
-                records="count(*)",
-                unreadable_records="count_if(listings IS NULL)",
-                items="coalesce(sum(array_size(listings)), 0)",
-                unusable_items=f"coalesce(sum(array_size({unusable})), 0)",
-            )
-        )
-    )
+    counts = named(**_RECORD_COUNTS, items="count(pos)", unusable_items=f"count(pos) FILTER (WHERE NOT ({_IS_USABLE}))")
+    return parse_feeds(records, feeds).groupBy("run_id", "feed").agg(*counts)
 
 
 @dataclass(frozen=True)
@@ -155,11 +142,18 @@ def as_new_jobs(listings: DataFrame) -> DataFrame:
 
 def run_yield(records: DataFrame, listings: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per collection run: its records, the listings it offered, and how many an import creates or skips."""
-    runs = records.groupBy("run_id").agg(*named(started_at="min(fetched_at)", records="count(*)"))
-    offered = listings.groupBy("run_id").agg(*named(offered="count(*)"))
-    created = unknown_listings(listings, jobs).groupBy("run_id").agg(*named(created="count(*)"))
-    counts = runs.join(offered, "run_id", "left").join(created, "run_id", "left").fillna(0, ["offered", "created"])
-    return derive(counts, skipped="offered - created")
+    tagged = (
+        project(records, "run_id fetched_at", kind="'record'")
+        .union(project(listings, "run_id", fetched_at="NULL", kind="'offer'"))
+        .union(project(unknown_listings(listings, jobs), "run_id", fetched_at="NULL", kind="'job'"))
+    )
+    counts = named(
+        started_at="min(fetched_at)",
+        records="count_if(kind = 'record')",
+        offered="count_if(kind = 'offer')",
+        created="count_if(kind = 'job')",
+    )
+    return derive(tagged.groupBy("run_id").agg(*counts), skipped="offered - created")
 
 
 def within_term_quota(

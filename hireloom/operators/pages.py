@@ -9,7 +9,8 @@ from typing import NamedTuple
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.markup import Scope, line_of, parse_html, text_of, tidy
@@ -92,9 +93,9 @@ def _strings(names: str) -> str:
     return "STRUCT<" + ", ".join(f"{name}: STRING" for name in names.split()) + ">"
 
 
-def _one_row_per_card(pages: DataFrame) -> DataFrame:
-    cards = pages.selectExpr("page_id", "source", "posexplode(cards) AS (place, card)")
-    return cards.selectExpr("page_id", "place + 1 AS pos", "source", "card.*")
+def _one_row_per_card(pages: DataFrame, cards: Column) -> DataFrame:
+    placed = pages.select("page_id", "source", F.posexplode(cards).alias("place", "card"))
+    return placed.selectExpr("page_id", "place + 1 AS pos", "source", "card.*")
 
 
 def result_cards(pages: DataFrame, layouts: Mapping[str, CardLayout] = CARD_LAYOUTS) -> DataFrame:
@@ -113,8 +114,8 @@ def result_cards(pages: DataFrame, layouts: Mapping[str, CardLayout] = CARD_LAYO
 
     card = _strings("job_url title employer location salary deadline")
     lists = spread(fetched(pages, "list").where(one_of("source", layouts)))
-    cards = lists.withColumn("cards", per_row(read_cards, f"ARRAY<{card}>", "source", "url", "html"))
-    return _one_row_per_card(cards).where("title IS NOT NULL AND employer IS NOT NULL")
+    cards = _one_row_per_card(lists, per_row(read_cards, f"ARRAY<{card}>", "source", "url", "html"))
+    return cards.where("title IS NOT NULL AND employer IS NOT NULL")
 
 
 def _absolute(page_url: str, href: str | None) -> str | None:
@@ -161,7 +162,7 @@ def graduate_cards(pages: DataFrame) -> DataFrame:
     """Every card on the graduate board's result pages, repeats included."""
     card = _strings("job_url title employer disciplines deadline salary location degree_required starting")
     lists = spread(fetched(pages, "list").where("source = 'gradcracker'"))
-    return _one_row_per_card(lists.withColumn("cards", per_row(_read_graduate_cards, f"ARRAY<{card}>", "url", "html")))
+    return _one_row_per_card(lists, per_row(_read_graduate_cards, f"ARRAY<{card}>", "url", "html"))
 
 
 def _read_graduate_description(html: str) -> str | None:

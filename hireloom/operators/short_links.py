@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
@@ -82,7 +83,7 @@ def find_links(resumes: DataFrame) -> DataFrame:
     """One row per web link in a resume, with its path in the document and a readable label."""
     link = "STRUCT<source_path: STRING, source_label: STRING, destination_url: STRING>"
     found = per_row(links_in, f"ARRAY<{link}>", "document")
-    return resumes.withColumn("links", found).selectExpr("resume_id", "job_id", "rendered_at", "inline(links)")
+    return resumes.select("resume_id", "job_id", "rendered_at", F.inline(found))
 
 
 def token_prefix(employer: str) -> str:

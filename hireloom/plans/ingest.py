@@ -60,7 +60,7 @@ def collect_listings(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) ->
 
 
 def _collect(records: DataFrame, feeds: Sequence[Feed]) -> Collection:
-    parsed = materialize(derive(ops.parse_feeds(records, feeds), is_unreadable="listings IS NULL"))
+    parsed = materialize(ops.parse_feeds(records, feeds))
     unreadable = parsed.where("is_unreadable").groupBy("feed").count().collect()
     return Collection(ops.unique_listings(parsed, feeds), dict(sorted(unreadable)))
 

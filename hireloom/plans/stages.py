@@ -11,7 +11,7 @@ from hireloom.operators import stage_log, stage_moves
 from hireloom.operators.app_log import requests
 from hireloom.operators.grouping import attach
 from hireloom.plans.ledger import ledger, unhandled
-from hireloom.session import materialize
+from hireloom.session import materialize, spread
 from hireloom.sources.store import Changes, Store
 from hireloom.sources.tables import APP_LOG, JOBS, STAGE_EVENTS
 
@@ -31,7 +31,8 @@ def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Change
 def track_stages(store: Store, log: DataFrame, log_events: bool = True) -> None:
     """Apply the log's new ``stage_log`` requests. Without ``log_events`` only the jobs change, not the stage log."""
     jobs = store.read(JOBS)
-    checked = materialize(stage_moves.check_requests(unhandled(store, STAGE_REQUESTS, log, "stage_log"), jobs))
+    asked = unhandled(store, STAGE_REQUESTS, spread(log, "seq"), "stage_log")
+    checked = materialize(stage_moves.check_requests(asked, jobs))
     moves = checked.where("verdict = 'ok'").drop("payload")
     if log_events:
         commit_moves(store, moves, append={STAGE_REQUESTS: checked})
@@ -78,7 +79,7 @@ def upgrade(store: Store, as_of: datetime) -> DataFrame:
 
 def stage_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each stage request, checked against its schema and the jobs table."""
-    asked = requests(APP_LOG.read(spark, data_dir), "stage_log")
+    asked = requests(spread(APP_LOG.read(spark, data_dir), "seq"), "stage_log")
     return project(stage_moves.check_requests(asked, JOBS.read(spark, data_dir)), "seq job_id verdict")
 
 

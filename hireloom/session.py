@@ -73,10 +73,13 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, folder).remove_folder(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are left alone."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits; larger scans are left alone.
+
+    Dealing the rows out by ``keys`` saves a later shuffle on them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def for_heavy_work(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(0)).limit(0)
+        """No rows, in a form that Catalyst recognises, so that it drops joins with them."""
+        return self.conform(spark.range(1)).where("false")
 
 
 JOBS = Table(
