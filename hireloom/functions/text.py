@@ -35,6 +35,7 @@ def non_empty(text: str) -> str:
 
 
 def trimmed(text: str) -> str:
+    """Without leading and trailing Unicode white space; Spark's ``trim`` removes only plain spaces."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 

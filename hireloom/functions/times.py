@@ -14,6 +14,7 @@ def text_time(text: str) -> str:
 
 
 def text_seconds(text: str) -> str:
+    """A text time as epoch seconds, rounded down; null if it is unreadable."""
     return f"unix_seconds({text_time(text)})"
 
 
@@ -30,8 +31,10 @@ def floor_div(number: str, divisor: int) -> str:
 
 
 def utc_day(seconds: str) -> str:
+    """The UTC date of epoch seconds."""
     return f"date_from_unix_date(try_cast(floor({seconds} / 86400) AS INT))"
 
 
 def local_day(instant: str, time_zone: str) -> str:
+    """The date that an instant has in a time zone."""
     return utc_day(f"unix_seconds(from_utc_timestamp({instant}, {literal(time_zone)}))")

@@ -41,6 +41,7 @@ def is_bot(agent: str) -> str:
 
 
 def classified(agent: str, classes: dict[str, tuple[str, ...]]) -> str:
+    """The first class that one of its marks reveals, else ``unknown``."""
     return first_label({name: contains_any(agent, marks) for name, marks in classes.items()}, "unknown")
 
 

@@ -1,4 +1,4 @@
-"""Predicting the outside model's suitability score from a listing's text, by ridge regression on its words."""
+"""Predicting the outside model's suitability score from a listing's text, by lasso regression on its words."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ from hireloom.sources.tables import JOBS
 _TOKENS = f"""array_append({field_tokens("job_description", "title", "skills", "employer", "location")},
     if({non_blank("salary")} IS NULL, 'salary:missing', 'salary:stated'))"""
 _PREDICTED = "round(greatest(0D, least(100D, prediction)), 2)"
+# Roughly how far scores of like listings scatter. Words whose effect is lost in that noise get no weight.
+_NOISE_POINTS = 12
 
 
 def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 512) -> Learned:
@@ -37,9 +39,11 @@ def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 5
     prior = jobs.sparkSession.sql(f"SELECT array('salary:missing'), 50D, {literal(PRIOR_WEIGHT)}")
     labelled = examples.where(f"NOT held_out AND {finite('label')} IS NOT NULL")
     training = project(labelled, "tokens label", weight="1D").union(prior)
-    stages = [commonest_tokens(training, vocabulary_size), LinearRegression(weightCol="weight", regParam=0.5)]
-    model = reloaded(Pipeline(stages=stages).fit(training), model_path)
-    mean = training.selectExpr("sum(label * weight) / sum(weight)").first()[0]
+    size, mean = training.selectExpr("count(*)", "sum(label * weight) / sum(weight)").first()
+    regression = LinearRegression(weightCol="weight", elasticNetParam=1.0, regParam=_NOISE_POINTS / size**0.5)
+    model = reloaded(
+        Pipeline(stages=[commonest_tokens(training, vocabulary_size), regression]).fit(training), model_path
+    )
     return evaluated(
         "suitability model",
         project(model.transform(examples), "job_id held_out label", predicted=_PREDICTED),

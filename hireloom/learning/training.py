@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 # About a fifth of the rows, chosen by id alone so that the split never changes as a table grows.
 HELD_OUT = "left(sha2(id, 256), 1) IN ('0', '1', '2')"
-# The weight of the made-up prior rows that let a model be fitted even before any label exists.
+# The weight of a model's prior, which decides its predictions only while no label exists.
 PRIOR_WEIGHT = 1e-6
 
 

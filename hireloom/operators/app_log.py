@@ -23,6 +23,7 @@ def entries(log: DataFrame, kind: str, names: Sequence[str] = ()) -> DataFrame:
 
 
 def requests(log: DataFrame, *names: str) -> DataFrame:
+    """Users' requests of the given names, each once."""
     return entries(log, "request", names)
 
 
@@ -130,4 +131,5 @@ def redact(payload: str | None) -> str | None:
 
 
 def redacted_errors(log: DataFrame) -> DataFrame:
+    """Each logged error once, with its payload as ``redact`` leaves it."""
     return entries(log, "error").select("seq", per_row(redact, "STRING", "payload").alias("redacted"))

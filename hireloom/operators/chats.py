@@ -17,6 +17,7 @@ from hireloom.session import materialize
 _ORDER = ["created_at", "id"]
 # Replies follow their parents closely in this order.
 _NEAR = ["thread_id", "created_at"]
+_PATH_COLUMNS = "id thread_id parent_message_id role status created_at"
 
 
 def visible_path(messages: DataFrame) -> DataFrame:
@@ -25,20 +26,23 @@ def visible_path(messages: DataFrame) -> DataFrame:
     At each fork the pointed-to child wins, else the newest; likewise among roots. A thread without a root
     shows all its messages in order.
     """
-    nodes = project(messages, "id thread_id parent_message_id role status created_at is_active_root")
-    pointers = project(messages, "thread_id", parent_message_id="id", id="active_child_id", is_named="true")
-    marked = nodes.join(pointers, ["thread_id", "parent_message_id", "id"], "left")
-    preference = ["if(parent_message_id IS NULL, is_active_root, is_named) DESC", "created_at DESC", "id DESC"]
-    kept = "id thread_id parent_message_id role status"
-    chosen = materialize(first_per_group(marked, ["thread_id", "parent_message_id"], preference))
+    chosen = materialize(_chosen_at_each_fork(messages))
     # Ids are qualified by their thread, so that a pointer into another thread leads nowhere.
-    links = project(chosen, "thread_id parent_message_id role status created_at", message_id="id", id=_in_thread("id"))
+    links = derive(chosen, message_id="id", id=_in_thread("id"))
     depths = rooted_depths(links, _in_thread("parent_message_id"), _NEAR)
-    walked = project(derive(depths, id="message_id"), kept, step="int(depth)")
+    walked = project(derive(depths, id="message_id"), _PATH_COLUMNS, step="int(depth)")
 
-    rootless = nodes.join(chosen.where("parent_message_id IS NULL").select("thread_id"), "thread_id", "left_anti")
+    rooted_threads = chosen.where("parent_message_id IS NULL").select("thread_id")
+    rootless = attach(project(messages, _PATH_COLUMNS), rooted_threads, ["thread_id"], "left_anti")
     listed = numbered(rootless, ["thread_id"], _ORDER, split=has_large_group(rootless, ["thread_id"]))
-    return walked.union(project(listed, kept, step="int(rank)"))
+    return walked.union(project(listed, _PATH_COLUMNS, step="int(rank)"))
+
+
+def _chosen_at_each_fork(messages: DataFrame) -> DataFrame:
+    fork = ["thread_id", "parent_message_id"]
+    pointers = project(messages, "thread_id", parent_message_id="id", id="active_child_id", is_named="true")
+    preference = ["if(parent_message_id IS NULL, is_active_root, is_named) DESC", "created_at DESC", "id DESC"]
+    return project(first_per_group(messages.join(pointers, [*fork, "id"], "left"), fork, preference), _PATH_COLUMNS)
 
 
 def _in_thread(message_id: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions import visitors
 from hireloom.functions.sql import derive, derive_once, literal, named, project
-from hireloom.functions.text import non_empty, trimmed
+from hireloom.functions.text import non_blank, trimmed
 from hireloom.functions.times import utc_day
 from hireloom.functions.urls import host_of, is_web_url
 from hireloom.operators.grouping import has_large_group, numbered, top_per_group
@@ -31,14 +31,10 @@ def resolve(hits: DataFrame, links: DataFrame) -> DataFrame:
     agent, and changes every UTC day so that nobody can be followed over time.
     """
     live = project(links.where(f"is_active AND {is_web_url('destination_url')}"), "token job_id", link_id="id")
-    cleaned = derive(
-        hits.join(live, "token"),
-        agent=f"lower({trimmed('user_agent')})",
-        address=visitors.unmapped(trimmed("ip")),
-    )
+    cleaned = derive(hits.join(live, "token"), agent="lower(user_agent)", address=visitors.unmapped(trimmed("ip")))
     known = derive_once(cleaned, is_bot=f"{visitors.is_bot('agent')} IS TRUE")
-    located = derive(known, prefix=visitors.network_prefix("address"))
-    visitor = f"concat_ws('|', coalesce(prefix, 'na'), coalesce({non_empty('agent')}, 'na'), string({DAY}))"
+    located = derive(known, prefix=visitors.network_prefix("address"), software=non_blank("agent"))
+    visitor = f"concat_ws('|', coalesce(prefix, 'na'), coalesce(software, 'na'), string({DAY}))"
     return project(
         located,
         "link_id job_id clicked_at request_id",
@@ -48,7 +44,7 @@ def resolve(hits: DataFrame, links: DataFrame) -> DataFrame:
         os_family=visitors.classified("agent", visitors.SYSTEMS),
         referrer_host=host_of("referrer"),
         ip_hash="sha2(prefix, 256)",
-        fingerprint=f"if(prefix IS NOT NULL OR agent != '', sha2({visitor}, 256), NULL)",
+        fingerprint=f"if(coalesce(prefix, software) IS NOT NULL, sha2({visitor}, 256), NULL)",
     )
 
 
@@ -133,6 +129,7 @@ def report(clicks: DataFrame, jobs: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def audience(clicks: DataFrame) -> DataFrame:
+    """Clicks per combination of device, browser, operating system and referrer host."""
     return clicks.groupBy("device_type", "ua_family", "os_family", "referrer_host").agg(*named(click_count="count(*)"))
 
 

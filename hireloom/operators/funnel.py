@@ -39,6 +39,7 @@ def applications(jobs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def funnel(applied: DataFrame) -> DataFrame:
+    """The number of applications on each step, zeros included."""
     counts = {"applied": "count(*)"} | {step: f"count_if({step})" for step in _STEPS}
     return project(applied, **counts).unpivot([], list(counts), "step", "applications")
 

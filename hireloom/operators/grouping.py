@@ -39,6 +39,7 @@ def top_per_group(
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each group. Each input partition shuffles at most one row per group."""
     return top_per_group(rows, keys, order, 1, "_first").drop("_first")
 
 

@@ -116,6 +116,7 @@ def apply_actions(jobs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def action_summary(results: DataFrame) -> DataFrame:
+    """Per request, how many distinct jobs it named and for how many it succeeded or failed."""
     return results.groupBy("seq", "action").agg(
         *named(requested="count(*)", succeeded="count_if(result = 'ok')", failed="count_if(result != 'ok')")
     )

@@ -191,6 +191,7 @@ def stage_of(target: str) -> str:
 
 
 def outcome_of(target: str) -> str:
+    """The outcome that a stage target implies, if any."""
     return only(target, ("rejected", "withdrawn"))
 
 

@@ -28,6 +28,8 @@ IS_UNSCORED = f"status = 'discovered' AND {without_nan('suitability_score')} IS
 
 @dataclass(frozen=True)
 class ScoringRules:
+    """The points that a job loses for stating no salary, and the score below which it is skipped."""
+
     missing_salary_penalty: int = 10
     skip_below: int = 40
 

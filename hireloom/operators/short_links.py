@@ -73,6 +73,7 @@ def _default_label(path: Path) -> str:
 
 
 def links_in(document: str | None) -> list[tuple[str, str, str]]:
+    """Path, label and address of each web link in a resume document."""
     return [
         (_spelled(path), _own_label(link)[:_LONGEST_LABEL] or _default_label(path), address)
         for path, link, address in _web_links(load(document))
@@ -122,7 +123,7 @@ def issue_tokens(new_links: DataFrame, links: DataFrame) -> DataFrame:
     codes are numbered alike and joined on their number, so tokens are unique without any retry.
     """
     taken = project(links, prefix="substring_index(token, '-', 1)", slot="xxhash64(token)")
-    contested = taken.join(new_links.select("prefix").distinct(), "prefix", "left_semi")
+    contested = attach(taken, new_links.select("prefix").distinct(), ["prefix"], "left_semi")
     demand = project(new_links, "prefix", slot=f"xxhash64({', '.join(LINK_KEY)})")
     split = has_large_group(demand.union(contested), ["prefix"])
     slots = numbered(demand.union(contested), ["prefix"], ["slot"], split=split)

@@ -37,6 +37,7 @@ def company_key(name: str) -> str:
 
 
 def in_country(lines: DataFrame, country: str | None) -> DataFrame:
+    """The register lines of one country, or all if none is given."""
     return lines.where(f"country_key = {literal(place_key(country))}") if country else lines
 
 

@@ -19,6 +19,7 @@ from hireloom.vocabulary import APPLICATION_STATUSES, OUTCOMES, RESPONSE_STAGES,
 
 
 def status_at(stage: str) -> str:
+    """The status of a job whose application is at this stage."""
     return f"if({stage} = 'applied', 'applied', 'in_progress')"
 
 
@@ -102,6 +103,7 @@ def apply_corrections(events: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def corrected_log(events: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The whole log with the result of ``apply_corrections`` worked in."""
     kept = corrected.where("NOT deleted").drop("deleted", "corrected_at")
     return events.join(corrected.select("id"), "id", "left_anti").unionByName(kept)
 
@@ -155,6 +157,7 @@ def missing_events(jobs: DataFrame, events: DataFrame, as_of: datetime) -> DataF
 
 
 def events_to_add(upgraded: DataFrame) -> DataFrame:
+    """The missing events that ``upgrade_jobs`` found, as rows of the log."""
     return upgraded.selectExpr("id AS application_id", "inline(missing)")
 
 

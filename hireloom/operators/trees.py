@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.sql import derive, project
+from hireloom.operators.grouping import attach
 from hireloom.session import materialize
 
 _JUMPS_PER_PASS = 3
@@ -105,10 +106,9 @@ class _Walk:
         uppers = project(self.nodes(), above="id", upper=f"struct({stretch}, above, is_rooted)")
         uppers = uppers.join(wanted, "above", "left_semi")
         for _ in range(_JUMPS_PER_PASS):
-            rows = derive(
-                rows.join(uppers, "above", "left"), **extension, is_rooted="is_rooted OR upper.is_rooted IS TRUE"
-            )
-            rows = rows.selectExpr(*self._latest.columns)
+            pairs = attach(rows, uppers, ["above"])
+            extended = derive(pairs, **extension, is_rooted="is_rooted OR upper.is_rooted IS TRUE")
+            rows = extended.selectExpr(*self._latest.columns)
         self._arrived.append(self._latest.where("above IS NULL"))
         self._settle(rows)
 

@@ -75,6 +75,8 @@ def _failure_of(records: DataFrame, feed: Feed) -> str | None:
 
 @dataclass(frozen=True)
 class Import:
+    """The inserted jobs, their number, and the number of listings skipped as known."""
+
     new_jobs: DataFrame
     created: int
     skipped: int
@@ -145,7 +147,7 @@ def feed_startup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_gradcracker_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings of the graduate board, whose crawler delivers its records as a folder of JSON files."""
+    """Listings of the graduate board, read from its records in the JSON folder form that its crawler uses."""
     folder = scratch_path(spark, "graduate-records")
     files.write_json_dataset(FEED_RECORDS.read(spark, data_dir).where("feed = 'gradcracker'"), folder)
     records = files.read_json_dataset(spark, folder, FEED_RECORDS.ddl)

@@ -12,6 +12,7 @@ from hireloom.sources.tables import Table
 
 
 def ledger(name: str) -> Table:
+    """A table of requests as they were logged, each with its verdict."""
     return Table(name, "seq BIGINT, logged_at TIMESTAMP, name STRING, target_id STRING, payload STRING, verdict STRING")
 
 

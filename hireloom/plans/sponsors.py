@@ -81,6 +81,7 @@ def current_registers(store: Store) -> DataFrame:
 
 
 def licensed_sponsors(lines: DataFrame, country: str | None = None) -> DataFrame:
+    """The distinct sponsors in downloaded register lines, ready for matching."""
     return ops.distinct_sponsors(register_entries(ops.in_country(lines, country)))
 
 

@@ -34,6 +34,7 @@ def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType |
 
 
 def write_json_dataset(rows: DataFrame, folder: str) -> None:
+    """A folder of files with one JSON record per line."""
     rows.write.json(folder)
 
 

@@ -42,4 +42,5 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def register_entries(lines: DataFrame) -> DataFrame:
+    """The lines that list a sponsor, with their five fields."""
     return parse_lines(lines).where("is_entry").drop("is_entry")
