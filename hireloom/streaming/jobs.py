@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.functions.sql import project
 from hireloom.operators import job_lists, listings
-from hireloom.plans.ingest import collect_listings
 from hireloom.plans.stages import track_stages, tracked_applications
 from hireloom.session import materialize, spread
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
@@ -32,11 +31,12 @@ def listing_writer(store: Store, records: DataFrame, feeds: Sequence[Feed] = BOA
     """Import feed records as they arrive, inserting each unknown URL once.
 
     What each run has offered is remembered in a table, so its repeats are recognised across batches.
+    A feed whose mapping fails stops the stream, because skipping it would lose its records for good.
     """
 
     def merge(current: Store, batch: DataFrame) -> None:
-        offered = collect_listings(spread(batch), feeds).listings
-        fresh = offered.join(current.read(SEEN_LISTINGS), listings.REPEAT_KEY, "left_anti")
+        offered = listings.normalize(spread(batch), feeds)
+        fresh = materialize(offered.join(current.read(SEEN_LISTINGS), listings.REPEAT_KEY, "left_anti"))
         new_jobs = materialize(listings.as_new_jobs(listings.unknown_listings(fresh, current.read(JOBS))))
         current.commit(append={JOBS: new_jobs, JOB_ORIGINS: new_jobs, SEEN_LISTINGS: fresh})
 

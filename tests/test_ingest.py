@@ -54,6 +54,11 @@ def test_unreadable_records_and_unusable_items_are_counted(spark):
     health = listings.feed_health(frame(spark, FEED_RECORDS, records))
     assert values(health, "records unreadable_records items unusable_items") == [(4, 2, 2, 1)]
 
+    normalized = listings.normalize(frame(spark, FEED_RECORDS, records))
+    assert len(normalized.collect()) == 1
+    observed = normalized._jdf.queryExecution().observedMetrics().apply("feed_records")
+    assert json.loads(observed.json()) == {"records": 4, "unreadable_records": 2}
+
 
 def test_feeds_can_be_added_and_failing_ones_stop_no_others(spark):
     feeds = [own_feed("good"), own_feed("typo", title="item.missing"), own_feed("crash", title="raise_error('boom')")]
