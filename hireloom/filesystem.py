@@ -21,6 +21,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full URI of ``path``, which means the same to readers that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def remove_folder(self, path: str) -> None:
         """Only for a folder that the caller has just created itself."""
         self._fs.delete(self._path(path), True)

@@ -35,4 +35,11 @@ def per_batch(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Turn each Arrow batch of ``rows`` into any number of batches of ``schema``."""
-    return rows.mapInArrow(lambda batches: (result for batch in batches for result in function(batch)), schema)
+    return per_partition(rows, lambda batches: (result for batch in batches for result in function(batch)), schema)
+
+
+def per_partition(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Turn the Arrow batches of each partition of ``rows``, in order, into batches of ``schema``."""
+    return rows.mapInArrow(function, schema)
