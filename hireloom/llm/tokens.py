@@ -118,14 +118,14 @@ class ColumnEncoder:
         data, offsets = _contents(texts)
         classes = np.frombuffer(data.to_pybytes().translate(_CLASSES), np.uint8)
         is_cut = np.zeros(len(classes) + 1, bool)
-        before_ink = (classes[1:] & _INK) > 0
-        is_cut[:-2] = before_ink & ((classes[:-1] & _SPACE) > 0)
+        is_cut[offsets] = True
+        before_ink = ((classes[1:] & _INK) > 0) & ~is_cut[1:-1]
+        is_cut[:-2] |= before_ink & ((classes[:-1] & _SPACE) > 0)
         is_cut[1:-1] |= before_ink & ((classes[:-1] & _BREAK) > 0)
         is_cut[1:-1] |= ((classes[:-1] & _LETTER) > 0) & ((classes[1:] & _STOP) > 0)
         for content in self._added:
             for row in np.flatnonzero(pc.match_substring(texts, content)):
-                is_cut[offsets[row] : offsets[row + 1]] = False
-        is_cut[offsets] = True
+                is_cut[offsets[row] + 1 : offsets[row + 1]] = False
         cuts = np.flatnonzero(is_cut)
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), cuts.searchsorted(offsets)
 
