@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.sql import project
-from hireloom.llm import decontamination, packing, quality, simhash, substrings, token_shards
+from hireloom.functions.sql import derive, project
+from hireloom.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    token_shards,
+)
 from hireloom.llm.tokens import tokenizer_path
 from hireloom.session import scratch_path, spread
 
@@ -44,6 +53,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(cut, "doc_id n_words n_removed", kept_sha256=f"sha2({kept_words}, 256)")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, with weights learned from the pages that mark theirs."""
+    pages = read(spark, data_dir, "pages")
+    weights = html_extraction.fit_weights(html_extraction.self_labelled(pages))
+    return html_extraction.extract_main_text(spread(pages), weights).select("page_id", "url", "text", "n_chars")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark passage, and its longest such overlap."""
     return decontamination.contamination(_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -62,5 +78,12 @@ def token_shard_contents(spark: SparkSession, data_dir: str, folder: str | None
     return project(token_shards.read_documents(spark, folder), "doc_id start n_tokens", ids_crc32="crc32(ids)")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is ``held_out`` of training to measure accuracy."""
+    docs = derive(read(spark, data_dir, "documents"), held_out="crc32(string(doc_id)) % 5 = 0")
+    model = language_id.fit_languages(docs.where("NOT held_out"))
+    return language_id.with_language(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "documents"))
