@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hireloom.functions.sql import project
+from hireloom.session import materialize
 
 NO_ID = 2**63 - 1
 
@@ -20,6 +21,8 @@ NO_ID = 2**63 - 1
 DOCUMENT_KEY = {"doc_key": f"coalesce(bigint(doc_id), {NO_ID})", "text_key": "xxhash64(text)"}
 KEY = list(DOCUMENT_KEY)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def boxed(docs: DataFrame) -> DataFrame:
     """The document key, and all columns inside the struct ``row``, where no working column can clash with them."""
@@ -33,6 +36,17 @@ def with_fields(rows: DataFrame, fields: Column, kept: str = "*") -> DataFrame:
     return both.withColumns({field: F.col(name)[field] for field in both.schema[name].dataType.names}).drop(name)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize``, with Spark freeing the step's shuffle files at once instead of at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds ``most_bytes`` of ``column`` at most, plus one row."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_batch, per_row
 from hireloom.functions.sql import derive, named, project
-from hireloom.llm.rows import DOCUMENT_KEY, KEY, hash_weights, run_starts, slices, window_hashes, word_hashes
-from hireloom.session import materialize
+from hireloom.llm.rows import DOCUMENT_KEY, KEY, hash_weights, run_starts, settle, slices, window_hashes, word_hashes
 
 _TEXT_PER_BUCKET = 16 << 20
 _TEXT_AT_ONCE = 8 << 20
@@ -30,14 +29,13 @@ _MOST_WINDOWS_PER_STRETCH = 1 << 15
 _SETTLED = 0
 
 
-def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
+def shared_stretches(docs: DataFrame, window: int, text_bytes: int) -> DataFrame:
     """Space-joined ``words`` from word ``start`` of a document, holding ``n_windows`` windows.
 
     Every window that occurs in two documents lies in exactly one stretch of each.
     """
     texts = derive(project(docs, **DOCUMENT_KEY, text="binary(text)"), owner="xxhash64(doc_key, text_key)")
-    size = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
-    n_buckets = max(size // _TEXT_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
+    n_buckets = max(text_bytes // _TEXT_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
 
     def dealt_anchors(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (_deal_anchors(part, window, n_buckets) for part in slices(batch, "text", _TEXT_AT_ONCE))
@@ -45,7 +43,7 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     schema = "bucket BIGINT, hashes ARRAY<INT>, owners ARRAY<BIGINT>, places ARRAY<INT>"
     buckets = per_batch(texts.select("owner", "text"), dealt_anchors, schema).groupBy("bucket")
     shared = buckets.applyInArrow(_shared_anchors, "owner BIGINT, places ARRAY<INT>")
-    places = materialize(shared.groupBy("owner").agg(*named(places="flatten(collect_set(places))")))
+    places = settle(shared.groupBy("owner").agg(*named(places="flatten(collect_set(places))")))
 
     stretch = "ARRAY<STRUCT<start: INT, n_windows: INT, words: BINARY>>"
     cut = per_row(lambda text, places: _stretches(text, places, window), stretch, "text", "places")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named, project, struct_of
-from hireloom.llm.rows import KEY, NO_ID, boxed, with_fields
+from hireloom.llm.rows import KEY, NO_ID, boxed, settle, with_fields
 from hireloom.llm.shared_stretches import shared_stretches
 from hireloom.llm.suffix_trees import repeated_suffixes, with_source
+from hireloom.operators.grouping import first_per_group
 from hireloom.session import materialize
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -52,13 +53,15 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 200_000
 def _repeats(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    stretches = _settle(shared_stretches(docs, min_words))
+    text_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
+    stretches = settle(derive(shared_stretches(docs, min_words, text_bytes), digest="unhex(sha2(words, 256))"))
 
     # Equal stretches have equal leaves, so only the first enters the trees, however many copies there are.
-    sourced = _settle(with_source(derive(stretches, digest="unhex(sha2(words, 256))"), "digest").drop("digest"))
-    originals = sourced.where("doc_key = source_id").select(*KEY, "start", "n_windows", "words").distinct()
+    sourced = with_source(stretches, "digest")
+    originals = sourced.where("doc_key = source_id").select(*KEY, "start", "n_windows", "words")
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = repeated_suffixes(materialize(originals.repartition(n_tasks, *KEY, "start")), min_words, group_size)
+    originals = settle(first_per_group(originals, [*KEY, "start"], ["n_windows"]).repartition(n_tasks))
+    suffixes = repeated_suffixes(originals, min_words, group_size, wave_bytes=text_bytes)
 
     along_source = "PARTITION BY doc_key, text_key ORDER BY source_id, source_start - start, start"
     chained = derive(suffixes, shift="source_start - start", chain=f"start - row_number() OVER ({along_source})")
@@ -66,17 +69,7 @@ def _repeats(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
     chains = chained.groupBy(*KEY, "source_id", "shift", "chain").agg(*extent)
 
     both = chains.unionByName(sourced.where("doc_key > source_id"), allowMissingColumns=True)
-    return _settle(project(both, *KEY, "start source_id source_start", n_words=f"n_windows + {min_words - 1}"))
-
-
-def _settle(rows: DataFrame) -> DataFrame:
-    """Write a step's result, and let Spark free the step's shuffle files before the next one writes its own.
-
-    Spark frees them when their plan is garbage-collected, which may otherwise be half an hour away.
-    """
-    written = materialize(rows)
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return written
+    return settle(project(both, *KEY, "start source_id source_start", n_words=f"n_windows + {min_words - 1}"))
 
 
 def _with_cut(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:

@@ -9,7 +9,8 @@ so a suffix travels as that many words; a longer repeat is a chain of deep nodes
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,44 +19,52 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.sql import derive, named
-from hireloom.llm.rows import KEY, hash_weights, slices, window_hashes, windows, word_hashes
+from hireloom.llm.rows import KEY, hash_weights, settle, slices, window_hashes, windows, word_hashes
 from hireloom.operators.grouping import attach
 
 # Bounds the heavy prefixes of one length, which are broadcast at 8 bytes each.
 MOST_HEAVY_PREFIXES = 4_000_000
 
 _TEXT_AT_ONCE = 1 << 20
+_GROUPS_PER_CORE = 3
 _PLACE = "doc_key BIGINT, text_key BIGINT, start INT"
 
 type HeavyPrefixes = dict[int, np.ndarray]
 
 
-def repeated_suffixes(stretches: DataFrame, depth: int, group_size: int) -> DataFrame:
+def repeated_suffixes(stretches: DataFrame, depth: int, group_size: int, wave_bytes: int) -> DataFrame:
     """The suffixes that share a node ``depth`` words deep with a suffix of an earlier document.
 
     Each has its document key and ``start``, and the first such suffix's ``source_id`` and ``source_start``.
-    Groups hold about ``group_size`` suffixes; the result does not depend on it.
+    Groups hold about ``group_size`` suffixes and are built in waves that each shuffle about ``wave_bytes``, or
+    enough to keep all cores busy. These bound memory and disk; the result depends on neither.
     """
     context = stretches.sparkSession.sparkContext
-    n_suffixes = stretches.selectExpr("sum(n_windows)").first()[0] or 0
+    n_suffixes, n_bytes = stretches.selectExpr("nvl(sum(n_windows), 0)", "nvl(sum(length(words)), 0)").first()
     n_groups = max(n_suffixes // group_size + 1, context.defaultParallelism)
+    n_waves = 1 + min(depth * n_bytes // (wave_bytes + 1), n_groups // (_GROUPS_PER_CORE * context.defaultParallelism))
     capacity = max(group_size // 4, n_suffixes // MOST_HEAVY_PREFIXES + 1)
     heavy = context.broadcast(heavy_prefixes(stretches, depth, capacity) if n_suffixes > capacity else {})
 
-    def routed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (_leaves(part, depth, heavy.value, n_groups) for part in slices(batch, "words", _TEXT_AT_ONCE))
+    def leaves(groups: range) -> DataFrame:
+        def routed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for part in slices(batch, "words", _TEXT_AT_ONCE):
+                yield _leaves(part, depth, heavy.value, n_groups, groups)
+
+        return per_batch(stretches, routed, f"subtrees BIGINT, suffix BINARY, {_PLACE}")
 
     def deep_leaves(group: pa.Table) -> pa.Table:
         return _later_leaves_of_deep_nodes(group, depth)
 
-    leaves = per_batch(stretches, routed, f"subtrees BIGINT, suffix BINARY, {_PLACE}")
-    groups = leaves.where("subtrees IS NOT NULL").groupBy("subtrees")
-    repeated = groups.applyInArrow(deep_leaves, f"{_PLACE}, source_id BIGINT, source_start INT")
-    if depth not in heavy.value:
-        return repeated
-    # A prefix that is heavy at full depth is itself a deep node, with more leaves than one task should hold.
-    crowded = with_source(leaves.where("subtrees IS NULL"), "suffix").where("doc_key > source_id")
-    return repeated.unionByName(crowded.select(*repeated.columns))
+    found = []
+    for wave in range(n_waves):
+        groups = leaves(range(wave * n_groups // n_waves, (wave + 1) * n_groups // n_waves)).groupBy("subtrees")
+        found.append(settle(groups.applyInArrow(deep_leaves, f"{_PLACE}, source_id BIGINT, source_start INT")))
+    if depth in heavy.value:
+        # A prefix that is heavy at full depth is itself a deep node, with more leaves than one task should hold.
+        crowded = with_source(settle(leaves(range(n_groups, n_groups + 1))), "suffix")
+        found.append(crowded.where("doc_key > source_id").select(*found[0].columns))
+    return reduce(DataFrame.union, found)
 
 
 def with_source(rows: DataFrame, content: str) -> DataFrame:
@@ -111,17 +120,20 @@ def _count_children(stretches: DataFrame, depth: int, heavy: HeavyPrefixes, leng
     return partial.groupBy("prefix").agg(*named(size="sum(size)"))
 
 
-def _leaves(stretches: pa.RecordBatch, depth: int, heavy: HeavyPrefixes, n_groups: int) -> pa.RecordBatch:
+def _leaves(stretches: pa.RecordBatch, depth: int, heavy: HeavyPrefixes, n_groups: int, wanted: range) -> pa.RecordBatch:
+    """The suffixes of the ``wanted`` groups. Those whose prefixes are all heavy form the extra group ``n_groups``."""
     texts = _split(stretches)
     prefixes, lengths = _routing_prefixes(texts, depth, heavy)
+    groups = np.where(lengths > depth, n_groups, prefixes % n_groups)
+    is_wanted = (wanted.start <= groups) & (groups < wanted.stop)
     counts = stretches["n_windows"].to_numpy()
-    owners = np.repeat(np.arange(len(counts)), counts)
-    starts = np.arange(len(owners)) + (stretches["start"].to_numpy() - (np.cumsum(counts) - counts))[owners]
-    suffixes = chain.from_iterable(map(b" ".join, windows(words, depth)) for words in texts)
+    owners = np.repeat(np.arange(len(counts)), counts)[is_wanted]
+    starts = np.flatnonzero(is_wanted) + (stretches["start"].to_numpy() - (np.cumsum(counts) - counts))[owners]
+    suffixes = compress(chain.from_iterable(windows(words, depth) for words in texts), is_wanted.tolist())
     return pa.record_batch(
         {
-            "subtrees": pa.array(prefixes % n_groups, mask=lengths > depth),
-            "suffix": pa.array(list(suffixes), pa.binary()),
+            "subtrees": groups[is_wanted],
+            "suffix": pa.array(list(map(b" ".join, suffixes)), pa.binary()),
             **{name: stretches[name].take(owners) for name in KEY},
             "start": starts.astype(np.int32),
         }
