@@ -49,7 +49,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier ones, and a digest of the rest."""
     cut = substrings.cut_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_words=13)
-    kept_words = r"trim(regexp_replace(coalesce(text, ''), r'\s\s+|[\t-\r]', ' '))"
+    kept_words = r"trim(regexp_replace(coalesce(text, ''), r'\s(?:\s+|(?<! ))', ' '))"
     return project(cut, "doc_id n_words n_removed", kept_sha256=f"sha2({kept_words}, 256)")
 
 

@@ -32,7 +32,8 @@ _SETTLED = 0
 def shared_stretches(docs: DataFrame, window: int, text_bytes: int) -> DataFrame:
     """Space-joined ``words`` from word ``start`` of a document, holding ``n_windows`` windows.
 
-    Every window that occurs in two documents lies in exactly one stretch of each.
+    Every window that occurs in two documents lies in exactly one stretch of each. ``symbols`` has a 32-bit hash
+    of each word, so that later passes can count and route suffixes without reading the words.
     """
     texts = derive(project(docs, **DOCUMENT_KEY, text="binary(text)"), owner="xxhash64(doc_key, text_key)")
     n_buckets = max(text_bytes // _TEXT_PER_BUCKET, docs.sparkSession.sparkContext.defaultParallelism)
@@ -45,7 +46,7 @@ def shared_stretches(docs: DataFrame, window: int, text_bytes: int) -> DataFrame
     shared = buckets.applyInArrow(_shared_anchors, "owner BIGINT, places ARRAY<INT>")
     places = settle(shared.groupBy("owner").agg(*named(places="flatten(collect_set(places))")))
 
-    stretch = "ARRAY<STRUCT<start: INT, n_windows: INT, words: BINARY>>"
+    stretch = "ARRAY<STRUCT<start: INT, n_windows: INT, words: BINARY, symbols: BINARY>>"
     cut = per_row(lambda text, places: _stretches(text, places, window), stretch, "text", "places")
     return texts.join(places, "owner").select(*KEY, F.inline(cut))
 
@@ -114,7 +115,7 @@ def _nested(name: str, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch
     return pa.record_batch({name: keys[order[firsts]], **lists})
 
 
-def _stretches(text: bytes, places: list[int], window: int) -> list[tuple[int, int, bytes]]:
+def _stretches(text: bytes, places: list[int], window: int) -> list[tuple[int, int, bytes, bytes]]:
     """The runs of windows that contain an anchor at one of ``places``."""
     words = text.split()
     is_anchor = np.bincount(places, minlength=len(words))[: len(words) - _anchor_words(window) + 1]
@@ -123,5 +124,6 @@ def _stretches(text: bytes, places: list[int], window: int) -> list[tuple[int, i
     for first, end in np.flatnonzero(np.diff(has_anchor, prepend=False, append=False)).reshape(-1, 2).tolist():
         for start in range(first, end, _MOST_WINDOWS_PER_STRETCH):
             n_windows = min(end - start, _MOST_WINDOWS_PER_STRETCH)
-            stretches.append((start, n_windows, b" ".join(words[start : start + n_windows + window - 1])))
+            own = words[start : start + n_windows + window - 1]
+            stretches.append((start, n_windows, b" ".join(own), word_hashes(own).astype(np.uint32).tobytes()))
     return stretches

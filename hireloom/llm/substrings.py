@@ -58,7 +58,7 @@ def _repeats(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
 
     # Equal stretches have equal leaves, so only the first enters the trees, however many copies there are.
     sourced = with_source(stretches, "digest")
-    originals = sourced.where("doc_key = source_id").select(*KEY, "start", "n_windows", "words")
+    originals = sourced.where("doc_key = source_id").select(*KEY, "start", "n_windows", "words", "symbols")
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     originals = settle(first_per_group(originals, [*KEY, "start"], ["n_windows"]).repartition(n_tasks))
     suffixes = repeated_suffixes(originals, min_words, group_size, wave_bytes=text_bytes)

@@ -10,22 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.sql import derive, named
-from hireloom.llm.rows import KEY, hash_weights, settle, slices, window_hashes, windows, word_hashes
+from hireloom.llm.rows import KEY, hash_weights, settle, slices
 from hireloom.operators.grouping import attach
 
 # Bounds the heavy prefixes of one length, which are broadcast at 8 bytes each.
 MOST_HEAVY_PREFIXES = 4_000_000
 
 _TEXT_AT_ONCE = 1 << 20
+_SYMBOL_BYTES_AT_ONCE = 4 << 20
 _GROUPS_PER_CORE = 3
 _PLACE = "doc_key BIGINT, text_key BIGINT, start INT"
 
@@ -82,7 +83,7 @@ def heavy_prefixes(stretches: DataFrame, depth: int, capacity: int) -> HeavyPref
         found = counts.where(f"size > {capacity}").toArrow()["prefix"].to_numpy()
         if not len(found):
             break
-        heavy[length] = found
+        heavy[length] = np.sort(found)
     return heavy
 
 
@@ -111,47 +112,57 @@ def _count_children(stretches: DataFrame, depth: int, heavy: HeavyPrefixes, leng
     shorter = stretches.sparkSession.sparkContext.broadcast(heavy)
 
     def counted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "words", _TEXT_AT_ONCE):
-            prefixes, lengths = _routing_prefixes(_split(part), depth, shorter.value)
+        for part in slices(batch, "symbols", _SYMBOL_BYTES_AT_ONCE):
+            prefixes, lengths = _routing_prefixes(part, depth, shorter.value)
             distinct, sizes = np.unique(prefixes[lengths == length], return_counts=True)
             yield pa.record_batch({"prefix": distinct, "size": sizes})
 
-    partial = per_batch(stretches.select("words"), counted, "prefix BIGINT, size BIGINT")
+    partial = per_batch(stretches.select("n_windows", "symbols"), counted, "prefix BIGINT, size BIGINT")
     return partial.groupBy("prefix").agg(*named(size="sum(size)"))
 
 
-def _leaves(stretches: pa.RecordBatch, depth: int, heavy: HeavyPrefixes, n_groups: int, wanted: range) -> pa.RecordBatch:
+def _leaves(
+    stretches: pa.RecordBatch, depth: int, heavy: HeavyPrefixes, n_groups: int, wanted: range
+) -> pa.RecordBatch:
     """The suffixes of the ``wanted`` groups. Those whose prefixes are all heavy form the extra group ``n_groups``."""
-    texts = _split(stretches)
-    prefixes, lengths = _routing_prefixes(texts, depth, heavy)
+    prefixes, lengths = _routing_prefixes(stretches, depth, heavy)
     groups = np.where(lengths > depth, n_groups, prefixes % n_groups)
-    is_wanted = (wanted.start <= groups) & (groups < wanted.stop)
-    counts = stretches["n_windows"].to_numpy()
-    owners = np.repeat(np.arange(len(counts)), counts)[is_wanted]
-    starts = np.flatnonzero(is_wanted) + (stretches["start"].to_numpy() - (np.cumsum(counts) - counts))[owners]
-    suffixes = compress(chain.from_iterable(windows(words, depth) for words in texts), is_wanted.tolist())
+    chosen = np.flatnonzero((wanted.start <= groups) & (groups < wanted.stop))
+    all_owners, first_words = _suffixes(stretches, depth)
+    owners, first_words = all_owners[chosen], first_words[chosen]
+
+    text = b" ".join([b"", *stretches["words"].to_pylist(), b""])
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+    extents = zip((spaces[first_words] + 1).tolist(), spaces[first_words + depth].tolist())
     return pa.record_batch(
         {
-            "subtrees": groups[is_wanted],
-            "suffix": pa.array(list(map(b" ".join, suffixes)), pa.binary()),
+            "subtrees": groups[chosen],
+            "suffix": pa.array([text[begin:end] for begin, end in extents], pa.binary()),
             **{name: stretches[name].take(owners) for name in KEY},
-            "start": starts.astype(np.int32),
+            "start": (stretches["start"].to_numpy()[owners] + chosen - all_owners.searchsorted(owners)).astype("i4"),
         }
     )
 
 
-def _routing_prefixes(texts: list[list[bytes]], depth: int, heavy: HeavyPrefixes) -> tuple[np.ndarray, np.ndarray]:
+def _suffixes(stretches: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix, its stretch's row and the place of its first word among the words of all rows."""
+    owners = np.repeat(np.arange(len(stretches)), stretches["n_windows"].to_numpy())
+    return owners, np.arange(len(owners)) + owners * (depth - 1)
+
+
+def _routing_prefixes(stretches: pa.RecordBatch, depth: int, heavy: HeavyPrefixes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and length of each suffix's shortest prefix that is not heavy; the length exceeds ``depth`` if all are."""
-    hashes = word_hashes(list(chain.from_iterable(texts)))
-    owners = np.repeat(np.arange(len(texts)), [len(words) - depth + 1 for words in texts])
-    starts = np.arange(len(owners)) + owners * (depth - 1)
+    symbols = np.frombuffer(b"".join(stretches["symbols"].to_pylist()), np.uint32)
+    _, starts = _suffixes(stretches, depth)
     prefixes, lengths = np.zeros(len(starts), np.int64), np.zeros(len(starts), int)
     undecided = np.arange(len(starts))
     for length in _prefix_lengths(depth):
-        if len(undecided):
-            prefixes[undecided] = window_hashes(hashes, hash_weights("1" * length))[starts[undecided]].view(np.int64)
-            lengths[undecided] = length
-            undecided = undecided[np.isin(prefixes[undecided], heavy.get(length, ()))]
+        words = sliding_window_view(symbols, length)[starts[undecided]]
+        prefixes[undecided], lengths[undecided] = (words @ hash_weights("1" * length)).view(np.int64), length
+        if length not in heavy:
+            return prefixes, lengths
+        nearest = heavy[length].take(heavy[length].searchsorted(prefixes[undecided]), mode="clip")
+        undecided = undecided[nearest == prefixes[undecided]]
     lengths[undecided] = depth + 1
     return prefixes, lengths
 
@@ -159,7 +170,3 @@ def _routing_prefixes(texts: list[list[bytes]], depth: int, heavy: HeavyPrefixes
 def _prefix_lengths(depth: int) -> list[int]:
     """Lengths double, since each takes one counting pass."""
     return sorted({min(2**step, depth) for step in range(depth.bit_length() + 1)})
-
-
-def _split(stretches: pa.RecordBatch) -> list[list[bytes]]:
-    return [words.split() for words in stretches["words"].to_pylist()]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from hireloom.llm.queries import substring_dedup
+from hireloom.llm.rows import word_hashes
 from hireloom.llm.statements import SUBSTRING_DEDUP
 from hireloom.llm.substrings import cut_repeats, drop_repeats, maximal_repeats
 from hireloom.llm.suffix_trees import heavy_prefixes, subtrees
@@ -53,7 +54,8 @@ def test_a_tiny_vocabulary_and_a_hot_passage_in_small_groups(spark, size, group_
 
 def test_only_heavy_prefixes_are_made_longer(spark):
     texts = [f"the end {prose(seed, 3)}" for seed in range(30)] + [f"the {prose(seed, 4)}" for seed in range(30, 60)]
-    stretches = spark.createDataFrame([(text.encode(),) for text in texts], "words BINARY")
+    rows = [(1, word_hashes(words_of(text)).astype("u4").tobytes()) for text in texts]
+    stretches = spark.createDataFrame(rows, "n_windows INT, symbols BINARY")
     assert {length: len(found) for length, found in heavy_prefixes(stretches, 5, 20).items()} == {1: 1, 2: 1}
 
 
