@@ -21,6 +21,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The full URI of ``path``, which means the same to readers that do not know Spark's default file system."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()

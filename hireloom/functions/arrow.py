@@ -31,6 +31,19 @@ def per_row(function: Callable, result_type: str, *arguments: str, is_pure: bool
     return (udf if is_pure else udf.asNondeterministic())(*map(F.expr, arguments))
 
 
+def per_distinct(function: Callable, result_type: str, argument: str) -> Column:
+    """``per_row`` for a column with many repeats: ``function`` sees each value of a batch only once."""
+    data_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(data_type)
+
+    def apply(column: pa.Array) -> pa.Array:
+        coded = column.dictionary_encode(null_encoding="encode")
+        return pa.array(list(map(function, coded.dictionary.to_pylist())), arrow_type).take(coded.indices)
+
+    apply.__name__ = f"distinct_{function.__name__}"
+    return F.arrow_udf(apply, data_type)(F.expr(argument))
+
+
 def per_batch(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Any
 
 # Escapes are matched whole, so that group 1 is a surrogate that lacks its partner.
 _SURROGATE_ESCAPES = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(\\ud[89a-f][0-9a-f]{2})", re.IGNORECASE)
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|[^ \t\r\n]')
 
 
 class Number:
@@ -22,23 +23,64 @@ def _reject(constant: str) -> None:
 
 
 def load(text: str | None, default: Any = None) -> Any:
-    """Parse strict JSON; ``default`` if the text is null or not JSON."""
+    """Parse strict JSON of any depth; ``default`` if the text is null or not JSON. Of repeated keys the last wins."""
     if text is None:
         return default
     if "\\u" in text:
         text = _SURROGATE_ESCAPES.sub(lambda found: "\ufffd" if found[1] else found[0], text)
     try:
-        return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_reject)
-    except (ValueError, RecursionError):
+        try:
+            return _parse(text)
+        except RecursionError:
+            return _parse_deep(text)
+    except ValueError:
         return default
 
 
 def dump(value: Any) -> str:
-    """Compact JSON that escapes only quotes, backslashes and control characters."""
+    """Compact JSON, of any depth, that escapes only quotes, backslashes and control characters."""
+    pieces, pending = [], [("", value)]
+    while pending:
+        punctuation, *rest = pending.pop()
+        pieces.append(punctuation)
+        match rest:
+            case [dict(members)]:
+                keys = [f"{',' if place else ''}{_scalar(key)}:" for place, key in enumerate(members)]
+                entries = list(zip(keys, members.values()))
+                pending += [("}",), *reversed(entries), ("{",)]
+            case [list(elements)]:
+                entries = [("," if place else "", element) for place, element in enumerate(elements)]
+                pending += [("]",), *reversed(entries), ("[",)]
+            case [scalar]:
+                pieces.append(_scalar(scalar))
+    return "".join(pieces)
+
+
+def _scalar(value: Any) -> str:
     if isinstance(value, str):
         return json.encoder.encode_basestring(value)
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{dump(key)}:{dump(member)}" for key, member in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([dump(element) for element in value]) + "]"
     return value.text if isinstance(value, Number) else json.dumps(value)
+
+
+def _parse(text: str) -> Any:
+    return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_reject)
+
+
+def _parse_deep(text: str) -> Any:
+    """Parse each container on its own, innermost first. In its parent's text, ``[n]`` stands for the n-th one."""
+    finished, unfinished = [], [[]]
+
+    def resolved(value: Any) -> Any:
+        return finished[int(value[0].text)] if isinstance(value, list) else value
+
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            unfinished.append([])
+        unfinished[-1].append(token)
+        if token in ("]", "}") and len(unfinished) > 1:
+            flat = _parse(" ".join(unfinished.pop()))
+            unfinished[-1].append(f"[{len(finished)}]")
+            finished.append(list(map(resolved, flat)) if token == "]" else {key: resolved(flat[key]) for key in flat})
+    if len(unfinished) > 1:
+        raise ValueError("the text is cut off")
+    return resolved(_parse(" ".join(unfinished[0])))

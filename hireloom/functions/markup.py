@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 from itertools import batched, filterfalse
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_REFERENCE = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++)(;|(?!=)))")
 
 
 def parse_html(html: str) -> Element:
@@ -76,7 +78,13 @@ def parse_html(html: str) -> Element:
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): _decoded("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(text))}
+    found = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower(): _REFERENCE.sub(_in_attribute, "".join(values)) for name, *values in found}
+
+
+def _in_attribute(reference: re.Match) -> str:
+    """Unlike in text, only a whole name is decoded, and not before "=", so ``?a=1&region=x&copy=2`` stays a URL."""
+    return html5.get(reference[1] + reference[2], reference[0]) if reference[1] else _decoded(reference[0])
 
 
 def _decoded(text: str) -> str:
@@ -128,6 +136,15 @@ def text_of(element: Element) -> str:
     return "".join(element.itertext())
 
 
+def lines_of(element: Element) -> str:
+    """An element's text with each block on lines of its own. A label that ends in a colon keeps its value."""
+    for block in element.iter():
+        if block.tag in BLOCKS or block.tag in ("br", "tr", "td", "th"):
+            block.text, block.tail = f"\n{block.text or ''}", f"\n{block.tail or ''}"
+    lines = (tidy(_SPACES.sub(" ", line)) for line in text_of(element).split("\n"))
+    return re.sub(r":\n(?![^\n]*:\s)", ": ", "\n".join(filter(None, lines)))
+
+
 def line_of(element: Element) -> str | None:
     """An element's text on one line; None if it has none."""
     return tidy(_SPACES.sub(" ", text_of(element)))

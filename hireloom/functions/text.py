@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import html
+import json
 import re
 from collections.abc import Iterable, Sequence
 
-from hireloom.functions.sql import any_of, literal
+from hireloom.functions.sql import any_of, let, literal
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -55,6 +57,23 @@ def without_tags(text: str) -> str:
     return collapsed(replaced(text, r"\G([^<]*+)<[^>]*+>", "$1 "))
 
 
+def entities_decoded(text: str) -> str:
+    """With HTML's numeric and named character references decoded; they must end in a semicolon."""
+    # Spark searches a map from its start, so the commonest names come first.
+    names = ["amp;", "nbsp;", "lt;", "gt;", "quot;", *(name for name in html.entities.html5 if name.endswith(";"))]
+    windows_codes = [f"#{code};" for code in range(0x80, 0xA0)]
+    table = json.dumps({f"&{name}": html.unescape(f"&{name}") for name in names + windows_codes})
+    known = f"from_json({literal(table)}, 'MAP<STRING, STRING>')"
+    decimal, hexadecimal = extracted("piece", r"^&#0*(\d{1,9});"), extracted("piece", r"^&#[xX]0*(\p{XDigit}{1,7});")
+    character = f"""CASE WHEN code IS NULL OR code BETWEEN 128 AND 159
+            THEN coalesce(try_element_at({known}, coalesce('&#' || code || ';', piece)), piece)
+        WHEN code = 0 OR code BETWEEN {0xD800} AND {0xDFFF} OR code > {0x10FFFF} THEN '\ufffd'
+        ELSE decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32') END"""
+    decoded = let("code", f"int(coalesce({decimal}, conv({hexadecimal}, 16, 10)))", character)
+    pieces = f"split({text}, '(?=&)|(?<=;)')"
+    return f"array_join(transform({pieces}, piece -> if(piece LIKE '&%;', {decoded}, piece)), '')"
+
+
 def truncated(text: str, length: int, marker: str = "...") -> str:
     return f"if(length({text}) > {length}, concat(left({text}, {length}), {literal(marker)}), {text})"
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.filesystem import FileSystem
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# A hot join key is split even where that costs a shuffle, and of a repeated JSON key the last value wins.
+QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
+SESSION_DEFAULTS = QUERY_DEFAULTS | {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 _written_steps: ContextVar[list[str]] = ContextVar("written_steps")
 
@@ -29,6 +30,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_query_defaults(spark: SparkSession) -> None:
+    """Give a session of the caller's own the ``QUERY_DEFAULTS`` that it has not set itself."""
+    for name, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -82,9 +90,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def for_heavy_work(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly for their size. Adaptive execution would merge them into few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def for_heavy_work(rows: DataFrame, tasks: int = 0) -> DataFrame:
+    """Deal rows that are costly for their size out to ``tasks``, or one per core if that is more.
+
+    Adaptive execution would merge them into few tasks.
+    """
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
