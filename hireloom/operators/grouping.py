@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.sql import derive, named, project
+from hireloom.functions.sql import derive, named, project, struct_of
 from hireloom.session import materialize
 
 # One task sorts a group of this many rows in about a second.
@@ -54,12 +55,13 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def as_lookup(rows: DataFrame, row_bytes: str) -> DataFrame:
+def as_lookup(rows: DataFrame, row_bytes: str, made_of: DataFrame | None = None) -> DataFrame:
     """Mark the side that exploded rows are looked up in: broadcast if it is measured small, else shuffled.
 
-    The planner sizes exploded rows like their input and might otherwise broadcast them instead.
+    The planner sizes exploded rows like their input and might otherwise broadcast them instead. If ``rows``
+    only repack the rows ``made_of``, these are measured, which is cheaper.
     """
-    size = rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    size = (rows if made_of is None else made_of).selectExpr(f"sum({row_bytes})").first()[0] or 0
     return F.broadcast(rows) if size <= LARGEST_BROADCAST_BYTES else rows.hint("merge")
 
 
@@ -93,6 +95,23 @@ def numbered(
     return in_order(rows, keys, order, split).number(name).rows
 
 
+def max_covering(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each of ``points(keys, at, count)``, the greatest ``value`` of the ``spans(keys, start, end)`` around it.
+
+    A group's places run from 0 to its ``count``, and a span excludes its end. As in a segment tree, a span is cut
+    into aligned blocks of 1, 2, 4, .. places and a point looks up the blocks that hold it, so a group of any size
+    costs a logarithmic number of rows per span and point instead of their product.
+    """
+    levels = "explode(sequence(0, int(log2({})) + 1)) AS level"
+    first, after = "shiftright(start - 1L, level) + 1", "shiftright(bigint(end), level)"
+    ends = f"array(if(({first}) % 2 = 1, {first}, NULL), if({after} % 2 = 1, {after} - 1, NULL))"
+    blocks = spans.selectExpr("*", levels.format("end - start")).where(f"{first} < {after}")
+    blocks = project(blocks, *keys, "level value", block=f"explode(array_compact({ends}))")
+    peaks = blocks.groupBy(*keys, "level", "block").agg(*named(value="max(value)"))
+    asked = derive(points.selectExpr(*keys, "at", levels.format("count + 1")), block="shiftright(bigint(at), level)")
+    return attach(asked, peaks, [*keys, "level", "block"]).groupBy(*keys, "at").agg(*named(value="max(value)"))
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
@@ -116,6 +135,10 @@ class WholeGroups:
         """The nearest non-null ``value`` among the earlier rows of the group."""
         return self._with(name, f"last({value}, true) OVER ({self.window} ROWS {_BEFORE})")
 
+    def lasts_before(self, **values: str) -> WholeGroups:
+        """``last_before`` for several columns at once."""
+        return reduce(lambda groups, column: groups.last_before(*column), values.items(), self)
+
     def _with(self, name: str, expression: str) -> WholeGroups:
         return replace(self, rows=derive(self.rows, **{name: expression}))
 
@@ -139,24 +162,42 @@ class SlicedGroups:
         # The low 33 bits of _place count the rows of a slice.
         in_slice = f"_place % {2**33} + 1" if self.is_one_group else f"row_number() OVER ({_IN_SLICE})"
         last_size = "max(_place) + max(struct(_group, -_place AS start)).start + 1"
-        return self._with(name, in_slice, last_size, "sum", f"{name} + coalesce(_carried, 0)")
+        return self._with({name: (in_slice, last_size)}, "sum", "{} + coalesce({}, 0)")
 
     def max_before(self, name: str, value: str) -> SlicedGroups:
-        in_slice = f"max({value}) OVER ({_IN_SLICE} ROWS {_BEFORE})"
-        last_peak = f"max(struct(_group, {value} AS peak)).peak"
-        return self._with(name, in_slice, last_peak, "max", f"greatest({name}, _carried)")
+        return self._maxima_before({name: value})
 
     def last_before(self, name: str, value: str) -> SlicedGroups:
-        found = self.max_before(name, f"if({value} IS NULL, NULL, struct(_place, {value} AS value))")
-        return replace(found, sliced=derive(found.sliced, **{name: f"{name}.value"}))
-
-    def _with(self, name: str, in_slice: str, of_last_group: str, accumulate: str, combined: str) -> SlicedGroups:
-        """Add ``combined`` of a row's value ``in_slice`` and of ``_carried``, its group's total over earlier slices."""
-        summary = named(opening="min(_group)", closing="max(_group)", amount=of_last_group)
-        both_ends = "stack(2, true, opening, NULL, false, closing, amount) AS (opens, _group, passed)"
+        return self.lasts_before(**{name: value})
+
+    def lasts_before(self, **values: str) -> SlicedGroups:
+        placed = {
+            name: f"if({value} IS NULL, NULL, struct(_place, {value} AS value))" for name, value in values.items()
+        }
+        found = self._maxima_before(placed)
+        return replace(found, sliced=derive(found.sliced, **{name: f"{name}.value" for name in values}))
+
+    def _maxima_before(self, values: dict[str, str]) -> SlicedGroups:
+        columns = {
+            name: (f"max({value}) OVER ({_IN_SLICE} ROWS {_BEFORE})", f"max(struct(_group, {value} AS peak)).peak")
+            for name, value in values.items()
+        }
+        return self._with(columns, "max", "greatest({}, {})")
+
+    def _with(self, columns: dict[str, tuple[str, str]], accumulate: str, combine: str) -> SlicedGroups:
+        """Add columns, each given as a row's value inside its slice and the amount of a slice's last group.
+
+        The template ``combine`` joins that value with the group's amounts accumulated over the earlier slices.
+        """
+        amounts = struct_of(**{name: amount for name, (_, amount) in columns.items()})
+        summary = named(opening="min(_group)", closing="max(_group)", amounts=amounts)
+        both_ends = "stack(2, true, opening, NULL, false, closing, amounts) AS (opens, _group, passed)"
         ends = self.sliced.groupBy("_slice").agg(*summary).coalesce(1).selectExpr("_slice", both_ends)
-        earlier = f"{accumulate}(passed) OVER (PARTITION BY _group ORDER BY _slice RANGE {_BEFORE})"
+        earlier = f"OVER (PARTITION BY _group ORDER BY _slice RANGE {_BEFORE})"
+        carried = struct_of(**{name: f"{accumulate}(passed.{name}) {earlier}" for name in columns})
         # One row per shuffle partition, which is what makes the broadcast safe.
-        carries = project(ends, "opens _group _slice", _carried=earlier).where("opens").drop("opens")
-        both = derive(self.sliced, **{name: in_slice}).join(F.broadcast(carries), ["_group", "_slice"], "left")
-        return replace(self, sliced=derive(both, **{name: combined}).drop("_carried"))
+        carries = project(ends, "opens _group _slice", _carried=carried).where("opens").drop("opens")
+        inside = derive(self.sliced, **{name: in_slice for name, (in_slice, _) in columns.items()})
+        both = inside.join(F.broadcast(carries), ["_group", "_slice"], "left")
+        combined = derive(both, **{name: combine.format(name, f"_carried.{name}") for name in columns})
+        return replace(self, sliced=combined.drop("_carried"))
