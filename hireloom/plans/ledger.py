@@ -6,6 +6,7 @@ inspection, and lets a rerun pick up exactly the requests it has not seen, howev
 
 from pyspark.sql import DataFrame
 
+from hireloom.functions.sql import one_of
 from hireloom.operators.app_log import requests
 from hireloom.sources.store import Store
 from hireloom.sources.tables import Table
@@ -18,4 +19,5 @@ def ledger(name: str) -> Table:
 
 def unhandled(store: Store, handled: Table, log: DataFrame, *names: str) -> DataFrame:
     """The requests of these names in ``log`` that the ledger ``handled`` does not hold yet."""
-    return requests(log, *names).join(store.read(handled).select("seq"), "seq", "left_anti")
+    known = store.read_matching(handled, log.where(one_of("name", names)), ["seq"])
+    return requests(log, *names).join(known.select("seq"), "seq", "left_anti")

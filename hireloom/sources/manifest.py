@@ -40,5 +40,10 @@ class Manifest:
         return FileSystem(spark, root).publish_text(_path(root, self.version), json.dumps(asdict(self)))
 
 
+def all_manifests(root: str) -> str:
+    """A pattern for the manifests of the store at ``root``, present and future."""
+    return f"{root}/manifests/*.json"
+
+
 def _path(root: str, version: int) -> str:
     return f"{root}/manifests/{version:010d}.json"

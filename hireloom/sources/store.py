@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireloom.filesystem import FileSystem
+from hireloom.functions.sql import literal
+from hireloom.operators.grouping import attach
 from hireloom.session import run_together, scratch_path
 from hireloom.sources.manifest import Manifest
 from hireloom.sources.tables import Table
@@ -22,6 +25,8 @@ Changes = Mapping[Table, DataFrame]
 
 # A local rename replaces its target, so the threads of one application take turns to publish.
 _PUBLISHING = threading.Lock()
+# From so many folders of appended or of updated rows on, a commit folds the small recent ones into its own.
+_MANY_FOLDERS, _MANY_UPDATES = 32, 4
 
 
 class ConcurrentChange(RuntimeError):
@@ -49,6 +54,11 @@ class Store:
             Manifest(1, origin.data_dir, origin.tables).publish(spark, root)
         return cls(spark, root, origin.data_dir)
 
+    @classmethod
+    def view(cls, spark: SparkSession, data_dir: str) -> Store:
+        """A folder of tables or a store, opened only for reading."""
+        return cls(spark, str(data_dir), str(data_dir))
+
     @property
     def data_dir(self) -> str | None:
         return self._manifest.data_dir
@@ -60,6 +70,26 @@ class Store:
         self._used_tables.add(table.name)
         return table.scan(self.spark, **table.location(self._manifest))
 
+    def read_matching(self, table: Table, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that agree with some row of ``batch`` on ``columns``, which updates must never change.
+
+        The batch's range of the first column prunes the scan, and a small batch shuffles nothing of the table.
+        """
+        if not self.holds(table):
+            return table.empty(self.spark)
+        keys, first = batch.select(*columns), columns[0]
+        low, high = keys.selectExpr(f"min({first})", f"max({first})").first()
+        in_range = f"{first} IS NULL OR ({first} >= {literal(low)} AND {first} <= {literal(high)})"
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return attach(rows.where(in_range), keys.distinct(), columns, "left_semi")
+
+        return table.scan(self.spark, **table.location(self._manifest), narrowed=narrowed)
+
+    def last_change(self, table: Table) -> list[str]:
+        """A value that differs after every commit to ``table``."""
+        return [folders[-1] for folders in table.location(self._manifest).values() if folders]
+
     def holds(self, table: Table) -> bool:
         self._used_tables.add(table.name)
         return any(table.location(self._manifest).values())
@@ -79,8 +109,8 @@ class Store:
     ) -> None:
         """Write the changes side by side, then publish them at once.
 
-        ``upsert`` takes whole rows, one per key. It costs as much as the rows changed since the table
-        was last replaced or compacted, not as much as the table.
+        ``upsert`` takes whole rows, one per key. Like ``append`` it writes only these and, now and then,
+        the smaller of the recent changes, so a row is rewritten a logarithmic number of times.
         """
         marks, self._new_marks = self._new_marks, {}
         writes = {}
@@ -97,13 +127,27 @@ class Store:
 
     def _append(self, table: Table, rows: DataFrame) -> dict:
         location = table.location(self._manifest)
-        return location | {"folders": [*location["folders"], self._write(table, rows)]}
+        kept, folded = self._split_off_small(location["folders"], _MANY_FOLDERS)
+        if folded:
+            rows = table.scan(self.spark, folded).unionByName(table.conform(rows))
+        return location | {"folders": [*kept, self._write(table, rows)]}
 
     def _upsert(self, table: Table, rows: DataFrame) -> dict:
         location = table.location(self._manifest)
-        if location["updates"]:
-            rows = table.overlay(table.scan(self.spark, location["updates"]), table.conform(rows))
-        return location | {"updates": [self._write(table, rows)]}
+        kept, folded = self._split_off_small(location["updates"], _MANY_UPDATES)
+        if folded:
+            rows = table.overlay([*(table.scan(self.spark, [folder]) for folder in folded), table.conform(rows)])
+        return location | {"updates": [*kept, self._write(table, rows)]}
+
+    def _split_off_small(self, folders: list[str], many: int) -> tuple[list[str], list[str]]:
+        """Cut ``many`` or more folders before the store's oldest one that is no larger than all later ones together."""
+        if len(folders) >= many:
+            files = FileSystem(self.spark, self.root)
+            sizes = [files.size(folder) for folder in folders if folder.startswith(f"{self.root}/")]
+            for place in range(-len(sizes), -1):
+                if sizes[place] <= sum(sizes[place + 1 :]):
+                    return folders[:place], folders[place:]
+        return folders, []
 
     def _replace(self, table: Table, rows: DataFrame) -> dict:
         return {"folders": [self._write(table, rows)], "updates": []}

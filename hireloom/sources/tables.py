@@ -1,29 +1,37 @@
 """The input tables and their current schemas.
 
 Tables are always read with the schema declared here. Files written before a column was introduced
-simply yield nulls for it, and no job is spent on inferring schemas.
+simply yield nulls for it. Only a tree, whose depth no schema can foresee, takes its type from the files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hireloom.filesystem import FileSystem
 from hireloom.operators.grouping import attach
+from hireloom.session import apply_query_defaults
 from hireloom.sources.manifest import Manifest
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named Parquet table. ``key`` identifies a row, for tables whose rows get updated."""
+    """A named Parquet table.
+
+    ``key`` identifies a row, for tables whose rows get updated. ``tree`` names a struct column that may be nested
+    deeper than declared. An input table that ``is_optional`` counts as empty where it is missing.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    tree: str | None = None
+    is_optional: bool = False
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -41,12 +49,37 @@ class Table:
         unwritten = {"folders": [self.path(manifest.data_dir)] if is_given else [], "updates": []}
         return manifest.tables.get(self.name, unwritten)
 
-    def scan(self, spark: SparkSession, folders: Sequence[str], updates: Sequence[str] = ()) -> DataFrame:
-        rows = spark.read.schema(self.ddl).parquet(*folders) if folders else self.empty(spark)
-        return self.overlay(rows, self.scan(spark, updates)) if updates else rows
-
-    def overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(attach(rows, newer.selectExpr(*self.key), self.key, "left_anti"))
+    def scan(
+        self,
+        spark: SparkSession,
+        folders: Sequence[str],
+        updates: Sequence[str] = (),
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows in ``folders`` as superseded by each of ``updates`` in turn, all ``narrowed`` beforehand."""
+        apply_query_defaults(spark)
+        if self.is_optional:
+            folders = [folder for folder in folders if FileSystem(spark, folder).exists(folder)]
+        layers = [folders, *([folder] for folder in updates)]
+        return self.overlay([narrowed(self._files(spark, layer)) for layer in layers])
+
+    def overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The rows of all layers, except those whose key recurs in a later one."""
+        surviving = [layers[-1]]
+        for place, rows in enumerate(layers[:-1], 1):
+            later_keys = reduce(DataFrame.union, [later.select(*self.key) for later in layers[place:]])
+            surviving.append(attach(rows, later_keys, self.key, "left_anti"))
+        return reduce(DataFrame.unionByName, surviving)
+
+    def _files(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.empty(spark)
+        if self.tree is None:
+            return spark.read.schema(self.ddl).parquet(*folders)
+        written = spark.read.option("mergeSchema", True).parquet(*folders).schema
+        trees = [field for field in written if field.name == self.tree and isinstance(field.dataType, StructType)]
+        fields = [trees[0] if trees and field.name == self.tree else field for field in StructType.fromDDL(self.ddl)]
+        return spark.read.schema(StructType(fields)).parquet(*folders)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns: others are dropped and missing ones are null."""
@@ -73,7 +106,7 @@ JOBS = Table(
     closed_at BIGINT, suitability_score DOUBLE, discovered_at STRING, processed_at STRING,
     applied_at STRING, updated_at STRING,
     tasks ARRAY<STRUCT<id: STRING, type: STRING, title: STRING, due_date: BIGINT, is_completed: BOOLEAN>>,
-    disciplines STRING, degree_required STRING, starting STRING, emails STRING,
+    disciplines STRING, degree_required STRING, starting STRING, emails STRING, details STRING,
     suitability_reason STRING, sponsor_match_score INT, sponsor_names ARRAY<STRING>,
     tailored_headline STRING, tailored_summary STRING, selected_project_ids ARRAY<STRING>""",
     key=("id",),
@@ -134,6 +167,7 @@ MAIL_FETCHES = Table(
     payload STRUCT<mime_type: STRING, data: STRING, children: ARRAY<
         STRUCT<mime_type: STRING, data: STRING, children: ARRAY<STRUCT<mime_type: STRING, data: STRING>>>>>,
     router STRUCT<job_id: STRING, confidence: DOUBLE, stage_target: STRING, is_relevant: BOOLEAN>""",
+    tree="payload",
 )
 
 CHAT_MESSAGES = Table(
@@ -150,6 +184,10 @@ APP_LOG = Table(
     "seq BIGINT, logged_at TIMESTAMP, kind STRING, name STRING, actor STRING, target_id STRING, payload STRING",
 )
 
+PROFILES = Table("profiles", "profile_id BIGINT, updated_at TIMESTAMP, document STRING", is_optional=True)
+
+JOB_PROFILES = Table("job_profiles", "job_id STRING, profile_id BIGINT", is_optional=True)
+
 INPUT_TABLES = (
     JOBS,
     STAGE_EVENTS,
@@ -163,4 +201,6 @@ INPUT_TABLES = (
     MAIL_FETCHES,
     CHAT_MESSAGES,
     APP_LOG,
+    PROFILES,
+    JOB_PROFILES,
 )

@@ -27,12 +27,15 @@ NEVER_NULL = {
     "mail_fetches": "seq sync_run_id provider account_key external_message_id fetched_at",
     "chat_messages": "id thread_id job_id role content status version is_active_root created_at",
     "app_log": "seq logged_at kind",
+    "profiles": "profile_id updated_at",
+    "job_profiles": "job_id profile_id",
 }
 JSON_COLUMNS = {
     "jobs": "tailored_skills",
     "stage_events": "metadata",
     "feed_records": "payload",
     "resumes": "document",
+    "profiles": "document",
     "inbox_messages": "stage_event_payload",
     "app_log": "payload",
 }

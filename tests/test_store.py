@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from hireloom.session import materialize, shared_folder, short_lived_steps
+from hireloom.sources.manifest import Manifest
 from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import JOBS, Table
 from tests.support import frame, job, values
@@ -69,3 +70,22 @@ def test_short_lived_steps_remove_only_their_own_folders(spark):
         assert folder.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not folder.exists()
     assert kept.count() == 1
+
+
+def test_small_changes_are_folded_together_without_rewriting_a_large_one(spark, store_of, monkeypatch):
+    monkeypatch.setattr("hireloom.sources.store._MANY_FOLDERS", 3)
+    store = store_of()
+    store.commit(upsert={NOTES: spark.range(20_000).selectExpr("id", "md5(string(id)) AS text")})
+    large = store.last_change(NOTES)[0]
+    for number in range(7):
+        added = frame(spark, JOBS, [job(str(number))])
+        store.commit(upsert={NOTES: notes(spark, **{"0": str(number), str(number + 1): "new"})}, append={JOBS: added})
+    manifest = Manifest.latest(spark, store.root, None)
+    assert manifest.tables["notes"]["updates"][0] == large
+    assert len(manifest.tables["notes"]["updates"]) <= 5 and len(manifest.tables["jobs"]["folders"]) <= 5
+    expected = [("0", "6"), *((str(number), "new") for number in range(1, 8))]
+    assert (
+        store.read(NOTES).count(), values(store.read(NOTES).where("length(text) < 9"), "id text")
+    ) == (20_000, expected)
+    assert values(store.read_matching(NOTES, notes(spark, **{"0": "", "3": ""}), ["id"]), "text") == ["6", "new"]
+    assert values(store.read(JOBS), "id") == list("0123456")
