@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.arrow import per_row
+from hireloom.functions.arrow import per_distinct, per_row
 from hireloom.functions.documents import dump, load
 from hireloom.functions.sql import derive, first_label, literal, named, one_of, project
 from hireloom.functions.times import floor_div
@@ -49,7 +49,7 @@ def clean_payload(payload: str | None) -> str | None:
 
 def product_events(log: DataFrame) -> DataFrame:
     """Usage events with their payload cleaned, so that equal events have equal text."""
-    cleaned = entries(log, "product").withColumn("clean_payload", per_row(clean_payload, "STRING", "payload"))
+    cleaned = entries(log, "product").withColumn("clean_payload", per_distinct(clean_payload, "STRING", "payload"))
     return project(cleaned, _EVENT_COLUMNS)
 
 
@@ -87,15 +87,15 @@ def usage_by_bucket(events: DataFrame) -> DataFrame:
 def judge_on_arrival(events: DataFrame, last_seen: DataFrame, quiet_seconds: int = 3) -> DataFrame:
     """Add ``is_repeat``: the equal event that arrived before is less than ``quiet_seconds`` away in time.
 
-    ``last_seen`` holds the latest earlier arrival of each event. Rows at or before it are redeliveries
-    and are dropped.
+    ``last_seen`` holds the latest earlier arrival of each event. An event that belongs before it is an error.
     """
     known = project(last_seen, *EVENT_IDENTITY, seen_seq="seq", seen_at="logged_at")
-    fresh = attach(events, known, EVENT_IDENTITY).where("(seq <= seen_seq) IS NOT TRUE")
     split = has_large_group(events, EVENT_IDENTITY)
-    ordered = in_order(fresh, EVENT_IDENTITY, ["seq"], split).last_before("previous", "logged_at").rows
+    ordered = in_order(attach(events, known, EVENT_IDENTITY), EVENT_IDENTITY, ["seq"], split)
     gap = "abs(unix_micros(logged_at) - unix_micros(coalesce(previous, seen_at)))"
-    return project(ordered, _EVENT_COLUMNS, is_repeat=f"({gap} < {int(quiet_seconds) * 1_000_000}) IS TRUE")
+    disorder = "raise_error(concat('event ', seq, ' arrived out of order, after event ', seen_seq))"
+    is_repeat = f"if(seq <= seen_seq, {disorder}, ({gap} < {int(quiet_seconds) * 1_000_000}) IS TRUE)"
+    return project(ordered.last_before("previous", "logged_at").rows, _EVENT_COLUMNS, is_repeat=is_repeat)
 
 
 # Key names whose values are secrets, and the bounds on what is kept of everything else.

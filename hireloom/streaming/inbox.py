@@ -21,8 +21,10 @@ def inbox_writer(store: Store, fetches: DataFrame) -> DataStreamWriter:
     """Upsert routed mail without reopening decided messages, and signal each auto-link once."""
 
     def merge(current: Store, batch: DataFrame) -> None:
-        arrivals = ops.as_arrivals(mail.with_route(batch, current.read(JOBS)))
-        merged = materialize(ops.reroute_messages(arrivals, current.read(INBOX_MESSAGES)))
+        suggested = current.read_matching(JOBS, project(batch, id="router.job_id"), ["id"])
+        arrivals = ops.as_arrivals(mail.with_route(batch, suggested))
+        stored = current.read_matching(INBOX_MESSAGES, batch, ops.MESSAGE_KEY)
+        merged = materialize(ops.reroute_messages(arrivals, stored))
         current.commit(
             upsert={INBOX_MESSAGES: merged},
             append={INBOX_UPSERTS: merged, AUTO_LINKS: merged.where("auto_link_seq IS NOT NULL")},

@@ -13,6 +13,7 @@ from hireloom.operators import job_lists, listings
 from hireloom.plans.stages import track_stages, tracked_applications
 from hireloom.session import materialize, spread
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
+from hireloom.sources.manifest import all_manifests
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, Table
 from hireloom.streaming.runner import into_store, replay
@@ -23,6 +24,8 @@ JOB_ORIGINS = Table("job_origins", "id STRING, seq BIGINT, pos INT")
 _REVISION = "status_filter STRING, total BIGINT, latest_updated_at STRING, revision STRING"
 REVISIONS = Table("job_revisions", _REVISION)
 REVISION_CHANGES = Table("job_revision_changes", _REVISION)
+# The mark that holds the change of the jobs table for which the tokens were last computed.
+_REVISED = "revised jobs"
 
 WATCHED_LISTS = ((), ("applied", "in_progress"), ("processing", "ready"))
 
@@ -35,9 +38,11 @@ def listing_writer(store: Store, records: DataFrame, feeds: Sequence[Feed] = BOA
     """
 
     def merge(current: Store, batch: DataFrame) -> None:
-        offered = listings.normalize(spread(batch), feeds)
-        fresh = materialize(offered.join(current.read(SEEN_LISTINGS), listings.REPEAT_KEY, "left_anti"))
-        new_jobs = materialize(listings.as_new_jobs(listings.unknown_listings(fresh, current.read(JOBS))))
+        offered = materialize(listings.normalize(spread(batch), feeds))
+        seen = current.read_matching(SEEN_LISTINGS, offered, listings.REPEAT_KEY)
+        fresh = offered.join(seen, listings.REPEAT_KEY, "left_anti")
+        known = current.read_matching(JOBS, offered, ["job_url"])
+        new_jobs = materialize(listings.as_new_jobs(listings.unknown_listings(fresh, known)))
         current.commit(append={JOBS: new_jobs, JOB_ORIGINS: new_jobs, SEEN_LISTINGS: fresh})
 
     return into_store(store, "listings", records, merge)
@@ -50,14 +55,24 @@ def stage_writer(store: Store, log: DataFrame, log_events: bool = True) -> DataS
 
 
 def revision_writer(store: Store, jobs: DataFrame, lists: Sequence[Sequence[str]] = WATCHED_LISTS) -> DataStreamWriter:
-    """Keep a revision token per job list, and append a change signal only when a token differs from the last."""
+    """Keep a revision token per job list, and append a change signal only when a token differs from the last.
 
-    def publish(current: Store, totals: DataFrame) -> None:
-        tokens = materialize(job_lists.revisions(totals, lists))
+    The tokens are those of the store's jobs table. They are renewed when rows arrive in ``jobs``, the stream of its
+    input files, and after every commit that changes it.
+    """
+
+    def publish(current: Store, causes: DataFrame) -> None:
+        change = current.last_change(JOBS)
+        if current.mark(_REVISED) == change and causes.where("is_new_job").isEmpty():
+            return
+        tokens = materialize(job_lists.revisions(job_lists.status_totals(current.read(JOBS)), lists))
         changed = tokens.join(current.read(REVISIONS), "revision", "left_anti")
+        current.set_mark(_REVISED, change)
         current.commit(replace={REVISIONS: tokens}, append={REVISION_CHANGES: changed})
 
-    return into_store(store, "revisions", job_lists.status_totals(jobs), publish, "complete")
+    commits = store.spark.readStream.text(all_manifests(store.root))
+    causes = project(jobs, is_new_job="true").union(project(commits, is_new_job="false"))
+    return into_store(store, "revisions", causes, publish)
 
 
 def stream_listing_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from hireloom.streaming.runner import into_store, replay
 
 _EVENT = "seq BIGINT, logged_at TIMESTAMP, actor STRING, name STRING, clean_payload STRING"
 USAGE_EVENTS = Table("usage_events", _EVENT)
+JUDGED_EVENTS = Table("usage_events_judged", "seq BIGINT")
 LAST_SIGHTINGS = Table("usage_last_sightings", _EVENT, key=tuple(app_log.EVENT_IDENTITY))
 
 # The counters that crawlers report, by column name.
@@ -37,15 +38,18 @@ def usage_event_writer(store: Store, log: DataFrame, quiet_seconds: int = 3) ->
     """Append cleaned usage events, except rapid repeats; every sighting restarts the clock.
 
     The last sighting of each event lives in a table rather than in per-key stream state, which would send
-    all copies of one event through a single task.
+    all copies of one event through a single task. Redeliveries are dropped, but a new event that arrives after an
+    equal one with a higher ``seq`` stops the stream, because it should have been judged first.
     """
 
     def merge(current: Store, batch: DataFrame) -> None:
-        events = materialize(app_log.product_events(batch))
-        judged = app_log.judge_on_arrival(events, current.read(LAST_SIGHTINGS), quiet_seconds)
+        handled = current.read_matching(JUDGED_EVENTS, batch, ["seq"])
+        events = materialize(app_log.product_events(batch.join(handled, "seq", "left_anti")))
+        last_seen = current.read_matching(LAST_SIGHTINGS, events, app_log.EVENT_IDENTITY)
+        judged = app_log.judge_on_arrival(events, last_seen, quiet_seconds)
         current.commit(
-            append={USAGE_EVENTS: judged.where("NOT is_repeat")},
-            upsert={LAST_SIGHTINGS: first_per_group(judged, app_log.EVENT_IDENTITY, ["seq DESC"])},
+            append={USAGE_EVENTS: judged.where("NOT is_repeat"), JUDGED_EVENTS: events},
+            upsert={LAST_SIGHTINGS: first_per_group(events, app_log.EVENT_IDENTITY, ["seq DESC"])},
         )
 
     return into_store(store, "usage-events", log.where("kind = 'product'"), merge)
@@ -71,7 +75,7 @@ def progress_writer(store: Store, log: DataFrame) -> DataStreamWriter:
 
     def publish(current: Store, batch: DataFrame) -> None:
         changed = materialize(batch)
-        in_runs = current.read(SOURCE_PROGRESS).join(changed.select("run_id"), "run_id", "left_semi")
+        in_runs = current.read_matching(SOURCE_PROGRESS, changed, ["run_id"])
         unchanged = in_runs.join(changed.select("run_id", "source"), ["run_id", "source"], "left_anti")
         sums = named(sources="count(*)", **{counter: f"try_sum({counter})" for counter in _COUNTERS})
         totals = changed.unionByName(unchanged).groupBy("run_id").agg(*sums)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.filesystem import FileSystem
-from hireloom.session import short_lived_steps
+from hireloom.session import apply_query_defaults, scratch_path, short_lived_steps
+from hireloom.sources.manifest import Manifest
 from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import Table
 
@@ -17,14 +18,30 @@ Job = Callable[[Store, DataFrame], DataStreamWriter]
 _ATTEMPTS = 5
 
 
-def read_stream(spark: SparkSession, table: Table, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's files as a stream, oldest first. Files added to its folder later are picked up."""
-    path = table.path(data_dir)
+def read_stream(
+    spark: SparkSession,
+    table: Table,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """A table's files as a stream, oldest first. Files added to its folder later are picked up.
+
+    Either limit cuts a backlog into batches. Of a table that a store has changed, the current state is streamed.
+    """
+    apply_query_defaults(spark)
+    location = table.location(Manifest.latest(spark, data_dir, data_dir))
+    if len(location["folders"]) == 1 and not location["updates"]:
+        path = location["folders"][0]
+    else:
+        table.scan(spark, **location).write.parquet(path := scratch_path(spark, table.name))
     if FileSystem(spark, path).is_file(path):
         # A file source takes a folder or a pattern; this pattern matches just the one file.
-        path = f"{data_dir}/{{{table.name}.parquet}}"
-    reader = spark.readStream.schema(table.ddl)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    given = {name: limit for name, limit in limits.items() if limit}
+    return spark.readStream.schema(table.ddl).options(**given).parquet(path)
 
 
 def into_store(

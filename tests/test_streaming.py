@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hireloom.plans.clicks import CLICKS
+from hireloom.plans.jobs import merge_patches
 from hireloom.plans.stages import tracked_applications
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, LINK_HITS, MAIL_FETCHES, STAGE_EVENTS
@@ -24,8 +25,9 @@ def stream(spark, tmp_path, monkeypatch):
     def run(store: Store, table, make_writer, *batches: list[dict]) -> Store:
         folder = Path(table.path(tmp_path))
         folder.mkdir()
-        for number, rows in enumerate(batches):
-            pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), folder / f"{number}.parquet")
+
+        def arrive(number: int) -> None:
+            pq.write_table(pa.Table.from_pylist(batches[number], arrow_schema(table)), folder / f"{number}.parquet")
             os.utime(folder / f"{number}.parquet", (number + 1, number + 1))
 
         def start() -> None:
@@ -35,9 +37,12 @@ def stream(spark, tmp_path, monkeypatch):
             commit(self, **changes)
             raise RuntimeError("power cut")
 
+        arrive(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(Store, "commit", commit_and_crash)
             start()
+        for number in range(1, len(batches)):
+            arrive(number)
         start()
         return store.reopened()
 
@@ -79,9 +84,9 @@ def test_a_redelivered_stage_request_counts_once(store_of, stream):
     assert values(store.read(STAGE_EVENTS), "occurred_at") == [5, 50]
 
 
-def test_a_change_is_signalled_only_for_lists_that_changed(store_of, stream):
+def test_a_change_is_signalled_only_for_lists_that_changed(spark, tmp_path, stream):
     first, second = job("a", status="ready", updated_at="2"), job("b", status="skipped", updated_at="10")
-    store = stream(store_of(), JOBS, jobs.revision_writer, [first], [second])
+    store = stream(Store(spark, str(tmp_path / "store"), str(tmp_path)), JOBS, jobs.revision_writer, [first], [second])
     current = ["2:1:processing,ready", "2:2:all", "none:0:applied,in_progress"]
     assert values(store.read(jobs.REVISIONS), "revision") == current
     assert values(store.read(jobs.REVISION_CHANGES), "revision") == ["2:1:all", *current]
@@ -122,3 +127,31 @@ def test_progress_takes_each_counter_from_its_latest_report(store_of, stream):
     assert values(
         store.read(logs.RUN_PROGRESS), "sources terms_total terms_processed job_cards_found"
     ) == [(2, 10, 2, 3)]
+
+
+def test_an_unseen_event_that_arrives_out_of_order_stops_the_stream(store_of, stream):
+    batches = [[logged(seq, "product", "click", None, None)] for seq in (20, 10)]
+    with pytest.raises(StreamingQueryException, match="event 10 arrived out of order"):
+        stream(store_of(), APP_LOG, logs.usage_event_writer, *batches)
+
+
+def test_a_batch_with_one_key_writes_one_row_of_a_large_state(spark, store_of, stream):
+    events = [logged(seq, "product", "click", None, None, actor=str(seq)) for seq in range(1_001)]
+    store = stream(store_of(), APP_LOG, logs.usage_event_writer, events[:-1], events[-1:])
+    assert store.read(logs.LAST_SIGHTINGS).count() == 1_001
+    assert spark.read.parquet(*store.last_change(logs.LAST_SIGHTINGS)).count() == 1
+
+
+def test_a_patch_changes_the_revision_token_once(spark, store_of):
+    store = store_of(jobs=[job("a")], app_log=[request(1, "job_patch", "a", {"status": "ready"})])
+
+    def ready_tokens() -> list[str]:
+        catch_up(jobs.revision_writer(store.reopened(), read_stream(spark, JOBS, store.data_dir)))
+        return values(store.reopened().read(jobs.REVISION_CHANGES).where("status_filter LIKE '%ready'"), "revision")
+
+    assert ready_tokens() == ["none:0:processing,ready"]
+    merge_patches(store, store.read(APP_LOG))
+    patched = "2025-03-04T12:00:01.000Z:1:processing,ready"
+    assert ready_tokens() == ready_tokens() == [patched, "none:0:processing,ready"]
+    assert patched in values(jobs.stream_jobs_revision(spark, store.root), "revision")
+    assert jobs.stream_stage_tracking(spark, store.root).isEmpty()
