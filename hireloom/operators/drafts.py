@@ -64,7 +64,7 @@ def _class_of(text: str, classes: dict[str, tuple[str, ...]]) -> str:
 
 
 def draft_listings(contents: DataFrame) -> DataFrame:
-    """One listing draft per row of ``pages.page_contents``, for a person to confirm."""
+    """One listing draft per row of ``pages.page_lines``, for a person to confirm."""
     heading = "coalesce(page_title, og_title)"
     with_colon = r"array_join(filter(split(content, '\n'), line -> contains(line, ':')), '\n')"
     titled = derive_once(

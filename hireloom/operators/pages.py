@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import urljoin
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
-from hireloom.functions.markup import Scope, line_of, parse_html, text_of, tidy
+from hireloom.functions.markup import Scope, line_of, lines_of, parse_html, text_of, tidy
 from hireloom.functions.sql import derive, derive_once, let, literal, named, one_of, project
 from hireloom.functions.text import SPACE, collapsed, non_empty, replaced, trimmed, truncated
 from hireloom.functions.urls import url_key
 from hireloom.operators.grouping import attach, first_per_group
-from hireloom.session import spread
+from hireloom.session import materialize, spread
 from hireloom.sources.feeds import VISA_STUB_PREFIX
 
 
@@ -214,13 +214,16 @@ def refill_descriptions(jobs: DataFrame, pages: DataFrame) -> DataFrame:
         OR startswith(job_description, {literal(VISA_STUB_PREFIX)})"""
     )
     saved = project(fetched(pages, "detail"), "page_id html", job_url="url")
-    paired = poor.join(first_per_group(saved, ["job_url"], ["page_id DESC"]), "job_url", "left")
+    # Pages are chosen by their ids alone, and only the chosen ones are read and reduced to text.
+    wanted = saved.drop("html").join(poor.select("job_url"), "job_url", "left_semi")
+    latest = materialize(wanted.groupBy("job_url").agg(*named(page_id="max(page_id)")).select("page_id"))
+    texts = derive_once(saved.join(latest, "page_id", "left_semi"), page_text=_page_text("html")).drop("html")
     is_usable = f"(length(page_text) > {_SHORTEST_DESCRIPTION}) IS TRUE"
     return derive(
-        derive_once(paired, page_text=_page_text("html")),
+        poor.join(texts, "job_url", "left"),
         refilled=is_usable,
         job_description=f"if({is_usable}, page_text, job_description)",
-    ).drop("html", "page_text")
+    ).drop("page_text")
 
 
 # What surrounds the content of a job page, and what marks the content itself.
@@ -250,7 +253,7 @@ def _is_content(element: Element) -> bool:
     )
 
 
-def _read_job_page(html: str) -> tuple:
+def _read_job_page(html: str, as_text: Callable[[Element], str]) -> tuple:
     page = parse_html(html)
     metas = list(page.iter("meta"))[::-1]
     names = {meta.get("name"): meta.get("content") for meta in metas}
@@ -265,7 +268,18 @@ def _read_job_page(html: str) -> tuple:
         element.clear()
         element.tag, element.tail = "removed", following_text
     content = next(filter(_is_content, page.iter()), next(page.iter("body"), page))
-    return (*map(tidy, metadata), text_of(content))
+    return (*map(tidy, metadata), as_text(content))
+
+
+def _read_job_pages(pages: DataFrame, as_text: Callable[[Element], str]) -> DataFrame:
+    columns = _strings("page_title meta_description og_title og_description og_site content")
+    page = per_row(lambda html: _read_job_page(html, as_text), columns, "html")
+    return spread(fetched(pages, "detail")).withColumn("page", page).selectExpr("page_id", "url", "page.*")
+
+
+def page_lines(pages: DataFrame) -> DataFrame:
+    """Metadata and the whole main content of each saved job page, one block to a line."""
+    return _read_job_pages(pages, lines_of)
 
 
 def page_contents(pages: DataFrame) -> DataFrame:
@@ -273,9 +287,7 @@ def page_contents(pages: DataFrame) -> DataFrame:
 
     ``labelled_text`` puts the metadata above the content, as one text for a reader or a model.
     """
-    metadata = "page_title meta_description og_title og_description og_site"
-    page = per_row(_read_job_page, _strings(f"{metadata} content"), "html")
-    read = spread(fetched(pages, "detail")).withColumn("page", page).selectExpr("page_id", "url", "page.*")
+    read = _read_job_pages(pages, text_of)
     spaced = replaced(replaced("content", r"[ \t]{2,}|\t", " "), rf"\n{SPACE}*\n", "\n\n")
     labels = """concat_ws('\\n',
         'Page Title: ' || page_title,

@@ -56,4 +56,4 @@ def listing_draft_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, employer, location, salary and further listing fields inferred from every saved job page."""
     saved = CRAWL_PAGES.read(spark, data_dir)
     cards = pages.graduate_cards(saved).unionByName(pages.result_cards(saved), allowMissingColumns=True)
-    return drafts.completed_from_cards(drafts.draft_listings(pages.page_contents(saved)), cards)
+    return drafts.completed_from_cards(drafts.draft_listings(pages.page_lines(saved)), cards)
