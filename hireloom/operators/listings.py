@@ -33,14 +33,16 @@ BOARD_COUNTRIES = {
     "gradcracker": ["united kingdom"],
     "ukvisajobs": ["united kingdom"],
     **dict.fromkeys(KOREAN_BOARDS, ["south korea", "worldwide"]),
-    "glassdoor": (
-        "australia, austria, belgium, brazil, canada, france, germany, hong kong, india, ireland, italy, "
-        "mexico, netherlands, new zealand, singapore, spain, switzerland, united kingdom, united states, vietnam"
-    ).split(", "),
-    "adzuna": (
-        "australia, austria, belgium, brazil, canada, france, germany, india, italy, mexico, netherlands, "
-        "new zealand, poland, singapore, south africa, spain, switzerland, united kingdom, united states"
-    ).split(", "),
+    "glassdoor": [
+        "australia", "austria", "belgium", "brazil", "canada", "france", "germany", "hong kong", "india", "ireland",
+        "italy", "mexico", "netherlands", "new zealand", "singapore", "spain", "switzerland", "united kingdom",
+        "united states", "vietnam",
+    ],
+    "adzuna": [
+        "australia", "austria", "belgium", "brazil", "canada", "france", "germany", "india", "italy", "mexico",
+        "netherlands", "new zealand", "poland", "singapore", "south africa", "spain", "switzerland", "united kingdom",
+        "united states",
+    ],
 }
 
 REPEAT_KEY = ["run_id", "feed", "repeat_key"]
@@ -107,10 +109,12 @@ class Target:
     cities: Sequence[str] = ()
     blocked_keywords: Sequence[str] = ()
 
+    def is_served_by(self, board: str) -> bool:
+        return board not in BOARD_COUNTRIES or place_key(self.country) in BOARD_COUNTRIES[board]
+
     def verdict(self) -> str:
         """Over ``source``, ``location`` and ``employer``: the first reason to drop a listing, else ``kept``."""
-        country = place_key(self.country)
-        foreign = [board for board, countries in BOARD_COUNTRIES.items() if country not in countries]
+        foreign = [board for board in BOARD_COUNTRIES if not self.is_served_by(board)]
         keywords = [keyword.strip().lower() for keyword in self.blocked_keywords if keyword.strip()]
         reasons = {
             "source_not_allowed": one_of("source", foreign),

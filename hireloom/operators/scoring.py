@@ -15,6 +15,7 @@ from hireloom.functions.sql import count_true, derive, derive_once, literal, pro
 from hireloom.functions.text import SPACE, extracted, non_blank, replaced
 from hireloom.operators.app_log import entries
 from hireloom.operators.grouping import first_per_group
+from hireloom.session import materialize
 
 # Takes jobs and returns them with ``model_score`` and ``model_reason``, null where it has no answer.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -135,4 +136,4 @@ def with_shortlist_pick(jobs: DataFrame, size: int, min_score: float) -> DataFra
     qualified = project(jobs.where(f"suitability_score >= {literal(min_score)}"), "id job_url suitability_score")
     best = qualified.orderBy(["suitability_score", "job_url"], ascending=[False, True]).limit(size)
     picks = project(best, "id", pick="row_number() OVER (ORDER BY suitability_score DESC, job_url)")
-    return jobs.join(picks, "id", "left")
+    return jobs.join(materialize(picks), "id", "left")

@@ -17,7 +17,7 @@ from hireloom.functions.arrow import per_batch
 from hireloom.functions.numbers import rounded_percent
 from hireloom.functions.sql import derive, derive_once, named, project
 from hireloom.operators.grouping import as_lookup, attach
-from hireloom.session import for_heavy_work
+from hireloom.session import for_heavy_work, run_together
 
 # From this score on, a name's segments are long enough to be selective join keys.
 SEGMENT_JOIN_FROM = 75
@@ -129,8 +129,12 @@ def _by_common_subsequence(names: DataFrame, others: DataFrame, min_score: int)
 
     bands = [_band(_shortest_partner("shortest", min_score)), _band(_longest_partner("longest", min_score))]
     probes = _tiles(names, "name").selectExpr("names", f"explode(sequence({', '.join(bands)})) AS band")
-    tile_pairs = probes.join(project(_tiles(others, "other"), "others band"), "band")
-    return per_batch(for_heavy_work(tile_pairs), candidates, "name STRING, other STRING")
+    other_tiles = project(_tiles(others, "other"), "others band")
+    n_names, lookup = run_together(
+        names.sparkSession, [names.count, lambda: as_lookup(other_tiles, "octet_length(other) + 16", made_of=others)]
+    )
+    tile_pairs = for_heavy_work(probes, tasks=n_names // NAMES_PER_TILE).join(lookup, "band")
+    return per_batch(tile_pairs, candidates, "name STRING, other STRING")
 
 
 def _band(length: str) -> str:

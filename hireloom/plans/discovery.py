@@ -18,7 +18,7 @@ from hireloom.plans.sponsors import licensed_sponsors
 from hireloom.session import materialize, run_together, spread
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
 from hireloom.sources.store import Store
-from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, SPONSOR_LINES, Table
+from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, Table
 
 DISCOVERY_RUNS = Table(
     "discovery_runs",
@@ -37,6 +37,10 @@ class NothingCollected(RuntimeError):
     """Sources failed, and the others gave no wanted listing."""
 
 
+class NoSourceForCountry(ValueError):
+    """No wanted board lists jobs in the target country."""
+
+
 @dataclass(frozen=True)
 class DiscoverySettings:
     """``sources`` limits the run to some boards; ``scorer`` defaults to the model replies in the log."""
@@ -50,6 +54,17 @@ class DiscoverySettings:
     min_shortlist_score: int = 50
     shortlist_size: int = 10
 
+    def useful_feeds(self) -> list[Feed]:
+        """The feeds that may carry a wanted board which serves the country; it is an error if there is none."""
+
+        def is_wanted(board: str) -> bool:
+            return self.target.is_served_by(board) and (self.sources is None or board in self.sources)
+
+        useful = [feed for feed in self.feeds if not feed.boards or any(map(is_wanted, feed.boards))]
+        if not useful:
+            raise NoSourceForCountry(f"none of the wanted sources serves {self.target.country!r}")
+        return useful
+
 
 def run_discovery(
     store: Store, settings: DiscoverySettings = DiscoverySettings(), take_over: bool = False
@@ -74,12 +89,13 @@ def run_discovery(
 
 
 def _discover(store: Store, settings: DiscoverySettings) -> tuple[DataFrame, list[str]]:
-    jobs = store.read(JOBS)
+    jobs, feeds = store.read(JOBS), settings.useful_feeds()
+    records = store.read(FEED_RECORDS).where(one_of("feed", [feed.name for feed in feeds]))
     collection, register = run_together(
         store.spark,
         [
-            lambda: collect_listings(spread(store.read(FEED_RECORDS)), settings.feeds),
-            lambda: licensed_sponsors(store.read(SPONSOR_LINES)),
+            lambda: collect_listings(spread(records), feeds),
+            lambda: licensed_sponsors(store),
         ],
     )
     wanted = collection.listings.where(f"{settings.target.verdict()} = 'kept'")
@@ -92,8 +108,9 @@ def _discover(store: Store, settings: DiscoverySettings) -> tuple[DataFrame, lis
     waiting = derive(imported, is_new="true").unionByName(derive(jobs.where(scoring.IS_UNSCORED), is_new="false"))
     scorer = settings.scorer or scoring.logged_reply_scorer(store.read(APP_LOG))
     scored = materialize(scoring.score_jobs(waiting, scorer, settings.rules))
+    # Picks and matches are small tables of their own, so the wide rows are not written again before the commit.
     picked = scoring.with_shortlist_pick(scored, settings.shortlist_size, settings.min_shortlist_score)
-    return materialize(sponsors.with_sponsor_match(picked, register, settings.min_sponsor_score)), collection.errors
+    return sponsors.with_sponsor_match(picked, register, settings.min_sponsor_score), collection.errors
 
 
 def _start(store: Store, take_over: bool) -> dict[str, str]:

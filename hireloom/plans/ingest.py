@@ -137,7 +137,7 @@ def feed_ukvisa_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = project(listings, "seq run_id source source_job_id", _COMMON, "job_type")
     folder = scratch_path(spark, "visa-listings")
     files.write_json_dataset(dataset, folder)
-    return files.read_json_dataset(spark, folder, dataset.schema)
+    return files.read_json_dataset(spark, folder, dataset.schema, skip_damaged=True)
 
 
 def feed_startup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +146,12 @@ def feed_startup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(listings, "seq run_id source", _COMMON, "job_type application_link is_remote")
 
 
-def feed_gradcracker_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings of the graduate board, read from its records in the JSON folder form that its crawler uses."""
-    folder = scratch_path(spark, "graduate-records")
-    files.write_json_dataset(FEED_RECORDS.read(spark, data_dir).where("feed = 'gradcracker'"), folder)
-    records = files.read_json_dataset(spark, folder, FEED_RECORDS.ddl)
+def feed_gradcracker_listings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Listings of the graduate board, from its feed records or from its crawler's ``folder`` of JSON files."""
+    if folder is None:
+        records = _feed_records(spark, data_dir, [boards.GRADCRACKER])
+    else:
+        records = files.read_record_files(spark, folder, boards.GRADCRACKER.name, run_id=folder)
     listings = ops.normalize(records, [boards.GRADCRACKER])
     return project(listings, "seq run_id source", _COMMON, "deadline application_link disciplines")
 

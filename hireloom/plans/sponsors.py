@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,15 @@ from hireloom.functions.text import matches
 from hireloom.functions.times import utc_day
 from hireloom.operators import job_lists
 from hireloom.operators import sponsors as ops
-from hireloom.operators.grouping import numbered
+from hireloom.operators.grouping import attach, numbered
 from hireloom.session import materialize
 from hireloom.sources import files
 from hireloom.sources.registers import REGISTER_FIELDS, parse_lines, register_entries
 from hireloom.sources.store import Store
 from hireloom.sources.tables import JOBS, SPONSOR_LINES, Table
 
+log = logging.getLogger(__name__)
+
 REGISTERS = Table(
     "sponsor_registers",
     """provider_id STRING, country_key STRING, updated_at TIMESTAMP, entries BIGINT,
@@ -25,6 +28,10 @@ REGISTERS = Table(
     key=("provider_id",),
 )
 _REGISTER_FILE = Table("sponsor_register_files", ", ".join(f"{field} STRING" for field in REGISTER_FIELDS))
+# The entries of the current register files, with the country and order that these files do not hold.
+REGISTER_ENTRIES = Table(
+    "sponsor_register_entries", f"provider_id STRING, country_key STRING, line_id BIGINT, {_REGISTER_FILE.ddl}"
+)
 # Provider ids that can stand in a file name as they are.
 _PLAIN_NAME = r"^[a-z0-9-]{1,30}\z"
 
@@ -36,6 +43,10 @@ class Refresh:
     rejected: list[str]
     expired_files: list[str]
 
+    @property
+    def errors(self) -> list[str]:
+        return [f"{name}: the download lists no sponsor, so any earlier register stays" for name in self.rejected]
+
 
 def refresh_registers(store: Store, lines: DataFrame) -> Refresh:
     """Store each provider's download as a dated, fully quoted CSV and make it the current register.
@@ -59,13 +70,18 @@ def refresh_registers(store: Store, lines: DataFrame) -> Refresh:
     in_order = entries.sortWithinPartitions("register", "line_id")
     files.write_csv(in_order.select("register", *REGISTER_FIELDS), folder, "register")
     accepted = derive(providers.where("entries > 0"), current_file=f"{literal(f'{folder}/register=')} || register")
-    store.commit(upsert={REGISTERS: accepted})
+    standing = attach(store.read(REGISTER_ENTRIES), accepted.select("provider_id"), ["provider_id"], "left_anti")
+    in_force = standing.unionByName(REGISTER_ENTRIES.conform(entries))
+    store.commit(upsert={REGISTERS: accepted}, replace={REGISTER_ENTRIES: in_force})
 
     outcomes = project(providers, "provider_id entries expired").collect()
-    return Refresh(
+    refresh = Refresh(
         rejected=sorted(row.provider_id for row in outcomes if not row.entries),
         expired_files=sorted(row.expired for row in outcomes if row.entries and row.expired),
     )
+    for error in refresh.errors:
+        log.warning("register %s", error)
+    return refresh
 
 
 def current_registers(store: Store) -> DataFrame:
@@ -80,15 +96,35 @@ def current_registers(store: Store) -> DataFrame:
     return located.join(providers, "register").select("provider_id", *REGISTER_FIELDS).fillna("")
 
 
-def licensed_sponsors(lines: DataFrame, country: str | None = None) -> DataFrame:
-    """The distinct sponsors in downloaded register lines, ready for matching."""
-    return ops.distinct_sponsors(register_entries(ops.in_country(lines, country)))
+def entries_in_force(store: Store, country: str | None = None) -> DataFrame:
+    """The entries of the stored registers or, before the first refresh, of the downloads as they are."""
+    if store.holds(REGISTER_ENTRIES):
+        return ops.in_country(store.read(REGISTER_ENTRIES), country)
+    return register_entries(ops.in_country(store.read(SPONSOR_LINES), country))
+
+
+def licensed_sponsors(store: Store, country: str | None = None) -> DataFrame:
+    """The distinct sponsors among the ``entries_in_force``, ready for matching."""
+    return ops.distinct_sponsors(entries_in_force(store, country))
+
+
+def match_sponsors(store: Store, min_score: int = 50, country: str | None = None) -> DataFrame:
+    """Store every job's best sponsor score and the matching names, writing only the jobs for which they change.
+
+    Returns each job's score, names and category before and after, and whether it ``changed``.
+    """
+    state = {"score": "sponsor_match_score", "names": "sponsor_names", "category": ops.CATEGORY}
+    before, after = ({f"{name}_{when}": value for name, value in state.items()} for when in ("before", "after"))
+    matched = ops.with_sponsor_match(derive(store.read(JOBS), **before), licensed_sponsors(store, country), min_score)
+    is_same = "score_before <=> score_after AND names_before <=> names_after"
+    compared = derive(derive(matched, **after), changed=f"NOT ({is_same})")
+    store.commit(upsert={JOBS: compared.where("changed")})
+    return compared.selectExpr("id AS job_id", *before, *after, "changed")
 
 
-def match_sponsors(store: Store, min_score: int = 50, country: str | None = None) -> None:
-    """Store every job's best sponsor score and the matching names."""
-    sponsors = licensed_sponsors(store.read(SPONSOR_LINES), country)
-    store.commit(replace={JOBS: ops.with_sponsor_match(store.read(JOBS), sponsors, min_score)})
+def rematch_sponsors(store: Store, lines: DataFrame, min_score: int = 50) -> tuple[Refresh, DataFrame]:
+    """Store a new download and match all jobs against what is then stored. An empty download loses no match."""
+    return refresh_registers(store, lines), match_sponsors(store, min_score)
 
 
 def sponsor_register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +146,21 @@ def sponsor_search(
     spark: SparkSession, data_dir: str, min_score: int = 50, limit: int = 10, country: str | None = None
 ) -> DataFrame:
     """Each employer's most similar licensed sponsors by normalised company name."""
-    sponsors = licensed_sponsors(SPONSOR_LINES.read(spark, data_dir), country)
+    sponsors = licensed_sponsors(Store.view(spark, data_dir), country)
     found = derive(ops.sponsor_matches(JOBS.read(spark, data_dir), sponsors, min_score, limit), band=ops.SCORE_BAND)
     return project(found, "employer provider_id organisation_name matched_name score band rank")
 
 
 def sponsor_match_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """All near-identical employer and sponsor names, found through shared name segments."""
-    sponsors = licensed_sponsors(SPONSOR_LINES.read(spark, data_dir))
+    sponsors = licensed_sponsors(Store.view(spark, data_dir))
     found = ops.sponsor_matches(JOBS.read(spark, data_dir), sponsors, ops.POTENTIAL_FROM)
     return project(found, "employer provider_id organisation_name score")
 
 
 def sponsor_directory(spark: SparkSession, data_dir: str, country: str | None = "united kingdom") -> DataFrame:
     """Place, routes and ratings of each sponsor in a country."""
-    return ops.directory(register_entries(ops.in_country(SPONSOR_LINES.read(spark, data_dir), country)))
+    return ops.directory(entries_in_force(Store.view(spark, data_dir), country))
 
 
 def sponsor_register_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +173,7 @@ def sponsored_shortlist(spark: SparkSession, data_dir: str, min_salary: float =
     is_open = "status IN ('discovered', 'processing', 'ready') AND closed_at IS NULL"
     open_jobs = JOBS.read(spark, data_dir).where(is_open)
     well_paid = project(job_lists.paying(open_jobs, "at_least", min_salary), "id employer salary_max suitability_score")
-    sponsors = licensed_sponsors(SPONSOR_LINES.read(spark, data_dir))
+    sponsors = licensed_sponsors(Store.view(spark, data_dir))
     sponsored = ops.with_sponsor_match(well_paid, sponsors, ops.POTENTIAL_FROM).where("sponsor_match_score > 0")
     listed = derive(sponsored, job_id="id", category=ops.CATEGORY)
     ranked = numbered(listed, ["category"], [f"{job_lists.SCORE} DESC", "id"])

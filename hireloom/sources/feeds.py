@@ -24,7 +24,7 @@ from hireloom.functions.payloads import (
     shaped,
 )
 from hireloom.functions.salary import pound_text, range_text
-from hireloom.functions.sql import let, literal, only
+from hireloom.functions.sql import array_of, let, literal, only
 from hireloom.functions.text import collapsed, extracted, non_blank, non_empty
 from hireloom.functions.times import utc_day
 from hireloom.vocabulary import KOREAN_BOARDS
@@ -33,7 +33,7 @@ LISTING_TYPES = {
     **dict.fromkeys(
         """source source_job_id job_url title employer location salary job_description job_type job_function
         application_link skills date_posted deadline disciplines degree_required starting emails
-        salary_currency salary_interval""".split(),
+        salary_currency salary_interval details""".split(),
         "STRING",
     ),
     "salary_min_amount": "DOUBLE",
@@ -49,7 +49,8 @@ class Feed:
     ``items`` turns the column ``payload`` into an array of records, or null if it is unreadable.
     ``columns`` maps listing columns to expressions over one record, called ``item``; a record without
     ``source`` or ``job_url`` is no listing. Listings of a run that agree on the first non-null of
-    ``repeat_key`` are repeats; an empty key keeps them all.
+    ``repeat_key`` are repeats; an empty key keeps them all. ``boards`` lists every ``source`` that the feed
+    can give, so that runs for other boards can skip it; leave it empty if that is not known.
     """
 
     name: str
@@ -57,6 +58,7 @@ class Feed:
     columns: Mapping[str, str]
     repeat_key: tuple[str, ...] = ("job_url",)
     unknown_employer: str = "Unknown Employer"
+    boards: tuple[str, ...] = ()
 
 
 def one_object(shape: Shape) -> str:
@@ -82,6 +84,21 @@ def _on_one_line(columns: Mapping[str, str]) -> dict[str, str]:
 
 _BOARD_ID = ("source_job_id", "job_url")
 
+_GENERAL_BOARDS = ("indeed", "linkedin", "glassdoor", "gradcracker")
+# What the general feed may say about the role and the company. It is kept together as one JSON object.
+_DETAILS = (
+    "job_level", "listing_type", "experience_range", "vacancy_count", "work_from_home_type", "salary_source",
+    "company_url", "company_url_direct", "company_logo", "company_industry", "company_description",
+    "company_addresses", "company_num_employees", "company_revenue", "company_rating", "company_reviews_count",
+)
+
+
+def _details() -> str:
+    values = f"transform(array({', '.join(f'item.{key}' for key in _DETAILS)}), text -> {non_blank('text')})"
+    given = f"map_filter(map_from_arrays({array_of(_DETAILS)}, {values}), (key, text) -> text IS NOT NULL)"
+    return let("given", given, "if(size(given) > 0, to_json(given), NULL)")
+
+
 GENERAL = Feed(
     "general",
     one_object(
@@ -90,10 +107,11 @@ GENERAL = Feed(
             job_function min_amount max_amount currency interval is_remote""",
             emails="STRING",
             skills="STRING",
+            **dict.fromkeys(_DETAILS, "STRING"),
         )
     ),
     {
-        "source": only(f"lower({loose_text('item.site')})", ("indeed", "linkedin", "glassdoor", "gradcracker")),
+        "source": only(f"lower({loose_text('item.site')})", _GENERAL_BOARDS),
         **read_as(
             loose_text,
             source_job_id="id",
@@ -111,6 +129,7 @@ GENERAL = Feed(
         ),
         **read_as(loose_number, salary_min_amount="min_amount", salary_max_amount="max_amount"),
         **read_as(non_blank, skills="skills", emails="emails"),
+        "details": _details(),
         "is_remote": loose_boolean("item.is_remote"),
         "salary": range_text(
             loose_number("item.min_amount"),
@@ -119,6 +138,7 @@ GENERAL = Feed(
             loose_text("item.interval"),
         ),
     },
+    boards=_GENERAL_BOARDS,
 )
 
 ADZUNA = Feed(
@@ -147,6 +167,7 @@ ADZUNA = Feed(
         "salary": range_text(loose_number("item.salary_min"), loose_number("item.salary_max")),
     },
     repeat_key=_BOARD_ID,
+    boards=("adzuna",),
 )
 
 _CAFE_RESULTS = [
@@ -202,6 +223,7 @@ HIRING_CAFE = Feed(
         ),
     },
     repeat_key=_BOARD_ID,
+    boards=("hiringcafe",),
 )
 
 # The visa board's yes/no flags and the phrases that stand for them in a description.
@@ -250,6 +272,7 @@ UK_VISA = Feed(
         ),
     },
     repeat_key=_BOARD_ID,
+    boards=("ukvisajobs",),
 )
 
 _CRAWLED_RECORD = one_object(
@@ -285,6 +308,7 @@ STARTUP = Feed(
         ),
         "is_remote": f"contains(lower({plain_text('item.location')}), 'remote')",
     },
+    boards=("startupjobs",),
 )
 
 GRADCRACKER = Feed(
@@ -298,6 +322,7 @@ GRADCRACKER = Feed(
             array_join({each(shaped("item.disciplines", [ANY]), as_string("element"))}, ', '))""",
     },
     repeat_key=(),
+    boards=("gradcracker",),
 )
 
 KOREAN = Feed(
@@ -328,6 +353,7 @@ KOREAN = Feed(
         "is_remote": as_boolean("item.is_remote"),
     },
     unknown_employer="Unknown Company",
+    boards=KOREAN_BOARDS,
 )
 
 WANTED = Feed(
@@ -348,6 +374,7 @@ WANTED = Feed(
         ),
     },
     unknown_employer="Unknown Company",
+    boards=("wanted",),
 )
 
 _ALWAYS_OPEN = "상시채용"
@@ -373,6 +400,7 @@ JUMPIT = Feed(
         "skills": _joined(each("item.techStacks", plain_text("element.title"))),
     },
     unknown_employer="Unknown Company",
+    boards=("jumpit",),
 )
 
 _POSTING_SECONDS = extracted("string(item.`posting-timestamp`)", r"^0*([1-9]\d{0,10})\z")
@@ -405,6 +433,7 @@ SARAMIN = Feed(
         "date_posted": f"string({utc_day(f'bigint({_POSTING_SECONDS})')})",
     },
     unknown_employer="Unknown Company",
+    boards=("saramin",),
 )
 
 BOARD_FEEDS = (GENERAL, ADZUNA, HIRING_CAFE, UK_VISA, STARTUP, GRADCRACKER, KOREAN, WANTED, JUMPIT, SARAMIN)

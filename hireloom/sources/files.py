@@ -38,9 +38,12 @@ def write_json_dataset(rows: DataFrame, folder: str) -> None:
     rows.write.json(folder)
 
 
-def read_json_dataset(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A folder of JSON lines, without the summary file and without unreadable files or records."""
-    reader = spark.read.schema(schema).options(mode="DROPMALFORMED", ignoreCorruptFiles=True)
+def read_json_dataset(
+    spark: SparkSession, folder: str, schema: StructType | str, skip_damaged: bool = False
+) -> DataFrame:
+    """A folder of JSON lines without its summary file. Unreadable files and records raise unless ``skip_damaged``."""
+    mode = "DROPMALFORMED" if skip_damaged else "FAILFAST"
+    reader = spark.read.schema(schema).options(mode=mode, ignoreCorruptFiles=skip_damaged)
     return reader.json(folder).where(_NOT_THE_SUMMARY)
 
 

@@ -151,7 +151,7 @@ def test_dataset_folders_skip_the_summary_and_broken_files(spark, tmp_path):
     for name, content in {"2.json": {"url": "b"}, "1.json": {"url": "a"}, "jobs.json": {"url": "summary"}}.items():
         (tmp_path / name).write_text(json.dumps(content))
     (tmp_path / "3.json").write_text('{"url": "cut')
-    assert values(files.read_json_dataset(spark, str(tmp_path), "url STRING"), "url") == ["a", "b"]
+    assert values(files.read_json_dataset(spark, str(tmp_path), "url STRING", skip_damaged=True), "url") == ["a", "b"]
     records = files.read_record_files(spark, str(tmp_path), "gradcracker", "run")
     assert values(listings.normalize(records), "seq job_url") == [(1, "a"), (2, "b")]
 
@@ -197,3 +197,12 @@ def test_a_second_run_is_refused_unless_it_takes_over(store_of):
         run_discovery(store, DiscoverySettings(Target("uk"), scorer=start_another_meanwhile))
     assert values(store.reopened().read(JOBS), "suitability_score") == [40]
     assert values(store.reopened().read(DISCOVERY_RUNS), "status") == ["cancelled", "completed"]
+
+
+def test_a_run_reads_only_feeds_that_can_serve_it(store_of):
+    korean = DiscoverySettings(Target("south korea"), sources=["wanted", "adzuna"])
+    assert [feed.name for feed in korean.useful_feeds()] == ["korean", "wanted"]
+    store = store_of()
+    with pytest.raises(ValueError, match="serves 'uk'"):
+        run_discovery(store, DiscoverySettings(Target("uk"), sources=["wanted"]))
+    assert values(store.reopened().read(DISCOVERY_RUNS), "status") == ["failed"]

@@ -102,3 +102,20 @@ def test_jobs_get_two_names_only_for_two_perfect_matches(spark, store_of):
     ]
     in_holland = sponsors.sponsor_search(spark, store.data_dir, min_score=90, limit=1, country=" Netherlands")
     assert values(in_holland, "employer organisation_name rank") == [("Acme", "THE ACME GROUP", 1)]
+
+
+def test_matching_follows_the_stored_registers_and_an_empty_download_loses_nothing(spark, store_of):
+    store = store_of(jobs=[job("acme"), job("zenith", employer="Zenith")])
+    first = register("uk", ["Acme Ltd,,,A,W"]) + register("nl", ["Zenith,,,A,W"], 10, country_key="netherlands")
+    sponsors.rematch_sponsors(store, frame(spark, SPONSOR_LINES, first))
+    assert values(sponsors.sponsor_search(spark, store.root, country="uk"), "employer score") == [("Acme", 100)]
+
+    second = register("uk", []) + register("nl", ["Zenits,,,A,W"], 10)
+    refresh, changes = sponsors.rematch_sponsors(store, frame(spark, SPONSOR_LINES, second))
+    assert refresh.rejected == ["uk"] and "no sponsor" in refresh.errors[0]
+    assert values(changes, "job_id score_before score_after category_after changed") == [
+        ("acme", 100, 100, "confirmed", False),
+        ("zenith", 100, 83, "potential", True),
+    ]
+    assert values(store.read(JOBS), "id sponsor_names") == [("acme", ["Acme Ltd"]), ("zenith", ["Zenits"])]
+    assert values(spark.read.parquet(store.last_change(JOBS)[-1]), "id") == ["zenith"]
