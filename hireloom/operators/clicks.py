@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from hireloom.functions import visitors
 from hireloom.functions.sql import derive, derive_once, literal, named, project
 from hireloom.functions.text import non_blank, trimmed
-from hireloom.functions.times import utc_day
+from hireloom.functions.times import text_time, utc_day
 from hireloom.functions.urls import host_of, is_web_url
-from hireloom.operators.grouping import has_large_group, numbered, top_per_group
+from hireloom.operators.grouping import attach, has_large_group, numbered, top_per_group
 from hireloom.session import materialize
 
 DAY = utc_day("clicked_at")
@@ -24,14 +24,18 @@ _COUNTS = {
 _LINK_COUNTS = ["click_count", "unique_opens", "bot_clicks", "human_clicks"]
 
 
-def resolve(hits: DataFrame, links: DataFrame) -> DataFrame:
+def resolve(hits: DataFrame, links: DataFrame, as_links_stood: bool = False) -> DataFrame:
     """One anonymous click per hit on an active link to the web.
 
     No raw address, agent or referrer is kept. The ``fingerprint`` tells visitors apart by network and
-    agent, and changes every UTC day so that nobody can be followed over time.
+    agent, and changes every UTC day so that nobody can be followed over time. With ``as_links_stood``, an
+    inactive link keeps the hits from before its ``updated_at``, which is when it was switched off.
     """
-    live = project(links.where(f"is_active AND {is_web_url('destination_url')}"), "token job_id", link_id="id")
-    cleaned = derive(hits.join(live, "token"), agent="lower(user_agent)", address=visitors.unmapped(trimmed("ip")))
+    usable = links.where(is_web_url("destination_url")).where("true" if as_links_stood else "is_active")
+    off_at = f"unix_millis({text_time('updated_at')}) / 1000BD"
+    live = project(usable, "token job_id is_active", link_id="id", off_at=off_at)
+    counted = hits.join(live, "token").where("is_active OR clicked_at < off_at" if as_links_stood else "true")
+    cleaned = derive(counted, agent="lower(user_agent)", address=visitors.unmapped(trimmed("ip")))
     known = derive_once(cleaned, is_bot=f"{visitors.is_bot('agent')} IS TRUE")
     located = derive(known, prefix=visitors.network_prefix("address"), software=non_blank("agent"))
     visitor = f"concat_ws('|', coalesce(prefix, 'na'), coalesce(software, 'na'), string({DAY}))"
@@ -75,18 +79,22 @@ def _also_as_total(scope: str) -> str:
 def _report_cells(clicks: DataFrame) -> DataFrame:
     """Clicks, distinct visitors and last click per day, job and link, for bots and humans apart.
 
-    A fingerprint fixes both its day and whether it is a bot, so these distinct counts can be added up into
-    totals. The fourth, weightless cell of a click records only that its job was reached on its day.
+    Clicks are first reduced to *visits*, one per visitor and link. A fingerprint fixes both its day and whether it
+    is a bot, so marking its first visit overall and at each job turns every distinct count into a plain sum.
     """
-    cells = derive(clicks, day=f"string({DAY})", visitor="unhex(fingerprint)").selectExpr(
-        "is_likely_bot",
-        "clicked_at",
-        """stack(4, 'job', job_id, job_id, visitor, 1, 'link', link_id, job_id, visitor, 1,
-                    'day', day, NULL, visitor, 1, 'day', day, job_id, NULL, 0
-        ) AS (section, item, reached, opener, weight)""",
+    visitor = "coalesce(unhex(fingerprint), binary(link_id))"
+    placed = derive(clicks, day=DAY, visitor=visitor, is_known="fingerprint IS NOT NULL")
+    visits = placed.groupBy("visitor", "day", "is_known", "is_likely_bot", "job_id", "link_id").agg(
+        *named(clicks="count(*)", last_click="max(clicked_at)")
     )
-    return cells.groupBy("section", "item", "reached", "is_likely_bot").agg(
-        *named(clicks="sum(weight)", opens="count(DISTINCT opener)", last_click="max(clicked_at)")
+    marked = derive(visits, before="lag(struct(job_id)) OVER (PARTITION BY visitor, day ORDER BY job_id, link_id)")
+    cells = marked.selectExpr(
+        "*",
+        """stack(3, 'link', link_id, true, 'job', job_id, NOT before <=> struct(job_id),
+                    'day', string(day), before IS NULL) AS (section, item, is_first)""",
+    )
+    return cells.withColumnRenamed("job_id", "reached").groupBy("section", "item", "reached", "is_likely_bot").agg(
+        *named(clicks="sum(clicks)", opens="count_if(is_known AND is_first)", last_click="max(last_click)")
     )
 
 
@@ -128,6 +136,16 @@ def report(clicks: DataFrame, jobs: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def daily_history(clicks: DataFrame, links: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each link's click counts per UTC day, with its job, its employer and whether it is still active."""
+    days = derive(clicks, day=DAY).groupBy("link_id", "day").agg(
+        *named(**_COUNTS, unique_opens="count(DISTINCT unhex(fingerprint))", last_clicked_at="max(clicked_at)")
+    )
+    linked = days.join(project(links, "job_id is_active", link_id="id"), "link_id")
+    described = attach(linked, project(jobs, "employer", job_id="id"), ["job_id"])
+    return project(described, "link_id day job_id employer is_active", *_LINK_COUNTS, "last_clicked_at")
+
+
 def audience(clicks: DataFrame) -> DataFrame:
     """Clicks per combination of device, browser, operating system and referrer host."""
     return clicks.groupBy("device_type", "ua_family", "os_family", "referrer_host").agg(*named(click_count="count(*)"))

@@ -27,13 +27,38 @@ STATS_PERIOD = ClickFilter(
 )
 
 
-def ingest_clicks(store: Store, hits: DataFrame) -> None:
-    """Append a batch of hits to the click table. Hits have no key, so hand each batch in once."""
-    store.commit(append={CLICKS: ops.resolve(hits, store.read(TRACER_LINKS))})
+def ingest_clicks(store: Store, hits: DataFrame, load: str | None = None, as_links_stood: bool = False) -> None:
+    """Append a batch of hits to the click table.
+
+    Hits have no key, so either hand each batch in once or name it: a ``load`` of the same name is stored only once.
+    """
+    if load is not None:
+        if store.mark(f"click load {load}"):
+            return
+        store.set_mark(f"click load {load}", True)
+    store.commit(append={CLICKS: ops.resolve(hits, store.read(TRACER_LINKS), as_links_stood)})
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.resolve(spread(LINK_HITS.read(spark, data_dir)), TRACER_LINKS.read(spark, data_dir))
+    """A store's click table, which needs no raw hits; where there is none, the hits resolved on the fly."""
+    store = Store.view(spark, data_dir)
+    if store.holds(CLICKS):
+        return store.read(CLICKS)
+    return ops.resolve(spread(store.read(LINK_HITS)), store.read(TRACER_LINKS))
+
+
+def click_history(
+    spark: SparkSession, data_dir: str, only: ClickFilter = ClickFilter(), include_bots: bool = True
+) -> DataFrame:
+    """Each link's daily clicks from the stored click table, in which links that were switched off keep their history.
+
+    Where no clicks are stored yet, the raw hits are first stored as the links stood at each of them.
+    """
+    store = Store.sandbox(spark, data_dir)
+    if not store.holds(CLICKS):
+        ingest_clicks(store, spread(store.read(LINK_HITS)), as_links_stood=True)
+    clicks = only.apply(store.read(CLICKS)).where("true" if include_bots else "NOT is_likely_bot")
+    return ops.daily_history(clicks, store.read(TRACER_LINKS), store.read(JOBS))
 
 
 def click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ import pytest
 
 from hireloom.operators.clicks import ClickFilter
 from hireloom.plans import clicks
-from hireloom.sources.tables import LINK_HITS
-from tests.support import hit, job, link, values
+from hireloom.sources.tables import LINK_HITS, TRACER_LINKS
+from tests.support import NOON_SECONDS, frame, hit, job, link, values
 
 
 def sha(text: str) -> str:
@@ -59,3 +59,30 @@ def test_a_report_can_be_narrowed_to_a_period_a_job_and_a_length(spark, tables):
 def test_a_range_may_not_end_before_it_starts():
     with pytest.raises(ValueError, match="ends before"):
         ClickFilter(start=2, end=1)
+
+
+def test_history_counts_hits_as_the_links_stood_and_outlives_the_raw_hits(spark, store_of):
+    links = [
+        link("on", "a"),
+        link("off", "gone", is_active=False),
+        link("just", "a", is_active=False, updated_at="2025-03-04T12:00:00.001Z"),
+        link("never", "a", is_active=False, updated_at="?"),
+    ]
+    hits = [hit(row["token"], NOON_SECONDS + step, ip="192.0.2.1") for row in links for step in (-1, 0, 1)]
+    store = store_of(jobs=[job("a")], tracer_links=links, link_hits=[*hits, hit("on", user_agent="curl")])
+    columns = "link_id employer is_active click_count unique_opens bot_clicks"
+    expected = [
+        ("link-just", "Acme", False, 2, 1, 0), ("link-off", None, False, 1, 1, 0), ("link-on", "Acme", True, 4, 2, 1)
+    ]
+    assert values(clicks.click_history(spark, store.data_dir), columns) == expected
+
+    for load in ("clicked_at % 2 = 0", "clicked_at % 2 = 1", "clicked_at % 2 = 0"):
+        clicks.ingest_clicks(store, store.read(LINK_HITS).where(load), load, as_links_stood=True)
+    store.commit(replace={LINK_HITS: LINK_HITS.empty(spark)})
+    assert values(clicks.click_history(spark, store.root), columns) == expected
+    store.commit(upsert={TRACER_LINKS: frame(spark, TRACER_LINKS, [link("on", "a", is_active=False)])})
+    assert values(
+        clicks.click_report(spark, store.root).where("section = 'total'"), "click_count unique_opens"
+    ) == [(6, 1), (7, 2)]
+    narrowed = clicks.click_history(spark, store.root, ClickFilter(NOON_SECONDS, NOON_SECONDS, "a"), include_bots=False)
+    assert values(narrowed, "link_id click_count") == [("link-just", 1), ("link-on", 1)]
