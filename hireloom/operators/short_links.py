@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.arrow import per_row
+from hireloom.functions.arrow import per_distinct, per_row
 from hireloom.functions.documents import dump, load
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.functions.text import WHITE_SPACE, stable_uuid
@@ -98,7 +98,7 @@ def wanted_links(found: DataFrame, jobs: DataFrame, links: DataFrame) -> DataFra
     distinct = first_per_group(found, LINK_KEY, ["resume_id"]).join(stored, LINK_KEY, "left")
     employed = attach(distinct, project(jobs, "employer", job_id="id"), ["job_id"], "inner")
     return project(
-        employed.withColumn("prefix", per_row(token_prefix, "STRING", "employer")),
+        employed.withColumn("prefix", per_distinct(token_prefix, "STRING", "employer")),
         *LINK_KEY,
         "rendered_at prefix token",
         source_label="coalesce(stored_label, source_label)",
@@ -161,14 +161,11 @@ def with_short_links(document: str | None, short_links: list[list[str]] | None)
         link[path[-1]] = by_path[_spelled(path)]
         if _own_label(link) in ("", address):
             link["label"] = link[path[-1]]
-    try:
-        return dump(resume)
-    except RecursionError:
-        return document
+    return dump(resume)
 
 
 def rewrite(resumes: DataFrame, found: DataFrame, tokens: DataFrame, base: str) -> DataFrame:
-    """All resumes, with each link that has a row in ``tokens`` pointing to its short link."""
+    """The resumes, with each link that has a row in ``tokens`` pointing to its short link."""
     shortened = attach(found, project(tokens, *LINK_KEY, "token"), LINK_KEY, "inner")
     short_link = f"array(source_path, {literal(base + '/cv/')} || token)"
     per_resume = shortened.groupBy("resume_id").agg(*named(short_links=f"collect_list({short_link})"))

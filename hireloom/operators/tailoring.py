@@ -6,19 +6,20 @@ only reorder and highlight what the base resume already shows.
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
 from hireloom.functions.payloads import as_string, fields, parsed
 from hireloom.functions.sql import derive, derive_once, let, literal, mapped, project, struct_of
 from hireloom.functions.text import collapsed, non_empty, replaced, without_tags
-from hireloom.operators.grouping import first_per_group
+from hireloom.operators.grouping import attach, first_per_group
 from hireloom.operators.job_text import with_skill_terms
 from hireloom.operators.resumes import JOB_SIGNALS, RESUME, TECHNOLOGIES, project_picks, with_language
-from hireloom.session import materialize
 
 # Per language: the opening sentence over role and employer, and the sentence over the shared skills.
 _PHRASES = {
@@ -30,19 +31,31 @@ _PHRASES = {
 _JSON_KEY = r'"\w+"\s*:'
 
 
-def with_base_resume(jobs: DataFrame, resumes: DataFrame) -> DataFrame:
-    """Add ``base_resume_id`` and ``document``: the job's own latest readable resume, else the latest of all.
+def with_base_resume(
+    jobs: DataFrame, profiles: DataFrame, job_profiles: DataFrame, resumes: DataFrame, default: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``document`` to start from, and its ``base_profile_id`` or ``base_resume_id``.
 
-    If there is no readable resume at all, no job is left.
+    That is the master profile of the candidate for whom the job was collected, else the job's own latest readable
+    resume, else the one row of ``default(document)`` that the caller names, else null. It is never anyone else's.
     """
-    readable = resumes.where(f"{parsed('document', fields('basics'))} IS NOT NULL")
+    profile = parsed("document", fields(basics=fields("name"), sections=fields("skills")))
+    usable = profiles.where(let("profile", profile, "profile.basics IS NOT NULL AND profile.sections IS NOT NULL"))
+    owned = jobs.join(project(job_profiles, "profile_id", id="job_id"), "id", "left")
+    based = attach(owned, project(usable, "profile_id", master="document"), ["profile_id"])
+
+    own = resumes.join(project(jobs, job_id="id"), "job_id", "left_semi")
+    readable = own.where(f"{parsed('document', fields('basics'))} IS NOT NULL")
     latest = first_per_group(readable, ["job_id"], ["resume_id DESC"])
-    own = materialize(project(latest, id="job_id", base_resume_id="resume_id", document="document"))
-    newest = own.orderBy("base_resume_id", ascending=False).first()
-    fallbacks = {
-        name: f"coalesce({name}, {literal(newest and newest[name])})" for name in ("base_resume_id", "document")
-    }
-    return derive(jobs.join(own, "id", "left"), **fallbacks).where("document IS NOT NULL")
+    latest = project(latest, "resume_id", id="job_id", own="document")
+    named_base = F.lit(None) if default is None else default.select("document").scalar()
+    return project(
+        based.join(latest, "id", "left").withColumn("named_base", named_base),
+        *jobs.columns,
+        base_profile_id="if(master IS NULL, NULL, profile_id)",
+        base_resume_id="if(master IS NULL, resume_id, NULL)",
+        document="coalesce(master, own, named_base)",
+    )
 
 
 def _as_words(text: str) -> str:
@@ -81,25 +94,28 @@ def _summary(own_summary: str) -> str:
 def tailor(jobs: DataFrame, picks: int = 3, manual_language: str | None = None) -> DataFrame:
     """Set the tailored headline, summary, skills and projects of jobs from ``with_base_resume``.
 
-    ``document`` becomes the resume rendered with them.
+    ``document`` becomes the resume rendered with them. A job without a base resume gets only the headline and
+    the skills that it asks for, with the ``result`` ``no_base_resume``.
     """
     summaries = [as_string("resume.sections.summary.content"), as_string("resume.basics.summary")]
     from_resume = struct_of(
         summary=f"coalesce({', '.join(non_empty(without_tags(summary)) for summary in summaries)})",
         project_ids=let("signals", JOB_SIGNALS, f"{project_picks('resume', 'signals', picks)}.project_id"),
     )
-    key_skills = struct_of(name="'Key skills'", keywords="wanted")
+    key_skills = struct_of(name="'Key skills'", keywords="if(document IS NULL, terms, wanted)")
     further_skills = struct_of(name="'Further skills'", keywords="array_except(shown, wanted)")
     written = derive(
         derive_once(with_language(_with_skills(jobs), manual_language), base=let("resume", RESUME, from_resume)),
         tailored_headline=collapsed("title"),
-        tailored_summary=_summary("base.summary"),
+        tailored_summary=f"if(document IS NULL, NULL, {_summary('base.summary')})",
         tailored_skills=f"to_json(filter(array({key_skills}, {further_skills}), found -> size(found.keywords) > 0))",
         selected_project_ids="coalesce(base.project_ids, array())",
     )
     content = ("tailored_headline", "tailored_summary", "tailored_skills", "selected_project_ids")
-    rendered = per_row(render, "STRING", "document", *content)
-    return project(written, *jobs.columns, "language").withColumn("document", rendered)
+    asked = "concat_ws(' ', title, skills, job_description)"
+    rendered = per_row(render, "document STRING, skills STRING", "document", *content, asked, is_pure=False)
+    done = derive(written.withColumn("output", rendered), document="output.document", tailored_skills="output.skills")
+    return project(done, *jobs.columns, "language", result="if(document IS NULL, 'no_base_resume', 'tailored')")
 
 
 def _member(parent: dict, key: str) -> dict[str, Any]:
@@ -108,15 +124,51 @@ def _member(parent: dict, key: str) -> dict[str, Any]:
     return parent[key]
 
 
-def render(document: str, headline: str, summary: str, skills: str, project_ids: list[str]) -> str:
-    """The resume document with the tailored content put in and only the chosen projects visible."""
-    resume = load(document, default={})
+def _words(text: str) -> str:
+    return f" {' '.join(re.findall(r'(?:[^\W_]|[+#])+', text.lower()))} "
+
+
+def _put_wanted_first(groups: list, job_text: str) -> list[dict]:
+    """Reorder the groups and their keywords in place, dropping nothing, and return their names and keywords."""
+    job_words = _words(job_text)
+
+    def keywords(group: Any) -> list:
+        return group["keywords"] if isinstance(group, dict) and isinstance(group.get("keywords"), list) else []
+
+    def is_wanted(keyword: Any) -> bool:
+        return isinstance(keyword, str) and _words(keyword) in job_words
+
+    for group in groups:
+        keywords(group).sort(key=is_wanted, reverse=True)
+    groups.sort(key=lambda group: sum(map(is_wanted, keywords(group))), reverse=True)
+    return [
+        {
+            "name": group["name"] if isinstance(group.get("name"), str) else "",
+            "keywords": [keyword for keyword in keywords(group) if isinstance(keyword, str)],
+        }
+        for group in groups
+        if isinstance(group, dict)
+    ]
+
+
+def render(
+    document: str | None, headline: str, summary: str, skills: str, project_ids: list[str], job_text: str
+) -> tuple[str | None, str]:
+    """The resume with the tailored content put in and only the chosen projects visible, and its skill groups.
+
+    A resume that lists skills keeps them all, with those in ``job_text`` first. Any other gets ``skills``.
+    """
+    if not isinstance(resume := load(document), dict):
+        return None, skills
     basics, sections = _member(resume, "basics"), _member(resume, "sections")
     basics.update(dict.fromkeys([key for key in ("headline", "label") if key in basics] or ["headline"], headline))
     _member(sections, "summary")["content"] = summary
-    _member(sections, "skills")["items"] = load(skills)
+    if isinstance(groups := _member(sections, "skills").get("items"), list) and groups:
+        skills = dump(_put_wanted_first(groups, job_text))
+    else:
+        sections["skills"]["items"] = load(skills)
     projects = _member(sections, "projects").get("items")
     for item in projects if isinstance(projects, list) else ():
         if isinstance(item, dict):
             item["visible"] = item.get("id") in project_ids
-    return dump(resume)
+    return dump(resume), skills

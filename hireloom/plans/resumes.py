@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.functions.sql import derive, literal, project
+from hireloom.functions.sql import derive, literal, one_of, project
 from hireloom.functions.times import iso_text
 from hireloom.operators import resumes as ops
 from hireloom.operators import short_links, tailoring
-from hireloom.operators.grouping import numbered
+from hireloom.operators.grouping import attach, numbered
 from hireloom.operators.job_lists import SCORE
 from hireloom.session import materialize, spread
 from hireloom.sources.store import Store
-from hireloom.sources.tables import JOBS, RESUMES, TRACER_LINKS, Table
+from hireloom.sources.tables import JOB_PROFILES, JOBS, PROFILES, RESUMES, TRACER_LINKS, Table
 
-TRACKED_RESUMES = Table("tracked_resumes", RESUMES.ddl)
+TRACKED_RESUMES = Table("tracked_resumes", RESUMES.ddl, key=("resume_id",))
+# The mark that holds the base address in the tracked resumes.
+_LINK_BASE = "short link base"
 
 _LINK_COLUMNS = "job_id source_path destination_url source_label prefix is_new token"
 
@@ -25,7 +28,8 @@ _LINK_COLUMNS = "job_id source_path destination_url source_label prefix is_new t
 def shorten_resume_links(store: Store, base_address: str) -> DataFrame:
     """Store a short link for every resume link that has none, and the resumes rewritten to use them.
 
-    Stored links are reused, so a rerun issues nothing. Returns one row per distinct link.
+    Stored links are reused, so a rerun issues nothing. Only resumes that are new or got a new link are rewritten,
+    unless the base address has changed. Returns one row per distinct link.
     """
     base = short_links.link_base(base_address)
     resumes, links = spread(store.read(RESUMES)), store.read(TRACER_LINKS)
@@ -33,8 +37,14 @@ def shorten_resume_links(store: Store, base_address: str) -> DataFrame:
     wanted = materialize(short_links.wanted_links(found, store.read(JOBS), links))
     issued = materialize(short_links.issue_tokens(wanted.where("is_new"), links))
     tokens = project(wanted.where("NOT is_new"), _LINK_COLUMNS).union(project(issued, _LINK_COLUMNS))
+    if store.mark(_LINK_BASE) == base:
+        untracked = resumes.join(store.read(TRACKED_RESUMES), "resume_id", "left_anti").select("resume_id")
+        relinked = attach(found, issued, short_links.LINK_KEY, "left_semi").select("resume_id")
+        due = materialize(untracked.union(relinked))
+        resumes, found = (rows.join(due, "resume_id", "left_semi") for rows in (resumes, found))
     rewritten = short_links.rewrite(resumes, found, tokens, base)
-    store.commit(append={TRACER_LINKS: issued}, replace={TRACKED_RESUMES: rewritten})
+    store.set_mark(_LINK_BASE, base)
+    store.commit(append={TRACER_LINKS: issued}, upsert={TRACKED_RESUMES: rewritten})
     return tokens
 
 
@@ -44,32 +54,37 @@ def tailor_shortlist(
     limit: int | None = None,
     manual_language: str | None = None,
     tailored_at: datetime | None = None,
+    statuses: Sequence[str] = ("discovered", "processing"),
+    default_base: DataFrame | None = None,
 ) -> DataFrame:
-    """Tailor and render a resume for each open, waiting job that reaches ``min_score``, and mark the job ready.
+    """Tailor and render a resume for each open job of these ``statuses`` that reaches ``min_score``, and mark it ready.
 
-    ``limit`` takes only the best-scored jobs. Returns the tailored jobs with ``resume_id`` and ``document``.
+    ``limit`` takes only the best-scored jobs. ``default_base`` is one row with the ``document`` for jobs that have
+    neither a candidate's profile nor a resume of their own; without it such jobs stay as they are. Returns all
+    shortlisted jobs with their ``result``, and with ``resume_id`` and ``document`` if they were tailored.
     """
     resumes = store.read(RESUMES)
-    is_shortlisted = f"status IN ('discovered', 'processing') AND closed_at IS NULL AND {SCORE} >= {literal(min_score)}"
+    is_shortlisted = f"{one_of('status', statuses)} AND closed_at IS NULL AND {SCORE} >= {literal(min_score)}"
     shortlist = spread(store.read(JOBS).where(is_shortlisted))
     if limit is not None:
         shortlist = shortlist.orderBy(F.desc("suitability_score"), "id").limit(limit)
     last_resume_id = resumes.selectExpr("coalesce(max(resume_id), 0)").first()[0]
     now = f"timestamp({literal((tailored_at or datetime.now(UTC)).isoformat())})"
-    written = tailoring.tailor(tailoring.with_base_resume(shortlist, resumes), manual_language=manual_language)
-    tailored = materialize(
+    based = tailoring.with_base_resume(shortlist, store.read(PROFILES), store.read(JOB_PROFILES), resumes, default_base)
+    written = tailoring.tailor(based, manual_language=manual_language)
+    changes = {"status": "'ready'", "processed_at": iso_text(now), "updated_at": iso_text(now)}
+    results = materialize(
         derive(
             written.join(numbered(shortlist.select("id"), [], ["id"]), "id"),
-            status="'ready'",
-            processed_at=iso_text(now),
-            updated_at=iso_text(now),
+            **{column: f"if(document IS NULL, {column}, {value})" for column, value in changes.items()},
             job_id="id",
-            resume_id=f"{last_resume_id} + rank",
+            resume_id=f"if(document IS NULL, NULL, {last_resume_id} + rank)",
             rendered_at=now,
         )
     )
+    tailored = results.where("document IS NOT NULL")
     store.commit(upsert={JOBS: tailored}, append={RESUMES: tailored})
-    return tailored
+    return results
 
 
 def resume_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +109,10 @@ def resume_language(spark: SparkSession, data_dir: str, manual_language: str | N
     return project(detected, "resume_id language detected best_score")
 
 
-def tailor_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline, summary, skills and rendered resume of every shortlisted job, which is then ready to apply to."""
+def tailor_resumes(spark: SparkSession, data_dir: str, min_score: float = 50, limit: int | None = None) -> DataFrame:
+    """Headline, summary, skills and rendered resume of every shortlisted job, from its own candidate's profile."""
     return project(
-        tailor_shortlist(Store.sandbox(spark, data_dir)),
-        "job_id status language tailored_headline tailored_summary tailored_skills selected_project_ids",
-        "base_resume_id resume_id document",
+        tailor_shortlist(Store.sandbox(spark, data_dir), min_score, limit),
+        "job_id result status language tailored_headline tailored_summary tailored_skills selected_project_ids",
+        "base_profile_id base_resume_id resume_id document",
     )

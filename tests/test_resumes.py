@@ -109,7 +109,7 @@ def test_tailoring_highlights_only_what_the_resume_shows(store_of):
         ],
         resumes=[
             resume(5, "b", {"basics": {"summary": "Erfahrung mit Äpfeln"}}),
-            resume(7, "sent", base),
+            resume(7, "a", base),
             resume(8, "a", "{"),
         ],
     )
@@ -132,3 +132,44 @@ def test_tailoring_highlights_only_what_the_resume_shows(store_of):
         ["JavaScript", "PHP"],
     ]
     assert [item["visible"] for item in rendered["sections"]["projects"]["items"]] == [True, False, True, True]
+
+
+def test_each_job_is_tailored_from_its_own_candidate_and_no_skill_is_lost(spark, store_of):
+    def master(name, *groups):
+        items = [{"name": f"Group {number}", "keywords": keywords} for number, keywords in enumerate(groups)]
+        return json.dumps({"basics": {"name": name}, "sections": {"skills": {"items": items}}})
+
+    documents = [master("Ann", ["Excel", 7], ["Terraform", "Rust", "Python", "Java"]), master("Ben", ["Go"]), "{}"]
+    owners = {"ann": 0, "ben": 1, "unusable": 2, "vanished": 3}
+    store = store_of(
+        jobs=[job(id, suitability_score=80.0, skills="python, JavaScript") for id in (*owners, "nobody")],
+        profiles=[{"profile_id": number, "document": document} for number, document in enumerate(documents)],
+        job_profiles=[{"job_id": id, "profile_id": number} for id, number in owners.items()],
+        resumes=[resume(1, "sent", master("Stranger", ["Spying"]))],
+    )
+    results = resumes.tailor_resumes(spark, store.data_dir)
+    assert values(results, "job_id result status base_profile_id tailored_headline") == [
+        ("ann", "tailored", "ready", 0, "Cook"),
+        ("ben", "tailored", "ready", 1, "Cook"),
+        *((id, "no_base_resume", "discovered", None, "Cook") for id in ("nobody", "unusable", "vanished")),
+    ]
+    skills = {
+        id: [group["keywords"] for group in json.loads(text)] for id, text in values(results, "job_id tailored_skills")
+    }
+    assert (skills["ben"], skills["nobody"]) == ([["Go"]], [["python", "JavaScript"]])
+
+    resumes.tailor_shortlist(store, default_base=frame(spark, RESUMES, [resume(0, "", master("Me"))]))
+    rendered = {id: json.loads(document) for id, document in values(store.read(RESUMES), "job_id document")}
+    assert [rendered[id]["basics"]["name"] for id in ("ann", "ben", "nobody")] == ["Ann", "Ben", "Me"]
+    groups = rendered["ann"]["sections"]["skills"]["items"]
+    assert [group["keywords"] for group in groups] == [["Python", "Terraform", "Rust", "Java"], ["Excel", 7]]
+
+
+def test_a_rerun_rewrites_only_new_resumes(spark, store_of):
+    document = {"url": {"href": "https://site.example"}}
+    store = store_of(jobs=[job("a")], resumes=[resume(1, "a", document)])
+    resumes.shorten_resume_links(store, "https://links.example")
+    store.commit(append={RESUMES: frame(spark, RESUMES, [resume(2, "a", document)])})
+    resumes.shorten_resume_links(store, "https://links.example")
+    assert values(spark.read.parquet(*store.last_change(resumes.TRACKED_RESUMES)), "resume_id") == [2]
+    assert values(store.read(resumes.TRACKED_RESUMES).where("contains(document, '/cv/acme-aa')"), "resume_id") == [1, 2]
