@@ -12,7 +12,7 @@ from hireloom.functions.salary import amounts_in
 from hireloom.functions.sql import array_of, derive, derive_once, literal, mapped, named, one_of, project, struct_of
 from hireloom.functions.text import collapsed, matches, non_empty, trimmed
 from hireloom.functions.times import text_time
-from hireloom.operators.grouping import attach, numbered, top_per_group
+from hireloom.operators.grouping import attach, has_large_group, numbered, top_per_group
 from hireloom.operators.sponsors import CATEGORY
 from hireloom.vocabulary import BOARD_LABELS, JOB_STATUSES
 
@@ -98,13 +98,15 @@ _NUMBER_SORTS = {"score": SCORE, "recent": f"unix_millis({DISCOVERED})"}
 class ListView:
     """What a user has chosen to see. Filters that are None or empty are off.
 
+    ``ids`` and ``urls`` are lookups instead: they find closed jobs too, and an empty list finds nothing.
+    Without a ``tab``, closed jobs are listed as well.
     ``sort`` is title, employer, score, salary or recent; ``salary`` holds the arguments of ``paying``.
     """
 
-    tab: str = "all"
+    tab: str | None = "all"
     statuses: Sequence[str] = ()
-    ids: Sequence[str] = ()
-    urls: Sequence[str] = ()
+    ids: Sequence[str] | None = None
+    urls: Sequence[str] | None = None
     source: str | None = None
     sponsor_category: str | None = None
     salary: tuple[str, float | None, float | None] = ("between", None, None)
@@ -117,13 +119,13 @@ def listed(jobs: DataFrame, view: ListView) -> DataFrame:
     """The jobs of a view with their ``rank``. Missing values come last in both directions; ties go by id."""
     filters = {
         one_of("status", view.statuses): view.statuses,
-        one_of("id", view.ids): view.ids,
-        one_of("job_url", view.urls): view.urls,
         f"source = {literal(view.source)}": view.source,
         f"{CATEGORY} = {literal(view.sponsor_category)}": view.sponsor_category,
         mentions(view.text): view.text,
     }
-    kept = jobs.where(" AND ".join([in_tab(view.tab), *(condition for condition, is_on in filters.items() if is_on)]))
+    lookups = [one_of(column, keys) for column, keys in (("id", view.ids), ("job_url", view.urls)) if keys is not None]
+    tab = "true" if view.tab is None or (lookups and view.tab == "all") else in_tab(view.tab)
+    kept = jobs.where(" AND ".join([tab, *lookups, *(condition for condition, is_on in filters.items() if is_on)]))
     shown = project(
         derive(paying(kept, *view.salary), job_id="id", sponsor_category=CATEGORY),
         "job_id source title employer location status suitability_score sponsor_category salary_min salary_max",
@@ -137,6 +139,23 @@ def listed(jobs: DataFrame, view: ListView) -> DataFrame:
     return numbered(shown, [], [*_missing_last(sorts[view.sort], view.descending), "job_id"])
 
 
+def looked_up(jobs: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each distinct row of ``keys(lookup_by, lookup_key)``, the jobs with exactly that id, url or status.
+
+    Closed jobs are found too, and a key's jobs are ranked newest first. A key that finds nothing gives one row
+    that is not ``found``.
+    """
+    indexed = jobs.selectExpr("*", "stack(3, 'id', id, 'url', job_url, 'status', status) AS (lookup_by, lookup_key)")
+    key = ["lookup_by", "lookup_key"]
+    wanted = keys.where("lookup_key IS NOT NULL").distinct()
+    columns = "title employer job_url status outcome closed_at"
+    hits = project(attach(indexed, wanted, key, "left_semi"), *key, columns, "discovered_at", job_id="id")
+    ranked = numbered(hits, key, ["discovered_at DESC", "job_id"], split=has_large_group(jobs, ["status"]))
+    misses = derive(wanted.join(hits.select(*key).distinct(), key, "left_anti"), rank="1L")
+    both = derive(ranked.unionByName(misses, allowMissingColumns=True), found="job_id IS NOT NULL")
+    return project(both, *key, "rank found job_id", columns)
+
+
 def _missing_last(values: Sequence[str], descending: bool) -> list[str]:
     return [f"{value} DESC" for value in values] if descending else [f"{values[0]} IS NULL", *values]
 

@@ -14,17 +14,22 @@ from hireloom.functions.sql import derive, derive_once, first_label, literal, na
 from hireloom.functions.text import trimmed
 from hireloom.functions.times import iso_text
 from hireloom.operators.grouping import attach
-from hireloom.vocabulary import APPLICATION_STATUSES, JOB_STATUSES
+from hireloom.vocabulary import APPLICATION_STATUSES, JOB_STATUSES, OUTCOMES
+
+type PatchFields = dict[str, tuple[str, str, str]]
+
+
+def _text_field(column: str, key: str, longest: int, is_required: bool = False) -> PatchFields:
+    is_valid = f"length({column}) BETWEEN {int(is_required)} AND {longest}"
+    rule = is_valid if is_required else f"is_variant_null(body.{key}) OR {is_valid}"
+    return {column: (key, trimmed(as_string(f"body.{key}")), rule)}
+
 
 # For each job column that a patch may set: its key in the payload, how it is read, and when it is valid.
-_PATCH_FIELDS = {
-    "title": ("title", trimmed(as_string("body.title")), "length(title) BETWEEN 1 AND 500"),
-    "location": (
-        "location",
-        trimmed(as_string("body.location")),
-        "is_variant_null(body.location) OR length(location) <= 200",
-    ),
-    "salary": ("salary", trimmed(as_string("body.salary")), "is_variant_null(body.salary) OR length(salary) <= 200"),
+PATCH_FIELDS = {
+    **_text_field("title", "title", 500, is_required=True),
+    **_text_field("location", "location", 200),
+    **_text_field("salary", "salary", 200),
     "status": ("status", as_string("body.status"), one_of("status", JOB_STATUSES)),
     "suitability_score": (
         "suitabilityScore",
@@ -32,34 +37,47 @@ _PATCH_FIELDS = {
         "suitability_score BETWEEN 0 AND 100",
     ),
 }
+# These also let a patch set employer, description, deadline, outcome and the tailored texts.
+ALL_PATCH_FIELDS = {
+    **PATCH_FIELDS,
+    **_text_field("employer", "employer", 500, is_required=True),
+    **_text_field("job_description", "jobDescription", 40_000),
+    **_text_field("deadline", "deadline", 100),
+    "outcome": (
+        "outcome", as_string("body.outcome"), f"is_variant_null(body.outcome) OR {one_of('outcome', OUTCOMES)}"
+    ),
+    "tailored_headline": ("tailoredHeadline", as_string("body.tailoredHeadline"), "tailored_headline IS NOT NULL"),
+    "tailored_summary": ("tailoredSummary", as_string("body.tailoredSummary"), "tailored_summary IS NOT NULL"),
+    "tailored_skills": ("tailoredSkills", as_string("body.tailoredSkills"), "json_array_length(tailored_skills) >= 0"),
+}
 
 
-def check_patches(requests: DataFrame, jobs: DataFrame) -> DataFrame:
+def check_patches(requests: DataFrame, jobs: DataFrame, patchable: PatchFields = PATCH_FIELDS) -> DataFrame:
     """Add a ``verdict`` (ok, invalid or not_found), the patched values, and ``sets_<column>`` flags."""
-    shape = {key: ANY for key, _, _ in _PATCH_FIELDS.values()}
+    shape = {key: ANY for key, _, _ in patchable.values()}
     values = derive(
         derive_once(requests, body=parsed("payload", shape)),
-        **{column: value for column, (_, value, _) in _PATCH_FIELDS.items()},
-        **{f"sets_{column}": f"body.{key} IS NOT NULL" for column, (key, _, _) in _PATCH_FIELDS.items()},
+        **{column: value for column, (_, value, _) in patchable.items()},
+        **{f"sets_{column}": f"body.{key} IS NOT NULL" for column, (key, _, _) in patchable.items()},
     )
-    rules = [f"(NOT sets_{column} OR ({rule}) IS TRUE)" for column, (_, _, rule) in _PATCH_FIELDS.items()]
+    rules = [f"(NOT sets_{column} OR ({rule}) IS TRUE)" for column, (_, _, rule) in patchable.items()]
     checked = derive(values, is_valid=" AND ".join(["body IS NOT NULL", *rules])).drop("body")
     targeted = attach(checked, project(jobs, target_id="id", is_found="true"), ["target_id"])
     verdict = first_label({"invalid": "NOT is_valid", "not_found": "is_found IS NULL"}, "ok")
     return derive(targeted, verdict=verdict).drop("is_valid", "is_found")
 
 
-def apply_patches(jobs: DataFrame, checked: DataFrame) -> DataFrame:
+def apply_patches(jobs: DataFrame, checked: DataFrame, patchable: PatchFields = PATCH_FIELDS) -> DataFrame:
     """The jobs that ``check_patches`` found valid patches for, as patched, with their number in ``patches``."""
-    latest = {f"new_{column}": f"max_by({column}, seq) FILTER (WHERE sets_{column})" for column in _PATCH_FIELDS}
-    touched = {f"sets_{column}": f"bool_or(sets_{column})" for column in _PATCH_FIELDS}
+    latest = {f"new_{column}": f"max_by({column}, seq) FILTER (WHERE sets_{column})" for column in patchable}
+    touched = {f"sets_{column}": f"bool_or(sets_{column})" for column in patchable}
     stamps = {"updated_at": "true", "processed_at": "status = 'processing'", "applied_at": "status = 'applied'"}
     times = {f"new_{column}": f"max_by(logged_at, seq) FILTER (WHERE {when})" for column, when in stamps.items()}
     valid = checked.where("verdict = 'ok'")
     net = valid.groupBy("target_id").agg(*named(patches="count(*)", **latest, **touched, **times))
     return derive(
         jobs.join(net.withColumnRenamed("target_id", "id"), "id"),
-        **{column: f"if(sets_{column}, new_{column}, {column})" for column in _PATCH_FIELDS},
+        **{column: f"if(sets_{column}, new_{column}, {column})" for column in patchable},
         **{column: f"coalesce({iso_text(f'new_{column}')}, {column})" for column in stamps},
     ).drop(*latest, *touched, *times)
 

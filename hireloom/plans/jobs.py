@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.operators import job_lists, job_text, job_updates, scoring
 from hireloom.operators.grouping import numbered
+from hireloom.operators.job_updates import PATCH_FIELDS, PatchFields
 from hireloom.operators.scoring import Scorer, ScoringRules
 from hireloom.plans.clicks import CLICKS
 from hireloom.plans.ledger import ledger, unhandled
@@ -18,6 +20,7 @@ from hireloom.sources.store import Store
 from hireloom.sources.tables import (
     APP_LOG,
     CHAT_MESSAGES,
+    CRAWL_PAGES,
     INBOX_MESSAGES,
     JOBS,
     LINK_HITS,
@@ -25,6 +28,7 @@ from hireloom.sources.tables import (
     TRACER_LINKS,
     Table,
 )
+from hireloom.vocabulary import APPLICATION_STATUSES
 
 PATCH_REQUESTS = ledger("job_patch_requests")
 ACTION_REQUESTS = ledger("job_action_requests")
@@ -44,11 +48,12 @@ def score_unscored_jobs(store: Store, scorer: Scorer | None = None, rules: Scori
     return scored
 
 
-def merge_patches(store: Store, log: DataFrame) -> DataFrame:
+def merge_patches(store: Store, log: DataFrame, patchable: PatchFields = PATCH_FIELDS) -> DataFrame:
     """Apply the log's new ``job_patch`` requests and return the patched jobs."""
     jobs = store.read(JOBS)
-    checked = materialize(job_updates.check_patches(unhandled(store, PATCH_REQUESTS, log, "job_patch"), jobs))
-    patched = materialize(job_updates.apply_patches(jobs, checked))
+    asked = unhandled(store, PATCH_REQUESTS, log, "job_patch")
+    checked = materialize(job_updates.check_patches(asked, jobs, patchable))
+    patched = materialize(job_updates.apply_patches(jobs, checked, patchable))
     store.commit(upsert={JOBS: patched}, append={PATCH_REQUESTS: checked})
     return patched
 
@@ -157,6 +162,31 @@ def job_list(spark: SparkSession, data_dir: str, view: job_lists.ListView = job_
     return job_lists.listed(JOBS.read(spark, data_dir), view)
 
 
+def job_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    ids: DataFrame | Sequence[str] | None = None,
+    urls: DataFrame | Sequence[str] | None = None,
+    statuses: DataFrame | Sequence[str] = APPLICATION_STATUSES,
+) -> DataFrame:
+    """The jobs, closed ones included, that any number of ids, URLs and statuses find, and the keys that find none.
+
+    Keys are lists or one-column tables. They default to the jobs that mail is linked to and the saved job pages.
+    """
+    if ids is None:
+        ids = INBOX_MESSAGES.read(spark, data_dir).select("matched_job_id")
+    if urls is None:
+        urls = CRAWL_PAGES.read(spark, data_dir).where("kind = 'detail'").select("url")
+
+    def as_keys(kind: str, keys: DataFrame | Sequence[str]) -> DataFrame:
+        if not isinstance(keys, DataFrame):
+            keys = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
+        return project(keys.toDF("key"), lookup_by=literal(kind), lookup_key="key")
+
+    keys = reduce(DataFrame.union, map(as_keys, ("id", "url", "status"), (ids, urls, statuses)))
+    return job_lists.looked_up(JOBS.read(spark, data_dir), keys)
+
+
 def job_list_by_salary(
     spark: SparkSession,
     data_dir: str,

@@ -21,6 +21,9 @@ LISTED = [
     [
         (ListView(), "cabd"),
         (ListView(ids=["a", "d", "closed"], urls=["https://board.example/d"]), "d"),
+        (ListView(ids=["closed", "unknown"]), ["closed"]),
+        (ListView(ids=[]), ""),
+        (ListView(tab=None, statuses=["discovered"]), ["a", "closed", "d"]),
         (ListView(sort="title", descending=False), "cadb"),
         (ListView(sort="score", descending=False), "bdac"),
         (ListView(sort="salary", descending=False), "cbad"),
