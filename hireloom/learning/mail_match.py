@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +23,9 @@ from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import INBOX_MESSAGES, JOBS
 from hireloom.vocabulary import ACTIVE_STATUSES
 
-# Names and titles are looked up by this many leading words.
-_PHRASE_WORDS = 7
+# Mail may split or join the words of a name, so all runs of up to this many words are tried. Longer runs are
+# tried in the lengths that some name or title has.
+_SHORT_RUN = 7
 _ACCENTED = "".join(char for char in map(chr, range(0xE0, 0x180)) if unicodedata.normalize("NFD", char)[0].isascii())
 _UNACCENTED = "".join(unicodedata.normalize("NFD", char)[0] for char in _ACCENTED)
 
@@ -47,8 +48,18 @@ def _plain_words(text: str) -> str:
 
 
 def _phrase_key(text: str) -> str:
-    """The words run together, which is also how a company spells itself in its mail domain."""
-    return f"array_join(slice({_plain_words(text)}, 1, {_PHRASE_WORDS}), '')"
+    """All the words run together, which is also how a company spells itself in its mail domain."""
+    return f"array_join({_plain_words(text)}, '')"
+
+
+def _runs(active: DataFrame) -> str:
+    """The runs of words from ``place`` in ``text`` that could be a name or title."""
+    sizes = ", ".join(f"size({_plain_words(text)})" for text in ("employer", company_key("employer"), "title"))
+    long_sizes = project(active, size=f"explode(array({sizes}))").where(f"size > {_SHORT_RUN}").distinct().collect()
+    following = [f"get(text, place + {offset})" for offset in range(_SHORT_RUN)]
+    short = [f"concat({', '.join(following[:size])})" for size in range(1, _SHORT_RUN + 1)]
+    long = [f"if(place + {n} <= size(text), array_join(slice(text, place + 1, {n}), ''), NULL)" for (n,) in long_sizes]
+    return f"array({', '.join(short + long)})"
 
 
 def _postings(active: DataFrame) -> DataFrame:
@@ -68,16 +79,14 @@ def _postings(active: DataFrame) -> DataFrame:
     )
 
 
-def _probes(inbox: DataFrame, postings: DataFrame) -> DataFrame:
+def _probes(inbox: DataFrame, postings: DataFrame, runs: str) -> DataFrame:
     """The pairs of known employer and known title, or no title, that each message mentions."""
     text = _plain_words("concat_ws(' ', from_address, sender_name, subject, snippet)")
-    following = [f"get(text, place + {offset})" for offset in range(_PHRASE_WORDS)]
-    runs = ", ".join(f"concat({', '.join(following[:size])})" for size in range(1, _PHRASE_WORDS + 1))
     known = postings.selectExpr("stack(2, name_key, true, title_key, false) AS (phrase, is_name)").distinct()
     mentions = (
         derive_once(inbox, text=text)
         .selectExpr("id", "received_at", "text", "posexplode(text) AS (place, word)")
-        .selectExpr("id AS message_id", "received_at", f"explode(array({runs})) AS phrase")
+        .selectExpr("id AS message_id", "received_at", f"explode({runs}) AS phrase")
         .join(as_lookup(known, "octet_length(phrase) + 40"), "phrase")
         .groupBy("message_id", "received_at")
         .agg(
@@ -96,13 +105,16 @@ def _probes(inbox: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(inbox: DataFrame, active: DataFrame) -> DataFrame:
-    """For each probe the last of its jobs applied to before the mail came, else the first; with features."""
+def candidate_jobs(inbox: DataFrame, active: DataFrame) -> DataFrame:
+    """Rows of ``message_id``, ``job_id`` and ``features``.
+
+    For each employer and title that a message mentions, that is the job applied to last before it, else the first.
+    """
     block = ["name_key", "title_key"]
     job = "struct(applied_at, job_id, name_key = full_name AS is_spelled_out)"
     postings = materialize(derive(_postings(active), job=job))
     blocks = postings.groupBy(*block).agg(*named(rivals="count(*)", first_job="min(job)"))
-    probes = materialize(attach(_probes(inbox, postings), blocks, block, "inner"))
+    probes = materialize(attach(_probes(inbox, postings, _runs(active)), blocks, block, "inner"))
     timeline = project(postings, *block, "job job_id", at="applied_at").unionByName(
         derive(probes, at="received_at"), allowMissingColumns=True
     )
@@ -112,6 +124,22 @@ def _candidates(inbox: DataFrame, active: DataFrame) -> DataFrame:
     return project(proposed, "message_id job_id", features=f"array({', '.join(_FEATURES)})")
 
 
+def fit_match_model(candidates: DataFrame, model_path: str) -> LogisticRegressionModel:
+    """Fit on the ``candidate_jobs`` whose message has a ``label_job_id``, and save and reload the model."""
+    right, wrong = map(array_of, zip(*_FEATURES.values()))
+    priors = candidates.sparkSession.sql(f"VALUES ({right}, 1D), ({wrong}, 0D)")
+    training = project(candidates.where("label_job_id IS NOT NULL"), "features", label="double(job_id = label_job_id)")
+    examples = training.union(priors).withColumn("features", array_to_vector("features"))
+    return reloaded(LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4).fit(examples), model_path)
+
+
+def best_matches(candidates: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Each message's likeliest ``job_id``, with its ``chance``."""
+    rated = model.transform(candidates.withColumn("features", array_to_vector("features")))
+    chances = rated.select("message_id", "job_id", vector_to_array("probability")[1].alias("chance"))
+    return first_per_group(chances, ["message_id"], ["chance DESC", "job_id"])
+
+
 def learn_mail_matches(inbox: DataFrame, jobs: DataFrame, model_path: str) -> Learned:
     """Fit on the linked messages that are not held out, save the model, and suggest an active job for every message."""
     active = jobs.where(one_of("status", ACTIVE_STATUSES))
@@ -122,21 +150,9 @@ def learn_mail_matches(inbox: DataFrame, jobs: DataFrame, model_path: str) -> Le
         ["matched_job_id"],
     )
     teaching = project(messages.where("NOT held_out"), "message_id label_job_id")
-    candidates = materialize(_candidates(inbox, active).join(teaching, "message_id", "left"))
-
-    right, wrong = map(array_of, zip(*_FEATURES.values()))
-    priors = inbox.sparkSession.sql(f"VALUES ({right}, 1D), ({wrong}, 0D)")
-    training = project(candidates.where("label_job_id IS NOT NULL"), "features", label="double(job_id = label_job_id)")
-    model = LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4).fit(
-        training.union(priors).withColumn("features", array_to_vector("features"))
-    )
-    rated = reloaded(model, model_path).transform(candidates.withColumn("features", array_to_vector("features")))
-    chances = rated.select("message_id", "job_id", vector_to_array("probability")[1].alias("chance"))
-    best = attach(
-        first_per_group(chances, ["message_id"], ["chance DESC", "job_id"]),
-        project(active, job_id="id", predicted_employer=employer),
-        ["job_id"],
-    )
+    candidates = materialize(candidate_jobs(inbox, active).join(teaching, "message_id", "left"))
+    best = best_matches(candidates, fit_match_model(candidates, model_path))
+    best = attach(best, project(active, job_id="id", predicted_employer=employer), ["job_id"])
     predictions = project(
         messages.join(best, "message_id", "left"),
         "message_id held_out label_job_id",

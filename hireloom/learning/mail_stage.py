@@ -2,54 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.sql import array_of, derive, literal, only, project
-from hireloom.learning.training import (
-    HELD_OUT,
-    PRIOR_WEIGHT,
-    Learned,
-    commonest_tokens,
-    evaluated,
-    field_tokens,
-    reloaded,
-)
+from hireloom.functions.sql import array_of, literal, named, only, project, struct_of
+from hireloom.learning.training import HELD_OUT, Learned, evaluated, field_tokens
+from hireloom.operators.grouping import as_lookup
 from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import INBOX_MESSAGES
 from hireloom.vocabulary import STAGE_TARGETS
 
-_TARGETS = array_of(STAGE_TARGETS)
+LABEL = only("classification_label", STAGE_TARGETS)
+# Every message has the empty token, whose evidence is how common each target is.
+_TOKENS = f"array_append({field_tokens('snippet', 'subject')}, '')"
+_SMOOTHING = 0.5
 
 
-def learn_mail_stages(inbox: DataFrame, model_path: str, vocabulary_size: int = 4096) -> Learned:
-    """Fit on the routed messages that are not held out, save the model, and classify the whole inbox."""
-    examples = materialize(
-        project(
-            inbox,
-            message_id="id",
-            held_out=HELD_OUT,
-            label=only("classification_label", STAGE_TARGETS),
-            tokens=field_tokens("snippet", "subject"),
-        )
-    )
-    # A prior row for each target also keeps class numbers aligned when some target never occurs.
-    priors = inbox.sparkSession.sql(f"SELECT array('prior'), explode({_TARGETS}), {literal(PRIOR_WEIGHT)}")
-    training = project(examples.where("NOT held_out AND label IS NOT NULL"), "tokens label", weight="1D").union(priors)
-    stages = [
-        commonest_tokens(training, vocabulary_size),
-        NaiveBayes(labelCol="class_number", weightCol="weight", smoothing=0.5),
+def fit_stage_model(messages: DataFrame, model_path: str) -> DataFrame:
+    """Save and reload the model of ``messages(subject, snippet, label)``: each token's ``evidence`` for each target.
+
+    The model is a table, so every token has its place in it however large the vocabulary.
+    """
+    tokens = project(messages.where("label IS NOT NULL"), "label", token=f"explode({_TOKENS})")
+    blank = messages.sparkSession.sql("SELECT string(NULL), ''")
+    per_target = {target: f"count_if(label = '{target}')" for target in STAGE_TARGETS}
+    counts = materialize(tokens.union(blank).groupBy("token").agg(*named(**per_target)))
+    totals = counts.selectExpr(*(f"sum({target} + {_SMOOTHING}D)" for target in STAGE_TARGETS)).first()
+    evidence = [
+        f"ln({target} + {_SMOOTHING}D) - if(token = '', 0, ln({literal(total)}))"
+        for target, total in zip(STAGE_TARGETS, totals)
     ]
-    fitted = Pipeline(stages=stages).fit(derive(training, class_number=f"array_position({_TARGETS}, label) - 1"))
-    commonest = training.selectExpr("mode(label)").first()[0]
-    classified = reloaded(fitted, model_path).transform(examples)
+    model = project(counts, "token", evidence=f"array({', '.join(evidence)})")
+    model.write.parquet(model_path)
+    return messages.sparkSession.read.schema(model.schema).parquet(model_path)
+
+
+def predict_stages(messages: DataFrame, model: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, which must identify a message, and its ``predicted`` target."""
+    tokens = project(messages, *kept, token=f"explode({_TOKENS})")
+    weighed = tokens.join(as_lookup(model, "length(token) + 160"), "token")
+    scores = ", ".join(
+        struct_of(score=f"round(sum(evidence[{place}]), 6)", place=str(-place)) for place in range(len(STAGE_TARGETS))
+    )
+    return weighed.groupBy(*kept).agg(*named(predicted=f"{array_of(STAGE_TARGETS)}[-greatest({scores}).place]"))
+
+
+def learn_mail_stages(inbox: DataFrame, model_path: str) -> Learned:
+    """Fit on the routed messages that are not held out, save the model, and classify the whole inbox."""
+    messages = project(inbox, "subject snippet", message_id="id", held_out=HELD_OUT, label=LABEL)
+    model = fit_stage_model(messages.where("NOT held_out"), model_path)
+    priors = model.where("token = ''").first().evidence
     return evaluated(
         "mail stage model",
-        project(classified, "message_id held_out label", predicted=f"{_TARGETS}[int(prediction)]"),
+        predict_stages(messages, model, "message_id", "held_out", "label"),
         "label",
         accuracy="avg(int(predicted = label))",
-        baseline_accuracy=f"avg(int(label = {literal(commonest)}))",
+        baseline_accuracy=f"avg(int(label = {literal(STAGE_TARGETS[priors.index(max(priors))])}))",
     )
 
 

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.numbers import finite, without_nan
-from hireloom.functions.sql import derive, literal, project
+from hireloom.functions.sql import derive, literal, named, project
 from hireloom.functions.text import non_blank
-from hireloom.learning.training import (
-    HELD_OUT,
-    PRIOR_WEIGHT,
-    Learned,
-    commonest_tokens,
-    evaluated,
-    field_tokens,
-    reloaded,
-)
+from hireloom.learning.training import HELD_OUT, PRIOR_WEIGHT, Learned, evaluated, field_tokens, reloaded
 from hireloom.operators.scoring import Scorer
 from hireloom.session import materialize, scratch_path, spread
 from hireloom.sources.tables import JOBS
@@ -26,24 +21,19 @@ _TOKENS = f"""array_append({field_tokens("job_description", "title", "skills", "
     if({non_blank("salary")} IS NULL, 'salary:missing', 'salary:stated'))"""
 _PREDICTED = "round(greatest(0D, least(100D, prediction)), 2)"
 # Roughly how far scores of like listings scatter. Words whose effect is lost in that noise get no weight.
-_NOISE_POINTS = 12
-
+_NOISE_POINTS = 4
+_WORDS_ADMITTED_PER_ROUND = 256
 
-def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 512) -> Learned:
-    """Fit on the scored jobs that are not held out, save the model, and predict a score for every job.
 
-    Up to 4096 words the regression is solved in one pass over the jobs, beyond that iteratively.
-    """
+def learn_suitability(jobs: DataFrame, model_path: str) -> Learned:
+    """Fit on the scored jobs that are not held out, save the model, and predict a score for every job."""
     label = without_nan("suitability_score")
     examples = materialize(project(jobs, job_id="id", held_out=HELD_OUT, label=label, tokens=_TOKENS))
     prior = jobs.sparkSession.sql(f"SELECT array('salary:missing'), 50D, {literal(PRIOR_WEIGHT)}")
     labelled = examples.where(f"NOT held_out AND {finite('label')} IS NOT NULL")
     training = project(labelled, "tokens label", weight="1D").union(prior)
     size, mean = training.selectExpr("count(*)", "sum(label * weight) / sum(weight)").first()
-    regression = LinearRegression(weightCol="weight", elasticNetParam=1.0, regParam=_NOISE_POINTS / size**0.5)
-    model = reloaded(
-        Pipeline(stages=[commonest_tokens(training, vocabulary_size), regression]).fit(training), model_path
-    )
+    model = reloaded(lasso_over_all_words(training, size, mean), model_path)
     return evaluated(
         "suitability model",
         project(model.transform(examples), "job_id held_out label", predicted=_PREDICTED),
@@ -53,6 +43,31 @@ def learn_suitability(jobs: DataFrame, model_path: str, vocabulary_size: int = 5
     )
 
 
+def lasso_over_all_words(training: DataFrame, size: int, mean: float) -> PipelineModel:
+    """Lasso regression of ``label`` on every word in ``tokens``, for ``size`` rows whose labels average ``mean``.
+
+    A word can only get a weight if it correlates with the residuals by more than the penalty. So the regression
+    is solved for a working set, all words are tested against its residuals, and the strongest objectors join the
+    set until none is left. That is the exact solution for the whole vocabulary, however large.
+    """
+    n_words = training.selectExpr("explode(tokens)").distinct().count()
+    penalty = _NOISE_POINTS * math.sqrt(2 * math.log(n_words + 1) / size)
+    regression = LinearRegression(weightCol="weight", elasticNetParam=1.0, regParam=penalty, tol=1e-12, maxIter=1000)
+    pull = f"round(abs(try_divide(sum((label - prediction) * weight), sqrt(count(*) * ({size}D - count(*))))), 6)"
+
+    words, model, predicted = [], None, derive(training, prediction=literal(mean))
+    while True:
+        pulls = predicted.selectExpr("*", "explode(tokens) AS word").groupBy("word").agg(*named(pull=pull))
+        strongest = pulls.where(f"pull > {literal(penalty)}").orderBy(["pull", "word"], ascending=[False, True])
+        admitted = {row.word for row in strongest.take(len(words) + _WORDS_ADMITTED_PER_ROUND)} - set(words)
+        if model is not None and not admitted:
+            return model
+        words = sorted([*words, *admitted])
+        encoder = CountVectorizerModel.from_vocabulary(words or [""], inputCol="tokens", outputCol="features")
+        model = PipelineModel([encoder, regression.fit(encoder.transform(training))])
+        predicted = model.transform(training)
+
+
 def learned_scorer(model_path: str) -> Scorer:
     """A saved model as the scorer of a scoring or discovery run."""
 

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 
 from hireloom.functions.sql import literal, project
@@ -39,13 +38,6 @@ def field_tokens(long_text: str, *columns: str) -> str:
     return f"concat(array_distinct({words(long_text)}), {', '.join(tagged)})"
 
 
-def commonest_tokens(training: DataFrame, size: int, min_rows: int = 5) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features``. Ties go by spelling, so the same rows always give the same model."""
-    counts = training.selectExpr("explode(tokens) AS token").groupBy("token").count().where(f"count >= {min_rows}")
-    vocabulary = [row.token for row in counts.orderBy(["count", "token"], ascending=[False, True]).take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="features")
-
-
 def reloaded[M: Model](model: M, path: str) -> M:
     """Save a model to a new path and load it again, so that predictions come from what was stored."""
     model.save(path)

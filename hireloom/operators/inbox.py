@@ -54,7 +54,7 @@ def as_arrivals(routed: DataFrame, *kept: str) -> DataFrame:
     return project(
         routed,
         *MESSAGE_KEY,
-        "seq sync_run_id fetched_at processing_status",
+        "seq sync_run_id fetched_at processing_status router",
         *kept,
         is_routed="router IS NOT NULL",
         envelope=struct_of(**_ENVELOPE),
@@ -75,10 +75,10 @@ def _with_stored(per_message: DataFrame, inbox: DataFrame) -> DataFrame:
 def sync_messages(arrivals: DataFrame, inbox: DataFrame) -> DataFrame:
     """The inbox rows after a sync, for the messages it touched. A message is classified only once.
 
-    A new message takes the routing of its first fetch that the classifier answered; ``seq``, ``logged_at``
-    and ``announced_at`` are that fetch's. If it never answered, the message is not stored.
+    A new message takes the routing of its first fetch that the classifier answered; ``seq``, ``router``,
+    ``logged_at`` and ``announced_at`` are that fetch's. If it never answered, the message is not stored.
     """
-    insertion = "struct(seq, fetched_at, processing_status, routing, envelope.received_at)"
+    insertion = "struct(seq, fetched_at, processing_status, routing, router, envelope.received_at)"
     per_message = arrivals.groupBy(*MESSAGE_KEY).agg(
         *named(first=f"min_by({insertion}, seq) FILTER (WHERE is_routed)", envelope="max_by(envelope, seq)")
     )
@@ -87,6 +87,7 @@ def sync_messages(arrivals: DataFrame, inbox: DataFrame) -> DataFrame:
         **{column: f"if(is_new, first.routing.{column}, {column})" for column in _ROUTING},
         processing_status="if(is_new, first.processing_status, processing_status)",
         seq="if(is_new, first.seq, NULL)",
+        router="first.router",
         logged_at="first.fetched_at",
         announced_at="first.received_at",
     ).drop("first")

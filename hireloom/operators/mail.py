@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from hireloom.functions.arrow import per_row
 from hireloom.functions.numbers import percent_score, without_nan
 from hireloom.functions.sql import (
     array_of,
@@ -21,8 +20,18 @@ from hireloom.functions.sql import (
     one_of,
     only,
     project,
+    struct_of,
+)
+from hireloom.functions.text import (
+    collapsed,
+    contains_any,
+    entities_decoded,
+    extracted,
+    non_blank,
+    replaced,
+    trimmed,
+    without_tags,
 )
-from hireloom.functions.text import collapsed, contains_any, extracted, non_blank, replaced, trimmed, without_tags
 from hireloom.operators.grouping import attach
 from hireloom.vocabulary import ACTIVE_STATUSES, INTERVIEW_STAGES, STAGE_TARGETS
 
@@ -64,18 +73,20 @@ def with_headers(fetches: DataFrame) -> DataFrame:
 # Senders and subject phrases typical of recruitment mail, and subject phrases typical of marketing.
 RECRUITING_SENDERS = ("careers@", "jobs@", "recruiting@", "talent@")
 HIRING_PLATFORM_SENDERS = (
-    "@ashbyhq.com @greenhouse.io @hire.lever.co @myworkday.com @smartrecruiters.com @us.greenhouse-mail.io "
-    "@workablemail.com @workdaymail.com"
-).split()
+    "@greenhouse.io", "@us.greenhouse-mail.io", "@myworkday.com", "@workdaymail.com",
+    "@hire.lever.co", "@ashbyhq.com", "@smartrecruiters.com", "@workablemail.com",
+)
 RECRUITING_PHRASES = (
-    "application, thank you for applying, thanks for applying, interview, assessment, coding challenge, "
-    "take-home, availability, offer, referral, recruiter, hiring team, regret to inform, not moving forward, "
-    "not selected, moving forward with other candidates, unable to proceed, position has been filled, "
-    "hiring freeze, position on hold, withdrawn"
-).split(", ")
+    "application", "thank you for applying", "thanks for applying",
+    "interview", "assessment", "coding challenge", "take-home", "availability",
+    "offer", "referral", "recruiter", "hiring team",
+    "regret to inform", "not moving forward", "not selected", "moving forward with other candidates",
+    "unable to proceed", "position has been filled", "hiring freeze", "position on hold", "withdrawn",
+)
 MARKETING_PHRASES = (
-    "newsletter, webinar, course, discount, event invitation, job search council, matched new opportunities"
-).split(", ")
+    "newsletter", "webinar", "course", "discount", "event invitation", "job search council",
+    "matched new opportunities",
+)
 
 
 @dataclass(frozen=True)
@@ -94,8 +105,13 @@ class Relevance:
         return f"received_at > unix_millis(fetched_at) - {int(self.max_age_days) * 86_400_000}L AND {is_wanted}"
 
 
-# How many levels of parts the fetch table keeps below a mail's top part.
-MIME_DEPTH = 2
+def mime_depth(fetches: DataFrame) -> int:
+    """How many levels of parts the fetches have room for below a mail's top part."""
+    part, depth = fetches.schema["payload"].dataType, -1
+    while isinstance(part, StructType):
+        children = part["children"].dataType if "children" in part.names else None
+        part, depth = getattr(children, "elementType", None), depth + 1
+    return depth
 
 
 def decoded(data: str) -> str:
@@ -106,33 +122,35 @@ def decoded(data: str) -> str:
 
 def _html_text(html: str) -> str:
     words = without_tags(replaced(html, r"(?is)<(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*>", ""))
-    # Commons Text ships with Spark. It knows numeric entities and the names of HTML 4, which lack &apos;.
-    decoder = "'org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4'"
-    unescaped = f"try_reflect({decoder}, replace(words, '&apos;', '&#39;'))"
-    return let("words", words, f"if(contains(words, '&'), {collapsed(f'coalesce({unescaped}, words)')}, words)")
+    return let("words", words, f"if(contains(words, '&'), {collapsed(entities_decoded('words'))}, words)")
 
 
 def _part_text(part: str) -> str:
     text = decoded(f"{part}.data")
-    return f"""CASE WHEN lower({part}.mime_type) = 'text/html' THEN {_html_text(text)}
-                    WHEN startswith(lower({part}.mime_type), 'text/') THEN {trimmed(text)} ELSE '' END"""
+    return f"""CASE WHEN {part}.mime_type = 'text/html' THEN {_html_text(text)}
+                    WHEN startswith({part}.mime_type, 'text/') THEN {trimmed(text)} ELSE '' END"""
 
 
-def _part_texts(part: str, levels_below: int) -> str:
-    """The texts of a MIME part and its descendants, depth first. Of alternatives only one is taken."""
-    own = f"array({_part_text(part)})"
+def _parts_to_read(part: str, levels_below: int) -> str:
+    """Type and data of a MIME part and its descendants, depth first. Of alternatives only one is taken."""
+
+    def content(node: str) -> str:
+        return struct_of(mime_type=f"lower({node}.mime_type)", data=f"{node}.data")
+
     if not levels_below:
-        return own
+        return f"array({content(part)})"
     child = f"child_{levels_below}"
 
     def first_child(mime_type: str) -> str:
-        return f"slice(filter({part}.children, {child} -> lower({child}.mime_type) = '{mime_type}'), 1, 1)"
+        children = f"transform({part}.children, {child} -> {content(child)})"
+        return f"slice(filter({children}, {child} -> {child}.mime_type = '{mime_type}'), 1, 1)"
 
-    plain = f"array_compact(transform({first_child('text/plain')}, {child} -> {non_blank(decoded(f'{child}.data'))}))"
-    html = f"transform({first_child('text/html')}, {child} -> {_html_text(decoded(f'{child}.data'))})"
-    chosen = f"if(lower({part}.mime_type) = 'multipart/alternative', coalesce(get({plain}, 0), get({html}, 0)), NULL)"
-    below = f"flatten(transform({part}.children, {child} -> {_part_texts(child, levels_below - 1)}))"
-    return let("chosen", chosen, f"if(chosen IS NULL, concat({own}, coalesce({below}, array())), array(chosen))")
+    plain = f"filter({first_child('text/plain')}, {child} -> {non_blank(decoded(f'{child}.data'))} IS NOT NULL)"
+    preferred = f"get(concat({plain}, {first_child('text/html')}), 0)"
+    chosen = f"if(lower({part}.mime_type) = 'multipart/alternative', {preferred}, NULL)"
+    below = f"flatten(transform({part}.children, {child} -> {_parts_to_read(child, levels_below - 1)}))"
+    everything = f"concat(array({content(part)}), coalesce({below}, array()))"
+    return let("chosen", chosen, f"if(chosen IS NULL, {everything}, array(chosen))")
 
 
 _LONGEST_CLASSIFIER_INPUT = 12000
@@ -145,7 +163,8 @@ def with_body(fetches: DataFrame) -> DataFrame:
         f"transform(texts, text -> lower({collapsed('text')}))",
         "filter(texts, (text, place) -> array_position(keys, keys[place]) = place + 1)",
     )
-    texts = f"array_remove({_part_texts('payload', MIME_DEPTH)}, '')"
+    parts = _parts_to_read("payload", mime_depth(fetches))
+    texts = f"array_remove(transform({parts}, part -> {_part_text('part')}), '')"
     chunks = let("texts", texts, f"if(size(texts) > 1, {distinct}, texts)")
     bodies = derive(derive_once(fetches, _chunks=chunks), body=r"array_join(_chunks, '\n\n')", chunks="size(_chunks)")
     lines = [f"'{name}: ' || {header(name)}" for name in ("From", "Subject", "Date")]
@@ -153,24 +172,15 @@ def with_body(fetches: DataFrame) -> DataFrame:
     return derive(bodies, classifier_input=f"left({whole}, {_LONGEST_CLASSIFIER_INPUT})").drop("_chunks")
 
 
-def classified_by(fetches: DataFrame, ask: Callable[[str], dict]) -> DataFrame:
-    """Set ``router`` by calling ``ask(classifier_input)`` on the executors; null where the call raises.
+# Takes mail, as from ``with_headers`` and ``with_body``, and the active jobs. Gives ``seq`` and the reply ``router``.
+Classifier = Callable[[DataFrame, DataFrame], DataFrame]
 
-    The reply may hold ``job_id``, ``confidence``, ``stage_target`` and ``is_relevant``.
-    """
-    readers = {"job_id": str, "confidence": float, "stage_target": str, "is_relevant": bool}
-
-    def ask_safely(text: str) -> dict | None:
-        try:
-            reply = ask(text)
-            return {key: read(reply[key]) for key, read in readers.items() if reply.get(key) is not None}
-        except Exception:
-            logging.getLogger(__name__).exception("the mail classifier failed")
-            return None
-
-    reply_type = "STRUCT<job_id: STRING, confidence: DOUBLE, stage_target: STRING, is_relevant: BOOLEAN>"
-    asked = with_body(fetches).withColumn("router", per_row(ask_safely, reply_type, "classifier_input", is_pure=False))
-    return asked.drop("body", "chunks", "classifier_input")
+
+def classified_by(classifier: Classifier, mails: DataFrame, jobs: DataFrame, wanted: str = "true") -> DataFrame:
+    """The rows of ``with_headers`` with the classifier's ``router``: null where it failed or was not ``wanted``."""
+    unrouted = mails.drop("router")
+    replies = classifier(with_body(unrouted.where(wanted)), jobs.where(one_of("status", ACTIVE_STATUSES)))
+    return unrouted.join(replies.select("seq", "router"), "seq", "left")
 
 
 # The confidence from which mail is linked without asking, and from which its job is suggested.

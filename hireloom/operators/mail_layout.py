@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from hireloom.functions.arrow import per_row
 from hireloom.functions.markup import BLOCKS, parse_html
 from hireloom.functions.sql import derive_once
-from hireloom.operators.mail import MIME_DEPTH, decoded
+from hireloom.operators.mail import decoded, mime_depth
 
 _UNSEEN = frozenset("head title script style noscript template img svg".split())
 # Blocks that follow each other without a blank line.
 _TIGHT = frozenset("div li tr dt dd".split())
-_DEEPEST_MARGIN = 40
 
 
 class _Page:
@@ -31,7 +30,8 @@ class _Page:
     def end_line(self, margin: str, blank_after: bool = False) -> None:
         text, self.words = " ".join("".join(self.words).split()), []
         if text:
-            margin = margin[-min(_DEEPEST_MARGIN, self.width // 2) :]
+            # However deep the quotes and lists, half of the width stays for words; the outermost marks give way.
+            margin = margin[-(self.width // 2) :]
             opening = margin[: len(margin) - len(self.marker)] + self.marker
             self.lines += textwrap.wrap(
                 text, self.width, initial_indent=opening, subsequent_indent=margin, break_on_hyphens=False
@@ -81,7 +81,8 @@ def html_layouts(fetches: DataFrame, width: int = 130) -> DataFrame:
     def render(parts: list[str]) -> str:
         return "\n\n".join(filter(None, (lay_out(html, width) for html in parts)))
 
-    with_html = derive_once(fetches, html=f"array_distinct(array_remove({_html_parts('payload', MIME_DEPTH)}, ''))")
+    parts = _html_parts("payload", mime_depth(fetches))
+    with_html = derive_once(fetches, html=f"array_distinct(array_remove({parts}, ''))")
     return with_html.where("size(html) > 0").select("seq", per_row(render, "STRING", "html").alias("text"))
 
 

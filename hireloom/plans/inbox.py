@@ -11,7 +11,7 @@ from hireloom.functions.times import floor_div
 from hireloom.operators import inbox as ops
 from hireloom.operators import mail
 from hireloom.operators.grouping import has_large_group, numbered
-from hireloom.operators.mail import Relevance
+from hireloom.operators.mail import Classifier, Relevance
 from hireloom.operators.mail_layout import html_layouts
 from hireloom.plans.ledger import ledger, unhandled
 from hireloom.plans.stages import commit_moves
@@ -36,16 +36,21 @@ BULK_APPROVALS = Table(
 )
 
 
-def sync_inbox(store: Store, fetches: DataFrame, relevance: Relevance = Relevance()) -> DataFrame:
+def sync_inbox(
+    store: Store, fetches: DataFrame, relevance: Relevance = Relevance(), classifier: Classifier | None = None
+) -> DataFrame:
     """Merge the new, relevant fetches into the inbox, move the jobs of confident matches, and record each run.
 
-    A fetch that the classifier failed on is counted and changes nothing. Returns the touched messages.
+    A ``classifier`` replaces the replies that came with the fetches. A fetch without a reply is counted and changes
+    nothing. Returns the touched messages.
     """
     fresh = fetches.join(store.read(SYNCED_FETCHES), "seq", "left_anti")
-    routed = mail.with_route(derive(mail.with_headers(fresh), is_relevant=relevance.condition()), store.read(JOBS))
-    arrivals = materialize(ops.as_arrivals(routed, "is_relevant"))
+    mails = derive(mail.with_headers(fresh), is_relevant=relevance.condition())
+    if classifier is not None:
+        mails = mail.classified_by(classifier, mails, store.read(JOBS), wanted="is_relevant")
+    arrivals = materialize(ops.as_arrivals(mail.with_route(mails, store.read(JOBS)), "is_relevant"))
     synced = materialize(ops.sync_messages(arrivals.where("is_relevant"), store.read(INBOX_MESSAGES)))
-    runs = _counted_into_runs(store, ops.run_counters(arrivals, synced))
+    runs = counted_into_runs(store, ops.run_counters(arrivals, synced))
     commit_moves(
         store,
         ops.auto_link_moves(synced),
@@ -55,7 +60,7 @@ def sync_inbox(store: Store, fetches: DataFrame, relevance: Relevance = Relevanc
     return synced
 
 
-def _counted_into_runs(store: Store, increments: DataFrame) -> DataFrame:
+def counted_into_runs(store: Store, increments: DataFrame) -> DataFrame:
     """The records of the runs in ``increments``, with its counters added to the stored ones."""
     stored = derive(store.read(SYNC_RUNS), is_stored="true")
     sums = {counter: f"coalesce(sum({counter}), 0)" for counter in _RUN_COUNTERS}
@@ -66,7 +71,7 @@ def _counted_into_runs(store: Store, increments: DataFrame) -> DataFrame:
 
 def _commit_decisions(store: Store, decisions: DataFrame, append: Changes) -> None:
     decided = materialize(ops.apply_decisions(store.read(INBOX_MESSAGES), decisions))
-    runs = _counted_into_runs(store, ops.decision_counters(decided))
+    runs = counted_into_runs(store, ops.decision_counters(decided))
     commit_moves(store, ops.approval_moves(decided), append, upsert={INBOX_MESSAGES: decided, SYNC_RUNS: runs})
 
 
@@ -87,10 +92,14 @@ def approve_pending(store: Store, decided_at: datetime | None = None) -> DataFra
 
 
 def backfill_inbox_labels(store: Store) -> DataFrame:
-    """Store routing columns for the rows from before routing existed, and return these rows."""
-    filled = ops.backfill_labels(store.read(INBOX_MESSAGES))
-    store.commit(upsert={INBOX_MESSAGES: filled})
-    return filled
+    """Store routing columns for the rows from before routing existed, and return these rows.
+
+    It is done only once per store, because a second time would undo what users have decided since.
+    """
+    if not store.mark("inbox is routed"):
+        store.set_mark("inbox is routed", True)
+        store.commit(upsert={INBOX_MESSAGES: ops.backfill_labels(store.read(INBOX_MESSAGES))})
+    return store.read(INBOX_MESSAGES).where("review_status IS NOT NULL")
 
 
 def mail_headers(spark: SparkSession, data_dir: str) -> DataFrame:

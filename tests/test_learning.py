@@ -2,6 +2,7 @@ import pytest
 
 from hireloom.functions.sql import derive
 from hireloom.learning.mail_match import learn_mail_matches
+from hireloom.learning.mail_routing import learned_inbox_sync
 from hireloom.learning.mail_stage import learn_mail_stages
 from hireloom.learning.suitability import learn_suitability, learned_scorer
 from hireloom.learning.training import HELD_OUT
@@ -47,3 +48,14 @@ def test_mail_finds_its_application_without_seeing_held_out_links(spark, data_di
     blind = learn_mail_matches(without_held_out(inbox, "matched_job_id"), jobs, str(tmp_path / "blind"))
     shown = "message_id predicted_job_id confidence"
     assert values(blind.predictions, shown) == values(learned.predictions, shown)
+
+
+def test_a_learned_classifier_routes_new_mail_much_as_the_outside_one_did(spark, data_dir):
+    is_right = "int(predicted_job_id <=> label_job_id)"
+    stage, job, auto_linked_job, auto_linked = learned_inbox_sync(spark, data_dir).selectExpr(
+        "avg(int(stage_target = label_stage))",
+        f"avg({is_right}) FILTER (WHERE label_job_id IS NOT NULL)",
+        f"avg({is_right}) FILTER (WHERE label_job_id IS NOT NULL AND processing_status = 'auto_linked')",
+        "avg(int(processing_status = 'auto_linked'))",
+    ).first()
+    assert stage > 0.85 and job > 0.6 and auto_linked_job > 0.85 and auto_linked > 0.2

@@ -3,6 +3,7 @@ import re
 import textwrap
 from html import unescape
 
+from hireloom.learning.mail_routing import function_classifier
 from hireloom.operators import mail
 from hireloom.operators.mail_layout import html_layouts, lay_out
 from hireloom.plans import inbox
@@ -37,14 +38,32 @@ def test_bodies_prefer_plain_text_and_drop_repeats(spark):
     assert [row[1:] for row in values(mail.with_body(fetches), "seq body chunks")] == [case[1:] for case in cases]
 
 
-def test_a_classifier_sees_a_bounded_text_and_may_fail(spark):
-    def ask(text: str) -> dict:
+def test_a_classifier_sees_a_bounded_text_and_active_candidates_and_may_fail(store_of):
+    def ask(text: str, candidates: list[dict]) -> dict:
         assert text.startswith("From: Acme <jobs@acme.example>\nSubject: Your application\nDate: \nBody:\nlong")
-        return {"confidence": len(text), "stage_target": "offer"}
+        assert (len(text), candidates) == (12000, [{"id": "sent", "employer": "Acme", "title": "Cook"}])
+        return {"job_id": candidates[0]["id"], "confidence": 99, "stage_target": "offer"}
 
-    fetches = frame(spark, MAIL_FETCHES, [fetch(1, "a", payload=part("text/plain", "long" * 4000)), fetch(2, "b")])
-    routers = values(mail.classified_by(fetches, ask), "seq router")
-    assert routers == [(1, (None, 12000, "offer", None)), (2, None)]
+    store = store_of(
+        jobs=[job("sent", status="applied"), job("unsent"), job("other", status="applied", employer="Zenith")],
+        mail_fetches=[
+            fetch(1, "a", payload=part("text/plain", "long" * 4000)), fetch(2, "b", ("sent", 99.0, "onsite"))
+        ],
+    )
+    inbox.sync_inbox(store, store.read(MAIL_FETCHES), classifier=function_classifier(ask))
+    assert values(store.read(INBOX_MESSAGES), "external_message_id processing_status") == [("a", "auto_linked")]
+    assert values(store.read(STAGE_EVENTS), "application_id to_stage") == [("sent", "offer")]
+    assert values(store.read(inbox.SYNC_RUNS), "discovered errored") == [(2, 1)]
+
+
+def test_a_second_label_backfill_does_not_reopen_decided_mail(store_of):
+    old = message("old", review_status="pending_review", classification_label="Offer", matched_job_id="a")
+    store = store_of(jobs=[job("a", status="applied")], inbox_messages=[old])
+    for _ in range(2):
+        inbox.backfill_inbox_labels(store)
+        inbox.approve_pending(store)
+    assert values(inbox.backfill_inbox_labels(store), "processing_status") == ["manual_linked"]
+    assert values(store.read(STAGE_EVENTS), "to_stage") == ["offer"]
 
 
 def test_dates_in_any_zone_fall_back_to_the_fetch_time(spark):
