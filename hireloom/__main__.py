@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from hireloom.catalog import named_queries, tables
+from hireloom.learning import mail_routing
 from hireloom.operators.listings import Target
-from hireloom.plans import chats, crawl, discovery, inbox, ingest, jobs, resumes, sponsors, stages
+from hireloom.plans import chats, crawl, discovery, inbox, ingest, jobs, replay, resumes, sponsors, stages
 from hireloom.session import build_session
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, LINK_HITS, MAIL_FETCHES, SPONSOR_LINES
@@ -38,6 +39,7 @@ BATCH_JOBS = {
     "score": lambda store, _: jobs.score_unscored_jobs(store),
     "patch": lambda store, _: jobs.merge_patches(store, store.read(APP_LOG)),
     "bulk-actions": lambda store, _: jobs.run_bulk_actions(store, store.read(APP_LOG)),
+    "replay-requests": lambda store, _: replay.replay_requests(store, store.read(APP_LOG)),
     "purge": lambda store, options: jobs.purge_jobs(store, options.status, options.below_score),
     "refresh-registers": lambda store, _: sponsors.refresh_registers(store, store.read(SPONSOR_LINES)),
     "match-sponsors": lambda store, _: sponsors.match_sponsors(store),
@@ -46,6 +48,7 @@ BATCH_JOBS = {
     "track-stages": lambda store, _: stages.track_stages(store, store.read(APP_LOG)),
     "correct-events": lambda store, _: stages.correct_events(store, store.read(APP_LOG)),
     "sync-inbox": lambda store, _: inbox.sync_inbox(store, store.read(MAIL_FETCHES)),
+    "sync-inbox-learned": lambda store, _: mail_routing.sync_with_learned_classifier(store, store.read(MAIL_FETCHES)),
     "review-inbox": lambda store, _: inbox.review_inbox(store, store.read(APP_LOG)),
     "approve-pending": lambda store, _: inbox.approve_pending(store),
     "upgrade-jobs": lambda store, _: stages.upgrade(store, datetime.now(UTC)),
@@ -89,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="run a stream on a store")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running with a batch at this interval, such as "1 minute"')
+    stream.add_argument("--batch-mb", type=int, default=16_384, help="read at most about so many megabytes per batch")
 
     compact = commands.add_parser("compact", help="rewrite a table of a store as one folder")
     compact.add_argument("name", choices=tables(), metavar="TABLE")
@@ -121,7 +125,7 @@ def _job(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     table, make_writer = STREAMS[options.name]
     store = Store(build_session(), options.store, options.data)
-    writer = make_writer(store, read_stream(store.spark, table, options.data))
+    writer = make_writer(store, read_stream(store.spark, table, options.data, bytes_per_batch=options.batch_mb << 20))
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:

@@ -30,6 +30,12 @@ def metadata_text(metadata: str, key: str) -> str:
     return rf"if(contains({metadata}, '{key}') OR contains({metadata}, '\\u'), {member}, NULL)"
 
 
+def implied_outcome(stage: str, metadata: str) -> str:
+    """The outcome that an event which states none stands for."""
+    is_rejection = f"{stage} = 'closed' AND {metadata_text(metadata, 'reasonCode')} IS NOT NULL"
+    return first_label({"offer_accepted": f"{stage} = 'offer'", "rejected": is_rejection})
+
+
 def latest_events(events: DataFrame, *details: str) -> DataFrame:
     """Per ``job_id`` the struct ``latest``: time, id and stage of its last event, plus the columns in ``details``."""
     event = f"struct({', '.join(['occurred_at', 'id', 'to_stage', *details])})"
@@ -42,11 +48,9 @@ def recompute_state(jobs: DataFrame, events: DataFrame) -> DataFrame:
     That event is named in ``event_id`` and ``stage``. A job without events goes back to discovered.
     """
     latest = latest_events(events, "outcome", "metadata").withColumnRenamed("job_id", "id")
-    has_reason = f"{metadata_text('latest.metadata', 'reasonCode')} IS NOT NULL"
-    implied = {"offer_accepted": "stage = 'offer'", "rejected": f"stage = 'closed' AND {has_reason}"}
     staged = derive(jobs.join(latest, "id", "left"), event_id="latest.id", stage="latest.to_stage")
     return derive(
-        derive_once(staged, result=f"coalesce(latest.outcome, {first_label(implied)})"),
+        derive_once(staged, result=f"coalesce(latest.outcome, {implied_outcome('stage', 'latest.metadata')})"),
         status=f"if(stage IS NULL, 'discovered', {status_at('stage')})",
         outcome="coalesce(result, if(stage = 'closed', outcome, NULL))",
         closed_at="if(stage = 'closed' OR result IS NOT NULL, latest.occurred_at, NULL)",
