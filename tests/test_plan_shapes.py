@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from hireloom.operators import listings
-from hireloom.plans import clicks, crawl, dashboard, inbox, jobs, resumes
+from hireloom.operators import listings, similarity
+from hireloom.operators.clicks import _report_cells
+from hireloom.plans import clicks, crawl, dashboard, discovery, inbox, jobs, logs, resumes
 from hireloom.plans.ledger import unhandled
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS
@@ -53,3 +55,46 @@ def test_an_empty_ledger_costs_no_join(plan_of):
         )
 
     assert "Join" not in plan_of(new_patches)
+
+
+def test_a_ledger_is_read_only_in_the_range_of_the_batch(plan_of):
+    def new_patches(spark, data_dir):
+        store, log = Store.sandbox(spark, data_dir), APP_LOG.read(spark, data_dir)
+        store.commit(append={jobs.PATCH_REQUESTS: log})
+        return unhandled(store, jobs.PATCH_REQUESTS, log, "job_patch")
+
+    assert re.search(
+        r"job_patch_requests.*PushedFilters: .*GreaterThanOrEqual\(seq.*LessThanOrEqual\(seq", plan_of(new_patches)
+    )
+
+
+def test_clicks_are_reduced_to_visits_before_they_fan_out(plan_of):
+    plan = plan_of(lambda spark, data_dir: _report_cells(clicks.click_ingest(spark, data_dir)))
+    assert plan.index("Generate") < plan.rindex("Exchange") and "distinct" not in plan
+
+
+def test_refilling_shuffles_no_html_to_choose_pages(plan_of):
+    plan = plan_of(crawl.description_refill)
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_python_sees_each_distinct_payload_once(plan_of):
+    assert "ArrowEvalPython [distinct_clean_payload" in plan_of(logs.product_event_clean)
+
+
+def test_matching_tasks_grow_with_the_names_and_the_register_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "NAMES_PER_TILE", 10)
+    names, others = (
+        spark.range(size).selectExpr(f"string(id) AS {side}") for side, size in (("name", 3_000), ("other", 5))
+    )
+    plan = similarity.similar_names(names, others, 50)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("BroadcastHashJoin [band") < plan.index("RoundRobinPartitioning(300)")
+
+
+def test_discovery_writes_its_scored_rows_once_before_the_commit(spark, test_data, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, path: (written.append(self._df.columns), write(self, path))
+    )
+    discovery.discovery_run(spark, str(test_data / "sf0.001"))
+    assert sum("job_description" in columns and "is_new" in columns for columns in written) == 1
