@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 INLINE_TAGS = frozenset({
@@ -31,11 +32,12 @@ FURNITURE_TAGS = frozenset({
 })
 FURNITURE_WORDS = frozenset({
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "topbar",
-    "header", "masthead", "footer", "foot", "contentinfo", "copyright", "byline",
-    "sidebar", "side", "aside", "complementary", "related", "recommended", "share", "sharing", "social",
-    "cookie", "cookies", "consent", "notice", "banner", "popup", "modal", "dialog", "newsletter", "subscribe", "signup",
+    "header", "masthead", "footer", "foot", "contentinfo", "copyright", "disclaimer", "byline", "tags",
+    "sidebar", "side", "aside", "complementary", "related", "recommended", "teaser", "share", "sharing", "social",
+    "cookie", "cookies", "consent", "gdpr", "notice", "banner", "popup", "modal", "dialog",
+    "newsletter", "subscribe", "signup", "login",
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
-    "comment", "comments", "replies", "respond", "responses", "discussion", "hidden",
+    "comment", "comments", "reply", "replies", "respond", "responses", "discussion", "hidden",
 })
 ARTICLE_WORDS = frozenset({"article", "articlebody", "main", "post", "entry", "story"})
 
@@ -51,6 +53,8 @@ _MARKUP = re.compile(
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Furniture words that are also recognised when run together with another word, as in "topnav" or "commentlist".
+_RUN_TOGETHER = re.compile("^(?:cookie|advert|comment(?!ar)|sidebar|footer)|(?:nav|menu|banner|sidebar|footer)$")
 # Class names such as "has-sidebar" or "tag-social" do not say what the element is.
 _SIDE_REMARK = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -67,7 +71,7 @@ class Element:
     depth: int = 0
     furniture_kind: str | None = None
     is_article_like: bool = False
-    in_article_like: bool = False
+    in_article: bool = False
     in_link: bool = False
     in_furniture: bool = False
     has_headline: bool = False
@@ -95,7 +99,7 @@ def page_tokens(html: str | None) -> list[Token]:
     _mark_furniture(elements)
     sizes = [_word_count(text) if text else 0 for _, text, _ in events]
     for (element, _, _), size in zip(events, sizes):
-        if not element.in_furniture and not element.in_link:
+        if not element.in_furniture and not element.in_link and element.block.name != "h1":
             element.n_words += size
     _mark_zones(elements)
 
@@ -164,6 +168,8 @@ def _parse(html: str) -> tuple[list[Element], list[_Event]]:
                 break
             close(current.block)
         current = _child(current, name, piece["attributes"])
+        if name == "article" and open_named[name]:
+            current.furniture_kind = current.furniture_kind or "comment"
         elements.append(current)
         open_named[name].append(current)
         events.append((current, None, False))
@@ -175,13 +181,14 @@ def _parse(html: str) -> tuple[list[Element], list[_Event]]:
 def _child(parent: Element, name: str, attribute_text: str) -> Element:
     hints = _hints(attribute_text) if attribute_text and name not in ("html", "body") else set()
     kinds = hints & FURNITURE_WORDS | {name} & FURNITURE_TAGS
-    if parent.in_article_like:
+    if parent.in_article:
         kinds.discard("header")
     child = Element(name, parent, parent.block, parent.depth + 1, min(kinds, default=None))
     if name not in INLINE_TAGS:
         child.block = child
         child.is_article_like = name in ARTICLE_WORDS or not hints.isdisjoint(ARTICLE_WORDS)
-    child.in_article_like = parent.in_article_like or child.is_article_like
+    # A class "main" may well wrap the site's header too.
+    child.in_article = parent.in_article or name in ARTICLE_WORDS or bool(hints & ARTICLE_WORDS - {"main"})
     child.in_link = parent.in_link or name == "a"
     child.in_furniture = parent.in_furniture or bool(kinds)
     child.has_headline = name == "h1"
@@ -197,7 +204,7 @@ def _hints(attribute_text: str) -> set[str]:
             hints.update(map(str.lower, _NAME_PART.findall(_SIDE_REMARK.sub("", value))))
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             hints.add("hidden")
-    return hints
+    return hints.union(*map(_RUN_TOGETHER.findall, hints))
 
 
 def _mark_furniture(elements: list[Element]) -> None:
@@ -206,7 +213,8 @@ def _mark_furniture(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         if element.has_headline or element in headlined:
             headlined.add(element.parent)
-        if element.name == "main" or element.name == "article" and element in headlined or element in wrappers:
+        is_article = element.name == "article" or (element.is_article_like and not element.furniture_kind)
+        if element.name == "main" or (is_article and element in headlined) or element in wrappers:
             wrappers.add(element.parent)
             element.furniture_kind = None
     for element in elements[1:]:
@@ -214,20 +222,30 @@ def _mark_furniture(elements: list[Element]) -> None:
 
 
 def _mark_zones(elements: list[Element]) -> None:
-    """The page's article is a marked element that has the headline or a third of the words."""
     root, *others = elements
     for element in reversed(others):
         element.parent.n_words += element.n_words
         element.parent.has_headline |= element.has_headline and not element.in_furniture
-    marked = [element for element in others if element.is_article_like and element.n_words]
+
+    # Where nothing is marked, the article at least lies in the innermost element with its headline and much text.
+    headlined = [element for element in others if element.has_headline and 3 * element.n_words > root.n_words]
+    article = _marked_article(root, others)
+    container = article or max(headlined, key=attrgetter("depth"), default=root)
+    inside = ARTICLE if article else UNMARKED
+    root.zone = inside if container is root else OUTSIDE
+    for element in others:
+        element.zone = FURNITURE if element.in_furniture else inside if element is container else element.parent.zone
+
+
+def _marked_article(root: Element, elements: list[Element]) -> Element | None:
+    """The best of the marked elements that have the headline or a third of the words."""
     plausible = [
         element
-        for element in marked
-        if 3 * element.n_words >= root.n_words or element.has_headline and element.name in ARTICLE_WORDS
+        for element in elements
+        if element.is_article_like
+        and not element.in_furniture
+        and (3 * element.n_words > root.n_words or (element.has_headline and element.name in ARTICLE_WORDS))
     ]
-    article = max(plausible, key=lambda one: (one.has_headline, one.name == "article", one.depth), default=None)
-    if article and not article.has_headline and article.name not in ARTICLE_WORDS and article.parent.has_headline:
-        article = None
-    root.zone = OUTSIDE if article else UNMARKED
-    for element in others:
-        element.zone = FURNITURE if element.in_furniture else ARTICLE if element is article else element.parent.zone
+    best = max(plausible, key=lambda one: (one.has_headline, one.name == "article", one.depth), default=None)
+    lacks_its_headline = best and best.name not in ARTICLE_WORDS and best.parent.has_headline and not best.has_headline
+    return None if lacks_its_headline else best

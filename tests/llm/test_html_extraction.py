@@ -24,6 +24,9 @@ LAYOUTS = {
         <section><p>{SECOND}</p><form><label>Mail</label><input><button>Go</button></form><p>End.</p></section>
         <section id="comments"><article><p>{NOISE}</p></article></section></article></main><div><p>{NOISE}</div>""",
     "wrapped": f"<body class=sidebar><form><div class='layout sidebar-left'><article class=tag-social>{BODY}</article>",
+    "nameless": f"<div class=a1><p>{SECOND}</div><div class=b2>{BODY}</div><div class=c3><h3>Talk</h3><p>{NOISE}</div>",
+    "run together": f"<div id=main><header>Site</header><div id=mainmenu>Menu</div>{BODY}<ol class=commentlist>{NOISE}",
+    "nested": f"<article>{BODY}<article><p>{NOISE}</article></article>",
     "hidden": f"<div class=has-sidebar>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<!-- <p>{NOISE}",
 }
 
@@ -78,9 +81,13 @@ def test_the_query_returns_each_page_s_article(spark, test_data):
 
 def test_odd_pages_and_clashing_columns(spark):
     long = prose(4, 100_000)
-    cases = {None: "", "": "", "<nav>menu</nav>": "", "plain \U0001f600": "plain \U0001f600", "<p>cut <a href='x": "cut"}
+    cases = {
+        None: "", "": "", "<nav>menu</nav>": "", "plain \U0001f600": "plain \U0001f600", "<p>cut <a href='x": "cut"
+    }
     cases |= {"<div>" * 50_000 + long: long, "<" * 50_000 + "a": "<" * 49_999}
-    pages = spark.createDataFrame([(None, page, "mine") for page in 2 * list(cases)], "url STRING, html STRING, text STRING")
+    pages = spark.createDataFrame(
+        [(None, page, "mine") for page in 2 * list(cases)], "url STRING, html STRING, text STRING"
+    )
     pages = with_clashing_columns(pages)
     extracted = extract_main_text(pages, fit_weights(self_labelled(pages)))
     assert bag(extracted, "text", "n_chars") == Counter(2 * [(text, len(text)) for text in cases.values()])
