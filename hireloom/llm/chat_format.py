@@ -93,9 +93,11 @@ def format_conversations(
     are ignored.
     """
 
+    def escaped(message: dict) -> dict:
+        return {"role": escaper.escape_role(message["role"]), "content": escaper.escape(message["text"])}
+
     def rendered(messages: list[dict], total: int) -> tuple[str, list[tuple[int, int]]]:
-        escaped = [{"role": escaper.escape_role(one["role"]), "content": escaper.escape(one["text"])} for one in messages]
-        output = template.render(escaped, messages[0]["number"] - 1, total)
+        output = template.render(list(map(escaped, messages)), messages[0]["number"] - 1, total)
         return output.text, output.spans
 
     turns = project(turns, "conv_id turn", role="coalesce(role, '')", text="coalesce(text, '')")

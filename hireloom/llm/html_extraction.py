@@ -40,8 +40,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     or empty page, or one with nothing but furniture, gives an empty text. Of regions with equal scores the first
     wins. Repeated rows are repeated.
     """
-    extracted = pages.withColumn("text", per_row(lambda html: main_text(html, weights), "STRING", "html", is_pure=False))
-    return derive(extracted, n_chars="bigint(length(text))")
+    text = per_row(lambda html: main_text(html, weights), "STRING", "html", is_pure=False)
+    return derive(pages.withColumn("text", text), n_chars="bigint(length(text))")
 
 
 def fit_weights(labelled: DataFrame) -> Weights:

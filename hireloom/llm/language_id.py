@@ -70,9 +70,9 @@ class LanguageModel(NamedTuple):
 def fit_languages(
     labelled: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, sample_size: int = 2_000
 ) -> LanguageModel:
-    """Learn from ``labelled(text, lang)``: at most ``sample_size`` distinct whole texts, by hash, per side of a machine.
+    """Learn from ``labelled(text, lang)``, with at most ``sample_size`` whole texts on each side of a machine.
 
-    Rows without a language or without a letter teach nothing, and repeated texts count once.
+    They are chosen by hash. Rows without a language or without a letter teach nothing, and repeated texts count once.
     """
     usable = labelled.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     hashes = materialize(usable.selectExpr("lang", "xxhash64(text) AS hash").distinct())
@@ -185,7 +185,8 @@ def _train(sample: DataFrame, machines: list[tuple[list[str], list[str]]], sampl
     def trained(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("hash", "ascending"), ("lang", "ascending")])
         examples = [(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(rows["slots"], rows["values"])]
-        return pa.table({"machine": rows["machine"][:1], "weights": [train_machine(examples, rows["sign"].to_pylist())]})
+        learned = train_machine(examples, rows["sign"].to_pylist())
+        return pa.table({"machine": rows["machine"][:1], "weights": [learned]})
 
     by_machine = sample.join(F.broadcast(roles), "lang").where("rank <= quota").groupBy("machine")
     weights = by_machine.applyInArrow(trained, "machine BIGINT, weights ARRAY<FLOAT>").toArrow()

@@ -43,7 +43,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals and verdict, with cutoffs calibrated per language on the labels."""
     docs = _documents(spark, data_dir)
     judged = quality.with_verdict(docs, quality.calibrate(docs, read(spark, data_dir, "labels")))
-    return project(judged, "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept failed_rule")
+    counts = "n_words word_chars n_symbols n_dup_lines n_repeat_words"
+    return project(judged, "doc_id", counts, "base_failed kept failed_rule")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

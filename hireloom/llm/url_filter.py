@@ -63,8 +63,8 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     ends = project(prefixes, "value", prefix="binary(key)").selectExpr("*", both_ends)
     events = project(probes, "probe tie", key="binary(key)", step=str(_LOOK)).unionByName(ends, True)
     # Slice bounds come from a sample and would differ if the sort were computed twice.
-    sliced = events.repartitionByRange("key", F.desc("step"), "tie")
-    sliced = materialize(derive(sliced, slice="spark_partition_id()", place="monotonically_increasing_id()").drop("tie"))
+    sliced = events.repartitionByRange("key", F.desc("step"), "tie").drop("tie")
+    sliced = materialize(derive(sliced, slice="spark_partition_id()", place="monotonically_increasing_id()"))
 
     # A prefix that is still open when a slice begins is pushed again there, so that slices are swept independently.
     extent = named(value="first(value)", opens="min(slice)", closes="max(slice)")
@@ -74,7 +74,9 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     height = f"int(sum(step) OVER ({_SO_FAR}))"
     highest = project(events.where(f"step != {_LOOK}"), height=height).selectExpr("max(height)").first()[0] or 1
-    slots = [f"last(if(step = {_PUSH} AND height = {n + 1}, value, NULL), true) OVER ({_SO_FAR})" for n in range(highest)]
+    # Slot n of the stack holds the value last pushed to height n.
+    pushes = [f"if(step = {_PUSH} AND height = {slot}, value, NULL)" for slot in range(1, highest + 1)]
+    slots = [f"last({pushed}, true) OVER ({_SO_FAR})" for pushed in pushes]
     swept = derive(derive(events, height=height), stack=f"slice(array({', '.join(slots)}), 1, height)")
     return swept.where(f"step = {_LOOK}").select("probe", "place", "stack")
 

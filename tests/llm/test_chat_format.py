@@ -88,7 +88,9 @@ def test_odd_and_hostile_turns_read_back_unchanged(spark):
         None: [(0, "assistant", None), (5, "assistant", prose(1, 50_000))],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
-    formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS)), chatml(), turns_per_part=2)
+    formatted = format_conversations(
+        with_clashing_columns(spark.createDataFrame(rows, TURNS)), chatml(), turns_per_part=2
+    )
 
     expected = Counter()
     for conv_id, turns in in_order.items():

@@ -36,6 +36,11 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     assert bag(judged, "doc_id", "contaminated") == Counter((at, len(own) == 2) for at, own in enumerate(changes))
 
 
+def test_masks_that_would_miss_an_overlap_are_refused():
+    with pytest.raises(ValueError, match="miss an overlap"):
+        OverlapRule(masks=("111111",))
+
+
 def test_blocks_of_any_size_agree_with_trying_every_alignment(spark):
     chance = random.Random(3)
     texts = [" ".join(chance.choices("abc", k=chance.randint(5, 40))) for _ in range(90)]

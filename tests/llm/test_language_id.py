@@ -36,7 +36,9 @@ def test_held_out_accuracy_of_the_query(spark, test_data):
 
 def test_close_languages_are_told_apart_within_their_family(spark):
     training = [(text_in(lang, seed), lang) for lang in SYLLABLES for seed in range(400 if lang == "es" else 20)]
-    model = fit_languages(with_clashing_columns(labelled(spark, [*training, *training, (None, "fr"), ("1", "de")])), sample_size=30)
+    model = fit_languages(
+        with_clashing_columns(labelled(spark, [*training, *training, (None, "fr"), ("1", "de")])), sample_size=30
+    )
     assert model.families.labels == ["family romance", "family slavic", "xx"]
     assert [len(vote.weights) for vote in (model.families, *model.languages.values())] == [3, 3, 1, 0]
 

@@ -8,7 +8,7 @@ import xxhash
 from hireloom.llm.components import connected_components
 from hireloom.llm.queries import read, simhash_groups
 from hireloom.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_DOCUMENTS, bag, documents, with_clashing_columns
 
 
 def plain_fingerprint(text):

@@ -28,7 +28,9 @@ def encode():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(name):
     chance = random.Random(4)
-    bits = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'.,!|<0a", " ", " the", "s", "ll", "é", "ß", "я", "語", "の", "\u0301"]
+    bits = [
+        *" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000'.,!|<0a", " ", " the", "s", "ll", "é", "ß", "я", "語", "の", "\u0301"
+    ]
     bits += ["\U0001f600", "<|endoftext|>", "\n\n", "ª", "²"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 14))) for _ in range(6_000)]
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
