@@ -12,7 +12,7 @@ from hireloom.catalog import named_queries, tables
 from hireloom.learning import mail_routing
 from hireloom.operators.listings import Target
 from hireloom.plans import chats, crawl, discovery, inbox, ingest, jobs, replay, resumes, sponsors, stages
-from hireloom.session import build_session
+from hireloom.session import build_session, short_lived_steps
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, LINK_HITS, MAIL_FETCHES, SPONSOR_LINES
 from hireloom.streaming import clicks as live_clicks
@@ -119,7 +119,9 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    BATCH_JOBS[options.name](Store(build_session(), options.store, options.data), options)
+    store = Store(build_session(), options.store, options.data)
+    with short_lived_steps(store.spark):
+        BATCH_JOBS[options.name](store, options)
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -70,14 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived_steps(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that ``materialize`` created meanwhile, so a stream piles up none."""
+def short_lived_steps(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` created meanwhile, so a stream or long job piles up none.
+
+    ``keep_last`` spares the last one, for a result that is used afterwards.
+    """
     token = _written_steps.set(created := [])
     try:
         yield
     finally:
         _written_steps.reset(token)
-        for folder in created:
+        for folder in created[:-1] if keep_last else created:
             FileSystem(spark, folder).remove_folder(folder)
 
 
@@ -101,5 +104,5 @@ def for_heavy_work(rows: DataFrame, tasks: int = 0) -> DataFrame:
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
