@@ -18,7 +18,7 @@ from hireloom.llm.rows import KEY, NO_ID, boxed, settle, with_fields
 from hireloom.llm.shared_stretches import shared_stretches
 from hireloom.llm.suffix_trees import repeated_suffixes, with_source
 from hireloom.operators.grouping import first_per_group
-from hireloom.session import materialize
+from hireloom.session import short_lived_steps
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -30,7 +30,8 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 200_
     ``source_start`` of ``source_id``. A passage runs for as long as its source stays the same. One task holds
     about ``group_size`` suffixes at a time. Repeated rows are reported once.
     """
-    repeats = _repeats(docs, min_words, group_size).distinct()
+    with short_lived_steps(docs.sparkSession, keep_last=True):
+        repeats = settle(_repeats(docs, min_words, group_size).distinct())
     return repeats.selectExpr(f"nullif(doc_key, {NO_ID}) AS doc_id", "start", "n_words", "source_id", "source_start")
 
 
@@ -69,13 +70,15 @@ def _repeats(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
     chains = chained.groupBy(*KEY, "source_id", "shift", "chain").agg(*extent)
 
     both = chains.unionByName(sourced.where("doc_key > source_id"), allowMissingColumns=True)
-    return settle(project(both, *KEY, "start source_id source_start", n_words=f"n_windows + {min_words - 1}"))
+    return project(both, *KEY, "start source_id source_start", n_words=f"n_windows + {min_words - 1}")
 
 
 def _with_cut(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
-    spans = _repeats(docs, min_words, group_size).groupBy(*KEY).agg(*named(spans="collect_set(array(start, n_words))"))
+    with short_lived_steps(docs.sparkSession, keep_last=True):
+        per_document = _repeats(docs, min_words, group_size).groupBy(*KEY)
+        spans = settle(per_document.agg(*named(spans="collect_set(array(start, n_words))")))
     cut = per_row(_cut, "text BINARY, n_words BIGINT, n_removed BIGINT", "binary(row.text)", "spans", is_pure=False)
-    return boxed(docs).join(materialize(spans), KEY, "left").select("row", cut.alias("cut"))
+    return boxed(docs).join(spans, KEY, "left").select("row", cut.alias("cut"))
 
 
 def _cut(text: bytes | None, spans: list[list[int]] | None) -> tuple[bytes | None, int, int]:
