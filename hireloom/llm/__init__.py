@@ -4,6 +4,7 @@ Nothing else in the library depends on this package. Unless a module says otherw
 
 - A *word* is a run of characters other than ASCII white space, and a null text is an empty one.
 - Texts of any length are processed whole. An empty table gives an empty result.
+- Bytes that are not valid UTF-8 stop nothing: where characters matter, they are replacement characters.
 - Where order matters, documents rank by ``doc_id``, and those without one come last.
 - Other columns pass through, but a column named like one that the operator adds is replaced.
 """

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from hireloom.functions.arrow import per_partition, per_row
 from hireloom.functions.sql import derive, named, project
+from hireloom.llm.rows import TEXT
 from hireloom.llm.template_compiler import ChatTemplate, compile_template
 from hireloom.operators.grouping import attach, has_large_group, numbered
 
@@ -100,7 +101,7 @@ def format_conversations(
         output = template.render(list(map(escaped, messages)), messages[0]["number"] - 1, total)
         return output.text, output.spans
 
-    turns = project(turns, "conv_id turn", role="coalesce(role, '')", text="coalesce(text, '')")
+    turns = project(turns, "conv_id turn", role="nvl(make_valid_utf8(role), '')", text=f"nvl({TEXT}, '')")
     is_skewed = has_large_group(turns, ["conv_id"])
     turns = numbered(turns, ["conv_id"], ["turn IS NULL", "turn", "role", "text"], "number", is_skewed)
     if is_skewed:

@@ -12,8 +12,8 @@ from hireloom.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every BIGINT in ``links(a, b)`` that is linked to another; connected nodes share a root.
 
-    Each round renames every node to the first in its neighbourhood and drops the links that became loops.
-    "First" is by a hash, so that a chain takes about logarithmically many rounds however it is numbered.
+    Each pass renames every node to the first in its neighbourhood and drops the links that became loops.
+    "First" is by a hash, so that a chain takes about logarithmically many passes however it is numbered.
     A hub's neighbours are reduced before the shuffle and never gathered.
     """
     renamings = []

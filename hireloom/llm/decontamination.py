@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named, project
-from hireloom.llm.rows import DOCUMENT_KEY, KEY, boxed, hash_weights, window_hashes, word_hashes
+from hireloom.llm.rows import DOCUMENT_KEY, KEY, TEXT, boxed, hash_weights, window_hashes, word_hashes
 from hireloom.operators.grouping import as_lookup, attach
 from hireloom.session import materialize
 
@@ -100,7 +100,7 @@ def find_overlaps(
     with the same text count once, under their smallest id. A broadcast holds at most ``block_bytes`` of
     benchmark text, or one item; the result does not depend on it.
     """
-    items = materialize(benchmark.groupBy("text").agg(*named(item_id="min(bigint(item_id))")))
+    items = materialize(benchmark.groupBy(*named(text=TEXT)).agg(*named(item_id="min(bigint(item_id))")))
     return reduce(DataFrame.union, [_overlaps_with(docs, block, rule) for block in _blocks(items, block_bytes)])
 
 
@@ -125,7 +125,7 @@ def _overlaps_with(docs: DataFrame, block: DataFrame, rule: OverlapRule) -> Data
     def overlaps(text: str | None) -> list[tuple]:
         return _overlaps(word_hashes(tokens(text)), _Index(*index.value), masks, rule)
 
-    listed = per_row(overlaps, f"ARRAY<STRUCT<{_OVERLAP}>>", "text")
+    listed = per_row(overlaps, f"ARRAY<STRUCT<{_OVERLAP}>>", TEXT)
     keyed = derive(docs.select("doc_id", "text"), **DOCUMENT_KEY)
     found = materialize(keyed.select("doc_id", *KEY, F.inline(listed)))
     index.destroy()

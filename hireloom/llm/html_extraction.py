@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named
 from hireloom.llm.html_tokens import ARTICLE, FURNITURE, INLINE_TAGS, OUTSIDE, UNMARKED, Token, page_tokens
+from hireloom.llm.rows import TEXT
 
 MOST_KINDS = 10_000
 
@@ -29,6 +30,7 @@ _PROSE_TAGS = frozenset({
     "figure", "figcaption",
 })
 _PAGES_BEHIND_PRIOR = 5
+_HTML = "make_valid_utf8(html)"
 
 type Weights = Mapping[tuple[str, str], float]
 
@@ -40,7 +42,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     or empty page, or one with nothing but furniture, gives an empty text. Of regions with equal scores the first
     wins. Repeated rows are repeated.
     """
-    text = per_row(lambda html: main_text(html, weights), "STRING", "html", is_pure=False)
+    text = per_row(lambda html: main_text(html, weights), "STRING", _HTML, is_pure=False)
     return derive(pages.withColumn("text", text), n_chars="bigint(length(text))")
 
 
@@ -51,7 +53,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
     beyond the ``MOST_KINDS`` commonest, or never seen stay at or near a prior, so no labels at all will also do.
     """
     schema = "ARRAY<STRUCT<zone: STRING, kind: STRING, share: DOUBLE>>"
-    votes = labelled.select(F.inline(per_row(_votes, schema, "html", "text")))
+    votes = labelled.select(F.inline(per_row(_votes, schema, _HTML, TEXT)))
     tallies = votes.groupBy("zone", "kind").agg(*named(pages="count(*)", share="sum(cast(share AS DECIMAL(9, 8)))"))
     weights = {}
     for zone, kind, pages, share in tallies.orderBy(F.desc("pages"), "zone", "kind").take(MOST_KINDS):
@@ -70,7 +72,7 @@ def self_labelled(pages: DataFrame, sample_size: int = 2_000) -> DataFrame:
     hashes = derive(chosen, hash="xxhash64(html)")
     bounded = hashes.select("hash").distinct().orderBy("hash").limit(sample_size)
     sample = hashes.join(F.broadcast(bounded), "hash").dropDuplicates(["hash"])
-    return sample.select("html", per_row(_marked_text, "STRING", "html").alias("text"))
+    return sample.select("html", per_row(_marked_text, "STRING", _HTML).alias("text"))
 
 
 def main_text(html: str | None, weights: Weights) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, mapped
-from hireloom.llm.rows import with_fields
+from hireloom.llm.rows import TEXT, with_fields
 from hireloom.operators.grouping import top_per_group
 from hireloom.session import for_heavy_work, materialize
 
@@ -113,7 +113,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         language, score = _winner(*languages[family], *vector)
         return language, family_score * score
 
-    return with_fields(docs, per_row(predicted, "lang_pred STRING, score DOUBLE", "text", is_pure=False))
+    return with_fields(docs, per_row(predicted, "lang_pred STRING, score DOUBLE", TEXT, is_pure=False))
 
 
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +168,7 @@ def _sample(usable: DataFrame, hashes: DataFrame, sizes: dict[str, int], sample_
     thinned = f"pmod(hash, {mapped('lang', sizes)}) < {2 * sample_size + 30}"
     chosen = top_per_group(hashes.where(thinned), ["lang"], ["hash"], sample_size)
     texts = derive(usable, hash="xxhash64(text)").where(thinned).dropDuplicates(["lang", "hash"])
-    vector = per_row(features, "slots ARRAY<SMALLINT>, values ARRAY<FLOAT>", "text", is_pure=False)
+    vector = per_row(features, "slots ARRAY<SMALLINT>, values ARRAY<FLOAT>", TEXT, is_pure=False)
     return materialize(with_fields(for_heavy_work(texts.join(chosen, ["lang", "hash"])), vector).drop("text"))
 
 

@@ -16,6 +16,8 @@ from hireloom.functions.sql import project
 from hireloom.session import materialize
 
 NO_ID = 2**63 - 1
+# Spark's strings may hold any bytes, but Python's must be valid.
+TEXT = "make_valid_utf8(text)"
 
 # What identifies a document in a join, even if its id is missing or used twice.
 DOCUMENT_KEY = {"doc_key": f"coalesce(bigint(doc_id), {NO_ID})", "text_key": "xxhash64(text)"}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hireloom.functions.arrow import per_partition
-from hireloom.llm.rows import slices
+from hireloom.llm.rows import TEXT, slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -76,7 +76,7 @@ def map_encoded(
                 for doc_id, start, end in zip(part["doc_id"].to_pylist(), bounds, bounds[1:]):
                     yield doc_id, ids[start:end]
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"coalesce({TEXT}, '') AS text")
     return per_partition(texts, lambda batches: function(encoded(batches)), schema)
 
 
