@@ -22,7 +22,7 @@ _TOKENS = f"""array_append({field_tokens("job_description", "title", "skills", "
 _PREDICTED = "round(greatest(0D, least(100D, prediction)), 2)"
 # Roughly how far scores of like listings scatter. Words whose effect is lost in that noise get no weight.
 _NOISE_POINTS = 4
-_WORDS_ADMITTED_PER_ROUND = 256
+_WORDS_ADMITTED_PER_PASS = 256
 
 
 def learn_suitability(jobs: DataFrame, model_path: str) -> Learned:
@@ -59,7 +59,7 @@ def lasso_over_all_words(training: DataFrame, size: int, mean: float) -> Pipelin
     while True:
         pulls = predicted.selectExpr("*", "explode(tokens) AS word").groupBy("word").agg(*named(pull=pull))
         strongest = pulls.where(f"pull > {literal(penalty)}").orderBy(["pull", "word"], ascending=[False, True])
-        admitted = {row.word for row in strongest.take(len(words) + _WORDS_ADMITTED_PER_ROUND)} - set(words)
+        admitted = {row.word for row in strongest.take(len(words) + _WORDS_ADMITTED_PER_PASS)} - set(words)
         if model is not None and not admitted:
             return model
         words = sorted([*words, *admitted])

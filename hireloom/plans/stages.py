@@ -23,7 +23,8 @@ UPGRADE_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Changes | None = None) -> None:
     """Log an event per move and update the moved jobs, in one commit with the caller's own changes."""
-    events = stage_moves.as_events(moves, store.read(STAGE_EVENTS))
+    own_events = store.read(STAGE_EVENTS).join(project(moves, application_id="job_id"), "application_id", "left_semi")
+    events = stage_moves.as_events(moves, own_events)
     moved = stage_moves.apply_moves(store.read(JOBS), moves)
     store.commit(append={STAGE_EVENTS: events, **append}, upsert={JOBS: moved, **(upsert or {})})
 
