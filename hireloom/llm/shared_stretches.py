@@ -43,12 +43,15 @@ def shared_stretches(docs: DataFrame, window: int, text_bytes: int) -> DataFrame
 
     schema = "bucket BIGINT, hashes ARRAY<INT>, owners ARRAY<BIGINT>, places ARRAY<INT>"
     buckets = per_batch(texts.select("owner", "text"), dealt_anchors, schema).groupBy("bucket")
-    shared = buckets.applyInArrow(_shared_anchors, "owner BIGINT, places ARRAY<INT>")
-    places = settle(shared.groupBy("owner").agg(*named(places="flatten(collect_set(places))")))
+    shared = buckets.applyInArrow(_shared_anchors, "owner BIGINT, place INT").repartition("owner")
+    # A bitmap lets Spark gather a document's places in a hash table instead of sorting them.
+    blocks = derive(shared, block="place DIV 64").groupBy("owner", "block")
+    bitmaps = blocks.agg(*named(bits="bit_or(shiftleft(1L, place % 64))")).groupBy("owner")
+    anchors = settle(bitmaps.agg(*named(bitmap="flatten(collect_list(array(block, bits)))")))
 
     stretch = "ARRAY<STRUCT<start: INT, n_windows: INT, words: BINARY, symbols: BINARY>>"
-    cut = per_row(lambda text, places: _stretches(text, places, window), stretch, "text", "places")
-    return texts.join(places, "owner").select(*KEY, F.inline(cut))
+    cut = per_row(lambda text, bitmap: _stretches(text, bitmap, window), stretch, "text", "bitmap")
+    return texts.join(anchors, "owner").select(*KEY, F.inline(cut))
 
 
 def _anchor_words(window: int) -> int:
@@ -75,7 +78,7 @@ def _deal_anchors(batch: pa.RecordBatch, window: int, n_buckets: int) -> pa.Reco
     hashes, owners, places = hashes[sent], owners[sent], places[sent]
     buckets = (hashes >> 32).astype(np.int64) % n_buckets
     hashes[settled], buckets[settled] = _SETTLED, owners[settled] % n_buckets
-    return _nested("bucket", buckets, hashes=hashes.astype(np.int32), owners=owners, places=places)
+    return _per_bucket(buckets, hashes=hashes.astype(np.int32), owners=owners, places=places)
 
 
 def _anchors(text: bytes, weights: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +97,9 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
     order = np.argsort(hashes)
     _, sizes, is_shared = _runs(hashes[order], owners[order])
     shared = order[np.repeat(is_shared, sizes) | (hashes[order] == _SETTLED)]
-    distinct = pa.table({"owner": owners[shared], "place": places[shared]}).group_by(["owner", "place"], False)
-    owners, places = (column.to_numpy() for column in distinct.aggregate([]).columns)
-    return pa.Table.from_batches([_nested("owner", owners, places=places)])
+    return pa.table(
+        {"owner": owners[shared], "place": places[shared]}
+    ).group_by(["owner", "place"], False).aggregate([])
 
 
 def _runs(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,19 +109,21 @@ def _runs(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return firsts, np.diff(firsts, append=len(hashes)), is_shared
 
 
-def _nested(name: str, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """One row per distinct key, with a list from each of ``values``."""
-    order = np.argsort(keys, kind="stable")
-    firsts = run_starts(keys[order])
-    offsets = pa.array(np.append(firsts, len(keys)), pa.int32())
+def _per_bucket(buckets: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row per distinct bucket, with a list from each of ``values``."""
+    order = np.argsort(buckets, kind="stable")
+    firsts = run_starts(buckets[order])
+    offsets = pa.array(np.append(firsts, len(buckets)), pa.int32())
     lists = {column: pa.ListArray.from_arrays(offsets, items[order]) for column, items in values.items()}
-    return pa.record_batch({name: keys[order[firsts]], **lists})
+    return pa.record_batch({"bucket": buckets[order[firsts]], **lists})
 
 
-def _stretches(text: bytes, places: list[int], window: int) -> list[tuple[int, int, bytes, bytes]]:
-    """The runs of windows that contain an anchor at one of ``places``."""
+def _stretches(text: bytes, bitmap: list[int], window: int) -> list[tuple[int, int, bytes, bytes]]:
+    """The runs of windows that contain an anchor; ``bitmap`` alternates block numbers and their 64 bits."""
     words = text.split()
-    is_anchor = np.bincount(places, minlength=len(words))[: len(words) - _anchor_words(window) + 1]
+    bits = np.zeros(max(len(words) // 64, *bitmap[::2]) + 1, "<i8")
+    bits[bitmap[::2]] = bitmap[1::2]
+    is_anchor = np.unpackbits(bits.view(np.uint8), bitorder="little")[: len(words) - _anchor_words(window) + 1]
     has_anchor = np.correlate(is_anchor, np.ones(window - _anchor_words(window) + 1, int)) > 0
     stretches = []
     for first, end in np.flatnonzero(np.diff(has_anchor, prepend=False, append=False)).reshape(-1, 2).tolist():
