@@ -30,7 +30,7 @@ def read_stream(
     Either limit cuts a backlog into batches. Of a table that a store has changed, the current state is streamed.
     """
     apply_query_defaults(spark)
-    location = table.location(Manifest.latest(spark, data_dir, data_dir))
+    location = table.location(Manifest.latest(spark, str(data_dir), str(data_dir)))
     if len(location["folders"]) == 1 and not location["updates"]:
         path = location["folders"][0]
     else:
