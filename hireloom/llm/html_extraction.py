@@ -21,6 +21,7 @@ from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named
 from hireloom.llm.html_tokens import ARTICLE, FURNITURE, INLINE_TAGS, OUTSIDE, UNMARKED, Token, page_tokens
 from hireloom.llm.rows import TEXT
+from hireloom.session import for_heavy_work
 
 MOST_KINDS = 10_000
 
@@ -69,9 +70,7 @@ def self_labelled(pages: DataFrame, sample_size: int = 2_000) -> DataFrame:
     page with that mark hidden, which is how it learns about pages that have none.
     """
     chosen = pages.select("html").where(f"pmod(xxhash64(html), {max(pages.count(), 1)}) < {sample_size}")
-    hashes = derive(chosen, hash="xxhash64(html)")
-    bounded = hashes.select("hash").distinct().orderBy("hash").limit(sample_size)
-    sample = hashes.join(F.broadcast(bounded), "hash").dropDuplicates(["hash"])
+    sample = for_heavy_work(chosen.distinct().orderBy(F.xxhash64("html")).limit(sample_size))
     return sample.select("html", per_row(_marked_text, "STRING", _HTML).alias("text"))
 
 
