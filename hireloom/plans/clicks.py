@@ -44,7 +44,7 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.view(spark, data_dir)
     if store.holds(CLICKS):
         return store.read(CLICKS)
-    return ops.resolve(spread(store.read(LINK_HITS)), store.read(TRACER_LINKS))
+    return ops.resolve(spread(store.read(LINK_HITS), "token"), store.read(TRACER_LINKS))
 
 
 def click_history(
