@@ -82,6 +82,7 @@ def _deal_anchors(batch: pa.RecordBatch, window: int, n_buckets: int) -> pa.Reco
 
 
 def _anchors(text: bytes, weights: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and place of each phrase that some window elects; of equal hashes, the leftmost."""
     words = text.split()
     if len(words) < window:
         return np.empty(0, np.uint64), np.empty(0, np.int32)
@@ -93,13 +94,13 @@ def _anchors(text: bytes, weights: np.ndarray, window: int) -> tuple[np.ndarray,
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
+    """The distinct anchors of a bucket that are settled or whose hash has several owners."""
     hashes, owners, places = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "owners", "places"))
     order = np.argsort(hashes)
     _, sizes, is_shared = _runs(hashes[order], owners[order])
     shared = order[np.repeat(is_shared, sizes) | (hashes[order] == _SETTLED)]
-    return pa.table(
-        {"owner": owners[shared], "place": places[shared]}
-    ).group_by(["owner", "place"], False).aggregate([])
+    anchors = pa.table({"owner": owners[shared], "place": places[shared]})
+    return anchors.group_by(anchors.column_names, use_threads=False).aggregate([])
 
 
 def _runs(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
