@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Callable, Iterator
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +25,8 @@ from hireloom.llm.rows import TEXT, slices
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_AT_ONCE = 4 << 20
-_MOST_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 40
+_CACHE_BYTES = 32 << 20
+_ID_LISTS = pa.large_list(pa.uint32())
 
 # Classes of bytes. C2 and E1 to E3 begin the wide white space characters, so they are not known to be ink.
 _SPACE, _BREAK, _INK, _LETTER, _STOP = 1, 2, 4, 8, 16
@@ -42,8 +42,8 @@ _CLASSES = bytes(sum(kind for kind, members in _MEMBERS.items() if byte in membe
 # Byte-level vocabularies spell the bytes that do not print with the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = [chr(256 + _UNPRINTABLE.index(byte)) if byte in _UNPRINTABLE else chr(byte) for byte in range(256)]
-# Up to the end of Cyrillic, all Unicode versions in use agree on what a letter is.
-_END_OF_SETTLED_LETTERS = chr(0x500)
+# A run of letters is never split. Up to the end of Cyrillic, all Unicode versions in use agree on what a letter is.
+_LETTER_RUN = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
 
 type EncodedDocument = tuple[int | None, np.ndarray]
 
@@ -88,7 +88,7 @@ class ColumnEncoder:
         tokenizer.no_padding()
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._cache: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
         splitter = tokenizer.pre_tokenizer
         self._is_wordwise = (
             tokenizer.normalizer is None
@@ -97,6 +97,7 @@ class ColumnEncoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and not any(content == " " or content.strip().isalpha() for content in self._added)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,18 +105,16 @@ class ColumnEncoder:
         if self._is_wordwise:
             words, first_words = self._cut(texts.cast(pa.large_string()))
             coded = words.dictionary_encode()
-            known = self._cache.get
-            distinct = [known(word) or self._learn(word) for word in coded.dictionary.to_numpy(False)]
-            packed = pa.array(distinct, pa.large_binary()).take(coded.indices)
+            lists = self._ids_of(coded.dictionary).take(coded.indices)
         else:
-            first_words = np.arange(len(texts) + 1)
-            packed = pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary())
-        ids, offsets = _contents(packed)
-        return np.frombuffer(ids, np.uint32), offsets[first_words] // ID_TYPE.itemsize
+            lists, first_words = self._encode_whole(texts), np.arange(len(texts) + 1)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[first_words]
 
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
         """Cut only where the tokenizer is sure to split and to split both sides as it would in the whole text."""
-        data, offsets = _contents(texts)
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
         classes = np.frombuffer(data.to_pybytes().translate(_CLASSES), np.uint8)
         is_cut = np.zeros(len(classes) + 1, bool)
         is_cut[offsets] = True
@@ -129,25 +128,29 @@ class ColumnEncoder:
         cuts = np.flatnonzero(is_cut)
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), cuts.searchsorted(offsets)
 
-    def _learn(self, word: str) -> bytes:
-        is_letters = word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < _END_OF_SETTLED_LETTERS)
-        is_plain = is_letters and not any(map(word.__contains__, self._added))
-        ids = self._encode_letters(word) if is_plain else self._encode_whole(word)
-        if len(word) <= _LONGEST_CACHED_WORD and len(self._cache) < _MOST_CACHED_WORDS:
-            self._cache[word] = ids
-        return ids
-
-    def _encode_letters(self, word: str) -> bytes:
-        """A run of letters is never split, so it goes straight to the merges."""
-        spelled = word.encode().decode("latin-1").translate(_SPELLING)
-        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def _contents(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
-    """The bytes of large strings or binaries end to end, and the bounds between them."""
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. New words are encoded, and remembered for as long as there is room."""
+        recurring = pc.is_in(self._known_words, distinct)
+        old_words, old_ids = self._known_words.filter(recurring), self._known_ids.filter(recurring)
+        new = distinct.filter(pc.invert(pc.is_in(distinct, old_words)))
+        is_letters = pc.match_substring_regex(new, _LETTER_RUN)
+        new_words = [new.filter(is_letters), new.filter(pc.invert(is_letters))]
+        new_ids = [self._merge(new_words[0]), self._encode_whole(new_words[1])]
+        if self._known_words.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, *new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        places = pc.index_in(distinct, pa.concat_arrays([old_words, *new_words]))
+        return pa.concat_arrays([old_ids, *new_ids]).take(places)
+
+    def _merge(self, letter_runs: pa.Array) -> pa.Array:
+        """Hand words that need no splitting straight to the model's merges."""
+        spelled = "\n".join([*letter_runs.to_numpy(False), ""]).encode().decode("latin-1").translate(_SPELLING)
+        ids, ends, id_of = [], [0], attrgetter("id")
+        for tokens in map(self._model.tokenize, spelled.split(_SPELLING[ord("\n")])[:-1]):
+            ids += map(id_of, tokens)
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids, pa.uint32()))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
