@@ -15,7 +15,9 @@ from hireloom.functions.documents import dump, load
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.functions.text import WHITE_SPACE, stable_uuid
 from hireloom.functions.times import iso_text
-from hireloom.operators.grouping import attach, first_per_group, has_large_group, numbered
+from hireloom.operators import grouping
+from hireloom.operators.grouping import attach, first_per_group, numbered
+from hireloom.session import for_heavy_work, materialize
 
 LINK_KEY = ["job_id", "source_path", "destination_url"]
 
@@ -37,6 +39,7 @@ _ITEM_NAMES = {
 }
 _LONGEST_LABEL = 200
 _LONGEST_PREFIX = 30
+_CODES_PER_RUN = 10_000
 
 Path = tuple[str | int, ...]
 
@@ -119,21 +122,24 @@ def _letter_code(number: str) -> str:
 def issue_tokens(new_links: DataFrame, links: DataFrame) -> DataFrame:
     """The new rows of ``wanted_links`` as rows of the links table, each with one of its prefix's first free codes.
 
-    Among as many codes as a prefix has new and stored links together, enough are free. New links and free
-    codes are numbered alike and joined on their number, so tokens are unique without any retry.
+    Among as many codes as a prefix has new and stored links together, enough are free, so stored links only
+    need counting. New links and free codes are numbered alike and joined on their number, which makes tokens unique
+    without any retry.
     """
-    taken = project(links, prefix="substring_index(token, '-', 1)", slot="xxhash64(token)")
-    contested = attach(taken, new_links.select("prefix").distinct(), ["prefix"], "left_semi")
-    demand = project(new_links, "prefix", slot=f"xxhash64({', '.join(LINK_KEY)})")
-    split = has_large_group(demand.union(contested), ["prefix"])
-    slots = numbered(demand.union(contested), ["prefix"], ["slot"], split=split)
+    demand, taken = new_links.select("prefix"), project(links, prefix="substring_index(token, '-', 1)")
+    counted = derive(demand, is_new="true").union(derive(taken, is_new="false")).groupBy("prefix")
+    needs = materialize(counted.agg(*named(count="count(*)", is_wanted="any(is_new)")).where("is_wanted"))
+    split = not needs.where(f"count > {grouping.LARGEST_WHOLE_GROUP}").isEmpty()
+    runs = needs.selectExpr("*", f"explode(sequence(1, count, {_CODES_PER_RUN})) AS first")
+    ranks = f"explode(sequence(first, least(first + {_CODES_PER_RUN - 1}, count)))"
+    slots = project(for_heavy_work(runs), "prefix", rank=ranks)
     codes = project(slots, "prefix", token=f"prefix || '-' || {_letter_code('rank')}")
     free = codes.join(links.select("token"), "token", "left_anti")
 
     both = derive(free, is_new="false", width="length(token)").unionByName(new_links, allowMissingColumns=True)
     ranked = numbered(both, ["prefix", "is_new"], ["width", "token", *LINK_KEY], split=split)
     offers = project(ranked.where("NOT is_new"), "prefix rank token")
-    paired = ranked.where("is_new").drop("token").join(offers, ["prefix", "rank"])
+    paired = ranked.where("is_new").drop("token").join(offers.hint("merge"), ["prefix", "rank"])
     return derive(
         paired,
         id=stable_uuid(*LINK_KEY),
