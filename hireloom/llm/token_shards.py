@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from hireloom.filesystem import FileSystem
 from hireloom.functions.arrow import per_batch
-from hireloom.functions.sql import named, project
+from hireloom.functions.sql import derive, named, project
 from hireloom.llm.tokens import EncodedDocument, map_encoded
 from hireloom.llm.wavelet import WaveletMatrix, write_matrix
 
 _MANIFEST = "name STRING, task INT, start_in_task BIGINT, n_tokens BIGINT"
+_PLACE = "doc_id BIGINT, offset BIGINT, position BIGINT"
+# Positions meet their shards on cells of this many tokens, which makes the range lookup an equi-join.
+_CELL_TOKENS = 1 << 20
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 22) -> None:
@@ -88,12 +91,41 @@ def find_token(spark: SparkSession, folder: str, token: int) -> DataFrame:
 
     def occurrences(matrix: WaveletMatrix, start: int) -> dict:
         positions = matrix.positions(token)
-        owners = matrix.doc_ends.searchsorted(positions, "right")
-        doc_ids = pa.array(matrix.doc_ids, pa.int64()).take(owners)
-        offsets = positions - np.append(0, matrix.doc_ends)[owners]
-        return {"doc_id": doc_ids, "offset": offsets, "position": start + positions}
+        return _in_documents(matrix, positions) | {"position": start + positions}
 
-    return _per_shard(spark, folder, occurrences, "doc_id BIGINT, offset BIGINT, position BIGINT")
+    return _per_shard(spark, folder, occurrences, _PLACE)
+
+
+def tokens_at(spark: SparkSession, folder: str, positions: DataFrame) -> DataFrame:
+    """The ``token`` at each distinct ``position`` among all tokens, with its ``doc_id`` and its ``offset`` there.
+
+    This is how to sample tokens, or to read around the hits of ``find_token``. Only the shards and blocks that
+    hold a position are read. Null positions and those beyond either end give no row, and other columns are ignored.
+    """
+    location = FileSystem(spark, folder).qualified(folder)
+
+    def accessed(wanted: pa.Table) -> pa.Table:
+        files, root = ArrowFileSystem.from_uri(location)
+        inside = wanted["inside"].to_numpy()
+        with files.open_input_file(f"{root}/{wanted['name'][0]}") as file:
+            matrix = WaveletMatrix(file)
+            tokens = matrix.tokens_at(inside)
+        return pa.table(_in_documents(matrix, inside) | {"position": wanted["position"], "token": tokens})
+
+    cells = f"explode(sequence(start DIV {_CELL_TOKENS}, (start + n_tokens - 1) DIV {_CELL_TOKENS}))"
+    asked = derive(project(positions, position="bigint(position)").distinct(), cell=f"position DIV {_CELL_TOKENS}")
+    near = asked.join(derive(list_shards(spark, folder), cell=cells), "cell")
+    held = near.where("start <= position AND position < start + n_tokens")
+    # The positions are distinct, so a group is no larger than its shard.
+    by_shard = project(held, "name position", inside="position - start").repartition(_n_tasks(spark), "name")
+    return by_shard.groupBy("name").applyInArrow(accessed, f"{_PLACE}, token BIGINT")
+
+
+def _in_documents(matrix: WaveletMatrix, positions: np.ndarray) -> dict:
+    """The ``doc_id`` and ``offset`` of positions in a shard."""
+    owners = matrix.doc_ends.searchsorted(positions, "right")
+    doc_ids = pa.array(matrix.doc_ids, pa.int64()).take(owners)
+    return {"doc_id": doc_ids, "offset": positions - np.append(0, matrix.doc_ends)[owners]}
 
 
 def _shards(documents: Iterator[EncodedDocument], shard_tokens: int) -> Iterator[list[EncodedDocument]]:
@@ -118,6 +150,9 @@ def _per_shard(spark: SparkSession, folder: str, read: Callable[[WaveletMatrix,
             with files.open_input_file(f"{root}/{shard['name']}") as file:
                 yield pa.record_batch(read(WaveletMatrix(file), shard["start"]))
 
-    # The manifest is tiny for the work it stands for, so adaptive execution must not merge these tasks.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return per_batch(list_shards(spark, folder).repartition(n_tasks), opened, schema)
+    return per_batch(list_shards(spark, folder).repartition(_n_tasks(spark)), opened, schema)
+
+
+def _n_tasks(spark: SparkSession) -> int:
+    """Rows that name shards are tiny for the work they stand for, so adaptive execution must not merge their tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

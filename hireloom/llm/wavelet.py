@@ -73,13 +73,21 @@ class WaveletMatrix:
             start += sizes.sum()
 
     def token_at(self, position: int) -> int:
-        if not 0 <= position < self.n_tokens:
-            raise IndexError(position)
-        code = 0
+        return int(self.tokens_at(np.array([position]))[0])
+
+    def tokens_at(self, positions: np.ndarray) -> np.ndarray:
+        """The tokens at ``positions``, in any order. Each block that they pass through is unpacked once."""
+        if np.any((positions < 0) | (positions >= self.n_tokens)):
+            raise IndexError(f"positions must lie in range({self.n_tokens})")
+        order = np.argsort(positions)
+        codes, places = np.zeros(len(positions), np.int64), positions[order]
         for plane in self._planes:
-            bit = int(plane.block(position // BLOCK_BITS)[position % BLOCK_BITS])
-            code, position = 2 * code + bit, plane.descend(bit, position)
-        return int(self._alphabet[code])
+            places = plane.follow(places)
+            bits = places >= plane.n_zeros
+            codes[order] = 2 * codes[order] + bits
+            ascending = np.argsort(bits, kind="stable")
+            order, places = order[ascending], places[ascending]
+        return self._alphabet[codes]
 
     def count(self, token: int, start: int = 0, end: int | None = None) -> int:
         """How often ``token`` occurs in the slice ``start:end``."""
@@ -137,6 +145,17 @@ class _Plane:
         number, inside = divmod(position, BLOCK_BITS)
         return int(self._landing[bit][number] + (inside and np.count_nonzero(self.block(number)[:inside] == bit)))
 
+    def follow(self, positions: np.ndarray) -> np.ndarray:
+        """Access and rank: where the tokens at the ascending ``positions`` land on the next plane."""
+        bounds = positions.searchsorted(np.arange(len(self._offsets)) * BLOCK_BITS)
+        places = [positions[:0]]
+        for number in np.flatnonzero(np.diff(bounds)):
+            bits, inside = self.block(number), positions[bounds[number] : bounds[number + 1]] % BLOCK_BITS
+            ones = np.flatnonzero(bits).searchsorted(inside)
+            zeros_land, ones_land = (landing[number] for landing in self._landing)
+            places.append(np.where(bits[inside], ones_land + ones, zeros_land + inside - ones))
+        return np.concatenate(places)
+
     def ascend(self, bit: int, places: np.ndarray) -> np.ndarray:
         """Select: the positions of the ``bit``s that land on the ascending ``places`` of the next plane."""
         landing = self._landing[bit]

@@ -95,6 +95,8 @@ def test_a_wavelet_matrix_reads_counts_and_finds_like_a_scan(length, vocabulary)
     tokens = (chance.integers(vocabulary, size=length) * chance.integers(5, size=length).clip(0, 1) + 7).astype("<u4")
     matrix = WaveletMatrix(io.BytesIO(matrix_of(tokens)))
     assert np.array_equal(matrix.tokens(), tokens)
+    for asked in (chance.integers(length, size=5_000), np.arange(0)):
+        assert np.array_equal(matrix.tokens_at(asked), tokens[asked])
     for position in [0, length - 1, *chance.integers(length, size=12).tolist()]:
         token = tokens[position]
         places = np.flatnonzero(tokens == token).tolist()
@@ -139,7 +141,19 @@ def test_odd_rows_survive_many_small_shards_which_can_be_searched(spark, tmp_pat
     assert bag(token_shards.find_token(spark, folder, 2)) == ends
 
 
+def test_tokens_are_read_by_position_across_shards_and_cells(spark, tmp_path, encode, monkeypatch):
+    monkeypatch.setattr(token_shards, "_CELL_TOKENS", 64)
+    rows = [(1, prose(1, 90)), (2, None), (3, prose(3, 5)), (4, prose(4, 40)), (None, prose(5, 20))]
+    token_shards.write_shards(documents(spark, rows), str(tmp_path), tokenizer_path(), 2, shard_tokens=50)
+    every = [(doc_id, *place) for doc_id, text in rows for place in enumerate(encode(text, 2).tolist())]
+    wanted = [*range(0, len(every), 3), len(every) - 1]
+    asked = spark.createDataFrame([(at,) for at in [*wanted, 0, 0, None, -1, len(every), 2**62]], "position BIGINT")
+    found = token_shards.tokens_at(spark, str(tmp_path), with_clashing_columns(asked))
+    assert bag(found, "position", "doc_id", "offset", "token") == Counter({(at, *every[at]) for at in wanted})
+
+
 def test_empty_tables(spark, tmp_path):
     assert packing.pack(documents(spark, []), tokenizer_path(), 1).collect() == []
     token_shards.write_shards(documents(spark, []), str(tmp_path), tokenizer_path(), 2)
     assert token_shards.read_documents(spark, str(tmp_path)).collect() == []
+    assert token_shards.tokens_at(spark, str(tmp_path), spark.range(3).toDF("position")).collect() == []
