@@ -6,13 +6,14 @@ laid side by side and compared token by token. Tokens are runs of letters and di
 punctuation and layout hide nothing. An insertion or deletion splits an overlap into two that are judged apart.
 
 The benchmark is broadcast in blocks of bounded size, with one pass over the corpus for each. No text is shuffled.
+Verdicts are reduced inside that pass, so a passage that many items and many documents share makes no row per pair.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named, project
-from hireloom.llm.rows import DOCUMENT_KEY, KEY, TEXT, boxed, hash_weights, window_hashes, word_hashes
+from hireloom.llm.rows import DOCUMENT_KEY, KEY, TEXT, boxed, hash_weights, run_starts, window_hashes, word_hashes
 from hireloom.operators.grouping import as_lookup, attach
 from hireloom.session import materialize
 
+BLOCK_BYTES = 16 << 20
+
 _WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _FILTER_BITS = 24
+_COMPARED_AT_ONCE = 1 << 16
 _OVERLAP = "item_id: BIGINT, start: INT, item_start: INT, n_tokens: INT, n_substituted: INT"
 
 
@@ -60,6 +64,14 @@ class OverlapRule:
             raise ValueError("no mask fits into the shortest item")
 
 
+class _Overlap(NamedTuple):
+    item_id: int | None
+    start: int
+    item_start: int
+    n_tokens: int
+    n_substituted: int
+
+
 class _Index(NamedTuple):
     """The token hashes of a block's items end to end, and their seeds in ascending order with their places."""
 
@@ -71,27 +83,38 @@ class _Index(NamedTuple):
     has_seed: np.ndarray
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` found, and the longest of its overlaps.
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, the ``n_items`` found, and the longest of its overlaps.
 
-    That overlap's columns are null for a clean document, and a tie goes to the smaller ``item_id``.
+    Items with the same text count once. The overlap's columns are null for a clean document, and a tie goes to
+    the smaller ``item_id``. Odd rows are treated as in ``find_overlaps``.
     """
-    overlap = "struct(item_id, start, item_start, n_tokens, n_substituted)"
-    longest = f"min_by({overlap}, struct(n_substituted - n_tokens, item_id, start, item_start))"
-    summary = named(n_items="count(DISTINCT struct(item_id))", longest=longest)
-    found = find_overlaps(docs, benchmark, rule).groupBy(*KEY).agg(*summary)
+
+    def summary(overlaps: list[_Overlap]) -> list[tuple]:
+        longest = min(overlaps, key=lambda one: (one.n_substituted - one.n_tokens, one.item_id is not None, one))
+        return [(len(overlaps), longest)]
+
+    blocks = _scan(docs, benchmark, rule, block_bytes, summary, f"n_items: BIGINT, longest: STRUCT<{_OVERLAP}>")
+    longest = "min_by(longest, struct(longest.n_substituted - longest.n_tokens, longest))"
+    found = reduce(DataFrame.union, [block.distinct() for block in blocks])
+    found = found.groupBy(*KEY).agg(*named(n_items="sum(n_items)", longest=longest))
     judged = attach(project(docs, "doc_id", **DOCUMENT_KEY), found, KEY)
     return judged.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "longest.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The rows without any overlap, with exactly their own columns."""
-    leaks = find_overlaps(docs, benchmark, rule).select(*KEY)
+    blocks = _scan(docs, benchmark, rule, block_bytes, lambda overlaps: [(len(overlaps),)], "n_items: BIGINT")
+    leaks = reduce(DataFrame.union, blocks).select(*KEY)
     return boxed(docs).join(as_lookup(leaks, "64"), KEY, "left_anti").select("row.*")
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The longest overlap of each row of ``docs(doc_id, text)`` with each of ``benchmark(item_id, text)``.
 
@@ -100,14 +123,41 @@ def find_overlaps(
     with the same text count once, under their smallest id. A broadcast holds at most ``block_bytes`` of
     benchmark text, or one item; the result does not depend on it.
     """
-    items = materialize(benchmark.groupBy(*named(text=TEXT)).agg(*named(item_id="min(bigint(item_id))")))
-    return reduce(DataFrame.union, [_overlaps_with(docs, block, rule) for block in _blocks(items, block_bytes)])
+    return reduce(DataFrame.union, _scan(docs, benchmark, rule, block_bytes, list, _OVERLAP))
 
 
 def tokens(text: str | None) -> list[bytes]:
     return _WIDE_SEPARATOR.sub(" ", (text or "").lower()).encode().translate(_WITHOUT_PUNCTUATION).split()
 
 
+def _scan(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule,
+    block_bytes: int,
+    report: Callable[[list[_Overlap]], list[tuple]],
+    fields: str,
+) -> list[DataFrame]:
+    """For each block of the benchmark, the rows of ``fields`` that ``report`` makes of a document's overlaps."""
+    masks = [hash_weights(mask) for mask in rule.masks]
+    keyed = derive(docs.select("doc_id", "text"), **DOCUMENT_KEY)
+
+    def against(block: DataFrame) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(tuple(_build_index(block.collect(), masks, rule)))
+
+        def reported(text: str | None) -> list[tuple]:
+            overlaps = _overlaps(word_hashes(tokens(text)), _Index(*index.value), masks, rule)
+            return report(overlaps) if overlaps else []
+
+        listed = per_row(reported, f"ARRAY<STRUCT<{fields}>>", TEXT)
+        found = materialize(keyed.select("doc_id", *KEY, F.inline(listed)))
+        index.destroy()
+        return found
+
+    items = materialize(benchmark.groupBy(*named(text=TEXT)).agg(*named(item_id="min(bigint(item_id))")))
+    return [against(block) for block in _blocks(items, block_bytes)]
+
+
 def _blocks(items: DataFrame, block_bytes: int, bit: int = 0) -> Iterator[DataFrame]:
     """Halve the items by the bits of their hashes until each part is measured to fit."""
     count, size = items.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
@@ -118,20 +168,6 @@ def _blocks(items: DataFrame, block_bytes: int, bit: int = 0) -> Iterator[DataFr
         yield items
 
 
-def _overlaps_with(docs: DataFrame, block: DataFrame, rule: OverlapRule) -> DataFrame:
-    masks = [hash_weights(mask) for mask in rule.masks]
-    index = docs.sparkSession.sparkContext.broadcast(tuple(_build_index(block.collect(), masks, rule)))
-
-    def overlaps(text: str | None) -> list[tuple]:
-        return _overlaps(word_hashes(tokens(text)), _Index(*index.value), masks, rule)
-
-    listed = per_row(overlaps, f"ARRAY<STRUCT<{_OVERLAP}>>", TEXT)
-    keyed = derive(docs.select("doc_id", "text"), **DOCUMENT_KEY)
-    found = materialize(keyed.select("doc_id", *KEY, F.inline(listed)))
-    index.destroy()
-    return found
-
-
 def _seeds(hashes: np.ndarray, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The seeds under all masks, and the token at which each begins."""
     seeds = [window_hashes(hashes, weights) for weights in masks]
@@ -155,38 +191,77 @@ def _build_index(items: list, masks: list[np.ndarray], rule: OverlapRule) -> _In
     return _Index([item.item_id for item in items], bounds, all_tokens, seeds[order], places[order], has_seed)
 
 
-def _overlaps(hashes: np.ndarray, index: _Index, masks: list[np.ndarray], rule: OverlapRule) -> list[tuple]:
-    best = {}
-    for item, shift in sorted(_alignments(hashes, index, masks)):
-        own = index.tokens[index.bounds[item] : index.bounds[item + 1]]
-        first, end = max(shift, 0), min(shift + len(own), len(hashes))
-        is_same = hashes[first:end] == own[first - shift : end - shift]
-        window, substitutions = (rule.window, rule.substitutions) if len(own) >= rule.window else (len(own), 0)
-        for start, length, n_same in _verified(is_same, window, substitutions):
-            if n_same > best.get(item, (0,))[0]:
-                best[item] = n_same, first + start, first + start - shift, length, length - n_same
-    return [(index.item_ids[item], *overlap[1:]) for item, overlap in best.items()]
+def _overlaps(hashes: np.ndarray, index: _Index, masks: list[np.ndarray], rule: OverlapRule) -> list[_Overlap]:
+    """A document's overlap with each item: the first of those with the most equal tokens."""
+    alignments = _alignments(hashes, index, masks)
+    if alignments is None:
+        return []
+    items, shifts = alignments
+    lengths = np.minimum(index.bounds[items + 1] - index.bounds[items], len(hashes))
+    runs = np.concatenate([_verified(hashes, index, items[part], shifts[part], rule) for part in _portions(lengths)])
+    items, _, _, n_tokens, n_substituted = runs.T
+    order = np.lexsort([n_substituted - n_tokens, items])
+    return [_Overlap(index.item_ids[item], *rest) for item, *rest in runs[order[run_starts(items[order])]].tolist()]
 
 
-def _alignments(hashes: np.ndarray, index: _Index, masks: list[np.ndarray]) -> set[tuple[int, int]]:
+def _alignments(hashes: np.ndarray, index: _Index, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray] | None:
     """Join the seeds. Each hit names an item, and the token of the document at which that item would begin."""
     seeds, places = _seeds(hashes, masks)
     may_hit = index.has_seed[seeds >> (64 - _FILTER_BITS)]
     seeds, places = seeds[may_hit], places[may_hit]
-    alignments = set()
-    for place, first, end in zip(places, index.seeds.searchsorted(seeds), index.seeds.searchsorted(seeds, "right")):
-        if first < end:
-            hits = index.places[first:end]
-            items = index.bounds.searchsorted(hits, "right") - 1
-            alignments.update(zip(items.tolist(), (place - hits + index.bounds[items]).tolist()))
-    return alignments
-
-
-def _verified(is_same: np.ndarray, window: int, substitutions: int) -> Iterator[tuple[int, int, int]]:
-    """Start, length and equal tokens of each run of tolerable windows, trimmed to begin and end on equal tokens."""
-    if len(is_same) < window:
-        return
-    is_tolerable = np.correlate(is_same, np.ones(window, int)) >= window - substitutions
-    for first, end in np.flatnonzero(np.diff(is_tolerable, prepend=False, append=False)).reshape(-1, 2):
-        same = first + np.flatnonzero(is_same[first : end + window - 1])
-        yield int(same[0]), int(same[-1] - same[0] + 1), len(same)
+    firsts = index.seeds.searchsorted(seeds)
+    n_hits = index.seeds.searchsorted(seeds, "right") - firsts
+    if not n_hits.any():
+        return None
+
+    # Item and shift are packed into one number, so that the many hits along one alignment collapse.
+    width, packed = len(index.tokens) + len(hashes), np.empty(0, np.int64)
+    for part in _portions(n_hits):
+        owners, steps = _spread_out(n_hits[part])
+        hits = index.places[firsts[part][owners] + steps]
+        items = index.bounds.searchsorted(hits, "right") - 1
+        shifts = places[part][owners] - hits + index.bounds[items]
+        packed = np.sort(np.append(packed, items * width + shifts + len(index.tokens)))
+        packed = packed[run_starts(packed)]
+    return packed // width, packed % width - len(index.tokens)
+
+
+def _verified(
+    hashes: np.ndarray, index: _Index, items: np.ndarray, shifts: np.ndarray, rule: OverlapRule
+) -> np.ndarray:
+    """Compare the alignments, laid end to end, token by token.
+
+    Each run of tolerable windows is trimmed to begin and end on equal tokens, and gives a row like an ``_Overlap``
+    that has the item's number in the block for its id.
+    """
+    sizes, begins = index.bounds[items + 1] - index.bounds[items], np.maximum(shifts, 0)
+    lengths = np.minimum(shifts + sizes, len(hashes)) - begins
+    windows = np.minimum(sizes, rule.window)
+    needed = np.where(sizes < rule.window, sizes, rule.window - rule.substitutions)
+
+    # One spare place after each alignment keeps its last run apart from the next one's first.
+    owners, steps = _spread_out(lengths + 1)
+    places = begins[owners] + steps
+    item_tokens = index.tokens.take(places + (index.bounds[items] - shifts)[owners], mode="clip")
+    is_same = hashes.take(places, mode="clip") == item_tokens
+    same_before = np.append(0, np.cumsum(is_same))
+    same_by_end = same_before.take(np.arange(len(owners)) + windows[owners], mode="clip")
+    is_tolerable = (steps <= (lengths - windows)[owners]) & (same_by_end - same_before[:-1] >= needed[owners])
+
+    firsts, ends = np.flatnonzero(np.diff(is_tolerable, prepend=False, append=False)).reshape(-1, 2).T
+    same_places, own = places[is_same], owners[firsts]
+    starts, n_same = same_places[same_before[firsts]], same_by_end[ends - 1] - same_before[firsts]
+    n_tokens = same_places[same_by_end[ends - 1] - 1] + 1 - starts
+    return np.column_stack([items[own], starts, starts - shifts[own], n_tokens, n_tokens - n_same])
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices whose sizes add up to ``_COMPARED_AT_ONCE`` at most, plus one element's."""
+    starts = run_starts((np.cumsum(sizes) - sizes) // _COMPARED_AT_ONCE).tolist()
+    return map(slice, starts, [*starts[1:], None])
+
+
+def _spread_out(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of these sizes laid end to end, each place's range and its step inside that range."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]

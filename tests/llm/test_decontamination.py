@@ -64,6 +64,17 @@ def test_the_longest_overlap_is_described_whatever_the_case_and_punctuation(spar
     assert bag(contamination(documents(spark, rows), benchmark)) == Counter(expected)
 
 
+def test_a_passage_that_all_items_share_counts_each_of_them_whatever_the_blocks(spark):
+    instruction = prose(0, 14)
+    benchmark = items(spark, [(number, f"{instruction} q{number} {prose(number, 12)}") for number in range(1, 6_001)])
+    quoting = (2, f"{instruction} q77 {prose(77, 12)}")
+    docs = documents(spark, [(1, f"Note: {instruction}"), quoting, quoting, (3, " ".join(instruction.split()[:10]))])
+    expected = [(1, 6_000, 1, 1, 14), (2, 6_000, 77, 0, 27), (2, 6_000, 77, 0, 27), (3, 0, None, None, None)]
+    for block_bytes in (700_000, 2_000_000):
+        judged = contamination(docs, benchmark, block_bytes=block_bytes)
+        assert bag(judged, "doc_id", "n_items", "item_id", "start", "n_tokens") == Counter(expected)
+
+
 def test_the_query_finds_exactly_the_documents_that_quote_an_item(spark, test_data):
     folder = str(test_data / "sf0.01")
     quoted = [b" ".join(tokens(row.text)) for row in read(spark, folder, "benchmark").collect()]
