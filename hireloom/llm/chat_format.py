@@ -19,7 +19,8 @@ from hireloom.functions.arrow import per_partition, per_row
 from hireloom.functions.sql import derive, named, project
 from hireloom.llm.rows import TEXT
 from hireloom.llm.template_compiler import ChatTemplate, compile_template
-from hireloom.operators.grouping import attach, has_large_group, numbered
+from hireloom.operators.grouping import as_lookup, attach, numbered
+from hireloom.session import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CHATML = r"""
@@ -86,42 +87,34 @@ def chatml(learn_to_stop: bool = False, add_generation_prompt: bool = False) ->
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, escaper: Escaper = Escaper(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Render ``turns(conv_id, turn, role, text)`` to ``conv_id``, ``part``, ``text`` and its ``loss_spans``.
+    """Render ``turns(conv_id, turn, role, text)`` to ``conv_id``, ``part``, ``n_parts``, ``text`` and ``loss_spans``.
 
-    A conversation is one row, with ``part`` 0, unless it has more than ``turns_per_part`` turns; its parts in order
-    are then its whole text. Turns are ordered by ``turn``, nulls last, then by role and text, and repeated rows are
-    repeated turns. A null role or text is empty, rows without ``conv_id`` form one conversation, and other columns
-    are ignored.
+    A conversation is one row, with ``part`` 0, and is shuffled once. One of more than ``turns_per_part`` turns is
+    numbered and rendered by many tasks; its parts in order are then its whole text. Turns are ordered by ``turn``,
+    nulls last, then by role and text, and repeated rows are repeated turns. A null role or text is empty, rows
+    without ``conv_id`` form one conversation, and other columns are ignored.
     """
 
     def escaped(message: dict) -> dict:
         return {"role": escaper.escape_role(message["role"]), "content": escaper.escape(message["text"])}
 
-    def rendered(messages: list[dict], total: int) -> tuple[str, list[tuple[int, int]]]:
-        output = template.render(list(map(escaped, messages)), messages[0]["number"] - 1, total)
+    def rendered(messages: list[dict], part: int, total: int) -> tuple[str, list[tuple[int, int]]]:
+        output = template.render(list(map(escaped, messages)), part * turns_per_part, total)
         return output.text, output.spans
 
     turns = project(turns, "conv_id turn", role="nvl(make_valid_utf8(role), '')", text=f"nvl({TEXT}, '')")
-    is_skewed = has_large_group(turns, ["conv_id"])
-    turns = numbered(turns, ["conv_id"], ["turn IS NULL", "turn", "role", "text"], "number", is_skewed)
-    if is_skewed:
-        turns = attach(turns, turns.groupBy("conv_id").agg(*named(total="count(*)")), ["conv_id"])
-    else:
-        turns = derive(turns, total="count(*) OVER (PARTITION BY conv_id)")
-
-    content = named(messages="sort_array(collect_list(struct(number, role, text)))", total="max(total)")
-    parts = derive(turns, part=f"(number - 1) DIV {turns_per_part}").groupBy("conv_id", "part").agg(*content)
     schema = "text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-    output = per_row(rendered, schema, "messages", "total", is_pure=False)
-    return parts.withColumn("output", output).select("conv_id", "part", "output.*")
+    output = per_row(rendered, schema, "messages", "part", "total")
+    return _parts(turns, turns_per_part).withColumn("output", output).select("conv_id", "part", "n_parts", "output.*")
 
 
 def audit_chatml(formatted: DataFrame, escaper: Escaper = Escaper()) -> DataFrame:
     """Read ChatML output back and digest it, to be compared with the source turns or another run.
 
     Per conversation: ``n_turns``; ``turns_sha256`` over role, line break, text, line break of each turn;
-    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. A digest is
-    sequential by nature, so a conversation's parts stream through one task, one part in memory at a time.
+    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. A
+    conversation of one part is digested where it lies. A digest is sequential by nature, so the parts of a longer
+    one stream through one task, one batch in memory at a time.
     """
     schema = StructType.fromDDL(_AUDIT)
     arrow_schema = to_arrow_schema(schema)
@@ -131,7 +124,9 @@ def audit_chatml(formatted: DataFrame, escaper: Escaper = Escaper()) -> DataFram
         digests = (_digest(conv_id, own, escaper) for conv_id, own in groupby(parts, itemgetter("conv_id")))
         return (pa.record_batch(list(zip(*rows)), schema=arrow_schema) for rows in batched(digests, 10_000))
 
-    return per_partition(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), audited, schema)
+    whole = formatted.where("n_parts = 1")
+    rejoined = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return per_partition(whole, audited, schema).union(per_partition(rejoined, audited, schema))
 
 
 def read_chatml(text: str, escaper: Escaper = Escaper()) -> list[tuple[str, str]]:
@@ -139,6 +134,24 @@ def read_chatml(text: str, escaper: Escaper = Escaper()) -> list[tuple[str, str]
     return [(escaper.unescape_role(role), escaper.unescape(said)) for role, said in _CHATML_TURN.findall(text)]
 
 
+def _parts(turns: DataFrame, size: int) -> DataFrame:
+    """One row for each ``size`` turns of a conversation: the ``messages`` in order, and the ``total`` of all parts."""
+    messages = named(messages="sort_array(collect_list(struct(turn IS NULL AS is_unplaced, turn, role, text)))")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return derive(rows.groupBy("conv_id").agg(*messages), part="0L", n_parts="1L", total="bigint(size(messages))")
+
+    totals = materialize(turns.groupBy("conv_id").agg(*named(total="count(*)")).where(f"total > {size}"))
+    if totals.isEmpty():
+        return whole(turns)
+    totals = as_lookup(totals, "nvl(octet_length(string(conv_id)), 0) + 32")
+    long = attach(turns, totals, ["conv_id"], "inner")
+    long = numbered(long, ["conv_id"], ["turn IS NULL", "turn", "role", "text"], "number")
+    long = derive(long, part=f"(number - 1) DIV {size}", n_parts=f"(total - 1) DIV {size} + 1")
+    in_parts = long.groupBy("conv_id", "part", "n_parts", "total").agg(*messages)
+    return whole(attach(turns, totals, ["conv_id"], "left_anti")).unionByName(in_parts)
+
+
 def _digest(conv_id: int | None, parts: Iterator[dict], escaper: Escaper) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
