@@ -98,13 +98,13 @@ def format_conversations(
     def escaped(message: dict) -> dict:
         return {"role": escaper.escape_role(message["role"]), "content": escaper.escape(message["text"])}
 
-    def rendered(messages: list[dict], part: int, total: int) -> tuple[str, list[tuple[int, int]]]:
-        output = template.render(list(map(escaped, messages)), part * turns_per_part, total)
+    def rendered(messages: list[dict], part: int, total: int, opener: dict | None) -> tuple[str, list[tuple[int, int]]]:
+        output = template.render(list(map(escaped, messages)), part * turns_per_part, total, opener and escaped(opener))
         return output.text, output.spans
 
     turns = project(turns, "conv_id turn", role="nvl(make_valid_utf8(role), '')", text=f"nvl({TEXT}, '')")
     schema = "text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-    output = per_row(rendered, schema, "messages", "part", "total")
+    output = per_row(rendered, schema, "messages", "part", "total", "opener")
     return _parts(turns, turns_per_part).withColumn("output", output).select("conv_id", "part", "n_parts", "output.*")
 
 
@@ -135,11 +135,15 @@ def read_chatml(text: str, escaper: Escaper = Escaper()) -> list[tuple[str, str]
 
 
 def _parts(turns: DataFrame, size: int) -> DataFrame:
-    """One row for each ``size`` turns of a conversation: the ``messages`` in order, and the ``total`` of all parts."""
+    """One row for each ``size`` turns of a conversation: the ``messages`` in order, and the ``total`` of all parts.
+
+    The parts of a long conversation also have its first message, as ``opener``.
+    """
     messages = named(messages="sort_array(collect_list(struct(turn IS NULL AS is_unplaced, turn, role, text)))")
 
     def whole(rows: DataFrame) -> DataFrame:
-        return derive(rows.groupBy("conv_id").agg(*messages), part="0L", n_parts="1L", total="bigint(size(messages))")
+        single = derive(rows.groupBy("conv_id").agg(*messages), part="0L", n_parts="1L", total="bigint(size(messages))")
+        return derive(single, opener="cast(NULL AS STRUCT<role: STRING, text: STRING>)")
 
     totals = materialize(turns.groupBy("conv_id").agg(*named(total="count(*)")).where(f"total > {size}"))
     if totals.isEmpty():
@@ -149,7 +153,8 @@ def _parts(turns: DataFrame, size: int) -> DataFrame:
     long = numbered(long, ["conv_id"], ["turn IS NULL", "turn", "role", "text"], "number")
     long = derive(long, part=f"(number - 1) DIV {size}", n_parts=f"(total - 1) DIV {size} + 1")
     in_parts = long.groupBy("conv_id", "part", "n_parts", "total").agg(*messages)
-    return whole(attach(turns, totals, ["conv_id"], "left_anti")).unionByName(in_parts)
+    openers = project(long.where("number = 1"), "conv_id", opener="struct(role, text)")
+    return whole(attach(turns, totals, ["conv_id"], "left_anti")).unionByName(attach(in_parts, openers, ["conv_id"]))
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict], escaper: Escaper) -> tuple:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from hireloom.llm.template_syntax import (
+    FILTERS,
     Apply,
     Assign,
     Body,
@@ -24,6 +25,7 @@ from hireloom.llm.template_syntax import (
     TemplateError,
     Variable,
     as_text,
+    item_of,
     parse,
 )
 
@@ -32,6 +34,9 @@ type Step = Callable[[Scope, Rendering], None]
 # What each name in reach stands for while folding: a constant, or itself if only rendering will tell.
 type Known = dict[str, Constant | Variable]
 
+# All that one part of a conversation knows of the whole. No template can assign to these names.
+_FIRST_MESSAGE, _N_MESSAGES = "messages[0]", "messages | length"
+
 
 @dataclass
 class Rendering:
@@ -55,10 +60,16 @@ class ChatTemplate:
     turn: Step
     closing: Step
 
-    def render(self, messages: Sequence[Mapping], first: int = 0, total: int | None = None) -> Rendering:
-        """Render a conversation, or only its ``messages`` from index ``first`` out of ``total``."""
+    def render(
+        self, messages: Sequence[Mapping], first: int = 0, total: int | None = None, opener: Mapping | None = None
+    ) -> Rendering:
+        """Render a conversation, or only its ``messages`` from index ``first`` out of ``total``.
+
+        ``opener`` is then the message at index 0.
+        """
         total = len(messages) if total is None else total
-        scope, output = {}, Rendering()
+        opener = opener if first else next(iter(messages), None)
+        scope, output = {_FIRST_MESSAGE: opener, _N_MESSAGES: total}, Rendering()
         self.opening(scope, Rendering() if first else output)
         for inner in _iterations(scope, self.message_name, messages, first, total):
             self.turn(inner, output)
@@ -70,8 +81,8 @@ class ChatTemplate:
 def compile_template(source: str, **constants: object) -> ChatTemplate:
     """Compile a template that reads ``messages`` in a single top-level loop. Mistakes raise ``TemplateError``.
 
-    Inside any loop, ``loop`` has ``index``, ``index0``, ``first``, ``last`` and ``length``, and assignments last
-    for one iteration.
+    ``messages[0]``, where a system prompt lies, and ``messages | length`` may be used anywhere. Inside any loop,
+    ``loop`` has ``index``, ``index0``, ``first``, ``last`` and ``length``, and assignments last for one iteration.
     """
     body = parse(source)
     loops = [place for place, node in enumerate(body) if isinstance(node, For) and node.items == Variable("messages")]
@@ -136,6 +147,10 @@ def _fold_value(value: Expression, known: Known) -> Expression:
             if isinstance(test, Constant):
                 return _fold_value(then if test.value else otherwise, known)
             return Choice(test, _fold_value(then, known), _fold_value(otherwise, known))
+        case Apply(function, (Variable("messages"), Constant(0))) if function is item_of and "messages" not in known:
+            return Variable(_FIRST_MESSAGE)
+        case Apply(function, (Variable("messages"),)) if function is FILTERS["length"] and "messages" not in known:
+            return Variable(_N_MESSAGES)
         case Apply(function, arguments):
             arguments = tuple(_fold_value(argument, known) for argument in arguments)
             if not all(isinstance(argument, Constant) for argument in arguments):

@@ -85,7 +85,7 @@ def as_text(value: object) -> str:
     return "" if value is None else str(value)
 
 
-def _item(container: object, key: object) -> object:
+def item_of(container: object, key: object) -> object:
     """A dictionary's entry or a sequence's element; anything missing is none."""
     if isinstance(container, dict):
         return container.get(key)
@@ -228,9 +228,9 @@ class _Words:
         value = self._atom()
         while symbol := self.accept(".", "[", "|"):
             if symbol == ".":
-                value = Apply(_item, (value, Constant(self.name())))
+                value = Apply(item_of, (value, Constant(self.name())))
             elif symbol == "[":
-                value = Apply(_item, (value, self._enclosed("]")))
+                value = Apply(item_of, (value, self._enclosed("]")))
             else:
                 function = FILTERS[self.expect(*FILTERS)]
                 value = Apply(function, (value, *(self._listed(")") if self.accept("(") else ())))

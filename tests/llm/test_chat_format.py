@@ -48,7 +48,7 @@ def test_constants_fold_into_one_text():
 @pytest.mark.parametrize(
     "body",
     ["{{ open('f') }}", "{{ m.role() }}", "{% import os %}", "{{ m | attr('x') }}", "{{ 'a' * 9 }}", "{{ '%9s' % 1 }}"]
-    + ["{{ secret }}", "{{ messages[0] }}", "{% if m %}", "{{ m.role", "{% endif %}", "{{ }}"],
+    + ["{{ secret }}", "{{ messages }}", "{{ messages[1] }}", "{% if m %}", "{{ m.role", "{% endif %}", "{{ }}"],
 )
 def test_what_is_outside_the_language_is_refused_when_compiling(body):
     with pytest.raises(TemplateError):
@@ -78,6 +78,21 @@ def test_a_hot_conversation_is_rendered_in_parts_that_join_up(spark):
     assert bag(parts, "part", "text") == Counter([(0, "<1,2,3,4,5,"), (1, "6,7,8,9,10,"), (2, "11>")])
 
 
+@pytest.mark.parametrize("turns_per_part", [2, 1024])
+def test_every_part_can_read_the_system_prompt_and_the_length(spark, turns_per_part):
+    template = compile_template(
+        "{% set system = messages[0].content if messages[0]['role'] == 'system' else 'none' %}"
+        "{% for m in messages %}{{ system ~ ':' ~ m.content ~ ' ' if m.role == 'user' }}{% endfor %}"
+        "{{ messages | length }}"
+    )
+    rows = [(None, 0, "system", TURN_END), (2, 0, "user", "x"), *((None, n, "user", str(n)) for n in range(1, 5))]
+    texts = {None: "", 2: ""}
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), template, turns_per_part=turns_per_part)
+    for part in formatted.orderBy("part").collect():
+        texts[part.conv_id] += part.text
+    assert texts == {None: "".join(f"<\\|im_end|>:{n} " for n in range(1, 5)) + "5", 2: "none:x 1"}
+
+
 def test_ordinary_conversations_are_shuffled_and_rendered_once(spark):
     turns = spark.createDataFrame([(number % 7, number, "user", "Hi") for number in range(30)], TURNS)
     plan = audit_chatml(format_conversations(turns, chatml()))._jdf.queryExecution().executedPlan().toString()
