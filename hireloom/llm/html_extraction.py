@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named
-from hireloom.llm.html_tokens import ARTICLE, FURNITURE, INLINE_TAGS, OUTSIDE, UNMARKED, Token, page_tokens
+from hireloom.llm.html_tokens import ARTICLE, DATA_TABLE, FURNITURE, INLINE_TAGS, OUTSIDE, UNMARKED, Token, page_tokens
 from hireloom.llm.rows import TEXT
 from hireloom.session import for_heavy_work
 
@@ -28,7 +28,7 @@ MOST_KINDS = 10_000
 # Tags that running text is made of, apart from the inline ones.
 _PROSE_TAGS = frozenset({
     "p", "br", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd",
-    "figure", "figcaption",
+    "figure", "figcaption", DATA_TABLE,
 })
 _PAGES_BEHIND_PRIOR = 5
 _HTML = "make_valid_utf8(html)"
@@ -80,10 +80,15 @@ def main_text(html: str | None, weights: Weights) -> str:
     for zone, kind, _, _, _, n_words in tokens:
         weight = weights.get((zone, kind)) or _score(zone, kind, _prior(zone, kind))
         scores.append(weight if _is_tag(kind) else weight * n_words)
-    region = tokens[best_region(scores)]
-    if not region:
+    region = best_region(scores)
+    if not region.stop:
         return ""
-    first, last = region[0].block_number, region[-1].block_number
+    first, last = tokens[region.start].block_number, tokens[region.stop - 1].block_number
+    # A headline has too few words to outweigh the markup between it and its text.
+    earlier = (token for token in reversed(tokens[: region.start]) if token.n_words and token.zone != FURNITURE)
+    previous = next((token for token in earlier if token.block_number < first), None)
+    if previous and previous.kind == "h1" and previous.zone != OUTSIDE and tokens[region.start].kind != "h1":
+        first = previous.block_number
     return "\n".join(text for number, text in _blocks(tokens).items() if first <= number <= last)
 
 

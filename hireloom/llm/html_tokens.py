@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from html import unescape
 from operator import attrgetter
@@ -36,14 +36,18 @@ FURNITURE_WORDS = frozenset({
     "sidebar", "side", "aside", "complementary", "related", "recommended", "teaser", "share", "sharing", "social",
     "cookie", "cookies", "consent", "gdpr", "notice", "banner", "popup", "modal", "dialog",
     "newsletter", "subscribe", "signup", "login",
-    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
+    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
     "comment", "comments", "reply", "replies", "respond", "responses", "discussion", "hidden",
 })
+# These are furniture only as a role; as a class they are ordinary words.
+FURNITURE_ROLES = frozenset({"alert", "alertdialog", "menubar", "search"})
 ARTICLE_WORDS = frozenset({"article", "articlebody", "main", "post", "entry", "story"})
 
 # Where a token lies: in or outside the element that the page marks as its article, on a page that marks none,
 # or in furniture.
 ARTICLE, OUTSIDE, UNMARKED, FURNITURE = "article", "outside", "unmarked", "furniture"
+# The kind of all parts of a table with header cells, which holds data and is not there for layout.
+DATA_TABLE = "data table"
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
@@ -52,11 +56,14 @@ _MARKUP = re.compile(
 )
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HIDING = re.compile(r"hidden=|aria-hidden=true|style=.*display *: *none", re.DOTALL)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Furniture words that are also recognised when run together with another word, as in "topnav" or "commentlist".
 _RUN_TOGETHER = re.compile("^(?:cookie|advert|comment(?!ar)|sidebar|footer)|(?:nav|menu|banner|sidebar|footer)$")
 # Class names such as "has-sidebar" or "tag-social" do not say what the element is.
 _SIDE_REMARK = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
+_TABLE_TAGS = frozenset({"table", "caption", "colgroup", "col", "thead", "tbody", "tfoot", "tr", "th", "td"})
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY |= {"tr": ("td", "th", "tr"), "body": ("head",)}
 # For scripts that are written without spaces.
@@ -70,14 +77,22 @@ class Element:
     block: Element | None = None
     depth: int = 0
     furniture_kind: str | None = None
+    hints: Set[str] = frozenset()
     is_article_like: bool = False
     in_article: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_furniture: bool = False
     has_headline: bool = False
+    table: Element | None = None
+    has_header_cell: bool = False
     n_words: int = 0
     zone: str = UNMARKED
 
+    @property
+    def kind(self) -> str:
+        return DATA_TABLE if self.table and self.table.has_header_cell else self.name
+
 
 class Token(NamedTuple):
     """A tag, whose ``kind`` is in angle brackets, or the text between two tags."""
@@ -106,12 +121,12 @@ def page_tokens(html: str | None) -> list[Token]:
     tokens, block_number = [], 0
     for (element, text, is_end), size in zip(events, sizes):
         if text is not None:
-            kind = "link" if element.in_link else element.block.name
+            kind = "link" if element.in_link else element.block.kind
             tokens.append(Token(element.zone, kind, element, block_number, text, size))
         elif not element.parent.in_furniture:
             block_number += element.name not in INLINE_TAGS
             if not (is_end and element.in_furniture):
-                kind = f"<{element.furniture_kind or element.name}>"
+                kind = f"<{element.furniture_kind or element.kind}>"
                 tokens.append(Token(element.parent.zone, kind, element, block_number, "", 0))
     return tokens
 
@@ -179,30 +194,44 @@ def _parse(html: str) -> tuple[list[Element], list[_Event]]:
 
 
 def _child(parent: Element, name: str, attribute_text: str) -> Element:
-    hints = _hints(attribute_text) if attribute_text and name not in ("html", "body") else set()
+    # Inside code, classes such as "comment" only colour the syntax.
+    has_hints = attribute_text and name not in ("html", "body") and not (parent.in_code and name in INLINE_TAGS)
+    hints = _hints(name, attribute_text) if has_hints else set()
     kinds = hints & FURNITURE_WORDS | {name} & FURNITURE_TAGS
-    if parent.in_article:
+    if parent.in_article or name in ("thead", "tr", "th", *_SUBHEADINGS):
         kinds.discard("header")
-    child = Element(name, parent, parent.block, parent.depth + 1, min(kinds, default=None))
+    if parent.name in ("blockquote", "figure"):
+        kinds.discard("footer")
+    child = Element(name, parent, parent.block, parent.depth + 1, min(kinds, default=None), hints)
     if name not in INLINE_TAGS:
         child.block = child
         child.is_article_like = name in ARTICLE_WORDS or not hints.isdisjoint(ARTICLE_WORDS)
     # A class "main" may well wrap the site's header too.
     child.in_article = parent.in_article or name in ARTICLE_WORDS or bool(hints & ARTICLE_WORDS - {"main"})
     child.in_link = parent.in_link or name == "a"
+    child.in_code = name in ("pre", "code") or (parent.in_code and name in INLINE_TAGS)
     child.in_furniture = parent.in_furniture or bool(kinds)
     child.has_headline = name == "h1"
+    if name in _TABLE_TAGS:
+        child.table = child if name == "table" else parent.table
+    if name == "th" and child.table:
+        child.table.has_header_cell = True
     return child
 
 
-def _hints(attribute_text: str) -> set[str]:
+def _hints(tag: str, attribute_text: str) -> set[str]:
     """The words of an element's class, id and role, and "hidden" if it is not shown."""
     hints = set()
     for name, *values in _ATTRIBUTE.findall(attribute_text):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role", "itemprop"):
-            hints.update(map(str.lower, _NAME_PART.findall(_SIDE_REMARK.sub("", value))))
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+        if name == "role" and value in FURNITURE_ROLES:
+            hints.add("notice")
+        elif name in ("class", "id", "role", "itemprop"):
+            words = _NAME_PART.findall(_SIDE_REMARK.sub("", value))
+            # A heading's id, such as "side-effects", is mostly made from its text.
+            if not (name == "id" and tag in ("h1", *_SUBHEADINGS) and len(words) > 1):
+                hints.update(map(str.lower, words))
+        elif _HIDING.match(f"{name}={value}"):
             hints.add("hidden")
     return hints.union(*map(_RUN_TOGETHER.findall, hints))
 
@@ -238,7 +267,10 @@ def _mark_zones(elements: list[Element]) -> None:
 
 
 def _marked_article(root: Element, elements: list[Element]) -> Element | None:
-    """The best of the marked elements that have the headline or a third of the words."""
+    """The best of the marked elements that have the headline or a third of the words.
+
+    If it is only one of several pieces side by side, as around an advert, the article is what holds them.
+    """
     plausible = [
         element
         for element in elements
@@ -247,5 +279,9 @@ def _marked_article(root: Element, elements: list[Element]) -> Element | None:
         and (3 * element.n_words > root.n_words or (element.has_headline and element.name in ARTICLE_WORDS))
     ]
     best = max(plausible, key=lambda one: (one.has_headline, one.name == "article", one.depth), default=None)
-    lacks_its_headline = best and best.name not in ARTICLE_WORDS and best.parent.has_headline and not best.has_headline
-    return None if lacks_its_headline else best
+    if best is None or best.name in ARTICLE_WORDS or best.has_headline:
+        return best
+    alike = [one for one in elements if one.parent is best.parent and one.name == best.name and one.n_words]
+    if sum(one.hints == best.hints for one in alike) > 1:
+        return best.parent
+    return None if best.parent.has_headline else best

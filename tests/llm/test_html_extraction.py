@@ -28,6 +28,14 @@ LAYOUTS = {
     "run together": f"<div id=main><header>Site</header><div id=mainmenu>Menu</div>{BODY}<ol class=commentlist>{NOISE}",
     "nested": f"<article>{BODY}<article><p>{NOISE}</article></article>",
     "hidden": f"<div class=has-sidebar>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<!-- <p>{NOISE}",
+    "roles": f"""<article>{BODY}<ins class=adsbygoogle>Buy</ins><div aria-hidden=true>{NOISE}</div>
+        <div role=alert>Sign in</div><div role=search>Find</div></article>""",
+    "split": f"""<div><h1>Big news</h1><div class=article-body><p>{FIRST}</div><div class=ad>{NOISE}</div>
+        <div class=article-body><p>{SECOND}<p>End.</div></div><div>All rights reserved</div>""",
+    "marked paragraphs": f"""<div class=story><h2>Big news</h2><p class=story-text>{FIRST}
+        <p class=story-text>{SECOND}<p class=story-text>End.</div><div>All rights reserved</div>""",
+    "boxed headline": f"""<div>{LINKS}</div><div><div><div><h1>Big news</h1></div></div><div class=ad>Buy</div>
+        <div><div><p>{FIRST}<p>{SECOND}<p>End.</div></div></div>""",
 }
 
 
@@ -42,6 +50,28 @@ def test_the_article_is_found_in_layouts_that_were_never_labelled(layout, learne
     assert main_text(LAYOUTS[layout], {}) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<h2 id=side-effects>Side effects</h2>", "Side effects"),
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<table><tr class=header><th>Year<tr><td>2020</table>", "Year\n2020"),
+        ("<blockquote><p>Be brief.<footer>Anonymous</footer></blockquote>", "Be brief.\nAnonymous"),
+    ],
+)
+def test_content_that_is_only_named_like_furniture_stays(markup, text, learned):
+    for tag in ("article", "div"):
+        page = f"<nav>{LINKS}</nav><{tag}><h1>Big news</h1><p>{FIRST}</p>{markup}<p>{NOISE}</p></{tag}>"
+        assert main_text(page, learned) == f"Big news\n{FIRST}\n{text}\n{NOISE}"
+
+
+def test_a_large_data_table_does_not_cut_an_unmarked_article_in_two(learned):
+    table = "<table><tr><th>Year<th>Rate" + "<tr><td>2020<td>7" * 200 + "</table>"
+    page = f"<div>{LINKS}</div><div><h1>Big news</h1><p>{FIRST}</p>{table}<p>{SECOND}</p>{table}</div>"
+    cells = "Year\nRate" + "\n2020\n7" * 200
+    assert main_text(page, learned) == main_text(page, {}) == f"Big news\n{FIRST}\n{cells}\n{SECOND}\n{cells}"
+
+
 def test_words_score_positive_and_tags_negative(learned):
     assert all((weight < 0) == kind.startswith("<") for (_, kind), weight in learned.items())
     assert learned["unmarked", "<nav>"] < learned["unmarked", "<p>"]
