@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, first_label, literal, named, one_of, project
-from hireloom.llm.rows import windows, with_fields
+from hireloom.llm.rows import DOCUMENT_KEY, windows, with_fields
 from hireloom.operators.grouping import as_lookup
 from hireloom.session import materialize
 
@@ -91,18 +91,19 @@ def calibrate(
 ) -> Calibration:
     """Choose cutoffs from all rows of ``labels(doc_id, quality)``, where 1 is good and 0 is junk.
 
-    With probability ``1 - risk``, in no stratum do they reject more than ``max_false_rejection`` of the good
-    documents that pass the base rules. The null stratum, strata with fewer than ``min_labels`` good documents
+    With probability ``1 - risk``, in no stratum do they reject more than ``max_false_rejection`` of the distinct
+    good texts that pass the base rules. The null stratum, strata with fewer than ``min_labels`` good texts
     and those beyond the ``MOST_STRATA`` largest are pooled into one. Where the labels are too few to prove
-    anything, only the base rules apply. Null labels are ignored, repeated rows count once, and a document
-    labelled both ways is good.
+    anything, only the base rules apply. Copies of a text are no independent trials, so they count once in their
+    stratum. Null labels are ignored, and a text labelled both ways is good.
     """
     stratum = f"string({stratum})"
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(is_good="max(quality) = 1"))
     labelled = project(docs, "doc_id text", stratum=stratum).join(as_lookup(verdicts, "64"), "doc_id")
     holdout = with_signals(labelled).where("NOT base_failed")
     rungs = ", ".join(_first_failing_rung(rule) for rule in RULES.values())
-    holdout = materialize(project(holdout, "doc_id stratum is_good", rungs=f"array({rungs})").distinct())
+    texts = project(holdout, "stratum is_good", text_key=DOCUMENT_KEY["text_key"], rungs=f"array({rungs})")
+    holdout = materialize(texts.groupBy("stratum", "text_key", "rungs").agg(*named(is_good="max(is_good)")))
 
     sizes = holdout.where("is_good AND stratum IS NOT NULL").groupBy("stratum").count()
     largest = sizes.where(f"count >= {min_labels}").orderBy(sizes["count"].desc(), "stratum").take(MOST_STRATA)

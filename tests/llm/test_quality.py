@@ -88,6 +88,17 @@ def test_too_few_labels_prove_nothing_and_repeating_them_does_not_help(spark):
     assert set(calibration.by_stratum[None].by_rule.values()) == {math.inf}
 
 
+def test_copies_of_one_good_text_are_one_trial(spark):
+    rows = [(prose(seed, 40), "en", 1) for seed in [*range(30), *[0] * 500]] + [(with_symbols(0, 0.5), "en", 0)]
+    assert quality.calibrate(*corpus(spark, rows)) == quality.calibrate(*corpus(spark, list(set(rows))))
+
+
+def test_copies_of_one_mislabelled_text_do_not_switch_a_rule_off(spark):
+    rows = [(prose(seed, 40), "en", 1) for seed in range(300)] + [(with_symbols(0, 0.5), "en", 1)] * 150
+    rows += [(with_symbols(seed, 0.5), "en", 0) for seed in range(30)]
+    assert quality.calibrate(*corpus(spark, rows)).by_stratum["en"].by_rule["symbols"] <= 0.2
+
+
 def test_odd_rows_boundaries_and_clashing_columns(spark):
     phrase = prose(1, 15)
     texts = [text for _, text in ODD_DOCUMENTS] + [prose(2, 19), prose(2, 20), "a\n\n a\na\n \n \na\r\na"]
