@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named
-from hireloom.llm.html_tokens import ARTICLE, DATA_TABLE, FURNITURE, INLINE_TAGS, OUTSIDE, UNMARKED, Token, page_tokens
+from hireloom.llm.html_tokens import (
+    ADVERT_WORDS,
+    ARTICLE,
+    DATA_TABLE,
+    FURNITURE,
+    INLINE_TAGS,
+    OUTSIDE,
+    UNMARKED,
+    Token,
+    page_tokens,
+)
 from hireloom.llm.rows import TEXT
 from hireloom.session import for_heavy_work
 
@@ -109,8 +119,12 @@ def _is_tag(kind: str) -> bool:
 
 
 def _score(zone: str, kind: str, probability: float) -> float:
-    # Inside a page's own article element no markup is strong evidence of its end.
-    return math.log(max(probability, 0.85 if zone == ARTICLE else 0.01)) if _is_tag(kind) else probability
+    if not _is_tag(kind):
+        return probability
+    # Adverts are put anywhere, and inside a page's own article element no markup is strong evidence of its end.
+    if kind[1:-1] in ADVERT_WORDS and zone != OUTSIDE:
+        return math.log(max(probability, 0.99))
+    return math.log(max(probability, 0.85 if zone == ARTICLE else 0.01))
 
 
 def _prior(zone: str, kind: str) -> float:

@@ -30,15 +30,19 @@ FURNITURE_TAGS = frozenset({
     "nav", "menu", "header", "footer", "aside", "dialog", "form", "button", "select", "label",
     "template", "svg", "canvas", "object", "audio", "video",
 })
-FURNITURE_WORDS = frozenset({
+ADVERT_WORDS = frozenset({
+    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
+})
+FURNITURE_WORDS = ADVERT_WORDS | frozenset({
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "topbar",
     "header", "masthead", "footer", "foot", "contentinfo", "copyright", "disclaimer", "byline", "tags",
     "sidebar", "side", "aside", "complementary", "related", "recommended", "teaser", "share", "sharing", "social",
     "cookie", "cookies", "consent", "gdpr", "notice", "banner", "popup", "modal", "dialog",
     "newsletter", "subscribe", "signup", "login",
-    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
     "comment", "comments", "reply", "replies", "respond", "responses", "discussion", "hidden",
 })
+# These also occur in the ids of an article's own parts, as in "side-effects" or "related-work".
+EVERYDAY_WORDS = frozenset({"foot", "side", "complementary", "related", "recommended", "share", "sharing", "social"})
 # These are furniture only as a role; as a class they are ordinary words.
 FURNITURE_ROLES = frozenset({"alert", "alertdialog", "menubar", "search"})
 ARTICLE_WORDS = frozenset({"article", "articlebody", "main", "post", "entry", "story"})
@@ -62,12 +66,17 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _RUN_TOGETHER = re.compile("^(?:cookie|advert|comment(?!ar)|sidebar|footer)|(?:nav|menu|banner|sidebar|footer)$")
 # Class names such as "has-sidebar" or "tag-social" do not say what the element is.
 _SIDE_REMARK = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
+_ABSOLUTE_LINK = re.compile(r"""href\s*+=\s*+["']?\s*+(?://|[a-z]++:)""", re.IGNORECASE)
 _TABLE_TAGS = frozenset({"table", "caption", "colgroup", "col", "thead", "tbody", "tfoot", "tr", "th", "td"})
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY |= {"tr": ("td", "th", "tr"), "body": ("head",)}
 # For scripts that are written without spaces.
 _MOST_CHARACTERS_PER_WORD = 12
+_FEWEST_MENU_ENTRIES = 3
+_FEWEST_PROSE_WORDS = 15
+# The hint that stands for one of the ``EVERYDAY_WORDS``.
+_MAYBE_FURNITURE = "maybe furniture"
 
 
 @dataclass(eq=False)
@@ -81,6 +90,9 @@ class Element:
     is_article_like: bool = False
     in_article: bool = False
     in_link: bool = False
+    has_absolute_link: bool = False
+    n_bare_links: int = 0
+    n_unlinked_words: int = 0
     in_code: bool = False
     in_furniture: bool = False
     has_headline: bool = False
@@ -111,8 +123,9 @@ type _Event = tuple[Element, str | None, bool]
 def page_tokens(html: str | None) -> list[Token]:
     """The page's tokens in order. A piece of furniture is a single tag, whatever markup it holds."""
     elements, events = _parse(html or "")
-    _mark_furniture(elements)
     sizes = [_word_count(text) if text else 0 for _, text, _ in events]
+    _mark_link_boxes(elements, events, sizes)
+    _mark_furniture(elements)
     for (element, _, _), size in zip(events, sizes):
         if not element.in_furniture and not element.in_link and element.block.name != "h1":
             element.n_words += size
@@ -209,6 +222,7 @@ def _child(parent: Element, name: str, attribute_text: str) -> Element:
     # A class "main" may well wrap the site's header too.
     child.in_article = parent.in_article or name in ARTICLE_WORDS or bool(hints & ARTICLE_WORDS - {"main"})
     child.in_link = parent.in_link or name == "a"
+    child.has_absolute_link = name == "a" and bool(_ABSOLUTE_LINK.search(attribute_text))
     child.in_code = name in ("pre", "code") or (parent.in_code and name in INLINE_TAGS)
     child.in_furniture = parent.in_furniture or bool(kinds)
     child.has_headline = name == "h1"
@@ -227,15 +241,45 @@ def _hints(tag: str, attribute_text: str) -> set[str]:
         if name == "role" and value in FURNITURE_ROLES:
             hints.add("notice")
         elif name in ("class", "id", "role", "itemprop"):
-            words = _NAME_PART.findall(_SIDE_REMARK.sub("", value))
-            # A heading's id, such as "side-effects", is mostly made from its text.
-            if not (name == "id" and tag in ("h1", *_SUBHEADINGS) and len(words) > 1):
-                hints.update(map(str.lower, words))
+            words = [word.lower() for word in _NAME_PART.findall(_SIDE_REMARK.sub("", value))]
+            # A heading's id, such as "side-effects", is mostly made from its text, and a section's often is.
+            is_phrase = name == "id" and len(words) > 1
+            if is_phrase and tag in ("p", "section"):
+                hints.update(_MAYBE_FURNITURE if word in EVERYDAY_WORDS else word for word in words)
+            elif not (is_phrase and tag in ("h1", *_SUBHEADINGS)):
+                hints.update(words)
         elif _HIDING.match(f"{name}={value}"):
             hints.add("hidden")
     return hints.union(*map(_RUN_TOGETHER.findall, hints))
 
 
+def _mark_link_boxes(elements: list[Element], events: list[_Event], sizes: list[int]) -> None:
+    """Where names leave it open, bare links decide: blocks with no word outside a link.
+
+    A list of nothing but such links into the same site is a menu. A part that may be furniture by its id is so
+    unless it is running text without them.
+    """
+    linking = set()
+    for (element, _, _), size in zip(events, sizes):
+        if size and element.in_link:
+            linking.add(element.block)
+        elif size:
+            element.block.n_unlinked_words += size
+    for block in linking:
+        block.n_bare_links = int(not block.n_unlinked_words)
+
+    for element in reversed(elements[1:]):
+        if element.name in ("ul", "ol") and element.n_bare_links >= _FEWEST_MENU_ENTRIES:
+            if not element.n_unlinked_words and not element.has_absolute_link:
+                element.furniture_kind = element.furniture_kind or "menu"
+        elif _MAYBE_FURNITURE in element.hints:
+            if element.n_bare_links or element.n_unlinked_words < _FEWEST_PROSE_WORDS:
+                element.furniture_kind = element.furniture_kind or "teaser"
+        element.parent.n_bare_links += element.n_bare_links
+        element.parent.n_unlinked_words += element.n_unlinked_words
+        element.parent.has_absolute_link |= element.has_absolute_link
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     """A form or "sidebar layout" around the main element or a headlined article is no furniture after all."""
     wrappers, headlined = set(), set()

@@ -36,6 +36,11 @@ LAYOUTS = {
         <p class=story-text>{SECOND}<p class=story-text>End.</div><div>All rights reserved</div>""",
     "boxed headline": f"""<div>{LINKS}</div><div><div><div><h1>Big news</h1></div></div><div class=ad>Buy</div>
         <div><div><p>{FIRST}<p>{SECOND}<p>End.</div></div></div>""",
+    "unnamed menus": f"<article><ol>{'<li><a href=#part>Part</a>' * 3}</ol>{BODY}<div>{LINKS}</div></article>",
+    "teasers": f"""<article>{BODY}<section id=related-posts><h3><a href=/next>Next</a></h3><p>{NOISE}</section>
+        <p id=share-this>Share this on <a href=https://example.org>Example</a></article>""",
+    "adverts before the end": f"""<div><h1>Big news</h1><p>{FIRST}</p><p>{SECOND}</p>
+        {'<div class=ad>Buy</div>' * 9}<p>End.</p><hr><p>Copyright 2025</p></div>""",
 }
 
 
@@ -57,9 +62,13 @@ def test_the_article_is_found_in_layouts_that_were_never_labelled(layout, learne
         ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
         ("<table><tr class=header><th>Year<tr><td>2020</table>", "Year\n2020"),
         ("<blockquote><p>Be brief.<footer>Anonymous</footer></blockquote>", "Be brief.\nAnonymous"),
+        (f"<section id=related-work><h2>Related work</h2><p>{SECOND}</section>", f"Related work\n{SECOND}"),
+        (f"<p id=side-effects>{SECOND} <a href=/more>more</a></p>", f"{SECOND} more"),
+        (f"<ul>{'<li><a href=https://example.org/paper>Source</a>' * 3}</ul>", "Source\nSource\nSource"),
+        (f"<ol>{'<li>Add <a href=/salt>salt</a>' * 3}</ol>", "Add salt\nAdd salt\nAdd salt"),
     ],
 )
-def test_content_that_is_only_named_like_furniture_stays(markup, text, learned):
+def test_content_that_only_looks_like_furniture_stays(markup, text, learned):
     for tag in ("article", "div"):
         page = f"<nav>{LINKS}</nav><{tag}><h1>Big news</h1><p>{FIRST}</p>{markup}<p>{NOISE}</p></{tag}>"
         assert main_text(page, learned) == f"Big news\n{FIRST}\n{text}\n{NOISE}"
