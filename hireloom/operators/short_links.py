@@ -119,22 +119,22 @@ def _letter_code(number: str) -> str:
     return f"translate(CASE {' '.join(branches)} END, '0123456789ABCDEFGHIJKLMNOP', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-def issue_tokens(new_links: DataFrame, links: DataFrame) -> DataFrame:
+def issue_tokens(new_links: DataFrame, taken: DataFrame) -> DataFrame:
     """The new rows of ``wanted_links`` as rows of the links table, each with one of its prefix's first free codes.
 
-    Among as many codes as a prefix has new and stored links together, enough are free, so stored links only
+    Among as many codes as a prefix has new links and rows in ``taken(token)``, enough are free, so those rows only
     need counting. New links and free codes are numbered alike and joined on their number, which makes tokens unique
     without any retry.
     """
-    demand, taken = new_links.select("prefix"), project(links, prefix="substring_index(token, '-', 1)")
-    counted = derive(demand, is_new="true").union(derive(taken, is_new="false")).groupBy("prefix")
+    demand, used = new_links.select("prefix"), project(taken, prefix="substring_index(token, '-', 1)")
+    counted = derive(demand, is_new="true").union(derive(used, is_new="false")).groupBy("prefix")
     needs = materialize(counted.agg(*named(count="count(*)", is_wanted="any(is_new)")).where("is_wanted"))
     split = not needs.where(f"count > {grouping.LARGEST_WHOLE_GROUP}").isEmpty()
     runs = needs.selectExpr("*", f"explode(sequence(1, count, {_CODES_PER_RUN})) AS first")
     ranks = f"explode(sequence(first, least(first + {_CODES_PER_RUN - 1}, count)))"
     slots = project(for_heavy_work(runs), "prefix", rank=ranks)
     codes = project(slots, "prefix", token=f"prefix || '-' || {_letter_code('rank')}")
-    free = codes.join(links.select("token"), "token", "left_anti")
+    free = codes.join(taken.select("token"), "token", "left_anti")
 
     both = derive(free, is_new="false", width="length(token)").unionByName(new_links, allowMissingColumns=True)
     ranked = numbered(both, ["prefix", "is_new"], ["width", "token", *LINK_KEY], split=split)

@@ -15,6 +15,7 @@ from hireloom.operators.job_updates import PATCH_FIELDS, PatchFields
 from hireloom.operators.scoring import Scorer, ScoringRules
 from hireloom.plans.clicks import CLICKS
 from hireloom.plans.ledger import ledger, unhandled
+from hireloom.plans.resumes import RETIRED_TOKENS, TRACKED_RESUMES
 from hireloom.session import materialize, spread
 from hireloom.sources.store import Store
 from hireloom.sources.tables import (
@@ -73,7 +74,8 @@ def run_bulk_actions(store: Store, log: DataFrame) -> DataFrame:
 def purge_jobs(store: Store, status: str | None = "expired", below_score: float | None = 30) -> DataFrame:
     """Delete jobs by status or score with their events, links, hits and chats, and unlink their mail.
 
-    Stored clicks go too. Everything changes in one commit. Returns the six input tables' row counts.
+    Stored clicks and the resumes rewritten to use these links go too, and the links' tokens are retired. Everything
+    changes in one commit. Returns the six input tables' row counts.
     """
     tables = (JOBS, STAGE_EVENTS, TRACER_LINKS, LINK_HITS, CHAT_MESSAGES, INBOX_MESSAGES)
     before = {table: store.read(table) for table in tables}
@@ -88,9 +90,9 @@ def purge_jobs(store: Store, status: str | None = "expired", below_score: float
         CHAT_MESSAGES: job_updates.without_references(before[CHAT_MESSAGES], "job_id", job_ids),
         INBOX_MESSAGES: job_updates.with_references_cleared(before[INBOX_MESSAGES], "matched_job_id", job_ids),
     }
-    if store.holds(CLICKS):
-        surviving[CLICKS] = job_updates.without_references(store.read(CLICKS), "job_id", job_ids)
-    store.commit(replace=surviving)
+    for table in filter(store.holds, (CLICKS, TRACKED_RESUMES)):
+        surviving[table] = job_updates.without_references(store.read(table), "job_id", job_ids)
+    store.commit(replace=surviving, append={RETIRED_TOKENS: tokens})
     return _purge_report(before, {table: store.read(table) for table in tables})
 
 

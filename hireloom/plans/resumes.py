@@ -19,6 +19,8 @@ from hireloom.sources.store import Store
 from hireloom.sources.tables import JOB_PROFILES, JOBS, PROFILES, RESUMES, TRACER_LINKS, Table
 
 TRACKED_RESUMES = Table("tracked_resumes", RESUMES.ddl, key=("resume_id",))
+# Tokens of deleted links. Resumes that carry them may have been sent, so they are never issued again.
+RETIRED_TOKENS = Table("retired_link_tokens", "token STRING")
 # The mark that holds the base address in the tracked resumes.
 _LINK_BASE = "short link base"
 
@@ -35,7 +37,8 @@ def shorten_resume_links(store: Store, base_address: str) -> DataFrame:
     resumes, links = spread(store.read(RESUMES)), store.read(TRACER_LINKS)
     found = materialize(short_links.find_links(resumes))
     wanted = materialize(short_links.wanted_links(found, store.read(JOBS), links))
-    issued = materialize(short_links.issue_tokens(wanted.where("is_new"), links))
+    taken = links.select("token").union(store.read(RETIRED_TOKENS))
+    issued = materialize(short_links.issue_tokens(wanted.where("is_new"), taken))
     tokens = project(wanted.where("NOT is_new"), _LINK_COLUMNS).union(project(issued, _LINK_COLUMNS))
     if store.mark(_LINK_BASE) == base:
         untracked = resumes.join(store.read(TRACKED_RESUMES), "resume_id", "left_anti").select("resume_id")

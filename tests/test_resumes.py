@@ -7,7 +7,7 @@ import pytest
 
 from hireloom.operators import resumes as ops
 from hireloom.operators import short_links
-from hireloom.plans import resumes
+from hireloom.plans import jobs, resumes
 from hireloom.sources.tables import JOBS, RESUMES, TRACER_LINKS
 from tests.support import NOON, NOON_TEXT, frame, job, link, resume, values
 
@@ -173,3 +173,15 @@ def test_a_rerun_rewrites_only_new_resumes(spark, store_of):
     resumes.shorten_resume_links(store, "https://links.example")
     assert values(spark.read.parquet(*store.last_change(resumes.TRACKED_RESUMES)), "resume_id") == [2]
     assert values(store.read(resumes.TRACKED_RESUMES).where("contains(document, '/cv/acme-aa')"), "resume_id") == [1, 2]
+
+
+def test_a_purged_job_s_short_link_never_leads_to_another_candidate(spark, store_of):
+    store = store_of(
+        jobs=[job("old", status="expired"), job("new")],
+        resumes=[resume(1, "old", {"url": {"href": "https://ann.example"}})],
+    )
+    assert values(resumes.shorten_resume_links(store, "https://links.example"), "token") == ["acme-aa"]
+    jobs.purge_jobs(store)
+    store.commit(append={RESUMES: frame(spark, RESUMES, [resume(2, "new", {"url": {"href": "https://ben.example"}})])})
+    assert values(resumes.shorten_resume_links(store, "https://links.example"), "token") == ["acme-ab"]
+    assert store.read(resumes.TRACKED_RESUMES).where("contains(document, 'acme-aa')").isEmpty()
