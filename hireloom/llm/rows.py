@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -18,12 +20,14 @@ from hireloom.session import materialize
 NO_ID = 2**63 - 1
 # Spark's strings may hold any bytes, but Python's must be valid.
 TEXT = "make_valid_utf8(text)"
+SPACE_JOINED_WORDS = r"trim(regexp_replace(coalesce(text, ''), r'\s(?:\s+|(?<! ))', ' '))"
 
 # What identifies a document in a join, even if its id is missing or used twice.
 DOCUMENT_KEY = {"doc_key": f"coalesce(bigint(doc_id), {NO_ID})", "text_key": "xxhash64(text)"}
 KEY = list(DOCUMENT_KEY)
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
 def boxed(docs: DataFrame) -> DataFrame:
@@ -49,12 +53,14 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured number of tasks, for rows so small for their work that adaptive execution must not merge them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds ``most_bytes`` of ``column`` at most, plus one row."""
-    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-    starts = run_starts((np.cumsum(sizes) - sizes) // most_bytes)
-    for start, length in zip(starts, np.diff(starts, append=len(batch))):
-        yield batch.slice(start, length)
+    return (batch[part] for part in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), most_bytes))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -64,6 +70,30 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Slices whose ``sizes`` add up to ``most`` at most, plus one element's."""
+    starts = run_starts((np.cumsum(sizes) - sizes) // most).tolist()
+    return map(slice, starts, [*starts[1:], None])
+
+
+def spread_out(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of these sizes laid end to end, each place's range and its step inside that range."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
+
+
+def without_spans(text: bytes, spans: Iterable[Sequence[int]]) -> tuple[bytes, int, int]:
+    """The text without the words of the ``(start, n_words)`` spans, its former number of words, and how many went.
+
+    Kept words keep the white space after them.
+    """
+    words = _WORD_AND_SPACE.findall(text)
+    is_kept = bytearray([1]) * len(words)
+    for start, n_words in spans:
+        is_kept[start : start + n_words] = bytes(n_words)
+    return b"".join(compress(words, is_kept)).rstrip(), len(words), is_kept.count(0)
+
+
 def windows(words: Sequence[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
     """Every ``size`` consecutive words."""
     return zip(*(words[skipped:] for skipped in range(size)))

@@ -6,22 +6,17 @@ without ids, and repeats inside one document take nothing from each other.
 
 from __future__ import annotations
 
-import re
-from itertools import compress
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named, project, struct_of
-from hireloom.llm.rows import KEY, NO_ID, boxed, settle, with_fields
+from hireloom.llm.rows import KEY, NO_ID, boxed, settle, shuffle_tasks, with_fields, without_spans
 from hireloom.llm.shared_stretches import shared_stretches
 from hireloom.llm.suffix_trees import repeated_suffixes, with_source
 from hireloom.operators.grouping import first_per_group
 from hireloom.session import short_lived_steps
 
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
-
 
 def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 200_000) -> DataFrame:
     """The passages of ``docs(doc_id, text)``, of ``min_words`` or more, that an earlier document has too.
@@ -60,7 +55,7 @@ def _repeats(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
     # Equal stretches have equal leaves, so only the first enters the trees, however many copies there are.
     sourced = with_source(stretches, "digest")
     originals = sourced.where("doc_key = source_id").select(*KEY, "start", "n_windows", "words", "symbols")
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_tasks(docs.sparkSession)
     originals = settle(first_per_group(originals, [*KEY, "start"], ["n_windows"]).repartition(n_tasks))
     suffixes = repeated_suffixes(originals, min_words, group_size, wave_bytes=text_bytes)
 
@@ -82,10 +77,4 @@ def _with_cut(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
 
 
 def _cut(text: bytes | None, spans: list[list[int]] | None) -> tuple[bytes | None, int, int]:
-    if not spans:
-        return None, len((text or b"").split()), 0
-    words = _WORD_AND_SPACE.findall(text)
-    is_kept = bytearray([1]) * len(words)
-    for start, n_words in spans:
-        is_kept[start : start + n_words] = bytes(n_words)
-    return b"".join(compress(words, is_kept)).rstrip(), len(words), is_kept.count(0)
+    return without_spans(text, spans) if spans else (None, len((text or b"").split()), 0)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hireloom.filesystem import FileSystem
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.sql import derive, named, project
+from hireloom.llm.rows import shuffle_tasks
 from hireloom.llm.tokens import EncodedDocument, map_encoded
 from hireloom.llm.wavelet import WaveletMatrix, write_matrix
 
@@ -117,7 +118,7 @@ def tokens_at(spark: SparkSession, folder: str, positions: DataFrame) -> DataFra
     near = asked.join(derive(list_shards(spark, folder), cell=cells), "cell")
     held = near.where("start <= position AND position < start + n_tokens")
     # The positions are distinct, so a group is no larger than its shard.
-    by_shard = project(held, "name position", inside="position - start").repartition(_n_tasks(spark), "name")
+    by_shard = project(held, "name position", inside="position - start").repartition(shuffle_tasks(spark), "name")
     return by_shard.groupBy("name").applyInArrow(accessed, f"{_PLACE}, token BIGINT")
 
 
@@ -150,9 +151,4 @@ def _per_shard(spark: SparkSession, folder: str, read: Callable[[WaveletMatrix,
             with files.open_input_file(f"{root}/{shard['name']}") as file:
                 yield pa.record_batch(read(WaveletMatrix(file), shard["start"]))
 
-    return per_batch(list_shards(spark, folder).repartition(_n_tasks(spark)), opened, schema)
-
-
-def _n_tasks(spark: SparkSession) -> int:
-    """Rows that name shards are tiny for the work they stand for, so adaptive execution must not merge their tasks."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return per_batch(list_shards(spark, folder).repartition(shuffle_tasks(spark)), opened, schema)

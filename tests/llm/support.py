@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
@@ -11,6 +12,7 @@ CLASHING = [
     "row", "doc_key", "text_key", "owner", "fingerprint", "component_id", "root", "others", "stratum", "n_words",
     "kept", "cut", "spans", "start", "item_id", "length", "ids", "host", "path", "rule", "key", "probe", "place",
     "stack", "score", "lang_pred", "hash", "number", "total", "part", "odd.name",
+    "phrase", "count", "weight", "fragment", "word_1", "found", "runs", "payload", "content", "original", "name",
 ]
 
 
@@ -48,3 +50,8 @@ def with_clashing_columns(rows):
 def bag(rows, *columns) -> Counter:
     """The rows, or some of their columns, in no order."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+
+
+def stated(sql: str, folder, table: str) -> Counter:
+    """The rows that DuckDB gives for a statement over one table of a folder."""
+    return Counter(duckdb.read_parquet(f"{folder}/{table}.parquet").query(table, sql).fetchall())
