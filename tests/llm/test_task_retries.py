@@ -13,7 +13,7 @@ import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from hireloom.llm import packing, token_shards
+from hireloom.llm import packing, token_shards, web_archives
 from hireloom.llm.tokens import ID_TYPE, tokenizer_path
 from hireloom.session import build_session
 from tests.llm.support import documents, prose
@@ -23,8 +23,9 @@ END_ID, CAPACITY = 2, 128
 
 
 def run_with_failures(folder: str) -> dict:
-    """Pack and shard the rows, with every task's first attempt made to fail after part of its work."""
+    """Pack, shard and archive the rows, with every task's first attempt made to fail after part of its work."""
     write_matrix, harmonic_sequences = token_shards.write_matrix, packing.harmonic_sequences
+    page_record, members = web_archives._page_record, web_archives._members
 
     def fail_once(step: str) -> None:
         if not TaskContext.get().attemptNumber():
@@ -40,6 +41,16 @@ def run_with_failures(folder: str) -> dict:
         yield from harmonic_sequences(*arguments)
         fail_once("packing")
 
+    def failing_record(page, date):
+        if page["page_id"] % 10 == 9:
+            fail_once("archiving")
+        return page_record(page, date)
+
+    def failing_members(*arguments):
+        yield from members(*arguments)
+        fail_once("normalising")
+
+    web_archives._page_record, web_archives._members = failing_record, failing_members
     token_shards.write_matrix, packing.harmonic_sequences = failing_write, failing_sequences
     packing._IDS_PER_BATCH = CAPACITY
     settings = {"spark.sql.shuffle.partitions": "3", "spark.checkpoint.dir": f"{folder}/shared"}
@@ -47,7 +58,10 @@ def run_with_failures(folder: str) -> dict:
         spark.sparkContext.setLogLevel("OFF")
         docs = documents(spark, ROWS)
         token_shards.write_shards(docs, folder, tokenizer_path(), END_ID, shard_tokens=300)
+        pages = docs.selectExpr("doc_id AS page_id", "'https://site.example/' AS url", "text AS html")
+        web_archives.normalise(web_archives.write_archives(pages, f"{folder}/streams"), f"{folder}/seekable")
         return {
+            "archived": web_archives.read_pages(spark, f"{folder}/seekable").collect(),
             "pieces": packing.pack(docs, tokenizer_path(), END_ID, CAPACITY).collect(),
             "stored": token_shards.read_documents(spark, folder).orderBy("start").collect(),
             "n_unlisted": len(list(Path(folder).glob("*.wavelet"))) - token_shards.list_shards(spark, folder).count(),
@@ -82,3 +96,8 @@ def test_retried_packing_neither_loses_nor_repeats_a_piece(outcome, expected):
     for piece in sorted(outcome["pieces"], key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] <= CAPACITY - piece.length
         filled[piece.sequence_id] += piece.length
+
+
+def test_the_archives_of_failed_attempts_are_never_read(outcome):
+    assert {"archiving", "normalising"} <= outcome["failed"]
+    assert sorted((page.page_id, page.html) for page in outcome["archived"]) == ROWS
