@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import derive, project
 from hireloom.llm import (
+    collocations,
     decontamination,
     html_extraction,
     language_id,
@@ -14,7 +15,9 @@ from hireloom.llm import (
     simhash,
     substrings,
     token_shards,
+    web_archives,
 )
+from hireloom.llm.rows import SPACE_JOINED_WORDS
 from hireloom.llm.tokens import tokenizer_path
 from hireloom.session import scratch_path, spread
 
@@ -50,8 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier ones, and a digest of the rest."""
     cut = substrings.cut_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_words=13)
-    kept_words = r"trim(regexp_replace(coalesce(text, ''), r'\s(?:\s+|(?<! ))', ' '))"
-    return project(cut, "doc_id n_words n_removed", kept_sha256=f"sha2({kept_words}, 256)")
+    return project(cut, "doc_id n_words n_removed", kept_sha256=f"sha2({SPACE_JOINED_WORDS}, 256)")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +88,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.with_language(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 5 words that occur 100 times or more."""
+    found = collocations.top_collocations(_documents(spark, data_dir), min_count=100, max_words=5, limit=2000)
+    return project(found, "lang rank phrase", a="count", l="left_count", r="right_count", n="n_words", score="score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages as whole-file gzip streams, make these seekable, and list each record as read back."""
+    folder = folder or scratch_path(spark, "web-archives")
+    streams = web_archives.write_archives(spread(read(spark, data_dir, "pages")), f"{folder}/streams", revisit_from=1000)
+    web_archives.normalise(streams, f"{folder}/seekable")
+    return web_archives.audit(spark, f"{folder}/seekable")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "documents"))
