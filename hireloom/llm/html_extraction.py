@@ -1,16 +1,15 @@
 """Main-text extraction as a maximum-scoring subsequence (Pasternack and Roth, WWW 2009).
 
-Labelled pages give, for each kind of token, the probability ``p`` that it belongs to the article. A word then scores
-``p`` and a tag ``log p``, so prose attracts and the markup that separates it from menus and footers repels. One
-linear scan finds the contiguous run of tokens with the highest total. Furniture inside that run, such as an advert
-between two paragraphs, is left out of the text.
+Weights learned from labelled pages give each token the probability ``p`` that it belongs to the article. A word then
+scores ``-log(1 - p)`` and a tag ``log p``, so prose attracts and the markup that separates it from menus and footers
+repels. One linear scan finds the contiguous run of tokens with the highest total. Inside that run the same weights
+leave out what is more likely furniture than content, such as an advert between two paragraphs.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from itertools import groupby
 from operator import attrgetter
 
@@ -18,32 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
-from hireloom.functions.sql import derive, named
-from hireloom.llm.html_tokens import (
-    ADVERT_WORDS,
-    ARTICLE,
-    DATA_TABLE,
-    FURNITURE,
-    INLINE_TAGS,
-    OUTSIDE,
-    UNMARKED,
-    Token,
-    page_tokens,
-)
+from hireloom.functions.sql import derive, project
+from hireloom.llm.html_scores import CONTENT, PRIOR, WITHIN, Weights, features_of, find_anchor, fit, odds
+from hireloom.llm.html_tokens import Token, parse_page
 from hireloom.llm.rows import TEXT
-from hireloom.session import for_heavy_work
+from hireloom.session import for_heavy_work, materialize
 
-MOST_KINDS = 10_000
-
-# Tags that running text is made of, apart from the inline ones.
-_PROSE_TAGS = frozenset({
-    "p", "br", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd",
-    "figure", "figcaption", DATA_TABLE,
-})
-_PAGES_BEHIND_PRIOR = 5
 _HTML = "make_valid_utf8(html)"
-
-type Weights = Mapping[tuple[str, str], float]
+_EXAMPLES = "ARRAY<STRUCT<model: INT, features: ARRAY<STRUCT<name: STRING, value: DOUBLE>>, label: BOOLEAN>>"
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -57,49 +38,47 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     return derive(pages.withColumn("text", text), n_chars="bigint(length(text))")
 
 
-def fit_weights(labelled: DataFrame) -> Weights:
-    """The score of each kind of token, from all rows of ``labelled(html, text)`` that have both.
+def fit_weights(labelled: DataFrame, sample_size: int = 2_000) -> Weights:
+    """The weight of every feature on at most ``sample_size`` distinct rows of ``labelled(html, text)``.
 
-    Each page has one vote on each kind, so a huge page teaches no more than a small one. Kinds that are rare,
-    beyond the ``MOST_KINDS`` commonest, or never seen stay at or near a prior, so no labels at all will also do.
+    Where the optional column ``is_region`` is true, the text only marks where the article lies and may include
+    furniture. A page counts once for each kind of element, so a huge one teaches no more than a small one. Rows that
+    lack either part teach nothing, and without any labels the weights are the ``PRIOR``.
     """
-    schema = "ARRAY<STRUCT<zone: STRING, kind: STRING, share: DOUBLE>>"
-    votes = labelled.select(F.inline(per_row(_votes, schema, _HTML, TEXT)))
-    tallies = votes.groupBy("zone", "kind").agg(*named(pages="count(*)", share="sum(cast(share AS DECIMAL(9, 8)))"))
-    weights = {}
-    for zone, kind, pages, share in tallies.orderBy(F.desc("pages"), "zone", "kind").take(MOST_KINDS):
-        smoothed = (float(share) + _PAGES_BEHIND_PRIOR * _prior(zone, kind)) / (pages + _PAGES_BEHIND_PRIOR)
-        weights[zone, kind] = _score(zone, kind, smoothed)
-    return weights
+    is_region = "is_region" if "is_region" in labelled.columns else "false"
+    sample = _sample(project(labelled, "html text", is_region=is_region), sample_size)
+    examples = sample.select(F.inline(per_row(training_examples, _EXAMPLES, _HTML, TEXT, "is_region")))
+    counted = sorted(examples.groupBy(examples.columns).count().collect())
+    return fit([(model, dict(features), label, n_pages) for model, features, label, n_pages in counted])
 
 
 def self_labelled(pages: DataFrame, sample_size: int = 2_000) -> DataFrame:
-    """Labels for a crawl that has none: ``html`` and ``text`` of pages whose markup says where their article is.
-
-    They are taken from at most ``sample_size`` distinct pages, chosen by hash. ``fit_weights`` also reads each
-    page with that mark hidden, which is how it learns about pages that have none.
-    """
-    chosen = pages.select("html").where(f"pmod(xxhash64(html), {max(pages.count(), 1)}) < {sample_size}")
-    sample = for_heavy_work(chosen.distinct().orderBy(F.xxhash64("html")).limit(sample_size))
-    return sample.select("html", per_row(_marked_text, "STRING", _HTML).alias("text"))
+    """Labels for a crawl that has none: at most ``sample_size`` pages, each with the text of its article element."""
+    marked = _sample(pages.select("html"), sample_size).withColumn("text", per_row(_marked_text, "STRING", _HTML))
+    return materialize(derive(marked, is_region="true"))
 
 
 def main_text(html: str | None, weights: Weights) -> str:
-    tokens = page_tokens(html)
-    scores = []
-    for zone, kind, _, _, _, n_words in tokens:
-        weight = weights.get((zone, kind)) or _score(zone, kind, _prior(zone, kind))
-        scores.append(weight if _is_tag(kind) else weight * n_words)
-    region = best_region(scores)
+    """One page's article. Empty ``weights`` stand for the ``PRIOR``."""
+    page, weights = parse_page(html), weights or PRIOR
+    root = page.elements[0]
+    # An element is no likelier than any above it, and its tags count only as far as its parent does.
+    belongs, is_content, tag_scores = {root: math.inf}, {root: True}, {}
+    for element, features in features_of(page, find_anchor(page, weights, page.tokens)):
+        within, content = odds(features, weights)
+        belongs[element] = min(belongs[element.parent], within, content)
+        is_content[element] = is_content[element.parent] and content > 0
+        tag_scores[element] = _log_chance(within) * math.exp(_log_chance(belongs[element.parent]))
+
+    region = best_region(
+        tag_scores[element] if text is None else n_words and -n_words * _log_chance(-belongs[element])
+        for element, _, text, n_words in page.tokens
+    )
     if not region.stop:
         return ""
-    first, last = tokens[region.start].block_number, tokens[region.stop - 1].block_number
-    # A headline has too few words to outweigh the markup between it and its text.
-    earlier = (token for token in reversed(tokens[: region.start]) if token.n_words and token.zone != FURNITURE)
-    previous = next((token for token in earlier if token.block_number < first), None)
-    if previous and previous.kind == "h1" and previous.zone != OUTSIDE and tokens[region.start].kind != "h1":
-        first = previous.block_number
-    return "\n".join(text for number, text in _blocks(tokens).items() if first <= number <= last)
+    blocks = range(page.tokens[region.start].block_number, page.tokens[region.stop - 1].block_number + 1)
+    kept = (token for token in page.tokens if token.block_number in blocks and is_content[token.element])
+    return "\n".join(_blocks(kept).values())
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -114,59 +93,56 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _is_tag(kind: str) -> bool:
-    return kind.startswith("<")
+def training_examples(html: str | None, text: str | None, is_region: bool = False) -> list[tuple]:
+    """The distinct ``(model, features, label)`` of a page's elements, after aligning the text's lines with its blocks.
 
-
-def _score(zone: str, kind: str, probability: float) -> float:
-    if not _is_tag(kind):
-        return probability
-    # Adverts are put anywhere, and inside a page's own article element no markup is strong evidence of its end.
-    if kind[1:-1] in ADVERT_WORDS and zone != OUTSIDE:
-        return math.log(max(probability, 0.99))
-    return math.log(max(probability, 0.85 if zone == ARTICLE else 0.01))
-
-
-def _prior(zone: str, kind: str) -> float:
-    if zone != UNMARKED:
-        return 0.99 if zone == ARTICLE else 0.001
-    if _is_tag(kind):
-        return 0.85 if kind[1:-1] in _PROSE_TAGS or kind[1:-1] in INLINE_TAGS else 0.05
-    return 0.05 if kind == "link" else 0.9 if kind in _PROSE_TAGS else 0.3
+    Only elements whose parent belongs to the article are examples. The page is also read blind to where its article's
+    container ends, so that names have to tell, as they must on pages that mark nothing.
+    """
+    page = parse_page(html if text else None)
+    lines = {" ".join(line.split()) for line in (text or "").split("\n")}
+    wanted = {number for number, block in _blocks(page.tokens).items() if block in lines}
+    places = [place for place, token in enumerate(page.tokens) if token.n_words and token.block_number in wanted]
+    if not places:
+        return []
+    has_content = {page.tokens[place].element for place in places}
+    for element in reversed(page.elements[1:]):
+        if element in has_content:
+            has_content.add(element.parent)
+
+    anchor, examples = find_anchor(page, PRIOR, (page.tokens[place] for place in places)), set()
+    for blind in (False, True):
+        for element, features in features_of(page, anchor, blind):
+            if element.parent in has_content:
+                listed = tuple((name, round(float(value), 1)) for name, value in features.items() if value)
+                is_within = places[0] <= element.last and element.first <= places[-1]
+                examples.add((WITHIN, listed, is_within))
+                if is_within and element.n_words and not is_region:
+                    examples.add((CONTENT, listed, element in has_content))
+    return list(examples)
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by the hash of their ``html``."""
+    chosen = rows.where(f"pmod(xxhash64(html), {max(rows.count(), 1)}) < {size}")
+    return for_heavy_work(chosen.distinct().orderBy(F.xxhash64(*rows.columns)).limit(size))
+
+
+def _log_chance(log_odds: float) -> float:
+    return min(log_odds, 0) - math.log1p(math.exp(-abs(log_odds)))
 
 
 def _blocks(tokens: Iterable[Token]) -> dict[int, str]:
-    """The text of each block that has any outside furniture, by number."""
-    readable = (token for token in tokens if token.zone != FURNITURE)
-    blocks = groupby(readable, attrgetter("block_number"))
+    """The text of each block that has any, by number."""
+    blocks = groupby((token for token in tokens if token.text), attrgetter("block_number"))
     texts = {number: " ".join("".join(token.text for token in own).split()) for number, own in blocks}
     return {number: text for number, text in texts.items() if text}
 
 
 def _marked_text(html: str | None) -> str | None:
-    return "\n".join(_blocks(token for token in page_tokens(html) if token.zone == ARTICLE).values()) or None
-
-
-def _votes(html: str | None, text: str | None) -> list[tuple[str, str, float]]:
-    """For each kind of token on the page, the share of it that belongs to the article."""
-    tokens = page_tokens(html if text else None)
-    labels = _labels(tokens, text or "")
-    tallies = defaultdict(lambda: [0, 0])
-    for token, is_content in zip(tokens, labels) if any(labels) else ():
-        for zone in (token.zone, UNMARKED) if token.zone in (ARTICLE, OUTSIDE) else (token.zone,):
-            tallies[zone, token.kind][is_content] += _is_tag(token.kind) or token.n_words
-    return [(*key, content / (other + content)) for key, (other, content) in tallies.items() if other + content]
-
-
-def _labels(tokens: Sequence[Token], text: str) -> list[bool]:
-    """Align the article's lines with the page's blocks. A tag belongs to it if either end of its element does."""
-    lines = {" ".join(line.split()) for line in text.split("\n")}
-    wanted = {number for number, block in _blocks(tokens).items() if block in lines}
-    is_wanted = [token.block_number in wanted and token.zone != FURNITURE for token in tokens]
-    signs = [1 if is_content else -(token.zone != FURNITURE) for token, is_content in zip(tokens, is_wanted)]
-    region = best_region(sign * token.n_words for sign, token in zip(signs, tokens))
-    touched = {token.element for token in tokens[region] if _is_tag(token.kind)}
-    return [
-        token.element in touched if _is_tag(token.kind) else is_content and region.start <= place < region.stop
-        for place, (token, is_content) in enumerate(zip(tokens, is_wanted))
-    ]
+    """The text of the innermost ``<article>`` around the page's anchor."""
+    page = parse_page(html)
+    element = find_anchor(page, PRIOR, page.tokens)
+    while element and element.tag != "article":
+        element = element.parent
+    return element and "\n".join(_blocks(page.tokens[element.first : element.last + 1]).values())

@@ -1,17 +1,17 @@
-"""A page as a flat sequence of tags and runs of words, each described by its surroundings.
+"""A page as a flat sequence of tags and runs of words, over a tree of elements that know their names and sizes.
 
-Broken markup is read roughly as a browser would: end tags may be missing or stray, and a page may stop anywhere.
-The work is linear in the page and nothing recurses, however deeply elements nest.
+Only what no reader sees is removed here: scripts, styles, comments and hidden markup. Broken markup is read roughly
+as a browser would: end tags may be missing or stray, and a page may stop anywhere. The work is linear in the page
+and nothing recurses, however deeply elements nest.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Set
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-from operator import attrgetter
 from typing import NamedTuple
 
 INLINE_TAGS = frozenset({
@@ -24,35 +24,12 @@ VOID_TAGS = frozenset({
 })
 # Elements that hold no markup and nothing that a reader sees on the page.
 RAW_TAGS = ("script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes")
+UNSEEN_TAGS = frozenset({"template", "svg", "canvas", "object", "audio", "video"})
+TEXT_TAGS = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
+ARTICLE_TAGS = frozenset({"article", "main"})
 
-# "Furniture" is what surrounds an article. These tags, and these words in a class, id or role, announce it.
-FURNITURE_TAGS = frozenset({
-    "nav", "menu", "header", "footer", "aside", "dialog", "form", "button", "select", "label",
-    "template", "svg", "canvas", "object", "audio", "video",
-})
-ADVERT_WORDS = frozenset({
-    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
-})
-FURNITURE_WORDS = ADVERT_WORDS | frozenset({
-    "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "topbar",
-    "header", "masthead", "footer", "foot", "contentinfo", "copyright", "disclaimer", "byline", "tags",
-    "sidebar", "side", "aside", "complementary", "related", "recommended", "teaser", "share", "sharing", "social",
-    "cookie", "cookies", "consent", "gdpr", "notice", "banner", "popup", "modal", "dialog",
-    "newsletter", "subscribe", "signup", "login",
-    "comment", "comments", "reply", "replies", "respond", "responses", "discussion", "hidden",
-})
-# These also occur in the ids of an article's own parts, as in "side-effects" or "related-work".
-EVERYDAY_WORDS = frozenset({"foot", "side", "complementary", "related", "recommended", "share", "sharing", "social"})
-# These are furniture only as a role; as a class they are ordinary words.
-FURNITURE_ROLES = frozenset({"alert", "alertdialog", "menubar", "search"})
-ARTICLE_WORDS = frozenset({"article", "articlebody", "main", "post", "entry", "story"})
-
-# Where a token lies: in or outside the element that the page marks as its article, on a page that marks none,
-# or in furniture.
-ARTICLE, OUTSIDE, UNMARKED, FURNITURE = "article", "outside", "unmarked", "furniture"
-# The kind of all parts of a table with header cells, which holds data and is not there for layout.
-DATA_TABLE = "data table"
-
+# Names by which a page says that its article lies inside an element.
+_ARTICLE_NAMES = frozenset("<article> <main> .article .articlebody .post .entry .story #article #post #story".split())
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
       | <(?P<slash>/?) (?P<name>[a-zA-Z][^\s/>]*+) (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+) >?""",
@@ -62,86 +39,81 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) f
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING = re.compile(r"hidden=|aria-hidden=true|style=.*display *: *none", re.DOTALL)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Furniture words that are also recognised when run together with another word, as in "topnav" or "commentlist".
-_RUN_TOGETHER = re.compile("^(?:cookie|advert|comment(?!ar)|sidebar|footer)|(?:nav|menu|banner|sidebar|footer)$")
+# Words that are also recognised when run together with another one, as in "topnav" or "commentlist".
+_RUN_TOGETHER = re.compile("^(?:cookie|advert|comment(?!ar)|sidebar|footer)(?!s$)|(?:nav|menu|banner|sidebar|footer)$")
 # Class names such as "has-sidebar" or "tag-social" do not say what the element is.
 _SIDE_REMARK = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
-_ABSOLUTE_LINK = re.compile(r"""href\s*+=\s*+["']?\s*+(?://|[a-z]++:)""", re.IGNORECASE)
-_TABLE_TAGS = frozenset({"table", "caption", "colgroup", "col", "thead", "tbody", "tfoot", "tr", "th", "td"})
-_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY |= {"tr": ("td", "th", "tr"), "body": ("head",)}
 # For scripts that are written without spaces.
 _MOST_CHARACTERS_PER_WORD = 12
-_FEWEST_MENU_ENTRIES = 3
-_FEWEST_PROSE_WORDS = 15
-# The hint that stands for one of the ``EVERYDAY_WORDS``.
-_MAYBE_FURNITURE = "maybe furniture"
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False, slots=True)
 class Element:
-    name: str
+    """``names`` are ``<tag>``, ``in <tag>`` for the block around it, ``.word`` for a class and ``#word`` for an id.
+
+    The id of a heading or paragraph is mostly a link target made from its text, so its words are written ``@word``.
+    The word counts include all descendants, and ``first`` to ``last`` are the element's places among the tokens.
+    """
+
+    tag: str
+    names: tuple[str, ...] = ()
     parent: Element | None = None
     block: Element | None = None
     depth: int = 0
-    furniture_kind: str | None = None
-    hints: Set[str] = frozenset()
-    is_article_like: bool = False
+    is_hidden: bool = False
+    marks_article: bool = False
     in_article: bool = False
     in_link: bool = False
-    has_absolute_link: bool = False
-    n_bare_links: int = 0
-    n_unlinked_words: int = 0
-    in_code: bool = False
-    in_furniture: bool = False
-    has_headline: bool = False
-    table: Element | None = None
-    has_header_cell: bool = False
     n_words: int = 0
-    zone: str = UNMARKED
+    n_unlinked: int = 0
+    first: int = 0
+    last: int = 0
 
     @property
-    def kind(self) -> str:
-        return DATA_TABLE if self.table and self.table.has_header_cell else self.name
+    def paragraph(self) -> Element:
+        """The paragraph or heading that the element's own text belongs to, or else the element itself."""
+        return self.block if self.block.tag in TEXT_TAGS else self
 
 
 class Token(NamedTuple):
-    """A tag, whose ``kind`` is in angle brackets, or the text between two tags."""
+    """A start or end tag of ``element``, whose ``text`` is None, or the text between two tags."""
 
-    zone: str
-    kind: str
     element: Element
     block_number: int
-    text: str
-    n_words: int
+    text: str | None = None
+    n_words: int = 0
 
 
-type _Event = tuple[Element, str | None, bool]
+class Page(NamedTuple):
+    """The visible elements, parents first and from a root that stands for the whole page, and the tokens in order."""
 
+    elements: list[Element]
+    tokens: list[Token]
 
-def page_tokens(html: str | None) -> list[Token]:
-    """The page's tokens in order. A piece of furniture is a single tag, whatever markup it holds."""
-    elements, events = _parse(html or "")
-    sizes = [_word_count(text) if text else 0 for _, text, _ in events]
-    _mark_link_boxes(elements, events, sizes)
-    _mark_furniture(elements)
-    for (element, _, _), size in zip(events, sizes):
-        if not element.in_furniture and not element.in_link and element.block.name != "h1":
-            element.n_words += size
-    _mark_zones(elements)
 
-    tokens, block_number = [], 0
-    for (element, text, is_end), size in zip(events, sizes):
-        if text is not None:
-            kind = "link" if element.in_link else element.block.kind
-            tokens.append(Token(element.zone, kind, element, block_number, text, size))
-        elif not element.parent.in_furniture:
-            block_number += element.name not in INLINE_TAGS
-            if not (is_end and element.in_furniture):
-                kind = f"<{element.furniture_kind or element.kind}>"
-                tokens.append(Token(element.parent.zone, kind, element, block_number, "", 0))
-    return tokens
+def parse_page(html: str | None) -> Page:
+    root = Element("body")
+    root.block = root
+    elements, tokens, block_number = [root], [], 0
+    for element, text, is_start in _events(html or "", root):
+        if element.is_hidden:
+            continue
+        if is_start:
+            element.first = len(tokens)
+            elements.append(element)
+        element.last = len(tokens)
+        n_words = _word_count(text) if text else 0
+        element.n_words += n_words
+        element.n_unlinked += 0 if element.in_link else n_words
+        block_number += text is None and element.block is element
+        tokens.append(Token(element, block_number, text, n_words))
+    for element in reversed(elements[1:]):
+        element.parent.n_words += element.n_words
+        element.parent.n_unlinked += element.n_unlinked
+        element.parent.last = max(element.parent.last, element.last)
+    return Page(elements, tokens)
 
 
 def _word_count(text: str) -> int:
@@ -167,165 +139,58 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 
-def _parse(html: str) -> tuple[list[Element], list[_Event]]:
-    """All elements, parents first, and every start tag, text and end tag as ``(element, text, is_end)``."""
-    root = Element("body")
-    root.block = current = root
-    elements, events, open_named = [root], [], defaultdict(list)
+def _events(html: str, root: Element) -> Iterator[tuple[Element, str | None, bool]]:
+    """Every start tag, text and end tag as ``(element, text, is_start)``. Loose text is an element of its own."""
+    current, open_named = root, defaultdict(list)
 
-    def close(element: Element) -> None:
+    def close(element: Element) -> Iterator[tuple[Element, None, bool]]:
         nonlocal current
         while current.depth >= element.depth:
-            events.append((open_named[current.name].pop(), None, True))
+            yield open_named[current.tag].pop(), None, False
             current = current.parent
 
     for piece in _lex(html):
         if isinstance(piece, str):
-            events.append((current, piece, False))
+            is_loose = current.block is current and current.tag not in TEXT_TAGS and bool(piece.strip())
+            yield _child(current, "span", "") if is_loose else current, piece, is_loose
             continue
-        name = piece["name"].lower()
-        is_inline = name in INLINE_TAGS
-        if (piece["slash"] or name == "a") and open_named[name]:
-            ended = open_named[name][-1]
-            if not is_inline or ended.block is current.block or ended.furniture_kind:
-                close(ended)
+        tag = piece["name"].lower()
+        is_inline = tag in INLINE_TAGS
+        if (piece["slash"] or tag == "a") and open_named[tag]:
+            ended = open_named[tag][-1]
+            if not is_inline or ended.block is current.block or _is_box(ended):
+                yield from close(ended)
         if piece["slash"]:
             continue
-        while not is_inline and name != "br" and current.block.name in ("p", *_ENDED_BY.get(name, ())):
-            if current.in_furniture and not current.block.in_furniture:
-                break
-            close(current.block)
-        current = _child(current, name, piece["attributes"])
-        if name == "article" and open_named[name]:
-            current.furniture_kind = current.furniture_kind or "comment"
-        elements.append(current)
-        open_named[name].append(current)
-        events.append((current, None, False))
-        if name in VOID_TAGS or piece[0].endswith("/>") and name != "a":
-            current = open_named[name].pop().parent
-    return elements, events
-
-
-def _child(parent: Element, name: str, attribute_text: str) -> Element:
-    # Inside code, classes such as "comment" only colour the syntax.
-    has_hints = attribute_text and name not in ("html", "body") and not (parent.in_code and name in INLINE_TAGS)
-    hints = _hints(name, attribute_text) if has_hints else set()
-    kinds = hints & FURNITURE_WORDS | {name} & FURNITURE_TAGS
-    if parent.in_article or name in ("thead", "tr", "th", *_SUBHEADINGS):
-        kinds.discard("header")
-    if parent.name in ("blockquote", "figure"):
-        kinds.discard("footer")
-    child = Element(name, parent, parent.block, parent.depth + 1, min(kinds, default=None), hints)
-    if name not in INLINE_TAGS:
+        while not (is_inline or tag == "br" or _is_box(current)) and current.block.tag in ("p", *_ENDED_BY.get(tag, ())):
+            yield from close(current.block)
+        current = _child(current, tag, piece["attributes"])
+        open_named[tag].append(current)
+        yield current, None, True
+        if tag in VOID_TAGS or piece[0].endswith("/>") and tag != "a":
+            current = open_named[tag].pop().parent
+
+
+def _is_box(element: Element) -> bool:
+    """Whether an inline element may hold blocks without ending the paragraph around it."""
+    return element.tag in ("svg", "button", "label", "select") or element.is_hidden and not element.block.is_hidden
+
+
+def _child(parent: Element, tag: str, attribute_text: str) -> Element:
+    names, is_hidden = [f"<{tag}>", f"in <{parent.block.tag}>"], parent.is_hidden or tag in UNSEEN_TAGS
+    signs = {"class": ".", "itemprop": ".", "role": "role ", "id": "@" if tag in TEXT_TAGS else "#"}
+    for attribute, *values in _ATTRIBUTE.findall(attribute_text) if tag not in ("html", "body") else ():
+        attribute, value = attribute.lower(), "".join(values)
+        if attribute in signs:
+            words = [word.lower() for word in _NAME_PART.findall(_SIDE_REMARK.sub("", value))]
+            words += [part for word in words for part in _RUN_TOGETHER.findall(word)]
+            names += [signs[attribute] + word for word in words]
+        elif _HIDING.match(f"{attribute}={value}"):
+            is_hidden = True
+    child = Element(tag, tuple(dict.fromkeys(names)), parent, parent.block, parent.depth + 1, is_hidden)
+    if tag not in INLINE_TAGS:
         child.block = child
-        child.is_article_like = name in ARTICLE_WORDS or not hints.isdisjoint(ARTICLE_WORDS)
-    # A class "main" may well wrap the site's header too.
-    child.in_article = parent.in_article or name in ARTICLE_WORDS or bool(hints & ARTICLE_WORDS - {"main"})
-    child.in_link = parent.in_link or name == "a"
-    child.has_absolute_link = name == "a" and bool(_ABSOLUTE_LINK.search(attribute_text))
-    child.in_code = name in ("pre", "code") or (parent.in_code and name in INLINE_TAGS)
-    child.in_furniture = parent.in_furniture or bool(kinds)
-    child.has_headline = name == "h1"
-    if name in _TABLE_TAGS:
-        child.table = child if name == "table" else parent.table
-    if name == "th" and child.table:
-        child.table.has_header_cell = True
+    child.marks_article = not _ARTICLE_NAMES.isdisjoint(names)
+    child.in_article = parent.in_article or parent.marks_article
+    child.in_link = parent.in_link or tag == "a"
     return child
-
-
-def _hints(tag: str, attribute_text: str) -> set[str]:
-    """The words of an element's class, id and role, and "hidden" if it is not shown."""
-    hints = set()
-    for name, *values in _ATTRIBUTE.findall(attribute_text):
-        name, value = name.lower(), "".join(values)
-        if name == "role" and value in FURNITURE_ROLES:
-            hints.add("notice")
-        elif name in ("class", "id", "role", "itemprop"):
-            words = [word.lower() for word in _NAME_PART.findall(_SIDE_REMARK.sub("", value))]
-            # A heading's id, such as "side-effects", is mostly made from its text, and a section's often is.
-            is_phrase = name == "id" and len(words) > 1
-            if is_phrase and tag in ("p", "section"):
-                hints.update(_MAYBE_FURNITURE if word in EVERYDAY_WORDS else word for word in words)
-            elif not (is_phrase and tag in ("h1", *_SUBHEADINGS)):
-                hints.update(words)
-        elif _HIDING.match(f"{name}={value}"):
-            hints.add("hidden")
-    return hints.union(*map(_RUN_TOGETHER.findall, hints))
-
-
-def _mark_link_boxes(elements: list[Element], events: list[_Event], sizes: list[int]) -> None:
-    """Where names leave it open, bare links decide: blocks with no word outside a link.
-
-    A list of nothing but such links into the same site is a menu. A part that may be furniture by its id is so
-    unless it is running text without them.
-    """
-    linking = set()
-    for (element, _, _), size in zip(events, sizes):
-        if size and element.in_link:
-            linking.add(element.block)
-        elif size:
-            element.block.n_unlinked_words += size
-    for block in linking:
-        block.n_bare_links = int(not block.n_unlinked_words)
-
-    for element in reversed(elements[1:]):
-        if element.name in ("ul", "ol") and element.n_bare_links >= _FEWEST_MENU_ENTRIES:
-            if not element.n_unlinked_words and not element.has_absolute_link:
-                element.furniture_kind = element.furniture_kind or "menu"
-        elif _MAYBE_FURNITURE in element.hints:
-            if element.n_bare_links or element.n_unlinked_words < _FEWEST_PROSE_WORDS:
-                element.furniture_kind = element.furniture_kind or "teaser"
-        element.parent.n_bare_links += element.n_bare_links
-        element.parent.n_unlinked_words += element.n_unlinked_words
-        element.parent.has_absolute_link |= element.has_absolute_link
-
-
-def _mark_furniture(elements: list[Element]) -> None:
-    """A form or "sidebar layout" around the main element or a headlined article is no furniture after all."""
-    wrappers, headlined = set(), set()
-    for element in reversed(elements[1:]):
-        if element.has_headline or element in headlined:
-            headlined.add(element.parent)
-        is_article = element.name == "article" or (element.is_article_like and not element.furniture_kind)
-        if element.name == "main" or (is_article and element in headlined) or element in wrappers:
-            wrappers.add(element.parent)
-            element.furniture_kind = None
-    for element in elements[1:]:
-        element.in_furniture = element.parent.in_furniture or element.furniture_kind is not None
-
-
-def _mark_zones(elements: list[Element]) -> None:
-    root, *others = elements
-    for element in reversed(others):
-        element.parent.n_words += element.n_words
-        element.parent.has_headline |= element.has_headline and not element.in_furniture
-
-    # Where nothing is marked, the article at least lies in the innermost element with its headline and much text.
-    headlined = [element for element in others if element.has_headline and 3 * element.n_words > root.n_words]
-    article = _marked_article(root, others)
-    container = article or max(headlined, key=attrgetter("depth"), default=root)
-    inside = ARTICLE if article else UNMARKED
-    root.zone = inside if container is root else OUTSIDE
-    for element in others:
-        element.zone = FURNITURE if element.in_furniture else inside if element is container else element.parent.zone
-
-
-def _marked_article(root: Element, elements: list[Element]) -> Element | None:
-    """The best of the marked elements that have the headline or a third of the words.
-
-    If it is only one of several pieces side by side, as around an advert, the article is what holds them.
-    """
-    plausible = [
-        element
-        for element in elements
-        if element.is_article_like
-        and not element.in_furniture
-        and (3 * element.n_words > root.n_words or (element.has_headline and element.name in ARTICLE_WORDS))
-    ]
-    best = max(plausible, key=lambda one: (one.has_headline, one.name == "article", one.depth), default=None)
-    if best is None or best.name in ARTICLE_WORDS or best.has_headline:
-        return best
-    alike = [one for one in elements if one.parent is best.parent and one.name == best.name and one.n_words]
-    if sum(one.hints == best.hints for one in alike) > 1:
-        return best.parent
-    return None if best.parent.has_headline else best

@@ -1,13 +1,18 @@
 """All pages are made up."""
 
 import html
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
+from hireloom.llm import html_extraction
 from hireloom.llm.html_extraction import best_region, extract_main_text, fit_weights, main_text, self_labelled
-from hireloom.llm.queries import page_main_text, read
+from hireloom.llm.html_tokens import parse_page
+from hireloom.llm.queries import TABLES, page_main_text, read
+from tests.llm.sites import site_page
 from tests.llm.support import bag, prose, with_clashing_columns
 
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 90)
@@ -26,7 +31,11 @@ LAYOUTS = {
     "wrapped": f"<body class=sidebar><form><div class='layout sidebar-left'><article class=tag-social>{BODY}</article>",
     "nameless": f"<div class=a1><p>{SECOND}</div><div class=b2>{BODY}</div><div class=c3><h3>Talk</h3><p>{NOISE}</div>",
     "run together": f"<div id=main><header>Site</header><div id=mainmenu>Menu</div>{BODY}<ol class=commentlist>{NOISE}",
-    "nested": f"<article>{BODY}<article><p>{NOISE}</article></article>",
+    "nested": f"<article>{BODY}<article class=comment><p>{NOISE}</article></article>",
+    "sidebar layout": f"<nav>{LINKS}</nav><div class='page sidebar-right'><div id=content>{BODY}</div></div><p>Imprint",
+    "open for comments": f"<div class='post comments-open'>{BODY}</div><div id=comments>{f'<p>{NOISE}' * 9}</div>",
+    "in a form": f"<form><div>{LINKS}</div><div id=content>{BODY}</div></form>",
+    "site name above": f"<header><h1>The Daily Site</h1></header><div>{BODY.replace('h1', 'h2')}</div><p>Imprint",
     "hidden": f"<div class=has-sidebar>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<!-- <p>{NOISE}",
     "roles": f"""<article>{BODY}<ins class=adsbygoogle>Buy</ins><div aria-hidden=true>{NOISE}</div>
         <div role=alert>Sign in</div><div role=search>Find</div></article>""",
@@ -59,6 +68,12 @@ def test_the_article_is_found_in_layouts_that_were_never_labelled(layout, learne
     "markup, text",
     [
         ("<h2 id=side-effects>Side effects</h2>", "Side effects"),
+        ("<h2 id=cookies>Cookies</h2>", "Cookies"),
+        ("<p id=side-effects>None known.</p>", "None known."),
+        ("<div id=side-effects>None known.</div>", "None known."),
+        (f"<section id=discussion><h2>Discussion</h2><p>{SECOND}</section>", f"Discussion\n{SECOND}"),
+        (f"<article><time>10:04</time><p>{SECOND}</article>", f"10:04\n{SECOND}"),
+        *((f"<ul>{'<li><a href=/part>Part</a>' * n}</ul>", "\n".join(["Part"] * n)) for n in (2, 3, 30)),
         ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
         ("<table><tr class=header><th>Year<tr><td>2020</table>", "Year\n2020"),
         ("<blockquote><p>Be brief.<footer>Anonymous</footer></blockquote>", "Be brief.\nAnonymous"),
@@ -81,9 +96,14 @@ def test_a_large_data_table_does_not_cut_an_unmarked_article_in_two(learned):
     assert main_text(page, learned) == main_text(page, {}) == f"Big news\n{FIRST}\n{cells}\n{SECOND}\n{cells}"
 
 
-def test_words_score_positive_and_tags_negative(learned):
-    assert all((weight < 0) == kind.startswith("<") for (_, kind), weight in learned.items())
-    assert learned["unmarked", "<nav>"] < learned["unmarked", "<p>"]
+def test_words_score_positive_and_tags_negative(learned, monkeypatch):
+    page, scores = f"<nav>{LINKS}</nav>{LAYOUTS['interrupted']}", []
+    monkeypatch.setattr(html_extraction, "best_region", lambda given: scores.extend(given) or best_region(scores))
+    assert main_text(page, learned) == ARTICLE
+    scored = list(zip(parse_page(page).tokens, scores, strict=True))
+    tags = {token.element.tag: score for token, score in reversed(scored) if token.text is None}
+    assert all(score > 0 for token, score in scored if token.n_words)
+    assert all(score < 0 for token, score in scored if token.text is None) and tags["nav"] < tags["p"]
 
 
 def test_labels_teach_a_layout_that_the_priors_get_wrong(spark):
@@ -103,6 +123,48 @@ def test_the_scan_finds_the_first_best_run():
     assert best_region([-1, 0]) == best_region([]) == slice(0, 0)
 
 
+def test_the_scan_agrees_with_trying_every_interval():
+    for seed in range(500):
+        scores = random.Random(seed).choices(range(-5, 5), k=seed % 25)
+        intervals = [(0, 0), *combinations(range(len(scores) + 1), 2)]
+        start, end = max(intervals, key=lambda interval: (sum(scores[slice(*interval)]), -interval[1], interval[0]))
+        assert best_region(scores) == slice(start, end)
+
+
+def test_the_query_needs_both_its_learned_weights_and_the_scan(spark, tmp_path, monkeypatch):
+    def article(seed):
+        return f"<h1>{prose(seed, 4)}</h1><p>{prose(seed + 100, 50)}</p>"
+
+    promotion = f"<div class=zq><p>{NOISE}</p></div>"
+    unmarked = f"<div>{LINKS}</div>{article(99)}{promotion}"
+    pages = [*(f"<div>{LINKS}</div><article>{article(seed)}</article>{promotion}" for seed in range(40)), unmarked]
+    table = spark.createDataFrame([(page_id, None, page) for page_id, page in enumerate(pages)], TABLES["pages"])
+    table.coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def extracted() -> str:
+        return page_main_text(spark, str(tmp_path)).where("page_id = 40").first().text
+
+    assert extracted() == f"{prose(99, 4)}\n{prose(199, 50)}"
+    assert NOISE in main_text(unmarked, {})
+    monkeypatch.setattr(html_extraction, "best_region", lambda scores: slice(0, len(list(scores))))
+    assert NOISE in extracted()
+
+
+def word_precision_and_recall(pages, weights) -> tuple[float, float]:
+    counts = [(Counter(main_text(page, weights).split()), Counter(text.split())) for page, text in pages]
+    right = sum((found & wanted).total() for found, wanted in counts)
+    return right / sum(found.total() for found, _ in counts), right / sum(wanted.total() for _, wanted in counts)
+
+
+def test_words_are_recovered_on_held_out_pages_and_sites(spark):
+    labelled = [site_page(site, number) for site in range(40) for number in range(10)]
+    weights = fit_weights(spark.createDataFrame(labelled, "html STRING, text STRING"))
+    precision, recall = word_precision_and_recall([site_page(site, 10) for site in range(40)], weights)
+    assert precision > 0.98 and recall > 0.98
+    precision, recall = word_precision_and_recall([site_page(site, 0) for site in range(40, 340)], weights)
+    assert precision > 0.85 and recall > 0.98
+
+
 def test_references_white_space_and_inline_markup():
     page = f"<article><p> a&nbsp;&amp;\n\tb<b>c</b> &lt;p&gt; 1 < 2 <a href=x>li</a>nk&#233; &#{'9' * 5000};<br>d</p>"
     assert main_text(page, {}) == "a & bc <p> 1 < 2 linké \ufffd\nd"
