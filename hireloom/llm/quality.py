@@ -6,7 +6,8 @@ seen, so that all labelled documents are a holdout. In each stratum, calibration
 as long as the exact binomial upper bound on the share of good documents rejected stays within the limit.
 Stopping at the first failure corrects for testing many rungs (fixed-sequence testing), and dividing the risk
 among the strata corrects for testing many strata (Bonferroni). Each rule then steps back to the rung that best
-separates the labels, which can only reject less.
+separates the labels, which can only reject less. No stratum borrows another's cutoffs: where its own labels prove
+nothing, only the base rules apply.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from __future__ import annotations
 import math
 import operator
 import string
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
-from hireloom.functions.sql import derive, first_label, literal, named, one_of, project
+from hireloom.functions.sql import derive, first_label, literal, named, project
 from hireloom.llm.rows import DOCUMENT_KEY, windows, with_fields
 from hireloom.operators.grouping import as_lookup
 from hireloom.session import materialize
@@ -33,7 +36,6 @@ SIGNALS = (
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 REPEAT_WINDOW = 8
 RUNGS = 20
-MOST_STRATA = 200
 
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a code point in UTF-8.
@@ -65,37 +67,28 @@ RULES = {
 }
 
 
-@dataclass(frozen=True)
-class Cutoffs:
-    """One stratum's cutoff for each rule, and the bound on the share of its good documents that they reject."""
-
-    by_rule: dict[str, float]
-    false_rejection_bound: float
-
-
 @dataclass(frozen=True)
 class Calibration:
-    """Cutoffs by value of the SQL expression ``stratum``. The entry ``None`` serves all other values."""
+    """The ``certificates`` of any number of values of the SQL expression ``stratum``.
+
+    Each row has its ``stratum``, a cutoff under each rule's name, and the ``false_rejection_bound`` on the share of
+    the stratum's good documents that these reject.
+    """
 
     stratum: str
-    by_stratum: dict[str | None, Cutoffs]
+    certificates: DataFrame
 
 
 def calibrate(
-    docs: DataFrame,
-    labels: DataFrame,
-    stratum: str = "lang",
-    max_false_rejection: float = 0.05,
-    risk: float = 0.05,
-    min_labels: int = 150,
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.05, risk: float = 0.05
 ) -> Calibration:
     """Choose cutoffs from all rows of ``labels(doc_id, quality)``, where 1 is good and 0 is junk.
 
     With probability ``1 - risk``, in no stratum do they reject more than ``max_false_rejection`` of the distinct
-    good texts that pass the base rules. The null stratum, strata with fewer than ``min_labels`` good texts
-    and those beyond the ``MOST_STRATA`` largest are pooled into one. Where the labels are too few to prove
-    anything, only the base rules apply. Copies of a text are no independent trials, so they count once in their
-    stratum. Null labels are ignored, and a text labelled both ways is good.
+    good texts that pass the base rules. Null is a stratum like any other. One whose good texts are too few to prove
+    this even if none is rejected gets no certificate and takes no share of the risk. Copies of a text are no
+    independent trials, so they count once in their stratum. Null labels are ignored, and a text labelled both ways
+    is good.
     """
     stratum = f"string({stratum})"
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(is_good="max(quality) = 1"))
@@ -103,48 +96,42 @@ def calibrate(
     holdout = with_signals(labelled).where("NOT base_failed")
     rungs = ", ".join(_first_failing_rung(rule) for rule in RULES.values())
     texts = project(holdout, "stratum is_good", text_key=DOCUMENT_KEY["text_key"], rungs=f"array({rungs})")
-    holdout = materialize(texts.groupBy("stratum", "text_key", "rungs").agg(*named(is_good="max(is_good)")))
-
-    sizes = holdout.where("is_good AND stratum IS NOT NULL").groupBy("stratum").count()
-    largest = sizes.where(f"count >= {min_labels}").orderBy(sizes["count"].desc(), "stratum").take(MOST_STRATA)
-    strata = [row.stratum for row in largest]
-    pooled = derive(holdout, stratum=f"if({one_of('stratum', strata)}, stratum, NULL)", first="array_min(rungs)")
+    distinct = texts.groupBy("stratum", "text_key", "rungs").agg(*named(is_good="max(is_good)", first="array_min(rungs)"))
 
     # The last "rule" stands for all rules together. Junk is credited only to the rules that catch it first.
-    per_rule = pooled.selectExpr("*", "posexplode(array_append(rungs, first)) AS (rule, rung)")
-    tallies = per_rule.where("is_good OR rung = first").groupBy("stratum", "is_good", "rule", "rung").count()
-    counts = {}
-    for name, is_good, rule, rung, count in tallies.collect():
-        counts.setdefault(name, np.zeros((2, len(RULES) + 1, RUNGS + 2), int))[int(is_good), rule, rung] = count
+    per_rule = distinct.selectExpr("*", "posexplode(array_append(rungs, first)) AS (rule, rung)")
+    counts = per_rule.where("is_good OR rung = first").groupBy("stratum", "is_good", "rule", "rung").count()
+    summary = named(
+        tallies="collect_list(array(bigint(is_good), rule, rung, count))",
+        n_good=f"sum(count) FILTER (WHERE is_good AND rule = {len(RULES)})",
+    )
+    is_provable = f"pow({literal(1.0 - max_false_rejection)}, n_good) <= {literal(risk)}"
+    strata = materialize(counts.groupBy("stratum").agg(*summary).where(is_provable))
+    own_risk = risk / max(strata.count(), 1)
 
-    unproven = Cutoffs(dict.fromkeys(RULES, math.inf), 0.0)
-    chosen = {
-        name: _choose_cutoffs(*tally.cumsum(axis=2), max_false_rejection, risk / len(counts))
-        for name, tally in counts.items()
-    }
-    return Calibration(stratum, {None: unproven} | chosen)
+    schema = ", ".join(f"{name} DOUBLE" for name in (*RULES, "false_rejection_bound"))
+    certified = per_row(lambda tallies: _certify(tallies, max_false_rejection, own_risk), schema, "tallies")
+    return Calibration(stratum, materialize(with_fields(strata, certified, kept="stratum")))
 
 
 def with_verdict(docs: DataFrame, calibration: Calibration) -> DataFrame:
     """Add the signals, ``base_failed``, the first ``failed_rule`` among the calibrated ones, and ``kept``.
 
-    Each row is judged alone and without a shuffle, so ids may be null or repeated. A null or empty text fails
-    the base rules, and a measure equal to its cutoff passes.
+    Each row is judged alone, so ids may be null or repeated; texts are shuffled only if the certificates are too many
+    to broadcast. A null or empty text fails the base rules, and a measure equal to its cutoff passes.
     """
-
-    def cutoff(rule: str) -> str:
-        values = {name: literal(cutoffs.by_rule[rule]) for name, cutoffs in calibration.by_stratum.items()}
-        branches = " ".join(f"WHEN {literal(name)} THEN {value}" for name, value in values.items())
-        return f"CASE {calibration.stratum} {branches} ELSE {values[None]} END"
-
-    failed_rule = first_label({name: f"{rule.measure} > {cutoff(name)}" for name, rule in RULES.items()})
-    return derive(derive(with_signals(docs), failed_rule=failed_rule), kept="NOT base_failed AND failed_rule IS NULL")
+    own = f"certificate_{uuid.uuid4().hex}"
+    certificates = project(calibration.certificates, **{own: "struct(*)"})
+    lookup = as_lookup(certificates, f"nvl(octet_length({own}.stratum), 0) + 128")
+    measured = with_signals(docs).join(lookup, F.expr(f"{calibration.stratum} <=> {own}.stratum"), "left")
+    failed_rule = first_label({name: f"{rule.measure} > {own}.{name}" for name, rule in RULES.items()})
+    return derive(derive(measured, failed_rule=failed_rule), kept="NOT base_failed AND failed_rule IS NULL").drop(own)
 
 
 def drop_low_quality(docs: DataFrame, calibration: Calibration) -> DataFrame:
     """The rows that ``with_verdict`` keeps, with exactly their own columns."""
     judged = project(docs, "text", stratum=calibration.stratum, row="struct(*)")
-    return with_verdict(judged, Calibration("stratum", calibration.by_stratum)).where("kept").select("row.*")
+    return with_verdict(judged, Calibration("stratum", calibration.certificates)).where("kept").select("row.*")
 
 
 def with_signals(docs: DataFrame) -> DataFrame:
@@ -169,8 +156,13 @@ def binomial_upper_bound(failures: int, trials: int, risk: float) -> float:
     return high
 
 
-def _choose_cutoffs(junk: np.ndarray, good: np.ndarray, max_false_rejection: float, risk: float) -> Cutoffs:
-    """``junk`` and ``good`` count, by rule and rung, the documents that the rule rejects on that rung."""
+def _certify(tallies: list[list[int]], max_false_rejection: float, risk: float) -> dict[str, float]:
+    """One stratum's certificate, from how many texts first fail on each rung: ``(is_good, rule, rung, count)``."""
+    counts = np.zeros((2, len(RULES) + 1, RUNGS + 2), int)
+    for is_good, rule, rung, count in tallies:
+        counts[is_good, rule, rung] = count
+    junk, good = counts.cumsum(axis=2)
+
     certified, bound = 0, 0.0
     for rung in range(1, RUNGS + 1):
         upper = binomial_upper_bound(int(good[-1, rung]), int(good[-1, -1]), risk)
@@ -182,7 +174,7 @@ def _choose_cutoffs(junk: np.ndarray, good: np.ndarray, max_false_rejection: flo
     for (name, rule), gain in zip(RULES.items(), (junk - good)[:, : certified + 1]):
         equally_good = np.flatnonzero(gain == gain.max())
         cutoffs[name] = rule.ladder[equally_good[len(equally_good) // 2]]
-    return Cutoffs(cutoffs, bound)
+    return cutoffs | {"false_rejection_bound": bound}
 
 
 def _first_failing_rung(rule: Rule) -> str:

@@ -1,8 +1,11 @@
 import math
+import operator
 import random
 import re
 from collections import Counter
+from itertools import takewhile
 
+import numpy as np
 import pytest
 
 from hireloom.llm import quality
@@ -38,12 +41,52 @@ def with_symbols(seed, share):
     return text + " " + "#" * round(share * len(text))
 
 
-def test_the_query_counts_exactly_and_separates_the_labels(spark, test_data):
+def certificates(calibration) -> dict:
+    return {row.stratum: row for row in calibration.certificates.collect()}
+
+
+def plain_cutoffs(labelled, risk):
+    """Try every rung on every one of a stratum's ``(measures, is_good)``."""
+    ladders = [rule.ladder for rule in quality.RULES.values()]
+    good = [measures for measures, is_good in labelled if is_good]
+
+    def fails(measures, rung):
+        return [measure > ladder[rung] for measure, ladder in zip(measures, ladders)]
+
+    def is_proven(rung):
+        failures = sum(any(fails(measures, rung)) for measures in good)
+        return sum(math.comb(len(good), k) * 0.05**k * 0.95 ** (len(good) - k) for k in range(failures + 1)) <= risk
+
+    rungs = [0, *takewhile(is_proven, range(1, quality.RUNGS + 1))]
+    gains = np.zeros((len(rungs), len(ladders)), int)
+    for measures, is_good in labelled:
+        failed = np.array([fails(measures, rung) for rung in rungs], int)
+        gains += -failed if is_good else failed * failed[failed.any(axis=1).argmax()]
+    best = [np.flatnonzero(gain == gain.max()) for gain in gains.T]
+    return [ladder[own[len(own) // 2]] for ladder, own in zip(ladders, best)]
+
+
+def test_the_query_s_counts_and_verdicts_agree_with_brute_force(spark, test_data):
     folder = str(test_data / "sf0.01")
     judged = quality_verdicts(spark, folder).cache()
     expected = Counter((row.doc_id, *plain_base(row.text)) for row in read(spark, folder, "documents").collect())
     assert bag(judged, "doc_id", *BASE) == expected
     assert judged.where("base_failed AND kept").isEmpty()
+
+    measures = f"array({', '.join(rule.measure for rule in quality.RULES.values())}) AS measures"
+    passing = quality.with_signals(read(spark, folder, "documents")).where("NOT base_failed").selectExpr("*", measures)
+    rows, texts = passing.join(read(spark, folder, "labels"), "doc_id", "left").collect(), {}
+    for row in sorted((row for row in rows if row.quality is not None), key=lambda row: row.quality):
+        texts.setdefault(row.lang, {})[row.text] = row.measures, row.quality
+    provable = {lang: own.values() for lang, own in texts.items() if sum(good for _, good in own.values()) >= 59}
+    cutoffs = {lang: plain_cutoffs(labelled, 0.05 / len(provable)) for lang, labelled in provable.items()}
+    kept = [(row.doc_id,) for row in rows if all(map(operator.le, row.measures, cutoffs.get(row.lang, [])))]
+    assert bag(judged.where("kept"), "doc_id") == Counter(kept) and len(kept) < len(rows)
+
+
+def test_the_query_separates_the_labels_where_every_language_has_enough(spark, test_data):
+    folder = str(test_data / "sf0.1")
+    judged = quality_verdicts(spark, folder)
     outcomes = bag(judged.where("NOT base_failed").join(read(spark, folder, "labels"), "doc_id"), "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
@@ -69,8 +112,8 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_its_promise_on_fresh_documen
         ]
 
     calibration = quality.calibrate(*corpus(spark, draw(300)))
-    strict, lenient = calibration.by_stratum["prose"], calibration.by_stratum["code"]
-    assert strict.by_rule["symbols"] < 0.05 < 0.1 < lenient.by_rule["symbols"]
+    strict, lenient = map(certificates(calibration).get, ("prose", "code"))
+    assert strict.symbols < 0.05 < 0.1 < lenient.symbols
     assert strict.false_rejection_bound == pytest.approx(1 - (0.05 / 2) ** (1 / 300))
     assert lenient.false_rejection_bound <= 0.05
 
@@ -85,18 +128,38 @@ def test_too_few_labels_prove_nothing_and_repeating_them_does_not_help(spark):
     rows = [(prose(seed, 40), "en", 1) for seed in range(30)] + [(with_symbols(0, 0.5), "en", 0), (None, None, None)]
     docs, labels = corpus(spark, rows)
     calibration = quality.calibrate(docs.union(docs).union(docs), labels.union(labels))
-    assert set(calibration.by_stratum[None].by_rule.values()) == {math.inf}
+    assert certificates(calibration) == {}
 
 
 def test_copies_of_one_good_text_are_one_trial(spark):
-    rows = [(prose(seed, 40), "en", 1) for seed in [*range(30), *[0] * 500]] + [(with_symbols(0, 0.5), "en", 0)]
-    assert quality.calibrate(*corpus(spark, rows)) == quality.calibrate(*corpus(spark, list(set(rows))))
+    rows = [(prose(seed, 40), "en", 1) for seed in [*range(70), *[0] * 500]] + [(with_symbols(0, 0.5), "en", 0)]
+    bound = certificates(quality.calibrate(*corpus(spark, rows)))["en"].false_rejection_bound
+    assert bound == pytest.approx(1 - 0.05 ** (1 / 70))
 
 
 def test_copies_of_one_mislabelled_text_do_not_switch_a_rule_off(spark):
     rows = [(prose(seed, 40), "en", 1) for seed in range(300)] + [(with_symbols(0, 0.5), "en", 1)] * 150
     rows += [(with_symbols(seed, 0.5), "en", 0) for seed in range(30)]
-    assert quality.calibrate(*corpus(spark, rows)).by_stratum["en"].by_rule["symbols"] <= 0.2
+    assert certificates(quality.calibrate(*corpus(spark, rows)))["en"].symbols <= 0.2
+
+
+def test_a_small_stratum_is_never_judged_by_the_cutoffs_of_others(spark):
+    rows = [(prose(seed, 20), f"plain {number}", 1) for number in range(210) for seed in range(170)]
+    rows += [(prose(seed, 20), None, 1) for seed in range(4_000)]
+    rows += [(with_symbols(seed, 0.3), lang, 0) for seed in range(30) for lang in (None, "plain 209")]
+    rows += [(with_symbols(seed, 0.3), f"code {size}", 1) for size in (5, 149) for seed in range(size)]
+    docs, labels = corpus(spark, rows)
+    calibration = quality.calibrate(docs, labels)
+    assert len(certificates(calibration)) == 212
+    assert bag(quality.with_verdict(docs, calibration).where("NOT kept"), "lang") == {(None,): 30, ("plain 209",): 30}
+
+
+def test_a_measure_equal_to_its_cutoff_passes(spark):
+    cutoffs = spark.createDataFrame([{"stratum": "en"} | dict.fromkeys(quality.RULES, math.inf) | {"symbols": 0.2}])
+    words = " ".join(f"w{number:03}" for number in range(20))
+    docs, _ = corpus(spark, [(f"{words} {'#' * n_symbols}", "en", 1) for n_symbols in (20, 21)])
+    judged = quality.with_verdict(docs, quality.Calibration("lang", cutoffs))
+    assert set(bag(judged, "n_symbols", "kept")) == {(20, True), (21, False)}
 
 
 def test_odd_rows_boundaries_and_clashing_columns(spark):
