@@ -6,28 +6,45 @@ without ids, and repeats inside one document take nothing from each other.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named, project, struct_of
-from hireloom.llm.rows import KEY, NO_ID, boxed, settle, shuffle_tasks, with_fields, without_spans
+from hireloom.llm.rows import DOCUMENT_KEY, KEY, NO_ID, boxed, settle, shuffle_tasks, with_fields, without_spans
 from hireloom.llm.shared_stretches import shared_stretches
 from hireloom.llm.suffix_trees import repeated_suffixes, with_source
 from hireloom.operators.grouping import first_per_group
 from hireloom.session import short_lived_steps
 
+_MATCH = "start: INT, n_words: INT, source_id: BIGINT, source_start: INT"
+_MATCH_FIELDS = ("start", "n_words", "source_id", "source_start")
+
 
 def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 200_000) -> DataFrame:
     """The passages of ``docs(doc_id, text)``, of ``min_words`` or more, that an earlier document has too.
 
     A row says that the ``n_words`` words from word ``start`` (from 0) of ``doc_id`` equal those from word
-    ``source_start`` of ``source_id``. A passage runs for as long as its source stays the same. One task holds
-    about ``group_size`` suffixes at a time. Repeated rows are reported once.
+    ``source_start`` of ``source_id``, and that the two differ or end on both sides. The trees give the matches, which
+    are then followed to their true ends. Every repeated window lies in some row, and no row lies inside another; of
+    equal ones, the earliest source is named. One task holds about ``group_size`` suffixes at a time. Repeated rows
+    are reported once.
     """
+    texts = project(docs, **DOCUMENT_KEY, text="binary(text)")
+    in_context = per_row(_with_context, f"ARRAY<STRUCT<{_MATCH}, offset: INT, context: BINARY>>", "text", "matches")
+    extended = per_row(_extended, "ARRAY<BIGINT>", "text", "context", "offset", *_MATCH_FIELDS, is_pure=False)
     with short_lived_steps(docs.sparkSession, keep_last=True):
-        repeats = settle(_repeats(docs, min_words, group_size).distinct())
-    return repeats.selectExpr(f"nullif(doc_key, {NO_ID}) AS doc_id", "start", "n_words", "source_id", "source_start")
+        gathered = named(matches=f"collect_set(array({', '.join(_MATCH_FIELDS)}))")
+        matches = settle(_repeats(docs, min_words, group_size).groupBy(*KEY).agg(*gathered))
+        contexts = settle(texts.join(matches, KEY).select(*KEY, F.inline(in_context)))
+        sourced = contexts.join(project(texts, "text", source_id="doc_key"), "source_id")
+        whole = sourced.select(*KEY, extended.alias("match")).groupBy(*KEY).agg(*named(matches="collect_set(match)"))
+        outermost = F.inline(per_row(_outermost, f"ARRAY<STRUCT<{_MATCH}>>", "matches"))
+        return settle(whole.select(*named(doc_id=f"nullif(doc_key, {NO_ID})"), outermost))
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 200_000) -> DataFrame:
@@ -78,3 +95,40 @@ def _with_cut(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
 
 def _cut(text: bytes | None, spans: list[list[int]] | None) -> tuple[bytes | None, int, int]:
     return without_spans(text, spans) if spans else (None, len((text or b"").split()), 0)
+
+
+def _with_context(text: bytes, matches: list[list[int]]) -> list[tuple]:
+    """Each match with the start and the words of the unbroken run of matches around it, which it cannot outgrow."""
+    runs = []
+    for match in sorted(matches):
+        start, end = match[0], match[0] + match[1]
+        if not runs or start > runs[-1]["end"]:
+            runs.append({"start": start, "end": end, "matches": []})
+        runs[-1]["end"] = max(runs[-1]["end"], end)
+        runs[-1]["matches"].append(match)
+    words = text.split()
+    contexts = [b" ".join(words[run["start"] : run["end"]]) for run in runs]
+    return [(*match, run["start"], context) for run, context in zip(runs, contexts) for match in run["matches"]]
+
+
+def _extended(
+    source: bytes | None, context: bytes, offset: int, start: int, n_words: int, source_id: int, source_start: int
+) -> list[int] | None:
+    """The match grown in both directions; None if ``source`` is another text that merely has the same id."""
+
+    def agreement(these: Iterable[bytes], those: Iterable[bytes]) -> int:
+        return sum(takewhile(bool, map(operator.eq, these, those)))
+
+    own, other = context.split(), (source or b"").split()
+    before = agreement(reversed(own[: start - offset]), reversed(other[:source_start]))
+    length = agreement(own[start - offset :], other[source_start:])
+    return [start - before, before + length, source_id, source_start - before] if length >= n_words else None
+
+
+def _outermost(matches: list[list[int]]) -> list[tuple[int, ...]]:
+    kept, reach = [], 0
+    for start, n_words, *source in sorted(matches, key=lambda match: (match[0], -match[1], match)):
+        if start + n_words > reach:
+            kept.append((start, n_words, *source))
+            reach = start + n_words
+    return kept

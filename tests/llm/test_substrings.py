@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations, permutations, product
+from os.path import commonprefix
 
 import duckdb
 import pyarrow as pa
@@ -75,6 +77,32 @@ def test_repeats_are_maximal_and_name_their_source(spark):
     assert bag(maximal_repeats(documents(spark, rows))) == Counter([(2, 7, 55, 1, 4)])
 
 
+def test_a_repeat_comes_out_whole_however_long_it_is_and_whoever_had_its_parts_first(spark):
+    passage, book = prose(1, 55), prose(2, 70_000)
+    rows = [(1, " ".join(passage.split()[20:33])), (2, f"x {passage}"), (2, None), (3, f"y z {passage} y")]
+    rows += [(4, book), (None, f"new {book} end"), (None, f"new {book} end")]
+    expected = [(2, 21, 13, 1, 0), (3, 2, 55, 2, 1), (None, 1, 70_000, 4, 0)]
+    assert bag(maximal_repeats(documents(spark, rows))) == Counter(expected)
+
+
+def test_the_repeats_of_a_random_corpus_are_maximal_matches_and_hold_every_repeated_window(spark):
+    chance, size = random.Random(8), 5
+    texts = [chance.choices("ab", [3, 1], k=chance.randint(0, 40)) for _ in range(25)]
+    matches = set()
+    for (source_id, source), (doc_id, words) in combinations(enumerate(texts), 2):
+        for start, at in product(range(len(words)), range(len(source))):
+            length = len(commonprefix(["".join(words[start:]), "".join(source[at:])]))
+            if length >= size and not (start and at and words[start - 1] == source[at - 1]):
+                matches.add((doc_id, start, length, source_id, at))
+
+    def windows_in(*rows):
+        return {(doc_id, start + step) for doc_id, start, length, *_ in rows for step in range(length - size + 1)}
+
+    found = bag(maximal_repeats(documents(spark, [*enumerate(map(" ".join, texts))]), size))
+    assert set(found) <= matches and windows_in(*found) == windows_in(*matches)
+    assert not any(windows_in(one) <= windows_in(other) for one, other in permutations(found.elements(), 2))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_DOCUMENTS, (990, f"new {prose(905, 70_000)} end"), (991, prose(908, 40)), (991, prose(908, 40))]
     assert outcome(cut_repeats(with_clashing_columns(documents(spark, rows)))) == plain_cut(rows, 13)
