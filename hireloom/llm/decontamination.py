@@ -1,86 +1,43 @@
 """Finding benchmark items in training documents with spaced seeds, even after words were swapped.
 
-A seed hashes a few neighbouring tokens through a mask that ignores some positions, so it survives a
-substitution there. The benchmark's seeds are joined to each document's, and around every hit the two texts are
-laid side by side and compared token by token. Tokens are runs of letters and digits in lower case, so case,
-punctuation and layout hide nothing. An insertion or deletion splits an overlap into two that are judged apart.
+The benchmark's seeds are joined to those of the documents, and around every hit the two texts are laid side by side
+and compared token by token. An insertion or deletion splits an overlap into two that are judged apart.
 
-The benchmark is broadcast in blocks of bounded size, with one pass over the corpus for each. No text is shuffled.
-Verdicts are reduced inside that pass, so a passage that many items and many documents share makes no row per pair.
+The corpus is read a fixed number of times, however large the benchmark is. One pass hashes it, and a filter of
+bounded size keeps most seeds out of the join. A second cuts excerpts around the hits. Only these excerpts travel to
+the block of items that they hit, and verdicts are reduced there, so a passage that many items and many documents
+share makes no row per pair.
+
+Every item with a letter or digit is searched. Each row is judged by its text alone, so ids may be null or repeated,
+and null and empty texts overlap nothing. Items with the same text count once, under their smallest id.
 """
 
 from __future__ import annotations
 
-import re
-import string
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.sql import derive, named, project
-from hireloom.llm.rows import DOCUMENT_KEY, KEY, TEXT, boxed, hash_weights, run_starts, window_hashes, word_hashes
+from hireloom.llm.hash_filter import build_filter, may_hold
+from hireloom.llm.rows import DOCUMENT_KEY, KEY, NO_ID, TEXT, boxed
+from hireloom.llm.spaced_seeds import Overlap, OverlapRule, build_index, overlaps, seeds_of, token_hashes
 from hireloom.operators.grouping import as_lookup, attach
-from hireloom.session import materialize
+from hireloom.session import materialize, short_lived_steps
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
-_WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
-_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_FILTER_BITS = 24
-_COMPARED_AT_ONCE = 1 << 16
+_EXCERPT_BYTES_PER_TASK = 8 << 20
 _OVERLAP = "item_id: BIGINT, start: INT, item_start: INT, n_tokens: INT, n_substituted: INT"
 
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
-
-    An item shorter than the window must occur whole and unchanged, and one under ``shortest_item`` tokens is
-    no evidence of a leak. The ``masks`` are checked to hit every such overlap, wherever its substitutions are.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    shortest_item: int = 8
-    masks: tuple[str, ...] = ("1101111", "110100111")
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + place for place, bit in enumerate(mask) if bit == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("no mask fits into the shortest item")
-
-
-class _Overlap(NamedTuple):
-    item_id: int | None
-    start: int
-    item_start: int
-    n_tokens: int
-    n_substituted: int
-
-
-class _Index(NamedTuple):
-    """The token hashes of a block's items end to end, and their seeds in ascending order with their places."""
-
-    item_ids: list[int | None]
-    bounds: np.ndarray
-    tokens: np.ndarray
-    seeds: np.ndarray
-    places: np.ndarray
-    has_seed: np.ndarray
+type _Report = Callable[[list[Overlap]], list[tuple]]
 
 
 def contamination(
@@ -88,28 +45,26 @@ def contamination(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``contaminated``, the ``n_items`` found, and the longest of its overlaps.
 
-    Items with the same text count once. The overlap's columns are null for a clean document, and a tie goes to
-    the smaller ``item_id``. Odd rows are treated as in ``find_overlaps``.
+    The overlap's columns are those of ``find_overlaps``, and null for a clean document. A tie goes to the smaller
+    ``item_id``.
     """
-
-    def summary(overlaps: list[_Overlap]) -> list[tuple]:
-        longest = min(overlaps, key=lambda one: (one.n_substituted - one.n_tokens, one.item_id is not None, one))
-        return [(len(overlaps), longest)]
-
-    blocks = _scan(docs, benchmark, rule, block_bytes, summary, f"n_items: BIGINT, longest: STRUCT<{_OVERLAP}>")
-    longest = "min_by(longest, struct(longest.n_substituted - longest.n_tokens, longest))"
-    found = reduce(DataFrame.union, [block.distinct() for block in blocks])
-    found = found.groupBy(*KEY).agg(*named(n_items="sum(n_items)", longest=longest))
-    judged = attach(project(docs, "doc_id", **DOCUMENT_KEY), found, KEY)
+    judged = attach(project(docs, "doc_id", **DOCUMENT_KEY), _summaries(docs, benchmark, rule, block_bytes), KEY)
     return judged.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "longest.*")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    block_bytes: int = BLOCK_BYTES,
+    min_tokens: int = 1,
 ) -> DataFrame:
-    """The rows without any overlap, with exactly their own columns."""
-    blocks = _scan(docs, benchmark, rule, block_bytes, lambda overlaps: [(len(overlaps),)], "n_items: BIGINT")
-    leaks = reduce(DataFrame.union, blocks).select(*KEY)
+    """The rows that have no overlap of ``min_tokens`` equal tokens, with exactly their own columns.
+
+    By default any overlap that ``contamination`` reports drops a row. Raise it for a benchmark with trivial items.
+    """
+    found = _summaries(docs, benchmark, rule, block_bytes)
+    leaks = found.where(f"longest.n_tokens - longest.n_substituted >= {int(min_tokens)}").select(*KEY)
     return boxed(docs).join(as_lookup(leaks, "64"), KEY, "left_anti").select("row.*")
 
 
@@ -118,150 +73,104 @@ def find_overlaps(
 ) -> DataFrame:
     """The longest overlap of each row of ``docs(doc_id, text)`` with each of ``benchmark(item_id, text)``.
 
-    It covers ``n_tokens`` tokens from ``start`` in the document and from ``item_start`` in the item. Each row
-    is judged by its text alone, so ids may be null or repeated, and null and empty texts overlap nothing. Items
-    with the same text count once, under their smallest id. A broadcast holds at most ``block_bytes`` of
-    benchmark text, or one item; the result does not depend on it.
+    It covers ``n_tokens`` tokens from ``start`` in the document and from ``item_start`` in the item. A task indexes
+    about ``block_bytes`` of the benchmark's token hashes at a time; the result does not depend on it.
     """
-    return reduce(DataFrame.union, _scan(docs, benchmark, rule, block_bytes, list, _OVERLAP))
+    found = _search(docs, benchmark, rule, block_bytes, list, _OVERLAP)
+    return found.selectExpr(f"nullif(doc_key, {NO_ID}) AS doc_id", *Overlap._fields)
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return _WIDE_SEPARATOR.sub(" ", (text or "").lower()).encode().translate(_WITHOUT_PUNCTUATION).split()
+def _summaries(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
+    """By the key of each contaminated document, its ``n_items`` and its ``longest`` overlap."""
 
+    def summary(found: list[Overlap]) -> list[tuple]:
+        longest = min(found, key=lambda one: (one.n_substituted - one.n_tokens, one.item_id is not None, one))
+        return [(len(found), longest)]
 
-def _scan(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: OverlapRule,
-    block_bytes: int,
-    report: Callable[[list[_Overlap]], list[tuple]],
-    fields: str,
-) -> list[DataFrame]:
-    """For each block of the benchmark, the rows of ``fields`` that ``report`` makes of a document's overlaps."""
-    masks = [hash_weights(mask) for mask in rule.masks]
-    keyed = derive(docs.select("doc_id", "text"), **DOCUMENT_KEY)
-
-    def against(block: DataFrame) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(tuple(_build_index(block.collect(), masks, rule)))
-
-        def reported(text: str | None) -> list[tuple]:
-            overlaps = _overlaps(word_hashes(tokens(text)), _Index(*index.value), masks, rule)
-            return report(overlaps) if overlaps else []
-
-        listed = per_row(reported, f"ARRAY<STRUCT<{fields}>>", TEXT)
-        found = materialize(keyed.select("doc_id", *KEY, F.inline(listed)))
-        index.destroy()
-        return found
-
-    items = materialize(benchmark.groupBy(*named(text=TEXT)).agg(*named(item_id="min(bigint(item_id))")))
-    return [against(block) for block in _blocks(items, block_bytes)]
-
-
-def _blocks(items: DataFrame, block_bytes: int, bit: int = 0) -> Iterator[DataFrame]:
-    """Halve the items by the bits of their hashes until each part is measured to fit."""
-    count, size = items.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
-    if size > block_bytes and count > 1:
-        for half in (0, 1):
-            yield from _blocks(items.where(f"getbit(xxhash64(text), {bit}) = {half}"), block_bytes, bit + 1)
-    elif count or not bit:
-        yield items
-
-
-def _seeds(hashes: np.ndarray, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds under all masks, and the token at which each begins."""
-    seeds = [window_hashes(hashes, weights) for weights in masks]
-    return np.concatenate(seeds), np.concatenate([np.arange(len(own)) for own in seeds])
-
-
-def _build_index(items: list, masks: list[np.ndarray], rule: OverlapRule) -> _Index:
-    texts = [word_hashes(tokens(item.text)) for item in items]
-    bounds = np.cumsum([0, *map(len, texts)])
-    seeds, places = [np.empty(0, np.uint64)], [np.empty(0, int)]
-    for start, hashes in zip(bounds, texts):
-        if len(hashes) >= rule.shortest_item:
-            own_seeds, own_places = _seeds(hashes, masks)
-            seeds.append(own_seeds)
-            places.append(own_places + start)
-    seeds, places = np.concatenate(seeds), np.concatenate(places).astype(np.int32)
-    has_seed = np.zeros(1 << _FILTER_BITS, bool)
-    has_seed[seeds >> (64 - _FILTER_BITS)] = True
-    order = np.argsort(seeds)
-    all_tokens = np.concatenate([seeds[:0], *texts])
-    return _Index([item.item_id for item in items], bounds, all_tokens, seeds[order], places[order], has_seed)
-
-
-def _overlaps(hashes: np.ndarray, index: _Index, masks: list[np.ndarray], rule: OverlapRule) -> list[_Overlap]:
-    """A document's overlap with each item: the first of those with the most equal tokens."""
-    alignments = _alignments(hashes, index, masks)
-    if alignments is None:
-        return []
-    items, shifts = alignments
-    lengths = np.minimum(index.bounds[items + 1] - index.bounds[items], len(hashes))
-    runs = np.concatenate([_verified(hashes, index, items[part], shifts[part], rule) for part in _portions(lengths)])
-    items, _, _, n_tokens, n_substituted = runs.T
-    order = np.lexsort([n_substituted - n_tokens, items])
-    return [_Overlap(index.item_ids[item], *rest) for item, *rest in runs[order[run_starts(items[order])]].tolist()]
-
-
-def _alignments(hashes: np.ndarray, index: _Index, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray] | None:
-    """Join the seeds. Each hit names an item, and the token of the document at which that item would begin."""
-    seeds, places = _seeds(hashes, masks)
-    may_hit = index.has_seed[seeds >> (64 - _FILTER_BITS)]
-    seeds, places = seeds[may_hit], places[may_hit]
-    firsts = index.seeds.searchsorted(seeds)
-    n_hits = index.seeds.searchsorted(seeds, "right") - firsts
-    if not n_hits.any():
-        return None
-
-    # Item and shift are packed into one number, so that the many hits along one alignment collapse.
-    width, packed = len(index.tokens) + len(hashes), np.empty(0, np.int64)
-    for part in _portions(n_hits):
-        owners, steps = _spread_out(n_hits[part])
-        hits = index.places[firsts[part][owners] + steps]
-        items = index.bounds.searchsorted(hits, "right") - 1
-        shifts = places[part][owners] - hits + index.bounds[items]
-        packed = np.sort(np.append(packed, items * width + shifts + len(index.tokens)))
-        packed = packed[run_starts(packed)]
-    return packed // width, packed % width - len(index.tokens)
-
-
-def _verified(
-    hashes: np.ndarray, index: _Index, items: np.ndarray, shifts: np.ndarray, rule: OverlapRule
-) -> np.ndarray:
-    """Compare the alignments, laid end to end, token by token.
-
-    Each run of tolerable windows is trimmed to begin and end on equal tokens, and gives a row like an ``_Overlap``
-    that has the item's number in the block for its id.
-    """
-    sizes, begins = index.bounds[items + 1] - index.bounds[items], np.maximum(shifts, 0)
-    lengths = np.minimum(shifts + sizes, len(hashes)) - begins
-    windows = np.minimum(sizes, rule.window)
-    needed = np.where(sizes < rule.window, sizes, rule.window - rule.substitutions)
-
-    # One spare place after each alignment keeps its last run apart from the next one's first.
-    owners, steps = _spread_out(lengths + 1)
-    places = begins[owners] + steps
-    item_tokens = index.tokens.take(places + (index.bounds[items] - shifts)[owners], mode="clip")
-    is_same = hashes.take(places, mode="clip") == item_tokens
-    same_before = np.append(0, np.cumsum(is_same))
-    same_by_end = same_before.take(np.arange(len(owners)) + windows[owners], mode="clip")
-    is_tolerable = (steps <= (lengths - windows)[owners]) & (same_by_end - same_before[:-1] >= needed[owners])
-
-    firsts, ends = np.flatnonzero(np.diff(is_tolerable, prepend=False, append=False)).reshape(-1, 2).T
-    same_places, own = places[is_same], owners[firsts]
-    starts, n_same = same_places[same_before[firsts]], same_by_end[ends - 1] - same_before[firsts]
-    n_tokens = same_places[same_by_end[ends - 1] - 1] + 1 - starts
-    return np.column_stack([items[own], starts, starts - shifts[own], n_tokens, n_tokens - n_same])
-
-
-def _portions(sizes: np.ndarray) -> Iterator[slice]:
-    """Slices whose sizes add up to ``_COMPARED_AT_ONCE`` at most, plus one element's."""
-    starts = run_starts((np.cumsum(sizes) - sizes) // _COMPARED_AT_ONCE).tolist()
-    return map(slice, starts, [*starts[1:], None])
-
-
-def _spread_out(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ranges of these sizes laid end to end, each place's range and its step inside that range."""
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return owners, np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
+    per_block = _search(docs, benchmark, rule, block_bytes, summary, f"n_items: BIGINT, longest: STRUCT<{_OVERLAP}>")
+    longest = "min_by(longest, struct(longest.n_substituted - longest.n_tokens, longest))"
+    return per_block.distinct().groupBy(*KEY).agg(*named(n_items="sum(n_items)", longest=longest))
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int, report: _Report, fields: str
+) -> DataFrame:
+    """By document key and ``block``, the rows of ``fields`` that ``report`` makes of the overlaps between the two."""
+    with short_lived_steps(docs.sparkSession, keep_last=True):
+        items = _in_blocks(benchmark, block_bytes)
+        texts = project(docs, "text", **DOCUMENT_KEY)
+        excerpts = materialize(_excerpts(texts, materialize(_hits(texts, items, rule)), rule))
+        return materialize(_verified(excerpts, items, rule, report, fields))
+
+
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """Each distinct item's ``item_id``, its ``tokens`` as 64-bit hashes, and the ``block`` that it is dealt to."""
+    distinct = benchmark.groupBy(*named(text=TEXT)).agg(*named(item_id="min(bigint(item_id))"))
+    hashed = per_row(lambda text: token_hashes(text).tobytes(), "BINARY", "text")
+    items = materialize(distinct.select("item_id", hashed.alias("tokens"))).where("length(tokens) > 0")
+    n_blocks = 1 + (items.selectExpr("sum(length(tokens))").first()[0] or 0) // block_bytes
+    return derive(items, block=f"pmod(xxhash64(tokens), {n_blocks})")
+
+
+def _hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Join the seeds. A document's ``hits`` pair a block with a window-sized cell of the text in which one begins."""
+
+    def item_seeds(tokens: bytes) -> np.ndarray:
+        hashes = np.frombuffer(tokens, np.uint64)
+        return seeds_of(hashes, rule.weights_for([len(hashes)]))[0].view(np.int64)
+
+    exploded = F.explode(per_row(item_seeds, "ARRAY<BIGINT>", "tokens"))
+    known = materialize(items.select("block", exploded.alias("hash")).distinct())
+    seed_filter = build_filter(known)
+    sizes = items.selectExpr(f"least(length(tokens) DIV 8, {rule.window})").distinct().collect()
+    masks = rule.weights_for(size for (size,) in sizes)
+
+    def promising(text: str | None) -> list[tuple[int, int]]:
+        seeds, places = seeds_of(token_hashes(text), masks)
+        passes = may_hold(seed_filter.value, seeds)
+        return list(zip(seeds[passes].view(np.int64).tolist(), (places[passes] // rule.window).tolist()))
+
+    asked = texts.select(*KEY, F.inline(per_row(promising, "ARRAY<STRUCT<hash: BIGINT, cell: BIGINT>>", TEXT)))
+    return asked.join(as_lookup(known, "48"), "hash").groupBy(*KEY).agg(*named(hits="collect_set(array(block, cell))"))
+
+
+def _excerpts(texts: DataFrame, hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per document and block, the ``places`` and ``tokens`` of every window that can hold a hit."""
+
+    def cut(text: str, own_hits: list[list[int]]) -> list[tuple[int, bytes, bytes]]:
+        hashes, cells, excerpts = token_hashes(text), defaultdict(set), []
+        for block, cell in own_hits:
+            cells[block].update((cell - 1, cell, cell + 1))
+        for block, own in cells.items():
+            places = np.add.outer(rule.window * np.array(sorted(own)), np.arange(rule.window)).ravel()
+            places = places[(0 <= places) & (places < len(hashes))]
+            excerpts.append((block, places.astype(np.int32).tobytes(), hashes[places].tobytes()))
+        return excerpts
+
+    listed = per_row(cut, "ARRAY<STRUCT<block: BIGINT, places: BINARY, tokens: BINARY>>", TEXT, "hits")
+    return texts.join(as_lookup(hits, "64 + 48 * size(hits)"), KEY).select(*KEY, F.inline(listed))
+
+
+def _verified(excerpts: DataFrame, items: DataFrame, rule: OverlapRule, report: _Report, fields: str) -> DataFrame:
+    """Compare each block with its excerpts. A block that many documents hit is copied to as many tasks as they need."""
+    found_type = f"ARRAY<STRUCT<{fields}>>"
+    arrow_type = to_arrow_type(DataType.fromDDL(found_type))
+
+    def compare(texts: pa.Table, block: pa.Table) -> pa.Table:
+        own_items = [np.frombuffer(tokens, np.uint64) for tokens in block["tokens"].to_pylist()]
+        index, reports = build_index(block["item_id"].to_pylist(), own_items, rule), []
+        for packed_places, tokens in zip(texts["places"].to_pylist(), texts["tokens"].to_pylist()):
+            places = np.frombuffer(packed_places, np.int32)
+            hashes = np.zeros(places[-1] + 1, np.uint64)
+            hashes[places] = np.frombuffer(tokens, np.uint64)
+            reports.append(report(found) if (found := overlaps(hashes, index, rule)) else [])
+        return texts.select([*KEY, "block"]).append_column("found", pa.array(reports, arrow_type))
+
+    loads = excerpts.groupBy("block").agg(*named(n_shares=f"ceil(sum(length(tokens)) / {_EXCERPT_BYTES_PER_TASK})"))
+    shares = derive(attach(excerpts, loads, ["block"]), share="pmod(xxhash64(doc_key, text_key), n_shares)")
+    copies = derive(items.join(loads, "block"), share="explode(sequence(0L, n_shares - 1))")
+    # The two sides of a cogroup must not share a column's lineage, so the items' block is named anew.
+    copies = project(copies, "item_id tokens share", block="block")
+    paired = shares.drop("n_shares").groupBy("block", "share").cogroup(copies.groupBy("block", "share"))
+    compared = paired.applyInArrow(compare, f"doc_key BIGINT, text_key BIGINT, block BIGINT, found {found_type}")
+    return compared.select(*KEY, "block", F.inline("found"))

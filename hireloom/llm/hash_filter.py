@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.sql import named
 
-# 16 MB.
-MOST_CELLS = 1 << 21
+# 64 MB, which lets about one other hash in a hundred pass when it holds 40 million.
+MOST_CELLS = 1 << 23
 # A hash sets three bits of one 64-bit cell, chosen by the six bits from each of these places.
 _BIT_CHOICES = (40, 46, 52)
 

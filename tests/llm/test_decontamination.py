@@ -4,8 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from hireloom.llm.decontamination import OverlapRule, contamination, drop_contaminated, find_overlaps, tokens
+from hireloom.llm.decontamination import contamination, drop_contaminated, find_overlaps
 from hireloom.llm.queries import benchmark_contamination, read
+from hireloom.llm.spaced_seeds import OverlapRule, tokens
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
 
 
@@ -20,8 +21,8 @@ def swapped(text, places):
 
 def overlaps_plainly(text, item):
     doc, own = text.split(), item.split()
-    size, allowed = (13, 2) if len(own) >= 13 else (len(own), 0)
-    return len(own) >= 8 and any(
+    size, allowed = (13, 2) if len(own) >= 13 else (len(own), len(own) >= 7)
+    return any(
         sum(a != b for a, b in zip(doc[i : i + size], own[j : j + size])) <= allowed
         for i in range(len(doc) - size + 1)
         for j in range(len(own) - size + 1)
@@ -44,6 +45,7 @@ def test_masks_that_would_miss_an_overlap_are_refused():
 def test_blocks_of_any_size_agree_with_trying_every_alignment(spark):
     chance = random.Random(3)
     texts = [" ".join(chance.choices("abc", k=chance.randint(5, 40))) for _ in range(90)]
+    texts += [" ".join(chance.choices("abc", k=size)) for size in range(1, 13)]
     rows, benchmark = list(enumerate(texts[:80])), list(enumerate(texts[80:]))
     expected = Counter((a, b) for a, text in rows for b, item in benchmark if overlaps_plainly(text, item))
     assert len(expected) > 5
@@ -58,12 +60,41 @@ def test_the_longest_overlap_is_described_whatever_the_case_and_punctuation(spar
         (1, f"Quiz: “{swapped(long, [10]).upper().replace(' ', ',\n')}” {short}"),
         (2, swapped(short, [3])),
         (3, prose(3, 7)),
+        (4, swapped(short, [3, 5])),
     ]
     clean = (False, 0, None, None, None, None, None)
-    expected = [(1, True, 2, 5, 1, 0, 30, 1), (2, *clean), (3, *clean)]
+    expected = [(1, True, 2, 5, 1, 0, 30, 1), (2, True, 1, 6, 0, 0, 8, 1), (3, True, 1, 8, 0, 0, 7, 0), (4, *clean)]
     assert bag(contamination(documents(spark, rows), benchmark)) == Counter(expected)
 
 
+def test_short_and_unspaced_items_are_reported_and_dropping_is_a_policy(spark):
+    question = "一个长方形的长是宽的三倍，它的周长是四十八厘米，请问这个长方形的面积是多少平方厘米？"
+    benchmark = items(spark, [(1, question), (2, prose(2, 12)), (3, "Yes."), (4, "?!")])
+    rows = [(1, f"练习题{question.replace('三', '两')}答案见下"), (2, swapped(prose(2, 12), [6])), (3, "oh yes"), (4, "no?!")]
+    found = contamination(documents(spark, rows), benchmark).where("contaminated")
+    reported = bag(found, "doc_id", "item_id", "n_tokens", "n_substituted")
+    assert set(reported) == {(1, 1, 39, 1), (2, 2, 12, 1), (3, 3, 1, 0)}
+    assert set(bag(drop_contaminated(documents(spark, rows), benchmark, min_tokens=2), "doc_id")) == {(3,), (4,)}
+
+
+def test_the_corpus_is_read_equally_often_however_many_blocks_there_are(spark):
+    def rows_read(block_bytes: int) -> int:
+        counter = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        rows = [(number, prose(number, 20)) for number in range(50)]
+        docs = documents(spark, rows)
+        judged = contamination(docs.mapInArrow(counted, docs.schema), items(spark, rows), block_bytes=block_bytes)
+        assert bag(judged, "n_items") == {(1,): 50}
+        return counter.value
+
+    assert rows_read(100) == rows_read(1 << 20) == 3 * 50
+
+
 def test_a_passage_that_all_items_share_counts_each_of_them_whatever_the_blocks(spark):
     instruction = prose(0, 14)
     benchmark = items(spark, [(number, f"{instruction} q{number} {prose(number, 12)}") for number in range(1, 6_001)])
