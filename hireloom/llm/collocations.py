@@ -47,9 +47,9 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     fragments = settle(distinct)
 
     # Prefixes share their window's first word, so windows can be counted in waves that each fit the disk.
-    sizes = fragments.selectExpr("nvl(octet_length(fragment), 8) AS size", "weight")
+    sizes = fragments.selectExpr("octet_length(fragment) + 1 AS size", "weight")
     distinct_share = sizes.selectExpr("nvl(sum(size) / sum(size * weight), 0)").first()[0]
-    n_waves = max(1, int(distinct_share * max_words**2 / 2))
+    n_waves = max(1, round(distinct_share * max_words))
     windows = padded_windows(fragments, max_words)
     waves = [windows.where(f"pmod(xxhash64(word_1), {n_waves}) = {wave}") for wave in range(n_waves)]
     counted = [settle(prefix_counts(wave).where(f"count >= {int(min_count)} OR length = 0")) for wave in waves]
@@ -63,7 +63,7 @@ def padded_windows(fragments: DataFrame, max_words: int) -> DataFrame:
     keyed = derive(fragments, key="unhex(sha2(concat_ws(' ', hex(lang), fragment), 256))")
     # Dealing whole fragments out beforehand spares the window function a shuffle of single words.
     dealt = keyed.repartition(shuffle_tasks(fragments.sparkSession), "key")
-    words = dealt.selectExpr("key", "lang", "weight", "posexplode_outer(split(fragment, ' ')) AS (place, word_1)")
+    words = dealt.selectExpr("key", "lang", "weight", "posexplode(split(fragment, ' ')) AS (place, word_1)")
     leads = {f"word_{1 + n}": f"lead(word_1, {n}) OVER (PARTITION BY key ORDER BY place)" for n in range(1, max_words)}
     return project(words, "lang weight word_1", **leads)
 

@@ -1,8 +1,8 @@
 """Lossless pruning for phrase counts: texts cut wherever no frequent phrase can cross.
 
-A phrase is no more frequent than any word or pair of neighbours in it. One pass therefore finds the hashes of the
-frequent words and pairs, and a second cuts the texts at all others. A hash collision only leaves a cut out, and
-no count that is reported comes from a hash.
+A phrase is no more frequent than any pair of neighbours in it. One pass therefore finds the hashes of the frequent
+pairs, and a second cuts the texts between all others. No word is dropped, a hash collision only leaves a cut out,
+and no count that is reported comes from a hash.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ class _Words(NamedTuple):
 
     lang: bytes
     words: pa.Array
-    hashes: np.ndarray
     pair_hashes: np.ndarray
     in_same_piece: np.ndarray
 
@@ -44,11 +43,11 @@ class _Words(NamedTuple):
 def frequent_fragments(docs: DataFrame, min_count: int) -> DataFrame:
     """Rows ``(lang, fragment, weight)``: space-joined words and how often they stand for a part of a piece.
 
-    Every occurrence of a phrase that its language has ``min_count`` times lies inside a fragment. Rare words are
-    null fragments, which count only towards the total. A fragment can have several rows, whose weights add up.
+    Every occurrence of a word, and of a phrase that its language has ``min_count`` times, lies inside one fragment.
+    A fragment can have several rows, whose weights add up.
     """
     texts = project(docs.where("text IS NOT NULL"), lang="binary(coalesce(string(lang), 'und'))", text="binary(text)")
-    counts = per_batch(texts, _hash_counts, "hash BIGINT, count BIGINT").groupBy("hash").agg(*named(count="sum(count)"))
+    counts = per_batch(texts, _pair_counts, "hash BIGINT, count BIGINT").groupBy("hash").agg(*named(count="sum(count)"))
     frequent = build_filter(settle(counts.where(f"count >= {int(min_count)}").select("hash")))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -69,20 +68,18 @@ def _split(batch: pa.RecordBatch) -> Iterator[_Words]:
                 words, pieces = tokens.filter(is_word), np.cumsum(is_end)[is_word]
                 coded = words.dictionary_encode()
                 hashes = (word_hashes(coded.dictionary.to_pylist()) ^ xxh64_intdigest(lang))[coded.indices.to_numpy()]
-                yield _Words(lang, words, hashes, window_hashes(hashes, hash_weights("11")), pieces[1:] == pieces[:-1])
+                yield _Words(lang, words, window_hashes(hashes, hash_weights("11")), pieces[1:] == pieces[:-1])
 
 
-def _hash_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _pair_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for text in _split(batch):
-        hashes, counts = np.unique(np.append(text.hashes, text.pair_hashes[text.in_same_piece]), return_counts=True)
+        hashes, counts = np.unique(text.pair_hashes[text.in_same_piece], return_counts=True)
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts})
 
 
 def _fragments(text: _Words, frequent: np.ndarray) -> pa.RecordBatch:
-    is_frequent = may_hold(frequent, text.hashes)
-    is_bond = text.in_same_piece & is_frequent[:-1] & is_frequent[1:] & may_hold(frequent, text.pair_hashes)
-    starts = np.flatnonzero(np.append(True, ~is_bond))
-    bounds = pa.array(np.append(starts, len(text.words)), pa.int32())
-    listed = pa.ListArray.from_arrays(bounds, text.words, mask=pa.array(~is_frequent[starts]))
+    is_bond = text.in_same_piece & may_hold(frequent, text.pair_hashes)
+    bounds = np.flatnonzero(np.concatenate([[True], ~is_bond, [True]]))
+    listed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), text.words)
     fragments, weights = pc.binary_join(listed, b" ").value_counts().flatten()
     return pa.record_batch({"lang": pa.repeat(text.lang, len(weights)), "fragment": fragments, "weight": weights})

@@ -32,10 +32,12 @@ def brute_force(rows, min_count, max_words, limit, absorbed_at) -> Counter:
     spaced = [(lang, f" {' '.join(words)} ", count) for (lang, words), count in frequent.items()]
     found = {}
     for ((lang, words), count), (_, own, _) in zip(frequent.items(), spaced):
-        if any(other == lang and own != text and own in text and 100 * n >= absorbed_at * count for other, text, n in spaced):
+        around = (n for other, text, n in spaced if other == lang and own != text and own in text)
+        if any(100 * n >= absorbed_at * count for n in around):
             continue
         parts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
-        score, *weakest = min((1000 * count * counts[lang, ()] // (left * right), cut, left, right) for cut, left, right in parts)
+        numerator = 1000 * count * counts[lang, ()]
+        score, *weakest = min((numerator // (left * right), cut, left, right) for cut, left, right in parts)
         found.setdefault(lang, []).append((-score, -count, " ".join(words), *weakest, counts[lang, ()]))
     return Counter(
         (lang, rank, -score, -count, *rest)
@@ -51,11 +53,12 @@ def reported(rows) -> Counter:
 @pytest.mark.parametrize("options", [(4, 5, 2000, 100), (6, 3, 7, 60)])
 def test_a_random_corpus_with_odd_rows_agrees_with_brute_force(spark, options):
     chance = random.Random(5)
-    words = ["a", "A", "b", "É", "é", "new york city hall tour guide", "ad hoc", "x\x00y", "\U0001f600", "￿"]
-    gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\r\n", "\x0b", "?!", " "]
+    words = ["a", "A", "b", "É", "é", "new york city hall tour guide", "ad hoc", "x\x00y", "\U0001f600", "\uffff"]
+    gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\r\n", "\x0b", "?!", "\xa0"]
 
     def text(seed: int) -> str:
-        return "".join(chance.choice([*words, prose(seed, 1)]) + chance.choice(gaps) for _ in range(chance.randrange(40)))
+        chosen = chance.choices([*words, prose(seed, 1)], k=chance.randrange(40))
+        return "".join(word + chance.choice(gaps) for word in chosen)
 
     rows = [(chance.choice(["en", "de", "und", "", None]), text(seed)) for seed in range(200)]
     rows += [("odd", text) for _, text in ODD_DOCUMENTS] + [("loop", "la " * 5_000), ("wordless", "...")] + rows[:9]
@@ -76,7 +79,8 @@ def test_a_phrase_is_scored_by_its_weakest_cut_and_absorbs_its_parts(spark):
 def test_scores_are_exact_beyond_64_bits(spark):
     total, count, left, right = 10**15 + 37, 10**12 + 1, 3 * 10**12 + 7, 7 * 10**12 + 3
     counts = [("en", "", 0, total), ("en", "a", 1, left), ("en", "b", 1, right), ("en", "a b", 2, count)]
-    scored = collocations.scored_phrases(spark.createDataFrame(counts, "lang STRING, phrase STRING, length INT, count BIGINT"))
+    schema = "lang STRING, phrase STRING, length INT, count BIGINT"
+    scored = collocations.scored_phrases(spark.createDataFrame(counts, schema))
     assert scored.first().score == 1000 * count * total // (left * right)
 
 
@@ -90,9 +94,9 @@ def test_one_rollup_of_the_longest_windows_counts_every_order(spark):
     assert found == all_phrases([piece[:2] for piece in pieces], 4)
 
 
-def test_texts_are_cut_at_rare_words_and_pairs(spark):
+def test_texts_are_cut_between_rare_pairs(spark):
     fragments = frequent_fragments(corpus(spark, [("en", "a b rare a b b. a b c, c c")]), 3)
-    assert set(bag(fragments, "fragment", "weight")) == {("a b", 3), ("b", 1), ("c", 3), (None, 1)}
+    assert set(bag(fragments, "fragment", "weight")) == {("a b", 3), ("b", 1), ("c", 3), ("rare", 1)}
 
 
 def test_an_overfull_filter_changes_no_count(spark, monkeypatch):
