@@ -25,7 +25,8 @@ WITHIN, CONTENT = 0, 1
 _INTERRUPTING = """ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo byline tags hidden
     newsletter subscribe signup login cookie cookies consent gdpr notice banner popup modal dialog"""
 _SURROUNDING = """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead
-    footer copyright disclaimer sidebar aside widget teaser posts articles stories comment comments reply replies respond"""
+    footer copyright disclaimer sidebar aside widget teaser posts articles stories
+    comment comments reply replies respond"""
 _EVERYDAY = "foot side related recommended share sharing social responses"
 _ROLES = "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar"
 

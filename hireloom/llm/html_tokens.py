@@ -162,7 +162,8 @@ def _events(html: str, root: Element) -> Iterator[tuple[Element, str | None, boo
                 yield from close(ended)
         if piece["slash"]:
             continue
-        while not (is_inline or tag == "br" or _is_box(current)) and current.block.tag in ("p", *_ENDED_BY.get(tag, ())):
+        ended_tags = () if is_inline or tag == "br" else ("p", *_ENDED_BY.get(tag, ()))
+        while current.block.tag in ended_tags and not _is_box(current):
             yield from close(current.block)
         current = _child(current, tag, piece["attributes"])
         open_named[tag].append(current)

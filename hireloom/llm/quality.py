@@ -96,7 +96,8 @@ def calibrate(
     holdout = with_signals(labelled).where("NOT base_failed")
     rungs = ", ".join(_first_failing_rung(rule) for rule in RULES.values())
     texts = project(holdout, "stratum is_good", text_key=DOCUMENT_KEY["text_key"], rungs=f"array({rungs})")
-    distinct = texts.groupBy("stratum", "text_key", "rungs").agg(*named(is_good="max(is_good)", first="array_min(rungs)"))
+    per_text = named(is_good="max(is_good)", first="array_min(rungs)")
+    distinct = texts.groupBy("stratum", "text_key", "rungs").agg(*per_text)
 
     # The last "rule" stands for all rules together. Junk is credited only to the rules that catch it first.
     per_rule = distinct.selectExpr("*", "posexplode(array_append(rungs, first)) AS (rule, rung)")

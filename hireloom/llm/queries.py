@@ -97,7 +97,8 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages as whole-file gzip streams, make these seekable, and list each record as read back."""
     folder = folder or scratch_path(spark, "web-archives")
-    streams = web_archives.write_archives(spread(read(spark, data_dir, "pages")), f"{folder}/streams", revisit_from=1000)
+    pages = spread(read(spark, data_dir, "pages"))
+    streams = web_archives.write_archives(pages, f"{folder}/streams", revisit_from=1000)
     web_archives.normalise(streams, f"{folder}/seekable")
     return web_archives.audit(spark, f"{folder}/seekable")
 

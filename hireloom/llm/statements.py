@@ -42,7 +42,8 @@ WITH lowered AS (
     JOIN counts rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest
 WHERE NOT EXISTS (
     FROM counts longer WHERE longer.lang = weakest.lang AND len(longer.words) > len(weakest.words) AND longer.f >= a

@@ -151,7 +151,8 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of every response and revisit; null HTML if a revisit's original is missing."""
     index = read_index(spark, folder)
-    responses, revisits = (_captures(index.where(f"record_type = '{kind}'"), folder) for kind in ("response", "revisit"))
+    responses = _captures(index.where("record_type = 'response'"), folder)
+    revisits = _captures(index.where("record_type = 'revisit'"), folder)
     return project(_resolved(responses, revisits, "payload"), "page_id url", html="string(payload)")
 
 

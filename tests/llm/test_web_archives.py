@@ -82,7 +82,8 @@ def test_single_records_are_fetched_by_url_and_a_revisit_stores_no_payload(spark
     wanted = web_archives.read_index(spark, folder).where("url IN ('https://a.example/5', 'https://a.example/9')")
     revisit, response = web_archives.read_records(wanted, folder).orderBy("url").collect()
     assert (revisit.payload, response.payload) == (b"", LARGE.encode())
-    assert (revisit.fields["warc-refers-to"], revisit.fields["warc-date"]) == (response.record_id, "2025-03-04T12:00:00Z")
+    assert revisit.fields["warc-refers-to"] == response.record_id
+    assert revisit.fields["warc-date"] == "2025-03-04T12:00:00Z"
     digest = f"sha1:{base64.b32encode(hashlib.sha1(LARGE.encode()).digest()).decode()}"
     assert revisit.fields["warc-payload-digest"] == response.fields["warc-payload-digest"] == digest
 
@@ -119,7 +120,7 @@ def test_headers_may_be_folded_and_end_lines_without_a_return():
     assert read_head(stream) is None
 
 
-@pytest.mark.parametrize("data", [b"<html>", b"WARC/1.1\r\nA: b", b"WARC/1.1\r\n\r\n", b"WARC/1.1\nContent-Length: 9\n\nab"])
+@pytest.mark.parametrize("data", [b"<html>", b"WARC/1.1\nA: b", b"WARC/1.1\n\n", b"WARC/1.1\nContent-Length: 9\n\nab"])
 def test_broken_framing_is_reported(data):
     stream = io.BytesIO(data)
     with pytest.raises(DamagedArchive):
