@@ -25,6 +25,11 @@ class FileSystem:
         """The bytes of a file, or of all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders in a folder."""
+        entries = self._fs.listStatus(self._path(path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def qualified(self, path: str) -> str:
         """The full URI of ``path``, which means the same to readers that do not know Spark's default file system."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()

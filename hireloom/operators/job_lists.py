@@ -139,21 +139,19 @@ def listed(jobs: DataFrame, view: ListView) -> DataFrame:
     return numbered(shown, [], [*_missing_last(sorts[view.sort], view.descending), "job_id"])
 
 
-def looked_up(jobs: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each distinct row of ``keys(lookup_by, lookup_key)``, the jobs with exactly that id, url or status.
+def looked_up(keys: DataFrame, hits: DataFrame, split: bool = True) -> DataFrame:
+    """For each distinct row of ``keys(lookup_by, lookup_key)``, its ``hits``: jobs with these two columns as well.
 
-    Closed jobs are found too, and a key's jobs are ranked newest first. A key that finds nothing gives one row
-    that is not ``found``.
+    A key's jobs are ranked newest first. A key that finds nothing gives one row that is not ``found``. Pass ``split``
+    unless every key is known to find few jobs.
     """
-    indexed = jobs.selectExpr("*", "stack(3, 'id', id, 'url', job_url, 'status', status) AS (lookup_by, lookup_key)")
-    key = ["lookup_by", "lookup_key"]
-    wanted = keys.where("lookup_key IS NOT NULL").distinct()
-    columns = "title employer job_url status outcome closed_at"
-    hits = project(attach(indexed, wanted, key, "left_semi"), *key, columns, "discovered_at", job_id="id")
-    ranked = numbered(hits, key, ["discovered_at DESC", "job_id"], split=has_large_group(jobs, ["status"]))
-    misses = derive(wanted.join(hits.select(*key).distinct(), key, "left_anti"), rank="1L")
-    both = derive(ranked.unionByName(misses, allowMissingColumns=True), found="job_id IS NOT NULL")
-    return project(both, *key, "rank found job_id", columns)
+    key, columns = ["lookup_by", "lookup_key"], "title employer job_url status outcome closed_at"
+    found = project(hits, *key, columns, "discovered_at", job_id="id", found="true")
+    # Each key stands behind its own jobs, so it comes first just if it has none.
+    blanks = derive(keys.where("lookup_key IS NOT NULL").distinct(), found="false")
+    both = found.unionByName(blanks, allowMissingColumns=True)
+    ranked = numbered(both, key, ["found DESC", "discovered_at DESC", "job_id"], split=split)
+    return project(ranked.where("found OR rank = 1"), *key, "rank found job_id", columns)
 
 
 def _missing_last(values: Sequence[str], descending: bool) -> list[str]:
@@ -267,13 +265,11 @@ def unfinished_tasks(jobs: DataFrame) -> DataFrame:
     )
 
 
-def status_totals(jobs: DataFrame) -> DataFrame:
-    """Count and latest ``updated_at`` per status, of a table or a stream; the input of ``revisions``."""
-    return jobs.groupBy("status").agg(*named(total="count(*)", latest_updated_at="max(updated_at)"))
-
-
 def revisions(totals: DataFrame, status_filters: Sequence[Sequence[str]]) -> DataFrame:
-    """For each filter a token that changes whenever its job list does. An empty filter means all jobs."""
+    """For each filter a token that changes whenever its job list does. An empty filter means all jobs.
+
+    ``totals`` has each ``status`` with its ``total`` and ``latest_updated_at``.
+    """
     conditions = {
         ",".join(sorted(set(statuses))) or "all": one_of("status", statuses) if statuses else "true"
         for statuses in status_filters

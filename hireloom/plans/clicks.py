@@ -11,6 +11,7 @@ from hireloom.operators import clicks as ops
 from hireloom.operators import funnel
 from hireloom.operators.clicks import ClickFilter
 from hireloom.session import spread
+from hireloom.sources.layout import Layout, in_days
 from hireloom.sources.store import Store
 from hireloom.sources.tables import JOBS, LINK_HITS, STAGE_EVENTS, TRACER_LINKS, Table
 
@@ -19,6 +20,7 @@ CLICKS = Table(
     """link_id STRING, job_id STRING, clicked_at BIGINT, request_id STRING, is_likely_bot BOOLEAN,
     device_type STRING, ua_family STRING, os_family STRING, referrer_host STRING, ip_hash STRING,
     fingerprint STRING""",
+    layout=Layout(day_of="clicked_at"),
 )
 
 STATS_PERIOD = ClickFilter(
@@ -28,7 +30,7 @@ STATS_PERIOD = ClickFilter(
 
 
 def ingest_clicks(store: Store, hits: DataFrame, load: str | None = None, as_links_stood: bool = False) -> None:
-    """Append a batch of hits to the click table.
+    """Append a batch of hits to the click table, which is partitioned by UTC day.
 
     Hits have no key, so either hand each batch in once or name it: a ``load`` of the same name is stored only once.
     """
@@ -36,15 +38,16 @@ def ingest_clicks(store: Store, hits: DataFrame, load: str | None = None, as_lin
         if store.mark(f"click load {load}"):
             return
         store.set_mark(f"click load {load}", True)
-    store.commit(append={CLICKS: ops.resolve(hits, store.read(TRACER_LINKS), as_links_stood)})
+    links = store.read_matching(TRACER_LINKS, hits, ["token"])
+    store.commit(append={CLICKS: ops.resolve(spread(hits), links, as_links_stood)})
 
 
-def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clicks(spark: SparkSession, data_dir: str, only: ClickFilter = ClickFilter()) -> DataFrame:
     """A store's click table, which needs no raw hits; where there is none, the hits resolved on the fly."""
     store = Store.view(spark, data_dir)
     if store.holds(CLICKS):
-        return store.read(CLICKS)
-    return ops.resolve(spread(store.read(LINK_HITS), "token"), store.read(TRACER_LINKS))
+        return only.apply(store.read(CLICKS, in_days(only.start, only.end)))
+    return only.apply(ops.resolve(spread(store.read(LINK_HITS), "token"), store.read(TRACER_LINKS)))
 
 
 def click_history(
@@ -56,21 +59,21 @@ def click_history(
     """
     store = Store.sandbox(spark, data_dir)
     if not store.holds(CLICKS):
-        ingest_clicks(store, spread(store.read(LINK_HITS)), as_links_stood=True)
-    clicks = only.apply(store.read(CLICKS)).where("true" if include_bots else "NOT is_likely_bot")
+        ingest_clicks(store, store.read(LINK_HITS), as_links_stood=True)
+    clicks = _clicks(spark, store.root, only).where("true" if include_bots else "NOT is_likely_bot")
     return ops.daily_history(clicks, store.read(TRACER_LINKS), store.read(JOBS))
 
 
 def click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw short-link hits stored as anonymous clicks, with bot flag and visitor fingerprint."""
-    store = Store.sandbox(spark, data_dir)
-    ingest_clicks(store, spread(LINK_HITS.read(spark, data_dir)))
+    store = Store.sandbox(spark, data_dir, without=[CLICKS])
+    ingest_clicks(store, store.read(LINK_HITS))
     return project(store.read(CLICKS), "link_id job_id clicked_at request_id is_likely_bot ip_hash fingerprint")
 
 
 def click_report(spark: SparkSession, data_dir: str, only: ClickFilter = ClickFilter(), limit: int = 20) -> DataFrame:
     """Click totals, the daily series and the top jobs and links, with and without bots."""
-    return ops.report(only.apply(_clicks(spark, data_dir)), JOBS.read(spark, data_dir), limit)
+    return ops.report(_clicks(spark, data_dir, only), JOBS.read(spark, data_dir), limit)
 
 
 def click_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def click_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_link_stats(spark: SparkSession, data_dir: str, only: ClickFilter = STATS_PERIOD) -> DataFrame:
     """Click statistics of every link in a period, ranked within its job; unclicked links are kept."""
-    clicks = only.apply(_clicks(spark, data_dir))
+    clicks = _clicks(spark, data_dir, only)
     return ops.ranked_link_activity(TRACER_LINKS.read(spark, data_dir), clicks)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.operators import job_lists, job_text, job_updates, scoring
-from hireloom.operators.grouping import numbered
+from hireloom.operators.grouping import has_large_group, numbered
 from hireloom.operators.job_updates import PATCH_FIELDS, PatchFields
 from hireloom.operators.scoring import Scorer, ScoringRules
 from hireloom.plans.clicks import CLICKS
@@ -173,20 +173,31 @@ def job_lookup(
 ) -> DataFrame:
     """The jobs, closed ones included, that any number of ids, URLs and statuses find, and the keys that find none.
 
-    Keys are lists or one-column tables. They default to the jobs that mail is linked to and the saved job pages.
+    Keys are lists or one-column tables. They default to the jobs that mail is linked to and the saved job pages. Each
+    kind of key is pushed into a scan of its own, and a kind without keys costs none.
     """
+    store = Store.view(spark, data_dir)
     if ids is None:
-        ids = INBOX_MESSAGES.read(spark, data_dir).select("matched_job_id")
+        ids = store.read(INBOX_MESSAGES).select("matched_job_id")
     if urls is None:
-        urls = CRAWL_PAGES.read(spark, data_dir).where("kind = 'detail'").select("url")
-
-    def as_keys(kind: str, keys: DataFrame | Sequence[str]) -> DataFrame:
-        if not isinstance(keys, DataFrame):
-            keys = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
-        return project(keys.toDF("key"), lookup_by=literal(kind), lookup_key="key")
-
-    keys = reduce(DataFrame.union, map(as_keys, ("id", "url", "status"), (ids, urls, statuses)))
-    return job_lists.looked_up(JOBS.read(spark, data_dir), keys)
+        urls = store.read(CRAWL_PAGES).where("kind = 'detail'").select("url")
+
+    def as_table(column: str, given: DataFrame | Sequence[str]) -> DataFrame:
+        if not isinstance(given, DataFrame):
+            given = spark.createDataFrame(pa.table({column: pa.array(given, pa.string())}))
+        return project(given.toDF(column), **{column: f"string({column})"}).dropna()
+
+    def labelled(tables: dict[str, DataFrame]) -> DataFrame:
+        kinds = {"id": "'id'", "job_url": "'url'", "status": "'status'"}
+        parts = [derive(rows, lookup_by=kinds[column], lookup_key=column) for column, rows in tables.items()]
+        return reduce(DataFrame.union, parts)
+
+    keys = {column: as_table(column, given) for column, given in (("id", ids), ("job_url", urls), ("status", statuses))}
+    hits = {column: store.read_matching(JOBS, keys[column], [column]) for column in ("id", "job_url")}
+    # Updates change a job's status, so it is matched only after they have superseded the older rows.
+    hits["status"] = JOBS.layout.matching(keys["status"], ["status"])(store.read(JOBS))
+    wanted = labelled(keys).select("lookup_by", "lookup_key")
+    return job_lists.looked_up(wanted, labelled(hits), split=has_large_group(hits["status"], ["status"]))
 
 
 def job_list_by_salary(

@@ -11,7 +11,7 @@ from hireloom.operators import inbox, job_updates, replay, stage_log, stage_move
 from hireloom.plans.inbox import REVIEW_REQUESTS, SYNC_RUNS, counted_into_runs
 from hireloom.plans.jobs import ACTION_REQUESTS, PATCH_REQUESTS
 from hireloom.plans.ledger import unhandled
-from hireloom.plans.stages import CORRECTION_REQUESTS, STAGE_REQUESTS
+from hireloom.plans.stages import CORRECTION_REQUESTS, STAGE_REQUESTS, stage_corrections
 from hireloom.session import materialize, run_together
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, INBOX_MESSAGES, JOBS, STAGE_EVENTS, Table
@@ -42,13 +42,12 @@ def replay_requests(store: Store, log: DataFrame, patch_all_fields: bool = False
     )
 
     runs = counted_into_runs(store, inbox.decision_counters(decided))
-    commit = partial(store.commit, upsert={JOBS: changed_jobs, INBOX_MESSAGES: decided, SYNC_RUNS: runs})
-    appended = STAGE_EVENTS.conform(replay.appended_events(history))
-    if corrections.isEmpty():
-        commit(append=checked | {STAGE_EVENTS: appended})
-    else:
-        corrected = stage_log.corrected_log(events, stage_log.apply_corrections(events, corrections))
-        commit(append=checked, replace={STAGE_EVENTS: corrected.unionByName(appended)})
+    targets = store.read_matching(STAGE_EVENTS, project(corrections, id="target_id"), ["id"])
+    stage_corrections(store, targets, corrections)
+    store.commit(
+        upsert={JOBS: changed_jobs, INBOX_MESSAGES: decided, SYNC_RUNS: runs},
+        append=checked | {STAGE_EVENTS: replay.appended_events(history)},
+    )
 
 
 def _checked_requests(store: Store, log: DataFrame, patchable: job_updates.PatchFields) -> dict[Table, DataFrame]:

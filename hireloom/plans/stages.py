@@ -12,6 +12,7 @@ from hireloom.operators.app_log import requests
 from hireloom.operators.grouping import attach
 from hireloom.plans.ledger import ledger, unhandled
 from hireloom.session import materialize, spread
+from hireloom.sources.partitions import rewrite_where_found
 from hireloom.sources.store import Changes, Store
 from hireloom.sources.tables import APP_LOG, JOBS, STAGE_EVENTS
 
@@ -21,17 +22,21 @@ CORRECTION_REQUESTS = ledger("stage_correction_requests")
 UPGRADE_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 
+def _jobs_named(store: Store, rows: DataFrame, column: str) -> DataFrame:
+    return store.read_matching(JOBS, project(rows, id=column), ["id"])
+
+
 def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Changes | None = None) -> None:
     """Log an event per move and update the moved jobs, in one commit with the caller's own changes."""
-    own_events = store.read(STAGE_EVENTS).join(project(moves, application_id="job_id"), "application_id", "left_semi")
+    own_events = store.read_matching(STAGE_EVENTS, project(moves, application_id="job_id"), ["application_id"])
     events = stage_moves.as_events(moves, own_events)
-    moved = stage_moves.apply_moves(store.read(JOBS), moves)
+    moved = stage_moves.apply_moves(_jobs_named(store, moves, "job_id"), moves)
     store.commit(append={STAGE_EVENTS: events, **append}, upsert={JOBS: moved, **(upsert or {})})
 
 
 def track_stages(store: Store, log: DataFrame, log_events: bool = True) -> None:
     """Apply the log's new ``stage_log`` requests. Without ``log_events`` only the jobs change, not the stage log."""
-    jobs = store.read(JOBS)
+    jobs = _jobs_named(store, log.where("name = 'stage_log'"), "target_id")
     asked = unhandled(store, STAGE_REQUESTS, spread(log, "seq"), "stage_log")
     checked = materialize(stage_moves.check_requests(asked, jobs))
     moves = checked.where("verdict = 'ok'").drop("payload")
@@ -51,18 +56,27 @@ def tracked_applications(store: Store) -> DataFrame:
 def correct_events(store: Store, log: DataFrame) -> DataFrame:
     """Apply the log's new edits and deletions of stage events, and recompute the state of their jobs.
 
-    Returns the corrected events, deleted ones included.
+    Only the partitions of the stage log that hold a corrected event are rewritten. Returns these events, deleted ones
+    included.
     """
-    events = store.read(STAGE_EVENTS)
-    asked = unhandled(store, CORRECTION_REQUESTS, log, "stage_edit", "stage_delete")
-    checked = materialize(stage_log.check_corrections(asked, events))
-    corrected = materialize(stage_log.apply_corrections(events, checked))
-    corrected_log = stage_log.corrected_log(events, corrected)
-    store.commit(
-        replace={STAGE_EVENTS: corrected_log},
-        upsert={JOBS: stage_log.restate_corrected_jobs(store.read(JOBS), corrected_log, corrected)},
-        append={CORRECTION_REQUESTS: checked},
-    )
+    asked = materialize(unhandled(store, CORRECTION_REQUESTS, log, "stage_edit", "stage_delete"))
+    targets = store.read_matching(STAGE_EVENTS, project(asked, id="target_id"), ["id"])
+    checked = materialize(stage_log.check_corrections(asked, targets))
+    corrected = stage_corrections(store, targets, checked)
+    own_events = store.read_matching(STAGE_EVENTS, corrected, ["application_id"])
+    restated = stage_log.restate_corrected_jobs(_jobs_named(store, corrected, "application_id"), own_events, corrected)
+    store.commit(upsert={JOBS: restated}, append={CORRECTION_REQUESTS: checked})
+    return corrected
+
+
+def stage_corrections(store: Store, targets: DataFrame, checked: DataFrame) -> DataFrame:
+    """Make the ``checked`` corrections part of the store's next commit, and return the corrected ``targets``."""
+
+    def edit(events: DataFrame) -> DataFrame:
+        return stage_log.corrected_log(events, corrected.join(events, "id", "left_semi"))
+
+    corrected = materialize(stage_log.apply_corrections(targets, checked))
+    rewrite_where_found(store, STAGE_EVENTS, corrected.select("application_id", "id"), edit)
     return corrected
 
 

@@ -19,6 +19,13 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Stream state lies on disk instead of the heap, and a batch saves only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_DEFAULTS = QUERY_DEFAULTS | {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 _written_steps: ContextVar[list[str]] = ContextVar("written_steps")
@@ -32,7 +39,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def apply_query_defaults(spark: SparkSession) -> None:
     """Give a session of the caller's own the ``QUERY_DEFAULTS`` that it has not set itself."""
-    for name, value in QUERY_DEFAULTS.items():
+    _set_unless_set(spark, QUERY_DEFAULTS)
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Give the streams that start from now on the ``STATE_DEFAULTS`` that the session has not set itself."""
+    _set_unless_set(spark, STATE_DEFAULTS)
+
+
+def _set_unless_set(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from hireloom.filesystem import FileSystem
 
+type Location = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -21,7 +23,7 @@ class Manifest:
 
     version: int = 0
     data_dir: str | None = None
-    tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    tables: dict[str, Location] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
@@ -33,7 +35,13 @@ class Manifest:
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return cls(**json.loads(files.read_text(_path(root, version)))) if version else cls(data_dir=data_dir)
+        return cls.at(spark, root, version, data_dir)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, version: int, data_dir: str | None) -> Manifest:
+        if not version:
+            return cls(data_dir=data_dir)
+        return cls(**json.loads(FileSystem(spark, root).read_text(_path(root, version))))
 
     def publish(self, spark: SparkSession, root: str) -> bool:
         """False if another job has published this version first."""

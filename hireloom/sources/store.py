@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.filesystem import FileSystem
-from hireloom.functions.sql import literal
-from hireloom.operators.grouping import attach
 from hireloom.session import run_together, scratch_path
-from hireloom.sources.manifest import Manifest
+from hireloom.sources.layout import Narrowing, bucket_count
+from hireloom.sources.manifest import Location, Manifest
 from hireloom.sources.tables import Table
 
 Changes = Mapping[Table, DataFrame]
@@ -37,7 +36,8 @@ class Store:
     """A consistent view of the tables under ``root``, as of opening or its own last commit.
 
     In a new store the input tables start out as those in ``data_dir`` if it is given, all others empty.
-    *Marks* are small named values, such as a stream's last batch, committed along with the tables.
+    *Marks* are small named values, such as a stream's last batch, committed along with the tables. Those whose
+    names begin with ``stream`` belong to a stream's saved progress.
     """
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None) -> None:
@@ -45,13 +45,20 @@ class Store:
         self._manifest = Manifest.latest(spark, root, data_dir)
         self._used_tables: set[str] = set()
         self._new_marks: dict[str, Any] = {}
+        self._staged: dict[str, Location] = {}
 
     @classmethod
-    def sandbox(cls, spark: SparkSession, data_dir: str) -> Store:
-        """A new store in the session's shared folder that starts from a folder of tables or another store."""
+    def sandbox(cls, spark: SparkSession, data_dir: str, without: Iterable[Table] = ()) -> Store:
+        """A new store in the session's shared folder that starts from a folder of tables or another store.
+
+        Work that is done only once stays done, but streams start from the beginning, and ``without`` their outputs.
+        """
         root, origin = scratch_path(spark, "store"), Manifest.latest(spark, str(data_dir), str(data_dir))
         if origin.version:
-            Manifest(1, origin.data_dir, origin.tables).publish(spark, root)
+            emptied = {table.name for table in without}
+            tables = {name: location for name, location in origin.tables.items() if name not in emptied}
+            marks = {name: value for name, value in origin.marks.items() if not name.startswith("stream ")}
+            Manifest(1, origin.data_dir, tables, marks).publish(spark, root)
         return cls(spark, root, origin.data_dir)
 
     @classmethod
@@ -63,36 +70,32 @@ class Store:
     def data_dir(self) -> str | None:
         return self._manifest.data_dir
 
+    @property
+    def version(self) -> int:
+        return self._manifest.version
+
     def reopened(self) -> Store:
         return Store(self.spark, self.root, self.data_dir)
 
-    def read(self, table: Table) -> DataFrame:
+    def location(self, table: Table) -> Location:
         self._used_tables.add(table.name)
-        return table.scan(self.spark, **table.location(self._manifest))
+        return self._staged.get(table.name) or table.location(self._manifest)
 
-    def read_matching(self, table: Table, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows that agree with some row of ``batch`` on ``columns``, which updates must never change.
+    def read(self, table: Table, narrowed: Narrowing | None = None) -> DataFrame:
+        return table.scan(self.spark, **self.location(table), narrowed=narrowed)
 
-        The batch's range of the first column prunes the scan, and a small batch shuffles nothing of the table.
-        """
+    def read_matching(self, table: Table, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that agree with some row of ``batch`` on ``columns``, which updates must never change."""
         if not self.holds(table):
             return table.empty(self.spark)
-        keys, first = batch.select(*columns), columns[0]
-        low, high = keys.selectExpr(f"min({first})", f"max({first})").first()
-        in_range = f"{first} IS NULL OR ({first} >= {literal(low)} AND {first} <= {literal(high)})"
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return attach(rows.where(in_range), keys.distinct(), columns, "left_semi")
-
-        return table.scan(self.spark, **table.location(self._manifest), narrowed=narrowed)
+        return self.read(table, table.layout.matching(batch, columns, bucket_count(self.location(table)["folders"])))
 
     def last_change(self, table: Table) -> list[str]:
         """A value that differs after every commit to ``table``."""
-        return [folders[-1] for folders in table.location(self._manifest).values() if folders]
+        return [folders[-1] for folders in self.location(table).values() if folders]
 
     def holds(self, table: Table) -> bool:
-        self._used_tables.add(table.name)
-        return any(table.location(self._manifest).values())
+        return any(self.location(table).values())
 
     def mark(self, name: str) -> Any:
         return self._manifest.marks.get(name)
@@ -101,6 +104,10 @@ class Store:
         """Set a mark as part of the next commit."""
         self._new_marks[name] = value
 
+    def stage(self, table: Table, folders: list[str]) -> None:
+        """Make finished ``folders`` the whole of a table as part of the next commit. This view has them at once."""
+        self._staged[table.name] = {"folders": folders, "updates": []}
+
     def new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
@@ -119,43 +126,43 @@ class Store:
                 if table.name in writes:
                     raise ValueError(f"a commit can change {table.name} in one way only")
                 writes[table.name] = partial(step, table, rows)
-        self._publish(dict(zip(writes, run_together(self.spark, list(writes.values())))), marks)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder with its updates folded in."""
-        self.commit(replace={table: self.read(table)})
-
-    def _append(self, table: Table, rows: DataFrame) -> dict:
-        location = table.location(self._manifest)
+        try:
+            self._publish(self._staged | dict(zip(writes, run_together(self.spark, list(writes.values())))), marks)
+        finally:
+            self._staged = {}
+
+    def compact(self, table: Table, n_buckets: int | None = None) -> None:
+        """Rewrite a table with its updates folded in, into so many buckets or as many as its size calls for."""
+        self.stage(table, self._replace(table, self.read(table), n_buckets)["folders"])
+        self.commit()
+
+    def _append(self, table: Table, rows: DataFrame) -> Location:
+        location = self.location(table)
         kept, folded = self._split_off_small(location["folders"], _MANY_FOLDERS)
         if folded:
             rows = table.scan(self.spark, folded).unionByName(table.conform(rows))
-        return location | {"folders": [*kept, self._write(table, rows)]}
+        return location | {"folders": [*kept, *table.write(rows, self.root)]}
 
-    def _upsert(self, table: Table, rows: DataFrame) -> dict:
-        location = table.location(self._manifest)
+    def _upsert(self, table: Table, rows: DataFrame) -> Location:
+        location = self.location(table)
         kept, folded = self._split_off_small(location["updates"], _MANY_UPDATES)
         if folded:
             rows = table.overlay([*(table.scan(self.spark, [folder]) for folder in folded), table.conform(rows)])
-        return location | {"updates": [*kept, self._write(table, rows)]}
+        return location | {"updates": [*kept, *table.write(rows, self.root)]}
 
     def _split_off_small(self, folders: list[str], many: int) -> tuple[list[str], list[str]]:
-        """Cut ``many`` or more folders before the store's oldest one that is no larger than all later ones together."""
-        if len(folders) >= many:
-            files = FileSystem(self.spark, self.root)
-            sizes = [files.size(folder) for folder in folders if folder.startswith(f"{self.root}/")]
-            for place in range(-len(sizes), -1):
+        """Of ``many`` own folders that are no buckets, split off those from the first that the later ones outweigh."""
+        own = [folder for folder in folders if folder.startswith(f"{self.root}/") and bucket_count([folder]) == 1]
+        if len(own) >= many:
+            sizes = list(map(FileSystem(self.spark, self.root).size, own))
+            for place in range(len(own) - 1):
                 if sizes[place] <= sum(sizes[place + 1 :]):
-                    return folders[:place], folders[place:]
+                    return [folder for folder in folders if folder not in own[place:]], own[place:]
         return folders, []
 
-    def _replace(self, table: Table, rows: DataFrame) -> dict:
-        return {"folders": [self._write(table, rows)], "updates": []}
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self.new_folder(table.name)
-        table.conform(rows).write.parquet(folder)
-        return folder
+    def _replace(self, table: Table, rows: DataFrame, n_buckets: int | None = None) -> Location:
+        n_buckets = n_buckets or table.layout.buckets_for(self.spark, sum(self.location(table).values(), []))
+        return {"folders": table.write(rows, self.root, n_buckets), "updates": []}
 
     def _publish(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         """Add the next manifest, on top of other jobs' commits as long as they touched other things."""

@@ -6,7 +6,7 @@ simply yield nulls for it. Only a tree, whose depth no schema can foresee, takes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from hireloom.filesystem import FileSystem
 from hireloom.operators.grouping import attach
 from hireloom.session import apply_query_defaults
-from hireloom.sources.manifest import Manifest
+from hireloom.sources.layout import Layout, Narrowing, read_folders
+from hireloom.sources.manifest import Location, Manifest
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class Table:
     """A named Parquet table.
 
     ``key`` identifies a row, for tables whose rows get updated. ``tree`` names a struct column that may be nested
-    deeper than declared. An input table that ``is_optional`` counts as empty where it is missing.
+    deeper than declared. An input table that ``is_optional`` counts as empty where it is missing. The ``layout``
+    applies to what the library writes; input files may lie in any order.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Table:
     key: tuple[str, ...] = ()
     tree: str | None = None
     is_optional: bool = False
+    layout: Layout = Layout()
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -44,7 +47,7 @@ class Table:
         """The table in a folder of Parquet tables, or its current state if the folder is a store."""
         return self.scan(spark, **self.location(Manifest.latest(spark, str(data_dir), str(data_dir))))
 
-    def location(self, manifest: Manifest) -> dict[str, list[str]]:
+    def location(self, manifest: Manifest) -> Location:
         is_given = manifest.data_dir is not None and self in INPUT_TABLES
         unwritten = {"folders": [self.path(manifest.data_dir)] if is_given else [], "updates": []}
         return manifest.tables.get(self.name, unwritten)
@@ -54,14 +57,18 @@ class Table:
         spark: SparkSession,
         folders: Sequence[str],
         updates: Sequence[str] = (),
-        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrowed: Narrowing | None = None,
     ) -> DataFrame:
         """The rows in ``folders`` as superseded by each of ``updates`` in turn, all ``narrowed`` beforehand."""
         apply_query_defaults(spark)
         if self.is_optional:
             folders = [folder for folder in folders if FileSystem(spark, folder).exists(folder)]
         layers = [folders, *([folder] for folder in updates)]
-        return self.overlay([narrowed(self._files(spark, layer)) for layer in layers])
+        return self.overlay([self._layer(spark, layer, narrowed) for layer in layers])
+
+    def write(self, rows: DataFrame, root: str, n_buckets: int = 1) -> list[str]:
+        """Write rows in this table's schema and layout to new folders under ``root``, and return these."""
+        return self.layout.write(self.conform(rows), f"{root}/{self.name}", n_buckets)
 
     def overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """The rows of all layers, except those whose key recurs in a later one."""
@@ -71,11 +78,15 @@ class Table:
             surviving.append(attach(rows, later_keys, self.key, "left_anti"))
         return reduce(DataFrame.unionByName, surviving)
 
-    def _files(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    def _layer(self, spark: SparkSession, folders: Sequence[str], narrowed: Narrowing | None) -> DataFrame:
         if not folders:
             return self.empty(spark)
-        if self.tree is None:
-            return spark.read.schema(self.ddl).parquet(*folders)
+        scans = read_folders(spark, self.ddl, folders) if self.tree is None else [self._with_tree(spark, folders)]
+        # Partition columns come last and are there only to be narrowed by.
+        kept = [(narrowed(rows) if narrowed else rows, rows.columns[len(self.types) :]) for rows in scans]
+        return reduce(DataFrame.union, [rows.drop(*partitions) if partitions else rows for rows, partitions in kept])
+
+    def _with_tree(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         written = spark.read.option("mergeSchema", True).parquet(*folders).schema
         trees = [field for field in written if field.name == self.tree and isinstance(field.dataType, StructType)]
         fields = [trees[0] if trees and field.name == self.tree else field for field in StructType.fromDDL(self.ddl)]
@@ -110,6 +121,7 @@ JOBS = Table(
     suitability_reason STRING, sponsor_match_score INT, sponsor_names ARRAY<STRING>,
     tailored_headline STRING, tailored_summary STRING, selected_project_ids ARRAY<STRING>""",
     key=("id",),
+    layout=Layout(("id", "job_url")),
 )
 
 STAGE_EVENTS = Table(
@@ -117,6 +129,7 @@ STAGE_EVENTS = Table(
     """id STRING, application_id STRING, title STRING, group_id STRING, to_stage STRING,
     occurred_at BIGINT, metadata STRING, outcome STRING, from_stage STRING, request_seq BIGINT""",
     key=("id",),
+    layout=Layout(("application_id", "id")),
 )
 
 FEED_RECORDS = Table(
@@ -143,6 +156,7 @@ TRACER_LINKS = Table(
     destination_url STRING, is_active BOOLEAN, created_at STRING, updated_at STRING,
     destination_url_hash STRING""",
     key=("id",),
+    layout=Layout(("token",)),
 )
 
 LINK_HITS = Table(
@@ -158,6 +172,7 @@ INBOX_MESSAGES = Table(
     stage_event_payload STRING, processing_status STRING, review_status STRING, matched_job_id STRING,
     decided_at BIGINT""",
     key=("id",),
+    layout=Layout(("external_message_id",)),
 )
 
 MAIL_FETCHES = Table(

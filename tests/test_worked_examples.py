@@ -559,3 +559,53 @@ def test_product_usage_buckets(spark, tables):
     ]
     buckets = logs.product_usage_buckets(spark, tables(app_log=log))
     assert values(buckets, "bucket users events") == [("1", 1, 1), ("2_5", 2, 7), ("6_20", 1, 6)]
+
+
+def test_sync_runs_are_numbered_newest_first_and_ties_go_by_id(spark, tables):
+    starts = [("me", "old", 0), ("me", "old", 9), ("me", "tie b", 5), ("me", "tie a", 5), ("you", "only", 1)]
+    fetches = [
+        fetch(seq, str(seq), account_key=account, sync_run_id=run, fetched_at=NOON + timedelta(hours=hour))
+        for seq, (account, run, hour) in enumerate(starts)
+    ]
+    assert values(inbox.inbox_run_counters(spark, tables(mail_fetches=fetches)), "account_key recency sync_run_id") == [
+        ("me", 1, "tie a"),
+        ("me", 2, "tie b"),
+        ("me", 3, "old"),
+        ("you", 1, "only"),
+    ]
+
+
+def test_keyword_terms_are_distinct_and_never_the_employer(spark, tables):
+    listed = [
+        job("a", skills=" SQL,acme|sql\nGo, ,Rust", tailored_skills='["ignored"]'),
+        job("b", employer=" ", skills="", tailored_skills='["Java", {"name": "Group"}]'),
+        job("c", employer=""),
+    ]
+    assert values(jobs.job_keyword_terms(spark, tables(jobs=listed)), "job_id terms keywords search_phrase") == [
+        ("a", ["SQL", "Go", "Rust"], ["SQL", "Go"], '"Acme" "SQL" "Go"'),
+        ("b", ["Java"], ["Java"], '"Java"'),
+        ("c", [], [], None),
+    ]
+
+
+def test_salary_bounds_come_from_amounts_before_text(spark, tables):
+    listed = [
+        job("a", salary_min_amount=float("nan"), salary_max_amount=70.5, salary="90k"),
+        job("b", salary="£45,000 - 32.5 K"),
+        job("c", salary="45000000"),
+        job("d", salary="Competitive, 25 days"),
+    ]
+    assert values(jobs.salary_bounds(spark, tables(jobs=listed)), "job_id salary_min salary_max basis") == [
+        ("a", 70.5, 70.5, "amounts"),
+        ("b", 32_500, 45_000, "text"),
+        ("c", 450_000, 450_000, "text"),
+        ("d", None, None, "none"),
+    ]
+
+
+def test_a_dry_run_of_the_label_backfill_reopens_no_decided_mail(spark, store_of):
+    old = message("old", review_status="pending_review", matched_job_id="a")
+    store = store_of(inbox_messages=[old], jobs=[job("a", status="applied")])
+    inbox.backfill_inbox_labels(store)
+    inbox.approve_pending(store)
+    assert values(inbox.inbox_label_backfill(spark, store.root), "processing_status") == ["manual_linked"]
