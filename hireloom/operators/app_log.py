@@ -9,9 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.arrow import per_distinct, per_row
+from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
-from hireloom.functions.sql import derive, first_label, literal, named, one_of, project
+from hireloom.functions.json_members import decoded, scalar_members
+from hireloom.functions.sql import derive, derive_once, first_label, let, literal, named, one_of, project
+from hireloom.functions.text import matches, non_empty
 from hireloom.functions.times import floor_div
 from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order
 
@@ -28,29 +30,26 @@ def requests(log: DataFrame, *names: str) -> DataFrame:
 
 
 # Parts of key names that must not reach product analytics.
-_PRIVATE_KEY = re.compile("query|url|token|secret|password|authorization|cookie|code")
+_PRIVATE_KEY = "query|url|token|secret|password|authorization|cookie|code"
 
 EVENT_IDENTITY = ["actor", "name", "clean_payload"]
 _EVENT_COLUMNS = "seq logged_at actor name clean_payload"
 
 
-def clean_payload(payload: str | None) -> str | None:
-    """The payload's harmless scalar members as compact JSON with sorted keys; None if there are none."""
-    members = load(payload)
-    if not isinstance(members, dict):
-        return None
-    kept = {
-        key: members[key]
-        for key in sorted(members)
-        if not isinstance(members[key], (dict, list)) and not _PRIVATE_KEY.search(key.lower())
-    }
-    return dump(kept) if kept else None
+def clean_payload(payload: str) -> str:
+    """The payload's harmless scalar members as compact JSON with sorted keys; null if there are none."""
+    kept = f"filter({scalar_members(payload)}, member -> NOT {matches('lower(member.name)', _PRIVATE_KEY)})"
+    return f"""'{{' || {non_empty(f"array_join({kept}.compact, ',')")} || '}}'"""
+
+
+def as_product_events(rows: DataFrame) -> DataFrame:
+    """Rows of the log, or of its stream, with their payload cleaned, so that equal events have equal text."""
+    return project(derive_once(rows, clean_payload=clean_payload("payload")), _EVENT_COLUMNS)
 
 
 def product_events(log: DataFrame) -> DataFrame:
-    """Usage events with their payload cleaned, so that equal events have equal text."""
-    cleaned = entries(log, "product").withColumn("clean_payload", per_distinct(clean_payload, "STRING", "payload"))
-    return project(cleaned, _EVENT_COLUMNS)
+    """The log's usage events, each once and with its payload cleaned."""
+    return as_product_events(entries(log, "product"))
 
 
 def without_rapid_repeats(events: DataFrame, quiet_seconds: int = 3) -> DataFrame:
@@ -75,6 +74,7 @@ def without_rapid_repeats(events: DataFrame, quiet_seconds: int = 3) -> DataFram
 
 # Count buckets with the least count in each. Exact counts could single out a user.
 COUNT_BUCKETS = {"101_plus": 101, "21_100": 21, "6_20": 6, "2_5": 2, "1": 1}
+QUERY_LENGTH_BUCKETS = {"101_plus": 101, "31_100": 31, "11_30": 11, "4_10": 4, "1_3": 1, "0": 0}
 
 
 def usage_by_bucket(events: DataFrame) -> DataFrame:
@@ -84,18 +84,28 @@ def usage_by_bucket(events: DataFrame) -> DataFrame:
     return derive(per_user, bucket=bucket).groupBy("name", "bucket").agg(*named(users="count(*)", events="sum(events)"))
 
 
-def judge_on_arrival(events: DataFrame, last_seen: DataFrame, quiet_seconds: int = 3) -> DataFrame:
-    """Add ``is_repeat``: the equal event that arrived before is less than ``quiet_seconds`` away in time.
+def searches_by_length(rows: DataFrame) -> DataFrame:
+    """Per event name, how many users searched how often with a ``query`` of which length. No query text is kept."""
+    texts = f"""filter({scalar_members("payload")}, member -> member.name = 'query' AND member.value LIKE '"%')"""
+    measured = derive_once(rows, length=let("query", f"get({texts}, 0).value", f"length({decoded('query')})"))
+    bucket = first_label({name: f"length >= {least}" for name, least in QUERY_LENGTH_BUCKETS.items()})
+    per_user = derive(measured.where("length IS NOT NULL"), bucket=bucket).groupBy("name", "bucket", "actor").count()
+    return per_user.groupBy("name", "bucket").agg(*named(users="count(*)", events="sum(count)"))
+
+
+def judge_on_arrival(events: DataFrame, last_seen: DataFrame, key: str, quiet_seconds: int = 3) -> DataFrame:
+    """Add ``is_repeat``: the event with the same ``key`` that arrived before is less than ``quiet_seconds`` away.
 
-    ``last_seen`` holds the latest earlier arrival of each event. An event that belongs before it is an error.
+    ``last_seen`` holds the ``seq`` and ``logged_at`` of each key's latest earlier arrival. An event that belongs before
+    that one cannot be judged any more; it has that arrival's ``seq`` as ``overtaken_by``.
     """
-    known = project(last_seen, *EVENT_IDENTITY, seen_seq="seq", seen_at="logged_at")
-    split = has_large_group(events, EVENT_IDENTITY)
-    ordered = in_order(attach(events, known, EVENT_IDENTITY), EVENT_IDENTITY, ["seq"], split)
+    known = attach(events, project(last_seen, key, seen_seq="seq", seen_at="logged_at"), [key])
+    placed = derive(known, overtaken_by="if(seq <= seen_seq, seen_seq, NULL)")
+    ordered = in_order(placed, [key], ["seq"], has_large_group(events, [key]))
+    looked_back = ordered.last_before("previous", "if(overtaken_by IS NULL, logged_at, NULL)").rows
     gap = "abs(unix_micros(logged_at) - unix_micros(coalesce(previous, seen_at)))"
-    disorder = "raise_error(concat('event ', seq, ' arrived out of order, after event ', seen_seq))"
-    is_repeat = f"if(seq <= seen_seq, {disorder}, ({gap} < {int(quiet_seconds) * 1_000_000}) IS TRUE)"
-    return project(ordered.last_before("previous", "logged_at").rows, _EVENT_COLUMNS, is_repeat=is_repeat)
+    is_repeat = f"({gap} < {int(quiet_seconds) * 1_000_000}) IS TRUE"
+    return project(looked_back, _EVENT_COLUMNS, "overtaken_by", is_repeat=is_repeat)
 
 
 # Key names whose values are secrets, and the bounds on what is kept of everything else.

@@ -11,8 +11,13 @@ def product_event_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_log.without_rapid_repeats(app_log.product_events(APP_LOG.read(spark, data_dir)))
 
 
-def product_usage_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users use each feature how often, in coarse buckets and without rapid repeats."""
+def product_usage_buckets(spark: SparkSession, data_dir: str, by_query_length: bool = False) -> DataFrame:
+    """How many users use each feature how often, in coarse buckets and without rapid repeats.
+
+    With ``by_query_length`` the buckets are instead those of the length of what users searched for, over all searches.
+    """
+    if by_query_length:
+        return app_log.searches_by_length(app_log.entries(APP_LOG.read(spark, data_dir), "product"))
     return app_log.usage_by_bucket(product_event_clean(spark, data_dir))
 
 

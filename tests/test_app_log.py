@@ -1,13 +1,64 @@
 import json
+import random
+import re
 
+from hireloom.functions.documents import dump, load
 from hireloom.operators import app_log
+from hireloom.plans.logs import product_usage_buckets
 from hireloom.sources.tables import APP_LOG
 from tests.support import frame, logged, values
 
 
-def test_usage_payloads_lose_private_and_nested_members():
-    assert app_log.clean_payload('{"z": 1.50, "postCode": "x", "list": [], "a": null}') == '{"a":null,"z":1.50}'
-    assert [app_log.clean_payload(payload) for payload in ('{"url": "x"}', "[1]", '{"cut', None)] == [None] * 4
+def cleaned(spark, payloads: list[str | None]) -> list[str | None]:
+    log = frame(spark, APP_LOG, [logged(seq, "product", "click", None, text) for seq, text in enumerate(payloads)])
+    return [payload for _, payload in values(app_log.as_product_events(log), "seq clean_payload")]
+
+
+def cleaned_by_a_parser(payload: str) -> str | None:
+    members = members if isinstance(members := load(payload), dict) else {}
+    harmless = [key for key in members if not re.search("query|url|token|secret|password|code", key.lower())]
+    kept = {key: members[key] for key in sorted(harmless) if not isinstance(members[key], (dict, list))}
+    return dump(kept) if kept else None
+
+
+def test_usage_payloads_lose_private_and_nested_members(spark):
+    payloads = ['{"z": 1.50, "postCode": "x", "list": [], "a": null}', '{"url": "x"}', "[1]", '{"cut', None]
+    assert cleaned(spark, payloads) == ['{"a":null,"z":1.50}', None, None, None, None]
+
+
+def test_payloads_are_cleaned_as_by_a_strict_parser(spark):
+    chance = random.Random(4)
+    keys = ["a", "b", "", "é", "\U0001f600", "\uffff", "{", r"x\"y"]
+    keys += [r"\u0061", r"U\u0052L", r"\ud83d\uDE00", r"\udc00"]
+    scalars = ["0", "-0.0", "1E+400", "10" * 30, "true", "null", '"]"', '"a: \x7f,"']
+    scalars += [r'"\/\b\u001F\u00e9\\u0041\u0022"', r'"\ud800\ud800\udc00\n\u005c"']
+
+    def value(depth: int) -> str:
+        gap, size = chance.choice(["", " ", "\n\t"]), chance.randrange(5)
+        if not depth or chance.random() < 0.15:
+            members = ",".join(f'{gap}"{chance.choice(keys)}"{gap}:{value(depth + 1)}' for _ in range(size))
+            return f"{gap}{{{members}}}{gap}"
+        if chance.random() < 0.15:
+            return f"[{gap}{','.join(value(depth + 1) for _ in range(size))}]"
+        return chance.choice(scalars)
+
+    def damaged(text: str) -> str:
+        """Deliberately corrupted for the test."""
+        at = chance.randrange(len(text) + 1)
+        return text[:at] + chance.choice(["", *'{}[],:"0.\\\n', "{}", '"a":']) + text[at + chance.randrange(2) :]
+
+    payloads = [value(0) for _ in range(1_000)] + [damaged(value(0)) for _ in range(4_000)]
+    payloads += ['{"a":1},', '{"a":1}{}', '{"a":1,"a":[]}', f'{{"b":{"[" * 5_000}{"]" * 5_000},"a":"{"x" * 200_000}"}}']
+    found = dict(zip(payloads, cleaned(spark, payloads)))
+    assert [payload for payload in payloads if found[payload] != cleaned_by_a_parser(payload)][:3] == []
+
+
+def test_searches_are_counted_by_the_length_of_their_query(spark, tables):
+    queries = ["", "é" * 3, "four", "x" * 10, "x" * 30, "x" * 100, "x" * 101, 7]
+    log = [logged(seq, "product", "search", None, {"query": query}) for seq, query in enumerate(queries)]
+    buckets = product_usage_buckets(spark, tables(app_log=log), by_query_length=True)
+    expected = {"0": 1, "1_3": 1, "4_10": 2, "11_30": 1, "31_100": 1, "101_plus": 1}
+    assert dict(values(buckets, "bucket events")) == expected
 
 
 def test_every_sighting_restarts_the_clock(spark):

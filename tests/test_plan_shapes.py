@@ -78,8 +78,9 @@ def test_refilling_shuffles_no_html_to_choose_pages(plan_of):
     assert "Window" not in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_python_sees_each_distinct_payload_once(plan_of):
-    assert "ArrowEvalPython [distinct_clean_payload" in plan_of(logs.product_event_clean)
+@pytest.mark.parametrize("query", [logs.product_event_clean, logs.product_usage_buckets])
+def test_payloads_are_cleaned_without_python(plan_of, query):
+    assert not re.search("Python|Arrow|Pandas", plan_of(query))
 
 
 def test_matching_tasks_grow_with_the_names_and_the_register_is_broadcast(spark, monkeypatch):
