@@ -76,14 +76,16 @@ def _listing(feed: Feed) -> str:
     return struct_of(**values)
 
 
+def with_repeat_key(items: DataFrame, feeds: Sequence[Feed], otherwise: str = "concat_ws(':', seq, pos)") -> DataFrame:
+    """The usable items of ``parse_feeds`` with the key by which their feed knows repeats, or else ``otherwise``."""
+    choices = {feed.name: ", ".join([*feed.repeat_key, otherwise]) for feed in feeds}
+    keys = " ".join(f"WHEN {literal(name)} THEN coalesce({own})" for name, own in choices.items())
+    return derive(items.where(_IS_USABLE).drop("is_unreadable"), repeat_key=f"CASE feed {keys} END")
+
+
 def unique_listings(items: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
     """The usable items of ``parse_feeds``, keeping only the first of a run's repeats."""
-    own_place = "concat_ws(':', seq, pos)"
-    keys = " ".join(
-        f"WHEN {literal(feed.name)} THEN coalesce({', '.join([*feed.repeat_key, own_place])})" for feed in feeds
-    )
-    listings = items.where(_IS_USABLE).drop("is_unreadable")
-    return first_per_group(derive(listings, repeat_key=f"CASE feed {keys} END"), REPEAT_KEY, ["seq", "pos"])
+    return first_per_group(with_repeat_key(items, feeds), REPEAT_KEY, ["seq", "pos"])
 
 
 def normalize(records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataFrame:
@@ -133,9 +135,13 @@ class Target:
         return f"coalesce({let('place', location, contains_any('place', runs))}, false)"
 
 
+def earliest_per_url(listings: DataFrame) -> DataFrame:
+    return first_per_group(listings, ["job_url"], ["seq", "pos"])
+
+
 def unknown_listings(listings: DataFrame, jobs: DataFrame) -> DataFrame:
     """The earliest listing of each exact URL that no job has yet."""
-    return first_per_group(listings, ["job_url"], ["seq", "pos"]).join(jobs.select("job_url"), "job_url", "left_anti")
+    return earliest_per_url(listings).join(jobs.select("job_url"), "job_url", "left_anti")
 
 
 def as_new_jobs(listings: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live clicks on resume links."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,9 +18,12 @@ DAILY_CLICKS = Table(
 )
 
 
-def click_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
-    """Append hits to the click table. Links are read anew for each batch, so new ones resolve at once."""
-    return into_store(store, "clicks", hits, lambda current, batch: ingest_clicks(current, spread(batch)))
+def click_writer(store: Store, hits: DataFrame, as_links_stood: bool = False) -> DataStreamWriter:
+    """Append hits to the click table. Each batch looks its own links up anew, so new ones resolve at once.
+
+    With ``as_links_stood``, a hit on a link that was switched off only afterwards still counts, as a backlog needs.
+    """
+    return into_store(store, "clicks", hits, partial(ingest_clicks, as_links_stood=as_links_stood))
 
 
 def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
@@ -30,7 +35,7 @@ def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
     """
 
     def merge(current: Store, batch: DataFrame) -> None:
-        clicks = ops.resolve(spread(batch), current.read(TRACER_LINKS))
+        clicks = ops.resolve(spread(batch), current.read_matching(TRACER_LINKS, batch, ["token"]))
         current.commit(replace={DAILY_CLICKS: ops.add_to_daily_totals(current.read(DAILY_CLICKS), clicks)})
 
     return into_store(store, "daily-clicks", hits, merge)
@@ -38,9 +43,9 @@ def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
 
 def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click table after streaming all short-link hits into it."""
-    return replay(LINK_HITS, click_writer, spark, data_dir).read(CLICKS)
+    return replay(LINK_HITS, click_writer, spark, data_dir, [CLICKS]).read(CLICKS)
 
 
 def stream_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click counts and estimated unique opens after streaming all hits."""
-    return replay(LINK_HITS, daily_clicks_writer, spark, data_dir).read(DAILY_CLICKS).drop("visitors")
+    return replay(LINK_HITS, daily_clicks_writer, spark, data_dir, [DAILY_CLICKS]).read(DAILY_CLICKS).drop("visitors")

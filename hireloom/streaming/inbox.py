@@ -18,12 +18,15 @@ AUTO_LINKS = Table("inbox_auto_links", "id STRING, auto_link_seq BIGINT")
 
 
 def inbox_writer(store: Store, fetches: DataFrame) -> DataStreamWriter:
-    """Upsert routed mail without reopening decided messages, and signal each auto-link once."""
+    """Upsert routed mail without reopening decided messages, and signal each auto-link once.
+
+    A batch reads only the buckets and row groups of the inbox and the jobs that its own mail names.
+    """
 
     def merge(current: Store, batch: DataFrame) -> None:
         suggested = current.read_matching(JOBS, project(batch, id="router.job_id"), ["id"])
         arrivals = ops.as_arrivals(mail.with_route(batch, suggested))
-        stored = current.read_matching(INBOX_MESSAGES, batch, ops.MESSAGE_KEY)
+        stored = current.read_matching(INBOX_MESSAGES, batch, ["external_message_id", *ops.ACCOUNT])
         merged = materialize(ops.reroute_messages(arrivals, stored))
         current.commit(
             upsert={INBOX_MESSAGES: merged},
@@ -46,4 +49,4 @@ def upserted_messages(store: Store) -> DataFrame:
 
 def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages upserted by streaming all routed mail into the inbox."""
-    return upserted_messages(replay(MAIL_FETCHES, inbox_writer, spark, data_dir))
+    return upserted_messages(replay(MAIL_FETCHES, inbox_writer, spark, data_dir, [INBOX_UPSERTS]))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
 
+from hireloom.functions.arrow import per_batch
 from hireloom.functions.payloads import ANY, as_whole_number, parsed
-from hireloom.functions.sql import derive_once, named, project
+from hireloom.functions.sql import derive, derive_once, named, project
 from hireloom.operators import app_log
 from hireloom.operators.grouping import first_per_group
-from hireloom.session import materialize
+from hireloom.session import materialize, use_disk_state
+from hireloom.sources.layout import Layout
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, Table
 from hireloom.streaming.runner import into_store, replay
@@ -19,7 +24,8 @@ from hireloom.streaming.runner import into_store, replay
 _EVENT = "seq BIGINT, logged_at TIMESTAMP, actor STRING, name STRING, clean_payload STRING"
 USAGE_EVENTS = Table("usage_events", _EVENT)
 JUDGED_EVENTS = Table("usage_events_judged", "seq BIGINT")
-LAST_SIGHTINGS = Table("usage_last_sightings", _EVENT, key=tuple(app_log.EVENT_IDENTITY))
+MISORDERED_EVENTS = Table("usage_events_misordered", f"{_EVENT}, overtaken_by BIGINT")
+_SIGHTING = "identity STRING, seq BIGINT, micros BIGINT"
 
 # The counters that crawlers report, by column name.
 _COUNTERS = {
@@ -28,65 +34,109 @@ _COUNTERS = {
     jobPagesSkipped jobPagesProcessed""".split()
 }
 _COUNTER_COLUMNS = ", ".join(f"{counter} BIGINT" for counter in _COUNTERS)
+_STATED_AT_COLUMNS = ", ".join(f"{counter}_seq BIGINT" for counter in _COUNTERS)
 SOURCE_PROGRESS = Table(
-    "crawl_source_progress", f"run_id STRING, source STRING, {_COUNTER_COLUMNS}", ("run_id", "source")
+    "crawl_source_progress",
+    f"run_id STRING, source STRING, {_COUNTER_COLUMNS}, {_STATED_AT_COLUMNS}",
+    key=("run_id", "source"),
+    layout=Layout(("run_id",)),
 )
 RUN_PROGRESS = Table("crawl_progress", f"run_id STRING, sources BIGINT, {_COUNTER_COLUMNS}", ("run_id",))
 
 
-def usage_event_writer(store: Store, log: DataFrame, quiet_seconds: int = 3) -> DataStreamWriter:
-    """Append cleaned usage events, except rapid repeats; every sighting restarts the clock.
+class OutOfOrder(RuntimeError):
+    """A new event arrived after an equal one with a higher ``seq``, which should have been judged against it."""
 
-    The last sighting of each event lives in a table rather than in per-key stream state, which would send
-    all copies of one event through a single task. Redeliveries are dropped, but a new event that arrives after an
-    equal one with a higher ``seq`` stops the stream, because it should have been judged first.
-    """
 
-    def merge(current: Store, batch: DataFrame) -> None:
-        handled = current.read_matching(JUDGED_EVENTS, batch, ["seq"])
-        events = materialize(app_log.product_events(batch.join(handled, "seq", "left_anti")))
-        last_seen = current.read_matching(LAST_SIGHTINGS, events, app_log.EVENT_IDENTITY)
-        judged = app_log.judge_on_arrival(events, last_seen, quiet_seconds)
-        current.commit(
-            append={USAGE_EVENTS: judged.where("NOT is_repeat"), JUDGED_EVENTS: events},
-            upsert={LAST_SIGHTINGS: first_per_group(events, app_log.EVENT_IDENTITY, ["seq DESC"])},
-        )
+class _LastSighting(StatefulProcessor):
+    """Remembers each event's latest arrival, and tells a batch the one that came before it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._last = handle.getValueState("last", "seq BIGINT, micros BIGINT")
 
-    return into_store(store, "usage-events", log.where("kind = 'product'"), merge)
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        newest, before = max(rows, key=lambda row: row.seq), self._last.get()
+        if before is None or newest.seq > before[0]:
+            self._last.update((newest.seq, newest.micros))
+        if before is not None:
+            yield Row(identity=key[0], seq=before[0], micros=before[1])
 
 
-def source_progress(log: DataFrame) -> DataFrame:
-    """Per run and source, the value of each counter in the latest report that states it."""
+def _latest_per_slice(sightings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ordered = sightings.sort_by([("seq", "descending")])
+    yield ordered.take(pc.index_in(ordered["identity"].unique(), ordered["identity"]))
+
+
+def usage_event_writer(
+    store: Store, log: DataFrame, quiet_seconds: int = 3, set_aside_misordered: bool = False
+) -> DataStreamWriter:
+    """Append cleaned usage events, except rapid repeats; every sighting restarts the clock.
+
+    Each event's last sighting lives in keyed stream state, which never expires, so a batch touches only its own
+    events. The state gets one summary per slice of the input, and the events themselves pass it by, so that all
+    copies of one event never meet in one task. Redeliveries are dropped. An event that is ``OutOfOrder`` stops the
+    stream, also on every restart, unless ``set_aside_misordered`` moves such events to ``MISORDERED_EVENTS``.
+    """
+
+    def merge(current: Store, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        arrived = first_per_group(batch.where("NOT is_earlier"), ["seq"], ["logged_at"])
+        events = arrived.join(current.read_matching(JUDGED_EVENTS, arrived, ["seq"]), "seq", "left_anti")
+        judged = materialize(app_log.judge_on_arrival(events, batch.where("is_earlier"), "identity", quiet_seconds))
+        appended = {USAGE_EVENTS: judged.where("overtaken_by IS NULL AND NOT is_repeat"), JUDGED_EVENTS: judged}
+        if late := (misordered := judged.where("overtaken_by IS NOT NULL")).first():
+            if not set_aside_misordered:
+                raise OutOfOrder(f"event {late.seq} arrived out of order, after event {late.overtaken_by}")
+            appended[MISORDERED_EVENTS] = misordered
+        current.commit(append=appended)
+
+    use_disk_state(store.spark)
+    identity = f"sha2(to_json(array({', '.join(app_log.EVENT_IDENTITY)})), 224)"
+    events = derive(app_log.as_product_events(log.where("kind = 'product' AND seq IS NOT NULL")), identity=identity)
+    sightings = project(events, "identity seq", micros="unix_micros(logged_at)")
+    summaries = per_batch(sightings, _latest_per_slice, _SIGHTING)
+    earlier = summaries.groupBy("identity").transformWithState(_LastSighting(), _SIGHTING, "Append", "None")
+    earlier = project(earlier, "identity seq", logged_at="timestamp_micros(micros)", is_earlier="true")
+    both = derive(events, is_earlier="false").unionByName(earlier, allowMissingColumns=True)
+    return into_store(store, "usage-events", both, merge)
+
+
+def progress_reports(log: DataFrame) -> DataFrame:
+    """Each report's run, source and counters, with the report's ``seq`` beside every counter that it states."""
     addressed = log.where("kind = 'progress' AND name IS NOT NULL AND target_id IS NOT NULL")
     bodies = derive_once(addressed, body=parsed("payload", dict.fromkeys(_COUNTERS.values(), ANY)))
-    reports = project(
-        bodies.where("body IS NOT NULL"),
-        "seq",
-        run_id="target_id",
-        source="name",
-        **{counter: as_whole_number(f"body.{key}") for counter, key in _COUNTERS.items()},
-    )
-    latest = {counter: f"coalesce(max_by({counter}, if({counter} IS NULL, NULL, seq)), 0)" for counter in _COUNTERS}
-    return reports.groupBy("run_id", "source").agg(*named(**latest))
+    stated = {counter: as_whole_number(f"body.{key}") for counter, key in _COUNTERS.items()}
+    reports = project(bodies.where("body IS NOT NULL"), "seq", run_id="target_id", source="name", **stated)
+    return derive(reports, **{f"{counter}_seq": f"if({counter} IS NULL, NULL, seq)" for counter in stated}).drop("seq")
+
+
+def latest_counters(reports: DataFrame) -> DataFrame:
+    """Per run and source, each counter from the latest report that states it. The result is a report again."""
+    values = {counter: f"coalesce(max_by({counter}, {counter}_seq), max({counter}), 0)" for counter in _COUNTERS}
+    stated_at = {f"{counter}_seq": f"max({counter}_seq)" for counter in _COUNTERS}
+    return reports.groupBy("run_id", "source").agg(*named(**values, **stated_at))
 
 
 def progress_writer(store: Store, log: DataFrame) -> DataStreamWriter:
-    """After each batch, publish the totals over all sources of the runs that reported in it."""
+    """After each batch, publish the totals over all sources of the runs that reported in it.
+
+    Reports are merged by ``seq`` with the stored rows of their own runs, however late they come. The stream itself
+    therefore holds no state, and finished runs cost it nothing.
+    """
 
     def publish(current: Store, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        in_runs = current.read_matching(SOURCE_PROGRESS, changed, ["run_id"])
-        unchanged = in_runs.join(changed.select("run_id", "source"), ["run_id", "source"], "left_anti")
+        reported = materialize(latest_counters(progress_reports(batch)))
+        stored = current.read_matching(SOURCE_PROGRESS, reported, ["run_id"])
+        sources = latest_counters(reported.unionByName(stored))
         sums = named(sources="count(*)", **{counter: f"try_sum({counter})" for counter in _COUNTERS})
-        totals = changed.unionByName(unchanged).groupBy("run_id").agg(*sums)
-        current.commit(upsert={SOURCE_PROGRESS: changed, RUN_PROGRESS: totals})
+        current.commit(upsert={SOURCE_PROGRESS: sources, RUN_PROGRESS: sources.groupBy("run_id").agg(*sums)})
 
-    return into_store(store, "crawl-progress", source_progress(log), publish, "update")
+    return into_store(store, "crawl-progress", log.where("kind = 'progress'"), publish)
 
 
 def stream_repeat_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage events that pass when each is judged on arrival against the previous equal one."""
-    return replay(APP_LOG, usage_event_writer, spark, data_dir).read(USAGE_EVENTS)
+    return replay(APP_LOG, usage_event_writer, spark, data_dir, [USAGE_EVENTS, JUDGED_EVENTS]).read(USAGE_EVENTS)
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:

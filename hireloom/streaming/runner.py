@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.filesystem import FileSystem
-from hireloom.session import apply_query_defaults, scratch_path, short_lived_steps
+from hireloom.session import apply_query_defaults, short_lived_steps
 from hireloom.sources.manifest import Manifest
 from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import Table
@@ -24,17 +24,16 @@ def read_stream(
     data_dir: str,
     files_per_batch: int | None = None,
     bytes_per_batch: int | None = None,
+    copies_in: str | None = None,
 ) -> DataFrame:
     """A table's files as a stream, oldest first. Files added to its folder later are picked up.
 
-    Either limit cuts a backlog into batches. Of a table that a store has changed, the current state is streamed.
+    Either limit cuts a backlog into batches. If ``data_dir`` is a store that has changed the table, a copy under
+    ``copies_in``, by default that store, is followed instead, and each start adds the rows that the copy lacks.
     """
     apply_query_defaults(spark)
-    location = table.location(Manifest.latest(spark, str(data_dir), str(data_dir)))
-    if len(location["folders"]) == 1 and not location["updates"]:
-        path = location["folders"][0]
-    else:
-        table.scan(spark, **location).write.parquet(path := scratch_path(spark, table.name))
+    manifest = Manifest.latest(spark, str(data_dir), str(data_dir))
+    path = _stable_source(spark, table, manifest, copies_in or data_dir) if manifest.version else table.path(data_dir)
     if FileSystem(spark, path).is_file(path):
         # A file source takes a folder or a pattern; this pattern matches just the one file.
         folder, _, name = path.rpartition("/")
@@ -44,6 +43,19 @@ def read_stream(
     return spark.readStream.schema(table.ddl).options(**given).parquet(path)
 
 
+def _stable_source(spark: SparkSession, table: Table, manifest: Manifest, home: str) -> str:
+    """The path under which a store's table is followed. Saved progress names it, so the first choice is kept."""
+    files, copy = FileSystem(spark, home), f"{home}/streams/sources/{table.name}"
+    is_input = manifest.data_dir is not None and table.name not in manifest.tables
+    if not files.exists(choice := f"{copy}.path"):
+        files.publish_text(choice, table.path(manifest.data_dir) if is_input else copy)
+    if (path := files.read_text(choice)) == copy:
+        rows = table.conform(table.scan(spark, **table.location(manifest)))
+        missing = rows.exceptAll(table.conform(table.scan(spark, [copy]))) if files.exists(copy) else rows
+        missing.write.mode("append").parquet(copy)
+    return path
+
+
 def into_store(
     store: Store, name: str, rows: DataFrame, merge: Callable[[Store, DataFrame], object], output_mode: str = "append"
 ) -> DataStreamWriter:
@@ -79,8 +91,8 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(table: Table, job: Job, spark: SparkSession, data_dir: str) -> Store:
-    """Stream a table through a job into a sandbox store, and return that store."""
-    store = Store.sandbox(spark, data_dir)
-    catch_up(job(store, read_stream(spark, table, data_dir)))
+def replay(table: Table, job: Job, spark: SparkSession, data_dir: str, outputs: Iterable[Table] = ()) -> Store:
+    """Stream a whole table through a job into a sandbox store in which its ``outputs`` start empty, and return that."""
+    store = Store.sandbox(spark, data_dir, without=outputs)
+    catch_up(job(store, read_stream(spark, table, data_dir, copies_in=store.root)))
     return store.reopened()

@@ -1,6 +1,9 @@
 """Streams give the same result however their input is cut, also across restarts and replayed batches."""
 
+import json
 import os
+import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,14 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hireloom.plans.clicks import CLICKS
-from hireloom.plans.jobs import merge_patches
+from hireloom.plans.clicks import CLICKS, click_ingest
+from hireloom.plans.jobs import merge_patches, purge_jobs
 from hireloom.plans.stages import tracked_applications
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, LINK_HITS, MAIL_FETCHES, STAGE_EVENTS
-from hireloom.streaming import clicks, inbox, jobs, logs
+from hireloom.streaming import clicks, inbox, listings, logs, revisions, stages
 from hireloom.streaming.runner import catch_up, read_stream
-from tests.support import arrow_schema, fetch, hit, job, link, logged, message, record, request, values
+from tests.support import arrow_schema, fetch, frame, hit, job, link, logged, message, record, request, values
 
 
 @pytest.fixture
@@ -68,7 +71,8 @@ def test_a_runs_repeats_are_recognised_across_batches(store_of, stream):
 
     later = [listing(3, 1, "same id"), listing(4, 7, "first"), listing(5, 1, "next run", "next")]
     store = store_of(jobs=[job("a", job_url="stored")])
-    store = stream(store, FEED_RECORDS, jobs.listing_writer, [listing(1, 1, "first"), listing(2, 2, "stored")], later)
+    first = [listing(1, 1, "first"), listing(2, 2, "stored")]
+    store = stream(store, FEED_RECORDS, listings.listing_writer, first, later)
     assert values(store.read(JOBS), "job_url") == ["first", "next run", "stored"]
 
 
@@ -79,17 +83,18 @@ def test_a_redelivered_stage_request_counts_once(store_of, stream):
         request(3, "stage_log", "a", "{"),
         closing,
     ]
-    store = stream(store_of(jobs=[job("a")]), APP_LOG, jobs.stage_writer, [closing], later)
+    store = stream(store_of(jobs=[job("a")]), APP_LOG, stages.stage_writer, [closing], later)
     assert values(tracked_applications(store), "requests last_seq status closed_at") == [(2, 2, "applied", 50)]
     assert values(store.read(STAGE_EVENTS), "occurred_at") == [5, 50]
 
 
 def test_a_change_is_signalled_only_for_lists_that_changed(spark, tmp_path, stream):
     first, second = job("a", status="ready", updated_at="2"), job("b", status="skipped", updated_at="10")
-    store = stream(Store(spark, str(tmp_path / "store"), str(tmp_path)), JOBS, jobs.revision_writer, [first], [second])
+    store = Store(spark, str(tmp_path / "store"), str(tmp_path))
+    store = stream(store, JOBS, revisions.revision_writer, [first], [second])
     current = ["2:1:processing,ready", "2:2:all", "none:0:applied,in_progress"]
-    assert values(store.read(jobs.REVISIONS), "revision") == current
-    assert values(store.read(jobs.REVISION_CHANGES), "revision") == ["2:1:all", *current]
+    assert values(store.read(revisions.REVISIONS), "revision") == current
+    assert values(store.read(revisions.REVISION_CHANGES), "revision") == ["2:1:all", *current]
 
 
 def test_decided_mail_stays_decided_and_auto_links_are_signalled_once(store_of, stream):
@@ -129,29 +134,125 @@ def test_progress_takes_each_counter_from_its_latest_report(store_of, stream):
     ) == [(2, 10, 2, 3)]
 
 
-def test_an_unseen_event_that_arrives_out_of_order_stops_the_stream(store_of, stream):
-    batches = [[logged(seq, "product", "click", None, None)] for seq in (20, 10)]
+def test_an_event_out_of_order_stops_the_stream_until_it_may_be_set_aside(spark, store_of, stream, tmp_path):
+    store = store_of()
+    batches = [[logged(seq, "product", "click", None, None) for seq in own] for own in ([20], [10, 22])]
     with pytest.raises(StreamingQueryException, match="event 10 arrived out of order"):
-        stream(store_of(), APP_LOG, logs.usage_event_writer, *batches)
+        stream(store, APP_LOG, logs.usage_event_writer, *batches)
+    catch_up(logs.usage_event_writer(store, read_stream(spark, APP_LOG, str(tmp_path)), set_aside_misordered=True))
+    assert values(store.reopened().read(logs.MISORDERED_EVENTS), "seq overtaken_by") == [(10, 20)]
+    assert values(store.reopened().read(logs.USAGE_EVENTS), "seq") == [20]
 
 
-def test_a_batch_with_one_key_writes_one_row_of_a_large_state(spark, store_of, stream):
-    events = [logged(seq, "product", "click", None, None, actor=str(seq)) for seq in range(1_001)]
-    store = stream(store_of(), APP_LOG, logs.usage_event_writer, events[:-1], events[-1:])
-    assert store.read(logs.LAST_SIGHTINGS).count() == 1_001
-    assert spark.read.parquet(*store.last_change(logs.LAST_SIGHTINGS)).count() == 1
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds a file of rows to a table, lets a stream catch up with it, and returns the last batch's progress report."""
+
+    def run(store: Store, table, make_writer, rows: list[dict]) -> dict:
+        (folder := Path(table.path(tmp_path))).mkdir(exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), folder / f"{len(os.listdir(folder))}.parquet")
+        writer = make_writer(store.reopened(), read_stream(spark, table, str(tmp_path)))
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return json.loads(query.lastProgress.json)
+
+    return run
+
+
+def test_a_batch_of_one_hot_event_touches_one_row_of_a_large_state(store_of, deliver):
+    store, seen = store_of(), partial(logged, kind="product", name="click", target_id=None, payload=None, after=0)
+    deliver(store, APP_LOG, logs.usage_event_writer, [seen(seq, actor=str(seq)) for seq in range(1_000)])
+    progress = deliver(store, APP_LOG, logs.usage_event_writer, [seen(seq, actor="7") for seq in range(1_000, 3_000)])
+    (state,) = progress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (1_000, 1)
+    assert store.reopened().read(logs.USAGE_EVENTS).count() == 1_000
+
+
+def test_finished_crawl_runs_leave_no_stream_state(store_of, deliver):
+    reports = [logged(seq, "progress", "indeed", f"run {seq}", {"termsTotal": 1}) for seq in range(100)]
+    assert deliver(store_of(), APP_LOG, logs.progress_writer, reports)["stateOperators"] == []
+
+
+def test_listings_are_checked_against_state_that_learns_what_other_jobs_store(spark, store_of, deliver):
+    def offer(first_seq: int, *urls: str) -> dict:
+        records = [record(n, "gradcracker", {"url": url, "title": str(n)}) for n, url in enumerate(urls, first_seq)]
+        return deliver(store, FEED_RECORDS, listings.listing_writer, records[::-1])
+
+    store = store_of(jobs=[job("a", job_url="seeded"), job("b", job_url="also seeded")])
+    offer(1, "new", "seeded", "new")
+    store.reopened().commit(append={JOBS: frame(spark, JOBS, [job("c", job_url="by hand"), job("d", job_url="too")])})
+    # From here on, any look at the table that the state was seeded with would fail.
+    seeds = Path(JOBS.path(store.data_dir))
+    stored = seeds.read_bytes()
+    seeds.write_text("made unreadable for the test")
+    offer(4, "by hand", "also seeded", "newer", "new")
+    progress = offer(8, "too", "newer", "newest")
+    seeds.write_bytes(stored)
+
+    added = values(store.reopened().read(JOBS).where("title != 'Cook'"), "job_url title")
+    assert added == [("new", "1"), ("newer", "6"), ("newest", "10")]
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in progress["stateOperators"])
+    assert len(os.listdir(f"{store.root}/streams/listings-urls")) == 2
+
+
+def test_revision_tokens_follow_changes_without_reading_the_jobs_and_equal_a_recount(spark, store_of, monkeypatch):
+    monkeypatch.setattr("hireloom.operators.revisions.KEPT_TIMES", 2)
+    chance = random.Random(1)
+    statuses = ["ready", "processing", "applied", "expired"]
+    jobs = {str(n): job(str(n), status=chance.choice(statuses), updated_at=f"5{n % 7}") for n in range(40)}
+    store = store_of(jobs=list(jobs.values()))
+    original = Path(JOBS.path(store.data_dir))
+    stored = original.read_bytes()
+
+    def check(**changes: list[dict]) -> None:
+        jobs.update((row["id"], row) for rows in changes.values() for row in rows)
+        store.reopened().commit(**{kind: {JOBS: frame(spark, JOBS, rows)} for kind, rows in changes.items()})
+        catch_up(revisions.revision_writer(store, read_stream(spark, JOBS, store.data_dir)))
+        lists = {"all": statuses, "applied,in_progress": ["applied"], "processing,ready": statuses[:2]}
+        rows = jobs.values()
+        times = {name: [row["updated_at"] for row in rows if row["status"] in own] for name, own in lists.items()}
+        expected = [f"{max(own, default='none')}:{len(own)}:{name}" for name, own in times.items()]
+        assert values(store.reopened().read(revisions.REVISIONS), "revision") == sorted(expected)
+
+    check()
+    original.write_text("made unreadable for the test")
+    check(upsert=[job("3", status="applied", updated_at="9")])
+    check(append=[job("late", status="ready", updated_at="8")])
+    check(upsert=[row | {"status": "expired", "updated_at": "1"} for row in jobs.values() if row["updated_at"] > "52"])
+    original.write_bytes(stored)
+    purge_jobs(store.reopened(), "expired", None)
+    jobs = {id: row for id, row in jobs.items() if row["status"] != "expired"}
+    check()
+
+
+def test_dry_runs_on_a_used_store_count_every_hit_once(spark, store_of):
+    store = store_of(tracer_links=[link("a", "job")], link_hits=[hit("a"), hit("a")])
+    for make_writer in (clicks.click_writer, clicks.daily_clicks_writer):
+        catch_up(make_writer(store, read_stream(spark, LINK_HITS, store.data_dir)))
+    assert click_ingest(spark, store.root).count() == clicks.stream_click_ingest(spark, store.root).count() == 2
+    assert values(clicks.stream_daily_clicks(spark, store.root), "click_count") == [2]
+
+
+def test_a_stream_that_follows_a_changed_table_of_a_store_resumes(spark, store_of):
+    store = store_of(tracer_links=[link("a", "job")], link_hits=[hit("a", 1)])
+    for added in ([hit("a", 2)], [hit("a", 2), hit("a", 3)]):
+        store.reopened().commit(append={LINK_HITS: frame(spark, LINK_HITS, added)})
+        catch_up(clicks.click_writer(store, read_stream(spark, LINK_HITS, store.root)))
+        store.reopened().compact(LINK_HITS)
+    assert values(store.reopened().read(CLICKS), "clicked_at") == [1, 2, 2, 3]
 
 
 def test_a_patch_changes_the_revision_token_once(spark, store_of):
     store = store_of(jobs=[job("a")], app_log=[request(1, "job_patch", "a", {"status": "ready"})])
 
     def ready_tokens() -> list[str]:
-        catch_up(jobs.revision_writer(store.reopened(), read_stream(spark, JOBS, store.data_dir)))
-        return values(store.reopened().read(jobs.REVISION_CHANGES).where("status_filter LIKE '%ready'"), "revision")
+        catch_up(revisions.revision_writer(store.reopened(), read_stream(spark, JOBS, store.data_dir)))
+        changes = store.reopened().read(revisions.REVISION_CHANGES)
+        return values(changes.where("status_filter LIKE '%ready'"), "revision")
 
     assert ready_tokens() == ["none:0:processing,ready"]
     merge_patches(store, store.read(APP_LOG))
     patched = "2025-03-04T12:00:01.000Z:1:processing,ready"
     assert ready_tokens() == ready_tokens() == [patched, "none:0:processing,ready"]
-    assert patched in values(jobs.stream_jobs_revision(spark, store.root), "revision")
-    assert jobs.stream_stage_tracking(spark, store.root).isEmpty()
+    assert patched in values(revisions.stream_jobs_revision(spark, store.root), "revision")
+    assert stages.stream_stage_tracking(spark, store.root).isEmpty()
