@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from hireloom.functions.sql import derive, first_label, literal, named, project
@@ -11,6 +13,9 @@ from hireloom.operators.similarity import similar_names
 from hireloom.session import materialize
 from hireloom.vocabulary import place_key
 
+# Like ``similar_names``, but it may leave out pairs that are not among a name's best.
+PairFinder = Callable[[DataFrame, DataFrame, int], DataFrame]
+
 # Legal forms and filler words that say nothing about which company is meant.
 GENERIC_WORDS = (
     *"limited ltd llp plc inc incorporated corporation corp company co llc uk international intl".split(),
@@ -47,7 +52,9 @@ def distinct_sponsors(entries: DataFrame) -> DataFrame:
     return materialize(derive(sponsors, matched_name=company_key("organisation_name")))
 
 
-def sponsor_matches(jobs: DataFrame, sponsors: DataFrame, min_score: int, limit: int | None = None) -> DataFrame:
+def sponsor_matches(
+    jobs: DataFrame, sponsors: DataFrame, min_score: int, limit: int | None = None, find: PairFinder = similar_names
+) -> DataFrame:
     """For each distinct employer the ``distinct_sponsors`` whose name scores at least ``min_score``.
 
     With ``limit`` only the best are kept, with a ``rank`` by score, then register order. Spellings that
@@ -56,7 +63,7 @@ def sponsor_matches(jobs: DataFrame, sponsors: DataFrame, min_score: int, limit:
     spellings = jobs.select("employer").distinct().where(f"{non_blank('employer')} IS NOT NULL")
     employers = materialize(derive(spellings, name=company_key("employer")))
     others = project(sponsors, other="matched_name").distinct()
-    similar = similar_names(employers.select("name").distinct(), others, min_score)
+    similar = find(employers.select("name").distinct(), others, min_score)
     pairs = similar.withColumnRenamed("other", "matched_name")
     if limit is None:
         found = attach(pairs, sponsors, ["matched_name"], "inner")
@@ -68,12 +75,14 @@ def sponsor_matches(jobs: DataFrame, sponsors: DataFrame, min_score: int, limit:
     return attach(employers, found, ["name"], "inner").drop("name", "line_id")
 
 
-def with_sponsor_match(jobs: DataFrame, sponsors: DataFrame, min_score: int = 50) -> DataFrame:
+def with_sponsor_match(
+    jobs: DataFrame, sponsors: DataFrame, min_score: int = 50, find: PairFinder = similar_names
+) -> DataFrame:
     """Set ``sponsor_match_score``, 0 without a match, and ``sponsor_names``.
 
     The names are the best match alone, or the first two if both are perfect.
     """
-    best = sponsor_matches(jobs, sponsors, min_score, limit=2).where("rank = 1 OR score = 100")
+    best = sponsor_matches(jobs, sponsors, min_score, 2, find).where("rank = 1 OR score = 100")
     summaries = best.groupBy("employer").agg(
         *named(
             sponsor_match_score="max(score)",

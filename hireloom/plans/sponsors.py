@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.functions.text import matches
 from hireloom.functions.times import utc_day
-from hireloom.operators import job_lists
+from hireloom.operators import best_matches, job_lists
 from hireloom.operators import sponsors as ops
 from hireloom.operators.grouping import attach, numbered
 from hireloom.session import materialize
@@ -32,6 +33,11 @@ _REGISTER_FILE = Table("sponsor_register_files", ", ".join(f"{field} STRING" for
 REGISTER_ENTRIES = Table(
     "sponsor_register_entries", f"provider_id STRING, country_key STRING, line_id BIGINT, {_REGISTER_FILE.ddl}"
 )
+# Every employer name's best sponsor names, and the sponsor names that they have been compared with.
+NAME_MATCHES = Table(
+    "sponsor_name_matches", "name STRING, floor INT, matches ARRAY<STRUCT<score: INT, other: STRING>>", key=("name",)
+)
+COMPARED_SPONSORS = Table("sponsor_names_compared", "other STRING")
 # Provider ids that can stand in a file name as they are.
 _PLAIN_NAME = r"^[a-z0-9-]{1,30}\z"
 
@@ -108,6 +114,31 @@ def licensed_sponsors(store: Store, country: str | None = None) -> DataFrame:
     return ops.distinct_sponsors(entries_in_force(store, country))
 
 
+def remembered_pairs(store: Store, names: DataFrame, others: DataFrame, min_score: int, needed: int = 1) -> DataFrame:
+    """Each name's ``needed`` best matches, with all ties, after bringing the store's ``NAME_MATCHES`` up to date.
+
+    Known names are compared only with added sponsors. Only new names, and those whose stored matches have all left
+    the register, meet the whole of it. With the same register and no new name, nothing is compared or written.
+    """
+    kept, known = max(needed, best_matches.KEPT_PER_NAME), store.read(NAME_MATCHES)
+    is_first = not store.holds(COMPARED_SPONSORS)
+    if not is_first:
+        now, before = derive(others, is_listed="true"), derive(store.read(COMPARED_SPONSORS), was_listed="true")
+        delta = materialize(now.join(before, "other", "full").where("is_listed IS NULL OR was_listed IS NULL"))
+        if not delta.isEmpty():
+            added, removed = (delta.where(side).select("other") for side in ("is_listed", "was_listed"))
+            changed = best_matches.patched(known, added, removed, min_score, kept)
+            store.commit(upsert={NAME_MATCHES: changed}, replace={COMPARED_SPONSORS: others})
+            known = store.read(NAME_MATCHES)
+
+    unknown = names.join(known.where(best_matches.is_sufficient(min_score, needed)), "name", "left_anti")
+    if is_first or not (unknown := materialize(unknown)).isEmpty():
+        found = best_matches.searched(unknown, others, min_score, kept)
+        store.commit(upsert={NAME_MATCHES: found}, replace={COMPARED_SPONSORS: others} if is_first else {})
+    wanted = store.read(NAME_MATCHES) if is_first else store.read(NAME_MATCHES).join(names, "name", "left_semi")
+    return best_matches.pairs_of(wanted, needed).where(f"score >= {min_score}")
+
+
 def match_sponsors(store: Store, min_score: int = 50, country: str | None = None) -> DataFrame:
     """Store every job's best sponsor score and the matching names, writing only the jobs for which they change.
 
@@ -115,7 +146,8 @@ def match_sponsors(store: Store, min_score: int = 50, country: str | None = None
     """
     state = {"score": "sponsor_match_score", "names": "sponsor_names", "category": ops.CATEGORY}
     before, after = ({f"{name}_{when}": value for name, value in state.items()} for when in ("before", "after"))
-    matched = ops.with_sponsor_match(derive(store.read(JOBS), **before), licensed_sponsors(store, country), min_score)
+    jobs, sponsors = derive(store.read(JOBS), **before), licensed_sponsors(store, country)
+    matched = ops.with_sponsor_match(jobs, sponsors, min_score, partial(remembered_pairs, store))
     is_same = "score_before <=> score_after AND names_before <=> names_after"
     compared = derive(derive(matched, **after), changed=f"NOT ({is_same})")
     store.commit(upsert={JOBS: compared.where("changed")})
@@ -145,9 +177,14 @@ def sponsor_match_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sponsor_search(
     spark: SparkSession, data_dir: str, min_score: int = 50, limit: int = 10, country: str | None = None
 ) -> DataFrame:
-    """Each employer's most similar licensed sponsors by normalised company name."""
-    sponsors = licensed_sponsors(Store.view(spark, data_dir), country)
-    found = derive(ops.sponsor_matches(JOBS.read(spark, data_dir), sponsors, min_score, limit), band=ops.SCORE_BAND)
+    """Each employer's most similar licensed sponsors by normalised company name.
+
+    On a store, the names that earlier matching has compared are not compared again.
+    """
+    store = Store.sandbox(spark, data_dir)
+    find = partial(remembered_pairs, store, needed=limit)
+    best = ops.sponsor_matches(store.read(JOBS), licensed_sponsors(store, country), min_score, limit, find)
+    found = derive(best, band=ops.SCORE_BAND)
     return project(found, "employer provider_id organisation_name matched_name score band rank")
 
 

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from hireloom.operators import similarity
+from hireloom.operators import best_matches, similarity
 from hireloom.plans import sponsors
+from hireloom.session import materialize
 from hireloom.sources.registers import read_download, register_entries
 from hireloom.sources.tables import JOBS, SPONSOR_LINES
 from tests.support import NOON, frame, job, register, values
@@ -119,3 +120,48 @@ def test_matching_follows_the_stored_registers_and_an_empty_download_loses_nothi
     ]
     assert values(store.read(JOBS), "id sponsor_names") == [("acme", ["Acme Ltd"]), ("zenith", ["Zenits"])]
     assert values(spark.read.parquet(store.last_change(JOBS)[-1]), "id") == ["zenith"]
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[tuple[list, list]]:
+    """The two lists of names of every similarity join that is run."""
+    joins, similar_names = [], similarity.similar_names
+
+    def watched(names, others, min_score):
+        joins.append((values(names, "name"), values(others, "other")))
+        return similar_names(names, others, min_score)
+
+    monkeypatch.setattr(similarity, "similar_names", watched)
+    return joins
+
+
+def remembered(store, names, others, min_score=50, needed=1) -> list[tuple]:
+    given = {"name STRING": names, "other STRING": others}
+    sides = [store.spark.createDataFrame(zip(own), schema) for schema, own in given.items()]
+    return values(sponsors.remembered_pairs(store, *map(materialize, sides), min_score, needed), "name other score")
+
+
+def test_only_new_names_added_sponsors_and_lost_matches_are_compared(store_of, compared, monkeypatch):
+    monkeypatch.setattr(best_matches, "KEPT_PER_NAME", 1)
+    store, names = store_of(), ["acme", "zenith"]
+    remembered(store, names, ["acme", "acne", "zenits"])
+    version = store.version
+    assert remembered(store, names, ["zenits", "acne", "acme"]) == [("acme", "acme", 100), ("zenith", "zenits", 83)]
+    assert (len(compared), store.version) == (1, version)
+
+    found = remembered(store, [*names, "bolt"], ["acne", "zenith", "zenits"])
+    assert found == [("acme", "acne", 75), ("zenith", "zenith", 100)]
+    assert compared[1:] == [(names, ["zenith"]), (["acme", "bolt"], ["acne", "zenith", "zenits"])]
+
+
+def test_remembered_matches_agree_with_brute_force_while_the_register_changes(store_of, monkeypatch):
+    monkeypatch.setattr(best_matches, "KEPT_PER_NAME", 3)
+    chance, store = random.Random(6), store_of()
+    pool = sorted({"".join(chance.choices("abc", k=chance.randrange(9))) for _ in range(150)})
+    for n_sponsors, min_score, needed in [(60, 70, 1), (70, 40, 2), (0, 50, 1), (40, 60, 1), (50, 50, 5)]:
+        names, others, expected = chance.sample(pool, 80), chance.sample(pool, n_sponsors), []
+        for name in names:
+            scores = {other: score(name, other) for other in others}
+            least = max([min_score, *sorted(scores.values(), reverse=True)[needed - 1 : needed]])
+            expected += [(name, other, own) for other, own in scores.items() if own >= least]
+        assert remembered(store, names, others, min_score, needed) == sorted(expected)
