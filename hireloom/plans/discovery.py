@@ -3,36 +3,50 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.sql import array_of, derive, literal, one_of, project
+from hireloom.functions.sql import Value, array_of, derive, literal, one_of, project
 from hireloom.operators import listings, scoring, sponsors
 from hireloom.operators.listings import Target
 from hireloom.operators.scoring import Scorer, ScoringRules
 from hireloom.plans.ingest import DEFAULT_TARGET, collect_listings
-from hireloom.plans.sponsors import licensed_sponsors
+from hireloom.plans.sponsors import licensed_sponsors, remembered_pairs
 from hireloom.session import materialize, run_together, spread
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
-from hireloom.sources.store import Store
+from hireloom.sources.store import ConcurrentChange, Store
 from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, Table
+from hireloom.vocabulary import country_label
 
 DISCOVERY_RUNS = Table(
     "discovery_runs",
     """id STRING, status STRING, started_at TIMESTAMP, finished_at TIMESTAMP, error STRING,
-    source_errors ARRAY<STRING>, discovered BIGINT, scored BIGINT, selected BIGINT""",
+    source_errors ARRAY<STRING>, discovered BIGINT, scored BIGINT, selected BIGINT, unscored BIGINT""",
+    key=("id",),
 )
-# The mark that holds id and start time of the run in progress.
-RUNNING = "running discovery"
+# Marks: what is known of the run in progress, and the id of the last run that was asked to stop.
+RUNNING, _TO_CANCEL = "running discovery", "discovery to cancel"
 
 
 class AlreadyRunning(RuntimeError):
     """Another discovery run has started on this store and not ended."""
 
 
+class NothingRunning(RuntimeError):
+    """There is no discovery run to cancel."""
+
+
+class Cancelled(RuntimeError):
+    """The run stopped between two steps because ``cancel_discovery`` asked it to."""
+
+
 class NothingCollected(RuntimeError):
     """Sources failed, and the others gave no wanted listing."""
 
@@ -62,86 +76,146 @@ class DiscoverySettings:
 
         useful = [feed for feed in self.feeds if not feed.boards or any(map(is_wanted, feed.boards))]
         if not useful:
-            raise NoSourceForCountry(f"none of the wanted sources serves {self.target.country!r}")
+            country = country_label(self.target.country)
+            raise NoSourceForCountry(f"No compatible sources for selected country: {country}")
         return useful
 
 
 def run_discovery(
-    store: Store, settings: DiscoverySettings = DiscoverySettings(), take_over: bool = False
+    store: Store,
+    settings: DiscoverySettings = DiscoverySettings(),
+    take_over: bool = False,
+    on_step: Callable[[str], object] = lambda step: None,
 ) -> DataFrame:
     """Import the wanted listings, score them and all unscored jobs, match sponsors and pick a shortlist.
 
-    Jobs and run record are committed together, so after a stop nothing is imported or scored twice. A run
-    that was killed still counts as running; ``take_over`` records it as cancelled and locks it out.
-    Returns the jobs that were scored.
+    The run's record says ``running`` from its start. ``on_step`` hears of each step as it begins: collecting,
+    importing, scoring and matching. The import is committed on its own and the scores together with the final record,
+    so a run that fails or is ``Cancelled`` leaves unscored jobs for the next, and nothing is done twice. A run that was
+    killed still counts as running; ``take_over`` records it as cancelled and locks it out. Returns the scored jobs.
     """
-    run = _start(store, take_over)
+    run_id = _start(store, take_over)
+
+    def begin(step: str) -> None:
+        _check_turn(store.reopened(), run_id)
+        on_step(step)
+
     try:
-        scored, source_errors = _discover(store, settings)
-        counts = project(scored, discovered="count_if(is_new)", scored="count(*)", selected="count(pick)")
-        record = derive(_record(counts, run, "completed"), source_errors=array_of(source_errors))
-        store.set_mark(RUNNING, None)
-        store.commit(upsert={JOBS: scored}, append={DISCOVERY_RUNS: record})
+        begin("collecting")
+        wanted, register, source_errors = _collect(store, settings)
+        begin("importing")
+        waiting = _import(store, wanted)
+        begin("scoring")
+        scorer = settings.scorer or scoring.logged_reply_scorer(store.read(APP_LOG))
+        scored = materialize(scoring.score_jobs(waiting, scorer, settings.rules))
+        begin("matching")
+        # Picks and matches are small tables of their own, so the wide rows are not written again before the commit.
+        picked = scoring.with_shortlist_pick(scored, settings.shortlist_size, settings.min_shortlist_score)
+        find = partial(remembered_pairs, store.reopened())
+        matched = sponsors.with_sponsor_match(picked, register, settings.min_sponsor_score, find)
+
+        counts = project(picked, scored="count(*)", selected="count(pick)", unscored=f"count_if({scoring.IS_UNSCORED})")
+        record = derive(_close(store, counts, status="completed"), source_errors=array_of(source_errors))
+        store.commit(upsert={JOBS: matched, DISCOVERY_RUNS: record})
     except BaseException as error:
-        _record_stop(store.reopened(), run, error)
+        _record_stop(store.reopened(), run_id, error)
         raise
-    return scored
+    return matched
+
+
+def cancel_discovery(store: Store) -> bool:
+    """Ask the live run to stop before its next step. False if it has been asked already."""
+    store = store.reopened()
+    if not (run := store.mark(RUNNING)):
+        raise NothingRunning("no discovery run is in progress")
+    if store.mark(_TO_CANCEL) == run["id"]:
+        return False
+    store.set_mark(_TO_CANCEL, run["id"])
+    store.commit()
+    return True
 
 
-def _discover(store: Store, settings: DiscoverySettings) -> tuple[DataFrame, list[str]]:
-    jobs, feeds = store.read(JOBS), settings.useful_feeds()
+def recent_runs(store: Store, count: int | None = None) -> DataFrame:
+    """The records of all runs or the latest ``count``, a live one included, newest first.
+
+    ``run_no`` counts from the first run and ``recency`` from the latest. Counts that a run has not reached are 0.
+    """
+    # The table has one row per run, which is what makes the single window safe.
+    places = {"run_no": "started_at, id", "recency": "started_at DESC, id DESC"}
+    runs = store.read(DISCOVERY_RUNS).fillna(0, ["discovered", "scored", "selected", "unscored"])
+    placed = derive(runs, **{name: f"row_number() OVER (ORDER BY {order})" for name, order in places.items()})
+    return placed.where("true" if count is None else f"recency <= {int(count)}").orderBy("recency")
+
+
+def _collect(store: Store, settings: DiscoverySettings) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The wanted listings, the sponsors to match them with, and the sources' errors."""
+    feeds = settings.useful_feeds()
     records = store.read(FEED_RECORDS).where(one_of("feed", [feed.name for feed in feeds]))
-    collection, register = run_together(
-        store.spark,
-        [
-            lambda: collect_listings(spread(records), feeds),
-            lambda: licensed_sponsors(store),
-        ],
-    )
+    steps = [lambda: collect_listings(spread(records), feeds), lambda: licensed_sponsors(store)]
+    collection, register = run_together(store.spark, steps)
     wanted = collection.listings.where(f"{settings.target.verdict()} = 'kept'")
     if settings.sources is not None:
         wanted = wanted.where(one_of("source", settings.sources))
     if collection.failures and wanted.isEmpty():
         raise NothingCollected("; ".join(collection.errors))
+    return wanted, register, collection.errors
+
 
-    imported = JOBS.conform(listings.as_new_jobs(listings.unknown_listings(wanted, jobs)))
-    waiting = derive(imported, is_new="true").unionByName(derive(jobs.where(scoring.IS_UNSCORED), is_new="false"))
-    scorer = settings.scorer or scoring.logged_reply_scorer(store.read(APP_LOG))
-    scored = materialize(scoring.score_jobs(waiting, scorer, settings.rules))
-    # Picks and matches are small tables of their own, so the wide rows are not written again before the commit.
-    picked = scoring.with_shortlist_pick(scored, settings.shortlist_size, settings.min_shortlist_score)
-    return sponsors.with_sponsor_match(picked, register, settings.min_sponsor_score), collection.errors
+def _import(store: Store, wanted: DataFrame) -> DataFrame:
+    """Commit the unknown listings as jobs, and return all unscored jobs with whether each ``is_new``."""
+    stored = store.read(JOBS)
+    imported = materialize(JOBS.conform(listings.as_new_jobs(listings.unknown_listings(wanted, stored))))
+    store.set_mark(RUNNING, store.mark(RUNNING) | {"discovered": imported.count()})
+    store.commit(append={JOBS: imported})
+    return derive(imported, is_new="true").unionByName(derive(stored.where(scoring.IS_UNSCORED), is_new="false"))
 
 
-def _start(store: Store, take_over: bool) -> dict[str, str]:
-    unfinished = store.mark(RUNNING)
+def _start(store: Store, take_over: bool) -> str:
+    unfinished, one_row = store.mark(RUNNING), store.spark.sql("SELECT 1")
     if unfinished and not take_over:
         raise AlreadyRunning(f"run {unfinished['id']} has been running since {unfinished['started_at']}")
+    if unfinished:
+        _record_stop(store, unfinished["id"], Cancelled("Taken over by a later run"))
     run = {"id": str(uuid.uuid4()), "started_at": datetime.now(UTC).isoformat()}
     store.set_mark(RUNNING, run)
-    cancelled = {DISCOVERY_RUNS: _record(store.spark.range(1), unfinished, "cancelled")} if unfinished else {}
-    store.commit(append=cancelled)
-    return run
+    store.commit(upsert={DISCOVERY_RUNS: _with_values(one_row, status="running", **run)})
+    return run["id"]
 
 
-def _record_stop(store: Store, run: dict[str, str], error: BaseException) -> None:
-    if store.mark(RUNNING) == run:
-        status = "failed" if isinstance(error, Exception) else "cancelled"
-        store.set_mark(RUNNING, None)
-        store.commit(append={DISCOVERY_RUNS: _record(store.spark.range(1), run, status, str(error))})
+def _check_turn(store: Store, run_id: str) -> None:
+    if not _is_running(store, run_id):
+        raise ConcurrentChange("a later discovery run has taken over")
+    if store.mark(_TO_CANCEL) == run_id:
+        raise Cancelled("Cancelled by user request")
 
 
-def _record(one_row: DataFrame, run: dict[str, str], status: str, error: str | None = None) -> DataFrame:
-    values = run | {"status": status, "error": error, "finished_at": datetime.now(UTC).isoformat()}
-    return derive(one_row, **{name: literal(value) for name, value in values.items()})
+def _is_running(store: Store, run_id: str) -> bool:
+    return (store.mark(RUNNING) or {}).get("id") == run_id
+
 
+def _record_stop(store: Store, run_id: str, error: BaseException) -> None:
+    if _is_running(store, run_id):
+        has_failed, unscored = isinstance(error, Exception) and not isinstance(error, Cancelled), None
+        status = "failed" if has_failed else "cancelled"
+        # The jobs table may be what the run failed on.
+        with suppress(PySparkException, Py4JJavaError):
+            unscored = store.read(JOBS).where(scoring.IS_UNSCORED).count()
+        record = _close(store, store.spark.sql("SELECT 1"), status=status, error=str(error), unscored=unscored)
+        store.commit(upsert={DISCOVERY_RUNS: record})
 
-def recent_runs(store: Store, count: int = 10) -> DataFrame:
-    """The records of the latest finished runs, newest first."""
-    return store.read(DISCOVERY_RUNS).orderBy("started_at", ascending=False).limit(count)
+
+def _close(store: Store, one_row: DataFrame, **values: Value) -> DataFrame:
+    """End the live run as part of the next commit, and return its record."""
+    store.set_mark(RUNNING, None)
+    return _with_values(one_row, finished_at=datetime.now(UTC).isoformat(), **store.mark(RUNNING), **values)
+
+
+def _with_values(one_row: DataFrame, **values: Value) -> DataFrame:
+    return derive(one_row, **{name: literal(value) for name, value in values.items()})
 
 
 def discovery_run(spark: SparkSession, data_dir: str, settings: DiscoverySettings = DiscoverySettings()) -> DataFrame:
     """Every job that one discovery run scores, with its sponsor match and its place on the shortlist."""
-    scored = derive(run_discovery(Store.sandbox(spark, data_dir), settings), score="int(suitability_score)")
-    return project(scored, "job_url source title employer is_new score status sponsor_match_score pick")
+    scored = run_discovery(Store.sandbox(spark, data_dir), settings, take_over=True)
+    shown = derive(scored, score="int(suitability_score)")
+    return project(shown, "job_url source title employer is_new score status sponsor_match_score pick")

@@ -1,5 +1,7 @@
 """The closed value sets of the job-search domain."""
 
+import re
+
 JOB_STATUSES = ("discovered", "processing", "ready", "applied", "in_progress", "skipped", "expired")
 APPLICATION_STATUSES = ("applied", "in_progress")
 # Jobs that incoming mail may be linked to.
@@ -52,3 +54,9 @@ def place_key(name: str) -> str:
     """The canonical, lower-case spelling of a country or city given as a parameter."""
     key = " ".join(name.lower().split())
     return COUNTRY_ALIASES.get(key, key)
+
+
+def country_label(name: str) -> str:
+    """A country as it is displayed, such as ``United Kingdom`` for ``uk``."""
+    key = place_key(name)
+    return "USA/CA" if key == "usa/ca" else re.sub(r"\b\w", lambda initial: initial[0].upper(), key)

@@ -11,6 +11,7 @@ from hireloom.sources import files
 from hireloom.sources.feeds import BOARD_FEEDS, Feed, one_object, read_as
 from hireloom.sources.store import ConcurrentChange
 from hireloom.sources.tables import FEED_RECORDS, JOBS
+from hireloom.vocabulary import country_label
 from tests.support import NOON_TEXT, frame, job, record, register, values
 
 ANYWHERE = DiscoverySettings(Target("uk"))
@@ -203,6 +204,34 @@ def test_a_run_reads_only_feeds_that_can_serve_it(store_of):
     korean = DiscoverySettings(Target("south korea"), sources=["wanted", "adzuna"])
     assert [feed.name for feed in korean.useful_feeds()] == ["korean", "wanted"]
     store = store_of()
-    with pytest.raises(ValueError, match="serves 'uk'"):
+    with pytest.raises(ValueError, match="No compatible sources for selected country: United Kingdom"):
         run_discovery(store, DiscoverySettings(Target("uk"), sources=["wanted"]))
     assert values(store.reopened().read(DISCOVERY_RUNS), "status") == ["failed"]
+
+
+def test_a_cancelled_run_keeps_its_import_and_the_next_one_scores_it(store_of):
+    store, answers = store_of(feed_records=[general(1, "a"), general(2, "b")]), []
+
+    def cancel_twice(step: str) -> None:
+        if step == "importing":
+            answers.append(values(discovery.recent_runs(store.reopened()), "status finished_at"))
+            answers.extend(discovery.cancel_discovery(store) for _ in range(2))
+
+    with pytest.raises(discovery.Cancelled):
+        run_discovery(store, ANYWHERE, on_step=cancel_twice)
+    assert answers == [[("running", None)], True, False]
+    with pytest.raises(discovery.NothingRunning):
+        discovery.cancel_discovery(store)
+
+    run_discovery(store.reopened(), ANYWHERE)
+    runs = discovery.recent_runs(store.reopened())
+    assert values(runs, "run_no recency status error discovered scored unscored") == [
+        (1, 2, "cancelled", "Cancelled by user request", 2, 0, 2),
+        (2, 1, "completed", None, 0, 2, 0),
+    ]
+    assert values(discovery.recent_runs(store.reopened(), 1), "run_no") == [2]
+
+
+def test_countries_are_displayed_by_their_label():
+    names = [" UK ", "usa/ca", "türkiye", "south  korea", ""]
+    assert list(map(country_label, names)) == ["United Kingdom", "USA/CA", "Turkey", "South Korea", ""]
