@@ -1,25 +1,29 @@
-"""Tailoring a resume to a job without inventing anything.
+"""Tailoring a candidate's master resume to a job.
 
-The headline repeats the job title, which is what screening software looks for first. Skills and summary
-only reorder and highlight what the base resume already shows.
+A *writer* takes jobs with the columns of ``read_profiles`` and sets ``tailored_headline``, ``tailored_summary`` and
+``skill_groups``; a null summary means that it failed on that job. The built-in one invents nothing: the headline
+repeats the job title, which is what screening software looks for first, and skills and summary only reorder and
+highlight what the profile already shows.
 """
 
 from __future__ import annotations
 
-import re
+import logging
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.documents import dump, load
-from hireloom.functions.payloads import as_string, fields, parsed
-from hireloom.functions.sql import derive, derive_once, let, literal, mapped, project, struct_of
-from hireloom.functions.text import collapsed, non_empty, replaced, without_tags
-from hireloom.operators.grouping import attach, first_per_group
-from hireloom.operators.job_text import with_skill_terms
-from hireloom.operators.resumes import JOB_SIGNALS, RESUME, TECHNOLOGIES, project_picks, with_language
+from hireloom.functions.sql import derive, derive_once, let, literal, mapped, project
+from hireloom.functions.text import collapsed, non_empty, trimmed, without_tags
+from hireloom.operators.grouping import top_per_group
+from hireloom.operators.job_lists import SCORE
+from hireloom.operators.profiles import SKILL_GROUPS
+from hireloom.operators.resumes import JOB_SIGNALS, RESUME, project_picks
+
+Writer = Callable[[DataFrame], DataFrame]
 
 # Per language: the opening sentence over role and employer, and the sentence over the shared skills.
 _PHRASES = {
@@ -28,94 +32,94 @@ _PHRASES = {
     "french": ("Candidature au poste de %s chez %s.", "J'apporte une expérience pratique avec %s."),
     "spanish": ("Candidatura para el puesto de %s en %s.", "Aporto experiencia práctica con %s."),
 }
-_JSON_KEY = r'"\w+"\s*:'
+_SKILLS_IN_SUMMARY = 8
 
 
-def with_base_resume(
-    jobs: DataFrame, profiles: DataFrame, job_profiles: DataFrame, resumes: DataFrame, default: DataFrame | None = None
-) -> DataFrame:
-    """Add the ``document`` to start from, and its ``base_profile_id`` or ``base_resume_id``.
+def shortlisted(jobs: DataFrame, job_profiles: DataFrame, min_score: float, size: int) -> DataFrame:
+    """Each candidate's best ``size`` discovered jobs from ``min_score`` on, with their ``profile_id`` and ``rank``.
 
-    That is the master profile of the candidate for whom the job was collected, else the job's own latest readable
-    resume, else the one row of ``default(document)`` that the caller names, else null. It is never anyone else's.
+    Jobs that belong to no candidate are all listed, without either.
     """
-    profile = parsed("document", fields(basics=fields("name"), sections=fields("skills")))
-    usable = profiles.where(let("profile", profile, "profile.basics IS NOT NULL AND profile.sections IS NOT NULL"))
-    owned = jobs.join(project(job_profiles, "profile_id", id="job_id"), "id", "left")
-    based = attach(owned, project(usable, "profile_id", master="document"), ["profile_id"])
-
-    own = resumes.join(project(jobs, job_id="id"), "job_id", "left_semi")
-    readable = own.where(f"{parsed('document', fields('basics'))} IS NOT NULL")
-    latest = first_per_group(readable, ["job_id"], ["resume_id DESC"])
-    latest = project(latest, "resume_id", id="job_id", own="document")
-    named_base = F.lit(None) if default is None else default.select("document").scalar()
-    return project(
-        based.join(latest, "id", "left").withColumn("named_base", named_base),
-        *jobs.columns,
-        base_profile_id="if(master IS NULL, NULL, profile_id)",
-        base_resume_id="if(master IS NULL, resume_id, NULL)",
-        document="coalesce(master, own, named_base)",
+    eligible = jobs.where(f"status = 'discovered' AND {SCORE} >= {literal(min_score)}")
+    owned = eligible.join(project(job_profiles, "profile_id", id="job_id"), "id", "left")
+    best = top_per_group(owned.where("profile_id IS NOT NULL"), ["profile_id"], ["suitability_score DESC", "id"], size)
+    return best.unionByName(owned.where("profile_id IS NULL"), allowMissingColumns=True)
+
+
+def keyword_writer(jobs: DataFrame) -> DataFrame:
+    """Moves the keywords that the description mentions to the front of their groups, and names the first of them."""
+    is_asked = let("word", f"lower({trimmed('keyword')})", "word != '' AND contains(asked, word)")
+    wanted, others = (f"filter(item.keywords, keyword -> {test})" for test in (is_asked, f"NOT {is_asked}"))
+    shared = f"flatten(transform(skill_groups, item -> transform({wanted}, keyword -> {trimmed('keyword')})))"
+    matched = derive_once(
+        derive_once(jobs, asked="lower(coalesce(job_description, ''))"),
+        shared=f"slice(array_distinct({shared}), 1, {_SKILLS_IN_SUMMARY})",
     )
+    opening, strengths = (mapped("language", {name: own[place] for name, own in _PHRASES.items()}) for place in (0, 1))
+    summary = f"""concat_ws(' ',
+        format_string({opening}, {collapsed("title")}, trim(TRAILING '.' FROM {collapsed("employer")})),
+        if(size(shared) > 0, format_string({strengths}, array_join(shared, ', ')), NULL),
+        coalesce({", ".join(non_empty(without_tags(f"summaries[{place}]")) for place in (0, 1))}))"""
+    groups = f"transform(skill_groups, item -> struct(item.name AS name, concat({wanted}, {others}) AS keywords))"
+    written = derive(matched, tailored_headline=trimmed("title"), tailored_summary=summary, skill_groups=groups)
+    return written.drop("asked", "shared")
 
 
-def _as_words(text: str) -> str:
-    """Lower-case words between single spaces, so that ``contains`` finds Java in no JavaScript."""
-    return replaced(f"concat(' ', lower({text}), ' ')", r"(?:\\[nrt]|[^\p{L}\p{N}+#])++", " ")
+def function_writer(ask: Callable[[dict], tuple[str, str, list[dict]]]) -> Writer:
+    """Writes by calling ``ask(job) -> (headline, summary, skill groups)`` on the executors; raising fails one job."""
 
+    def ask_safely(job: dict) -> tuple | None:
+        try:
+            headline, summary, groups = ask(job)
+            skills = [(str(group["name"]), list(map(str, group["keywords"]))) for group in groups]
+            return headline.strip(), summary.strip() or None, skills
+        except Exception:
+            logging.getLogger(__name__).exception("the writer failed on job %s", job["id"])
+            return None
 
-def _with_skills(jobs: DataFrame) -> DataFrame:
-    """Add ``shown``, the skills that the resume mentions, and ``wanted``, those of them that the job asks for."""
-    worded = derive_once(
-        with_skill_terms(jobs),
-        resume_words=_as_words(replaced("document", _JSON_KEY, " ")),
-        job_words=_as_words("concat_ws(' ', title, job_description)"),
-    )
-    technologies = ", ".join(struct_of(name=literal(name), words=literal(f" {name.lower()} ")) for name in TECHNOLOGIES)
-    unlisted = f"filter(array({technologies}), skill -> NOT array_contains(listed.words, skill.words))"
-    listed = f"transform(terms, term -> {struct_of(name='term', words=_as_words('term'))})"
-    shown = let("listed", listed, f"filter(concat(listed, {unlisted}), skill -> contains(resume_words, skill.words))")
-    return derive(
-        derive_once(worded, shown=shown),
-        shown="transform(shown, skill -> skill.name)",
-        wanted="filter(shown, skill -> array_contains(terms, skill.name) OR contains(job_words, skill.words)).name",
-    )
+    def write(jobs: DataFrame) -> DataFrame:
+        job = "struct(id, title, employer, job_description, language, skill_groups, document AS profile)"
+        answer = per_row(ask_safely, f"headline STRING, summary STRING, skills {SKILL_GROUPS}", job, is_pure=False)
+        written = {"tailored_headline": "headline", "tailored_summary": "summary", "skill_groups": "skills"}
+        answered = jobs.withColumn("answer", answer)
+        return derive(answered, **{column: f"answer.{part}" for column, part in written.items()}).drop("answer")
 
+    return write
 
-def _summary(own_summary: str) -> str:
-    """Role and employer, the shared skills, and the candidate's own words, in the resume's language."""
-    opening = mapped("language", {language: phrases[0] for language, phrases in _PHRASES.items()})
-    strengths = mapped("language", {language: phrases[1] for language, phrases in _PHRASES.items()})
-    return f"""concat_ws(' ',
-        format_string({opening}, {collapsed("title")}, trim(TRAILING '.' FROM {collapsed("employer")})),
-        if(size(wanted) > 0, format_string({strengths}, array_join(wanted, ', ')), NULL),
-        {own_summary})"""
 
+def tailor(jobs: DataFrame, writer: Writer = keyword_writer, picks: int = 3) -> DataFrame:
+    """Jobs with a usable profile, with the writer's texts, ``selected_project_ids`` and the rendered ``document``.
+
+    The document is null where the writer failed.
+    """
+    picked = let("resume", RESUME, let("signals", JOB_SIGNALS, project_picks("resume", "signals", picks)))
+    project_ids = f"coalesce({picked}.project_id, array())"
+    written = derive(writer(jobs), selected_project_ids=project_ids, tailored_skills="to_json(skill_groups)")
+    content = ("tailored_headline", "tailored_summary", "skill_groups", "selected_project_ids")
+    return written.withColumn("document", per_row(render, "STRING", "document", *content, is_pure=False))
 
-def tailor(jobs: DataFrame, picks: int = 3, manual_language: str | None = None) -> DataFrame:
-    """Set the tailored headline, summary, skills and projects of jobs from ``with_base_resume``.
 
-    ``document`` becomes the resume rendered with them. A job without a base resume gets only the headline and
-    the skills that it asks for, with the ``result`` ``no_base_resume``.
+def render(document: str, headline: str, summary: str | None, groups: list[dict], project_ids: list[str]) -> str | None:
+    """A usable profile with the tailored content put in and, of the projects that have an id, only the picked visible.
+
+    A skill group that keeps its name also keeps its other members, such as its id and level.
     """
-    summaries = [as_string("resume.sections.summary.content"), as_string("resume.basics.summary")]
-    from_resume = struct_of(
-        summary=f"coalesce({', '.join(non_empty(without_tags(summary)) for summary in summaries)})",
-        project_ids=let("signals", JOB_SIGNALS, f"{project_picks('resume', 'signals', picks)}.project_id"),
-    )
-    key_skills = struct_of(name="'Key skills'", keywords="if(document IS NULL, terms, wanted)")
-    further_skills = struct_of(name="'Further skills'", keywords="array_except(shown, wanted)")
-    written = derive(
-        derive_once(with_language(_with_skills(jobs), manual_language), base=let("resume", RESUME, from_resume)),
-        tailored_headline=collapsed("title"),
-        tailored_summary=f"if(document IS NULL, NULL, {_summary('base.summary')})",
-        tailored_skills=f"to_json(filter(array({key_skills}, {further_skills}), found -> size(found.keywords) > 0))",
-        selected_project_ids="coalesce(base.project_ids, array())",
-    )
-    content = ("tailored_headline", "tailored_summary", "tailored_skills", "selected_project_ids")
-    asked = "concat_ws(' ', title, skills, job_description)"
-    rendered = per_row(render, "document STRING, skills STRING", "document", *content, asked, is_pure=False)
-    done = derive(written.withColumn("output", rendered), document="output.document", tailored_skills="output.skills")
-    return project(done, *jobs.columns, "language", result="if(document IS NULL, 'no_base_resume', 'tailored')")
+    if summary is None or not isinstance(resume := load(document), dict):
+        return None
+    basics, sections = _member(resume, "basics"), _member(resume, "sections")
+    basics.update(dict.fromkeys([key for key in ("headline", "label") if key in basics] or ["headline"], headline))
+    _member(sections, "summary")["content"] = summary
+
+    namesakes = {}
+    for group in _items(sections, "skills"):
+        namesakes.setdefault(group["name"] if isinstance(group.get("name"), str) else "", []).append(group)
+    _member(sections, "skills")["items"] = [(namesakes.get(group["name"]) or [{}]).pop(0) | group for group in groups]
+    for item in _items(sections, "projects"):
+        if isinstance(item.get("id"), str) and item["id"]:
+            item["visible"] = item["id"] in project_ids
+    if project_ids:
+        sections["projects"]["visible"] = True
+    return dump(resume)
 
 
 def _member(parent: dict, key: str) -> dict[str, Any]:
@@ -124,51 +128,6 @@ def _member(parent: dict, key: str) -> dict[str, Any]:
     return parent[key]
 
 
-def _words(text: str) -> str:
-    return f" {' '.join(re.findall(r'(?:[^\W_]|[+#])+', text.lower()))} "
-
-
-def _put_wanted_first(groups: list, job_text: str) -> list[dict]:
-    """Reorder the groups and their keywords in place, dropping nothing, and return their names and keywords."""
-    job_words = _words(job_text)
-
-    def keywords(group: Any) -> list:
-        return group["keywords"] if isinstance(group, dict) and isinstance(group.get("keywords"), list) else []
-
-    def is_wanted(keyword: Any) -> bool:
-        return isinstance(keyword, str) and _words(keyword) in job_words
-
-    for group in groups:
-        keywords(group).sort(key=is_wanted, reverse=True)
-    groups.sort(key=lambda group: sum(map(is_wanted, keywords(group))), reverse=True)
-    return [
-        {
-            "name": group["name"] if isinstance(group.get("name"), str) else "",
-            "keywords": [keyword for keyword in keywords(group) if isinstance(keyword, str)],
-        }
-        for group in groups
-        if isinstance(group, dict)
-    ]
-
-
-def render(
-    document: str | None, headline: str, summary: str, skills: str, project_ids: list[str], job_text: str
-) -> tuple[str | None, str]:
-    """The resume with the tailored content put in and only the chosen projects visible, and its skill groups.
-
-    A resume that lists skills keeps them all, with those in ``job_text`` first. Any other gets ``skills``.
-    """
-    if not isinstance(resume := load(document), dict):
-        return None, skills
-    basics, sections = _member(resume, "basics"), _member(resume, "sections")
-    basics.update(dict.fromkeys([key for key in ("headline", "label") if key in basics] or ["headline"], headline))
-    _member(sections, "summary")["content"] = summary
-    if isinstance(groups := _member(sections, "skills").get("items"), list) and groups:
-        skills = dump(_put_wanted_first(groups, job_text))
-    else:
-        sections["skills"]["items"] = load(skills)
-    projects = _member(sections, "projects").get("items")
-    for item in projects if isinstance(projects, list) else ():
-        if isinstance(item, dict):
-            item["visible"] = item.get("id") in project_ids
-    return dump(resume), skills
+def _items(sections: dict, name: str) -> list[dict]:
+    items = sections[name].get("items") if isinstance(sections.get(name), dict) else None
+    return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hireloom.functions.sql import derive, literal, one_of, project
+from hireloom.functions.sql import derive, first_label, literal, project
 from hireloom.functions.times import iso_text
 from hireloom.operators import resumes as ops
 from hireloom.operators import short_links, tailoring
 from hireloom.operators.grouping import attach, numbered
-from hireloom.operators.job_lists import SCORE
+from hireloom.operators.profiles import read_profiles
 from hireloom.session import materialize, spread
 from hireloom.sources.store import Store
 from hireloom.sources.tables import JOB_PROFILES, JOBS, PROFILES, RESUMES, TRACER_LINKS, Table
@@ -54,40 +52,32 @@ def shorten_resume_links(store: Store, base_address: str) -> DataFrame:
 def tailor_shortlist(
     store: Store,
     min_score: float = 50,
-    limit: int | None = None,
+    shortlist_size: int = 10,
+    writer: tailoring.Writer = tailoring.keyword_writer,
     manual_language: str | None = None,
     tailored_at: datetime | None = None,
-    statuses: Sequence[str] = ("discovered", "processing"),
-    default_base: DataFrame | None = None,
 ) -> DataFrame:
-    """Tailor and render a resume for each open job of these ``statuses`` that reaches ``min_score``, and mark it ready.
+    """Tailor each candidate's master resume to their best discovered jobs, store the results and mark the jobs ready.
 
-    ``limit`` takes only the best-scored jobs. ``default_base`` is one row with the ``document`` for jobs that have
-    neither a candidate's profile nor a resume of their own; without it such jobs stay as they are. Returns all
-    shortlisted jobs with their ``result``, and with ``resume_id`` and ``document`` if they were tailored.
+    Returns the shortlisted jobs with their ``result``. Only ``tailored`` ones change; the others have ``no_profile``,
+    an ``unusable_profile``, or the writer ``failed`` on them. A ready job is not shortlisted again, so a rerun goes on
+    to the next best.
     """
-    resumes = store.read(RESUMES)
-    is_shortlisted = f"{one_of('status', statuses)} AND closed_at IS NULL AND {SCORE} >= {literal(min_score)}"
-    shortlist = spread(store.read(JOBS).where(is_shortlisted))
-    if limit is not None:
-        shortlist = shortlist.orderBy(F.desc("suitability_score"), "id").limit(limit)
-    last_resume_id = resumes.selectExpr("coalesce(max(resume_id), 0)").first()[0]
+    shortlist = tailoring.shortlisted(store.read(JOBS), store.read(JOB_PROFILES), min_score, shortlist_size)
+    based = materialize(attach(shortlist, read_profiles(spread(store.read(PROFILES)), manual_language), ["profile_id"]))
+    written = materialize(tailoring.tailor(spread(based.where("is_usable")), writer))
+
     now = f"timestamp({literal((tailored_at or datetime.now(UTC)).isoformat())})"
-    based = tailoring.with_base_resume(shortlist, store.read(PROFILES), store.read(JOB_PROFILES), resumes, default_base)
-    written = tailoring.tailor(based, manual_language=manual_language)
-    changes = {"status": "'ready'", "processed_at": iso_text(now), "updated_at": iso_text(now)}
-    results = materialize(
-        derive(
-            written.join(numbered(shortlist.select("id"), [], ["id"]), "id"),
-            **{column: f"if(document IS NULL, {column}, {value})" for column, value in changes.items()},
-            job_id="id",
-            resume_id=f"if(document IS NULL, NULL, {last_resume_id} + rank)",
-            rendered_at=now,
-        )
-    )
-    tailored = results.where("document IS NOT NULL")
-    store.commit(upsert={JOBS: tailored}, append={RESUMES: tailored})
-    return results
+    stamps = dict.fromkeys(("processed_at", "updated_at"), iso_text(now))
+    tailored = derive(written.where("document IS NOT NULL"), result="'tailored'", status="'ready'", **stamps)
+    last_resume_id = store.read(RESUMES).selectExpr("coalesce(max(resume_id), 0)").first()[0]
+    placed = numbered(tailored.select("id", "document"), [], ["id"])
+    renderings = derive(placed, resume_id=f"{last_resume_id} + rank", job_id="id", rendered_at=now)
+    store.commit(upsert={JOBS: tailored}, append={RESUMES: renderings})
+
+    obstacle = first_label({"no_profile": "is_usable IS NULL", "unusable_profile": "NOT is_usable"}, "failed")
+    unchanged = project(based.join(tailored, "id", "left_anti"), "id profile_id rank status", result=obstacle)
+    return tailored.unionByName(unchanged, allowMissingColumns=True)
 
 
 def resume_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +102,15 @@ def resume_language(spark: SparkSession, data_dir: str, manual_language: str | N
     return project(detected, "resume_id language detected best_score")
 
 
-def tailor_resumes(spark: SparkSession, data_dir: str, min_score: float = 50, limit: int | None = None) -> DataFrame:
-    """Headline, summary, skills and rendered resume of every shortlisted job, from its own candidate's profile."""
+def tailor_resumes(spark: SparkSession, data_dir: str, min_score: float = 50, shortlist_size: int = 10) -> DataFrame:
+    """Headline, skills, projects and summary for each candidate's shortlisted jobs, from their own master resume."""
+    results = derive(tailor_shortlist(Store.sandbox(spark, data_dir), min_score, shortlist_size), job_id="id")
     return project(
-        tailor_shortlist(Store.sandbox(spark, data_dir), min_score, limit),
-        "job_id result status language tailored_headline tailored_summary tailored_skills selected_project_ids",
-        "base_profile_id base_resume_id resume_id document",
+        results,
+        "job_id profile_id rank result status",
+        headline="tailored_headline",
+        skills="skill_groups",
+        project_ids="selected_project_ids",
+        language="language",
+        summary="tailored_summary",
     )

@@ -6,7 +6,7 @@ from string import ascii_lowercase
 import pytest
 
 from hireloom.operators import resumes as ops
-from hireloom.operators import short_links
+from hireloom.operators import short_links, tailoring
 from hireloom.plans import jobs, resumes
 from hireloom.sources.tables import JOBS, RESUMES, TRACER_LINKS
 from tests.support import NOON, NOON_TEXT, frame, job, link, resume, values
@@ -95,74 +95,78 @@ def test_language_needs_a_clear_lead_and_can_be_overridden(spark):
     assert set(values(ops.with_language(rows, "french"), "language detected")) == {("french", False)}
 
 
-def test_tailoring_highlights_only_what_the_resume_shows(store_of):
-    projects = [
-        {"id": name, "description": name, "visible": False} for name in ("Knitting", "PHP", "JavaScript", "Python")
-    ]
-    base = {"basics": {"label": "Old", "summary": "<p>Curious.</p>"}, "sections": {"projects": {"items": projects}}}
-    wanted = {"title": " Data  Engineer", "skills": "python, Rust", "job_description": "Python, Rust and Java."}
+def masters(*documents: object, **owners: int) -> dict:
+    """The tables of these profiles, numbered from 0, and of the jobs that were collected for them."""
+    return {
+        "profiles": [{"profile_id": number, "document": json.dumps(own)} for number, own in enumerate(documents)],
+        "job_profiles": [{"job_id": job_id, "profile_id": number} for job_id, number in owners.items()],
+    }
+
+
+def master(name: str, *groups: list, **basics) -> dict:
+    items = [{"id": number, "name": f"Group {number}", "keywords": keywords} for number, keywords in enumerate(groups)]
+    return {"basics": {"name": name} | basics, "sections": {"skills": {"items": items}}}
+
+
+def test_tailoring_highlights_only_what_the_profile_shows(store_of):
+    base = master("Ann", ["PHP", "", " python", 7, "JAVA"], ["Excel"], label="Old", summary="<p>Curious.</p>")
+    names = ("Knitting", "PHP", "JavaScript", "Python")
+    projects = [{"id": name, "description": name, "visible": False} for name in names]
+    base["sections"]["projects"] = {"items": [*projects, {"id": "", "visible": True}]}
+    wanted = {"title": " Data  Engineer", "job_description": "Python, Rust and Java."}
     store = store_of(
         jobs=[
             job("a", suitability_score=70.0, **wanted),
             job("weak", suitability_score=49.0),
             job("b", suitability_score=50.0),
         ],
-        resumes=[
-            resume(5, "b", {"basics": {"summary": "Erfahrung mit Äpfeln"}}),
-            resume(7, "a", base),
-            resume(8, "a", "{"),
-        ],
+        resumes=[resume(8, "a", master("Stranger", ["Rust"]))],
+        **masters(base, master("Ben", summary="Erfahrung mit Äpfeln"), a=0, weak=0, b=1),
     )
     resumes.tailor_shortlist(store, tailored_at=NOON)
     assert resumes.tailor_shortlist(store).isEmpty()
+    english = "Applying for the Data Engineer role at Acme. I bring hands-on experience with python, JAVA. Curious."
     assert values(store.read(JOBS), "id status processed_at tailored_summary") == [
-        (
-            "a",
-            "ready",
-            NOON_TEXT,
-            "Applying for the Data Engineer role at Acme. I bring hands-on experience with python. Curious.",
-        ),
+        ("a", "ready", NOON_TEXT, english),
         ("b", "ready", NOON_TEXT, "Bewerbung als Cook bei Acme. Erfahrung mit Äpfeln"),
         ("weak", "discovered", None, None),
     ]
     rendered = json.loads(dict(values(store.read(RESUMES), "resume_id document"))[9])
-    assert rendered["basics"]["label"] == "Data Engineer"
-    assert [group["keywords"] for group in rendered["sections"]["skills"]["items"]] == [
-        ["python"],
-        ["JavaScript", "PHP"],
-    ]
-    assert [item["visible"] for item in rendered["sections"]["projects"]["items"]] == [True, False, True, True]
-
+    assert (rendered["basics"]["name"], rendered["basics"]["label"]) == ("Ann", "Data  Engineer")
+    groups = [(group["id"], group["keywords"]) for group in rendered["sections"]["skills"]["items"]]
+    assert groups == [(0, [" python", "JAVA", "PHP", ""]), (1, ["Excel"])]
+    assert [item["visible"] for item in rendered["sections"]["projects"]["items"]] == [True, False, True, True, True]
 
-def test_each_job_is_tailored_from_its_own_candidate_and_no_skill_is_lost(spark, store_of):
-    def master(name, *groups):
-        items = [{"name": f"Group {number}", "keywords": keywords} for number, keywords in enumerate(groups)]
-        return json.dumps({"basics": {"name": name}, "sections": {"skills": {"items": items}}})
 
-    documents = [master("Ann", ["Excel", 7], ["Terraform", "Rust", "Python", "Java"]), master("Ben", ["Go"]), "{}"]
-    owners = {"ann": 0, "ben": 1, "unusable": 2, "vanished": 3}
-    store = store_of(
-        jobs=[job(id, suitability_score=80.0, skills="python, JavaScript") for id in (*owners, "nobody")],
-        profiles=[{"profile_id": number, "document": document} for number, document in enumerate(documents)],
-        job_profiles=[{"job_id": id, "profile_id": number} for id, number in owners.items()],
-        resumes=[resume(1, "sent", master("Stranger", ["Spying"]))],
+def test_each_candidate_has_a_shortlist_that_is_tailored_from_their_own_profile(spark, tables):
+    owners = {"ann": 0, "ann_best": 0, "ann_third": 0, "ben": 1, "unusable": 2, "vanished": 3}
+    data_dir = tables(
+        jobs=[job(id, suitability_score=80.0 + (id == "ann_best")) for id in (*owners, "nobody")],
+        **masters(master("Ann", ["Excel"]), master("Ben", ["Go"]), {}, **owners),
     )
-    results = resumes.tailor_resumes(spark, store.data_dir)
-    assert values(results, "job_id result status base_profile_id tailored_headline") == [
-        ("ann", "tailored", "ready", 0, "Cook"),
-        ("ben", "tailored", "ready", 1, "Cook"),
-        *((id, "no_base_resume", "discovered", None, "Cook") for id in ("nobody", "unusable", "vanished")),
+    results = resumes.tailor_resumes(spark, data_dir, shortlist_size=2)
+    assert values(results, "job_id profile_id rank result status headline skills project_ids") == [
+        ("ann", 0, 2, "tailored", "ready", "Cook", [("Group 0", ["Excel"])], []),
+        ("ann_best", 0, 1, "tailored", "ready", "Cook", [("Group 0", ["Excel"])], []),
+        ("ben", 1, 1, "tailored", "ready", "Cook", [("Group 0", ["Go"])], []),
+        ("nobody", None, None, "no_profile", "discovered", None, None, None),
+        ("unusable", 2, 1, "unusable_profile", "discovered", None, None, None),
+        ("vanished", 3, 1, "no_profile", "discovered", None, None, None),
     ]
-    skills = {
-        id: [group["keywords"] for group in json.loads(text)] for id, text in values(results, "job_id tailored_skills")
-    }
-    assert (skills["ben"], skills["nobody"]) == ([["Go"]], [["python", "JavaScript"]])
 
-    resumes.tailor_shortlist(store, default_base=frame(spark, RESUMES, [resume(0, "", master("Me"))]))
-    rendered = {id: json.loads(document) for id, document in values(store.read(RESUMES), "job_id document")}
-    assert [rendered[id]["basics"]["name"] for id in ("ann", "ben", "nobody")] == ["Ann", "Ben", "Me"]
-    groups = rendered["ann"]["sections"]["skills"]["items"]
-    assert [group["keywords"] for group in groups] == [["Python", "Terraform", "Rust", "Java"], ["Excel", 7]]
+
+def test_a_writer_that_fails_on_one_job_leaves_only_that_job_unchanged(store_of):
+    def write(asked: dict) -> tuple:
+        return {"a": ("Chef", "Cooks.", [{"name": "Food", "keywords": ["Soup"]}])}[asked["id"]]
+
+    store = store_of(jobs=[job(id, suitability_score=60.0) for id in "ab"], **masters(master("Ann"), a=0, b=0))
+    results = resumes.tailor_shortlist(store, writer=tailoring.function_writer(write))
+    assert values(results, "id result") == [("a", "tailored"), ("b", "failed")]
+    assert values(store.read(JOBS), "status tailored_headline tailored_skills") == [
+        ("discovered", None, None),
+        ("ready", "Chef", '[{"name":"Food","keywords":["Soup"]}]'),
+    ]
+    assert values(store.read(RESUMES), "job_id") == ["a"]
 
 
 def test_a_rerun_rewrites_only_new_resumes(spark, store_of):
