@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from hireloom.functions.sql import derive, first_label, named, project
 from hireloom.functions.text import non_blank
 from hireloom.operators.grouping import attach, first_per_group, has_large_group, in_order, numbered, top_per_group
-from hireloom.operators.trees import rooted_depths, with_ancestry
+from hireloom.operators.trees import nearest_marked, rooted_depths, with_ancestry
 from hireloom.session import materialize
 
 _ORDER = ["created_at", "id"]
 # Replies follow their parents closely in this order.
 _NEAR = ["thread_id", "created_at"]
 _PATH_COLUMNS = "id thread_id parent_message_id role status created_at"
+_IS_USABLE = "role IN ('user', 'assistant') AND status != 'failed'"
 
 
 def visible_path(messages: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _in_thread(message_id: str) -> str:
 
 def with_context_flag(path: DataFrame, size: int = 40) -> DataFrame:
     """Add ``in_context``: the message is among the last ``size`` usable ones, which are sent to the model."""
-    usable = path.where("role IN ('user', 'assistant') AND status != 'failed'")
+    usable = path.where(_IS_USABLE)
     sent = project(top_per_group(usable, ["thread_id"], ["step DESC"], size), "id", in_context="true")
     return path.join(sent, "id", "left").fillna(False, ["in_context"])
 
@@ -97,6 +98,12 @@ def ancestors(messages: DataFrame) -> DataFrame:
     )
 
 
+def recent_context(messages: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """For each ``id`` in ``wanted``, the ``history_ids`` of the last ``size`` usable ones of its ``ancestors``."""
+    walked = nearest_marked(project(messages, _PATH_COLUMNS), "parent_message_id", _NEAR, _IS_USABLE, size)
+    return project(walked.join(wanted, "id", "left_semi"), "id", history_ids="marked")
+
+
 def link_into_trees(messages: DataFrame) -> DataFrame:
     """New ``parent_message_id`` and ``active_child_id`` for every message of once linear conversations.
 
@@ -127,9 +134,14 @@ def link_into_trees(messages: DataFrame) -> DataFrame:
     )
 
 
-def prompts(messages: DataFrame) -> DataFrame:
-    """The user message behind each assistant reply: its parent, else the nearest earlier one in the thread."""
+def prompts(messages: DataFrame, in_threads: DataFrame | None = None) -> DataFrame:
+    """The user message behind each assistant reply: its parent, else the nearest earlier one in the thread.
+
+    ``in_threads`` limits the replies to those of some ``thread_id``.
+    """
     turns = project(messages.where("role IN ('user', 'assistant')"), "id thread_id role created_at parent_message_id")
+    if in_threads is not None:
+        turns = attach(turns, in_threads.select("thread_id"), ["thread_id"], "left_semi")
     threads = in_order(turns, ["thread_id"], _ORDER, has_large_group(turns, ["thread_id"]))
     ordered = threads.last_before("earlier_id", "if(role = 'user', id, NULL)").rows
     asked = project(messages.where("role = 'user'"), parent_message_id="id", parent_id="id")

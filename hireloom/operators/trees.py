@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_batch
-from hireloom.functions.sql import derive, project
+from hireloom.functions.sql import derive, project, struct_of
 from hireloom.operators.grouping import attach
 from hireloom.session import materialize
 
@@ -48,6 +48,30 @@ def with_ancestry(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFra
     return derive(walk.nodes(), path="reverse(way_up)").drop("way_up", "above")
 
 
+def nearest_marked(nodes: DataFrame, parent: str, near: Sequence[str], is_marked: str, count: int) -> DataFrame:
+    """Add ``marked``: the last ``count`` ids of the ``with_ancestry`` path for whose nodes ``is_marked`` holds.
+
+    A walk stops as soon as it has enough, so no whole path is ever built. It knows that it has gone round a cycle when
+    it meets its own ``least`` id a second time.
+    """
+
+    def follow(own: dict, upper: dict) -> dict:
+        distinct = list(dict.fromkeys(own["ids"] + upper["ids"]))
+        return {"ids": distinct[:count], "least": min(own["least"], upper["least"])}
+
+    ids = f"slice(array_union(seen.ids, upper.seen.ids), 1, {count})"
+    extension = {
+        "seen": f"if(upper IS NULL, seen, {struct_of(ids=ids, least='least(seen.least, upper.seen.least)')})",
+        "above": f"if(size({ids}) = {count} OR seen.least = upper.seen.least, NULL, upper.above)",
+    }
+    started = derive(nodes, seen=struct_of(ids=f"if({is_marked}, array(id), array())", least="id"))
+    climbed = _climb_locally(started, parent, near, "seen", follow)
+    walk = _Walk(derive(climbed, above=f"if(size(seen.ids) = {count}, NULL, above)"))
+    while walk.climbing:
+        walk.jump("seen", extension)
+    return derive(walk.nodes(), marked="reverse(seen.ids)").drop("seen", "above", "is_rooted")
+
+
 def rooted_depths(nodes: DataFrame, parent: str, near: Sequence[str]) -> DataFrame:
     """The nodes that descend from a root, with their ``depth``: 1 for the root itself.
 

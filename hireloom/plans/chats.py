@@ -1,12 +1,17 @@
-"""Reading and repairing branching assistant conversations."""
+"""Reading, answering and repairing branching assistant conversations."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.sql import derive, project
+from hireloom.functions.sql import derive, literal, named, project
+from hireloom.functions.times import iso_text
+from hireloom.operators import chat_replies
 from hireloom.operators import chats as ops
-from hireloom.session import materialize
+from hireloom.operators.chat_replies import Model
+from hireloom.session import for_heavy_work, materialize
 from hireloom.sources.store import Store
-from hireloom.sources.tables import CHAT_MESSAGES, JOBS
+from hireloom.sources.tables import CHAT_MESSAGES, JOB_PROFILES, JOBS, PROFILES
 
 
 def upgrade_conversations(store: Store) -> None:
@@ -26,6 +31,45 @@ def repair_model_runs(store: Store) -> DataFrame:
     return runs
 
 
+def answer_conversations(store: Store, model: Model | None = None, answered_at: datetime | None = None) -> DataFrame:
+    """Prepare a request for every conversation that waits for a reply, and store the answers of a given ``model``.
+
+    An answer becomes its prompt's active child. A failed call is stored as a failed reply, which the next run retries
+    under the next version. A reply's id follows from the message that it comes after, so none is stored twice.
+    Returns the requests.
+    """
+    messages = store.read(CHAT_MESSAGES)
+    requests = chat_replies.reply_requests(messages, *map(store.read, (JOBS, JOB_PROFILES, PROFILES)))
+    if model is None:
+        return requests
+    requests = materialize(requests)
+    due = requests.where("result = 'ready'").join(project(messages, reply_id="id"), "reply_id", "left_anti")
+    answered = model(for_heavy_work(chat_replies.with_model_messages(due, messages)))
+    now = iso_text(f"timestamp({literal((answered_at or datetime.now(UTC)).isoformat())})")
+    replies = materialize(chat_replies.as_replies(answered, now))
+
+    chosen = replies.groupBy("parent_message_id").agg(*named(child="max(id)"))
+    prompts = materialize(messages.join(project(chosen, "child", id="parent_message_id"), "id"))
+    titled = replies.join(project(prompts, "thread_title", parent_message_id="id"), "parent_message_id")
+    changed = derive(prompts, active_child_id="child").unionByName(titled, allowMissingColumns=True)
+    store.commit(upsert={CHAT_MESSAGES: changed})
+    return requests
+
+
+def chat_reply_requests(spark: SparkSession, data_dir: str, with_messages: bool = False) -> DataFrame:
+    """The model request of every conversation that ends unanswered or in a failed reply, or why it has none yet.
+
+    ``with_messages`` gives just the ready requests, each with the ordered ``messages`` that a model is sent.
+    """
+    store = Store.view(spark, data_dir)
+    requests = answer_conversations(store)
+    columns = "thread_id job_id prompt_id result version history_ids description profile_summary skills language"
+    if not with_messages:
+        return project(requests, columns)
+    ready = materialize(requests.where("result = 'ready'"))
+    return project(chat_replies.with_model_messages(ready, store.read(CHAT_MESSAGES)), columns, "messages")
+
+
 def chat_active_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible path through each conversation tree, with the messages sent as model context marked."""
     path = ops.with_context_flag(ops.visible_path(CHAT_MESSAGES.read(spark, data_dir)))
