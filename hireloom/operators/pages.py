@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.arrow import per_row
 from hireloom.functions.markup import Scope, line_of, lines_of, parse_html, text_of, tidy
-from hireloom.functions.sql import derive, derive_once, let, literal, named, one_of, project
+from hireloom.functions.sql import derive, derive_once, first_label, let, literal, named, one_of, project
 from hireloom.functions.text import SPACE, collapsed, non_empty, replaced, trimmed, truncated
 from hireloom.functions.urls import url_key
 from hireloom.operators.grouping import attach, first_per_group
@@ -188,6 +188,24 @@ def frontier(cards: DataFrame, jobs: DataFrame) -> DataFrame:
     return linked.join(known, "url_key", "left").fillna(False, ["is_known"])
 
 
+def with_import_result(cards: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add each card's ``result``: no_url, known, no_detail, repeated or created, whichever applies first.
+
+    A graduate card is also known by its ``url_key``, and waits until its job page has been saved. Of the cards that are
+    left, the earliest with each exact URL is created.
+    """
+    is_graduate = "source = 'gradcracker'"
+    spellings = f"stack(2, false, job_url, true, {url_key('job_url')}) AS (is_loose, url)"
+    known = derive(jobs.selectExpr(spellings).distinct(), is_known="true")
+    asked = derive(cards, is_loose=is_graduate, url=f"if({is_graduate}, {url_key('job_url')}, job_url)")
+    is_waiting = f"{is_graduate} AND job_description IS NULL"
+    obstacles = {"no_url": "job_url IS NULL", "known": "is_known", "no_detail": is_waiting}
+    screened = materialize(derive(attach(asked, known, ["is_loose", "url"]), obstacle=first_label(obstacles)))
+    firsts = screened.where("obstacle IS NULL").groupBy("job_url").agg(*named(first="min(struct(page_id, pos))"))
+    result = "coalesce(obstacle, if(first = struct(page_id, pos), 'created', 'repeated'))"
+    return project(attach(screened, firsts, ["job_url"]), *cards.columns, result=result)
+
+
 _SHORTEST_DESCRIPTION = 100
 _LONGEST_DESCRIPTION = 8000
 # The entities that are decoded, in the order they are replaced.

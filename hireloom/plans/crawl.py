@@ -2,15 +2,47 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.functions.sql import project
-from hireloom.operators import drafts, pages
-from hireloom.session import scratch_path
+from hireloom.functions.sql import derive, named, project
+from hireloom.operators import drafts, listings, pages
+from hireloom.session import materialize, scratch_path
 from hireloom.sources import files
 from hireloom.sources.store import Store
 from hireloom.sources.tables import CRAWL_PAGES, JOBS
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class CrawlImport:
+    """Every card with its ``result`` and the job it would be, and by board how many were created and skipped."""
+
+    cards: DataFrame
+    created: dict[str, int]
+    skipped: dict[str, int]
+
+
+def import_crawl(store: Store, saved: DataFrame) -> CrawlImport:
+    """Append a job for each new card on the ``saved`` result pages of the seven crawled boards.
+
+    Failed and malformed pages give no cards. Stored jobs never change, so importing the same pages again adds nothing.
+    """
+    graduate = derive(pages.graduate_listings(saved), source="'gradcracker'")
+    cards = pages.result_cards(saved).unionByName(graduate, allowMissingColumns=True)
+    dated = cards.join(saved.where("kind = 'list'").select("page_id", "fetched_at"), "page_id")
+    judged = materialize(listings.as_new_jobs(pages.with_import_result(dated, store.read(JOBS))))
+    store.commit(append={JOBS: judged.where("result = 'created'")})
+
+    counts = named(created="count_if(result = 'created')", skipped="count_if(result != 'created')")
+    boards = sorted(judged.groupBy("source").agg(*counts).collect())
+    for board in boards:
+        log.info("%s: created %d jobs and skipped %d cards", *board)
+    return CrawlImport(judged, {row.source: row.created for row in boards}, {row.source: row.skipped for row in boards})
+
 
 def refill_job_descriptions(store: Store) -> None:
     """Store the text of the saved job page for every job whose description is missing or a stub."""
@@ -35,6 +67,14 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.frontier(pages.graduate_cards(CRAWL_PAGES.read(spark, data_dir)), JOBS.read(spark, data_dir))
 
 
+def crawl_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card on the crawled boards' saved pages, with why it was skipped or the job that it became."""
+    cards = import_crawl(Store.sandbox(spark, data_dir), CRAWL_PAGES.read(spark, data_dir)).cards
+    of_job = "job_id status title employer location salary deadline job_description".split()
+    shown = {column: f"if(result = 'created', {column}, NULL)" for column in of_job}
+    return project(derive(cards, job_id="id"), "page_id pos source job_url result", **shown)
+
+
 def description_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and stub job descriptions, replaced by the text of the saved job page where there is one."""
     refilled = pages.refill_descriptions(JOBS.read(spark, data_dir), CRAWL_PAGES.read(spark, data_dir))

@@ -140,3 +140,30 @@ def test_sample_pages_are_cut_as_the_standard_parser_cuts_them(test_data):
         standard.close()
         root, *elements = parse_html(html).iter()
         assert ([(element.tag, element.attrib) for element in elements], text_of(root)) == (tags, "".join(texts))
+
+
+def test_crawled_cards_become_jobs_once_and_the_others_say_why_not(store_of):
+    def graduate(*paths):
+        return "".join(f"<article wire:key=k><h2><a href='{path}'>Engineer</a></h2></article>" for path in paths)
+
+    def korean(*paths):
+        return "".join(f"<li class=item><a class=tit href='{path}'>Cook</a><p class=corp>A</p></li>" for path in paths)
+
+    saved = [
+        page(1, "gradcracker", "list", "https://g.example/", graduate("", "/stored/", "/waiting", "/new", "/new")),
+        page(2, "gradcracker", "detail", "https://g.example/new", "<div class=body-content>Build bridges.</div>"),
+        page(3, "albamon", "list", "https://g.example/", korean("/stored", "/stored/", "/new", "/waiting")),
+        page(4, "albamon", "list", "https://g.example/", korean("/failed"), http_status=500),
+    ]
+    store = store_of(crawl_pages=saved, jobs=[job("a", job_url="https://g.example/stored")])
+    first = crawl.import_crawl(store, store.read(CRAWL_PAGES))
+    results = [result for *_, result in values(first.cards, "page_id pos result")]
+    assert results == "no_url known no_detail created repeated known created repeated created".split()
+    assert (first.created, first.skipped) == ({"albamon": 2, "gradcracker": 1}, {"albamon": 2, "gradcracker": 4})
+    assert sum(crawl.import_crawl(store, store.read(CRAWL_PAGES)).created.values()) == 0
+    assert values(store.read(JOBS), "job_url source job_description") == [
+        ("https://g.example/new", "gradcracker", "Build bridges."),
+        ("https://g.example/stored", "indeed", None),
+        ("https://g.example/stored/", "albamon", None),
+        ("https://g.example/waiting", "albamon", None),
+    ]
