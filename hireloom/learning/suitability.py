@@ -22,7 +22,7 @@ _TOKENS = f"""array_append({field_tokens("job_description", "title", "skills", "
 _PREDICTED = "round(greatest(0D, least(100D, prediction)), 2)"
 # Roughly how far scores of like listings scatter. Words whose effect is lost in that noise get no weight.
 _NOISE_POINTS = 4
-_WORDS_ADMITTED_PER_PASS = 256
+_WORDS_ADMITTED_FIRST = 256
 
 
 def learn_suitability(jobs: DataFrame, model_path: str) -> Learned:
@@ -48,7 +48,8 @@ def lasso_over_all_words(training: DataFrame, size: int, mean: float) -> Pipelin
 
     A word can only get a weight if it correlates with the residuals by more than the penalty. So the regression
     is solved for a working set, all words are tested against its residuals, and the strongest objectors join the
-    set until none is left. That is the exact solution for the whole vocabulary, however large.
+    set until none is left. That is the exact solution for the whole vocabulary, however large. The set at least
+    doubles while there are enough objectors, so the passes are logarithmic in its final size.
     """
     n_words = training.selectExpr("explode(tokens)").distinct().count()
     penalty = _NOISE_POINTS * math.sqrt(2 * math.log(n_words + 1) / size)
@@ -59,7 +60,7 @@ def lasso_over_all_words(training: DataFrame, size: int, mean: float) -> Pipelin
     while True:
         pulls = predicted.selectExpr("*", "explode(tokens) AS word").groupBy("word").agg(*named(pull=pull))
         strongest = pulls.where(f"pull > {literal(penalty)}").orderBy(["pull", "word"], ascending=[False, True])
-        admitted = {row.word for row in strongest.take(len(words) + _WORDS_ADMITTED_PER_PASS)} - set(words)
+        admitted = {row.word for row in strongest.take(2 * len(words) + _WORDS_ADMITTED_FIRST)} - set(words)
         if model is not None and not admitted:
             return model
         words = sorted([*words, *admitted])
