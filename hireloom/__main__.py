@@ -11,14 +11,16 @@ from datetime import UTC, datetime
 from hireloom.catalog import named_queries, tables
 from hireloom.learning import mail_routing
 from hireloom.operators.listings import Target
-from hireloom.plans import chats, crawl, discovery, inbox, ingest, jobs, replay, resumes, sponsors, stages
+from hireloom.plans import chats, clicks, crawl, discovery, inbox, ingest, jobs, replay, resumes, sponsors, stages
 from hireloom.session import build_session, short_lived_steps
 from hireloom.sources.store import Store
-from hireloom.sources.tables import APP_LOG, FEED_RECORDS, JOBS, LINK_HITS, MAIL_FETCHES, SPONSOR_LINES
+from hireloom.sources.tables import APP_LOG, CRAWL_PAGES, FEED_RECORDS, JOBS, LINK_HITS, MAIL_FETCHES, SPONSOR_LINES
 from hireloom.streaming import clicks as live_clicks
 from hireloom.streaming import inbox as live_inbox
-from hireloom.streaming import jobs as live_jobs
+from hireloom.streaming import listings as live_listings
 from hireloom.streaming import logs as live_logs
+from hireloom.streaming import revisions as live_revisions
+from hireloom.streaming import stages as live_stages
 from hireloom.streaming.runner import catch_up, read_stream
 
 
@@ -31,10 +33,17 @@ def _import_listings(store: Store, _: argparse.Namespace) -> None:
     ingest.import_listings(store, ingest.collect_listings(store.read(FEED_RECORDS)).listings)
 
 
+def _load_clicks(store: Store, options: argparse.Namespace) -> None:
+    folder = options.data or store.data_dir
+    clicks.ingest_clicks(store, LINK_HITS.read(store.spark, folder), folder, options.as_links_stood)
+
+
 BATCH_JOBS = {
     "discover": _discover,
+    "cancel-discovery": lambda store, _: discovery.cancel_discovery(store),
     "import-listings": _import_listings,
     "import-manual": lambda store, _: ingest.import_manual_listings(store, store.read(FEED_RECORDS)),
+    "import-crawl": lambda store, _: crawl.import_crawl(store, store.read(CRAWL_PAGES)),
     "refill-descriptions": lambda store, _: crawl.refill_job_descriptions(store),
     "score": lambda store, _: jobs.score_unscored_jobs(store),
     "patch": lambda store, _: jobs.merge_patches(store, store.read(APP_LOG)),
@@ -45,6 +54,7 @@ BATCH_JOBS = {
     "match-sponsors": lambda store, _: sponsors.match_sponsors(store),
     "tailor": lambda store, _: resumes.tailor_shortlist(store),
     "shorten-links": lambda store, options: resumes.shorten_resume_links(store, options.base_address),
+    "load-clicks": _load_clicks,
     "track-stages": lambda store, _: stages.track_stages(store, store.read(APP_LOG)),
     "correct-events": lambda store, _: stages.correct_events(store, store.read(APP_LOG)),
     "sync-inbox": lambda store, _: inbox.sync_inbox(store, store.read(MAIL_FETCHES)),
@@ -56,15 +66,15 @@ BATCH_JOBS = {
     "upgrade-chats": lambda store, _: chats.upgrade_conversations(store),
     "repair-chat-runs": lambda store, _: chats.repair_model_runs(store),
 }
-# Each stream with the table whose files it follows.
+# Each stream with the table whose files it follows, and the options that it takes.
 STREAMS = {
-    "listings": (FEED_RECORDS, live_jobs.listing_writer),
-    "stages": (APP_LOG, live_jobs.stage_writer),
-    "revisions": (JOBS, live_jobs.revision_writer),
-    "clicks": (LINK_HITS, live_clicks.click_writer),
+    "listings": (FEED_RECORDS, live_listings.listing_writer),
+    "stages": (APP_LOG, live_stages.stage_writer),
+    "revisions": (JOBS, live_revisions.revision_writer),
+    "clicks": (LINK_HITS, live_clicks.click_writer, "as_links_stood"),
     "daily-clicks": (LINK_HITS, live_clicks.daily_clicks_writer),
     "inbox": (MAIL_FETCHES, live_inbox.inbox_writer),
-    "usage-events": (APP_LOG, live_logs.usage_event_writer),
+    "usage-events": (APP_LOG, live_logs.usage_event_writer, "set_aside_misordered"),
     "crawl-progress": (APP_LOG, live_logs.progress_writer),
 }
 
@@ -93,14 +103,21 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running with a batch at this interval, such as "1 minute"')
     stream.add_argument("--batch-mb", type=int, default=16_384, help="read at most about so many megabytes per batch")
+    stream.add_argument("--set-aside-misordered", action="store_true", help="usage-events: keep late events apart")
+    for command in (job, stream):
+        command.add_argument("--as-links-stood", action="store_true", help="clicks: judge links as of each hit")
 
-    compact = commands.add_parser("compact", help="rewrite a table of a store as one folder")
+    compact = commands.add_parser("compact", help="rewrite a table of a store, sorted and bucketed by its key")
     compact.add_argument("name", choices=tables(), metavar="TABLE")
+    compact.add_argument("--buckets", type=int, help="their number (default: one per 128 MB)")
+
+    runs = commands.add_parser("runs", help="list a store's discovery runs, newest first")
+    runs.add_argument("--limit", type=int, default=20)
 
     query.add_argument("--data", required=True, help="a folder of input tables or a store; it is only read")
     job.add_argument("--data", help="the folder of input tables that a new store starts from; it is only read")
     stream.add_argument("--data", required=True, help="the folder of input tables whose files are followed")
-    for command in (job, stream, compact):
+    for command in (job, stream, compact, runs):
         command.add_argument("--store", required=True, help="the folder that holds all changes")
     return parser
 
@@ -125,9 +142,10 @@ def _job(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    table, make_writer = STREAMS[options.name]
+    table, make_writer, *own_options = STREAMS[options.name]
     store = Store(build_session(), options.store, options.data)
-    writer = make_writer(store, read_stream(store.spark, table, options.data, bytes_per_batch=options.batch_mb << 20))
+    rows = read_stream(store.spark, table, options.data, bytes_per_batch=options.batch_mb << 20, copies_in=store.root)
+    writer = make_writer(store, rows, **{name: getattr(options, name) for name in own_options})
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -135,12 +153,16 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    Store(build_session(), options.store).compact(tables()[options.name])
+    Store(build_session(), options.store).compact(tables()[options.name], options.buckets)
+
+
+def _runs(options: argparse.Namespace) -> None:
+    discovery.recent_runs(Store(build_session(), options.store), options.limit).show(options.limit, truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    commands = {"list": _list, "query": _query, "job": _job, "stream": _stream, "compact": _compact}
+    commands = {"list": _list, "query": _query, "job": _job, "stream": _stream, "compact": _compact, "runs": _runs}
     commands[options.command](options)
 
 

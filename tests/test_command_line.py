@@ -1,8 +1,10 @@
+import pytest
+
 from hireloom.__main__ import main
 from hireloom.plans.clicks import CLICKS
 from hireloom.plans.jobs import job_counts, job_purge
 from hireloom.sources.tables import JOBS
-from tests.support import hit, job, link, values
+from tests.support import NOON_SECONDS, hit, job, link, values
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -32,3 +34,20 @@ def test_named_queries_see_the_current_state_of_a_store_and_leave_it_alone(spark
     main(["compact", "jobs", "--store", store.root])
     assert values(job_purge(spark, store.root).where("table_name = 'jobs'"), "rows_deleted") == [1]
     assert values(JOBS.read(spark, store.root), "id") == ["a", "b"]
+
+
+def test_clicks_are_loaded_once_and_as_the_links_stood(store_of):
+    hits = [hit("off", NOON_SECONDS - 1), hit("off", NOON_SECONDS + 1)]
+    for command in (["job", "load-clicks"], ["stream", "clicks"]):
+        store = store_of(tracer_links=[link("off", "a", is_active=False)], link_hits=hits)
+        for _ in range(2):
+            main([*command, "--as-links-stood", "--data", store.data_dir, "--store", store.root])
+        assert values(store.reopened().read(CLICKS), "clicked_at") == [NOON_SECONDS - 1]
+
+
+def test_past_runs_are_listed(store_of, capsys):
+    store = store_of()
+    with pytest.raises(ValueError):
+        main(["job", "discover", "--source", "saramin", "--data", store.data_dir, "--store", store.root])
+    main(["runs", "--store", store.root])
+    assert "No compatible sources for selected country: United Kingdom" in capsys.readouterr().out
