@@ -1,14 +1,40 @@
-from hireloom.llm import chat_format, decontamination, html_extraction, language_id, packing, quality
+from hireloom.llm import (
+    chat_format,
+    collocations,
+    decontamination,
+    html_extraction,
+    language_id,
+    packing,
+    periodic_runs,
+    quality,
+    simhash,
+    substrings,
+    token_shards,
+    url_filter,
+    web_archives,
+)
 from hireloom.llm.tokens import tokenizer_path
 
 
-def test_bytes_that_are_not_utf8_stop_no_operator(spark):
+def test_bytes_that_are_not_utf8_stop_no_operator(spark, tmp_path):
     broken = "concat('caf', string(X'E9'), ' noir')"  # Deliberately corrupted for the test.
-    ids = "1L AS doc_id, 1L AS item_id, 1L AS conv_id, 0L AS turn"
+    ids = "1L AS doc_id, 1L AS item_id, 1L AS conv_id, 0L AS turn, 1L AS page_id"
     rows = spark.sql(f"SELECT {ids}, 'fr' AS lang, {broken} AS text, {broken} AS html, {broken} AS role")
     assert quality.with_signals(rows).first().n_words == 2
     assert html_extraction.extract_main_text(rows, html_extraction.fit_weights(rows)).first().text == "caf� noir"
-    assert not decontamination.contamination(rows, rows).first().contaminated
+    assert decontamination.contamination(rows, rows).first().n_tokens == 2
     assert packing.pack(rows, tokenizer_path(), 1).first().doc_id == 1
     assert "caf� noir" in chat_format.format_conversations(rows, chat_format.chatml()).first().text
     assert language_id.with_language(rows, language_id.fit_languages(rows)).first().lang_pred == "fr"
+    assert simhash.near_duplicate_groups(rows).first().component_id == 1
+    assert substrings.cut_repeats(rows, min_words=1).first().n_words == 2
+    assert periodic_runs.collapse_runs(rows).first().runs == []
+    assert collocations.phrase_counts(rows, min_count=1, max_words=2).count() == 4
+
+    token_shards.write_shards(rows, f"{tmp_path}/shards", tokenizer_path(), 1)
+    assert token_shards.read_documents(spark, f"{tmp_path}/shards").first().doc_id == 1
+    pages = rows.selectExpr("page_id", "html", "'https://a.example/' || text AS url")
+    rules = spark.sql("SELECT 'a.example' AS host, '/caf' AS path, 'block' AS verdict")
+    assert url_filter.judge_urls(pages, rules).first().verdict == "block"
+    web_archives.normalise(web_archives.write_archives(pages, f"{tmp_path}/streams"), f"{tmp_path}/seekable")
+    assert web_archives.audit(spark, f"{tmp_path}/seekable").first().payload_bytes == 9

@@ -1,9 +1,20 @@
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
-from hireloom.llm.language_id import features, fit_languages, train_machine, with_language
-from hireloom.llm.queries import document_languages, read
+import numpy as np
+
+from hireloom.llm.language_id import (
+    FEATURE_BITS,
+    LanguageModel,
+    Vote,
+    features,
+    fit_languages,
+    train_machine,
+    with_language,
+)
+from hireloom.llm.queries import TABLES, document_languages, read
 from tests.llm.support import bag, with_clashing_columns
 
 # Made-up languages: the members of a family share all syllables but one.
@@ -60,3 +71,36 @@ def test_one_language_no_labels_and_no_rows(spark):
         docs = labelled(spark, [("word", lang)])
         assert bag(with_language(docs, fit_languages(docs)), "lang_pred", "score") == Counter([expected])
     assert with_language(labelled(spark, []), fit_languages(labelled(spark, []))).collect() == []
+
+
+def test_predictions_agree_with_holding_every_duel_by_hand(spark):
+    chance = np.random.default_rng(5)
+
+    def vote(*labels):
+        return Vote(list(labels), chance.normal(size=(len([*combinations(labels, 2)]), 1 << FEATURE_BITS)))
+
+    def winner(contest, text):
+        slots, values = features(text)
+        margins = dict(zip(combinations(contest.labels, 2), contest.weights[:, slots] @ values))
+        margins |= {(second, first): -margin for (first, second), margin in margins.items()}
+        duels = {own: [margin for (first, _), margin in margins.items() if first == own] for own in contest.labels}
+        return max(contest.labels, key=lambda own: (sum(np.greater(duels[own], 0)), min(duels[own], default=0)))
+
+    # Random machines often beat each other in a circle, and those without weights always draw.
+    drawn = Vote(["f", "g"], np.zeros((1, 1 << FEATURE_BITS)))
+    model = LanguageModel(vote("x", "y", "z"), {"x": vote("a", "b", "c", "d"), "y": vote("e"), "z": drawn})
+    texts = [text_in(lang, seed, 1) for lang in SYLLABLES for seed in range(30)]
+    expected = Counter((text, winner(model.languages[winner(model.families, text)], text)) for text in texts)
+    assert bag(with_language(labelled(spark, [(text, None) for text in texts]), model), "text", "lang_pred") == expected
+    assert {"e", "f"} < {lang for _, lang in expected}
+
+
+def test_held_out_labels_teach_the_query_nothing(spark, tmp_path):
+    def predictions(name: str, held_out_label: str | None) -> Counter:
+        labels = {n: ("es", "ru")[n % 2] if zlib.crc32(b"%d" % n) % 5 else held_out_label for n in range(40)}
+        rows = [(n, text_in(("es", "ru")[n % 2], n), label, None, None) for n, label in labels.items()]
+        table = spark.createDataFrame(rows, TABLES["documents"]).coalesce(1)
+        table.write.parquet(f"{tmp_path / name}/documents.parquet")
+        return bag(document_languages(spark, str(tmp_path / name)))
+
+    assert predictions("unlabelled", None) == predictions("mislabelled", "xx")
