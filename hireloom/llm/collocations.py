@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hireloom.functions.sql import derive, named, project, struct_of
+from hireloom.functions.sql import count_true, derive, named, project, struct_of
 from hireloom.llm.fragments import frequent_fragments
 from hireloom.llm.rows import settle, shuffle_tasks
 from hireloom.operators.grouping import attach, top_per_group
@@ -73,9 +73,9 @@ def prefix_counts(windows: DataFrame) -> DataFrame:
     words = [name for name in windows.columns if name.startswith("word_")]
     longest = windows.groupBy("lang", *words).agg(*named(count="sum(weight)"))
     rolled = longest.rollup("lang", *words).agg(*named(count="sum(count)", summed_over="bit_count(grouping_id())"))
-    prefixes = derive(rolled, words=f"array_compact(array({', '.join(words)}))", length=f"{len(words)} - summed_over")
+    prefixes = derive(rolled, length=f"{len(words)} - summed_over", phrase=f"concat_ws(' ', {', '.join(words)})")
     # A prefix that reaches into the padding is no phrase.
-    unpadded = derive(prefixes.where("size(words) = length"), phrase="array_join(words, ' ')")
+    unpadded = prefixes.where(f"length = {count_true(f'{word} IS NOT NULL' for word in words)}")
     return unpadded.select("lang", "phrase", "length", "count")
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from hireloom.functions.arrow import per_batch
-from hireloom.functions.sql import named, project
+from hireloom.functions.sql import project
 from hireloom.llm.hash_filter import build_filter, may_hold
-from hireloom.llm.rows import hash_weights, settle, slices, window_hashes, word_hashes
+from hireloom.llm.rows import hash_weights, run_starts, settle, slices, window_hashes, word_hashes
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _END = b"\n"
@@ -28,7 +28,8 @@ _FOLDED = bytes.maketrans(
     string.ascii_uppercase.encode() + b"\t" + _PIECE_ENDS,
     string.ascii_lowercase.encode() + b" " + _END * len(_PIECE_ENDS),
 )
-_TEXT_AT_ONCE = 4 << 20
+_TEXT_AT_ONCE = 2 << 20
+_TEXT_PER_RANGE = 8 << 20
 
 
 class _Words(NamedTuple):
@@ -47,8 +48,7 @@ def frequent_fragments(docs: DataFrame, min_count: int) -> DataFrame:
     A fragment can have several rows, whose weights add up.
     """
     texts = project(docs.where("text IS NOT NULL"), lang="binary(coalesce(string(lang), 'und'))", text="binary(text)")
-    counts = per_batch(texts, _pair_counts, "hash BIGINT, count BIGINT").groupBy("hash").agg(*named(count="sum(count)"))
-    frequent = build_filter(settle(counts.where(f"count >= {int(min_count)}").select("hash")))
+    frequent = build_filter(settle(_frequent_pairs(texts, min_count)))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (_fragments(text, frequent.value) for text in _split(batch))
@@ -71,10 +71,28 @@ def _split(batch: pa.RecordBatch) -> Iterator[_Words]:
                 yield _Words(lang, words, window_hashes(hashes, hash_weights("11")), pieces[1:] == pieces[:-1])
 
 
-def _pair_counts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for text in _split(batch):
-        hashes, counts = np.unique(text.pair_hashes[text.in_same_piece], return_counts=True)
-        yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts})
+def _frequent_pairs(texts: DataFrame, min_count: int) -> DataFrame:
+    """The ``hash`` of each frequent pair. Most pairs are unique, so counts travel as lists, one per range of hashes."""
+    n_ranges = 2 + (texts.selectExpr("sum(length(text))").first()[0] or 0) // _TEXT_PER_RANGE
+
+    def counted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for text in _split(batch):
+            hashes, counts = np.unique(text.pair_hashes[text.in_same_piece].view(np.int64), return_counts=True)
+            ranges = hashes // (2**64 // n_ranges - 1)
+            firsts = run_starts(ranges)
+            bounds = pa.array(np.append(firsts, len(hashes)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, values) for values in (hashes, counts.astype(np.int32))]
+            yield pa.record_batch([ranges[firsts], *lists], ["range", "hashes", "counts"])
+
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = np.empty(0, np.int64), np.empty(0)
+        for batch in batches:
+            hashes, owners = np.unique(np.append(hashes, batch["hashes"].flatten()), return_inverse=True)
+            counts = np.bincount(owners, np.append(counts, batch["counts"].flatten()))
+        yield pa.record_batch({"hash": hashes[counts >= min_count]})
+
+    partial = per_batch(texts, counted, "range BIGINT, hashes ARRAY<BIGINT>, counts ARRAY<INT>")
+    return partial.groupBy("range").applyInArrow(added_up, "hash BIGINT")
 
 
 def _fragments(text: _Words, frequent: np.ndarray) -> pa.RecordBatch:
