@@ -38,8 +38,7 @@ def ingest_clicks(store: Store, hits: DataFrame, load: str | None = None, as_lin
         if store.mark(f"click load {load}"):
             return
         store.set_mark(f"click load {load}", True)
-    links = store.read_matching(TRACER_LINKS, hits, ["token"])
-    store.commit(append={CLICKS: ops.resolve(spread(hits), links, as_links_stood)})
+    store.commit(append={CLICKS: ops.resolve(spread(hits), store.read(TRACER_LINKS), as_links_stood)})
 
 
 def _clicks(spark: SparkSession, data_dir: str, only: ClickFilter = ClickFilter()) -> DataFrame:

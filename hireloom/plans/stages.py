@@ -11,7 +11,7 @@ from hireloom.operators import stage_log, stage_moves
 from hireloom.operators.app_log import requests
 from hireloom.operators.grouping import attach
 from hireloom.plans.ledger import ledger, unhandled
-from hireloom.session import materialize, spread
+from hireloom.session import materialize, run_together, spread
 from hireloom.sources.partitions import rewrite_where_found
 from hireloom.sources.store import Changes, Store
 from hireloom.sources.tables import APP_LOG, JOBS, STAGE_EVENTS
@@ -28,9 +28,13 @@ def _jobs_named(store: Store, rows: DataFrame, column: str) -> DataFrame:
 
 def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Changes | None = None) -> None:
     """Log an event per move and update the moved jobs, in one commit with the caller's own changes."""
-    own_events = store.read_matching(STAGE_EVENTS, project(moves, application_id="job_id"), ["application_id"])
-    events = stage_moves.as_events(moves, own_events)
-    moved = stage_moves.apply_moves(_jobs_named(store, moves, "job_id"), moves)
+    applications = project(moves, application_id="job_id")
+    lookups = [
+        lambda: store.read_matching(STAGE_EVENTS, applications, ["application_id"]),
+        lambda: _jobs_named(store, moves, "job_id"),
+    ]
+    own_events, own_jobs = run_together(store.spark, lookups)
+    events, moved = stage_moves.as_events(moves, own_events), stage_moves.apply_moves(own_jobs, moves)
     store.commit(append={STAGE_EVENTS: events, **append}, upsert={JOBS: moved, **(upsert or {})})
 
 

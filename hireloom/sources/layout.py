@@ -12,11 +12,12 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.filesystem import FileSystem
-from hireloom.functions.sql import any_of, derive, literal, one_of
+from hireloom.functions.sql import derive, literal, one_of
 from hireloom.functions.times import utc_day
 from hireloom.operators.grouping import attach
 
@@ -25,11 +26,10 @@ type Narrowing = Callable[[DataFrame], DataFrame]
 BUCKET_BYTES = 128 << 20
 MOST_BUCKETS = 4096
 ROWS_PER_GROUP, ROWS_PER_PAGE = 50_000, 2_000
-# Up to so many keys are named in the scan's filter. More are pushed down as their range and their buckets.
+# Up to so many text keys are named in the scan's filter. Of more, only the buckets are.
 MOST_NAMED_KEYS = 1_000
 
 _PARTITIONED_FOLDER = re.compile(r"(?P<base>.*)/load=\w+(?:/(?P<bucket>bucket_of_(?P<count>\d+))=\d+)?")
-_BUCKET_COLUMN = re.compile(r"bucket_of_(\d+)")
 # The end of the year 9999. Times before 1970 or after this share the partition of the null day.
 _LAST_SECOND = 253_402_300_799
 
@@ -74,27 +74,14 @@ class Layout:
         does the rest, so any number of keys gives the same result.
         """
         first, keys = columns[0], wanted.select(*columns)
-        named_keys = _few_texts(keys.select(first))
-        if named_keys is None:
-            buckets = f"collect_set({_bucket(first, n_buckets)})"
-            summary = keys.selectExpr(f"min({first})", f"max({first})", f"any({first} IS NULL)", buckets)
-            low, high, has_null, buckets = summary.first()
-            bounds = [low, high]
-            condition = f"{first} >= {literal(low)} AND {first} <= {literal(high)}"
-        else:
-            bounds, has_null = [key for key in named_keys if key is not None], None in named_keys
-            buckets = [_bucket(literal(key), n_buckets) for key in named_keys]
-            condition = one_of(first, bounds)
-        # Bytes that are no UTF-8 do not survive the way through Python.
-        is_pushed = not any("\ufffd" in str(bound) for bound in bounds)
-        is_exact = is_pushed and named_keys is not None and len(columns) == 1
+        summary = _summarised(keys.select(first), n_buckets if self.keys[:1] == (first,) else 1)
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            if is_pushed:
-                rows = rows.where(any_of([condition, *[f"{first} IS NULL"] * bool(has_null)]))
-                for column in filter(_BUCKET_COLUMN.fullmatch, rows.columns if self.keys[:1] == (first,) else ()):
-                    rows = rows.where(f"{column} IN ({', '.join(map(str, buckets)) or 'NULL'})")
-            return rows if is_exact else attach(rows, keys.distinct(), columns, "left_semi")
+            rows = rows.where(summary.condition)
+            if summary.buckets is not None and (bucket := f"bucket_of_{n_buckets}") in rows.columns:
+                rows = rows.where(one_of(bucket, summary.buckets))
+            is_done = summary.is_exact and len(columns) == 1
+            return rows if is_done else attach(rows, keys.distinct(), columns, "left_semi")
 
         return narrowed
 
@@ -142,9 +129,26 @@ def _bucket(key: str, n_buckets: int) -> str:
     return f"int(pmod(xxhash64({key}), {n_buckets}))"
 
 
-def _few_texts(keys: DataFrame) -> list[str | None] | None:
-    """The distinct values of a text column if they are few. Numbers, such as ``seq``, are better served by a range."""
-    if keys.dtypes[0][1] != "string":
-        return None
-    found = [key for (key,) in keys.distinct().take(MOST_NAMED_KEYS + 1)]
-    return found if len(found) <= MOST_NAMED_KEYS else None
+class _KeySummary(NamedTuple):
+    """A ``condition`` that all keys meet, whether only they do, and their ``buckets`` if there are any."""
+
+    condition: str = "true"
+    is_exact: bool = False
+    buckets: list[int] | None = None
+
+
+def _summarised(keys: DataFrame, n_buckets: int) -> _KeySummary:
+    """Few texts are named one by one. Numbers, such as ``seq``, come in order and are given by their range."""
+    ((key, kind),) = keys.dtypes
+    bucket, summary = _bucket(key, n_buckets), _KeySummary()
+    if kind != "string":
+        low, high = keys.selectExpr(f"min({key})", f"max({key})").first()
+        summary = _KeySummary(f"{key} IS NULL OR ({key} >= {literal(low)} AND {key} <= {literal(high)})")
+    else:
+        found = keys.distinct().selectExpr(key, bucket).take(MOST_NAMED_KEYS + 1)
+        texts = [text for text, _ in found if text is not None]
+        # Bytes that are no UTF-8 do not survive the way through Python.
+        if len(found) <= MOST_NAMED_KEYS and not any("\ufffd" in text for text in texts):
+            condition = one_of(key, texts) + (f" OR {key} IS NULL" if len(texts) < len(found) else "")
+            return _KeySummary(condition, True, sorted({own for _, own in found}) if n_buckets > 1 else None)
+    return summary._replace(buckets=keys.selectExpr(f"collect_set({bucket})").first()[0]) if n_buckets > 1 else summary

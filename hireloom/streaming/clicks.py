@@ -1,12 +1,10 @@
 """Live clicks on resume links."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hireloom.operators import clicks as ops
-from hireloom.plans.clicks import CLICKS, ingest_clicks
+from hireloom.plans.clicks import CLICKS
 from hireloom.session import spread
 from hireloom.sources.store import Store
 from hireloom.sources.tables import LINK_HITS, TRACER_LINKS, Table
@@ -18,12 +16,20 @@ DAILY_CLICKS = Table(
 )
 
 
+def _resolved(store: Store, batch: DataFrame, as_links_stood: bool = False) -> DataFrame:
+    return ops.resolve(spread(batch), store.read_matching(TRACER_LINKS, batch, ["token"]), as_links_stood)
+
+
 def click_writer(store: Store, hits: DataFrame, as_links_stood: bool = False) -> DataStreamWriter:
     """Append hits to the click table. Each batch looks its own links up anew, so new ones resolve at once.
 
     With ``as_links_stood``, a hit on a link that was switched off only afterwards still counts, as a backlog needs.
     """
-    return into_store(store, "clicks", hits, partial(ingest_clicks, as_links_stood=as_links_stood))
+
+    def merge(current: Store, batch: DataFrame) -> None:
+        current.commit(append={CLICKS: _resolved(current, batch, as_links_stood)})
+
+    return into_store(store, "clicks", hits, merge)
 
 
 def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
@@ -35,7 +41,7 @@ def daily_clicks_writer(store: Store, hits: DataFrame) -> DataStreamWriter:
     """
 
     def merge(current: Store, batch: DataFrame) -> None:
-        clicks = ops.resolve(spread(batch), current.read_matching(TRACER_LINKS, batch, ["token"]))
+        clicks = _resolved(current, batch)
         current.commit(replace={DAILY_CLICKS: ops.add_to_daily_totals(current.read(DAILY_CLICKS), clicks)})
 
     return into_store(store, "daily-clicks", hits, merge)
