@@ -25,7 +25,7 @@ WITHIN, CONTENT = 0, 1
 _INTERRUPTING = """ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo byline tags hidden
     newsletter subscribe signup login cookie cookies consent gdpr notice banner popup modal dialog"""
 _SURROUNDING = """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead
-    footer copyright disclaimer sidebar aside widget teaser posts articles stories
+    logo brand branding footer copyright disclaimer sidebar aside widget teaser posts articles stories
     comment comments reply replies respond"""
 _EVERYDAY = "foot side related recommended share sharing social responses"
 _ROLES = "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar"
@@ -55,7 +55,7 @@ PRIOR: Weights = {
 
 # What speaks for a block as the anchor, and the most that a name above it can speak against it.
 _HEADLINE_MERIT = {"h1": 18, "h2": 10}
-_PARAGRAPH_MERIT, _ARTICLE_MERIT, _MOST_DOUBT = 2, 5, 14
+_PARAGRAPH_MERIT, _ARTICLE_MERIT, _MOST_DOUBT = 2, 9, 14
 # Added to a page's words wherever an element's share of them is taken, since a share of few words says little.
 _SMOOTHING_WORDS = 50
 _PRIOR_PRECISION = 0.02
@@ -90,12 +90,13 @@ def features_of(page: Page, anchor: Element | None, blind: bool = False) -> Iter
 
     # What the other children of each element around the anchor have in common.
     beside, left_article, left_mark = {}, False, False
+    has_article = any(element.tag == "article" for element in path)
     for inner, outer in zip(path, path[1:]):
         prose = inner.n_unlinked - anchor.n_unlinked
         left_article, left_mark = left_article or inner.tag in ARTICLE_TAGS, left_mark or inner.marks_article and prose
         if left_article:
             beside[outer] = {"beside the article element": 1}
-        elif left_mark or not inner.in_article:
+        elif not has_article and (left_mark or not inner.in_article):
             beside[outer] = {"beside the anchor's prose": prose and prose / (outer.n_unlinked - anchor.n_unlinked)}
 
     around = set(path)

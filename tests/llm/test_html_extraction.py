@@ -30,6 +30,9 @@ LAYOUTS = {
         <section id="comments"><article><p>{NOISE}</p></article></section></article></main><div><p>{NOISE}</div>""",
     "wrapped": f"<body class=sidebar><form><div class='layout sidebar-left'><article class=tag-social>{BODY}</article>",
     "nameless": f"<div class=a1><p>{SECOND}</div><div class=b2>{BODY}</div><div class=c3><h3>Talk</h3><p>{NOISE}</div>",
+    "nameless site name": f"<div><h1>Site</h1></div><article>{BODY.replace('h1', 'h2')}</article><div>Imprint</div>",
+    "long standfirst": f"""<article><div class=entry-header><h1>Big news</h1><p>{FIRST}</div>
+        <div class=entry-content><p>{SECOND}<p>End.</div></article>""",
     "run together": f"<div id=main><header>Site</header><div id=mainmenu>Menu</div>{BODY}<ol class=commentlist>{NOISE}",
     "nested": f"<article>{BODY}<article class=comment><p>{NOISE}</article></article>",
     "sidebar layout": f"<nav>{LINKS}</nav><div class='page sidebar-right'><div id=content>{BODY}</div></div><p>Imprint",
