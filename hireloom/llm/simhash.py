@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hireloom.functions.arrow import per_row
-from hireloom.functions.sql import array_of, named, project
+from hireloom.functions.sql import array_of, derive, named, project
 from hireloom.llm.components import connected_components
 from hireloom.llm.rows import DOCUMENT_KEY, KEY, boxed, windows
-from hireloom.operators.grouping import attach, first_per_group
+from hireloom.operators.grouping import as_lookup, attach, first_per_group
 from hireloom.session import materialize
 
 SEED = 42
@@ -43,12 +43,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Equal or missing ids are decided by the text's hash and then by the other columns.
     """
-    groups = _grouped(docs, shingle_words, max_distance)
-    ranked = project(groups.where("doc_id <=> component_id"), "root text_key", doc_key=DOCUMENT_KEY["doc_key"])
-    keepers = first_per_group(ranked, ["root"], KEY).select(*KEY)
+    groups = derive(_grouped(docs, shingle_words, max_distance), doc_key=DOCUMENT_KEY["doc_key"])
+    keys = materialize(groups.groupBy("root", *KEY).count())
+    firsts = keys.groupBy("root").agg(*named(first="min(struct(doc_key, text_key))"))
+    judged = project(attach(keys, firsts, ["root"]), *KEY, "count", stays="first = struct(doc_key, text_key)")
+    contested = materialize(judged.where("NOT stays OR count > 1"))
+    kept = boxed(docs).join(as_lookup(contested, "64"), KEY, "left_anti").select("row.*")
+
+    # Only rows that share both id and text with another have to be compared as a whole.
+    if (repeated := contested.where("stays")).isEmpty():
+        return kept
     others = F.col("row").withField("text", F.lit("")).cast("string")
-    once = first_per_group(boxed(docs).withColumn("others", others), KEY, ["others"])
-    return once.join(keepers, KEY, "left_semi").select("row.*")
+    copies = boxed(docs).join(as_lookup(repeated, "64"), KEY, "left_semi").withColumn("others", others)
+    return kept.union(first_per_group(copies, KEY, ["others"]).select("row.*"))
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
