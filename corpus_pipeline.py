@@ -15,31 +15,50 @@ from hireloom.llm.queries import PACKING_END_ID, read
 from hireloom.llm.tokens import tokenizer_path
 from hireloom.session import materialize, spread
 
+# Every benchmark item is searched, but one of a few tokens, such as "yes", is no reason to lose a document.
+LEAK_FROM_TOKENS = 4
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules, null texts among them, or the cutoffs calibrated on ``labels``."""
+    """Drop documents that fail the base rules or their language's cutoffs, as calibrated on ``labels``.
+
+    Null and empty texts fail the base rules. Repeated rows and rows without an id are judged like any other.
+    """
     docs = spread(docs)
     return quality.drop_low_quality(docs, quality.calibrate(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose fingerprints link at 3 bits or fewer."""
+    """Keep one row, that with the smallest id, of each group whose fingerprints link at 3 bits or fewer.
+
+    Null and wordless texts form one group, a repeated row stays once at most, and missing ids rank last.
+    """
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 13 words that an earlier document has, drop documents that this empties, and recount ``n_chars``."""
+    """Cut every 13 words that an earlier document has, drop documents that this empties, and recount ``n_chars``.
+
+    Null and empty texts stay. Rows with equal ids take nothing from each other, and missing ids rank last.
+    """
     cut = substrings.drop_repeats(spread(docs), min_words=13)
     return derive(cut, n_chars="bigint(length(text))") if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share 13 tokens, of which two may be swapped, with an item of ``benchmark``."""
-    return decontamination.drop_contaminated(spread(docs), read(spark, sf_dir, "benchmark"))
+    """Drop documents that share 13 tokens, two of them perhaps swapped, or a whole short item with ``benchmark``.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged by their text like any other.
+    """
+    benchmark = read(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(spread(docs), benchmark, min_tokens=LEAK_FROM_TOKENS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens: one row per piece, with its ids and their checksum."""
+    """Pack every row into sequences of 2,048 tokens: one row per piece, with its ids and their checksum.
+
+    A null or empty text is just the end token, and a repeated row is packed each time.
+    """
     return derive(packing.pack(spread(docs), tokenizer_path(), PACKING_END_ID, capacity=2048), ids_crc32="crc32(ids)")
 
 
