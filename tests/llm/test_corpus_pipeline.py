@@ -1,9 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hireloom.llm.queries import TABLES
+from hireloom.llm.tokens import ID_TYPE, tokenizer_path
 from hireloom.session import materialize
 from tests.llm.support import ODD_DOCUMENTS, bag, prose, with_clashing_columns
 
@@ -37,5 +40,31 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, corpus):
     assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+@pytest.mark.parametrize(
+    "name, lost",
+    [
+        ("simhash_near_dedup", [901, 902, 906, None, None]),
+        ("substring_dedup", [None]),
+        ("benchmark_decontamination", []),
+        ("packing", []),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, corpus, name, lost):
+    folder = corpus(ODD_DOCUMENTS)
+    docs = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet"))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).where("start = 0" if name == "packing" else "true")
+    assert bag(kept, "doc_id") + Counter((doc_id,) for doc_id in lost) == bag(docs, "doc_id")
+
+
+def test_the_packed_pieces_decode_to_just_the_texts_that_should_survive(spark, corpus):
+    surviving = {1: f"{prose(1, 30)} {PASSAGE}", 2: prose(2, 40), 4: prose(4, 2_000)}
+    rows = surviving | {2: f"{PASSAGE} {prose(2, 40)}", 3: "spam " * 50, 5: surviving[4], 6: f"{prose(6, 30)} {ITEM}"}
+    ids = dict.fromkeys(surviving, b"")
+    for piece in corpus_pipeline.run(spark, corpus(rows.items())).orderBy("start").collect():
+        ids[piece.doc_id] += piece.ids
+    decode = Tokenizer.from_file(tokenizer_path()).decode
+    assert {doc_id: decode(np.frombuffer(own, ID_TYPE)[:-1].tolist()) for doc_id, own in ids.items()} == surviving
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []
