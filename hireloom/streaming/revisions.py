@@ -69,7 +69,8 @@ def _changed_jobs(store: Store, written: Location, arrived: DataFrame) -> DataFr
 
 
 def _count_all(store: Store, lists: Lists) -> None:
-    store.stage(COUNTED_JOBS, COUNTED_JOBS.write(store.read(JOBS), store.root))
+    n_buckets = JOBS.layout.buckets_for(store.spark, store.location(JOBS)["folders"])
+    store.stage(COUNTED_JOBS, COUNTED_JOBS.write(store.read(JOBS), store.root, n_buckets))
     _commit_tokens(store, _times_of(store.read(COUNTED_JOBS)), lists)
 
 
