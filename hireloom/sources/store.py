@@ -105,7 +105,10 @@ class Store:
         self._new_marks[name] = value
 
     def stage(self, table: Table, folders: list[str]) -> None:
-        """Make finished ``folders`` the whole of a table as part of the next commit. This view has them at once."""
+        """Make finished ``folders`` the whole of a table as part of the next commit.
+
+        This view has them at once, so after a job has failed, open the store again.
+        """
         self._staged[table.name] = {"folders": folders, "updates": []}
 
     def new_folder(self, name: str) -> str:
