@@ -45,7 +45,7 @@ def _clicks(spark: SparkSession, data_dir: str, only: ClickFilter = ClickFilter(
     """A store's click table, which needs no raw hits; where there is none, the hits resolved on the fly."""
     store = Store.view(spark, data_dir)
     if store.holds(CLICKS):
-        return only.apply(store.read(CLICKS, in_days(only.start, only.end)))
+        return only.apply(store.read(CLICKS, in_days(spark, only.start, only.end)))
     return only.apply(ops.resolve(spread(store.read(LINK_HITS), "token"), store.read(TRACER_LINKS)))
 
 

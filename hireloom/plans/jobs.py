@@ -195,7 +195,7 @@ def job_lookup(
     keys = {column: as_table(column, given) for column, given in (("id", ids), ("job_url", urls), ("status", statuses))}
     hits = {column: store.read_matching(JOBS, keys[column], [column]) for column in ("id", "job_url")}
     # Updates change a job's status, so it is matched only after they have superseded the older rows.
-    hits["status"] = JOBS.layout.matching(keys["status"], ["status"])(store.read(JOBS))
+    hits["status"] = JOBS.layout.matching(keys["status"], ["status"]).rows(store.read(JOBS))
     wanted = labelled(keys).select("lookup_by", "lookup_key")
     return job_lists.looked_up(wanted, labelled(hits), split=has_large_group(hits["status"], ["status"]))
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.sql import one_of
 from hireloom.operators.app_log import requests
+from hireloom.sources.layout import Layout
 from hireloom.sources.store import Store
 from hireloom.sources.tables import Table
 
 
 def ledger(name: str) -> Table:
-    """A table of requests as they were logged, each with its verdict."""
-    return Table(name, "seq BIGINT, logged_at TIMESTAMP, name STRING, target_id STRING, payload STRING, verdict STRING")
+    """A table of requests as they were logged, each with its verdict, sorted for lookups by ``seq``."""
+    columns = "seq BIGINT, logged_at TIMESTAMP, name STRING, target_id STRING, payload STRING, verdict STRING"
+    return Table(name, columns, layout=Layout(("seq",)))
 
 
 def unhandled(store: Store, handled: Table, log: DataFrame, *names: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Nothing here is an index of the library's own. Rows are sorted by their key into small row groups and pages, key
 columns get Parquet's Bloom filters, and large tables are split with ``partitionBy`` into hash buckets or days. A
-lookup then only has to state its keys as a filter, which Spark turns into partition pruning and skipped row groups.
+lookup hands Spark just the partitions of its keys, and states the keys as a filter that skips row groups and pages.
 """
 
 from __future__ import annotations
@@ -12,26 +12,41 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from heapq import nlargest
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.filesystem import FileSystem
-from hireloom.functions.sql import derive, literal, one_of
+from hireloom.functions.sql import any_of, derive, literal, named, one_of
 from hireloom.functions.times import utc_day
 from hireloom.operators.grouping import attach
 
-type Narrowing = Callable[[DataFrame], DataFrame]
-
 BUCKET_BYTES = 128 << 20
 MOST_BUCKETS = 4096
 ROWS_PER_GROUP, ROWS_PER_PAGE = 50_000, 2_000
 # Up to so many text keys are named in the scan's filter. Of more, only the buckets are.
 MOST_NAMED_KEYS = 1_000
+# Numbers are summarised in up to so many cells of equal width, which become so many ranges in the scan's filter.
+MOST_CELLS, MOST_RANGES = 4096, 32
 
-_PARTITIONED_FOLDER = re.compile(r"(?P<base>.*)/load=\w+(?:/(?P<bucket>bucket_of_(?P<count>\d+))=\d+)?")
+_PARTITIONED_FOLDER = re.compile(
+    r"(?P<base>.*)/load=\w+(?:/(?P<bucket>bucket_of_(?P<count>\d+))=(?P<number>\d+)|/day=[\w-]+)?"
+)
 # The end of the year 9999. Times before 1970 or after this share the partition of the null day.
 _LAST_SECOND = 253_402_300_799
+_NULL_DAY = "day=__HIVE_DEFAULT_PARTITION__"
+_DAY_SECONDS = 86_400
+
+
+@dataclass(frozen=True)
+class Narrowing:
+    """Picks the ``folders`` of a table that a scan needs, so that no others are even listed, and then their ``rows``."""
+
+    folders: Callable[[Sequence[str]], list[str]] = list
+    rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 @dataclass(frozen=True)
@@ -55,7 +70,7 @@ class Layout:
         # Rebalancing gives a partition few files, but still shares a hot day or key between tasks.
         rows = derive(rows, **parts).hint("rebalance", *parts) if parts else rows
         rows = rows.sortWithinPartitions(*parts, self.keys[0]) if self.keys else rows
-        rows.write.options(**self._options()).partitionBy(*parts).parquet(folder)
+        rows.write.options(**self._options(rows)).partitionBy(*parts).parquet(folder)
         if parts and not self.day_of:
             return [f"{folder}/{bucket}" for bucket in FileSystem(rows.sparkSession, folder).subfolders(folder)]
         return [folder]
@@ -76,22 +91,25 @@ class Layout:
         first, keys = columns[0], wanted.select(*columns)
         summary = _summarised(keys.select(first), n_buckets if self.keys[:1] == (first,) else 1)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            rows = rows.where(summary.condition)
-            if summary.buckets is not None and (bucket := f"bucket_of_{n_buckets}") in rows.columns:
-                rows = rows.where(one_of(bucket, summary.buckets))
-            is_done = summary.is_exact and len(columns) == 1
+        def may_hold_keys(folder: str) -> bool:
+            if summary.buckets is None or bucket_count([folder]) != n_buckets:
+                return True
+            return int(_PARTITIONED_FOLDER.fullmatch(folder)["number"]) in summary.buckets
+
+        def matched(rows: DataFrame) -> DataFrame:
+            rows, is_done = rows.where(summary.condition), summary.is_exact and len(columns) == 1
             return rows if is_done else attach(rows, keys.distinct(), columns, "left_semi")
 
-        return narrowed
+        return Narrowing(lambda folders: list(filter(may_hold_keys, folders)), matched)
 
-    def _options(self) -> dict[str, object]:
+    def _options(self, rows: DataFrame) -> dict[str, object]:
         if not self.keys:
             return {}
         options = {"block.row.count.limit": ROWS_PER_GROUP, "page.row.count.limit": ROWS_PER_PAGE}
         # A filter is sized to its row group, so that a small batch does not pay for a full one.
         options |= {"bloom.filter.adaptive.enabled": True, "bloom.filter.max.bytes": 256 << 10}
-        for key in self.keys:
+        # Numbers are looked up by range, which a Bloom filter cannot answer.
+        for key in (name for name, kind in rows.dtypes if name in self.keys and kind == "string"):
             per_column = {"enabled": True, "fpp": 0.0001, "candidates.number": 8}
             options |= {f"bloom.filter.{name}#{key}": value for name, value in per_column.items()}
         return {f"parquet.{name}": value for name, value in options.items()}
@@ -117,12 +135,31 @@ def bucket_count(folders: Iterable[str]) -> int:
     return max((int(folder["count"] or 1) for folder in found), default=1)
 
 
-def in_days(start: int | None, end: int | None) -> Narrowing:
-    """Keeps the day partitions that an inclusive range of epoch seconds touches."""
+def in_days(spark: SparkSession, start: int | None, end: int | None) -> Narrowing:
+    """Keeps the day partitions that an inclusive range of epoch seconds touches. Other days' files are not listed."""
     bounds = {">=": start, "<=": end}
     days = {test: utc_day(literal(min(max(at, -1), _LAST_SECOND))) for test, at in bounds.items() if at is not None}
-    condition = " AND ".join(f"day {test} {day}" for test, day in days.items())
-    return lambda rows: rows.where(f"day IS NULL OR {condition}") if days and "day" in rows.columns else rows
+    if not days:
+        return Narrowing()
+    first, last = -1 if start is None else start, _LAST_SECOND + 1 if end is None else end
+
+    def is_touched(partition: str) -> bool:
+        if partition == _NULL_DAY:
+            return first < 0 or last > _LAST_SECOND
+        midnight = datetime.fromisoformat(partition.removeprefix("day=")).replace(tzinfo=UTC).timestamp()
+        return first < midnight + _DAY_SECONDS and midnight <= last
+
+    def touched(folder: str) -> list[str]:
+        if not _PARTITIONED_FOLDER.fullmatch(folder):
+            return [folder]
+        names = FileSystem(spark, folder).subfolders(folder)
+        return [f"{folder}/{name}" for name in names if name.startswith("day=") and is_touched(name)]
+
+    condition = "day IS NULL OR " + " AND ".join(f"day {test} {day}" for test, day in days.items())
+    return Narrowing(
+        lambda folders: [partition for folder in folders for partition in touched(folder)],
+        lambda rows: rows.where(condition) if "day" in rows.columns else rows,
+    )
 
 
 def _bucket(key: str, n_buckets: int) -> str:
@@ -134,21 +171,34 @@ class _KeySummary(NamedTuple):
 
     condition: str = "true"
     is_exact: bool = False
-    buckets: list[int] | None = None
+    buckets: set[int] | None = None
 
 
 def _summarised(keys: DataFrame, n_buckets: int) -> _KeySummary:
-    """Few texts are named one by one. Numbers, such as ``seq``, come in order and are given by their range."""
+    """Few texts are named one by one. Numbers, such as ``seq``, mostly come in order and are given by their ranges."""
     ((key, kind),) = keys.dtypes
     bucket, summary = _bucket(key, n_buckets), _KeySummary()
-    if kind != "string":
-        low, high = keys.selectExpr(f"min({key})", f"max({key})").first()
-        summary = _KeySummary(f"{key} IS NULL OR ({key} >= {literal(low)} AND {key} <= {literal(high)})")
-    else:
+    if kind in ("int", "bigint"):
+        ranges = [f"({key} >= {low} AND {key} <= {high})" for low, high in _ranges(keys.toDF("number"))]
+        summary = _KeySummary(any_of([f"{key} IS NULL", *ranges]))
+    elif kind == "string":
         found = keys.distinct().selectExpr(key, bucket).take(MOST_NAMED_KEYS + 1)
         texts = [text for text, _ in found if text is not None]
         # Bytes that are no UTF-8 do not survive the way through Python.
         if len(found) <= MOST_NAMED_KEYS and not any("\ufffd" in text for text in texts):
             condition = one_of(key, texts) + (f" OR {key} IS NULL" if len(texts) < len(found) else "")
-            return _KeySummary(condition, True, sorted({own for _, own in found}) if n_buckets > 1 else None)
-    return summary._replace(buckets=keys.selectExpr(f"collect_set({bucket})").first()[0]) if n_buckets > 1 else summary
+            return _KeySummary(condition, True, {own for _, own in found} if n_buckets > 1 else None)
+    if n_buckets == 1:
+        return summary
+    return summary._replace(buckets=set(keys.selectExpr(f"collect_set({bucket})").first()[0]))
+
+
+def _ranges(numbers: DataFrame) -> list[tuple[int, int]]:
+    """Inclusive ranges that hold every ``number``, parted at the widest gaps, so that a stray old one costs little."""
+    for bits in range(14, 64, 8):
+        placed = derive(numbers.dropna(), cell=f"shiftright(bigint(number), {bits})")
+        spans = placed.groupBy("cell").agg(*named(low="min(number)", high="max(number)"))
+        if len(cells := sorted(spans.take(MOST_CELLS + 1))) <= MOST_CELLS:
+            break
+    cuts = nlargest(MOST_RANGES - 1, range(1, len(cells)), lambda place: cells[place].low - cells[place - 1].high)
+    return [(cells[first].low, cells[end - 1].high) for first, end in pairwise(sorted({0, *cuts, len(cells)}))]

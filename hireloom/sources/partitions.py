@@ -53,13 +53,14 @@ def written_since(store: Store, table: Table, version: int | None) -> Location |
 
 def _folders_holding(store: Store, table: Table, keys: DataFrame) -> list[str]:
     folders = store.location(table)["folders"]
-    if not folders:
+    narrowed = table.layout.matching(keys, keys.columns, bucket_count(folders))
+    if not (folders := narrowed.folders(folders)):
         return []
     # A folder that a store wrote is known by its random name. Any other is the table's input.
     own_name = rf"/{re.escape(table.name)}/((?:load=)?[0-9a-f]{{32}}(?:/bucket_of_\d+=\d+)?)"
-    narrowed, name = table.layout.matching(keys, keys.columns, bucket_count(folders)), f"{own_name}/[^/]*$"
+    name = extracted("file", f"{own_name}/[^/]*$")
     located = [
-        narrowed(rows.selectExpr("*", "_metadata.file_path AS file")).selectExpr(extracted("file", name))
+        narrowed.rows(rows.selectExpr("*", "_metadata.file_path AS file")).selectExpr(name)
         for rows in read_folders(store.spark, table.ddl, folders)
     ]
     names = {name for (name,) in reduce(DataFrame.union, located).distinct().collect()}

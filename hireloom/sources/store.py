@@ -81,7 +81,7 @@ class Store:
         self._used_tables.add(table.name)
         return self._staged.get(table.name) or table.location(self._manifest)
 
-    def read(self, table: Table, narrowed: Narrowing | None = None) -> DataFrame:
+    def read(self, table: Table, narrowed: Narrowing = Narrowing()) -> DataFrame:
         return table.scan(self.spark, **self.location(table), narrowed=narrowed)
 
     def read_matching(self, table: Table, batch: DataFrame, columns: Sequence[str]) -> DataFrame:

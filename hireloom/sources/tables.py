@@ -57,13 +57,13 @@ class Table:
         spark: SparkSession,
         folders: Sequence[str],
         updates: Sequence[str] = (),
-        narrowed: Narrowing | None = None,
+        narrowed: Narrowing = Narrowing(),
     ) -> DataFrame:
         """The rows in ``folders`` as superseded by each of ``updates`` in turn, all ``narrowed`` beforehand."""
         apply_query_defaults(spark)
         if self.is_optional:
             folders = [folder for folder in folders if FileSystem(spark, folder).exists(folder)]
-        layers = [folders, *([folder] for folder in updates)]
+        layers = [narrowed.folders(folders), *([folder] for folder in updates)]
         return self.overlay([self._layer(spark, layer, narrowed) for layer in layers])
 
     def write(self, rows: DataFrame, root: str, n_buckets: int = 1) -> list[str]:
@@ -78,12 +78,12 @@ class Table:
             surviving.append(attach(rows, later_keys, self.key, "left_anti"))
         return reduce(DataFrame.unionByName, surviving)
 
-    def _layer(self, spark: SparkSession, folders: Sequence[str], narrowed: Narrowing | None) -> DataFrame:
+    def _layer(self, spark: SparkSession, folders: Sequence[str], narrowed: Narrowing) -> DataFrame:
         if not folders:
             return self.empty(spark)
         scans = read_folders(spark, self.ddl, folders) if self.tree is None else [self._with_tree(spark, folders)]
         # Partition columns come last and are there only to be narrowed by.
-        kept = [(narrowed(rows) if narrowed else rows, rows.columns[len(self.types) :]) for rows in scans]
+        kept = [(narrowed.rows(rows), rows.columns[len(self.types) :]) for rows in scans]
         return reduce(DataFrame.union, [rows.drop(*partitions) if partitions else rows for rows, partitions in kept])
 
     def _with_tree(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from hireloom.streaming.runner import into_store, replay
 
 _EVENT = "seq BIGINT, logged_at TIMESTAMP, actor STRING, name STRING, clean_payload STRING"
 USAGE_EVENTS = Table("usage_events", _EVENT)
-JUDGED_EVENTS = Table("usage_events_judged", "seq BIGINT")
+JUDGED_EVENTS = Table("usage_events_judged", "seq BIGINT", layout=Layout(("seq",)))
 MISORDERED_EVENTS = Table("usage_events_misordered", f"{_EVENT}, overtaken_by BIGINT")
 _SIGHTING = "identity STRING, seq BIGINT, micros BIGINT"
 

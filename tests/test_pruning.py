@@ -1,5 +1,6 @@
 """Work on a few keys or days reads and rewrites only the parts of a table that hold them."""
 
+import random
 import re
 from collections import defaultdict
 from pathlib import Path
@@ -11,6 +12,7 @@ from hireloom.plans import clicks, jobs, replay, stages
 from hireloom.sources import layout
 from hireloom.sources.tables import APP_LOG, INBOX_MESSAGES, JOBS, LINK_HITS, MAIL_FETCHES, STAGE_EVENTS
 from hireloom.streaming.inbox import inbox_writer
+from hireloom.streaming.logs import JUDGED_EVENTS
 from hireloom.streaming.runner import catch_up, read_stream
 from hireloom.streaming.stages import stage_writer
 from tests.support import event, fetch, frame, hit, job, link, message, request, settings, values
@@ -152,3 +154,57 @@ def test_a_report_on_one_day_reads_only_the_files_of_that_day(spark, store_of):
     clicks.ingest_clicks(store, frame(spark, LINK_HITS, [hit("a", -5), hit("a", 2**40)]))
     for period in (ClickFilter(end=0), ClickFilter(start=2**39)):
         assert clicks.click_link_stats(spark, store.root, period).first().click_count == 1
+
+
+def listed_partitions(rows, table) -> set[str]:
+    """The partitions of a table whose files Spark has listed for a query, whether or not it goes on to read them."""
+    return {Path(file).parent.name for file in rows.inputFiles() if f"/{table.name}/" in file}
+
+
+def test_a_report_lists_only_the_days_of_its_period(spark, store_of):
+    store, no_day = store_of(tracer_links=[link("a", "job")]), "day=__HIVE_DEFAULT_PARTITION__"
+    times = [-5, 0, DAY - 1, DAY, 2 * DAY - 1, 2 * DAY, 2**40]
+    for load in (times[::2], times[1::2]):
+        clicks.ingest_clicks(store, frame(spark, LINK_HITS, [hit("a", at) for at in load]))
+    periods = {
+        (DAY, 2 * DAY - 1): ({"day=1970-01-02"}, 2),
+        (DAY - 1, DAY): ({"day=1970-01-01", "day=1970-01-02"}, 2),
+        (None, 0): ({no_day, "day=1970-01-01"}, 2),
+        (2 * DAY, None): ({"day=1970-01-03", no_day}, 2),
+        (9 * DAY, 10 * DAY): (set(), 0),
+    }
+    for period, expected in periods.items():
+        report = clicks.click_link_stats(spark, store.root, ClickFilter(*period))
+        assert (listed_partitions(report, clicks.CLICKS), report.first().click_count) == expected
+
+
+def test_a_lookup_lists_only_the_buckets_of_its_keys(spark, bucketed):
+    store = bucketed(JOBS)
+    by_id = store.read_matching(JOBS, frame(spark, JOBS, [job("7")]), ["id"])
+    by_url = store.read_matching(JOBS, frame(spark, JOBS, [job("7")]), ["job_url"])
+    assert [len(listed_partitions(rows, JOBS)) for rows in (by_id, by_url)] == [1, 4]
+    assert values(by_id, "id") == values(by_url, "id") == ["7"]
+
+
+@pytest.mark.parametrize("ledger", [JUDGED_EVENTS, stages.STAGE_REQUESTS], ids=lambda table: table.name)
+def test_an_old_redelivery_does_not_make_a_batch_read_the_history_since(spark, store_of, ledger):
+    decoded = []
+    for size in (20_000, 200_000):
+        store = store_of()
+        store.commit(append={ledger: spark.range(0, size, 1, 1).selectExpr(f"id * 7919 % {size} AS seq")})
+        batch = spark.sql(f"SELECT explode(array(3L, {size - 1}, {size}, {size + 1})) AS seq")
+        assert values(store.read_matching(ledger, batch, ["seq"]), "seq") == [3, size - 1]
+        decoded.append(scanned(spark, lambda: store.read_matching(ledger, batch, ["seq"]), ledger)["numOutputRows"])
+    assert decoded == [2 * layout.ROWS_PER_PAGE] * 2
+
+
+def test_numbers_are_found_however_widely_they_scatter(spark, store_of, monkeypatch):
+    monkeypatch.setattr(layout, "MOST_CELLS", 50)
+    chance, store = random.Random(3), store_of()
+    numbers = list({chance.choice((-1, 1)) * chance.getrandbits(chance.randrange(1, 64)) for _ in range(400)})
+    extremes = [None, -(2**63), 2**63 - 1]
+    stored = [*extremes, *numbers[100:]]
+    store.commit(append={JUDGED_EVENTS: frame(spark, JUDGED_EVENTS, [{"seq": number} for number in stored])})
+    for asked in ([*extremes, *numbers[:250]], [None], []):
+        batch = frame(spark, JUDGED_EVENTS, [{"seq": number} for number in asked])
+        assert set(values(store.read_matching(JUDGED_EVENTS, batch, ["seq"]), "seq")) == set(asked) & set(stored)
