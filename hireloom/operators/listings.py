@@ -45,6 +45,7 @@ BOARD_COUNTRIES = {
     ],
 }
 
+JOB_ID = stable_uuid("job_url")
 REPEAT_KEY = ["run_id", "feed", "repeat_key"]
 
 _IS_USABLE = "source IS NOT NULL AND job_url IS NOT NULL"
@@ -147,7 +148,7 @@ def unknown_listings(listings: DataFrame, jobs: DataFrame) -> DataFrame:
 def as_new_jobs(listings: DataFrame) -> DataFrame:
     """Give listings the identity and workflow state of jobs discovered when they were fetched."""
     fetched = iso_text("fetched_at")
-    return derive(listings, id=stable_uuid("job_url"), status="'discovered'", discovered_at=fetched, updated_at=fetched)
+    return derive(listings, id=JOB_ID, status="'discovered'", discovered_at=fetched, updated_at=fetched)
 
 
 def run_yield(records: DataFrame, listings: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from hireloom.plans.clicks import CLICKS
 from hireloom.plans.ledger import ledger, unhandled
 from hireloom.plans.resumes import RETIRED_TOKENS, TRACKED_RESUMES
 from hireloom.session import materialize, spread
+from hireloom.sources.layout import Layout
 from hireloom.sources.store import Store
 from hireloom.sources.tables import (
     APP_LOG,
@@ -31,6 +32,8 @@ from hireloom.sources.tables import (
 )
 from hireloom.vocabulary import APPLICATION_STATUSES
 
+# The URLs of deleted jobs, which the state of the listing stream still takes for stored.
+PURGED_URLS = Table("purged_job_urls", "job_url STRING", layout=Layout(("job_url",)))
 PATCH_REQUESTS = ledger("job_patch_requests")
 ACTION_REQUESTS = ledger("job_action_requests")
 ACTION_SUMMARIES = Table(
@@ -74,13 +77,14 @@ def run_bulk_actions(store: Store, log: DataFrame) -> DataFrame:
 def purge_jobs(store: Store, status: str | None = "expired", below_score: float | None = 30) -> DataFrame:
     """Delete jobs by status or score with their events, links, hits and chats, and unlink their mail.
 
-    Stored clicks and the resumes rewritten to use these links go too, and the links' tokens are retired. Everything
-    changes in one commit. Returns the six input tables' row counts.
+    Stored clicks and the resumes rewritten to use these links go too, the links' tokens are retired, and the jobs'
+    URLs are noted as free. Everything changes in one commit. Returns the six input tables' row counts.
     """
     tables = (JOBS, STAGE_EVENTS, TRACER_LINKS, LINK_HITS, CHAT_MESSAGES, INBOX_MESSAGES)
     before = {table: store.read(table) for table in tables}
     is_purged = job_updates.is_purged(status, below_score)
-    job_ids = before[JOBS].where(is_purged).selectExpr("id AS job_id")
+    purged = before[JOBS].where(is_purged)
+    job_ids = purged.selectExpr("id AS job_id")
     tokens = before[TRACER_LINKS].join(job_ids, "job_id", "left_semi").select("token")
     surviving = {
         JOBS: before[JOBS].where(f"NOT ({is_purged})"),
@@ -92,7 +96,7 @@ def purge_jobs(store: Store, status: str | None = "expired", below_score: float
     }
     for table in filter(store.holds, (CLICKS, TRACKED_RESUMES)):
         surviving[table] = job_updates.without_references(store.read(table), "job_id", job_ids)
-    store.commit(replace=surviving, append={RETIRED_TOKENS: tokens})
+    store.commit(replace=surviving, append={RETIRED_TOKENS: tokens, PURGED_URLS: purged})
     return _purge_report(before, {table: store.read(table) for table in tables})
 
 

@@ -6,7 +6,8 @@ does not grow with the jobs table.
 
 The state learns of stored jobs through *hand-overs*: folders of URLs that the stream reads as a second source. The
 first holds all stored URLs, and later ones what other jobs have written since. Until a hand-over's receipt has come
-through the stream, new listings are also checked against the folder itself.
+through the stream, new listings are also checked against the folder itself. The state cannot forget, so the
+few URLs of a batch that a purged job had are looked up in the tables instead.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hireloom.functions.sql import literal, named, project
+from hireloom.functions.sql import derive, literal, named, project
 from hireloom.operators import listings
+from hireloom.plans.jobs import PURGED_URLS
 from hireloom.session import materialize, spread, use_disk_state
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
+from hireloom.sources.layout import Layout
 from hireloom.sources.partitions import written_since
 from hireloom.sources.store import Store
 from hireloom.sources.tables import FEED_RECORDS, JOBS, Table
 from hireloom.streaming.runner import into_store, replay
 
-JOB_ORIGINS = Table("job_origins", "id STRING, seq BIGINT, pos INT")
+JOB_ORIGINS = Table("job_origins", "id STRING, seq BIGINT, pos INT", layout=Layout(("id",)))
 
 _HAND_OVER = Table("stored_urls", "role STRING, key STRING")
 # The mark that holds the version of the store whose URLs were handed over, and the hand-overs without a receipt.
@@ -34,7 +37,7 @@ _PROGRESS = "stream listings hand-overs"
 
 
 def listing_writer(store: Store, records: DataFrame, feeds: Sequence[Feed] = BOARD_FEEDS) -> DataStreamWriter:
-    """Insert each URL of the feed ``records`` once, unless a job has it or has had it since the stream first started.
+    """Insert each URL of the feed ``records`` that no job has, unless the stream has inserted it before.
 
     A feed whose mapping fails stops the stream, because skipping it would lose its records for good.
     """
@@ -51,7 +54,7 @@ def listing_writer(store: Store, records: DataFrame, feeds: Sequence[Feed] = BOA
 
         stored = project(_HAND_OVER.scan(spark, under_way).where("role = 'url'"), job_url="key")
         unseen = project(batch.where("role = 'url'"), job_url="key").join(stored, "job_url", "left_anti")
-        firsts = project(batch.where("role = 'first'"), "seq pos job_url").join(unseen, "job_url", "left_semi")
+        firsts = _insertable(current, project(batch.where("role = 'first'"), "seq pos job_url"), unseen)
         own_records = spread(batch.where("role IS NULL")).join(firsts, "seq", "left_semi")
         offered = listings.parse_feeds(own_records, feeds).join(firsts, ["seq", "pos"], "left_semi")
         new_jobs = materialize(listings.as_new_jobs(listings.earliest_per_url(offered)))
@@ -75,6 +78,16 @@ def _first_sightings(records: DataFrame, handed_over: DataFrame, feeds: Sequence
     return unseen.where("pos IS NOT NULL OR role = 'receipt'")
 
 
+def _insertable(store: Store, firsts: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The ``firsts`` whose URL is ``unseen`` by the state or, if it was purged, is neither back nor the stream's own."""
+    if store.holds(PURGED_URLS):
+        purged = materialize(derive(store.read_matching(PURGED_URLS, firsts, ["job_url"]), id=listings.JOB_ID))
+        foreign = materialize(purged.join(store.read_matching(JOB_ORIGINS, purged, ["id"]), "id", "left_anti"))
+        free = foreign.join(store.read_matching(JOBS, foreign, ["job_url"]), "job_url", "left_anti")
+        unseen = unseen.join(purged, "job_url", "left_anti").union(free.select("job_url"))
+    return firsts.join(unseen, "job_url", "left_semi")
+
+
 def _hand_over(store: Store, since: int | None) -> list[str]:
     """Write the URLs that were stored after a version, or all of them, and return their folder if there are any."""
     written = written_since(store, JOBS, since) or store.location(JOBS)

@@ -195,6 +195,26 @@ def test_listings_are_checked_against_state_that_learns_what_other_jobs_store(sp
     assert len(os.listdir(f"{store.root}/streams/listings-urls")) == 2
 
 
+def test_a_purged_jobs_url_is_imported_unless_it_is_back_or_the_stream_inserted_it(spark, store_of, deliver):
+    urls = ["purged", "back by hand", "kept", "streamed"]
+
+    def offered(run: int) -> list[dict]:
+        payloads = [{"url": url, "title": "New"} for url in urls]
+        return [record(seq, "gradcracker", payload, str(run)) for seq, payload in enumerate(payloads, 10 * run)]
+
+    doomed = [job(url, job_url=url) for url in urls[:2]]
+    store = store_of(jobs=[*doomed, job("kept", job_url="kept", status="applied")], feed_records=offered(0))
+    deliver(store, FEED_RECORDS, listings.listing_writer, offered(0))
+    purge_jobs(store.reopened(), "discovered", None)
+    store.reopened().commit(append={JOBS: frame(spark, JOBS, [job("again", job_url="back by hand")])})
+    for run in (1, 2):
+        deliver(store, FEED_RECORDS, listings.listing_writer, offered(run))
+
+    expected = [("back by hand", "Cook"), ("kept", "Cook"), ("purged", "New")]
+    assert values(store.reopened().read(JOBS), "job_url title") == expected
+    assert values(listings.stream_listing_import(spark, store.root), "job_url seq") == [("purged", 10)]
+
+
 def test_revision_tokens_follow_changes_without_reading_the_jobs_and_equal_a_recount(spark, store_of, monkeypatch):
     monkeypatch.setattr("hireloom.operators.revisions.KEPT_TIMES", 2)
     chance = random.Random(1)
