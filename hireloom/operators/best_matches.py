@@ -7,11 +7,14 @@ matches than are needed, so it takes many departures before a name has to be com
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from hireloom.functions.sql import derive, named, project
 from hireloom.operators import similarity
 from hireloom.operators.grouping import as_lookup
+from hireloom.session import materialize
 
 KEPT_PER_NAME = 10
 
@@ -23,11 +26,17 @@ def searched(names: DataFrame, others: DataFrame, min_score: int, kept: int) ->
 
 
 def patched(known: DataFrame, added: DataFrame, removed: DataFrame, min_score: int, kept: int) -> DataFrame:
-    """Those rows of ``known`` that change when the list gains ``added`` and loses ``removed``, both with ``other``."""
-    gained = pairs_of(known).limit(0)
+    """Those rows of ``known`` that change when the list gains ``added`` and loses ``removed``, both with ``other``.
+
+    Only the rows that a gained or lost match touches are regrouped.
+    """
+    gained, gone = pairs_of(known).limit(0), as_lookup(removed, "octet_length(other) + 32")
     if not added.isEmpty():
-        gained = similarity.similar_names(known.select("name"), added, min_score)
-    standing = pairs_of(known).join(as_lookup(removed, "octet_length(other) + 32"), "other", "left_anti")
+        gained = materialize(similarity.similar_names(known.select("name"), added, min_score))
+    causes = (gained, pairs_of(known).join(gone, "other", "left_semi"), known.where(f"floor < {min_score}"))
+    touched = materialize(reduce(DataFrame.union, [rows.select("name") for rows in causes]).distinct())
+    known = known.join(touched, "name", "left_semi")
+    standing = pairs_of(known).join(gone, "other", "left_anti")
     floors = project(known, "name", floor=f"greatest(floor, {min_score})")
     return _packed(floors, standing.unionByName(gained), kept).join(known, known.columns, "left_anti")
 
@@ -46,9 +55,11 @@ def pairs_of(rows: DataFrame, needed: int | None = None) -> DataFrame:
 
 
 def _packed(floors: DataFrame, pairs: DataFrame, kept: int) -> DataFrame:
-    """One row per name of ``floors(name, floor)``. A name has no more ``pairs`` than the list has names."""
+    """One row per name of ``floors(name, floor)``. Each task shuffles only a name's ``kept`` best pairs and ties."""
     matches = "sort_array(collect_list(struct(score, other)) FILTER (WHERE score IS NOT NULL), false)"
     both = floors.unionByName(pairs, allowMissingColumns=True)
-    gathered = both.groupBy("name").agg(*named(floor="max(floor)", matches=matches))
+    # The floor's own row has no score and takes the first rank.
+    ranked = derive(both, rank="rank() OVER (PARTITION BY name ORDER BY score DESC NULLS FIRST)")
+    gathered = ranked.where(f"rank <= {kept + 1}").groupBy("name").agg(*named(floor="max(floor)", matches=matches))
     raised = derive(gathered, floor=f"int(greatest(floor, get(matches, {kept - 1}).score))")
     return derive(raised, matches="filter(matches, match -> match.score >= floor)")

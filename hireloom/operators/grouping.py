@@ -55,14 +55,17 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def as_lookup(rows: DataFrame, row_bytes: str, made_of: DataFrame | None = None) -> DataFrame:
+def as_lookup(rows: DataFrame, row_bytes: str) -> DataFrame:
     """Mark the side that exploded rows are looked up in: broadcast if it is measured small, else shuffled.
 
-    The planner sizes exploded rows like their input and might otherwise broadcast them instead. If ``rows``
-    only repack the rows ``made_of``, these are measured, which is cheaper.
+    The planner sizes exploded rows like their input and might otherwise broadcast them instead.
     """
-    size = (rows if made_of is None else made_of).selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return F.broadcast(rows) if size <= LARGEST_BROADCAST_BYTES else rows.hint("merge")
+    return lookup_of_size(rows, rows.selectExpr(f"sum({row_bytes})").first()[0] or 0)
+
+
+def lookup_of_size(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """``as_lookup`` for rows that have been measured already."""
+    return F.broadcast(rows) if n_bytes <= LARGEST_BROADCAST_BYTES else rows.hint("merge")
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -7,7 +7,9 @@ have, so the edit distance is computed for few candidates only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from hireloom.functions.arrow import per_batch
 from hireloom.functions.numbers import rounded_percent
-from hireloom.functions.sql import derive, derive_once, named, project
-from hireloom.operators.grouping import as_lookup, attach
+from hireloom.functions.sql import array_of, derive, derive_once, named, project
+from hireloom.operators.grouping import as_lookup, lookup_of_size
 from hireloom.session import for_heavy_work, run_together
 
 # From this score on, a name's segments are long enough to be selective join keys.
@@ -128,12 +130,10 @@ def _by_common_subsequence(names: DataFrame, others: DataFrame, min_score: int)
             yield pa.record_batch([left.values.take(rows), right.values.take(columns)], ["name", "other"])
 
     bands = [_band(_shortest_partner("shortest", min_score)), _band(_longest_partner("longest", min_score))]
-    probes = _tiles(names, "name").selectExpr("names", f"explode(sequence({', '.join(bands)})) AS band")
-    other_tiles = project(_tiles(others, "other"), "others band")
-    n_names, lookup = run_together(
-        names.sparkSession, [names.count, lambda: as_lookup(other_tiles, "octet_length(other) + 16", made_of=others)]
-    )
-    tile_pairs = for_heavy_work(probes, tasks=n_names // NAMES_PER_TILE).join(lookup, "band")
+    own, listed = run_together(names.sparkSession, [lambda: _tiled(names, "name"), lambda: _tiled(others, "other")])
+    probes = own.tiles.selectExpr("names", f"explode(sequence({', '.join(bands)})) AS band")
+    lookup = lookup_of_size(project(listed.tiles, "others band"), listed.n_bytes)
+    tile_pairs = for_heavy_work(probes, tasks=own.n_names // NAMES_PER_TILE).join(lookup, "band")
     return per_batch(tile_pairs, candidates, "name STRING, other STRING")
 
 
@@ -141,12 +141,22 @@ def _band(length: str) -> str:
     return f"int(log(1.3, {length} + 1))"
 
 
-def _tiles(rows: DataFrame, side: str) -> DataFrame:
-    banded = derive(rows, band=_band(f"length({side})"))
-    needed = banded.groupBy("band").agg(*named(tiles=f"ceil(count(*) / {NAMES_PER_TILE})"))
-    dealt = derive(attach(banded, needed, ["band"]), tile=f"pmod(xxhash64({side}), tiles)")
+class _Tiled(NamedTuple):
+    tiles: DataFrame
+    n_names: int
+    n_bytes: int
+
+
+def _tiled(rows: DataFrame, side: str) -> _Tiled:
+    """Names in tiles of one band of lengths each. Bands grow geometrically, so there are under 100 to count."""
+    banded = derive(rows.dropna(subset=side), band=_band(f"length({side})"))
+    sizes = banded.groupBy("band").agg(*named(n_names="count(*)", n_bytes=f"sum(octet_length({side}) + 16)")).collect()
+    counts = {size.band: size.n_names for size in sizes}
+    n_tiles = [math.ceil(counts.get(band, 1) / NAMES_PER_TILE) for band in range(max(counts, default=0) + 1)]
+    dealt = derive(banded, tile=f"pmod(xxhash64({side}), {array_of(n_tiles)}[band])")
     contents = named(texts=f"collect_list({side})", shortest=f"min(length({side}))", longest=f"max(length({side}))")
-    return dealt.groupBy("band", "tile").agg(*contents).withColumnRenamed("texts", f"{side}s")
+    tiles = dealt.groupBy("band", "tile").agg(*contents).withColumnRenamed("texts", f"{side}s")
+    return _Tiled(tiles, sum(counts.values()), sum(size.n_bytes for size in sizes))
 
 
 def _common_subsequences(texts: list[str], patterns: list[str]) -> np.ndarray:

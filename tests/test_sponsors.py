@@ -154,6 +154,20 @@ def test_only_new_names_added_sponsors_and_lost_matches_are_compared(store_of, c
     assert compared[1:] == [(names, ["zenith"]), (["acme", "bolt"], ["acne", "zenith", "zenits"])]
 
 
+def test_a_changed_register_regroups_only_the_names_that_it_touches(store_of, monkeypatch):
+    store, names, regrouped, packed = store_of(), ["acme", "bolt", "zenith"], [], best_matches._packed
+    remembered(store, names, ["acme", "acne", "bolts"])
+
+    def watched(floors, pairs, kept):
+        regrouped.extend(values(floors, "name"))
+        return packed(floors, pairs, kept)
+
+    monkeypatch.setattr(best_matches, "_packed", watched)
+    found = remembered(store, names, ["acne", "bolts", "zenits"])
+    assert found == [("acme", "acne", 75), ("bolt", "bolts", 80), ("zenith", "zenits", 83)]
+    assert regrouped == ["acme", "zenith"]
+
+
 def test_remembered_matches_agree_with_brute_force_while_the_register_changes(store_of, monkeypatch):
     monkeypatch.setattr(best_matches, "KEPT_PER_NAME", 3)
     chance, store = random.Random(6), store_of()
