@@ -1,10 +1,11 @@
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from hireloom.functions.sql import derive
 from hireloom.learning.mail_match import learn_mail_matches
 from hireloom.learning.mail_routing import learned_inbox_sync
 from hireloom.learning.mail_stage import learn_mail_stages
-from hireloom.learning.suitability import learn_suitability, learned_scorer
+from hireloom.learning.suitability import lasso_over_all_words, learn_suitability, learned_scorer
 from hireloom.learning.training import HELD_OUT
 from hireloom.plans.jobs import score_unscored_jobs
 from hireloom.sources.store import Store
@@ -32,6 +33,21 @@ def test_suitability_beats_the_mean_without_seeing_held_out_scores(spark, data_d
     assert set(values(scored, "method")) == {"model"}
 
 
+def test_the_lasso_admits_all_useful_words_in_logarithmically_many_passes(spark, monkeypatch):
+    sizes, fit = [], LinearRegression.fit
+
+    def watched(regression, rows):
+        sizes.append((model := fit(regression, rows)).numFeatures)
+        return model
+
+    monkeypatch.setattr(LinearRegression, "fit", watched)
+    monkeypatch.setattr("hireloom.learning.suitability._WORDS_ADMITTED_FIRST", 2)
+    label = "if(id % 2 = 0, 100D, -100D)"
+    training = derive(spark.range(0, 3_200, 1, 1), tokens="array(string(id % 64))", label=label, weight="1D")
+    assert lasso_over_all_words(training, 3_200, 0.0).stages[-1].coefficients.numNonzeros() == 64
+    assert sizes[0] == 2 and len(sizes) <= 6
+
+
 def test_mail_stages_beat_the_commonest_label_without_seeing_held_out_labels(spark, data_dir, tmp_path):
     inbox = INBOX_MESSAGES.read(spark, data_dir)
     learned = learn_mail_stages(inbox, str(tmp_path / "model"))
