@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
 _CHUNK_BYTES = 1 << 20
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 
 
 class DamagedArchive(ValueError):
@@ -27,10 +29,32 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + RECORD_END
 
 
-def read_head(stream: BinaryIO) -> Head | None:
-    """The next record's header, or None at the end of the stream. Blank lines before it are skipped."""
-    while (line := stream.readline(_CHUNK_BYTES)).isspace():
-        pass
+def whole_records[T](
+    stream: BinaryIO, consume: Callable[[Head, Iterator[bytes]], T], on_fault: Callable[[DamagedArchive], None]
+) -> Iterator[tuple[Head, T]]:
+    """The header of each whole record, and what ``consume`` made of it and the chunks of its block.
+
+    ``on_fault`` hears of every record that is malformed, cut off or not of its stated length. Unless it raises, reading
+    goes on at the next version line, even if that lies inside the faulty record.
+    """
+    line = b"\n"
+    while line:
+        try:
+            if not (head := read_head(stream, line)):
+                return
+            consumed = consume(head, read_block(stream, head))
+            line = _end_of_record(stream)
+        except DamagedArchive as fault:
+            on_fault(fault)
+            line = next(filter(_VERSION_LINE.fullmatch, iter(lambda: stream.readline(_CHUNK_BYTES), b"")), b"")
+        else:
+            yield head, consumed
+
+
+def read_head(stream: BinaryIO, line: bytes = b"\n") -> Head | None:
+    """The header that begins at the ``line`` read last or after blank ones, or None at the end of the stream."""
+    while line.isspace():
+        line = stream.readline(_CHUNK_BYTES)
     if not line:
         return None
     if not line.startswith(b"WARC/"):
@@ -67,3 +91,13 @@ def payload_of(head: Head, block: bytes) -> bytes:
         return block
     bodies = [block.partition(blank_line)[2] for blank_line in (b"\n\r\n", b"\n\n")]
     return max(bodies, key=len)
+
+
+def _end_of_record(stream: BinaryIO) -> bytes:
+    """Read the two line ends after a block and return the last line read. Fewer will do before a record or the end."""
+    for _ in range(2):
+        if not (line := stream.readline(_CHUNK_BYTES)).isspace():
+            if line and not _VERSION_LINE.fullmatch(line):
+                raise DamagedArchive("a block does not end where its length says")
+            break
+    return line

@@ -19,9 +19,10 @@ import json
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -34,25 +35,43 @@ from pyspark.sql.types import StructType
 from hireloom.filesystem import FileSystem
 from hireloom.functions.arrow import per_partition
 from hireloom.functions.sql import derive, literal, named, project
+from hireloom.llm.http_bodies import GZIP_MAGIC, GZIP_WINDOW, page_text
 from hireloom.llm.rows import shuffle_tasks
-from hireloom.llm.warc_records import RECORD_END, DamagedArchive, Head, format_record, payload_of, read_block, read_head
+from hireloom.llm.warc_records import (
+    RECORD_END,
+    DamagedArchive,
+    Head,
+    format_record,
+    payload_of,
+    read_block,
+    read_head,
+    whole_records,
+)
 from hireloom.operators.grouping import attach
 from hireloom.session import for_heavy_work, materialize
 
 INDEX_SUFFIX = ".index.jsonl"
 
 # The header fields that the sidecar repeats, by column.
-_INDEXED = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
-_INDEX = "name STRING, offset BIGINT, length BIGINT, record_type STRING, record_id STRING, url STRING"
-_MANIFEST = "name STRING, source STRING, n_records BIGINT, n_bytes BIGINT, damage STRING"
+_INDEXED = {
+    "record_type": "warc-type",
+    "record_id": "warc-record-id",
+    "url": "warc-target-uri",
+    "stated_digest": "warc-payload-digest",
+}
+_PLACE = ("name", "offset", "length")
+_INDEX = f"name STRING, offset BIGINT, length BIGINT, {', '.join(f'{column} STRING' for column in _INDEXED)}"
+_MANIFEST = "name STRING, source STRING, n_records BIGINT, n_bytes BIGINT, damage STRING, n_faults BIGINT"
 
 _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
 _RANGE_BYTES = 4 << 20
 _ROWS_AT_ONCE, _PAYLOAD_AT_ONCE = 256, 8 << 20
 
+# Makes a record's payload of its header and block.
+_Extractor = Callable[[Head, bytes], bytes | None]
+
 
 def write_archives(
     pages: DataFrame,
@@ -98,8 +117,9 @@ def normalise(archives: DataFrame, folder: str, salvage: bool = False, level: in
     """Rewrite the file at each distinct URI ``path`` with a gzip member per record, beside its offset index.
 
     A source may be one gzip stream, several, or not compressed. Headers and blocks stay the same byte for byte, and
-    a task holds one compressed record at a time. A damaged source fails the job, unless ``salvage`` is set: then its
-    whole records before the fault are kept and the fault is noted. Returns ``list_archives`` of the new folder.
+    a task holds one compressed record at a time. A damaged source fails the job, unless ``salvage`` is set: then a
+    faulty record is skipped, broken compression ends the file, and both are noted. Returns ``list_archives`` of the
+    new folder.
     """
     location = FileSystem(archives.sparkSession, folder).qualified(folder)
     schema = to_arrow_schema(StructType.fromDDL(_MANIFEST))
@@ -114,12 +134,12 @@ def normalise(archives: DataFrame, folder: str, salvage: bool = False, level: in
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Each normalised file's ``name``, ``source``, ``n_records``, ``n_bytes``, and the ``damage`` if it had any."""
+    """Each normalised file's ``name``, ``source``, ``n_records``, ``n_bytes``, ``n_faults`` and first ``damage``."""
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """From the sidecars: each record's file ``name``, ``offset``, ``length``, type, id and ``url``."""
+    """From the sidecars: each record's file ``name``, ``offset``, ``length``, type, id, ``url`` and payload digest."""
     entries = spark.read.schema(_INDEX).option("pathGlobFilter", f"*{INDEX_SUFFIX}").json(folder)
     return entries.join(list_archives(spark, folder), "name", "left_semi")
 
@@ -129,31 +149,28 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
 
     Only these records are read. Tasks share a file by ranges of offsets, so a large one is no bottleneck.
     """
-    location = FileSystem(entries.sparkSession, folder).qualified(folder)
-    columns = StructType.fromDDL(f"{_INDEX}, fields MAP<STRING, STRING>, payload BINARY")
-    schema = to_arrow_schema(columns)
+    return _fetched(_by_ranges(entries), folder, payload_of)
 
-    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for record in _fetch(_rows(batches), location):
-            records.append(record)
-            size += len(record["payload"])
-            if size >= _PAYLOAD_AT_ONCE or len(records) == _ROWS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(records, schema)
-                records, size = [], 0
-        yield pa.RecordBatch.from_pylist(records, schema)
 
-    ranges = project(entries, *columns.names[:-2], range=f"offset DIV {_RANGE_BYTES}")
-    dealt = ranges.repartition(shuffle_tasks(entries.sparkSession), "name", "range")
-    return per_partition(dealt.sortWithinPartitions("name", "offset"), fetched, columns)
+def read_pages(spark: SparkSession, folder: str, largest_unpacked: int = 256 << 20) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of every response and revisit, with chunks, compression and charset undone.
+
+    A revisit finds its original in the index, by record id or, if it names none, by payload digest, and then reads it
+    by offset, so no page is shuffled. The HTML is null if that original is missing, or ``page_text`` finds no text
+    within ``largest_unpacked`` bytes, which guards against compression bombs. Other tools' archives have null ids.
+    """
 
+    def text_of(head: Head, block: bytes) -> bytes | None:
+        body = payload_of(head, block)
+        return page_text(block[: len(block) - len(body)], body, largest_unpacked)
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of every response and revisit; null HTML if a revisit's original is missing."""
     index = read_index(spark, folder)
-    responses = _captures(index.where("record_type = 'response'"), folder)
-    revisits = _captures(index.where("record_type = 'revisit'"), folder)
-    return project(_resolved(responses, revisits, "payload"), "page_id url", html="string(payload)")
+    responses, revisits = (index.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
+    located = project(_resolved(_captures(read_records(revisits, folder)), responses, *_PLACE), "page_id url", *_PLACE)
+    # Revisits are dealt out evenly, because very many of them may share one original.
+    repeated = _fetched(located.repartition(shuffle_tasks(spark)), folder, text_of)
+    stored = _captures(_fetched(_by_ranges(responses), folder, text_of))
+    return project(stored.unionByName(repeated, allowMissingColumns=True), "page_id url", html="string(payload)")
 
 
 def audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,11 +179,13 @@ def audit(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_bytes`` and the SHA-1 ``payload_digest`` are measured on the stored payload, for a revisit on that of
     its original.
     """
-    captures = _captures(read_index(spark, folder).where("record_type IN ('response', 'revisit')"), folder)
+    entries = read_index(spark, folder).where("record_type IN ('response', 'revisit')")
     measures = {"payload_bytes": "bigint(length(payload))", "payload_digest": "sha1(payload)"}
-    measured = materialize(derive(captures, **measures).drop("payload", "url"))
+    measured = materialize(derive(_captures(read_records(entries, folder)), **measures).drop("payload", "url"))
     responses, revisits = (measured.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
-    return project(_resolved(responses, revisits, *measures), "page_id", *measures, "record_type refers_to")
+    completed = _resolved(revisits, derive(responses, refers_to="page_id"), "refers_to", *measures)
+    both = responses.unionByName(completed, allowMissingColumns=True)
+    return project(both, "page_id", *measures, "record_type refers_to")
 
 
 def _with_originals(pages: DataFrame, revisit_from: int) -> DataFrame:
@@ -216,62 +235,100 @@ def _info_record(date: str) -> bytes:
 def _normalise_file(source: str, location: str, salvage: bool, level: int) -> dict:
     """Rewrite one file and its sidecar, and return its row of the manifest."""
     (source_files, path), (files, root) = ArrowFileSystem.from_uri(source), ArrowFileSystem.from_uri(location)
-    name, n_records, offset, damage = _fresh_name(), 0, 0, None
+    name, n_records, offset, damage, n_faults = _fresh_name(), 0, 0, None, 0
+
+    def note(fault: Exception) -> None:
+        nonlocal damage, n_faults
+        damage, n_faults = damage or f"after {n_records} records: {fault}", n_faults + 1
+        if not salvage:
+            raise DamagedArchive(f"{source} is damaged {damage}") from fault
+
     with (
         source_files.open_input_stream(path, None) as stream,
         files.open_output_stream(f"{root}/{name}", None, io.DEFAULT_BUFFER_SIZE) as archive,
         files.open_output_stream(f"{root}/{name}{INDEX_SUFFIX}", None, io.DEFAULT_BUFFER_SIZE) as sidecar,
     ):
         try:
-            for head, member in _members(stream, level):
+            for head, member in _members(stream, level, note):
                 described = {column: head.fields.get(field) for column, field in _INDEXED.items()}
                 entry = {"name": name, "offset": offset, "length": len(member)} | described
                 archive.write(member)
                 sidecar.write(f"{json.dumps(entry)}\n".encode())
                 n_records, offset = n_records + 1, offset + len(member)
-        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            damage = f"after {n_records} records: {error}"
-            if not salvage:
-                raise DamagedArchive(f"{source} is damaged {damage}") from error
-    return {"name": name, "source": source, "n_records": n_records, "n_bytes": offset, "damage": damage}
+        except (EOFError, gzip.BadGzipFile, zlib.error) as fault:
+            note(fault)
+    written = {"name": name, "source": source, "n_records": n_records, "n_bytes": offset}
+    return written | {"damage": damage, "n_faults": n_faults}
+
+
+def _members(source: BinaryIO, level: int, on_fault: Callable[[Exception], None]) -> Iterator[tuple[Head, bytes]]:
+    """Each whole record of a stream, inflated once and deflated on its own."""
 
+    def deflated(head: Head, block: Iterator[bytes]) -> bytes:
+        packer = zlib.compressobj(level, wbits=GZIP_WINDOW)
+        return b"".join([*map(packer.compress, chain([head.raw], block, [RECORD_END])), packer.flush()])
 
-def _members(source: BinaryIO, level: int) -> Iterator[tuple[Head, bytes]]:
-    """Each record of a stream, inflated once and deflated on its own."""
     stream = io.BufferedReader(source)
-    if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+    if stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
         stream = gzip.open(stream)
-    while head := read_head(stream):
-        packer = zlib.compressobj(level, wbits=_GZIP_WINDOW)
-        packed = [packer.compress(chunk) for chunk in chain([head.raw], read_block(stream, head), [RECORD_END])]
-        yield head, b"".join([*packed, packer.flush()])
+    return whole_records(stream, deflated, on_fault)
+
+
+def _by_ranges(entries: DataFrame) -> DataFrame:
+    ranges = project(entries, *_PLACE, *_INDEXED, range=f"offset DIV {_RANGE_BYTES}")
+    return ranges.repartition(shuffle_tasks(entries.sparkSession), "name", "range").drop("range")
+
+
+def _fetched(entries: DataFrame, folder: str, extract: _Extractor) -> DataFrame:
+    """Add the ``fields`` and ``payload`` of the record at each row's place; null for a row without one."""
+    location = FileSystem(entries.sparkSession, folder).qualified(folder)
+    columns = StructType([*entries.schema, *StructType.fromDDL("fields MAP<STRING, STRING>, payload BINARY")])
+    schema = to_arrow_schema(columns)
+
+    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, size = [], 0
+        for record in _fetch(_rows(batches), location, extract):
+            records.append(record)
+            size += len(record.get("payload") or b"")
+            if size >= _PAYLOAD_AT_ONCE or len(records) == _ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(records, schema)
+                records, size = [], 0
+        yield pa.RecordBatch.from_pylist(records, schema)
+
+    return per_partition(entries.sortWithinPartitions("name", "offset"), fetched, columns)
 
 
-def _fetch(entries: Iterator[dict], location: str) -> Iterator[dict]:
+def _fetch(entries: Iterator[dict], location: str, extract: _Extractor) -> Iterator[dict]:
     files, root = ArrowFileSystem.from_uri(location)
-    for name, own in groupby(entries, lambda entry: entry["name"]):
+    for name, own in groupby(entries, itemgetter("name")):
+        if name is None:
+            yield from own
+            continue
         with files.open_input_file(f"{root}/{name}") as file, io.BufferedReader(file, 1 << 16) as archive:
-            for entry in own:
-                archive.seek(entry["offset"])
-                record = io.BytesIO(zlib.decompress(archive.read(entry["length"]), _GZIP_WINDOW))
+            for (offset, length), sharing in groupby(own, itemgetter("offset", "length")):
+                archive.seek(offset)
+                record = io.BytesIO(zlib.decompress(archive.read(length), GZIP_WINDOW))
                 head = read_head(record)
-                yield entry | {"fields": head.fields, "payload": payload_of(head, b"".join(read_block(record, head)))}
+                content = {"fields": head.fields, "payload": extract(head, b"".join(read_block(record, head)))}
+                yield from (entry | content for entry in sharing)
 
 
-def _captures(entries: DataFrame, folder: str) -> DataFrame:
+def _captures(records: DataFrame) -> DataFrame:
     return project(
-        read_records(entries, folder),
-        "record_type record_id url payload",
+        records,
+        *_INDEXED,
+        "payload",
         page_id=f"try_cast(fields['{_PAGE_ID_FIELD.lower()}'] AS BIGINT)",
-        original_id="fields['warc-refers-to']",
+        reference="if(record_type = 'revisit', coalesce(fields['warc-refers-to'], stated_digest), NULL)",
     )
 
 
-def _resolved(responses: DataFrame, revisits: DataFrame, *inherited: str) -> DataFrame:
-    """Both kinds of record, the revisits with the ``inherited`` columns of their original and its page's id."""
-    identified = project(responses.dropna(subset="record_id"), *inherited, original_id="record_id", refers_to="page_id")
-    completed = attach(revisits.drop(*inherited), identified.dropDuplicates(["original_id"]), ["original_id"])
-    return responses.unionByName(completed, allowMissingColumns=True)
+def _resolved(revisits: DataFrame, responses: DataFrame, *inherited: str) -> DataFrame:
+    """The revisits with the ``inherited`` columns of the response that they name; the greatest, if several fit."""
+    known_as = project(responses, *inherited, reference="explode(array(record_id, stated_digest))")
+    greatest = named(original=f"max(struct({', '.join(inherited)}))")
+    originals = known_as.dropna(subset="reference").groupBy("reference").agg(*greatest)
+    return attach(revisits.drop(*inherited), originals.select("reference", "original.*"), ["reference"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

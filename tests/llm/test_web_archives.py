@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from hireloom.llm import queries, statements, web_archives
-from hireloom.llm.warc_records import DamagedArchive, format_record, payload_of, read_block, read_head
+from hireloom.llm.warc_records import DamagedArchive, format_record, payload_of, read_block, read_head, whole_records
 from tests.llm.support import bag, prose, stated, with_clashing_columns
 from tests.support import LIKE_A_CLUSTER, settings
 
@@ -113,6 +113,56 @@ def test_foreign_archives_are_normalised_and_damaged_ones_salvaged_on_request(sp
     assert bag(read, "payload") == {(prose(seed, 5_000).encode(),): 5 - seed for seed in range(3)}
 
 
+def surviving(data: bytes) -> tuple[list[bytes], int]:
+    """The blocks of the whole records, and the number of faults."""
+    faults = []
+    records = whole_records(io.BytesIO(data), lambda _, chunks: b"".join(chunks), faults.append)
+    return [block for _, block in records], len(faults)
+
+
+@pytest.mark.parametrize("stated_length", [b"3", b"4", b"20", b"many"])
+def test_a_record_of_the_wrong_length_is_skipped_and_later_ones_are_kept(stated_length):
+    first, second, third, fourth = (format_record({}, block) for block in (b"one", b"line\nline", b"three", b"four"))
+    # The second record is deliberately corrupted. Stated too long, it swallows the start of the third.
+    data = first + second.replace(b"Length: 9", b"Length: " + stated_length) + third + fourth
+    assert surviving(data) == ([b"one", b"four"] if stated_length == b"20" else [b"one", b"three", b"four"], 1)
+
+
+@pytest.mark.parametrize("ending", [b"", b"\n", b"\r\n", b"\n\n", b"\r\n\r\n\r\n"])
+def test_records_may_end_with_any_number_of_line_ends(ending):
+    assert surviving((format_record({}, b"block").rstrip() + ending) * 2) == ([b"block"] * 2, 0)
+
+
+def test_a_crawlers_archive_gives_decoded_pages_and_revisits_by_id_or_digest(spark, tmp_path):
+    def captured(kind: str, url: str, header: bytes = b"", body: bytes = b"", **references: str) -> bytes:
+        fields = {"Type": kind, "Record-ID": f"<{url}>", "Target-URI": url} | references
+        fields = {f"WARC-{name.replace('_', '-')}": value for name, value in fields.items()}
+        return format_record(fields | {"Content-Type": "application/http"}, b"HTTP/1.1 200 OK\r\n" + header + body)
+
+    packed = gzip.compress("<p>채용</p>".encode("euc-kr"))
+    as_sent = b"%x\r\n%b\r\n0\r\n\r\n" % (len(packed), packed)
+    header = b"Content-Type: text/html; charset=EUC-KR\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+    records = [
+        captured("response", "page", header, as_sent, Payload_Digest="sha1:A"),
+        b"deliberately no record\r\n",
+        captured("response", "logo", b"Content-Type: image/png\r\n\r\n", b"\x89PNG"),
+        captured("revisit", "by id", Refers_To="<page>"),
+        captured("revisit", "by digest", Payload_Digest="sha1:A"),
+        captured("revisit", "orphan", Payload_Digest="sha1:B"),
+        captured("revisit", "aimless"),
+        captured("request", "page"),
+    ]
+    (source := tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    with settings(spark, LIKE_A_CLUSTER):
+        files = web_archives.normalise(web_archives.find_archives(spark, str(source)), f"{tmp_path}/out", salvage=True)
+        pages = bag(web_archives.read_pages(spark, f"{tmp_path}/out"), "url", "html")
+    assert bag(files, "n_records", "n_faults") == {(7, 1): 1}
+    texts = dict.fromkeys(["page", "by id", "by digest"], "<p>채용</p>")
+    assert pages == Counter((texts | dict.fromkeys(["logo", "orphan", "aimless"])).items())
+    sizes = bag(web_archives.audit(spark, f"{tmp_path}/out"), "payload_bytes")
+    assert sizes == {(len(as_sent),): 3, (4,): 1, (None,): 2}
+
+
 def test_headers_may_be_folded_and_end_lines_without_a_return():
     stream = io.BytesIO(b"\nWARC/1.0\ncontent-LENGTH: 12\nContent-Type:\n\tapplication/http\n\nHTTP\n\na\r\n\r\nb\n\n")
     head = read_head(stream)
