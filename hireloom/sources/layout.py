@@ -43,7 +43,7 @@ _DAY_SECONDS = 86_400
 
 @dataclass(frozen=True)
 class Narrowing:
-    """Picks the ``folders`` of a table that a scan needs, so that no others are even listed, and then their ``rows``."""
+    """Picks the ``folders`` that a scan needs, so that no others are even listed, and then their ``rows``."""
 
     folders: Callable[[Sequence[str]], list[str]] = list
     rows: Callable[[DataFrame], DataFrame] = lambda rows: rows

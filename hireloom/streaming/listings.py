@@ -79,7 +79,7 @@ def _first_sightings(records: DataFrame, handed_over: DataFrame, feeds: Sequence
 
 
 def _insertable(store: Store, firsts: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The ``firsts`` whose URL is ``unseen`` by the state or, if it was purged, is neither back nor the stream's own."""
+    """The ``firsts`` whose URL is ``unseen`` by the state or, if purged, is neither back nor the stream's own."""
     if store.holds(PURGED_URLS):
         purged = materialize(derive(store.read_matching(PURGED_URLS, firsts, ["job_url"]), id=listings.JOB_ID))
         foreign = materialize(purged.join(store.read_matching(JOB_ORIGINS, purged, ["id"]), "id", "left_anti"))
