@@ -46,7 +46,7 @@ def page_text(header: bytes, body: bytes, largest: int) -> bytes | None:
         return None
     codings = re.findall(r"[\w-]+", f"{fields.get('content-encoding', '')} {fields.get('transfer-encoding', '')}")
     for coding in reversed(codings):
-        if (body := _unchunked(body) if coding == "chunked" else _unpacked(body, coding, largest)) is None:
+        if (body := unchunked(body) if coding == "chunked" else _unpacked(body, coding, largest)) is None:
             return None
     for label in _charset_labels(content_type, body):
         with suppress(LookupError, ValueError):
@@ -56,7 +56,8 @@ def page_text(header: bytes, body: bytes, largest: int) -> bytes | None:
     return body if _is_utf8(body) else body.decode("cp1252", "replace").encode()
 
 
-def _unchunked(body: bytes) -> bytes:
+def unchunked(body: bytes) -> bytes:
+    """The body without its chunk sizes; one that does not begin with a size stays as it is."""
     chunks, place = [], 0
     while size := _CHUNK_SIZE.match(body, place):
         place = size.end() + int(size[1], 16)

@@ -37,6 +37,7 @@ from hireloom.functions.arrow import per_partition
 from hireloom.functions.sql import derive, literal, named, project
 from hireloom.llm.http_bodies import GZIP_MAGIC, GZIP_WINDOW, page_text
 from hireloom.llm.rows import shuffle_tasks
+from hireloom.llm.warc_digests import block_is_intact, payload_is_intact
 from hireloom.llm.warc_records import (
     RECORD_END,
     DamagedArchive,
@@ -188,6 +189,22 @@ def audit(spark: SparkSession, folder: str) -> DataFrame:
     return project(both, "page_id", *measures, "record_type refers_to")
 
 
+def verify(entries: DataFrame, folder: str) -> DataFrame:
+    """Any rows of ``read_index`` with ``block_is_intact`` and ``payload_is_intact``, by their records' own digests.
+
+    A whole-file stream has one checksum, at its very end, and a plain file has none. Salvaging can therefore keep a
+    record whose bytes were altered, and give it a valid checksum of its own. This finds such records. A verdict is
+    null where the record states no digest that can be checked. Only verdicts leave the tasks, no payloads.
+    """
+
+    def verdicts(head: Head, block: bytes) -> bytes:
+        return json.dumps([block_is_intact(head, block), payload_is_intact(head, block)]).encode()
+
+    checked = _fetched(_by_ranges(entries), folder, verdicts)
+    read = derive(checked, verdicts="from_json(string(payload), 'ARRAY<BOOLEAN>')")
+    return project(read, *_PLACE, *_INDEXED, block_is_intact="verdicts[0]", payload_is_intact="verdicts[1]")
+
+
 def _with_originals(pages: DataFrame, revisit_from: int) -> DataFrame:
     """The pages with the ``original`` of those that are revisits. Repeated payloads are found by their digests."""
     payloads = project(pages, page_id="bigint(page_id)", url="binary(url)", payload="binary(coalesce(html, ''))")
