@@ -15,7 +15,7 @@ from hireloom.operators.job_updates import PATCH_FIELDS, PatchFields
 from hireloom.operators.scoring import Scorer, ScoringRules
 from hireloom.plans.clicks import CLICKS
 from hireloom.plans.ledger import ledger, unhandled
-from hireloom.plans.resumes import RETIRED_TOKENS, TRACKED_RESUMES
+from hireloom.plans.resumes import FOUND_LINKS, RETIRED_TOKENS, TRACKED_RESUMES
 from hireloom.session import materialize, spread
 from hireloom.sources.layout import Layout
 from hireloom.sources.store import Store
@@ -94,7 +94,7 @@ def purge_jobs(store: Store, status: str | None = "expired", below_score: float
         CHAT_MESSAGES: job_updates.without_references(before[CHAT_MESSAGES], "job_id", job_ids),
         INBOX_MESSAGES: job_updates.with_references_cleared(before[INBOX_MESSAGES], "matched_job_id", job_ids),
     }
-    for table in filter(store.holds, (CLICKS, TRACKED_RESUMES)):
+    for table in filter(store.holds, (CLICKS, TRACKED_RESUMES, FOUND_LINKS)):
         surviving[table] = job_updates.without_references(store.read(table), "job_id", job_ids)
     store.commit(replace=surviving, append={RETIRED_TOKENS: tokens, PURGED_URLS: purged})
     return _purge_report(before, {table: store.read(table) for table in tables})

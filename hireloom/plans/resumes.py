@@ -17,6 +17,12 @@ from hireloom.sources.store import Store
 from hireloom.sources.tables import JOB_PROFILES, JOBS, PROFILES, RESUMES, TRACER_LINKS, Table
 
 TRACKED_RESUMES = Table("tracked_resumes", RESUMES.ddl, key=("resume_id",))
+# The web links in the tracked resumes as they were rendered, so that no resume has to be searched twice.
+FOUND_LINKS = Table(
+    "found_resume_links",
+    """resume_id BIGINT, job_id STRING, rendered_at TIMESTAMP, source_path STRING, source_label STRING,
+    destination_url STRING""",
+)
 # Tokens of deleted links. Resumes that carry them may have been sent, so they are never issued again.
 RETIRED_TOKENS = Table("retired_link_tokens", "token STRING")
 # The mark that holds the base address in the tracked resumes.
@@ -28,24 +34,29 @@ _LINK_COLUMNS = "job_id source_path destination_url source_label prefix is_new t
 def shorten_resume_links(store: Store, base_address: str) -> DataFrame:
     """Store a short link for every resume link that has none, and the resumes rewritten to use them.
 
-    Stored links are reused, so a rerun issues nothing. Only resumes that are new or got a new link are rewritten,
-    unless the base address has changed. Returns one row per distinct link.
+    Stored links are reused, so a rerun issues nothing. Only new resumes are searched for links, and only those that
+    are new or got a new link are rewritten, unless the base address has changed. Returns one row per distinct link.
     """
     base = short_links.link_base(base_address)
     resumes, links = spread(store.read(RESUMES)), store.read(TRACER_LINKS)
-    found = materialize(short_links.find_links(resumes))
+    untracked = resumes.select("resume_id").join(store.read(TRACKED_RESUMES), "resume_id", "left_anti")
+    unsearched = resumes
+    if store.holds(FOUND_LINKS):
+        untracked = materialize(untracked)
+        unsearched = store.read_matching(RESUMES, untracked, ["resume_id"])
+    newly_found = materialize(short_links.find_links(unsearched))
+    found = store.read(FOUND_LINKS).unionByName(newly_found)
     wanted = materialize(short_links.wanted_links(found, store.read(JOBS), links))
     taken = links.select("token").union(store.read(RETIRED_TOKENS))
     issued = materialize(short_links.issue_tokens(wanted.where("is_new"), taken))
     tokens = project(wanted.where("NOT is_new"), _LINK_COLUMNS).union(project(issued, _LINK_COLUMNS))
     if store.mark(_LINK_BASE) == base:
-        untracked = resumes.join(store.read(TRACKED_RESUMES), "resume_id", "left_anti").select("resume_id")
         relinked = attach(found, issued, short_links.LINK_KEY, "left_semi").select("resume_id")
         due = materialize(untracked.union(relinked))
-        resumes, found = (rows.join(due, "resume_id", "left_semi") for rows in (resumes, found))
+        resumes, found = store.read_matching(RESUMES, due, ["resume_id"]), found.join(due, "resume_id", "left_semi")
     rewritten = short_links.rewrite(resumes, found, tokens, base)
     store.set_mark(_LINK_BASE, base)
-    store.commit(append={TRACER_LINKS: issued}, upsert={TRACKED_RESUMES: rewritten})
+    store.commit(append={TRACER_LINKS: issued, FOUND_LINKS: newly_found}, upsert={TRACKED_RESUMES: rewritten})
     return tokens
 
 

@@ -179,6 +179,24 @@ def test_a_rerun_rewrites_only_new_resumes(spark, store_of):
     assert values(store.read(resumes.TRACKED_RESUMES).where("contains(document, '/cv/acme-aa')"), "resume_id") == [1, 2]
 
 
+def test_a_resume_is_searched_once_and_gets_its_links_when_its_job_arrives(spark, store_of, monkeypatch):
+    document, searched, find_links = {"url": {"href": "https://site.example"}}, [], resumes.short_links.find_links
+
+    def watched(rows):
+        searched.append(values(rows, "resume_id"))
+        return find_links(rows)
+
+    monkeypatch.setattr(resumes.short_links, "find_links", watched)
+    store = store_of(jobs=[job("a")], resumes=[resume(1, "a", document), resume(2, "late", document)])
+    resumes.shorten_resume_links(store, "https://links.example")
+    arrived = {JOBS: [job("late", employer="Bolt")], RESUMES: [resume(3, "a", document)]}
+    store.commit(append={table: frame(spark, table, rows) for table, rows in arrived.items()})
+    tokens = resumes.shorten_resume_links(store, "https://links.example")
+    assert searched == [[1, 2], [3]]
+    assert values(tokens, "token is_new") == [("acme-aa", False), ("bolt-aa", True)]
+    assert values(store.read(resumes.TRACKED_RESUMES).where("contains(document, '/cv/')"), "resume_id") == [1, 2, 3]
+
+
 def test_a_purged_job_s_short_link_never_leads_to_another_candidate(spark, store_of):
     store = store_of(
         jobs=[job("old", status="expired"), job("new")],
