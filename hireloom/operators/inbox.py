@@ -211,6 +211,13 @@ def review(requests: DataFrame, inbox: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def jobs_under_review(requests: DataFrame, inbox: DataFrame) -> DataFrame:
+    """Every ``job_id`` that ``review`` may look for: those that the requests choose or their messages suggest."""
+    chosen = project(requests, job_id=f"string({parsed('payload', fields('jobId'))}.jobId)")
+    messages = attach(inbox, project(requests, id="target_id").distinct(), ["id"], "left_semi")
+    return chosen.union(messages.select("matched_job_id")).dropna()
+
+
 def settle_conflicts(reviewed: DataFrame) -> DataFrame:
     """Let the first decision on each message stand: valid requests after it become conflicts."""
     firsts = reviewed.where(_IS_DECISION).groupBy("target_id").agg(*named(decided_seq="min(seq)"))

@@ -16,6 +16,8 @@ from hireloom.operators.mail_layout import html_layouts
 from hireloom.plans.ledger import ledger, unhandled
 from hireloom.plans.stages import commit_moves
 from hireloom.session import materialize, spread
+from hireloom.sources.layout import Layout
+from hireloom.sources.partitions import read_for
 from hireloom.sources.store import Changes, Store
 from hireloom.sources.tables import APP_LOG, INBOX_MESSAGES, JOBS, MAIL_FETCHES, Table
 
@@ -26,8 +28,9 @@ SYNC_RUNS = Table(
     "provider STRING, account_key STRING, sync_run_id STRING, status STRING, started_at TIMESTAMP, "
     + ", ".join(f"{counter} BIGINT" for counter in _RUN_COUNTERS),
     key=tuple(ops.RUN_KEY),
+    layout=Layout(("sync_run_id",)),
 )
-SYNCED_FETCHES = Table("synced_fetches", "seq BIGINT")
+SYNCED_FETCHES = Table("synced_fetches", "seq BIGINT", layout=Layout(("seq",)))
 REVIEW_REQUESTS = ledger("inbox_review_requests")
 BULK_APPROVALS = Table(
     "inbox_bulk_approvals",
@@ -42,14 +45,20 @@ def sync_inbox(
     """Merge the new, relevant fetches into the inbox, move the jobs of confident matches, and record each run.
 
     A ``classifier`` replaces the replies that came with the fetches. A fetch without a reply is counted and changes
-    nothing. Returns the touched messages.
+    nothing. Only the messages and jobs that the fetches name are read, though a classifier chooses among all jobs.
+    Returns the touched messages.
     """
-    fresh = fetches.join(store.read(SYNCED_FETCHES), "seq", "left_anti")
+    fresh = fetches.join(store.read_matching(SYNCED_FETCHES, fetches, ["seq"]), "seq", "left_anti")
     mails = derive(mail.with_headers(fresh), is_relevant=relevance.condition())
-    if classifier is not None:
-        mails = mail.classified_by(classifier, mails, store.read(JOBS), wanted="is_relevant")
-    arrivals = materialize(ops.as_arrivals(mail.with_route(mails, store.read(JOBS)), "is_relevant"))
-    synced = materialize(ops.sync_messages(arrivals.where("is_relevant"), store.read(INBOX_MESSAGES)))
+    if classifier is None:
+        jobs = read_for(store, JOBS, fresh, id="router.job_id")
+    else:
+        jobs = store.read(JOBS)
+        mails = mail.classified_by(classifier, mails, jobs, wanted="is_relevant")
+    arrivals = materialize(ops.as_arrivals(mail.with_route(mails, jobs), "is_relevant"))
+    relevant = arrivals.where("is_relevant")
+    stored = read_for(store, INBOX_MESSAGES, relevant, external_message_id="external_message_id")
+    synced = materialize(ops.sync_messages(relevant, stored))
     runs = counted_into_runs(store, ops.run_counters(arrivals, synced))
     commit_moves(
         store,
@@ -62,23 +71,35 @@ def sync_inbox(
 
 def counted_into_runs(store: Store, increments: DataFrame) -> DataFrame:
     """The records of the runs in ``increments``, with its counters added to the stored ones."""
-    stored = derive(store.read(SYNC_RUNS), is_stored="true")
+    stored = derive(store.read_matching(SYNC_RUNS, increments, ["sync_run_id"]), is_stored="true")
     sums = {counter: f"coalesce(sum({counter}), 0)" for counter in _RUN_COUNTERS}
     runs = stored.unionByName(increments, allowMissingColumns=True).groupBy(*ops.RUN_KEY)
     totals = runs.agg(*named(is_touched="bool_or(is_stored IS NULL)", started_at="min(started_at)", **sums))
     return derive(totals.where("is_touched"), status="'completed'")
 
 
+def new_decisions(store: Store, log: DataFrame) -> DataFrame:
+    """The log's unhandled approvals and denials with their verdicts. Only their own messages and jobs are read."""
+    asked = unhandled(store, REVIEW_REQUESTS, log, "inbox_approve", "inbox_deny")
+    messages = read_for(store, INBOX_MESSAGES, asked, id="target_id")
+    jobs = read_for(store, JOBS, ops.jobs_under_review(asked, messages), id="job_id")
+    return ops.settle_conflicts(materialize(ops.review(asked, messages, jobs)))
+
+
+def decided_messages(store: Store, decisions: DataFrame) -> DataFrame:
+    """The messages that ``decisions`` approve or deny, as they are to be stored."""
+    return materialize(ops.apply_decisions(read_for(store, INBOX_MESSAGES, decisions, id="target_id"), decisions))
+
+
 def _commit_decisions(store: Store, decisions: DataFrame, append: Changes) -> None:
-    decided = materialize(ops.apply_decisions(store.read(INBOX_MESSAGES), decisions))
+    decided = decided_messages(store, decisions)
     runs = counted_into_runs(store, ops.decision_counters(decided))
     commit_moves(store, ops.approval_moves(decided), append, upsert={INBOX_MESSAGES: decided, SYNC_RUNS: runs})
 
 
 def review_inbox(store: Store, log: DataFrame) -> DataFrame:
     """Apply the log's new approvals and denials of pending mail and return each with its verdict."""
-    asked = unhandled(store, REVIEW_REQUESTS, log, "inbox_approve", "inbox_deny")
-    decisions = ops.settle_conflicts(materialize(ops.review(asked, store.read(INBOX_MESSAGES), store.read(JOBS))))
+    decisions = new_decisions(store, log)
     _commit_decisions(store, decisions, append={REVIEW_REQUESTS: decisions})
     return decisions
 

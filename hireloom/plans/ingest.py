@@ -18,6 +18,7 @@ from hireloom.session import materialize, run_together, scratch_path, spread
 from hireloom.sources import feeds as boards
 from hireloom.sources import files
 from hireloom.sources.feeds import BOARD_FEEDS, Feed
+from hireloom.sources.partitions import read_for
 from hireloom.sources.store import Store
 from hireloom.sources.tables import FEED_RECORDS, JOBS, Table
 
@@ -98,7 +99,9 @@ def import_manual_listings(store: Store, records: DataFrame) -> DataFrame:
     Returns each record with its ``result``: created, existing or invalid.
     """
     entered = materialize(ops.manual_listings(records))
-    new_jobs = materialize(ops.as_new_jobs(ops.unknown_listings(entered.where("error IS NULL"), store.read(JOBS))))
+    valid = entered.where("error IS NULL")
+    unknown = ops.unknown_listings(valid, read_for(store, JOBS, valid, job_url="job_url"))
+    new_jobs = materialize(ops.as_new_jobs(unknown))
     rejected = entered.where("error IS NOT NULL").join(store.read(REJECTED_LISTINGS), "seq", "left_anti")
     store.commit(append={JOBS: new_jobs, REJECTED_LISTINGS: rejected})
     results = entered.join(project(new_jobs, "seq", result="'created'"), "seq", "left")

@@ -18,6 +18,7 @@ from hireloom.plans.ledger import ledger, unhandled
 from hireloom.plans.resumes import FOUND_LINKS, RETIRED_TOKENS, TRACKED_RESUMES
 from hireloom.session import materialize, spread
 from hireloom.sources.layout import Layout
+from hireloom.sources.partitions import read_for
 from hireloom.sources.store import Store
 from hireloom.sources.tables import (
     APP_LOG,
@@ -53,19 +54,28 @@ def score_unscored_jobs(store: Store, scorer: Scorer | None = None, rules: Scori
 
 
 def merge_patches(store: Store, log: DataFrame, patchable: PatchFields = PATCH_FIELDS) -> DataFrame:
-    """Apply the log's new ``job_patch`` requests and return the patched jobs."""
-    jobs = store.read(JOBS)
-    asked = unhandled(store, PATCH_REQUESTS, log, "job_patch")
-    checked = materialize(job_updates.check_patches(asked, jobs, patchable))
-    patched = materialize(job_updates.apply_patches(jobs, checked, patchable))
+    """Apply the log's new ``job_patch`` requests and return the patched jobs. Only the named jobs are read."""
+    checked = new_patches(store, log, patchable)
+    patched = materialize(job_updates.apply_patches(read_for(store, JOBS, checked, id="target_id"), checked, patchable))
     store.commit(upsert={JOBS: patched}, append={PATCH_REQUESTS: checked})
     return patched
 
 
+def new_patches(store: Store, log: DataFrame, patchable: PatchFields = PATCH_FIELDS) -> DataFrame:
+    """The log's unhandled ``job_patch`` requests with their verdicts."""
+    asked = unhandled(store, PATCH_REQUESTS, log, "job_patch")
+    return materialize(job_updates.check_patches(asked, read_for(store, JOBS, asked, id="target_id"), patchable))
+
+
+def new_actions(store: Store, log: DataFrame) -> DataFrame:
+    """The log's unhandled ``job_action`` requests with their verdicts."""
+    return materialize(job_updates.check_actions(unhandled(store, ACTION_REQUESTS, log, "job_action")))
+
+
 def run_bulk_actions(store: Store, log: DataFrame) -> DataFrame:
     """Apply the log's new ``job_action`` requests, record a summary of each, and return the result per job."""
-    jobs = store.read(JOBS)
-    checked = materialize(job_updates.check_actions(unhandled(store, ACTION_REQUESTS, log, "job_action")))
+    checked = new_actions(store, log)
+    jobs = read_for(store, JOBS, checked.where("verdict = 'ok'"), id="explode(job_ids)")
     results = materialize(job_updates.action_results(checked, jobs))
     store.commit(
         upsert={JOBS: job_updates.apply_actions(jobs, results)},

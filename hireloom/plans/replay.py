@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.sql import named, project
-from hireloom.operators import inbox, job_updates, replay, stage_log, stage_moves
-from hireloom.plans.inbox import REVIEW_REQUESTS, SYNC_RUNS, counted_into_runs
-from hireloom.plans.jobs import ACTION_REQUESTS, PATCH_REQUESTS
+from hireloom.operators import inbox, job_updates, replay, stage_log
+from hireloom.plans.inbox import REVIEW_REQUESTS, SYNC_RUNS, counted_into_runs, decided_messages, new_decisions
+from hireloom.plans.jobs import ACTION_REQUESTS, PATCH_REQUESTS, new_actions, new_patches
 from hireloom.plans.ledger import unhandled
-from hireloom.plans.stages import CORRECTION_REQUESTS, STAGE_REQUESTS, stage_corrections
+from hireloom.plans.stages import CORRECTION_REQUESTS, STAGE_REQUESTS, new_stage_requests, stage_corrections
 from hireloom.session import materialize, run_together
+from hireloom.sources.partitions import read_for
 from hireloom.sources.store import Store
 from hireloom.sources.tables import APP_LOG, INBOX_MESSAGES, JOBS, STAGE_EVENTS, Table
 
@@ -23,26 +24,28 @@ def replay_requests(store: Store, log: DataFrame, patch_all_fields: bool = False
     Jobs, stage log and inbox change in one commit, along with the ledgers that keep each request's verdict. These
     are the ledgers of the jobs for single kinds of request, so nothing is applied twice by either. Corrections
     reach only original events, not those that requests appended. With ``patch_all_fields`` a patch may also set
-    employer, description, deadline, outcome and the tailored texts.
+    employer, description, deadline, outcome and the tailored texts. Only the jobs, events and messages that the new
+    requests concern are read.
     """
-    jobs, events = store.read(JOBS), store.read(STAGE_EVENTS)
     patchable = job_updates.ALL_PATCH_FIELDS if patch_all_fields else job_updates.PATCH_FIELDS
     checked = _checked_requests(store, log, patchable)
 
-    decided = materialize(inbox.apply_decisions(store.read(INBOX_MESSAGES), checked[REVIEW_REQUESTS]))
+    decided = decided_messages(store, checked[REVIEW_REQUESTS])
     approvals = inbox.approval_moves(decided)
     moves = checked[STAGE_REQUESTS].where("verdict = 'ok'").select(*approvals.columns).union(approvals)
     corrections = checked[CORRECTION_REQUESTS].where("verdict = 'ok'")
+    targets = store.read_matching(STAGE_EVENTS, project(corrections, id="target_id"), ["id"])
+    applications = _job_ids(moves, project(targets, job_id="application_id"))
+    events = read_for(store, STAGE_EVENTS, applications, application_id="job_id")
     history = materialize(replay.timeline(moves, replay.latest_after_corrections(events, corrections), events))
-    changed_jobs = replay.apply_effects(
-        jobs,
+    effects = (
         replay.stage_effects(history),
         replay.patch_effects(checked[PATCH_REQUESTS], list(patchable)),
         replay.action_effects(checked[ACTION_REQUESTS]),
     )
+    changed_jobs = replay.apply_effects(read_for(store, JOBS, _job_ids(*effects), id="job_id"), *effects)
 
     runs = counted_into_runs(store, inbox.decision_counters(decided))
-    targets = store.read_matching(STAGE_EVENTS, project(corrections, id="target_id"), ["id"])
     stage_corrections(store, targets, corrections)
     store.commit(
         upsert={JOBS: changed_jobs, INBOX_MESSAGES: decided, SYNC_RUNS: runs},
@@ -52,18 +55,24 @@ def replay_requests(store: Store, log: DataFrame, patch_all_fields: bool = False
 
 def _checked_requests(store: Store, log: DataFrame, patchable: job_updates.PatchFields) -> dict[Table, DataFrame]:
     """By ledger, the new requests with their verdicts, none of which depends on requests of another kind."""
-    jobs, messages = store.read(JOBS), store.read(INBOX_MESSAGES)
-    originals = store.read(STAGE_EVENTS).where("request_seq IS NULL")
     checks = {
-        PATCH_REQUESTS: (["job_patch"], partial(job_updates.check_patches, jobs=jobs, patchable=patchable)),
-        ACTION_REQUESTS: (["job_action"], job_updates.check_actions),
-        STAGE_REQUESTS: (["stage_log"], partial(stage_moves.check_requests, jobs=jobs)),
-        CORRECTION_REQUESTS: (["stage_edit", "stage_delete"], partial(stage_log.check_corrections, events=originals)),
-        REVIEW_REQUESTS: (["inbox_approve", "inbox_deny"], partial(inbox.review, inbox=messages, jobs=jobs)),
+        PATCH_REQUESTS: partial(new_patches, patchable=patchable),
+        ACTION_REQUESTS: new_actions,
+        STAGE_REQUESTS: new_stage_requests,
+        CORRECTION_REQUESTS: _new_corrections,
+        REVIEW_REQUESTS: new_decisions,
     }
-    plans = [check(unhandled(store, handled, log, *names)) for handled, (names, check) in checks.items()]
-    checked = dict(zip(checks, run_together(store.spark, [partial(materialize, plan) for plan in plans])))
-    return checked | {REVIEW_REQUESTS: inbox.settle_conflicts(checked[REVIEW_REQUESTS])}
+    return dict(zip(checks, run_together(store.spark, [partial(check, store, log) for check in checks.values()])))
+
+
+def _new_corrections(store: Store, log: DataFrame) -> DataFrame:
+    asked = unhandled(store, CORRECTION_REQUESTS, log, "stage_edit", "stage_delete")
+    originals = read_for(store, STAGE_EVENTS, asked, id="target_id").where("request_seq IS NULL")
+    return materialize(stage_log.check_corrections(asked, originals))
+
+
+def _job_ids(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [rows.select("job_id") for rows in tables])
 
 
 def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hireloom.operators.app_log import requests
 from hireloom.operators.grouping import attach
 from hireloom.plans.ledger import ledger, unhandled
 from hireloom.session import materialize, run_together, spread
-from hireloom.sources.partitions import rewrite_where_found
+from hireloom.sources.partitions import read_for, rewrite_where_found
 from hireloom.sources.store import Changes, Store
 from hireloom.sources.tables import APP_LOG, JOBS, STAGE_EVENTS
 
@@ -22,32 +22,32 @@ CORRECTION_REQUESTS = ledger("stage_correction_requests")
 UPGRADE_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def _jobs_named(store: Store, rows: DataFrame, column: str) -> DataFrame:
-    return store.read_matching(JOBS, project(rows, id=column), ["id"])
-
-
 def commit_moves(store: Store, moves: DataFrame, append: Changes, upsert: Changes | None = None) -> None:
     """Log an event per move and update the moved jobs, in one commit with the caller's own changes."""
-    applications = project(moves, application_id="job_id")
     lookups = [
-        lambda: store.read_matching(STAGE_EVENTS, applications, ["application_id"]),
-        lambda: _jobs_named(store, moves, "job_id"),
+        lambda: read_for(store, STAGE_EVENTS, moves, application_id="job_id"),
+        lambda: read_for(store, JOBS, moves, id="job_id"),
     ]
     own_events, own_jobs = run_together(store.spark, lookups)
     events, moved = stage_moves.as_events(moves, own_events), stage_moves.apply_moves(own_jobs, moves)
     store.commit(append={STAGE_EVENTS: events, **append}, upsert={JOBS: moved, **(upsert or {})})
 
 
+def new_stage_requests(store: Store, log: DataFrame) -> DataFrame:
+    """The log's unhandled ``stage_log`` requests with their verdicts."""
+    asked = unhandled(store, STAGE_REQUESTS, spread(log, "seq"), "stage_log")
+    return materialize(stage_moves.check_requests(asked, read_for(store, JOBS, asked, id="target_id")))
+
+
 def track_stages(store: Store, log: DataFrame, log_events: bool = True) -> None:
     """Apply the log's new ``stage_log`` requests. Without ``log_events`` only the jobs change, not the stage log."""
-    jobs = _jobs_named(store, log.where("name = 'stage_log'"), "target_id")
-    asked = unhandled(store, STAGE_REQUESTS, spread(log, "seq"), "stage_log")
-    checked = materialize(stage_moves.check_requests(asked, jobs))
+    checked = new_stage_requests(store, log)
     moves = checked.where("verdict = 'ok'").drop("payload")
     if log_events:
         commit_moves(store, moves, append={STAGE_REQUESTS: checked})
     else:
-        store.commit(upsert={JOBS: stage_moves.apply_moves(jobs, moves)}, append={STAGE_REQUESTS: checked})
+        moved = stage_moves.apply_moves(read_for(store, JOBS, moves, id="job_id"), moves)
+        store.commit(upsert={JOBS: moved}, append={STAGE_REQUESTS: checked})
 
 
 def tracked_applications(store: Store) -> DataFrame:
@@ -68,7 +68,8 @@ def correct_events(store: Store, log: DataFrame) -> DataFrame:
     checked = materialize(stage_log.check_corrections(asked, targets))
     corrected = stage_corrections(store, targets, checked)
     own_events = store.read_matching(STAGE_EVENTS, corrected, ["application_id"])
-    restated = stage_log.restate_corrected_jobs(_jobs_named(store, corrected, "application_id"), own_events, corrected)
+    own_jobs = store.read_matching(JOBS, project(corrected, id="application_id"), ["id"])
+    restated = stage_log.restate_corrected_jobs(own_jobs, own_events, corrected)
     store.commit(upsert={JOBS: restated}, append={CORRECTION_REQUESTS: checked})
     return corrected
 

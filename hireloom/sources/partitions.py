@@ -8,12 +8,30 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from hireloom.filesystem import FileSystem
+from hireloom.functions.sql import project
 from hireloom.functions.text import extracted
 from hireloom.sources.layout import bucket_count, read_folders
 from hireloom.sources.manifest import Location, Manifest
 from hireloom.sources.store import Store
 from hireloom.sources.tables import Table
 
+# One task scans so many bytes of input, in less time than it takes to summarise the keys of a lookup.
+SMALL_INPUT_BYTES = 32 << 20
+
+
+def read_for(store: Store, table: Table, rows: DataFrame, /, **keys: str) -> DataFrame:
+    """At least those rows of a table that ``rows`` name, for a job that goes on to join the two by these ``keys``.
+
+    Each key is a column of the table, which updates must never change, with its value as an expression over ``rows``.
+    Only the keys' buckets and row groups are read. A small, unchanged input has none to skip and comes whole.
+    """
+    given = table.path(store.data_dir)
+    is_input = store.location(table) == {"folders": [given], "updates": []}
+    if is_input and FileSystem(store.spark, given).size(given) < SMALL_INPUT_BYTES:
+        return store.read(table)
+    return store.read_matching(table, project(rows, **keys), list(keys))
+
 
 def rewrite_where_found(store: Store, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
     """Pass just the folders that hold one of ``keys`` through ``edit``, as part of the store's next commit.

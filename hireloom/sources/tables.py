@@ -172,7 +172,7 @@ INBOX_MESSAGES = Table(
     stage_event_payload STRING, processing_status STRING, review_status STRING, matched_job_id STRING,
     decided_at BIGINT""",
     key=("id",),
-    layout=Layout(("external_message_id",)),
+    layout=Layout(("external_message_id", "id")),
 )
 
 MAIL_FETCHES = Table(

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hireloom.operators import clicks as ops
 from hireloom.plans.clicks import CLICKS
 from hireloom.session import spread
+from hireloom.sources.partitions import read_for
 from hireloom.sources.store import Store
 from hireloom.sources.tables import LINK_HITS, TRACER_LINKS, Table
 from hireloom.streaming.runner import into_store, replay
@@ -17,7 +18,7 @@ DAILY_CLICKS = Table(
 
 
 def _resolved(store: Store, batch: DataFrame, as_links_stood: bool = False) -> DataFrame:
-    return ops.resolve(spread(batch), store.read_matching(TRACER_LINKS, batch, ["token"]), as_links_stood)
+    return ops.resolve(spread(batch), read_for(store, TRACER_LINKS, batch, token="token"), as_links_stood)
 
 
 def click_writer(store: Store, hits: DataFrame, as_links_stood: bool = False) -> DataStreamWriter:

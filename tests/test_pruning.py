@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from hireloom.operators.clicks import ClickFilter
-from hireloom.plans import clicks, jobs, replay, stages
-from hireloom.sources import layout
-from hireloom.sources.tables import APP_LOG, INBOX_MESSAGES, JOBS, LINK_HITS, MAIL_FETCHES, STAGE_EVENTS
+from hireloom.plans import clicks, inbox, ingest, jobs, replay, stages
+from hireloom.sources import layout, partitions
+from hireloom.sources.tables import APP_LOG, FEED_RECORDS, INBOX_MESSAGES, JOBS, LINK_HITS, MAIL_FETCHES, STAGE_EVENTS
 from hireloom.streaming.inbox import inbox_writer
 from hireloom.streaming.logs import JUDGED_EVENTS
 from hireloom.streaming.runner import catch_up, read_stream
 from hireloom.streaming.stages import stage_writer
-from tests.support import event, fetch, frame, hit, job, link, message, request, settings, values
+from tests.support import event, fetch, frame, hit, job, link, message, record, request, settings, values
 
 DAY = 86_400
 
@@ -82,6 +82,60 @@ def test_a_stream_batch_with_one_key_reads_one_bucket_of_each_table(spark, bucke
     assert values(looked_up(INBOX_MESSAGES), "id processing_status") == [("9", "auto_linked")]
 
 
+def only_job(store, id: str):
+    return store.read_matching(JOBS, frame(store.spark, JOBS, [job(id)]), ["id"])
+
+
+def test_a_patch_and_a_bulk_action_read_only_the_bucket_of_their_job(spark, bucketed):
+    store = bucketed(JOBS)
+    handled = request(1, "job_patch", "8", {"title": "Baker"})
+    jobs.merge_patches(store, frame(spark, APP_LOG, [handled]))
+    spoil_other_buckets(store, JOBS, "id = '7'")
+    patch = request(2, "job_patch", "7", {"title": "Chef", "status": "ready"})
+    log = frame(spark, APP_LOG, [handled, patch, request(3, "job_action", None, {"action": "skip", "jobIds": ["7"]})])
+    jobs.merge_patches(store, log)
+    assert values(jobs.run_bulk_actions(store, log), "job_id status_before result") == [("7", "ready", "ok")]
+    assert values(only_job(store, "7"), "title status") == [("Chef", "skipped")]
+
+
+def test_a_sync_and_its_review_read_only_the_buckets_of_their_job(spark, bucketed):
+    store = bucketed(JOBS, STAGE_EVENTS, INBOX_MESSAGES)
+    spoil_other_buckets(store, JOBS, "id = '7'")
+    spoil_other_buckets(store, STAGE_EVENTS, "application_id = '7'")
+    synced = inbox.sync_inbox(store, frame(spark, MAIL_FETCHES, [fetch(1, "new", ("7", 70.0, "offer", True))]))
+    as_suggested = request(1, "inbox_approve", synced.first().id, {})
+    as_chosen = request(2, "inbox_approve", "9", {"jobId": "7"})
+    decisions = inbox.review_inbox(store, frame(spark, APP_LOG, [as_suggested, as_chosen]))
+    assert values(decisions, "job_id verdict") == [("7", "approved")] * 2
+    assert values(only_job(store, "7"), "status") == ["in_progress"]
+    assert values(store.read(inbox.SYNC_RUNS), "sync_run_id discovered approved") == [("earlier", 0, 1), ("sync", 1, 1)]
+
+
+def test_a_replay_reads_only_the_buckets_of_its_job(spark, bucketed):
+    store = bucketed(JOBS, STAGE_EVENTS)
+    spoil_other_buckets(store, JOBS, "id = '7'")
+    spoil_other_buckets(store, STAGE_EVENTS, "application_id = '7'")
+    log = [request(1, "job_patch", "7", {"title": "Chef"}), request(2, "stage_log", "7", {"toStage": "offer"})]
+    replay.replay_requests(store, frame(spark, APP_LOG, log))
+    assert values(only_job(store, "7"), "title status") == [("Chef", "in_progress")]
+    assert values(spark.read.parquet(*store.last_change(STAGE_EVENTS)), "from_stage to_stage") == [("onsite", "offer")]
+
+
+def test_a_hand_entered_url_is_found_in_buckets_and_among_later_jobs(spark, bucketed):
+    store, listing = bucketed(JOBS), {"title": "Baker", "employer": "Acme", "jobDescription": "Bread"}
+    store.commit(append={JOBS: frame(spark, JOBS, [job("40")])})
+    records = [record(n, "manual", {"job": listing | {"jobUrl": f"https://board.example/{n}"}}) for n in (7, 40, 41)]
+    results = ingest.import_manual_listings(store, frame(spark, FEED_RECORDS, records))
+    assert values(results, "seq result") == [(7, "existing"), (40, "existing"), (41, "created")]
+
+
+def test_only_a_small_unchanged_input_is_read_without_a_look_at_the_keys(spark, bucketed, monkeypatch):
+    store, keys = bucketed(), spark.range(7, 8)
+    assert partitions.read_for(store, JOBS, keys, id="string(raise_error('looked at'))").count() == 40
+    monkeypatch.setattr(partitions, "SMALL_INPUT_BYTES", 0)
+    assert values(partitions.read_for(store, JOBS, keys, id="string(id)"), "id") == ["7"]
+
+
 @pytest.mark.parametrize("apply_requests", [stages.correct_events, replay.replay_requests])
 def test_one_edit_rewrites_one_partition_and_no_edit_rewrites_none(spark, bucketed, apply_requests):
     store = bucketed(STAGE_EVENTS)
